@@ -1,0 +1,55 @@
+"""The three kinds of grid asset, and what each is called in every layer."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from gridhouse.sources import tables
+from gridhouse.sources.declarations import Entity
+
+
+@dataclass(frozen=True)
+class AssetKind:
+    """`name` stands in hubs, links and dimensions, `short_name` in satellites."""
+
+    name: str
+    short_name: str
+    records: Entity
+    rating: str
+
+    @property
+    def asset_type(self) -> str:
+        """How polymorphic source tables name this kind."""
+        return self.records.table.name
+
+    @property
+    def code(self) -> str:
+        """The column of the business key."""
+        return self.records.code_column
+
+    @property
+    def hub(self) -> str:
+        """The kind's hub."""
+        return f"hub_{self.name}"
+
+    @property
+    def dimension(self) -> str:
+        """The kind's dimension."""
+        return f"dim_{self.name}"
+
+    @property
+    def surrogate_key(self) -> str:
+        """The key column of the dimension, and of facts that point to it."""
+        return f"sk_{self.name}"
+
+    def satellite(self, subject: str) -> str:
+        """The kind's satellite about `subject`."""
+        return f"sat_{self.short_name}_{subject}"
+
+
+PLANT = AssetKind("power_plant", "power_plant", tables.PLANTS, rating="installed_capacity_mw")
+SUBSTATION = AssetKind("substation", "substation", tables.SUBSTATIONS, rating="voltage_level_kv")
+LINE = AssetKind("transmission_line", "line", tables.LINES, rating="voltage_level_kv")
+
+ALL_KINDS = (PLANT, SUBSTATION, LINE)
+METERED_KINDS = (SUBSTATION, LINE)

@@ -1,0 +1,23 @@
+"""Bring the tables of an older installation up to the schemas that the loads write."""
+
+from __future__ import annotations
+
+from gridhouse.galaxy import facts
+from gridhouse.storage.migrations import widen_decimal
+from gridhouse.storage.warehouse import Warehouse
+
+# These percentages were once decimal(6,4), which cannot hold 100.
+WIDENED_PERCENTAGES = {
+    facts.GENERATION.name: "capacity_factor_pct",
+    facts.TRANSMISSION.name: "line_loading_pct",
+}
+PERCENTAGE_DIGITS = 7
+
+
+def upgrade_galaxy(warehouse: Warehouse) -> list[str]:
+    """Apply the upgrades that are due, and name the columns changed; none the second time."""
+    changed = []
+    for table, column in WIDENED_PERCENTAGES.items():
+        if table in warehouse.tables and widen_decimal(warehouse, table, column, PERCENTAGE_DIGITS):
+            changed.append(f"{table}.{column}")
+    return changed

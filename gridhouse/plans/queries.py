@@ -1,0 +1,86 @@
+"""Trial runs of whole load plans on a scratch warehouse, reported from its audit table."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridhouse.galaxy import facts
+from gridhouse.galaxy import loader as galaxy_loader
+from gridhouse.galaxy.loader import JUNK_DIMENSION, load_galaxy
+from gridhouse.operators.relational import stack
+from gridhouse.plans.audit import AuditTable
+from gridhouse.plans.drills import interrupt
+from gridhouse.plans.refresh import refresh
+from gridhouse.sources.landing import Landing
+from gridhouse.sources.tables import ALL_TABLES
+from gridhouse.storage.inventory import table_figures
+from gridhouse.storage.warehouse import Warehouse
+from gridhouse.vault.loader import load_vault
+
+
+def warehouse_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Refresh both stages after each extract, and show how each galaxy table grew."""
+    warehouse = Warehouse.in_scratch(spark)
+    for visible in Landing(spark, landing_dir).as_it_grew(ALL_TABLES):
+        refresh(visible, warehouse)
+    changes = AuditTable(warehouse).table_changes(galaxy_loader.STAGE)
+    loaded = changes.where("extracted_at IS NOT NULL").selectExpr(
+        "extracted_at", "table_name", "inserted + updated + unchanged + kept AS row_count"
+    )
+    # The junk dimension is seeded once and has no step of its own in the audit table.
+    seeded = loaded.where("table_name = 'dim_date'").selectExpr(
+        "extracted_at",
+        f"'{JUNK_DIMENSION}' AS table_name",
+        f"{warehouse.read(JUNK_DIMENSION).count()}L AS row_count",
+    )
+    previous = "lag(row_count, 1, 0) OVER (PARTITION BY table_name ORDER BY extracted_at)"
+    return stack([loaded, seeded]).selectExpr("*", f"row_count - {previous} AS rows_added")
+
+
+def load_restart_after_failure(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Interrupt the load of the newest extract between the two measurement satellites.
+
+    Returns the audit rows of that run, of the restart that completes it, and of one more run,
+    which has nothing left to do.
+    """
+    warehouse = Warehouse.in_scratch(spark)
+    *backlog, landing = Landing(spark, landing_dir).as_it_grew(ALL_TABLES)
+    if backlog:
+        load_vault(backlog[-1], warehouse)
+    audit = AuditTable(warehouse)
+    earlier_runs = audit.last_run_no()
+    warehouse = interrupt(warehouse, partial(load_vault, landing), "sat_line_measurement")
+    load_vault(landing, warehouse)
+    load_vault(landing, warehouse)
+    return (
+        audit.read()
+        .where(f"run_no > {earlier_runs}")
+        .selectExpr(
+            f"run_no - {earlier_runs} AS run_no",
+            "step",
+            "step_order",
+            "status",
+            "rows_processed",
+            "error_message",
+        )
+    )
+
+
+def audit_latest_run(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Interrupt a rerun of the galaxy load; show each step's latest run and its table's size."""
+    warehouse = Warehouse.in_scratch(spark)
+    refresh(Landing(spark, landing_dir), warehouse)
+    warehouse = interrupt(warehouse, load_galaxy, facts.MONITORING.name)
+    galaxy_tables = [name for name in warehouse.tables if name.startswith(("dim_", "fact_"))]
+    sizes = table_figures(warehouse, dict.fromkeys(galaxy_tables, ())).selectExpr(
+        "table_name AS step", "row_count AS stored_rows"
+    )
+    return (
+        AuditTable(warehouse)
+        .latest_runs()
+        .where(f"stage = '{galaxy_loader.STAGE}'")
+        .join(sizes, "step")
+        .select("step", "run_no", "status", "rows_processed", "stored_rows", "execution_seconds")
+    )

@@ -1,0 +1,49 @@
+"""Small bookkeeping files on the cluster's file system."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, reached through the same Hadoop file systems and credentials as Spark's data."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> Folder:
+        """A folder inside this one; it need not exist."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries that Spark would not take as hidden."""
+        path = self._hadoop_path(self.path)
+        if not self._files.exists(path):
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        stream = self._files.open(self._hadoop_path(self.path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> None:
+        """Make a new file that appears whole or not at all; never replace one."""
+        draft = self._hadoop_path(self.path, f"_draft-{uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        target = self._hadoop_path(self.path, name)
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name}")

@@ -1,0 +1,45 @@
+"""Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+SCRATCH_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that every executor can reach and that outlives any of them."""
+    context = spark.sparkContext
+    shared = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridhouse-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/gridhouse/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    That cuts their lineage in a way that survives lost executors, and gives Spark their true
+    size, so it broadcasts them exactly when they are small.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(
+    rows: DataFrame, label: str, condition: str = "true"
+) -> tuple[DataFrame, int]:
+    """As `materialize`; also count the rows that meet `condition`, in the same pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS matches")), label)
+    return stored, seen.get["matches"]
