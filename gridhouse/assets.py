@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from gridhouse.functions.literals import one_of
 from gridhouse.sources import tables
 from gridhouse.sources.declarations import Entity
 
@@ -22,6 +24,11 @@ class AssetKind:
         """How polymorphic source tables name this kind."""
         return self.records.table.name
 
+    @property
+    def label(self) -> str:
+        """SQL for a column `asset_type` that names this kind."""
+        return f"'{self.asset_type}' AS asset_type"
+
     @property
     def code(self) -> str:
         """The column of the business key."""
@@ -53,3 +60,8 @@ LINE = AssetKind("transmission_line", "line", tables.LINES, rating="voltage_leve
 
 ALL_KINDS = (PLANT, SUBSTATION, LINE)
 METERED_KINDS = (SUBSTATION, LINE)
+
+
+def is_one_of(kinds: Iterable[AssetKind]) -> str:
+    """SQL for the condition that `asset_type` names exactly one of the kinds."""
+    return one_of("asset_type", (kind.asset_type for kind in kinds))

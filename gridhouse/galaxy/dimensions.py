@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import LINE, PLANT, SUBSTATION, AssetKind
-from gridhouse.operators.relational import aggregate, stack
-from gridhouse.operators.temporal import as_of_join, collapse_versions, merge_timelines
+from gridhouse.assets import ALL_KINDS, LINE, PLANT, SUBSTATION, AssetKind
+from gridhouse.operators.temporal import as_of_join, collapse_versions
 from gridhouse.vault import mappings
-from gridhouse.vault.business import latest_links
+from gridhouse.vault.business import place_lines
 from gridhouse.vault.mappings import LINE_ENDS
 from gridhouse.vault.model import Mapping
-from gridhouse.vault.readers import Vault
+from gridhouse.vault.readers import ASSET, SUBJECTS, Vault
 
 # A change in these opens a new dimension version. Other attributes are overwritten in place.
 TRACKED = {
@@ -23,11 +22,8 @@ TRACKED = {
     LINE: ("voltage_level_kv", "status"),
 }
 
-_MASTER_STEPS = {
-    PLANT: mappings.POWER_PLANT,
-    SUBSTATION: mappings.SUBSTATION,
-    LINE: mappings.TRANSMISSION_LINE,
-}
+# The untracked attributes that facts and reports need of a version, with their types.
+PLANT_LABELS = {"plant_type": "string", "commissioning_date": "date"}
 
 
 @dataclass(frozen=True)
@@ -49,44 +45,85 @@ class ListDimension:
     @property
     def labels(self) -> list[str]:
         """The code and the attributes of an entry."""
-        return [self.step.business_key, *self.step.targets[1].attributes]
+        return [self.step.business_key, *self.step.satellite.attributes]
 
     def build(self, vault: Vault) -> DataFrame:
         """One row per entry: `hash_key` and its labels."""
-        hub, satellite = map(vault.read, self.step.tables)
-        return hub.join(satellite, "hash_key").selectExpr("hash_key", *self.labels)
+        return vault.entries(self.step).selectExpr("hash_key", *self.labels)
 
 
 STATES = ListDimension(mappings.STATE)
 OCCURRENCE_TYPES = ListDimension(mappings.OCCURRENCE_TYPE)
 MAINTENANCE_TYPES = ListDimension(mappings.MAINTENANCE_TYPE)
+LIST_DIMENSIONS = (STATES, OCCURRENCE_TYPES, MAINTENANCE_TYPES)
+
+
+def tracked_attributes(kinds: Sequence[AssetKind]) -> list[str]:
+    """The attributes that any of the kinds tracks; each is null for the kinds that do not."""
+    return list(dict.fromkeys(name for kind in kinds for name in TRACKED[kind]))
+
 
+def with_origins(kinds: Collection[AssetKind]) -> list[AssetKind]:
+    """The kinds, and along with lines the substations that say which state they are in."""
+    return [kind for kind in ALL_KINDS if kind in kinds or (kind is SUBSTATION and LINE in kinds)]
 
-def asset_history(vault: Vault, kind: AssetKind) -> DataFrame:
-    """Merge an asset's attribute and status timelines into versions of its tracked values.
 
-    Every version carries the asset's code, its id in the source and its latest links.
+def asset_history(
+    vault: Vault, kinds: Sequence[AssetKind], untracked: Collection[str] | None = None
+) -> DataFrame:
+    """Merge assets' attribute and status timelines into versions of their tracked values.
+
+    Every version carries the asset's type, code, id in the source and latest links, and all
+    untracked attributes or only the given ones.
     """
-    timelines = [
-        vault.read(satellite.name).selectExpr(
-            *satellite.key, *(name for name in satellite.attributes if name != kind.code)
-        )
-        for satellite in _MASTER_STEPS[kind].versioned
-    ]
-    return (
-        collapse_versions(merge_timelines("hash_key", timelines), "hash_key", TRACKED[kind])
-        .join(vault.read(kind.hub).selectExpr("hash_key", kind.code, "source_id"), "hash_key")
-        .join(latest_links(vault, kind), "hash_key", "left")
+    tracked = tracked_attributes(kinds)
+    boundaries = vault.asset_timeline(kinds, None if untracked is None else [*tracked, *untracked])
+    bookkeeping = ["extracted_at", *(f"{subject}_start" for subject in SUBJECTS)]
+    return collapse_versions(boundaries.drop(*bookkeeping), ASSET, tracked)
+
+
+def asset_dimension(vault: Vault, kind: AssetKind, parents: DataFrame) -> DataFrame:
+    """The rows of an asset dimension. `parents` are the states, or for lines the substations."""
+    history = asset_history(vault, [kind]).withColumnRenamed("asset_code", kind.code)
+    if kind is LINE:
+        named = _with_end_names(history, parents)
+    else:
+        named = _with_state(history, parents, ["state_code", "state_name"])
+    return named.drop("asset_type", "last_boundary")
+
+
+def label_versions(versions: DataFrame, *more: str) -> DataFrame:
+    """Describe versions of any kinds of asset in the same columns; `more` are kept as well."""
+    ratings = dict.fromkeys(kind.rating for kind in ALL_KINDS if kind.rating in versions.columns)
+    return versions.selectExpr(
+        "asset_type",
+        "sk_asset",
+        "asset_code",
+        "start_date AS version_start",
+        "end_date AS version_end",
+        "status",
+        f"CAST(coalesce({', '.join(ratings)}) AS DECIMAL(10, 2)) AS rating",
+        *(
+            name if name in versions.columns else f"CAST(NULL AS {type_}) AS {name}"
+            for name, type_ in PLANT_LABELS.items()
+        ),
+        *more,
     )
 
 
-def with_state(rows: DataFrame, states: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Add `sk_state` and the given labels of the state that `state_hash_key` names."""
+def place_versions(versions: DataFrame, states: DataFrame, key: str) -> DataFrame:
+    """All that a fact needs to know about asset versions, so that it takes a single join."""
+    placed = _with_state(place_lines(versions), states, ["state_code", "control_area"])
+    return label_versions(placed, key, "state_since", "sk_state", "state_code", "control_area")
+
+
+def _with_state(rows: DataFrame, states: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Set `sk_state` and the given labels to those of the state that `state_hash_key` names."""
     named = states.selectExpr("hash_key AS state_hash_key", STATES.surrogate_key, *labels)
-    return rows.join(named, "state_hash_key", "left")
+    return rows.drop(STATES.surrogate_key, *labels).join(named, "state_hash_key", "left")
 
 
-def with_end_names(lines: DataFrame, substations: DataFrame) -> DataFrame:
+def _with_end_names(lines: DataFrame, substations: DataFrame) -> DataFrame:
     """Add the names that a line's two substations had on its version's last boundary."""
     for end in LINE_ENDS:
         names = substations.selectExpr(
@@ -105,42 +142,3 @@ def with_end_names(lines: DataFrame, substations: DataFrame) -> DataFrame:
             how="left",
         ).drop("named_from", "named_until")
     return lines
-
-
-def version_labels(kind: AssetKind) -> list[str]:
-    """SQL that describes a dimension row in the same columns for every kind of asset."""
-    plant_only = {"plant_type": "string(NULL)", "commissioning_date": "date(NULL)"}
-    return [
-        f"'{kind.asset_type}' AS asset_type",
-        f"{kind.surrogate_key} AS sk_asset",
-        f"{kind.code} AS asset_code",
-        "start_date AS version_start",
-        "end_date AS version_end",
-        "status",
-        f"CAST({kind.rating} AS DECIMAL(10, 2)) AS rating",
-        *(name if kind is PLANT else f"{null} AS {name}" for name, null in plant_only.items()),
-    ]
-
-
-def asset_lookup(
-    versions: Callable[[AssetKind], DataFrame], states: DataFrame, kinds: Sequence[AssetKind]
-) -> DataFrame:
-    """All that a fact needs to know about asset versions, so that it takes a single join.
-
-    A line is in the state of its origin, on days on which that substation has a version. A
-    substation's versions share one state and leave no gaps, so one date says when: `state_since`.
-    """
-
-    def placed(kind: AssetKind) -> DataFrame:
-        if kind is not LINE:
-            return versions(kind).selectExpr("*", "start_date AS state_since")
-        origins = aggregate(
-            versions(SUBSTATION),
-            ["hash_key AS origin_hash_key", "state_hash_key"],
-            state_since="min(start_date)",
-        )
-        return versions(LINE).join(origins, "origin_hash_key", "left")
-
-    keys = ("hash_key", "source_id", "state_hash_key", "state_since")
-    all_versions = stack(placed(kind).selectExpr(*version_labels(kind), *keys) for kind in kinds)
-    return with_state(all_versions, states, ["state_code", "control_area"]).drop("state_hash_key")

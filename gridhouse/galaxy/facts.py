@@ -13,16 +13,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridhouse.assets import ALL_KINDS, LINE, METERED_KINDS, PLANT, AssetKind
 from gridhouse.functions.numbers import rounded
-from gridhouse.functions.times import date_key, day_of, minute_of_day, seconds_between
+from gridhouse.functions.times import (
+    date_key,
+    day_of,
+    minute_number_of,
+    minute_of_day,
+    seconds_between,
+)
 from gridhouse.galaxy.dimensions import MAINTENANCE_TYPES, OCCURRENCE_TYPES, ListDimension
 from gridhouse.galaxy.generated import junk_key
-from gridhouse.operators.relational import latest_per_key, stack
+from gridhouse.operators.relational import latest_per_key, with_columns
 from gridhouse.operators.temporal import as_of_join
 from gridhouse.vault import mappings
+from gridhouse.vault.mappings import EventKind
 from gridhouse.vault.model import Mapping
 from gridhouse.vault.readers import Vault
 
@@ -31,7 +37,7 @@ DAYS_PER_YEAR = "365.2425"
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class Fact(ABC):
-    """A fact about the assets of some `kinds`, dated by the column `moment`.
+    """A fact about the assets of some `kinds`.
 
     `by_minute` facts also point to the time of day. `derived` defines those `measures` that the
     vault does not hold. `flag` is stored as a key of the junk dimension. `row_key` names the
@@ -41,7 +47,6 @@ class Fact(ABC):
 
     name: str
     kinds: Sequence[AssetKind]
-    moment: str
     by_minute: bool
     measures: Sequence[str]
     derived: dict[str, str] = field(default_factory=dict)
@@ -65,6 +70,11 @@ class Fact(ABC):
         """The stored columns that identify a row."""
         return [*self.identity, *self.asset_keys]
 
+    @property
+    @abstractmethod
+    def moment(self) -> str:
+        """The vault column that dates a row."""
+
     @property
     @abstractmethod
     def identity(self) -> list[str]:
@@ -106,21 +116,20 @@ class Fact(ABC):
             columns.append(self.flag)
         return rows.selectExpr(*dict.fromkeys(columns), *self.measures, *more)
 
-    def _timed(self, rows: DataFrame) -> DataFrame:
-        clock = [f"{minute_of_day(self.moment)} AS sk_time_of_day"] if self.by_minute else []
-        return rows.selectExpr("*", f"{day_of(self.moment)} AS day", *clock)
-
     def _labelled(self, rows: DataFrame, assets: DataFrame, asset_key: str) -> DataFrame:
         """Attach the asset version of each row's day; a row without one is dropped."""
+        dated = with_columns(rows, day=day_of(self.moment))
         versioned = as_of_join(
-            rows, assets, [asset_key, "asset_type"], "day", start="version_start", end="version_end"
+            dated, assets, [asset_key, "asset_type"], "day", start="version_start", end="version_end"
         )
         columns = {"sk_date": date_key("day"), **self.derived}
         for name in ("sk_state", "state_code", "control_area"):
             columns[name] = f"if(day >= state_since, {name}, NULL)"
+        if self.by_minute:
+            columns["sk_time_of_day"] = minute_of_day(self.moment)
         if self.flag:
             columns[self.flag] = f"if({self.flag}, 'Y', 'N')"
-        return versioned.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+        return with_columns(versioned, **columns)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -129,6 +138,10 @@ class SeriesFact(Fact):
 
     feed: Mapping
 
+    @property
+    def moment(self) -> str:
+        return self.feed.moment
+
     @property
     def identity(self) -> list[str]:
         return self.time_keys
@@ -138,7 +151,7 @@ class SeriesFact(Fact):
         return [self.feed.target_for(kind).name for kind in self.kinds]
 
     def rows(self, vault: Vault, assets: DataFrame, kinds: Sequence[AssetKind]) -> DataFrame:
-        return self.from_series(vault.series(self.feed, kinds), assets, vault.series_key)
+        return self.from_series(vault.series(self.feed, kinds), assets, vault.asset_key)
 
     def from_series(self, series: DataFrame, assets: DataFrame, asset_key: str) -> DataFrame:
         """Label rows of `Vault.series`; the latest delivery of the latest moment fills a slot.
@@ -146,10 +159,9 @@ class SeriesFact(Fact):
         Reducing before the join leaves an asset one row per slot, however often it reports, so
         a busy meter is no hot key in the join.
         """
-        slot = ["day", "sk_time_of_day"] if self.by_minute else ["day"]
-        latest = latest_per_key(
-            self._timed(series), [asset_key, *slot, "asset_type"], [self.moment, "extracted_at"]
-        )
+        slot = minute_number_of(self.moment) if self.by_minute else self.moment
+        key = [slot, asset_key, "asset_type"]
+        latest = latest_per_key(series, key, [self.moment, "extracted_at"])
         return self._labelled(latest, assets, asset_key)
 
 
@@ -157,40 +169,29 @@ class SeriesFact(Fact):
 class EventFact(Fact):
     """One row per event and asset, from the event's latest details; measures repeat undivided."""
 
-    events: Mapping
-    links: Mapping
+    events: EventKind
+
+    @property
+    def moment(self) -> str:
+        return self.events.moment
 
     @property
     def identity(self) -> list[str]:
-        return [self.events.business_key]
+        return [self.events.details.business_key]
 
     @property
     def source(self) -> list[str]:
-        return [*self.events.tables, *self.links.tables]
+        return [*self.events.details.tables, *self.events.links.tables]
 
     def rows(self, vault: Vault, assets: DataFrame, kinds: Sequence[AssetKind]) -> DataFrame:
-        hub, satellite = map(vault.read, self.events.tables)
-        event_key = f"{self.events.name}_hash_key"
-        details = (
-            satellite.where(f"end_date IS NULL AND {self.moment} IS NOT NULL")
-            .drop("type_code")
-            .join(hub.selectExpr("hash_key", *self.identity), "hash_key")
-            .withColumnRenamed("hash_key", event_key)
-        )
-        links = stack(
-            vault.read(self.links.target_for(kind).name).selectExpr(
-                event_key, f"'{kind.asset_type}' AS asset_type", "asset_hash_key AS hash_key"
-            )
-            for kind in kinds
-        )
-        return self._labelled(self._timed(links.join(details, event_key)), assets, "hash_key")
+        dated = vault.event_rows(self.events, kinds).where(f"{self.moment} IS NOT NULL")
+        return self._labelled(dated.drop("type_code"), assets, vault.asset_key)
 
 
 GENERATION = SeriesFact(
     name="fact_energy_generation",
     kinds=[PLANT],
     feed=mappings.GENERATION_READING,
-    moment="reading_timestamp",
     by_minute=True,
     measures=["generation_output_mw", "available_capacity_mw", "capacity_factor_pct"],
     # Two more decimals in the dividend keep the quotient from being rounded twice.
@@ -204,7 +205,6 @@ TRANSMISSION = SeriesFact(
     name="fact_energy_transmission",
     kinds=[LINE],
     feed=mappings.MEASUREMENT,
-    moment="reading_timestamp",
     by_minute=True,
     measures=["power_flow_mw", "line_loading_pct", "losses_mw"],
     # The source has no line ratings to compute a loading from.
@@ -215,7 +215,6 @@ MONITORING = SeriesFact(
     name="fact_power_system_monitoring",
     kinds=METERED_KINDS,
     feed=mappings.MEASUREMENT,
-    moment="reading_timestamp",
     by_minute=True,
     measures=["frequency_hz", "voltage_kv", "reliability_index", "system_load_mw"],
     row_key="sk_monitoring_id",
@@ -224,10 +223,8 @@ MONITORING = SeriesFact(
 OCCURRENCES = EventFact(
     name="fact_grid_occurrence",
     kinds=ALL_KINDS,
-    events=mappings.OCCURRENCE,
-    links=mappings.OCCURRENCE_ASSET,
+    events=mappings.OCCURRENCES,
     types=OCCURRENCE_TYPES,
-    moment="start_datetime",
     by_minute=True,
     measures=["duration_minutes", "affected_load_mw", "customers_affected"],
     derived={
@@ -242,10 +239,8 @@ OCCURRENCES = EventFact(
 MAINTENANCE = EventFact(
     name="fact_maintenance",
     kinds=ALL_KINDS,
-    events=mappings.WORK_ORDER,
-    links=mappings.WORK_ORDER_ASSET,
+    events=mappings.WORK_ORDERS,
     types=MAINTENANCE_TYPES,
-    moment="scheduled_date",
     by_minute=False,
     measures=["planned_duration_hours", "actual_duration_hours", "cost", "asset_availability_pct"],
     flag="overdue_flag",
@@ -256,7 +251,6 @@ ASSET_STATUS = SeriesFact(
     name="fact_asset_status",
     kinds=ALL_KINDS,
     feed=mappings.ASSET_STATUS,
-    moment="snapshot_date",
     by_minute=False,
     measures=["availability_pct", "asset_age_years"],
     derived={

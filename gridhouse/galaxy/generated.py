@@ -7,13 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.assets import ALL_KINDS, METERED_KINDS, PLANT
 from gridhouse.functions.literals import literal
-from gridhouse.functions.times import MINUTES_PER_DAY, date_key, day_of
-from gridhouse.operators.relational import stack
-from gridhouse.vault import mappings
+from gridhouse.functions.times import MINUTES_PER_DAY, date_key
 from gridhouse.vault.readers import Vault
 
+JUNK_DIMENSION = "dim_junk_flags"
+
 # The flags of the junk dimension, most significant first, and the values that each can take.
 FLAGS = ("resolved_flag", "overdue_flag", "in_operation_flag")
 FLAG_VALUES = ("Y", "N", "N/A")
@@ -39,16 +38,7 @@ DEFAULT_BOUNDS = CalendarBounds()
 
 def calendar(vault: Vault, bounds: CalendarBounds) -> DataFrame:
     """One row per day within the bounds, widened without gaps to every date in the vault."""
-    dates = stack(
-        [
-            vault.series_days(mappings.GENERATION_READING, [PLANT]),
-            vault.series_days(mappings.MEASUREMENT, METERED_KINDS),
-            vault.series_days(mappings.ASSET_STATUS, ALL_KINDS),
-            vault.read("sat_occurrence_detail").selectExpr(f"{day_of('start_datetime')} AS day"),
-            vault.read("sat_work_order_detail").selectExpr("scheduled_date AS day"),
-        ]
-    )
-    span = dates.selectExpr(
+    span = vault.days().selectExpr(
         f"least(min(day), {literal(bounds.start)}) AS first_day",
         f"greatest(max(day), {literal(bounds.end)}) AS last_day",
     )
@@ -64,7 +54,7 @@ def calendar(vault: Vault, bounds: CalendarBounds) -> DataFrame:
         "day(full_date) AS day",
         "dayofyear(full_date) AS day_of_year",
         "date_format(full_date, 'EEEE') AS day_of_week",
-        "weekday(full_date) >= 5 AS is_weekend",
+        f"{is_weekend('full_date')} AS is_weekend",
         "if(month(full_date) <= 6, 1, 2) AS semester",
         "false AS holiday_flag",
         "day(full_date) = 1 AS month_start_flag",
@@ -72,6 +62,16 @@ def calendar(vault: Vault, bounds: CalendarBounds) -> DataFrame:
     )
 
 
+def is_weekend(day: str) -> str:
+    """SQL for whether a day is a Saturday or a Sunday."""
+    return f"(weekday({day}) >= 5)"
+
+
+def period_of_day(hour: str) -> str:
+    """SQL for the name of the quarter of the day that an hour lies in."""
+    return f"array('Dawn', 'Morning', 'Afternoon', 'Night')[{hour} DIV 6]"
+
+
 def shift_of(hour: str) -> str:
     """SQL for the operating shift that an hour of the day belongs to."""
     return f"""CASE WHEN {hour} BETWEEN 6 AND 13 THEN 'Day Shift'
@@ -92,7 +92,7 @@ def time_of_day(spark: SparkSession) -> DataFrame:
     return minutes.selectExpr(
         "*",
         "format_string('%02d:%02d', hour, minute) AS hh_mm",
-        "array('Dawn', 'Morning', 'Afternoon', 'Night')[hour DIV 6] AS period_of_day",
+        f"{period_of_day('hour')} AS period_of_day",
         f"{shift_of('hour')} AS shift",
         f"{is_peak('hour')} AS peak_period",
         f"NOT {is_peak('hour')} AS off_peak_period",

@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gridhouse.assets import ALL_KINDS, LINE, SUBSTATION, AssetKind
 from gridhouse.galaxy import dimensions, generated
-from gridhouse.galaxy.dimensions import MAINTENANCE_TYPES, OCCURRENCE_TYPES, STATES
+from gridhouse.galaxy.dimensions import LIST_DIMENSIONS, STATES
 from gridhouse.galaxy.facts import ALL_FACTS, Fact, SeriesFact
-from gridhouse.galaxy.generated import DEFAULT_BOUNDS, CalendarBounds
+from gridhouse.galaxy.generated import DEFAULT_BOUNDS, JUNK_DIMENSION, CalendarBounds
 from gridhouse.galaxy.readers import StoredGalaxy
-from gridhouse.galaxy.tables import GalaxyTable, stage_upsert
+from gridhouse.galaxy.staleness import stale_periods
+from gridhouse.galaxy.tables import CALENDAR, CLOCK, GalaxyTable, loaded_mark, stage_upsert
 from gridhouse.operators.constraints import enforce, findings
+from gridhouse.operators.merge import CHANGES
 from gridhouse.operators.series import minute_collisions
-from gridhouse.plans.steps import PlanError, Step, run_steps
+from gridhouse.plans.steps import PlanError, Prepared, Step, run_steps
 from gridhouse.sources.landing import utc_now
-from gridhouse.storage.warehouse import Warehouse, days_of
-from gridhouse.vault.readers import StoredVault, Vault
+from gridhouse.storage.warehouse import Warehouse
+from gridhouse.vault.readers import SUBJECTS, StoredVault, Vault
 
 STAGE = "galaxy"
-JUNK_DIMENSION = "dim_junk_flags"
 
 
 def load_galaxy(
@@ -32,73 +32,79 @@ def load_galaxy(
     *,
     bounds: CalendarBounds = DEFAULT_BOUNDS,
     only: Collection[str] | None = None,
+    incremental: bool = False,
     strict: bool = False,
 ) -> None:
     """Build the dimensions and facts from a vault, by default the stored one, and upsert them.
 
-    `only` limits the load to some tables and the dimensions they are built from. Several readings
-    of a meter in one minute normally leave the latest; with `strict` they fail the load instead,
-    before anything is written.
+    `only` limits the load to some tables and the dimensions they are built from. An `incremental`
+    load from the stored vault leaves the same rows, but skips the periods of the four large facts
+    in which nothing has changed. Several readings of a meter in one minute normally leave the
+    latest; with `strict` they fail the load instead, before anything is written.
     """
-    vault = vault or StoredVault(warehouse)
-    steps = list(_GalaxyLoad(warehouse, vault, bounds, vault.as_of or utc_now()).steps())
+    facts = [fact for fact in ALL_FACTS if only is None or fact.name in only]
+    load = _GalaxyLoad(warehouse, vault, bounds, facts, incremental)
+    steps = list(load.steps())
     if only is not None:
         steps = _with_prerequisites(steps, only)
-    facts = [fact for fact in ALL_FACTS if any(step.name == fact.name for step in steps)]
     if strict:
-        _require_one_reading_per_minute(vault, facts)
+        _require_one_reading_per_minute(load.vault, facts)
     if JUNK_DIMENSION not in warehouse.tables and any(fact.flag for fact in facts):
         warehouse.write(JUNK_DIMENSION, generated.junk_flags(warehouse.spark))
-    run_steps(warehouse, STAGE, steps, vault.as_of)
+    run_steps(warehouse, STAGE, steps, load.vault.as_of)
 
 
-def upsert_fact_batch(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> None:
+def upsert_fact_batch(warehouse: Warehouse, fact: SeriesFact, rows: DataFrame) -> None:
     """Upsert some labelled rows, such as those of a few days, and leave all others alone."""
-    days = days_of(rows, "day") if warehouse.folders(fact.name) else []
-    table = GalaxyTable.of_fact(fact)
-    prepared = stage_upsert(warehouse, table, fact.stored_form(rows), utc_now(), batch_days=days)
-    warehouse.publish(prepared.staged, prepared.marks)
+    periods = warehouse.periods_of(rows, "day") if warehouse.folders(fact.name) else None
+    table, stored_form = GalaxyTable.of_fact(fact), fact.stored_form(rows)
+    work = stage_upsert(warehouse, table, stored_form, utc_now(), periods=periods, complete=False)
+    warehouse.publish(work.staged, work.marks)
 
 
 class _GalaxyLoad:
     """Declares the steps of one run."""
 
     def __init__(
-        self, warehouse: Warehouse, vault: Vault, bounds: CalendarBounds, loaded_at: datetime
+        self,
+        warehouse: Warehouse,
+        vault: Vault | None,
+        bounds: CalendarBounds,
+        facts: Sequence[Fact],
+        incremental: bool,
     ) -> None:
-        self._warehouse = warehouse
-        self._vault = vault
-        self._bounds = bounds
-        self._loaded_at = loaded_at
+        self.vault = vault or StoredVault(warehouse)
+        self._reads_own_vault = vault is None
+        self._spark = warehouse.spark
         self._galaxy = StoredGalaxy(warehouse)
+        self._bounds = bounds
+        self._incremental = incremental
+        self._loaded_at = self.vault.as_of or utc_now()
+        self._kinds = dimensions.with_origins({kind for fact in facts for kind in fact.kinds})
 
     def steps(self) -> Iterator[Step]:
-        calendar = GalaxyTable("dim_date", ["sk_date"], preserved=["holiday_flag"])
-        build = partial(generated.calendar, self._vault, self._bounds)
-        yield self._step(10, calendar, ["generated"], build)
-
-        clock = GalaxyTable("dim_time_of_day", ["sk_time_of_day"])
-        build = partial(generated.time_of_day, self._warehouse.spark)
-        yield self._step(20, clock, ["generated"], build)
+        calendar = partial(generated.calendar, self.vault, self._bounds)
+        yield self._dimension_step(10, CALENDAR, ["generated"], calendar)
+        clock = partial(generated.time_of_day, self._spark)
+        yield self._dimension_step(20, CLOCK, ["generated"], clock)
 
-        for order, entries in zip((30, 40, 50), (STATES, OCCURRENCE_TYPES, MAINTENANCE_TYPES)):
-            table = GalaxyTable(entries.name, ["hash_key"], entries.surrogate_key)
-            yield self._step(order, table, entries.step.tables, partial(entries.build, self._vault))
+        for order, entries in zip((30, 40, 50), LIST_DIMENSIONS):
+            table, build = GalaxyTable.of_list(entries), partial(entries.build, self.vault)
+            yield self._dimension_step(order, table, entries.step.tables, build)
 
         for order, kind in zip((60, 70, 80), ALL_KINDS):
-            table = GalaxyTable(kind.dimension, ["hash_key", "start_date"], kind.surrogate_key)
-            source = [kind.satellite("attributes"), kind.satellite("status")]
-            needs = [SUBSTATION.dimension if kind is LINE else STATES.name]
-            yield self._step(order, table, source, partial(self._asset_dimension, kind), needs)
+            table, build = GalaxyTable.of_assets(kind), partial(self._asset_dimension, kind)
+            source = [kind.satellite(subject) for subject in SUBJECTS]
+            parents = SUBSTATION.dimension if kind is LINE else STATES.name
+            yield self._dimension_step(order, table, source, build, needs=[parents])
 
         for order, fact in zip(range(100, 160, 10), ALL_FACTS):
-            needs = [kind.dimension for kind in fact.kinds]
-            if fact.types:
-                needs.append(fact.types.name)
-            build = partial(self._fact, fact)
-            yield self._step(order, GalaxyTable.of_fact(fact), fact.source, build, needs)
+            needs = [kind.dimension for kind in self._kinds]
+            needs += GalaxyTable.of_fact(fact).parents.values()
+            prepare = partial(self._stage_fact, fact)
+            yield Step(fact.name, order, ", ".join(fact.source), [fact.name], prepare, needs)
 
-    def _step(
+    def _dimension_step(
         self,
         order: int,
         table: GalaxyTable,
@@ -106,26 +112,31 @@ class _GalaxyLoad:
         build: Callable[[], DataFrame],
         needs: Sequence[str] = (),
     ) -> Step:
-        return Step(
-            table.name,
-            order,
-            ", ".join(source),
-            [table.name],
-            lambda: stage_upsert(self._warehouse, table, build(), self._loaded_at),
-            needs,
-        )
+        def prepare(warehouse: Warehouse) -> Prepared:
+            return stage_upsert(warehouse, table, build(), self._loaded_at)
 
-    def _asset_dimension(self, kind: AssetKind) -> DataFrame:
-        history = dimensions.asset_history(self._vault, kind)
-        if kind is LINE:
-            named = dimensions.with_end_names(history, self._galaxy.versions(SUBSTATION))
-        else:
-            states = self._galaxy.entries(STATES)
-            named = dimensions.with_state(history, states, ["state_code", "state_name"])
-        return named.drop("last_boundary")
+        return Step(table.name, order, ", ".join(source), [table.name], prepare, needs)
 
-    def _fact(self, fact: Fact) -> DataFrame:
-        return fact.stored_form(self._galaxy.derive(fact, self._vault, fact.kinds))
+    def _asset_dimension(self, kind: AssetKind) -> DataFrame:
+        return dimensions.asset_dimension(self.vault, kind, self._galaxy.parents(kind))
+
+    def _stage_fact(self, fact: Fact, warehouse: Warehouse) -> Prepared:
+        basis_mark = f"{STAGE}.{fact.name}.built_from"
+        vault, periods, basis = self.vault, None, None
+        if self._reads_own_vault and isinstance(fact, SeriesFact):
+            if self._incremental and (built_from := warehouse.mark(basis_mark)):
+                periods = stale_periods(warehouse, warehouse.snapshot(built_from), fact)
+            vault, basis = StoredVault(warehouse, periods), warehouse.version
+        marks = {basis_mark: basis, loaded_mark(fact.name): self._loaded_at.isoformat()}
+        if periods == set():
+            return Prepared([], {fact.name: dict.fromkeys(CHANGES, 0)}, marks=marks)
+
+        # The first fact to get here writes one lookup that serves all facts of the run.
+        self._galaxy.asset_lookup(self._kinds, vault.asset_key)
+        rows = fact.stored_form(self._galaxy.derive(fact, vault, fact.kinds))
+        table = GalaxyTable.of_fact(fact)
+        work = stage_upsert(warehouse, table, rows, self._loaded_at, periods=periods)
+        return Prepared.together([work, Prepared([], marks=marks)])
 
 
 def _with_prerequisites(steps: Sequence[Step], tables: Collection[str]) -> list[Step]:
@@ -134,12 +145,13 @@ def _with_prerequisites(steps: Sequence[Step], tables: Collection[str]) -> list[
         raise PlanError(f"No step loads {', '.join(sorted(unknown))}")
     for step in reversed(steps):
         if step.name in wanted:
-            wanted.update(step.needs)
+            # Date and time keys follow from a rule, so a fact can be built without their tables.
+            wanted.update(set(step.needs) - {CALENDAR.name, CLOCK.name})
     return [step for step in steps if step.name in wanted]
 
 
 def _require_one_reading_per_minute(vault: Vault, facts: Sequence[Fact]) -> None:
-    meter = ["asset_type", vault.series_key]
+    meter = ["asset_type", vault.asset_key]
     checks = [
         findings(
             minute_collisions(vault.series(fact.feed, fact.kinds), meter, fact.moment),
@@ -148,5 +160,4 @@ def _require_one_reading_per_minute(vault: Vault, facts: Sequence[Fact]) -> None
         for fact in facts
         if isinstance(fact, SeriesFact) and fact.by_minute
     ]
-    if checks:
-        enforce("The vault", checks)
+    enforce("The vault", checks)

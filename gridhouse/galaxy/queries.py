@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gridhouse.assets import ALL_KINDS, LINE, PLANT, SUBSTATION, AssetKind
 from gridhouse.functions.literals import literal
 from gridhouse.galaxy import facts
-from gridhouse.galaxy.dimensions import MAINTENANCE_TYPES, OCCURRENCE_TYPES, STATES
+from gridhouse.galaxy.dimensions import LIST_DIMENSIONS
 from gridhouse.galaxy.facts import Fact, SeriesFact
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.galaxy.readers import StoredGalaxy
-from gridhouse.galaxy.tables import clear_superseded
+from gridhouse.galaxy.tables import BOOKKEEPING, CALENDAR
+from gridhouse.galaxy.upkeep import clear_superseded
 from gridhouse.operators.relational import stack
 from gridhouse.operators.temporal import as_of_join
 from gridhouse.sources import tables
@@ -37,7 +38,7 @@ def galaxy_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     vault_tables = warehouse.tables
     load_galaxy(warehouse)
     columns = {
-        table: ["sk_date"] if "sk_date" in warehouse.columns(table) else []
+        table: ["sk_date"] if "sk_date" in warehouse.entry(table).columns else []
         for table in warehouse.tables
         if table not in vault_tables
     }
@@ -48,14 +49,12 @@ def galaxy_load(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The calendar from 2000 to 2050, widened to cover every date in the vault."""
-    stored = _load(spark, landing_dir, "dim_date").read("dim_date")
-    return stored.drop("first_loaded_at", "last_loaded_at", "last_change")
+    return _load(spark, landing_dir, CALENDAR.name).read(CALENDAR.name).drop(*BOOKKEEPING)
 
 
 def dim_reference_lists(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The states, occurrence types and maintenance types, with their surrogate keys."""
-    lists = (STATES, OCCURRENCE_TYPES, MAINTENANCE_TYPES)
-    warehouse = _load(spark, landing_dir, *(dimension.name for dimension in lists))
+    warehouse = _load(spark, landing_dir, *(dimension.name for dimension in LIST_DIMENSIONS))
     return stack(
         warehouse.read(dimension.name).selectExpr(
             f"'{dimension.name}' AS dimension",
@@ -64,7 +63,7 @@ def dim_reference_lists(spark: SparkSession, landing_dir: str) -> DataFrame:
             "hash_key",
             *dimension.labels[1:],
         )
-        for dimension in lists
+        for dimension in LIST_DIMENSIONS
     )
 
 
@@ -144,8 +143,8 @@ def monitoring_fact_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Apply the newest extract to the monitoring fact, and say what that did to each row."""
     fact = facts.MONITORING
     landing, warehouse = Landing(spark, landing_dir), Warehouse.in_scratch(spark)
-    for extract in _extracts(landing, _sources_of(fact))[-2:]:
-        load_galaxy(warehouse, LiveVault(landing, extract), only=[fact.name])
+    for visible in landing.as_it_grew(_sources_of(fact))[-2:]:
+        load_galaxy(warehouse, LiveVault(visible), only=[fact.name])
     rows = StoredGalaxy(warehouse).label(fact, warehouse.read(fact.name))
     return fact.readable_form(rows, "last_change AS change")
 
@@ -155,12 +154,12 @@ def dimension_stable_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing, warehouse = Landing(spark, landing_dir), Warehouse.in_scratch(spark)
     dimensions = [kind.dimension for kind in ALL_KINDS]
     listings = []
-    for extract in _extracts(landing, _master_tables(ALL_KINDS)):
-        load_galaxy(warehouse, LiveVault(landing, extract), only=dimensions)
+    for visible in landing.as_it_grew(_master_tables(ALL_KINDS)):
+        load_galaxy(warehouse, LiveVault(visible), only=dimensions)
         listings += [
             warehouse.read(kind.dimension).selectExpr(
-                f"{literal(extract or datetime.min)} AS extracted_at",
-                f"'{kind.asset_type}' AS asset_type",
+                f"{literal(visible.cutoff or datetime.min)} AS extracted_at",
+                kind.label,
                 f"{kind.code} AS asset_code",
                 "start_date",
                 "first_loaded_at",
@@ -175,25 +174,17 @@ def fact_superseded_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Refresh the status fact after each extract, then clear and list its superseded rows."""
     fact = facts.ASSET_STATUS
     landing, warehouse = Landing(spark, landing_dir), Warehouse.in_scratch(spark)
-    for extract in _extracts(landing, _sources_of(fact)):
-        load_galaxy(warehouse, LiveVault(landing, extract), only=[fact.name])
+    for visible in landing.as_it_grew(_sources_of(fact)):
+        load_galaxy(warehouse, LiveVault(visible), only=[fact.name])
     galaxy = StoredGalaxy(warehouse)
     cleared = galaxy.label(fact, clear_superseded(warehouse, fact))
-    current = stack(
-        galaxy.versions(kind).selectExpr(
-            f"'{kind.asset_type}' AS asset_type",
-            f"{kind.code} AS asset_code",
-            "start_date",
-            "end_date",
-        )
-        for kind in fact.kinds
-    )
-    return as_of_join(cleared, current, ["asset_type", "asset_code"], "day", how="left").selectExpr(
+    asset = ["asset_type", "asset_code"]
+    current = galaxy.asset_versions(fact.kinds).selectExpr(*asset, "start_date", "end_date")
+    return as_of_join(cleared, current, asset, "day", how="left").selectExpr(
         "sk_date",
-        "asset_type",
-        "asset_code",
+        *asset,
         "version_start",
-        "last_loaded_at",
+        "superseded_after AS last_loaded_at",
         "start_date AS current_version_start",
     )
 
@@ -222,8 +213,3 @@ def _master_tables(kinds: Sequence[AssetKind]) -> list[SourceTable]:
 
 def _sources_of(fact: SeriesFact) -> list[SourceTable]:
     return [fact.feed.source, *_master_tables(fact.kinds)]
-
-
-def _extracts(landing: Landing, sources: Sequence[SourceTable]) -> list[datetime | None]:
-    """The times to load up to. Without any extract there is one load, which makes empty tables."""
-    return landing.extracts(sources) or [None]

@@ -5,29 +5,32 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.assets import LINE, SUBSTATION, AssetKind
-from gridhouse.functions.times import date_of_key
+from gridhouse.functions.literals import literal
+from gridhouse.functions.times import date_key, date_of_key, month_key
 from gridhouse.galaxy import dimensions
-from gridhouse.galaxy.dimensions import STATES, ListDimension
+from gridhouse.galaxy.dimensions import PLANT_LABELS, STATES, ListDimension
 from gridhouse.galaxy.facts import Fact
+from gridhouse.galaxy.generated import JUNK_DIMENSION
 from gridhouse.operators.relational import stack
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.scratch import materialize
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.readers import LiveVault, Vault
 
-# Loads never delete. A row that the latest load no longer produced is only marked.
-SUPERSEDED = "(last_change = 'kept')"
+# Loads never delete. A row that they no longer produce is only marked.
+IS_CURRENT = "(superseded_after IS NULL)"
 
 
 class Galaxy(ABC):
     """What reports read: dimensions, and facts as labelled rows."""
 
     def __init__(self) -> None:
-        self._lookups: dict[frozenset[AssetKind], DataFrame] = {}
+        self._lookups: dict[tuple[str, frozenset[AssetKind]], DataFrame] = {}
         self._building_lookup = threading.Lock()
 
     @abstractmethod
@@ -36,33 +39,44 @@ class Galaxy(ABC):
 
     @abstractmethod
     def versions(self, kind: AssetKind) -> DataFrame:
-        """The dimension versions of a kind of asset."""
+        """The dimension of a kind of asset."""
+
+    @abstractmethod
+    def asset_versions(self, kinds: Sequence[AssetKind]) -> DataFrame:
+        """Several dimensions as one: at least `asset_type`, `sk_asset`, `asset_code`, the keys,
+        links and dates of each version, and what `label_versions` reads."""
 
     @abstractmethod
     def fact(self, fact: Fact, kinds: Sequence[AssetKind] | None = None) -> DataFrame:
         """A fact's labelled rows, about the given kinds of asset or about all."""
 
-    def named_lines(self) -> DataFrame:
-        """The versions of lines, with the names of their two substations."""
-        return self.versions(LINE)
+    def parents(self, kind: AssetKind) -> DataFrame:
+        """The dimension from which that of a kind of asset takes names."""
+        return self.versions(SUBSTATION) if kind is LINE else self.entries(STATES)
+
+    def placed_versions(self, kinds: Sequence[AssetKind], key: str) -> DataFrame:
+        """Labelled versions of at least the given kinds, with their states and the column `key`."""
+        versions = self.asset_versions(dimensions.with_origins(kinds))
+        return dimensions.place_versions(versions, self.entries(STATES), key)
 
-    def asset_lookup(self, kinds: Sequence[AssetKind]) -> DataFrame:
-        """The asset versions that facts are joined to, of at least the given kinds.
+    def asset_lookup(self, kinds: Sequence[AssetKind], key: str = "source_id") -> DataFrame:
+        """The placed versions that facts are joined to.
 
         They are written once and shared by all facts. Spark then knows their size before it
         plans a fact, and need not shuffle the fact to find out that it could have broadcast them.
         """
+        kinds = dimensions.with_origins(kinds)
         with self._building_lookup:
-            for covered, lookup in self._lookups.items():
-                if covered.issuperset(kinds):
+            for (its_key, its_kinds), lookup in self._lookups.items():
+                if its_key == key and its_kinds.issuperset(kinds):
                     return lookup
-            rows = dimensions.asset_lookup(self.versions, self.entries(STATES), kinds)
-            lookup = self._lookups[frozenset(kinds)] = materialize(rows, "asset-versions")
+            rows = self.placed_versions(kinds, key)
+            lookup = self._lookups[key, frozenset(kinds)] = materialize(rows, "asset-versions")
             return lookup
 
     def derive(self, fact: Fact, vault: Vault, kinds: Sequence[AssetKind]) -> DataFrame:
         """Build a fact's labelled rows from a vault, against this galaxy's dimensions."""
-        rows = fact.rows(vault, self.asset_lookup(kinds), kinds)
+        rows = fact.rows(vault, self.asset_lookup(kinds, vault.asset_key), kinds)
         if not fact.types:
             return rows
         types = self.entries(fact.types).selectExpr(
@@ -72,20 +86,34 @@ class Galaxy(ABC):
 
 
 class StoredGalaxy(Galaxy):
-    """The galaxy as `load_galaxy` has stored it, without superseded rows."""
+    """The galaxy as `load_galaxy` has stored it, without superseded rows.
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    Facts are read from `first_day` to `last_day`; the folders of other months are not opened.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
+    ) -> None:
         super().__init__()
         self._warehouse = warehouse
+        self._fact_filters = [IS_CURRENT]
+        for comparison, day in ((">=", first_day), ("<=", last_day)):
+            if day:
+                self._fact_filters.append(f"year_month {comparison} {month_key(literal(day))}")
+                self._fact_filters.append(f"sk_date {comparison} {date_key(literal(day))}")
 
     def entries(self, dimension: ListDimension) -> DataFrame:
         return self._warehouse.read(dimension.name)
 
     def versions(self, kind: AssetKind) -> DataFrame:
-        return self._warehouse.read(kind.dimension).where(f"NOT {SUPERSEDED}")
+        return self._warehouse.read(kind.dimension).where(IS_CURRENT)
+
+    def asset_versions(self, kinds: Sequence[AssetKind]) -> DataFrame:
+        return self._every_version(kinds).where(IS_CURRENT)
 
     def fact(self, fact: Fact, kinds: Sequence[AssetKind] | None = None) -> DataFrame:
-        return self.label(fact, self._warehouse.read(fact.name).where(f"NOT {SUPERSEDED}"), kinds)
+        stored = self._warehouse.read(fact.name).where(" AND ".join(self._fact_filters))
+        return self.label(fact, stored, kinds)
 
     def label(
         self, fact: Fact, stored: DataFrame, kinds: Sequence[AssetKind] | None = None
@@ -94,10 +122,6 @@ class StoredGalaxy(Galaxy):
         kinds = kinds or fact.kinds
         keys = {kind.asset_type: kind.surrogate_key for kind in kinds}
         which = " ".join(f"WHEN {key} IS NOT NULL THEN '{name}'" for name, key in keys.items())
-        versions = stack(
-            self._warehouse.read(kind.dimension).selectExpr(*dimensions.version_labels(kind))
-            for kind in kinds
-        )
         states = self.entries(STATES).selectExpr("sk_state", "state_code", "control_area")
         rows = (
             stored.where(" OR ".join(f"{key} IS NOT NULL" for key in keys.values()))
@@ -107,17 +131,25 @@ class StoredGalaxy(Galaxy):
                 f"CASE {which} END AS asset_type",
                 f"coalesce({', '.join(keys.values())}) AS sk_asset",
             )
-            .join(versions, ["sk_asset", "asset_type"])
+            .join(dimensions.label_versions(self._every_version(kinds)), ["sk_asset", "asset_type"])
             .join(states, "sk_state", "left")
         )
         if fact.types:
             key = fact.types.surrogate_key
             rows = rows.join(self.entries(fact.types).selectExpr(key, *fact.types.labels), key)
         if fact.flag:
-            flags = self._warehouse.read("dim_junk_flags").selectExpr("sk_junk_flags", fact.flag)
+            flags = self._warehouse.read(JUNK_DIMENSION).selectExpr("sk_junk_flags", fact.flag)
             rows = rows.join(flags, "sk_junk_flags")
         return rows
 
+    def _every_version(self, kinds: Sequence[AssetKind]) -> DataFrame:
+        return stack(
+            self._warehouse.read(kind.dimension).selectExpr(
+                kind.label, f"{kind.surrogate_key} AS sk_asset", f"{kind.code} AS asset_code", "*"
+            )
+            for kind in kinds
+        )
+
 
 class LiveGalaxy(Galaxy):
     """The galaxy that a first load of the vault would store. It has no surrogate keys."""
@@ -125,7 +157,6 @@ class LiveGalaxy(Galaxy):
     def __init__(self, vault: Vault) -> None:
         super().__init__()
         self._vault = vault
-        self._versions: dict[AssetKind, DataFrame] = {}
 
     @classmethod
     def over(cls, spark: SparkSession, landing_dir: str) -> LiveGalaxy:
@@ -136,13 +167,11 @@ class LiveGalaxy(Galaxy):
         return _without_key(dimension.build(self._vault), dimension.surrogate_key)
 
     def versions(self, kind: AssetKind) -> DataFrame:
-        if kind not in self._versions:
-            history = dimensions.asset_history(self._vault, kind)
-            self._versions[kind] = _without_key(history, kind.surrogate_key)
-        return self._versions[kind]
+        rows = dimensions.asset_dimension(self._vault, kind, self.parents(kind))
+        return _without_key(rows, kind.surrogate_key)
 
-    def named_lines(self) -> DataFrame:
-        return dimensions.with_end_names(self.versions(LINE), self.versions(SUBSTATION))
+    def asset_versions(self, kinds: Sequence[AssetKind]) -> DataFrame:
+        return _without_key(dimensions.asset_history(self._vault, kinds, PLANT_LABELS), "sk_asset")
 
     def fact(self, fact: Fact, kinds: Sequence[AssetKind] | None = None) -> DataFrame:
         return self.derive(fact, self._vault, kinds or fact.kinds)

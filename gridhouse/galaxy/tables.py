@@ -1,29 +1,34 @@
 """How a galaxy table is stored: upserted by key, checked, and only then published.
 
-Besides its own columns every stored row has `first_loaded_at` and `last_loaded_at`, the first
-and the last load that produced it, and `last_change`, what the latest load did to it.
+Besides its own columns every stored row has:
+
+* `first_loaded_at`, the first load that produced it;
+* `last_change`, what the latest load of its period did to it;
+* `superseded_after`, null while loads produce the row, and then the last load that did.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from gridhouse.assets import AssetKind
 from gridhouse.functions.literals import literal
 from gridhouse.functions.times import date_of_key
-from gridhouse.galaxy.dimensions import STATES
+from gridhouse.galaxy.dimensions import STATES, ListDimension
 from gridhouse.galaxy.facts import Fact
-from gridhouse.galaxy.readers import SUPERSEDED
+from gridhouse.galaxy.generated import JUNK_DIMENSION
 from gridhouse.operators import constraints
 from gridhouse.operators.merge import assign_surrogate_keys, count_changes, upsert
+from gridhouse.operators.relational import observe, with_columns
 from gridhouse.plans.steps import Prepared
-from gridhouse.storage.warehouse import Warehouse, days_of
+from gridhouse.storage.warehouse import Warehouse
 
 FACT_DAY = date_of_key("sk_date")
+BOOKKEEPING = ("first_loaded_at", "last_change", "superseded_after")
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,7 @@ class GalaxyTable:
 
     Rows are unique by `key`. `preserved` columns are maintained by hand and outlive loads.
     A stored row is not overwritten by one that is older by the `recency` columns.
-    `parents` maps key columns to their dimensions. Exactly one of `one_of` is set in each row.
+    `parents` maps a fact's keys to their dimensions. Exactly one of `one_of` is set in each row.
     """
 
     name: str
@@ -44,17 +49,27 @@ class GalaxyTable:
     one_of: Sequence[str] = ()
     dated_by: str | None = None
 
+    @classmethod
+    def of_list(cls, dimension: ListDimension) -> GalaxyTable:
+        """The table of the states or of a list of types."""
+        return cls(dimension.name, ["hash_key"], dimension.surrogate_key)
+
+    @classmethod
+    def of_assets(cls, kind: AssetKind) -> GalaxyTable:
+        """The table of the versions of a kind of asset."""
+        return cls(kind.dimension, ["hash_key", "start_date"], kind.surrogate_key)
+
     @classmethod
     def of_fact(cls, fact: Fact) -> GalaxyTable:
         """The table in which a fact is stored."""
-        parents = {"sk_date": "dim_date", STATES.surrogate_key: STATES.name}
+        parents = {"sk_date": CALENDAR.name, STATES.surrogate_key: STATES.name}
         parents.update({kind.surrogate_key: kind.dimension for kind in fact.kinds})
         if fact.by_minute:
-            parents["sk_time_of_day"] = "dim_time_of_day"
+            parents["sk_time_of_day"] = CLOCK.name
         if fact.types:
             parents[fact.types.surrogate_key] = fact.types.name
         if fact.flag:
-            parents["sk_junk_flags"] = "dim_junk_flags"
+            parents["sk_junk_flags"] = JUNK_DIMENSION
         return cls(
             fact.name,
             fact.grain,
@@ -80,70 +95,65 @@ class GalaxyTable:
         return checks
 
 
+CALENDAR = GalaxyTable("dim_date", ["sk_date"], preserved=["holiday_flag"])
+CLOCK = GalaxyTable("dim_time_of_day", ["sk_time_of_day"])
+
+
 def stage_upsert(
     warehouse: Warehouse,
     table: GalaxyTable,
     rows: DataFrame,
     loaded_at: datetime,
     *,
-    batch_days: Collection[date] | None = None,
+    periods: Collection[int] | None = None,
+    complete: bool = True,
 ) -> Prepared:
-    """Upsert rows into a table and check what was written; raise if it breaks a constraint.
+    """Upsert rows into a table, or into the given `periods` of it, in which they must all lie.
 
-    Normally `rows` is a complete build, so stored rows that it lacks are marked as superseded.
-    With `batch_days`, the days that the rows fall on, they are just a batch: other rows are left
-    alone, and if the key includes the date only the folders of those days are rewritten.
+    Normally the rows are a `complete` build, so stored ones that they lack become superseded.
+    What is written to a fact is checked, and `ConstraintError` is raised if it breaks a rule.
     """
-    replacing = warehouse.folders(table.name)
-    if batch_days is not None and table.dated_by and "sk_date" in table.key:
-        replacing = warehouse.folders_holding(table.name, batch_days)
     own_key = [table.surrogate_key] if table.surrogate_key else []
     offered = rows.selectExpr(
         *(f"bigint(NULL) AS {name}" for name in own_key),
         "*",
         f"{literal(loaded_at)} AS first_loaded_at",
-        f"{literal(loaded_at)} AS last_loaded_at",
         "string(NULL) AS last_change",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS superseded_after",
     )
     merged = upsert(
-        warehouse.stored(table.name, replacing),
+        warehouse.stored(table.name, periods),
         offered,
         table.key,
         preserved=[*own_key, *table.preserved, "first_loaded_at"],
-        uncompared=[*table.recency, "last_loaded_at", "last_change"],
+        uncompared=[*table.recency, *BOOKKEEPING],
         recency=table.recency,
     )
-    last_change = "change" if batch_days is None else "coalesce(last_change, change)"
-    merged, counts = count_changes(merged.withColumn("last_change", F.expr(last_change)))
+    if complete:
+        previous = warehouse.mark(loaded_mark(table.name)) or loaded_at.isoformat()
+        since = f"coalesce(superseded_after, {literal(datetime.fromisoformat(previous))})"
+        stamps = {"last_change": "change", "superseded_after": f"if(change = 'kept', {since}, NULL)"}
+    else:
+        stamps = {"last_change": "coalesce(last_change, change)"}
+    merged, counting = count_changes(with_columns(merged, **stamps))
 
     key_mark = f"galaxy.{table.name}.highest_key"
-    highest, keys = warehouse.mark(key_mark) or 0, Observation()
+    highest = warehouse.mark(key_mark) or 0
     if table.surrogate_key:
         merged = assign_surrogate_keys(merged, table.surrogate_key, highest)
-        merged = merged.observe(keys, F.expr(f"max({table.surrogate_key}) AS highest"))
-
-    staged = warehouse.stage(
-        table.name, merged.drop("change"), replacing=replacing, dated_by=table.dated_by
-    )
-    constraints.enforce(table.name, table.violations(warehouse, warehouse.preview(staged)))
-    changes = counts.get
-    marks = {key_mark: max(highest, keys.get["highest"] or 0)} if table.surrogate_key else {}
-    upserted = sum(changes.values()) - changes["kept"]
-    return Prepared([staged], {table.name: changes}, upserted, marks)
+        merged, keys = observe(merged, highest=f"max({table.surrogate_key})")
 
+    written = merged.drop("change")
+    staged = warehouse.stage(table.name, written, dated_by=table.dated_by, periods=periods)
+    if table.parents:
+        constraints.enforce(table.name, table.violations(warehouse, warehouse.preview(staged)))
+    marks = {loaded_mark(table.name): loaded_at.isoformat()}
+    if table.surrogate_key:
+        marks[key_mark] = max(highest, keys.get["highest"] or 0)
+    counts = counting.get
+    return Prepared([staged], {table.name: counts}, sum(counts.values()) - counts["kept"], marks)
 
-def clear_superseded(warehouse: Warehouse, fact: Fact) -> DataFrame:
-    """Move a fact's superseded rows to the table `superseded_<fact>`, and return them.
 
-    They arise when an asset version is dated back or undone: the same reading is then stored
-    under two versions and would count twice for anyone who reads the table directly. Afterwards
-    the fact equals a fresh build. Only the folders that held such rows are rewritten.
-    """
-    superseded = warehouse.read(fact.name).where(SUPERSEDED)
-    moved = warehouse.stage(f"superseded_{fact.name}", superseded, replacing=())
-    changes = [moved]
-    if folders := warehouse.folders_holding(fact.name, days_of(warehouse.preview(moved), FACT_DAY)):
-        remaining = warehouse.stored(fact.name, folders).where(f"NOT {SUPERSEDED}")
-        changes.append(warehouse.stage(fact.name, remaining, replacing=folders, dated_by=FACT_DAY))
-    warehouse.publish(changes)
-    return warehouse.preview(moved)
+def loaded_mark(table: str) -> str:
+    """The name of the mark that holds the time of a table's latest load."""
+    return f"galaxy.{table}.loaded_at"

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.assets import LINE, SUBSTATION
+from gridhouse.assets import LINE, SUBSTATION, is_one_of
 from gridhouse.models import anomalies
 from gridhouse.models.load import forecast_loads, hourly_loads
 from gridhouse.models.losses import fit_line_losses
@@ -20,16 +20,16 @@ def load_forecast(
     spark: SparkSession, landing_dir: str, *, first_day: date = date(2026, 1, 21)
 ) -> DataFrame:
     """Forecast substations' hourly load from `first_day` on, next to what they really read."""
-    readings = Landing(spark, landing_dir).current(tables.MEASUREMENT, ["system_load_mw"])
-    hours = hourly_loads(readings.where(f"asset_type = '{SUBSTATION.asset_type}'"))
+    readings = Landing(spark, landing_dir).current(tables.MEASUREMENT)
+    hours = hourly_loads(readings.where(is_one_of([SUBSTATION])))
     return forecast_loads(hours, first_day)
 
 
 def line_loss_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Fit each line's losses as a fixed loss plus a term in the square of its flow."""
     landing = Landing(spark, landing_dir)
-    readings = landing.current(tables.MEASUREMENT, ["power_flow_mw", "losses_mw"])
-    return fit_line_losses(readings.where(f"asset_type = '{LINE.asset_type}'"))
+    readings = landing.current(tables.MEASUREMENT)
+    return fit_line_losses(readings.where(is_one_of([LINE])))
 
 
 def overdue_risk_model(
@@ -43,13 +43,14 @@ def overdue_risk_model(
         .selectExpr("type_id AS maintenance_type_id", "category", "type_level")
     )
     known = ["maintenance_type_id", "scheduled_date", "planned_duration_hours", "overdue_flag"]
-    orders = landing.current(tables.WORK_ORDER, known).join(types, "maintenance_type_id", "left")
+    orders = landing.current(tables.WORK_ORDER).join(types, "maintenance_type_id", "left")
     return score_overdue_risk(orders, first_day)
 
 
 def telemetry_anomaly_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List the readings of frequency, voltage or load that are far from their point's normal."""
-    current = Landing(spark, landing_dir).current(tables.MEASUREMENT, list(anomalies.LEAST_SPREAD))
-    readings = materialize(current.drop("extracted_at"), "readings")
+    current = Landing(spark, landing_dir).current(tables.MEASUREMENT)
+    columns = [*anomalies.POINT, "reading_timestamp", *anomalies.LEAST_SPREAD]
+    readings = materialize(current.selectExpr(*columns), "readings")
     normal_ranges = materialize(anomalies.fit_normal_ranges(readings), "normal-ranges")
     return anomalies.flag_anomalies(readings, normal_ranges)

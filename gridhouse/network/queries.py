@@ -15,11 +15,11 @@ ACTIVE = "status = 'Active'"
 
 def active_network(landing: Landing) -> tuple[DataFrame, DataFrame]:
     """The active substations as nodes, and as edges the active lines between two of them."""
-    substations = landing.current(tables.SUBSTATION, ["substation_code", "status"]).where(ACTIVE)
+    substations = landing.current(tables.SUBSTATION).where(ACTIVE)
     nodes = materialize(substations.selectExpr("substation_id AS node", "substation_code"), "nodes")
     ends = ["origin_substation_id", "destination_substation_id"]
     edges = (
-        landing.current(tables.TRANSMISSION_LINE, ["line_code", "status", *ends])
+        landing.current(tables.TRANSMISSION_LINE)
         .where(ACTIVE)
         .selectExpr("line_id AS edge", "line_code", f"{ends[0]} AS a", f"{ends[1]} AS b")
         .where("a != b")

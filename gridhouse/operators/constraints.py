@@ -32,22 +32,25 @@ def not_exactly_one(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Non-null values of each named column that its parent's column of that name lacks."""
+    """Non-null values of each named column that its parent's column of that name lacks.
 
-    def values(frame: DataFrame, column: str) -> DataFrame:
-        return frame.selectExpr(f"'{column}' AS column_name", f"{column} AS value")
+    Each task reduces its rows to their distinct values before anything is shuffled.
+    """
 
-    used = stack(values(rows, column) for column in parents).where("value IS NOT NULL")
-    known = stack(values(parent, column) for column, parent in parents.items())
-    sightings = stack(
-        [used.selectExpr("*", "false AS in_parent"), known.selectExpr("*", "true AS in_parent")]
-    )
-    orphans = aggregate(sightings, ["column_name", "value"], known="bool_or(in_parent)")
-    return findings(orphans.where("NOT known"), "parent exists", ["column_name", "value"])
+    def values(frame: DataFrame, columns: Iterable[str], in_parent: bool) -> DataFrame:
+        named = ", ".join(f"struct('{name}' AS column_name, {name} AS value)" for name in columns)
+        return frame.selectExpr(f"inline(array({named}))", f"{in_parent} AS in_parent")
 
+    used = values(rows, parents, in_parent=False).where("value IS NOT NULL")
+    known = (values(parent, [column], in_parent=True) for column, parent in parents.items())
+    sightings = aggregate(stack([used, *known]), ["column_name", "value"], known="any(in_parent)")
+    return findings(sightings.where("NOT known"), "parent exists", ["column_name", "value"])
 
-def enforce(subject: str, checks: Iterable[DataFrame]) -> None:
-    """Run the checks in one job, and raise with a count and an example per broken rule."""
+
+def enforce(subject: str, checks: Sequence[DataFrame]) -> None:
+    """Run the checks in one query, and raise with a count and an example per broken rule."""
+    if not checks:
+        return
     summary = aggregate(stack(checks), ["rule"], violations="count(*)", example="min(finding)")
     broken = [
         f"{row.rule}: {row.violations} violations, such as {row.example}"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from gridhouse.operators.intervals import BLOCK_BITS, aggregate_ranges
 from gridhouse.operators.ordering import with_earlier
-from gridhouse.operators.relational import aggregate, earliest_per_key, stack
+from gridhouse.operators.relational import aggregate, first_per_key, stack
 from gridhouse.storage.scratch import materialize, materialize_counting
 
 _HOPS_PER_PASS = 3
@@ -47,7 +47,7 @@ def spanning_forest(nodes: DataFrame, edges: DataFrame) -> Forest:
     remaining = True
     while remaining:
         weighed = arcs_of(edges).selectExpr("*", "xxhash64(edge) AS weight")
-        picks = earliest_per_key(weighed, ["tail"], ["weight", "edge"])
+        picks = first_per_key(weighed, ["tail"], ["weight", "edge"])
         moves = materialize(_follow(materialize(picks, "picks")), "moves")
         passes.append(moves)
         for end in ("a", "b"):

@@ -16,11 +16,11 @@ at once. Any number of extracts therefore costs one shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from gridhouse.operators.merge import with_stored
+from gridhouse.operators.merge import flag_delivered
 from gridhouse.operators.relational import aggregate, struct_of
 
 
@@ -57,6 +57,41 @@ def merge_versions(stored: DataFrame | None, deliveries: DataFrame, key: str) ->
     return versions.union(closed.selectExpr(key, *payload, "end_date", "'unchanged' AS change"))
 
 
+def open_versions(deliveries: DataFrame, key: str) -> DataFrame:
+    """Return only the version of each key that the deliveries leave open."""
+    last = _replay(None, deliveries, key).selectExpr(key, "element_at(accepted, -1) AS version")
+    return last.selectExpr(key, "version.*")
+
+
+def replay_histories(
+    deliveries: DataFrame, key: Sequence[str], histories: Mapping[str, str], links: Sequence[str]
+) -> DataFrame:
+    """Replay several histories of each record from the start, in one shuffle for all of them.
+
+    `histories` maps the column that holds a history's values to the column of its hash_diff.
+    Returns each delivery that changes any history, with null for those that it leaves alone. The
+    `links` columns have the same value in all rows of a record: the one that it took on last for
+    the first time, which is what an insert-only table shows as the latest.
+    """
+    entry = struct_of(["extracted_at", "start_date", *histories, *histories.values(), *links])
+    judged = aggregate(deliveries, key, entries=f"sort_array(collect_set({entry}))").selectExpr(
+        "*",
+        *(f"element_at(array_distinct(entries.{link}), -1) AS {link}" for link in links),
+        *(f"{_accepted(diff)}.extracted_at AS {name}_extracts" for name, diff in histories.items()),
+    )
+    changes = judged.selectExpr("*", "explode(entries) AS entry").selectExpr(
+        *key,
+        *links,
+        "entry.start_date",
+        "entry.extracted_at",
+        *(
+            f"if(array_contains({name}_extracts, entry.extracted_at), entry.{name}, NULL) AS {name}"
+            for name in histories
+        ),
+    )
+    return changes.where(" OR ".join(f"{name} IS NOT NULL" for name in histories))
+
+
 def backdated_deliveries(stored: DataFrame | None, deliveries: DataFrame, key: str) -> DataFrame:
     """Return the deliveries that `merge_versions` refuses, once each, with `open_start_date`."""
     payload = [column for column in deliveries.columns if column != key]
@@ -88,18 +123,20 @@ def keys_with_several_open_versions(history: DataFrame, key: Sequence[str]) -> D
 
 def _replay(stored: DataFrame | None, deliveries: DataFrame, key: str) -> DataFrame:
     """Per key: `entries`, its open version and deliveries in order, and the `accepted` ones."""
-    open_versions = None if stored is None else stored.where("end_date IS NULL")
+    still_open = None if stored is None else stored.where("end_date IS NULL")
     others = [column for column in deliveries.columns if column not in (key, "extracted_at")]
     entry = struct_of(["delivered", "extracted_at", *others])
     grouped = aggregate(
-        with_stored(open_versions, deliveries), [key], entries=f"sort_array(collect_set({entry}))"
-    )
-    return grouped.selectExpr(
-        "*",
-        """aggregate(entries, slice(entries, 1, 1), (so_far, entry) -> if(
-               entry.hash_diff != element_at(so_far, -1).hash_diff
-                   AND entry.start_date >= element_at(so_far, -1).start_date,
-               array_append(so_far, entry),
-               so_far
-           )) AS accepted""",
+        flag_delivered(still_open, deliveries), [key], entries=f"sort_array(collect_set({entry}))"
     )
+    return grouped.selectExpr("*", f"{_accepted('hash_diff')} AS accepted")
+
+
+def _accepted(hash_diff: str) -> str:
+    """SQL for the first of `entries` and each that changes the history, by the named field."""
+    return f"""aggregate(entries, slice(entries, 1, 1), (so_far, entry) -> if(
+        entry.{hash_diff} != element_at(so_far, -1).{hash_diff}
+            AND entry.start_date >= element_at(so_far, -1).start_date,
+        array_append(so_far, entry),
+        so_far
+    ))"""

@@ -11,29 +11,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gridhouse.operators.relational import aggregate, earliest_per_key, struct_of
+from gridhouse.operators.relational import (
+    aggregate,
+    first_per_key,
+    observe,
+    struct_of,
+    with_columns,
+)
 
 CHANGES = ("inserted", "closed", "updated", "unchanged", "kept")
 
 
 def count_changes(merged: DataFrame) -> tuple[DataFrame, Observation]:
     """Count a merge's rows per kind of change while they are written, without a second pass."""
-    counts = Observation()
-    measures = (F.expr(f"count_if(change = '{change}') AS {change}") for change in CHANGES)
-    return merged.observe(counts, *measures), counts
+    return observe(merged, **{change: f"count_if(change = '{change}')" for change in CHANGES})
 
 
 def absent_rows(
     stored: DataFrame | None, offered: DataFrame, key: Sequence[str], order: str
 ) -> DataFrame:
     """Return the rows to append to an insert-only table: the first one of each unknown key."""
-    first = earliest_per_key(offered, key, [order])
+    first = first_per_key(offered, key, [order])
     if stored is not None:
         first = first.join(stored, list(key), "left_anti")
     return first.selectExpr("*", "'inserted' AS change")
 
 
-def with_stored(stored: DataFrame | None, deliveries: DataFrame) -> DataFrame:
+def with_stored(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """New rows together with the same columns of the stored ones, if there are any."""
+    return rows if stored is None else rows.union(stored.selectExpr(*rows.columns))
+
+
+def flag_delivered(stored: DataFrame | None, deliveries: DataFrame) -> DataFrame:
     """Put stored rows and deliveries into one frame, told apart by the flag `delivered`."""
     flagged = deliveries.selectExpr("*", "true AS delivered")
     if stored is None:
@@ -63,7 +72,7 @@ def overwrite_changed(
     payload = [column for column in deliveries.columns if column not in (*key, order)]
     entry = struct_of([order, "delivered", *payload])
     grouped = aggregate(
-        with_stored(stored, deliveries),
+        flag_delivered(stored, deliveries),
         key,
         is_new="bool_and(delivered)",
         **{order: f"max({order})"},
@@ -139,4 +148,4 @@ def assign_surrogate_keys(rows: DataFrame, column: str, highest: int) -> DataFra
     task then hands out the same range to the same rows.
     """
     fresh = f"{highest + 1}L + monotonically_increasing_id()"
-    return rows.withColumn(column, F.expr(f"coalesce({column}, {fresh})"))
+    return with_columns(rows, **{column: f"coalesce({column}, {fresh})"})

@@ -1,17 +1,31 @@
-"""Unions, grouping and the latest row per key."""
+"""Unions, grouping, the latest row per key, and figures taken while rows are written."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+# The most rows of a few fixed-width key columns that are broadcast: some tens of megabytes.
+BROADCAST_KEYS = 1_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Spark analyses the whole plan after every union, so halving keeps long lists cheap.
+    middle = len(frames) // 2
+    return stack(frames[:middle]).unionByName(stack(frames[middle:]), allowMissingColumns=True)
+
+
+def with_columns(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """Add or replace the named columns, which are given as SQL expressions."""
+    if not columns:
+        return rows
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
 def aggregate(rows: DataFrame, key: Sequence[str], /, **measures: str) -> DataFrame:
@@ -21,28 +35,32 @@ def aggregate(rows: DataFrame, key: Sequence[str], /, **measures: str) -> DataFr
     )
 
 
+def observe(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """Have the named aggregates taken when the returned rows are written, with no second pass."""
+    seen = Observation()
+    return rows.observe(seen, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), seen
+
+
 def struct_of(columns: Iterable[str]) -> str:
     """SQL for a struct of the columns. Structs compare field by field, null equal to null."""
     return f"struct({', '.join(columns)})"
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's row with the greatest `order`, whole, nulls included.
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark fixed-width keys for a broadcast if their known `count` allows; else they shuffle."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
 
-    This is an aggregate, so each task sends one row per key into the shuffle however many
-    copies it holds. The other columns break ties, which makes a retried task agree with itself.
-    """
-    return _extreme_per_key("max", rows, key, order)
 
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's first row by `order`, whole, nulls included. Rows that tie must be copies.
 
-def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's row with the least `order`; otherwise as `latest_per_key`."""
-    return _extreme_per_key("min", rows, key, order)
+    Spark applies the limit of one row inside every task before the shuffle, so a key sends one
+    row per task however many it has.
+    """
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS place").where("place = 1").drop("place")
 
 
-def _extreme_per_key(
-    function: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    others = [column for column in rows.columns if column not in (*key, *order)]
-    picked = aggregate(rows, key, picked=f"{function}({struct_of([*order, *others])})")
-    return picked.selectExpr(*key, "picked.*")
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's row with the greatest `order`; otherwise as `first_per_key`."""
+    return first_per_key(rows, key, [f"{column} DESC" for column in order])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridhouse.operators.relational import stack, struct_of
+from gridhouse.operators.relational import struct_of
 
 
 def valid_on(moment: str, start: str = "start_date", end: str = "end_date") -> str:
@@ -37,43 +37,37 @@ def as_of_join(
     return rows.join(versions.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def merge_timelines(key: str, timelines: Sequence[DataFrame]) -> DataFrame:
+def merge_timelines(changes: DataFrame, key: Sequence[str], timelines: Sequence[str]) -> DataFrame:
     """Return one row per key and day on which any timeline changes, with the values of all.
 
-    Each timeline has the key, `start_date` and values that hold until its next row.
+    `changes` has a struct column for each timeline, which is null in rows that leave that timeline
+    alone. Values hold from `start_date` on; within a day the greatest `extracted_at` wins. A key
+    has at most one change per extract and timeline, which bounds its window.
     """
-    names = [f"timeline_{number}" for number in range(len(timelines))]
-    changes = stack(
-        timeline.selectExpr(
-            key,
-            "start_date",
-            f"'{name}' AS origin",
-            f"{struct_of(c for c in timeline.columns if c not in (key, 'start_date'))} AS {name}",
-        )
-        for name, timeline in zip(names, timelines)
-    )
-    in_order = f"OVER (PARTITION BY {key} ORDER BY start_date, origin)"
+    in_order = f"OVER (PARTITION BY {', '.join(key)} ORDER BY start_date, extracted_at)"
+    others = [column for column in changes.columns if column not in timelines]
     return (
         changes.selectExpr(
-            key,
-            "start_date",
+            *others,
             f"lead(start_date) {in_order} AS next_change",
-            *(f"last({name}, true) {in_order} AS {name}" for name in names),
+            *(f"last({name}, true) {in_order} AS {name}" for name in timelines),
         )
         .where("next_change IS DISTINCT FROM start_date")
-        .selectExpr(key, "start_date", *(f"{name}.*" for name in names))
+        .selectExpr(*others, *(f"{name}.*" for name in timelines))
     )
 
 
-def collapse_versions(boundaries: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+def collapse_versions(
+    boundaries: DataFrame, key: Sequence[str], tracked: Sequence[str]
+) -> DataFrame:
     """Unite a key's consecutive rows with equal `tracked` values into one version.
 
     A version starts with its first row and ends where the next version starts. Untracked values
     come from its last row, whose date is returned as `last_boundary`.
     """
-    values = [column for column in boundaries.columns if column not in (key, "start_date")]
+    values = [column for column in boundaries.columns if column not in (*key, "start_date")]
     state = struct_of(tracked)
-    in_order = f"OVER (PARTITION BY {key} ORDER BY last_boundary)"
+    in_order = f"OVER (PARTITION BY {', '.join(key)} ORDER BY last_boundary)"
     last_rows = (
         boundaries.withColumnRenamed("start_date", "last_boundary")
         .selectExpr(
@@ -85,7 +79,7 @@ def collapse_versions(boundaries: DataFrame, key: str, tracked: Sequence[str]) -
         .where(f"next_state IS DISTINCT FROM {state}")
     )
     return last_rows.selectExpr(
-        key,
+        *key,
         f"coalesce(lag(end_date) {in_order}, first_boundary) AS start_date",
         "end_date",
         "last_boundary",

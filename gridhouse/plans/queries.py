@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.galaxy import facts
 from gridhouse.galaxy import loader as galaxy_loader
-from gridhouse.galaxy.loader import JUNK_DIMENSION, load_galaxy
+from gridhouse.galaxy.generated import JUNK_DIMENSION
+from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.operators.relational import stack
 from gridhouse.plans.audit import AuditTable
 from gridhouse.plans.drills import interrupt
@@ -26,8 +27,9 @@ def warehouse_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
     for visible in Landing(spark, landing_dir).as_it_grew(ALL_TABLES):
         refresh(visible, warehouse)
     changes = AuditTable(warehouse).table_changes(galaxy_loader.STAGE)
+    in_order = "OVER (PARTITION BY table_name ORDER BY extracted_at)"
     loaded = changes.where("extracted_at IS NOT NULL").selectExpr(
-        "extracted_at", "table_name", "inserted + updated + unchanged + kept AS row_count"
+        "extracted_at", "table_name", f"sum(inserted) {in_order} AS row_count"
     )
     # The junk dimension is seeded once and has no step of its own in the audit table.
     seeded = loaded.where("table_name = 'dim_date'").selectExpr(
@@ -35,8 +37,8 @@ def warehouse_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
         f"'{JUNK_DIMENSION}' AS table_name",
         f"{warehouse.read(JUNK_DIMENSION).count()}L AS row_count",
     )
-    previous = "lag(row_count, 1, 0) OVER (PARTITION BY table_name ORDER BY extracted_at)"
-    return stack([loaded, seeded]).selectExpr("*", f"row_count - {previous} AS rows_added")
+    added = f"row_count - lag(row_count, 1, 0) {in_order} AS rows_added"
+    return stack([loaded, seeded]).selectExpr("*", added)
 
 
 def load_restart_after_failure(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def load_restart_after_failure(spark: SparkSession, landing_dir: str) -> DataFra
         load_vault(backlog[-1], warehouse)
     audit = AuditTable(warehouse)
     earlier_runs = audit.last_run_no()
-    warehouse = interrupt(warehouse, partial(load_vault, landing), "sat_line_measurement")
+    interrupt(warehouse, partial(load_vault, landing), "sat_line_measurement")
     load_vault(landing, warehouse)
     load_vault(landing, warehouse)
     return (
@@ -72,7 +74,7 @@ def audit_latest_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Interrupt a rerun of the galaxy load; show each step's latest run and its table's size."""
     warehouse = Warehouse.in_scratch(spark)
     refresh(Landing(spark, landing_dir), warehouse)
-    warehouse = interrupt(warehouse, load_galaxy, facts.MONITORING.name)
+    interrupt(warehouse, load_galaxy, facts.MONITORING.name)
     galaxy_tables = [name for name in warehouse.tables if name.startswith(("dim_", "fact_"))]
     sizes = table_figures(warehouse, dict.fromkeys(galaxy_tables, ())).selectExpr(
         "table_name AS step", "row_count AS stored_rows"

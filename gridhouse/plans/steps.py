@@ -15,7 +15,8 @@ from typing import Protocol
 from gridhouse.plans.audit import AuditRow, AuditTable
 from gridhouse.session import SIDE_BY_SIDE_JOBS, submit
 from gridhouse.sources.landing import utc_now
-from gridhouse.storage.warehouse import Staged, Warehouse
+from gridhouse.storage.manifest import Marks, Staged
+from gridhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -44,20 +45,33 @@ class Prepared:
     """A step's finished work, ready to be published. `changes` counts rows per table and kind."""
 
     staged: Sequence[Staged]
-    changes: Mapping[str, Mapping[str, int]]
-    rows_processed: int
-    marks: Mapping[str, str | int] = field(default_factory=dict)
+    changes: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    rows_processed: int = 0
+    marks: Marks = field(default_factory=dict)
+
+    @classmethod
+    def together(cls, parts: Sequence[Prepared]) -> Prepared:
+        """The work on several tables as one."""
+        return cls(
+            [staged for part in parts for staged in part.staged],
+            {table: counts for part in parts for table, counts in part.changes.items()},
+            sum(part.rows_processed for part in parts),
+            {name: value for part in parts for name, value in part.marks.items()},
+        )
 
 
 @dataclass(frozen=True)
 class Step:
-    """One unit of a load. `prepare` writes its `tables`, reading the tables that it `needs`."""
+    """One unit of a load.
+
+    `prepare` stages its `tables`, given a snapshot in which the tables it `needs` are up to date.
+    """
 
     name: str
     order: int
     source: str
     tables: Sequence[str]
-    prepare: Callable[[], Prepared]
+    prepare: Callable[[Warehouse], Prepared]
     needs: Sequence[str] = ()
 
 
@@ -98,7 +112,7 @@ def run_steps(
 
     def prepare(step: Step) -> Prepared:
         started_at[step.name] = utc_now()
-        return step.prepare()
+        return step.prepare(warehouse.snapshot())
 
     def record(step: Step, **outcome: object) -> None:
         described = (run_no, stage, step.name, step.order, step.source, step.tables, extracted_at)
@@ -114,7 +128,7 @@ def run_steps(
             step = remaining.pop(0)
             try:
                 prepared = work[step.name].result()
-                if prepared.staged:
+                if prepared.staged or prepared.marks:
                     warehouse.publish(prepared.staged, prepared.marks)
             except Exception as error:
                 record(step, error_message=f"{type(error).__name__}: {error}")

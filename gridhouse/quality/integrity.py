@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, METERED_KINDS, AssetKind
-from gridhouse.functions.literals import one_of
+from gridhouse.assets import ALL_KINDS, METERED_KINDS, AssetKind, is_one_of
 from gridhouse.operators.relational import aggregate, latest_per_key, stack
 from gridhouse.operators.temporal import as_of_join
 from gridhouse.sources import tables
@@ -28,10 +27,7 @@ def foreign_key_usage(landing: Landing, keys: Sequence[ForeignKey]) -> DataFrame
     """Per `reference` and `id`: the number of current `records` that use it, and `has_parent`."""
 
     def used(key: ForeignKey) -> DataFrame:
-        if key.column in key.child.key:
-            records = landing.read(key.child).select(*key.child.key).distinct()
-        else:
-            records = landing.current(key.child, [key.column])
+        records = landing.current(key.child)
         return records.selectExpr(f"'{key.name}' AS reference", f"{key.column} AS id")
 
     def offered(key: ForeignKey) -> DataFrame:
@@ -64,13 +60,12 @@ def unresolved_assets(
     landing: Landing, table: SourceTable, kinds: Sequence[AssetKind]
 ) -> DataFrame:
     """The distinct rows of a polymorphic table that name no known asset, with a `reason`."""
-    known_type = one_of("asset_type", (kind.asset_type for kind in kinds))
     assets = landing.known_assets(kinds).selectExpr("asset_type", "id AS asset_id")
     return (
         landing.read(table)
         .join(assets, ["asset_type", "asset_id"], "left_anti")
         .distinct()
-        .selectExpr("*", f"if({known_type}, 'unknown_id', 'unknown_type') AS reason")
+        .selectExpr("*", f"if({is_one_of(kinds)}, 'unknown_id', 'unknown_type') AS reason")
     )
 
 
@@ -103,11 +98,10 @@ def capacity_violations(readings: DataFrame, plants: DataFrame) -> DataFrame:
         end="valid_until",
         how="left",
     )
-    return rated.where("valid_from IS NULL OR available_capacity_mw > installed_capacity").selectExpr(
-        "plant_id",
-        "reading_timestamp",
+    failing = rated.where("valid_from IS NULL OR available_capacity_mw > installed_capacity")
+    return failing.selectExpr(
+        *readings.columns,
         "if(valid_from IS NULL, 'no_plant', 'over_capacity') AS reason",
-        "available_capacity_mw",
         "installed_capacity",
         "available_capacity_mw - installed_capacity AS excess_mw",
     )

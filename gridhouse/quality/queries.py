@@ -15,10 +15,13 @@ from gridhouse.quality import integrity
 from gridhouse.quality.profiles import key_profile, null_profile
 from gridhouse.quality.reconciliation import METER, by_meter, reconcile
 from gridhouse.quality.validation import validate_sources
+from gridhouse.quality.vault_integrity import vault_integrity
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.scratch import materialize
 from gridhouse.storage.warehouse import Warehouse
+from gridhouse.vault.batches import refused_changes
+from gridhouse.vault.loader import load_vault
 from gridhouse.vault.mappings import ALL_MAPPINGS
 from gridhouse.vault.readers import LiveVault
 
@@ -110,21 +113,32 @@ def check_available_capacity(
 ) -> DataFrame:
     """Find readings above their plant's capacity or without a plant; store them in quarantine."""
     landing = Landing(spark, landing_dir)
-    readings = landing.current(tables.GENERATION_READING, ["available_capacity_mw"])
+    readings = landing.current(tables.GENERATION_READING)
     failing = integrity.capacity_violations(readings, landing.read(tables.PLANT))
-    return (warehouse or Warehouse.in_scratch(spark)).write("quarantine_capacity", failing)
+    stored = (warehouse or Warehouse.in_scratch(spark)).write("quarantine_capacity", failing)
+    return stored.select(
+        "plant_id",
+        "reading_timestamp",
+        "reason",
+        "available_capacity_mw",
+        "installed_capacity",
+        "excess_mw",
+    )
 
 
 def check_backdated_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List the changes that a vault load would refuse, being dated before the open version."""
     vault = LiveVault(Landing(spark, landing_dir))
-    return stack(
-        satellite.refused(None, vault.resolved(mapping)).selectExpr(
-            f"'{mapping.source.name}' AS table_name", "* EXCEPT (refused_values)"
-        )
-        for mapping in ALL_MAPPINGS
-        for satellite in mapping.versioned
-    )
+    steps = [mapping for mapping in ALL_MAPPINGS if mapping.versioned]
+    refused = stack(refused_changes(None, step, vault.resolved(step)) for step in steps)
+    return refused.drop("refused_values")
+
+
+def check_vault_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load a scratch vault, and audit its keys, its histories and its references to hubs."""
+    warehouse = Warehouse.in_scratch(spark)
+    load_vault(Landing(spark, landing_dir), warehouse)
+    return vault_integrity(warehouse)
 
 
 def reconcile_source_to_facts(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, PLANT
-from gridhouse.functions.literals import one_of
+from gridhouse.assets import ALL_KINDS, PLANT, is_one_of
 from gridhouse.functions.times import day_of
 from gridhouse.galaxy import facts
 from gridhouse.galaxy.facts import SeriesFact
@@ -23,7 +22,7 @@ def by_meter(landing: Landing, feed: SourceTable) -> DataFrame:
     """A feed's delivered rows, with the columns in `METER`, as written and known or not."""
     rows = landing.read(feed)
     if feed is tables.GENERATION_READING:
-        rows = rows.selectExpr("*", f"'{PLANT.asset_type}' AS asset_type", "plant_id AS asset_id")
+        rows = rows.selectExpr("*", PLANT.label, "plant_id AS asset_id")
     return rows.selectExpr(f"'{feed.name}' AS feed", "*")
 
 
@@ -34,9 +33,9 @@ def reconcile(landing: Landing, galaxy: Galaxy) -> DataFrame:
     asset's first version, and a later reading in the same minute. The rest is `loaded`.
     """
     first_versions = aggregate(
-        galaxy.asset_lookup(ALL_KINDS),
+        galaxy.asset_versions(ALL_KINDS),
         ["asset_type", "source_id AS id"],
-        first_version="min(version_start)",
+        first_version="min(start_date)",
     )
     assets = (
         landing.known_assets(ALL_KINDS)
@@ -96,5 +95,5 @@ def _daily_counts(landing: Landing, fact: SeriesFact) -> DataFrame:
         **sums,
         records="sum(records)",
         slots="sum(slots)",
-        is_allowed=one_of("asset_type", (kind.asset_type for kind in fact.kinds)),
+        is_allowed=is_one_of(fact.kinds),
     )

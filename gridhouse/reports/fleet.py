@@ -6,14 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, PLANT
+from gridhouse.assets import ALL_KINDS, PLANT, is_one_of
 from gridhouse.functions.literals import literal
 from gridhouse.functions.numbers import exact_ratio, ratio
+from gridhouse.galaxy.dimensions import label_versions, tracked_attributes
 from gridhouse.galaxy.facts import ASSET_STATUS
 from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.ordering import top_k
 from gridhouse.operators.relational import aggregate
 from gridhouse.operators.temporal import valid_on
+from gridhouse.vault.readers import ASSET
 
 
 def lowest_availability_assets(galaxy: Galaxy, places: int = 10) -> DataFrame:
@@ -46,7 +48,7 @@ def assets_in_operation(galaxy: Galaxy) -> DataFrame:
         assets="count(*)",
         in_operation=f"count_if({running})",
         in_operation_pct=ratio(f"100 * count_if({running})", "count(*)"),
-        operating_capacity_mw=f"if(asset_type = '{PLANT.asset_type}', {capacity}, NULL)",
+        operating_capacity_mw=f"if({is_one_of([PLANT])}, {capacity}, NULL)",
     )
 
 
@@ -54,8 +56,8 @@ def assets_as_of_date(galaxy: Galaxy, day: date) -> DataFrame:
     """Every asset's status and rating on the given day, next to its current ones."""
     version = "max(struct(version_start AS start, status, rating))"
     assets = aggregate(
-        galaxy.asset_lookup(ALL_KINDS),
-        ["asset_type", "asset_code"],
+        label_versions(galaxy.asset_versions(ALL_KINDS), "hash_key"),
+        [*ASSET, "asset_code"],
         past=f"{version} FILTER (WHERE {valid_on(literal(day), 'version_start', 'version_end')})",
         present=f"{version} FILTER (WHERE version_end IS NULL)",
     )
@@ -67,3 +69,28 @@ def assets_as_of_date(galaxy: Galaxy, day: date) -> DataFrame:
         *(f"present.{name} AS {name}_now" for name in fields),
         "past.start IS DISTINCT FROM present.start AS changed",
     )
+
+
+def asset_change_log(galaxy: Galaxy) -> DataFrame:
+    """Why each dimension version was opened: one row per tracked attribute that changed.
+
+    Values are given as text. `days_since_previous` is how long the previous version had held.
+    """
+    in_order = f"OVER (PARTITION BY {', '.join(ASSET)} ORDER BY start_date)"
+    comparisons = ", ".join(
+        f"struct('{name}' AS attribute, string(lag({name}) {in_order}) AS old_value, "
+        f"string({name}) AS new_value)"
+        for name in tracked_attributes(ALL_KINDS)
+    )
+    return (
+        galaxy.asset_versions(ALL_KINDS)
+        .selectExpr(
+            "asset_type",
+            "asset_code",
+            "start_date AS changed_on",
+            f"datediff(start_date, lag(start_date) {in_order}) AS days_since_previous",
+            f"array({comparisons}) AS comparisons",
+        )
+        .selectExpr("* EXCEPT (comparisons)", "inline(comparisons)")
+        .where("days_since_previous IS NOT NULL AND old_value IS DISTINCT FROM new_value")
+    )

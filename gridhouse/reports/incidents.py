@@ -118,15 +118,15 @@ def asset_downtime(landing: Landing) -> DataFrame:
     It reads the tickets as last delivered, so it also covers assets that the warehouse lacks.
     """
     outage_types = (
-        landing.current(tables.TYPE_CATALOG, ["category"])
+        landing.current(tables.TYPE_CATALOG)
         .where(f"{tables.OCCURRENCE_TYPES.where} AND {IS_OUTAGE}")
         .selectExpr("type_id AS occurrence_type_id")
     )
-    details = ["occurrence_type_id", "start_datetime", "end_datetime"]
     outages = (
-        landing.current(tables.GRID_OCCURRENCE, details)
+        landing.current(tables.GRID_OCCURRENCE)
         .where("end_datetime > start_datetime")
         .join(outage_types, "occurrence_type_id", "left_semi")
+        .selectExpr("occurrence_id", "start_datetime", "end_datetime")
     )
     asset = ["asset_type", "asset_id"]
     touched = landing.read(tables.OCCURRENCE_ASSET).drop("extracted_at").distinct()

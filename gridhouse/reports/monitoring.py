@@ -11,7 +11,7 @@ from gridhouse.assets import SUBSTATION
 from gridhouse.functions.literals import one_of
 from gridhouse.functions.numbers import mean, ratio
 from gridhouse.galaxy.facts import MONITORING
-from gridhouse.galaxy.generated import is_peak, shift_of
+from gridhouse.galaxy.generated import is_peak, is_weekend, period_of_day, shift_of
 from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.relational import aggregate
 from gridhouse.sources.tables import (
@@ -70,17 +70,8 @@ def area_restricted_monitoring(galaxy: Galaxy, areas: Sequence[str]) -> DataFram
 
 def area_peak_load(galaxy: Galaxy) -> DataFrame:
     """Each control area's daily peak of simultaneous load, and the first minute that reached it."""
-    loads = galaxy.fact(MONITORING, [SUBSTATION]).where(
-        "system_load_mw IS NOT NULL AND control_area IS NOT NULL"
-    )
-    minutes = aggregate(
-        loads,
-        ["control_area", "day", "sk_time_of_day"],
-        load="sum(system_load_mw)",
-        substations="count(*)",
-    )
     peaks = aggregate(
-        minutes,
+        _area_loads(galaxy),
         ["control_area", "day"],
         peak="max(struct(load, -sk_time_of_day AS earliness, sk_time_of_day, substations))",
     )
@@ -92,3 +83,35 @@ def area_peak_load(galaxy: Galaxy) -> DataFrame:
         "peak.substations AS substations_at_peak",
         f"{is_peak('peak.sk_time_of_day DIV 60')} AS in_peak_period",
     )
+
+
+def area_load_profile(galaxy: Galaxy) -> DataFrame:
+    """Each control area's simultaneous load by period of the day, on working days and weekends.
+
+    `load_factor` is the mean load as a share of the peak: the lower, the peakier the demand.
+    """
+    return aggregate(
+        _area_loads(galaxy),
+        [
+            "control_area",
+            f"{is_weekend('day')} AS is_weekend",
+            f"{period_of_day('sk_time_of_day DIV 60')} AS period_of_day",
+        ],
+        minutes="count(*)",
+        mean_load_mw=mean("load"),
+        peak_load_mw="max(load)",
+        load_factor=ratio(mean("load"), "max(load)"),
+    )
+
+
+def _area_loads(galaxy: Galaxy) -> DataFrame:
+    """The load of each control area in each minute: the sum over its reporting substations."""
+    loads = galaxy.fact(MONITORING, [SUBSTATION]).where(
+        "system_load_mw IS NOT NULL AND control_area IS NOT NULL"
+    )
+    return aggregate(
+        loads,
+        ["control_area", "day", "sk_time_of_day"],
+        load="sum(system_load_mw)",
+        substations="count(*)",
+    )

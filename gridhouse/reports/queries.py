@@ -81,6 +81,11 @@ def area_peak_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     return monitoring.area_peak_load(LiveGalaxy.over(spark, landing_dir))
 
 
+def area_load_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each control area's mean and peak load by period of the day and kind of day."""
+    return monitoring.area_load_profile(LiveGalaxy.over(spark, landing_dir))
+
+
 def occurrence_type_frequency(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Occurrence types ranked by their number of tickets."""
     return incidents.occurrence_type_frequency(LiveGalaxy.over(spark, landing_dir))
@@ -128,6 +133,11 @@ def assets_as_of_date(
     return fleet.assets_as_of_date(LiveGalaxy.over(spark, landing_dir), day)
 
 
+def asset_change_log(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every change of capacity, voltage, operator or status, with the old and the new value."""
+    return fleet.asset_change_log(LiveGalaxy.over(spark, landing_dir))
+
+
 def critical_substations(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Substations ranked by incidents, overdue maintenance and days out of service."""
     return scorecards.critical_substations(LiveGalaxy.over(spark, landing_dir))
@@ -139,10 +149,14 @@ def state_daily_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
     return scorecards.store_state_daily_scorecard(galaxy, Warehouse.in_scratch(spark))
 
 
+def state_monthly_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A monthly scorecard per state from all six facts."""
+    return scorecards.state_monthly_scorecard(LiveGalaxy.over(spark, landing_dir))
+
+
 def approx_telemetry_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Estimated daily percentiles of frequency, load and line flow over the current readings."""
-    readings = Landing(spark, landing_dir).current(tables.MEASUREMENT, estimates.QUANTILE_MEASURES)
-    return estimates.telemetry_quantiles(readings)
+    return estimates.telemetry_quantiles(Landing(spark, landing_dir).current(tables.MEASUREMENT))
 
 
 def approx_reporting_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:

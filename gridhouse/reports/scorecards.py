@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import SUBSTATION
+from gridhouse.assets import SUBSTATION, is_one_of
 from gridhouse.functions.numbers import mean, megawatt_hours
+from gridhouse.functions.times import month_key
 from gridhouse.galaxy import facts
 from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.ordering import with_ranks
-from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.relational import aggregate, stack, with_columns
 from gridhouse.storage.scratch import materialize
 from gridhouse.storage.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ def critical_substations(galaxy: Galaxy) -> DataFrame:
     def summary(fact: facts.Fact, **measures: str) -> DataFrame:
         return aggregate(galaxy.fact(fact, [SUBSTATION]), key, **measures)
 
-    everyone = galaxy.asset_lookup([SUBSTATION]).where(f"asset_type = '{SUBSTATION.asset_type}'")
+    everyone = galaxy.asset_lookup([SUBSTATION]).where(is_one_of([SUBSTATION]))
     figures = drill_across(
         key,
         [
@@ -66,10 +67,25 @@ def critical_substations(galaxy: Galaxy) -> DataFrame:
 
 def state_daily_scorecard(galaxy: Galaxy) -> DataFrame:
     """Generation, losses, load, tickets, work orders and availability per state and day."""
-    key = ["state_code", "sk_date"]
+    return _state_scorecard(galaxy, "sk_date")
+
+
+def state_monthly_scorecard(galaxy: Galaxy) -> DataFrame:
+    """The same per state and month. Availability is the mean of snapshots, not of daily means."""
+    return _state_scorecard(galaxy, "year_month")
+
+
+def store_state_daily_scorecard(galaxy: Galaxy, warehouse: Warehouse) -> DataFrame:
+    """Store the scorecard as `agg_state_daily_scorecard`, and return it."""
+    return warehouse.write("agg_state_daily_scorecard", state_daily_scorecard(galaxy))
+
+
+def _state_scorecard(galaxy: Galaxy, period: str) -> DataFrame:
+    key = ["state_code", period]
 
     def summary(rows: DataFrame, **measures: str) -> DataFrame:
-        return aggregate(rows.where("state_code IS NOT NULL"), key, **measures)
+        placed = with_columns(rows.where("state_code IS NOT NULL"), year_month=month_key("day"))
+        return aggregate(placed, key, **measures)
 
     # Lines carry no load, and their days are already in the transmission fact.
     scorecard = drill_across(
@@ -100,8 +116,3 @@ def state_daily_scorecard(galaxy: Galaxy) -> DataFrame:
         "nvl(work_orders, 0) AS work_orders",
         "mean_availability_pct",
     )
-
-
-def store_state_daily_scorecard(galaxy: Galaxy, warehouse: Warehouse) -> DataFrame:
-    """Store the scorecard as `agg_state_daily_scorecard`, and return it."""
-    return warehouse.write("agg_state_daily_scorecard", state_daily_scorecard(galaxy))

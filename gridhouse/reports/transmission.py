@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from gridhouse.assets import LINE
 from gridhouse.functions.numbers import exact_ratio, mean, ratio
 from gridhouse.functions.times import minute_number, minute_start
 from gridhouse.galaxy.facts import TRANSMISSION
@@ -23,7 +24,7 @@ def top_flow_lines(galaxy: Galaxy, places: int = 20) -> DataFrame:
         mean_flow_mw=mean("power_flow_mw"),
         minutes="count(*)",
     )
-    lines = galaxy.named_lines().where("end_date IS NULL")
+    lines = galaxy.versions(LINE).where("end_date IS NULL")
     return (
         top_k(flows, places, "peak.flow DESC, line_code")
         .join(lines, "line_code")

@@ -34,14 +34,21 @@ def utc_now() -> datetime:
 
 
 class Landing:
-    """The extracts in a folder, read with their declared schemas."""
+    """The extracts in a folder, read with their declared schemas.
+
+    A table's files are listed once, when it is first read, so all parts of a job see the same
+    rows. Extracts after `cutoff` are hidden.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.cutoff: datetime | None = None
         self._opened_at = utc_now()
-        self._verified: set[str] = set()
-        self._visible = f"NOT {one_of('extracted_at', self._unfinished_extracts())}"
+        self._finished = set(self.folder.child("_extracts/finished").names())
+        self._rows: dict[SourceTable, DataFrame] = {}
+        self._extracts: dict[frozenset[SourceTable], list[datetime]] = {}
+        self._verified: set[SourceTable] = set()
 
     def path(self, table: SourceTable) -> str:
         """Where a table's files lie."""
@@ -49,15 +56,17 @@ class Landing:
 
     def holds(self, table: SourceTable) -> bool:
         """Whether anything of a table has landed yet."""
-        return f"{table.name}.parquet" in self.folder.names()
+        return self.folder.has(f"{table.name}.parquet")
+
+    def reopened(self) -> Landing:
+        """The folder with everything that has landed by now."""
+        return Landing(self.spark, self.folder.path)
 
     def until(self, extracted_at: datetime) -> Landing:
         """The folder as it was once the given extract had landed."""
-        return self._narrowed(f"extracted_at <= {literal(extracted_at)}")
-
-    def before(self, extracted_at: datetime) -> Landing:
-        """The folder as it was before the given extract landed."""
-        return self._narrowed(f"extracted_at < {literal(extracted_at)}")
+        earlier = copy.copy(self)
+        earlier.cutoff = min(extracted_at, self.cutoff or datetime.max)
+        return earlier
 
     def as_it_grew(self, tables: Iterable[SourceTable]) -> list[Landing]:
         """The folder after each extract of the tables, oldest first; itself if there is none."""
@@ -65,16 +74,12 @@ class Landing:
 
     def read(self, table: SourceTable) -> DataFrame:
         """Every delivered row, repeats included. A snapshot counts as extracted just now."""
-        rows = self.spark.read.schema(table.landed_schema).parquet(self.path(table))
-        if table.snapshot:
-            rows = rows.selectExpr("*", f"{literal(self._opened_at)} AS extracted_at")
-        return rows.where(self._visible)
+        rows = self._all_rows(table)
+        return rows.where(f"extracted_at <= {literal(self.cutoff)}") if self.cutoff else rows
 
-    def current(self, table: SourceTable, columns: Sequence[str] | None = None) -> DataFrame:
-        """Each record's latest delivery: its key, `extracted_at` and `columns`, by default all."""
-        wanted = [*table.key, *(table.columns if columns is None else columns), "extracted_at"]
-        rows = self.read(table).selectExpr(*dict.fromkeys(wanted))
-        return latest_per_key(rows, table.key, ["extracted_at"])
+    def current(self, table: SourceTable) -> DataFrame:
+        """Each record's latest delivery, once."""
+        return latest_per_key(self.read(table), table.key, ["extracted_at"])
 
     def stream(self, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
@@ -86,28 +91,36 @@ class Landing:
 
     def known(self, entity: Entity) -> DataFrame:
         """One row per record in any extract: `id`, `code` and `since`, its first extract."""
-        return aggregate(
-            self.read(entity.table).where(entity.where),
-            [f"{entity.id_column} AS id", f"{entity.code_column} AS code"],
-            since="min(extracted_at)",
-        )
+        return aggregate(self._sightings(entity), ["id", "code"], since="min(extracted_at)")
 
     def known_assets(self, kinds: Sequence[AssetKind]) -> DataFrame:
         """As `known`, for several kinds of asset at once, with `asset_type`."""
-        return stack(
-            self.known(kind.records).selectExpr(f"'{kind.asset_type}' AS asset_type", "*")
-            for kind in kinds
-        )
-
-    def extracts(self, tables: Iterable[SourceTable]) -> list[datetime]:
-        """The times of the extracts that hold rows of any of the tables, oldest first."""
-        times = stack(self.read(table).select("extracted_at") for table in tables).distinct()
-        as_text = times.selectExpr("string(extracted_at)").collect()
-        return sorted(datetime.fromisoformat(text) for (text,) in as_text)
+        sightings = stack(self._sightings(kind.records, kind.label) for kind in kinds)
+        return aggregate(sightings, ["asset_type", "id", "code"], since="min(extracted_at)")
+
+    def extracts(
+        self, tables: Iterable[SourceTable], after: datetime | None = None
+    ) -> list[datetime]:
+        """The times of the extracts that hold rows of any of the tables, oldest first.
+
+        With `after` only later ones are looked for, which lets the scan skip older files.
+        """
+        tables = frozenset(tables)
+        times = self._extracts.get(tables)
+        if times is None:
+            stamps = stack(self._all_rows(table).selectExpr("extracted_at") for table in tables)
+            if after:
+                stamps = stamps.where(f"extracted_at > {literal(after)}")
+            as_text = stamps.distinct().selectExpr("string(extracted_at)").collect()
+            times = sorted(datetime.fromisoformat(text) for (text,) in as_text)
+            if not after:
+                self._extracts[tables] = times
+        first, last = after or datetime.min, self.cutoff or datetime.max
+        return [time for time in times if first < time <= last]
 
     def verify(self, tables: Iterable[SourceTable]) -> None:
         """Fail unless the files hold every declared column with its declared type."""
-        unverified = [table for table in tables if table.name not in self._verified]
+        unverified = [table for table in tables if table not in self._verified]
         side_by_side(self.spark, (partial(self._verify, table) for table in unverified))
 
     @contextmanager
@@ -119,14 +132,24 @@ class Landing:
         self.folder.child("_extracts/finished").create(marker, "")
 
     def _unfinished_extracts(self) -> list[datetime]:
-        finished = set(self.folder.child("_extracts/finished").names())
-        begun = self.folder.child("_extracts/begun").names()
-        return [datetime.strptime(name, _MARKER_FORMAT) for name in begun if name not in finished]
-
-    def _narrowed(self, condition: str) -> Landing:
-        narrowed = copy.copy(self)
-        narrowed._visible = f"{self._visible} AND {condition}"
-        return narrowed
+        """The extracts begun by now that were not complete when the folder was opened."""
+        begun = set(self.folder.child("_extracts/begun").names())
+        return [datetime.strptime(name, _MARKER_FORMAT) for name in sorted(begun - self._finished)]
+
+    def _all_rows(self, table: SourceTable) -> DataFrame:
+        if table not in self._rows:
+            rows = self.spark.read.schema(table.landed_schema).parquet(self.path(table))
+            if table.snapshot:
+                rows = rows.selectExpr("*", f"{literal(self._opened_at)} AS extracted_at")
+            elif unfinished := self._unfinished_extracts():
+                rows = rows.where(f"NOT {one_of('extracted_at', unfinished)}")
+            self._rows.setdefault(table, rows)
+        return self._rows[table]
+
+    def _sightings(self, entity: Entity, *labels: str) -> DataFrame:
+        identity = [f"{entity.id_column} AS id", f"{entity.code_column} AS code"]
+        rows = self.read(entity.table).where(entity.where)
+        return rows.selectExpr(*labels, *identity, "extracted_at")
 
     def _verify(self, table: SourceTable) -> None:
         found = dict(self.spark.read.parquet(self.path(table), mergeSchema=True).dtypes)
@@ -137,4 +160,4 @@ class Landing:
         ]
         if problems:
             raise SchemaError(f"{table.name}: {'; '.join(problems)}")
-        self._verified.add(table.name)
+        self._verified.add(table)

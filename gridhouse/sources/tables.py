@@ -120,7 +120,7 @@ TRANSMISSION_LINE = SourceTable(
 
 GENERATION_READING = SourceTable(
     "generation_reading",
-    key=("plant_id", "reading_timestamp"),
+    key=("reading_timestamp", "plant_id"),
     row_id="reading_id",
     fields=(
         Field("reading_id", "bigint"),
@@ -133,7 +133,7 @@ GENERATION_READING = SourceTable(
 
 MEASUREMENT = SourceTable(
     "measurement",
-    key=("asset_id", "asset_type", "reading_timestamp"),
+    key=("reading_timestamp", "asset_id", "asset_type"),
     row_id="measurement_id",
     fields=(
         Field("measurement_id", "bigint"),

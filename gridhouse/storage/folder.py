@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,13 +15,29 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> Folder:
         """A folder inside this one; it need not exist."""
-        return Folder(self._spark, f"{self.path}/{name}")
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[Folder]:
+        """Make a new folder inside this one, and remove it again when the block ends."""
+        inner = self.child(f"temporary-{uuid4().hex}")
+        made = self._hadoop_path(inner.path)
+        self._files.mkdirs(made)
+        try:
+            yield inner
+        finally:
+            self._files.delete(made, True)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._hadoop_path(self.path, name))
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark would not take as hidden."""
@@ -44,6 +63,6 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._hadoop_path(self.path, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        if self.has(name) or not self._files.rename(draft, self._hadoop_path(self.path, name)):
+            failure = FileExistsError if self.has(name) else OSError
+            raise failure(f"Could not create {self.path}/{name}")

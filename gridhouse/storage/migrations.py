@@ -8,27 +8,27 @@ from __future__ import annotations
 
 import re
 
-from gridhouse.storage.warehouse import Staged, StorageError, Warehouse
+from gridhouse.storage.manifest import StorageError
+from gridhouse.storage.warehouse import Warehouse
 
 _DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
 
 
 def widen_decimal(warehouse: Warehouse, table: str, column: str, precision: int) -> bool:
     """Give a decimal column at least `precision` digits, keeping its scale and its values."""
-    columns = warehouse.columns(table)
-    stored = _DECIMAL.fullmatch(columns.get(column, ""))
+    stored = _DECIMAL.fullmatch(warehouse.entry(table).columns.get(column, ""))
     if not stored:
         raise StorageError(f"{table} has no decimal column {column}")
     if int(stored[1]) >= precision:
         return False
-    warehouse.publish([Staged(table, {**columns, column: f"decimal({precision},{stored[2]})"})])
+    widened = f"decimal({precision},{stored[2]})"
+    warehouse.publish([warehouse.stage_columns(table, **{column: widened})])
     return True
 
 
 def add_column(warehouse: Warehouse, table: str, column: str, type_: str) -> bool:
     """Add a column unless it exists. It is null in the stored rows."""
-    columns = warehouse.columns(table)
-    if column in columns:
+    if column in warehouse.entry(table).columns:
         return False
-    warehouse.publish([Staged(table, {**columns, column: type_})])
+    warehouse.publish([warehouse.stage_columns(table, **{column: type_})])
     return True

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from gridhouse.operators.relational import observe
+from gridhouse.storage.folder import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that outlives any of them."""
+def scratch_root(spark: SparkSession) -> str:
+    """The library's part of the folder that every executor can reach and that outlives them.
+
+    Only a local session without that setting gets a temporary folder of its own.
+    """
     context = spark.sparkContext
     shared = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -21,7 +28,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             raise ValueError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gridhouse-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/gridhouse/{label}-{uuid4().hex}"
+    return f"{shared.rstrip('/')}/gridhouse"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -30,16 +42,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     That cuts their lineage in a way that survives lost executors, and gives Spark their true
     size, so it broadcasts them exactly when they are small.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_counting(
     rows: DataFrame, label: str, condition: str = "true"
 ) -> tuple[DataFrame, int]:
     """As `materialize`; also count the rows that meet `condition`, in the same pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS matches")), label)
-    return stored, seen.get["matches"]
+    rows, seen = observe(rows, matches=f"count_if({condition})")
+    return materialize(rows, label), seen.get["matches"]
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, for jobs that repeat: the files are removed when the block ends."""
+    spark = rows.sparkSession
+    with Folder(spark, scratch_root(spark)).temporary_child() as folder:
+        yield _write_and_read(rows, folder.child("rows").path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,57 +4,46 @@ Spark writes every change into a new folder, `<root>/<table>/batch=<id>`. A numb
 `<root>/_manifests` lists the folders that make up each table. Publishing is the creation of the
 next manifest, so several tables change together or not at all, and a reader keeps seeing the
 tables it started with. Nothing is overwritten or deleted.
+
+Dated tables are split into *periods*, the unit in which they are rewritten: months (yyyyMM), or
+in a warehouse that was created with `daily`, days (yyyyMMdd) within the months.
 """
 
 from __future__ import annotations
 
-import json
+import copy
 import threading
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.functions.times import date_key, day_of, month_key
+from gridhouse.operators.relational import with_columns
 from gridhouse.session import side_by_side
 from gridhouse.storage.folder import Folder
+from gridhouse.storage.manifest import Manifest, Marks, Staged, StorageError, TableEntry
 from gridhouse.storage.scratch import scratch_path
 
-
-class StorageError(RuntimeError):
-    """A table is missing, has another schema, or was changed by someone else meanwhile."""
-
-
-@dataclass(frozen=True)
-class Staged:
-    """A change to one table whose files are written, but which no reader sees yet."""
-
-    table: str
-    columns: Mapping[str, str]
-    added: tuple[str, ...] = ()
-    replaced: tuple[str, ...] = ()
+_PUBLISHING = threading.RLock()
 
 
 class Warehouse:
-    """The tables under one root folder, as of the latest manifest when it was opened.
+    """The tables under one root folder, as of the manifest that was last read or published.
 
-    One process may publish at a time; another one fails rather than overwrite its work. Dated
-    tables are split by `year_month`. A warehouse created with `daily` splits each month further
-    into days, so that small, frequent loads rewrite a day and not a month.
+    Several jobs may publish different tables. Of two that change the same table, the second
+    fails rather than overwrite the work of the first.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, daily: bool = False) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
         self._manifests = self.root.child("_manifests")
-        self._publishing = threading.Lock()
+        self._manifest = Manifest(daily=daily)
         if names := self._manifests.names():
-            self._manifest = json.loads(self._manifests.read(names[-1]))
-        else:
-            self._manifest = {"version": 0, "daily": daily, "tables": {}, "marks": {}}
+            self._manifest = Manifest.from_json(self._manifests.read(names[-1]))
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -64,106 +53,115 @@ class Warehouse:
     @property
     def version(self) -> int:
         """How often the warehouse has been published to."""
-        return self._manifest["version"]
+        return self._manifest.version
 
     @property
     def tables(self) -> list[str]:
         """The names of the published tables."""
-        return list(self._manifest["tables"])
-
-    def columns(self, table: str) -> dict[str, str]:
-        """The type of each column of a published table."""
-        if table not in self._manifest["tables"]:
+        return list(self._manifest.tables)
+
+    def snapshot(self, version: int | None = None) -> Warehouse:
+        """A handle that stays at the current version, or an earlier one, while this moves on."""
+        pinned = copy.copy(self)
+        if version is not None:
+            pinned._manifest = Manifest.from_json(self._manifests.read(Manifest.file_name(version)))
+        return pinned
+
+    def catch_up(self) -> None:
+        """Move on to whatever other jobs have published meanwhile."""
+        with _PUBLISHING:
+            while self._manifests.has(name := Manifest.file_name(self.version + 1)):
+                self._manifest = Manifest.from_json(self._manifests.read(name))
+
+    def entry(self, table: str) -> TableEntry:
+        """The columns and folders of a published table."""
+        if table not in self._manifest.tables:
             raise StorageError(f"{self.root.path} has no table {table}")
-        return dict(self._manifest["tables"][table]["columns"])
+        return self._manifest.tables[table]
 
     def mark(self, name: str) -> str | int | None:
         """A value that was published along with tables, such as how far a load has come."""
-        return self._manifest["marks"].get(name)
+        return self._manifest.marks.get(name)
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold a table's rows; none for a table that does not exist yet."""
-        return list(self._manifest["tables"].get(table, {}).get("folders", ()))
+    def folders(self, table: str, periods: Collection[int] | None = None) -> list[str]:
+        """The folders of a table, or of some of its periods; none if it does not exist yet."""
+        folders = self.entry(table).folders if table in self._manifest.tables else []
+        return [folder for folder in folders if periods is None or _period_of(folder) in periods]
 
-    def folders_holding(self, table: str, days: Iterable[date]) -> list[str]:
-        """The folders of a dated table in which rows of the given days would lie."""
-        periods = set(map(self._period_of_day, days))
-        return [folder for folder in self.folders(table) if _period_of(folder) in periods]
+    def periods(self, table: str, changed_since: Warehouse | None = None) -> set[int]:
+        """The periods that a dated table has, or those that differ from an earlier snapshot."""
+        earlier = changed_since.folders(table) if changed_since else ()
+        return set(map(_period_of, set(self.folders(table)).symmetric_difference(earlier)))
 
-    def folders_since(self, table: str, day: date) -> list[str]:
-        """The folders of a dated table that may hold rows of the given day or a later one."""
-        first = self._period_of_day(day)
-        return [folder for folder in self.folders(table) if _period_of(folder) >= first]
+    def periods_of(self, rows: DataFrame, moment: str) -> set[int]:
+        """The periods that rows fall into. The calendar bounds how many are collected."""
+        *_, period = self._splits(moment).values()
+        return {number for (number,) in rows.selectExpr(period).distinct().collect()}
 
-    def read(self, table: str) -> DataFrame:
-        """A published table. A filter on `year_month` prunes the folders of a dated one."""
-        return self._scan(table, self.columns(table), self.folders(table))
+    def read(self, table: str, periods: Collection[int] | None = None) -> DataFrame:
+        """A published table, or some periods of it. Filters on `year_month` prune folders too."""
+        return self._scan(table, self.entry(table).columns, self.folders(table, periods))
 
-    def stored(self, table: str, folders: Collection[str] | None = None) -> DataFrame | None:
-        """The rows in some or all of a table's folders, or None if there is no such folder."""
-        folders = self.folders(table) if folders is None else folders
-        return self._scan(table, self.columns(table), folders) if folders else None
+    def stored(self, table: str, periods: Collection[int] | None = None) -> DataFrame | None:
+        """As `read`, but None where nothing has been stored yet, which spares a merge its join."""
+        return self.read(table, periods) if self.folders(table, periods) else None
 
     def preview(self, staged: Staged) -> DataFrame:
         """The rows that a staged change has written."""
-        return self._scan(staged.table, staged.columns, staged.added)
+        return self._scan(staged.table, staged.after.columns, staged.added)
+
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its own name, as of this version."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(table)
 
     def stage(
         self,
         table: str,
         rows: DataFrame,
         *,
-        replacing: Collection[str] | None = None,
         dated_by: str | None = None,
+        periods: Collection[int] | None = None,
+        append: bool = False,
     ) -> Staged:
-        """Write rows that are to replace the given folders: by default all, and () to append.
+        """Write rows that are to replace the table or some `periods` of it, or to be appended.
 
         `dated_by` is the date or timestamp expression by which the table is split.
         """
-        existing = self.folders(table)
-        replaced = tuple(existing if replacing is None else replacing)
-        splits = self._splits(dated_by)
-        if splits:
-            rows = rows.drop(*splits).selectExpr("*", *(f"{v} AS {k}" for k, v in splits.items()))
+        before = self._manifest.tables.get(table)
+        replaced = () if append else self.folders(table, periods)
+        kept = set(self.folders(table)).difference(replaced)
+        splits = self._splits(dated_by) if dated_by else {}
+        rows = with_columns(rows, **splits)
         columns = dict(rows.dtypes)
-        if len(replaced) < len(existing) and columns != self.columns(table):
-            changed = dict(columns.items() ^ self.columns(table).items())
+        if kept and columns != before.columns:
+            changed = dict(columns.items() ^ before.columns.items())
             raise StorageError(f"Upgrade {table} first; it differs in {', '.join(sorted(changed))}")
-        batch = f"batch=b{uuid4().hex}"
-        target = self.root.child(f"{table}/{batch}")
-        rows.write.partitionBy(*splits).parquet(target.path)
-        added = [batch]
+
+        home, added = self.root.child(table), [f"batch=b{uuid4().hex}"]
+        rows.write.partitionBy(*splits).parquet(home.child(added[0]).path)
         for _ in splits:
-            added = [
-                f"{parent}/{name}"
-                for parent in added
-                for name in self.root.child(f"{table}/{parent}").names()
-            ]
-        return Staged(table, columns, tuple(added), replaced)
-
-    def publish(
-        self, changes: Iterable[Staged], marks: Mapping[str, str | int] | None = None
-    ) -> None:
+            added = [f"{parent}/{name}" for parent in added for name in home.child(parent).names()]
+        return Staged(table, before, TableEntry(columns, sorted(kept.union(added)), dated_by))
+
+    def stage_columns(self, table: str, **types: str) -> Staged:
+        """Stage new or changed column types. The stored files stay and are read under them."""
+        entry = self.entry(table)
+        return Staged(table, entry, replace(entry, columns={**entry.columns, **types}))
+
+    def publish(self, changes: Sequence[Staged], marks: Marks | None = None) -> None:
         """Make staged changes and marks visible, all in one step."""
-        with self._publishing:
-            tables = dict(self._manifest["tables"])
-            for change in changes:
-                current = set(tables.get(change.table, {}).get("folders", ()))
-                if not current.issuperset(change.replaced):
-                    raise StorageError(f"{change.table} was replaced since this change was staged")
-                folders = sorted(current.difference(change.replaced).union(change.added))
-                tables[change.table] = {"columns": dict(change.columns), "folders": folders}
-            manifest = {
-                **self._manifest,
-                "version": self.version + 1,
-                "tables": tables,
-                "marks": {**self._manifest["marks"], **(marks or {})},
-            }
-            try:
-                self._manifests.create(f"{manifest['version']:012d}.json", json.dumps(manifest))
-            except FileExistsError as clash:
-                raise StorageError(f"Someone else has published to {self.root.path}") from clash
-            self._manifest = manifest
+        with _PUBLISHING:
+            while True:
+                self.catch_up()
+                manifest = self._manifest.followed_by(changes, marks or {})
+                name = Manifest.file_name(manifest.version)
+                try:
+                    self._manifests.create(name, manifest.to_json())
+                except FileExistsError:
+                    continue
+                self._manifest = manifest
+                return
 
     def write(self, table: str, rows: DataFrame, *, dated_by: str | None = None) -> DataFrame:
         """Replace one table, publish it and return it."""
@@ -176,23 +174,17 @@ class Warehouse:
         self.publish(side_by_side(self.spark, writes))
         return {table: self.read(table) for table in tables}
 
-    def _splits(self, dated_by: str | None) -> dict[str, str]:
-        if dated_by is None:
-            return {}
+    def _splits(self, dated_by: str) -> dict[str, str]:
         splits = {"year_month": month_key(day_of(dated_by))}
-        if self._manifest["daily"]:
+        if self._manifest.daily:
             splits["year_month_day"] = date_key(day_of(dated_by))
         return splits
 
-    def _period_of_day(self, day: date) -> int:
-        month = day.year * 100 + day.month
-        return month * 100 + day.day if self._manifest["daily"] else month
-
     def _scan(self, table: str, columns: Mapping[str, str], folders: Collection[str]) -> DataFrame:
         if not folders:
             nulls = (f"CAST(NULL AS {type_}) AS {name}" for name, type_ in columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        base = f"{self.root.path}/{table}"
+        base = self.root.child(table).path
         return (
             self.spark.read.schema(", ".join(f"{name} {type_}" for name, type_ in columns.items()))
             .option("basePath", base)
@@ -201,10 +193,5 @@ class Warehouse:
         )
 
 
-def days_of(rows: DataFrame, moment: str) -> list[date]:
-    """The calendar days that rows fall on, to find the folders that they touch."""
-    return [day for (day,) in rows.selectExpr(day_of(moment)).distinct().collect()]
-
-
 def _period_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])

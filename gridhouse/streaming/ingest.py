@@ -6,28 +6,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, PLANT
 from gridhouse.functions.hashing import hash_diff, hash_key
-from gridhouse.functions.times import day_of
 from gridhouse.galaxy.facts import GENERATION
 from gridhouse.galaxy.readers import StoredGalaxy
 from gridhouse.galaxy.tables import GalaxyTable, stage_upsert
 from gridhouse.operators.history import backdated_deliveries, merge_versions
-from gridhouse.operators.merge import absent_rows
+from gridhouse.operators.merge import absent_rows, with_stored
 from gridhouse.operators.relational import stack
+from gridhouse.plans.steps import Prepared
 from gridhouse.session import side_by_side
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing, utc_now
-from gridhouse.storage.scratch import materialize
-from gridhouse.storage.warehouse import Staged, Warehouse, days_of
-from gridhouse.streaming.sink import StreamJob, with_stored_rows
+from gridhouse.storage.scratch import temporary_table
+from gridhouse.storage.warehouse import Warehouse
+from gridhouse.streaming.sink import StreamJob
 from gridhouse.vault import mappings
-from gridhouse.vault.loader import stage_target
+from gridhouse.vault.batches import stage_batch, stage_target
+from gridhouse.vault.targets import EFFECTIVE_DAY
 
 WORK_ORDER_DETAILS = ("maintenance_type_id", *mappings.WORK_ORDER_DETAILS)
 
 WORK_ORDER_HISTORY = "work_order_history"
-REFUSED_WORK_ORDERS = "quarantine_work_order_history"
+REFUSED_WORK_ORDERS = "backdated_work_order_history"
 ARRIVED_TICKETS = "arrived_tickets"
 WAITING_LINKS = "waiting_streamed_occurrence_asset"
 
@@ -35,45 +35,29 @@ WAITING_LINKS = "waiting_streamed_occurrence_asset"
 def measurement_vault(
     landing: Landing, warehouse: Warehouse, files_per_batch: int | None = None
 ) -> StreamJob:
-    """Upsert telemetry of known assets into the two measurement satellites.
+    """Upsert telemetry into the two measurement satellites; that of unknown assets waits.
 
     Files may come in any order: an older delivery never overwrites a newer one.
     """
     feed = mappings.MEASUREMENT
 
-    def stage(batch: DataFrame) -> list[Staged]:
-        resolved = feed.resolve(batch, landing)
-        merges = (partial(stage_target, warehouse, one, batch, resolved) for one in feed.targets)
-        return [staged for staged, _ in side_by_side(warehouse.spark, merges)]
+    def stage(snapshot: Warehouse, batch: DataFrame) -> Prepared:
+        return stage_batch(snapshot, landing.reopened(), feed, batch)
 
-    arrivals = landing.stream(feed.source, files_per_batch).where(feed.where)
-    return StreamJob("measurement_vault", warehouse, arrivals.drop(feed.source.row_id), stage)
+    arrivals = feed.select(landing.stream(feed.source, files_per_batch))
+    return StreamJob("measurement_vault", warehouse, arrivals, stage)
 
 
 def generation_fact(
     landing: Landing, warehouse: Warehouse, files_per_batch: int | None = None
 ) -> StreamJob:
-    """Upsert readings into the generation fact, against the stored plant dimension.
+    """Upsert readings into the generation fact, against the plant dimension as it is stored then.
 
     Files may come in any order: a minute keeps its latest reading, as last delivered.
     """
-    table = GalaxyTable.of_fact(GENERATION)
-    plants = StoredGalaxy(warehouse).asset_lookup([PLANT])
-
-    def stage(batch: DataFrame) -> list[Staged]:
-        rows = GENERATION.stored_form(GENERATION.from_series(batch, plants, "source_id"))
-        days = days_of(batch, GENERATION.moment)
-        return stage_upsert(warehouse, table, rows, utc_now(), batch_days=days).staged
-
-    (satellite,) = GENERATION.feed.targets
-    arrivals = landing.stream(GENERATION.feed.source, files_per_batch).selectExpr(
-        f"'{PLANT.asset_type}' AS asset_type",
-        "plant_id AS source_id",
-        satellite.moment,
-        "extracted_at",
-        *satellite.measures,
-    )
-    return StreamJob("generation_fact", warehouse, arrivals, stage)
+    arrivals = GENERATION.feed.select(landing.stream(GENERATION.feed.source, files_per_batch))
+    by_id = arrivals.withColumnRenamed("asset_id", "source_id")
+    return StreamJob("generation_fact", warehouse, by_id, _stage_generation)
 
 
 def work_order_history(
@@ -83,31 +67,14 @@ def work_order_history(
 
     Extracts must arrive in order, but a batch may hold a piece of one or several of them.
     """
-    key = "order_number"
-
-    def stage(batch: DataFrame) -> list[Staged]:
-        stored = warehouse.stored(WORK_ORDER_HISTORY)
-        history = merge_versions(stored, batch, key)
-        refused = absent_rows(
-            warehouse.stored(REFUSED_WORK_ORDERS),
-            backdated_deliveries(stored, batch, key),
-            [key, "extracted_at"],
-            "start_date",
-        )
-        writes = [
-            partial(warehouse.stage, WORK_ORDER_HISTORY, history.drop("change")),
-            partial(warehouse.stage, REFUSED_WORK_ORDERS, refused.drop("change"), replacing=()),
-        ]
-        return side_by_side(warehouse.spark, writes)
-
     arrivals = landing.stream(tables.WORK_ORDER, files_per_batch).selectExpr(
-        key,
-        f"{day_of('last_updated')} AS start_date",
+        "order_number",
+        f"{EFFECTIVE_DAY} AS start_date",
         f"{hash_diff(*WORK_ORDER_DETAILS)} AS hash_diff",
         *WORK_ORDER_DETAILS,
         "extracted_at",
     )
-    return StreamJob("work_order_history", warehouse, arrivals, stage)
+    return StreamJob("work_order_history", warehouse, arrivals, _stage_work_orders)
 
 
 def occurrence_links(
@@ -119,39 +86,61 @@ def occurrence_links(
     join would instead hold every row of both streams in its state forever.
     """
     links = mappings.OCCURRENCE_ASSET
-    link_columns = [*links.source.columns, "extracted_at"]
-
-    def stage(batch: DataFrame) -> list[Staged]:
-        known = warehouse.stored(ARRIVED_TICKETS)
-        arrived = batch.where("ticket_number IS NOT NULL").selectExpr(
-            "occurrence_id", "ticket_number", "extracted_at AS ticket_since"
-        )
-        fresh = absent_rows(known, arrived, ["occurrence_id"], "ticket_since").selectExpr(
-            "* EXCEPT (change)", f"{hash_key('ticket_number')} AS occurrence_hash_key"
-        )
-        new_tickets = warehouse.stage(ARRIVED_TICKETS, fresh, replacing=())
-        tickets = with_stored_rows(warehouse.preview(new_tickets), known)
-        assets = landing.known_assets(ALL_KINDS).selectExpr(
-            "asset_type", "id AS asset_id", f"{hash_key('code')} AS asset_hash_key", "since"
-        )
-        link_rows = batch.where(links.where).selectExpr(*link_columns)
-        candidates = materialize(
-            with_stored_rows(link_rows, warehouse.stored(WAITING_LINKS))
-            .distinct()
-            .join(tickets, "occurrence_id", "left")
-            .join(assets, ["asset_type", "asset_id"], "left")
-            .selectExpr("*", "greatest(extracted_at, ticket_since, since) AS load_date"),
-            "link-candidates",
-        )
-        complete = "occurrence_hash_key IS NOT NULL AND asset_hash_key IS NOT NULL"
-        resolved = candidates.where(complete)
-        waiting = candidates.where(f"NOT ({complete})").selectExpr(*link_columns)
-        merges = (partial(stage_target, warehouse, one, batch, resolved) for one in links.targets)
-        merged = [staged for staged, _ in side_by_side(warehouse.spark, merges)]
-        return [new_tickets, *merged, warehouse.stage(WAITING_LINKS, waiting)]
-
     tickets = landing.stream(tables.GRID_OCCURRENCE, files_per_batch).selectExpr(
         "occurrence_id", "ticket_number", "extracted_at"
     )
-    arrivals = stack([tickets, landing.stream(links.source, files_per_batch)])
-    return StreamJob("occurrence_links", warehouse, arrivals, stage)
+    arrivals = stack([tickets, links.select(landing.stream(links.source, files_per_batch))])
+    return StreamJob("occurrence_links", warehouse, arrivals, partial(_stage_links, landing))
+
+
+def _stage_generation(warehouse: Warehouse, batch: DataFrame) -> Prepared:
+    table = GalaxyTable.of_fact(GENERATION)
+    periods = warehouse.periods_of(batch, GENERATION.moment)
+    versions = StoredGalaxy(warehouse).placed_versions(GENERATION.kinds, "source_id")
+    with temporary_table(versions) as plants:
+        rows = GENERATION.stored_form(GENERATION.from_series(batch, plants, "source_id"))
+        return stage_upsert(warehouse, table, rows, utc_now(), periods=periods, complete=False)
+
+
+def _stage_work_orders(warehouse: Warehouse, batch: DataFrame) -> Prepared:
+    key, stored = "order_number", warehouse.stored(WORK_ORDER_HISTORY)
+    history = merge_versions(stored, batch, key)
+    refused = absent_rows(
+        warehouse.stored(REFUSED_WORK_ORDERS),
+        backdated_deliveries(stored, batch, key),
+        [key, "extracted_at"],
+        "start_date",
+    )
+    writes = [
+        partial(warehouse.stage, WORK_ORDER_HISTORY, history.drop("change")),
+        partial(warehouse.stage, REFUSED_WORK_ORDERS, refused.drop("change"), append=True),
+    ]
+    return Prepared(side_by_side(warehouse.spark, writes))
+
+
+def _stage_links(landing: Landing, warehouse: Warehouse, batch: DataFrame) -> Prepared:
+    links = mappings.OCCURRENCE_ASSET
+    link_columns = [*links.source.columns, "extracted_at"]
+
+    known = warehouse.stored(ARRIVED_TICKETS)
+    arrived = batch.where("ticket_number IS NOT NULL").selectExpr(
+        "occurrence_id", "ticket_number", "extracted_at AS occurrence_since"
+    )
+    fresh = absent_rows(known, arrived, ["occurrence_id"], "occurrence_since").selectExpr(
+        "* EXCEPT (change)", f"{hash_key('ticket_number')} AS occurrence_hash_key"
+    )
+    new_tickets = warehouse.stage(ARRIVED_TICKETS, fresh, append=True)
+
+    assets, _ = links.lookups
+    link_rows = batch.where("asset_id IS NOT NULL").selectExpr(*link_columns)
+    candidates = (
+        with_stored(warehouse.stored(WAITING_LINKS), link_rows)
+        .join(with_stored(known, warehouse.preview(new_tickets)), "occurrence_id", "left")
+        .join(assets.parents(landing.reopened()), assets.on, "left")
+    )
+    with temporary_table(candidates) as looked_up:
+        resolved = links.stamp(looked_up.where(links.has_parents))
+        waiting = looked_up.where(f"NOT ({links.has_parents})").selectExpr(*link_columns).distinct()
+        jobs = [partial(stage_target, warehouse, target, resolved) for target in links.targets]
+        jobs.append(lambda: Prepared([new_tickets, warehouse.stage(WAITING_LINKS, waiting)]))
+        return Prepared.together(side_by_side(warehouse.spark, jobs))

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import SUBSTATION
+from gridhouse.assets import SUBSTATION, is_one_of
 from gridhouse.functions.numbers import mean
-from gridhouse.functions.times import MINUTES_PER_DAY, hour_start
+from gridhouse.functions.times import hour_start
 from gridhouse.operators.intervals import with_spell
+from gridhouse.operators.merge import with_stored
 from gridhouse.operators.relational import aggregate, latest_per_key, stack
+from gridhouse.plans.steps import Prepared
+from gridhouse.session import side_by_side
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.scratch import materialize
-from gridhouse.storage.warehouse import Staged, Warehouse, days_of
-from gridhouse.streaming.sink import StreamJob, with_stored_rows
+from gridhouse.storage.manifest import Staged
+from gridhouse.storage.scratch import temporary_table
+from gridhouse.storage.warehouse import Warehouse
+from gridhouse.streaming.sink import StreamJob
 
 LOAD_READINGS = "substation_load_readings"
 HOURLY_LOAD = "agg_substation_hourly_load"
 FREQUENCY_ALERTS = "frequency_alerts"
 FREQUENCY_EPISODES = "frequency_episodes"
 
+_POINT = ("asset_type", "asset_id")
+
 
 def hourly_load(
     landing: Landing, warehouse: Warehouse, files_per_batch: int | None = None
@@ -33,36 +39,14 @@ def hourly_load(
     latest value of every reading is stored too, and the periods that a batch touches are summed
     up afresh from those.
     """
-    moment = "reading_timestamp"
-
-    def stage(batch: DataFrame) -> list[Staged]:
-        days = days_of(batch, moment)
-        touched = warehouse.folders_holding(LOAD_READINGS, days)
-        latest = latest_per_key(
-            with_stored_rows(batch, warehouse.stored(LOAD_READINGS, touched)),
-            ["substation_id", moment],
-            ["extracted_at"],
-        )
-        readings = warehouse.stage(LOAD_READINGS, latest, replacing=touched, dated_by=moment)
-        hours = aggregate(
-            warehouse.preview(readings).where("system_load_mw >= 0"),
-            ["substation_id", f"{hour_start(moment)} AS hour_start"],
-            readings="count(*)",
-            mean_load_mw=mean("system_load_mw"),
-            peak_load_mw="max(system_load_mw)",
-        )
-        outdated = warehouse.folders_holding(HOURLY_LOAD, days)
-        return [
-            readings,
-            warehouse.stage(HOURLY_LOAD, hours, replacing=outdated, dated_by="hour_start"),
-        ]
-
     arrivals = (
         landing.stream(tables.MEASUREMENT, files_per_batch)
-        .where(f"asset_type = '{SUBSTATION.asset_type}'")
-        .selectExpr("asset_id AS substation_id", moment, "extracted_at", "system_load_mw")
+        .where(is_one_of([SUBSTATION]))
+        .selectExpr(
+            "asset_id AS substation_id", "reading_timestamp", "extracted_at", "system_load_mw"
+        )
     )
-    return StreamJob("hourly_load", warehouse, arrivals, stage)
+    return StreamJob("hourly_load", warehouse, arrivals, _stage_hours)
 
 
 def frequency_excursions(
@@ -80,47 +64,67 @@ def frequency_excursions(
     the episodes on both its sides. Alerting timestamps are remembered, so that one delivered
     again is not counted again. A correction never withdraws an alert.
     """
-    point = ["asset_type", "asset_id"]
-    alert_key = [*point, "first_timestamp"]
-    reach = f"last_timestamp + INTERVAL '{longest_pause_minutes:d}' MINUTE"
-    lookback = timedelta(days=longest_pause_minutes // MINUTES_PER_DAY + 1)
-
-    def stage(batch: DataFrame) -> list[Staged]:
-        days = days_of(batch, "first_timestamp")
-        seen = warehouse.stored(FREQUENCY_ALERTS, warehouse.folders_holding(FREQUENCY_ALERTS, days))
-        sightings = batch if seen is None else stack([batch, seen])
-        alerts = aggregate(
-            sightings,
-            alert_key,
-            last_timestamp="first_timestamp",
-            readings="if(count(frequency_hz) = count(*), 1L, 0L)",
-            min_frequency_hz="min(frequency_hz)",
-            max_frequency_hz="max(frequency_hz)",
-        )
-        alerts = materialize(alerts.where("min_frequency_hz IS NOT NULL"), "alerts")
-        unseen = alerts.where("readings = 1").select(*alert_key)
-
-        nearby = warehouse.folders_since(FREQUENCY_EPISODES, min(days) - lookback) if days else []
-        pieces = with_stored_rows(alerts, warehouse.stored(FREQUENCY_EPISODES, nearby))
-        episodes = aggregate(
-            with_spell(pieces, point, "first_timestamp", reach),
-            [*point, "spell AS first_timestamp"],
-            last_timestamp="max(last_timestamp)",
-            readings="sum(readings)",
-            min_frequency_hz="min(min_frequency_hz)",
-            max_frequency_hz="max(max_frequency_hz)",
-        )
-        return [
-            warehouse.stage(FREQUENCY_ALERTS, unseen, replacing=(), dated_by="first_timestamp"),
-            warehouse.stage(
-                FREQUENCY_EPISODES, episodes, replacing=nearby, dated_by="last_timestamp"
-            ),
-        ]
-
     arrivals = (
         landing.stream(tables.MEASUREMENT, files_per_batch)
         .where(f"frequency_hz {tables.PLAUSIBLE_FREQUENCY}")
         .where(f"frequency_hz NOT BETWEEN {lowest_hz:f} AND {highest_hz:f}")
-        .selectExpr(*point, "reading_timestamp AS first_timestamp", "frequency_hz")
+        .selectExpr(*_POINT, "reading_timestamp AS first_timestamp", "frequency_hz")
+    )
+    pause = f"INTERVAL '{longest_pause_minutes:d}' MINUTE"
+    return StreamJob("frequency_excursions", warehouse, arrivals, partial(_stage_alerts, pause))
+
+
+def _stage_hours(warehouse: Warehouse, batch: DataFrame) -> Prepared:
+    moment = "reading_timestamp"
+    periods = warehouse.periods_of(batch, moment)
+    deliveries = with_stored(warehouse.stored(LOAD_READINGS, periods), batch)
+    latest = latest_per_key(deliveries, [moment, "substation_id"], ["extracted_at"])
+    readings = warehouse.stage(LOAD_READINGS, latest, dated_by=moment, periods=periods)
+    hours = aggregate(
+        warehouse.preview(readings).where("system_load_mw >= 0"),
+        ["substation_id", f"{hour_start(moment)} AS hour_start"],
+        readings="count(*)",
+        mean_load_mw=mean("system_load_mw"),
+        peak_load_mw="max(system_load_mw)",
+    )
+    figures = warehouse.stage(HOURLY_LOAD, hours, dated_by="hour_start", periods=periods)
+    return Prepared([readings, figures])
+
+
+def _stage_alerts(pause: str, warehouse: Warehouse, batch: DataFrame) -> Prepared:
+    """Make each alerting timestamp an episode of one reading, or of none if it was seen before."""
+    moment = "first_timestamp"
+    seen = warehouse.stored(FREQUENCY_ALERTS, warehouse.periods_of(batch, moment))
+    sightings = aggregate(
+        batch if seen is None else stack([batch, seen]),
+        [*_POINT, moment],
+        last_timestamp=moment,
+        readings="if(count(frequency_hz) = count(*), 1L, 0L)",
+        min_frequency_hz="min(frequency_hz)",
+        max_frequency_hz="max(frequency_hz)",
+    )
+    with temporary_table(sightings.where("min_frequency_hz IS NOT NULL")) as alerts:
+        unseen = alerts.where("readings = 1").selectExpr(*_POINT, moment)
+        writes = [
+            partial(warehouse.stage, FREQUENCY_ALERTS, unseen, dated_by=moment, append=True),
+            partial(_stage_episodes, pause, warehouse, alerts),
+        ]
+        return Prepared(side_by_side(warehouse.spark, writes))
+
+
+def _stage_episodes(pause: str, warehouse: Warehouse, alerts: DataFrame) -> Staged:
+    """Merge alerts with the stored episodes that end late enough to reach one of them."""
+    nearby = warehouse.periods(FREQUENCY_EPISODES)
+    if nearby:
+        reached = warehouse.periods_of(alerts, f"first_timestamp - {pause}")
+        nearby = {period for period in nearby if reached and period >= min(reached)}
+    pieces = with_stored(warehouse.stored(FREQUENCY_EPISODES, nearby), alerts)
+    episodes = aggregate(
+        with_spell(pieces, _POINT, "first_timestamp", f"last_timestamp + {pause}"),
+        [*_POINT, "spell AS first_timestamp"],
+        last_timestamp="max(last_timestamp)",
+        readings="sum(readings)",
+        min_frequency_hz="min(min_frequency_hz)",
+        max_frequency_hz="max(max_frequency_hz)",
     )
-    return StreamJob("frequency_excursions", warehouse, arrivals, stage)
+    return warehouse.stage(FREQUENCY_EPISODES, episodes, dated_by="last_timestamp", periods=nearby)

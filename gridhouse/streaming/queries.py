@@ -16,21 +16,21 @@ from gridhouse.storage.warehouse import Warehouse
 from gridhouse.streaming import ingest, monitors
 from gridhouse.streaming.sink import StreamJob
 from gridhouse.vault import mappings
-from gridhouse.vault.queries import MEASUREMENT_COLUMNS, all_kinds
-from gridhouse.vault.readers import LiveVault
+from gridhouse.vault.queries import MEASUREMENT_COLUMNS
+from gridhouse.vault.readers import LiveVault, StoredVault
 
 
 def stream_measurement_vault(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stream telemetry into the two measurement satellites."""
     warehouse = _run(ingest.measurement_vault, spark, landing_dir)
-    return all_kinds(warehouse, mappings.MEASUREMENT).select(*MEASUREMENT_COLUMNS)
+    return StoredVault(warehouse).all_kinds(mappings.MEASUREMENT).select(*MEASUREMENT_COLUMNS)
 
 
 def stream_generation_fact(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load the plant dimension, then stream readings into the generation fact."""
     landing, warehouse = Landing(spark, landing_dir), Warehouse.in_scratch(spark)
     load_galaxy(warehouse, LiveVault(landing), only=[PLANT.dimension])
-    ingest.generation_fact(landing, warehouse).catch_up()
+    ingest.generation_fact(landing, warehouse).drain()
     return GENERATION.readable_form(StoredGalaxy(warehouse).fact(GENERATION))
 
 
@@ -49,7 +49,8 @@ def stream_occurrence_links(spark: SparkSession, landing_dir: str) -> DataFrame:
         .selectExpr("asset_type", "code AS asset_code", f"{hash_key('code')} AS asset_hash_key")
     )
     return (
-        all_kinds(warehouse, mappings.OCCURRENCE_ASSET)
+        StoredVault(warehouse)
+        .all_kinds(mappings.OCCURRENCE_ASSET)
         .join(warehouse.read(ingest.ARRIVED_TICKETS), "occurrence_hash_key")
         .join(assets, ["asset_type", "asset_hash_key"])
         .select("ticket_number", "asset_type", "asset_code", "link_hash_key")
@@ -72,5 +73,5 @@ def _run(
     job: Callable[[Landing, Warehouse], StreamJob], spark: SparkSession, landing_dir: str
 ) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
-    job(Landing(spark, landing_dir), warehouse).catch_up()
+    job(Landing(spark, landing_dir), warehouse).drain()
     return warehouse

@@ -2,46 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridhouse.storage.warehouse import Staged, Warehouse
+from gridhouse.plans.steps import Prepared
+from gridhouse.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of `arrivals`, and how to `stage` one batch of them in the warehouse."""
+    """A stream of `arrivals`, and how to `stage` one batch of them on a warehouse snapshot."""
 
     name: str
     warehouse: Warehouse
     arrivals: DataFrame
-    stage: Callable[[DataFrame], Sequence[Staged]]
+    stage: Callable[[Warehouse, DataFrame], Prepared]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It polls at the interval `every`, such as '1 minute'; without
-        one it takes what has arrived and stops."""
+        """Start or resume the job.
+
+        It polls at the interval `every`, such as '1 minute'; without one it takes what has
+        arrived and stops.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.arrivals.writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.warehouse.root.path}/_streams/{self.name}")
+            .option("checkpointLocation", self.warehouse.root.child(f"_streams/{self.name}").path)
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self) -> None:
+    def drain(self) -> None:
         """Process everything that has arrived so far."""
         self.start().awaitTermination()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Publish a batch together with its id, so that one replayed after a crash is skipped."""
         mark = f"stream.{self.name}.batch"
+        self.warehouse.catch_up()
         if batch_id != self.warehouse.mark(mark):
-            self.warehouse.publish(self.stage(batch), {mark: batch_id})
-
-
-def with_stored_rows(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """New rows together with the same columns of the stored ones, if there are any."""
-    return rows if stored is None else rows.union(stored.selectExpr(*rows.columns))
+            work = self.stage(self.warehouse.snapshot(), batch)
+            self.warehouse.publish(work.staged, {**work.marks, mark: batch_id})

@@ -1,4 +1,4 @@
-"""The business vault: current relationships, and helper tables that spare readers joins."""
+"""The business vault: helper tables that spare readers of the raw vault their joins."""
 
 from __future__ import annotations
 
@@ -7,103 +7,87 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, LINE, PLANT, SUBSTATION, AssetKind
+from gridhouse.assets import ALL_KINDS, LINE, SUBSTATION, is_one_of
 from gridhouse.functions.literals import literal
-from gridhouse.operators.relational import aggregate, stack
-from gridhouse.operators.temporal import merge_timelines
-from gridhouse.vault import mappings
-from gridhouse.vault.mappings import LINE_END_LINK, LINE_ENDS, state_link
-from gridhouse.vault.readers import Vault
+from gridhouse.operators.relational import aggregate, stack, with_columns
+from gridhouse.vault.mappings import EVENT_KINDS
+from gridhouse.vault.readers import ASSET, LINK_RECENCY, SUBJECTS, Vault
 
 POINT_IN_TIME = "pit_asset"
 EVENT_BRIDGE = "bridge_event_asset"
 
-# Links are never updated, so an asset that moves from A to B and back keeps B as its latest.
-_LINK_RECENCY = "struct(load_date, link_hash_key)"
-
 
 def mark_latest(links: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Add `is_latest`, true for the most recently made link of each group."""
-    newest = f"max({_LINK_RECENCY}) OVER (PARTITION BY {', '.join(per)})"
-    return links.selectExpr("*", f"{_LINK_RECENCY} = {newest} AS is_latest")
-
-
-def latest_links(vault: Vault, kind: AssetKind) -> DataFrame:
-    """Per asset `hash_key`: its `state_hash_key`, or for a line the hash keys of its two ends."""
-    if kind is not LINE:
-        return aggregate(
-            vault.read(state_link(kind)),
-            ["asset_hash_key AS hash_key"],
-            state_hash_key=f"max_by(state_hash_key, {_LINK_RECENCY})",
-        )
-    latest_ends = {
-        f"{end}_hash_key": (
-            f"max_by(substation_hash_key, {_LINK_RECENCY}) "
-            f"FILTER (WHERE role_code = '{end.upper()}')"
-        )
-        for end in LINE_ENDS
-    }
-    return aggregate(vault.read(LINE_END_LINK), ["line_hash_key AS hash_key"], **latest_ends)
+    """Add `is_latest`, true for the most recently made link of each group.
 
+    A group is one asset's links in one role, of which each extract adds at most one.
+    """
+    newest = f"max({LINK_RECENCY}) OVER (PARTITION BY {', '.join(per)})"
+    return links.selectExpr("*", f"{LINK_RECENCY} = {newest} AS is_latest")
 
-def point_in_time(vault: Vault, span: Sequence[date]) -> DataFrame:
-    """For every asset and day, the start dates of the satellite versions that held.
 
-    Days run from the least to the greatest date in `span`. Each stretch between two changes is
-    expanded to its days after the last shuffle, so the large result is never shuffled.
-    """
-    first, last = (literal(pick(span)) if span else "date(NULL)" for pick in (min, max))
+def place_lines(assets: DataFrame) -> DataFrame:
+    """Give lines the `state_hash_key` of their origin, and add `state_since` to all assets.
 
-    def stretches(kind: AssetKind) -> DataFrame:
-        hub = vault.read(kind.hub).selectExpr(
-            "hash_key", f"{first} AS start_date", f"{kind.code} AS asset_code"
-        )
-        satellites = (
-            vault.read(kind.satellite(subject)).selectExpr(
-                "hash_key", "start_date", f"start_date AS {subject}_start"
-            )
-            for subject in ("attributes", "status")
-        )
-        next_change = "lead(start_date) OVER (PARTITION BY hash_key ORDER BY start_date)"
-        return (
-            merge_timelines("hash_key", [hub, *satellites])
-            .where(f"start_date BETWEEN {first} AND {last}")
-            .selectExpr(
-                "*",
-                f"'{kind.asset_type}' AS asset_type",
-                f"coalesce(date_sub({next_change}, 1), {last}) AS last_date",
-            )
+    `assets` are dated rows of assets, which include substations if they include lines. A line is
+    in a state only on days on which its origin has a version. A substation's versions share one
+    state and leave no gaps, so one date says when that is.
+    """
+    if "origin_hash_key" not in assets.columns:
+        return with_columns(assets, state_since="start_date")
+    origins = aggregate(
+        assets.where(is_one_of([SUBSTATION])),
+        [*ASSET, "state_hash_key AS origin_state"],
+        origin_since="min(start_date)",
+    ).selectExpr("hash_key AS origin", "origin_state", "origin_since")
+    is_line = is_one_of([LINE])
+    # Other assets join by their own key and ignore the result; null would be one hot key.
+    keyed = with_columns(assets, origin=f"if({is_line}, origin_hash_key, hash_key)")
+    return with_columns(
+        keyed.join(origins, "origin", "left"),
+        state_hash_key=f"if({is_line}, origin_state, state_hash_key)",
+        state_since=f"if({is_line}, origin_since, start_date)",
+    ).drop(*origins.columns)
+
+
+def point_in_time(vault: Vault, first_day: date | None, last_day: date | None) -> DataFrame:
+    """For every asset and each day of a span, the start dates of the satellite versions that held.
+
+    Each stretch between two changes is expanded to its days after the last shuffle, so the large
+    result is never shuffled. A span without bounds has no days.
+    """
+    first, last = (literal(day) if day else "date(NULL)" for day in (first_day, last_day))
+    in_order = f"OVER (PARTITION BY {', '.join(ASSET)} ORDER BY start_date)"
+    # An asset's first stretch reaches back over the days on which it had no version yet.
+    stretches = with_columns(
+        vault.asset_timeline(ALL_KINDS, attributes=()),
+        from_day=f"if(lag(start_date) {in_order} IS NULL, {first}, greatest(start_date, {first}))",
+        to_day=f"least(date_sub(lead(start_date) {in_order}, 1), {last})",
+    )
+    return (
+        stretches.where(f"from_day BETWEEN {first} AND to_day")
+        .selectExpr("*", "explode(sequence(from_day, to_day)) AS pit_date")
+        .selectExpr(
+            "asset_type",
+            "asset_code",
+            "pit_date",
+            *(f"if(start_date <= pit_date, {one}_start, NULL) AS {one}_start" for one in SUBJECTS),
         )
-
-    return stack(map(stretches, ALL_KINDS)).selectExpr(
-        "asset_type",
-        "asset_code",
-        "explode(sequence(start_date, last_date)) AS pit_date",
-        "attributes_start",
-        "status_start",
     )
 
 
 def event_bridge(vault: Vault) -> DataFrame:
     """One row per event and asset, with the asset's state; for a line, that of its origin."""
-    states = {kind: latest_links(vault, kind) for kind in (PLANT, SUBSTATION)}
-    origin_states = states[SUBSTATION].withColumnRenamed("hash_key", "origin_hash_key")
-    states[LINE] = latest_links(vault, LINE).join(origin_states, "origin_hash_key", "left")
-    places = stack(
-        rows.selectExpr(f"'{kind.asset_type}' AS asset_type", "hash_key AS asset_hash_key", "*")
-        for kind, rows in states.items()
+    assets = aggregate(
+        vault.asset_changes(ALL_KINDS, attributes=()),
+        [*ASSET, "state_hash_key", "origin_hash_key"],
+        start_date="min(start_date)",
     )
-    events = {"occurrence": mappings.OCCURRENCE_ASSET, "work_order": mappings.WORK_ORDER_ASSET}
+    places = place_lines(assets).withColumnRenamed("hash_key", "asset_hash_key")
     links = stack(
-        vault.read(link.name).selectExpr(
-            f"'{event}' AS event_type",
-            f"{event}_hash_key AS event_hash_key",
-            f"'{link.kind.asset_type}' AS asset_type",
-            "asset_hash_key",
-        )
-        for event, mapping in events.items()
-        for link in mapping.targets
+        vault.event_links(events).selectExpr(f"'{events.name}' AS event_type", "*")
+        for events in EVENT_KINDS
     )
-    return links.join(places, ["asset_type", "asset_hash_key"], "left").select(
+    return links.join(places, ["asset_type", "asset_hash_key"], "left").selectExpr(
         *links.columns, "origin_hash_key", "state_hash_key"
     )

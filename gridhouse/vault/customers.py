@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from gridhouse.sources.declarations import Entity, Field, SourceTable
-from gridhouse.vault.model import Hub, Link, Lookup, Mapping, OverwritingSatellite
+from gridhouse.vault.model import IdLookup, Mapping
+from gridhouse.vault.targets import Hub, Link, OverwritingSatellite
 
 CUSTOMER_TABLE = SourceTable(
     "customer",
@@ -29,13 +30,14 @@ CUSTOMER = Mapping(
     140,
     CUSTOMER_TABLE,
     business_key="c_custkey",
-    lookups=[Lookup("nation", "c_nationkey", Entity(NATION_TABLE, "n_nationkey", "n_name"))],
+    lookups=[IdLookup("nation", "c_nationkey", Entity(NATION_TABLE, "n_nationkey", "n_name"))],
     targets=[
         Hub("hub_customer", Entity(CUSTOMER_TABLE, "c_custkey", "c_custkey")),
         OverwritingSatellite("sat_customer_attributes", ["c_name", "c_mktsegment"]),
         Link(
             "link_customer_nation",
             [{"customer_hash_key": "hash_key", "nation_hash_key": "nation_hash_key"}],
+            {"customer_hash_key": "hub_customer"},
         ),
     ],
 )

@@ -9,25 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gridhouse.functions.literals import literal
 from gridhouse.operators.constraints import enforce, findings
-from gridhouse.operators.merge import CHANGES, count_changes
-from gridhouse.operators.relational import stack
+from gridhouse.operators.merge import CHANGES
 from gridhouse.plans.steps import PlanError, Prepared, Step, run_steps, validate
-from gridhouse.session import side_by_side
 from gridhouse.sources.declarations import SourceTable
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.warehouse import Staged, Warehouse, days_of
+from gridhouse.storage.warehouse import Warehouse
+from gridhouse.vault.batches import refused_changes, stage_batch
 from gridhouse.vault.mappings import ALL_MAPPINGS
-from gridhouse.vault.model import Hub, Link, Mapping, SeriesSatellite, Target
+from gridhouse.vault.model import Mapping
+from gridhouse.vault.targets import Hub, RecordSatellite
 
 STAGE = "vault"
-RECORD_SOURCE = "OLTP"
-BACKDATED_QUARANTINE = "quarantine_backdated"
 
 
 def load_vault(
@@ -39,27 +37,32 @@ def load_vault(
 ) -> None:
     """Bring the vault up to the newest extract in `landing`.
 
-    Backdated changes go to the table `quarantine_backdated`. With `strict` they fail the load
+    Backdated changes go to the tables `backdated_<step>`. With `strict` they fail the load
     instead, before anything is written.
     """
     validate_mappings(mappings)
     sources = sources_of(mappings)
     landing.verify(sources)
-    extracts = landing.extracts(sources)
-    newest = max(extracts, default=None)
+    progress = [loaded_until(warehouse, mapping) for mapping in mappings]
+    all_loaded = None if None in progress else min(progress)
+    extracts = landing.extracts(sources, after=all_loaded)
+    newest = max(extracts, default=all_loaded)
     if newest:
         landing = landing.until(newest)
-    loads = [_MappingLoad(mapping, landing, warehouse, extracts) for mapping in mappings]
-    if strict and (refused := [load.refused() for load in loads if load.mapping.versioned]):
-        enforce("The load", [findings(stack(refused), "no backdated change")])
-    run_steps(warehouse, STAGE, [load.step() for load in loads], newest)
+    if strict:
+        _require_no_backdated_changes(landing, warehouse, mappings)
+    steps = [
+        Step(one.name, one.order, one.source.name, one.tables, partial(_load, one, landing, extracts))
+        for one in mappings
+    ]
+    run_steps(warehouse, STAGE, steps, newest)
 
 
 def validate_mappings(mappings: Sequence[Mapping]) -> None:
     """Raise `PlanError` if the mappings are incomplete or clash."""
     validate(mappings)
     for mapping in mappings:
-        keyed = any(not isinstance(target, Link | SeriesSatellite) for target in mapping.targets)
+        keyed = any(isinstance(target, Hub | RecordSatellite) for target in mapping.targets)
         if keyed and not mapping.business_key:
             raise PlanError(f"Step {mapping.name} has a hub or its satellite but no business key")
         if mapping.waits and not mapping.lookups:
@@ -77,98 +80,34 @@ def loaded_until(warehouse: Warehouse, mapping: Mapping) -> datetime | None:
     return datetime.fromisoformat(mark) if mark else None
 
 
-def stage_target(
-    warehouse: Warehouse,
-    target: Target,
-    deliveries: DataFrame,
-    resolved: DataFrame,
-    *,
-    one_extract: bool = False,
-) -> tuple[Staged, dict[str, int]]:
-    """Merge the `resolved` rows of `deliveries` into a table, and count the changes.
+def _progress_mark(mapping: Mapping) -> str:
+    return f"{STAGE}.{mapping.name}.loaded_until"
 
-    Hubs and links are appended to. Series rewrite only the folders that the deliveries touch.
-    """
-    replacing, dated_by = None, None
-    if isinstance(target, SeriesSatellite):
-        days = days_of(deliveries, target.moment) if warehouse.folders(target.name) else []
-        replacing, dated_by = warehouse.folders_holding(target.name, days), target.moment
-        stored = warehouse.stored(target.name, replacing)
-        merged = target.merge(stored, resolved, one_extract=one_extract)
-    else:
-        merged = target.merge(warehouse.stored(target.name), resolved)
-        if isinstance(target, Hub | Link):
-            replacing = ()
-    merged, counts = count_changes(merged)
-    rows = merged.selectExpr("* EXCEPT (change)", f"'{RECORD_SOURCE}' AS record_source")
-    return warehouse.stage(target.name, rows, replacing=replacing, dated_by=dated_by), counts.get
 
+def _load(
+    mapping: Mapping, landing: Landing, extracts: Sequence[datetime], warehouse: Warehouse
+) -> Prepared:
+    """Stage one step's share of the extracts that it has not loaded yet."""
+    since = loaded_until(warehouse, mapping)
+    due = [time for time in extracts if since is None or time > since]
+    if since and not due:
+        return Prepared([], {table: dict.fromkeys(CHANGES, 0) for table in mapping.tables})
+    deliveries = _new_deliveries(landing, warehouse, mapping)
+    work = stage_batch(warehouse, landing, mapping, deliveries, one_extract=len(due) == 1)
+    progress = {_progress_mark(mapping): due[-1].isoformat()} if due else {}
+    return Prepared.together([work, Prepared([], marks=progress)])
 
-def _progress_mark(mapping: Mapping) -> str:
-    return f"{STAGE}.{mapping.name}.loaded_until"
 
+def _new_deliveries(landing: Landing, warehouse: Warehouse, mapping: Mapping) -> DataFrame:
+    rows, since = mapping.deliveries(landing), loaded_until(warehouse, mapping)
+    return rows.where(f"extracted_at > {literal(since)}") if since else rows
+
+
+def _require_no_backdated_changes(
+    landing: Landing, warehouse: Warehouse, mappings: Sequence[Mapping]
+) -> None:
+    def backdated(mapping: Mapping) -> DataFrame:
+        resolved = mapping.resolve(_new_deliveries(landing, warehouse, mapping), landing)
+        return findings(refused_changes(warehouse, mapping, resolved), "no backdated change")
 
-class _MappingLoad:
-    """One step's work on the extracts that it has not loaded yet."""
-
-    def __init__(
-        self, mapping: Mapping, landing: Landing, warehouse: Warehouse, extracts: list[datetime]
-    ) -> None:
-        self.mapping = mapping
-        self._landing = landing
-        self._warehouse = warehouse
-        self._since = loaded_until(warehouse, mapping)
-        self._due = [time for time in extracts if self._since is None or time > self._since]
-        self._waiting_table = f"waiting_{mapping.name}"
-        self._changes = {table: dict.fromkeys(CHANGES, 0) for table in mapping.tables}
-
-    def step(self) -> Step:
-        mapping = self.mapping
-        return Step(mapping.name, mapping.order, mapping.source.name, mapping.tables, self._prepare)
-
-    def refused(self) -> DataFrame:
-        return stack(
-            satellite.refused(self._warehouse.stored(satellite.name), self._resolved)
-            for satellite in self.mapping.versioned
-        ).selectExpr(f"'{self.mapping.source.name}' AS table_name", "*")
-
-    @cached_property
-    def _deliveries(self) -> DataFrame:
-        rows = self.mapping.deliveries(self._landing)
-        if self._since:
-            rows = rows.where(f"extracted_at > {literal(self._since)}")
-        waiting = self._warehouse.stored(self._waiting_table)
-        return rows if waiting is None else rows.unionByName(waiting)
-
-    @cached_property
-    def _resolved(self) -> DataFrame:
-        return self.mapping.resolve(self._deliveries, self._landing)
-
-    def _prepare(self) -> Prepared:
-        if self._since and not self._due:
-            return Prepared([], self._changes, rows_processed=0)
-        jobs = [partial(self._stage, target, self._resolved) for target in self.mapping.targets]
-        if self.mapping.versioned:
-            jobs.append(self._stage_refused)
-        if self.mapping.waits:
-            jobs.append(self._stage_waiting)
-        staged = side_by_side(self._warehouse.spark, jobs)
-        rows_processed = sum(
-            counts["inserted"] + counts["closed"] + counts["updated"]
-            for counts in self._changes.values()
-        )
-        marks = {_progress_mark(self.mapping): self._due[-1].isoformat()} if self._due else {}
-        return Prepared(staged, self._changes, rows_processed, marks)
-
-    def _stage(self, target: Target, resolved: DataFrame) -> Staged:
-        staged, self._changes[target.name] = stage_target(
-            self._warehouse, target, self._deliveries, resolved, one_extract=len(self._due) == 1
-        )
-        return staged
-
-    def _stage_refused(self) -> Staged:
-        return self._warehouse.stage(BACKDATED_QUARANTINE, self.refused(), replacing=())
-
-    def _stage_waiting(self) -> Staged:
-        unresolved = self.mapping.unresolved(self._deliveries, self._landing)
-        return self._warehouse.stage(self._waiting_table, unresolved)
+    enforce("The load", [backdated(mapping) for mapping in mappings if mapping.versioned])

@@ -5,18 +5,18 @@ The order of a satellite's attributes is the order in which they are hashed.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from gridhouse import assets
-from gridhouse.assets import ALL_KINDS, METERED_KINDS, AssetKind
-from gridhouse.functions.literals import one_of
+from gridhouse.assets import ALL_KINDS, METERED_KINDS, AssetKind, is_one_of
+from gridhouse.functions.literals import literal
 from gridhouse.functions.times import seconds_between
 from gridhouse.sources import tables
 from gridhouse.sources.declarations import Entity, SourceTable
-from gridhouse.vault.model import (
-    AssetLookup,
+from gridhouse.vault.model import AssetLookup, IdLookup, Mapping
+from gridhouse.vault.targets import (
     Hub,
     Link,
-    Lookup,
-    Mapping,
     OverwritingSatellite,
     SeriesSatellite,
     Target,
@@ -32,10 +32,6 @@ def state_link(kind: AssetKind) -> str:
     return f"link_{kind.name}_state"
 
 
-def _of_kinds(kinds: tuple[AssetKind, ...]) -> str:
-    return one_of("asset_type", (kind.asset_type for kind in kinds))
-
-
 def _type_list(name: str, order: int, records: Entity) -> Mapping:
     return Mapping(
         name,
@@ -58,29 +54,33 @@ def _asset_targets(kind: AssetKind, attributes: list[str]) -> list[Target]:
     ]
 
 
-def _sited_asset(kind: AssetKind, order: int, attributes: list[str], **renamed: str) -> Mapping:
+def _sited_asset(kind: AssetKind, order: int, attributes: list[str], **computed: str) -> Mapping:
     ends = {"asset_hash_key": "hash_key", "state_hash_key": "state_hash_key"}
+    hubs = {"asset_hash_key": kind.hub, "state_hash_key": "hub_state"}
     return Mapping(
         kind.name,
         order,
         kind.records.table,
         business_key=kind.code,
-        lookups=[Lookup("state", "state_id", tables.STATES)],
-        renamed=renamed,
-        targets=[*_asset_targets(kind, attributes), Link(state_link(kind), [ends])],
+        lookups=[IdLookup("state", "state_id", tables.STATES)],
+        computed=computed,
+        targets=[*_asset_targets(kind, attributes), Link(state_link(kind), [ends], hubs)],
     )
 
 
 def _event_assets(event: str, order: int, source: SourceTable, events: Entity) -> Mapping:
-    ends = {column: column for column in (f"{event}_hash_key", "asset_hash_key")}
+    def link(kind: AssetKind) -> Link:
+        hubs = {f"{event}_hash_key": f"hub_{event}", "asset_hash_key": kind.hub}
+        return Link(f"link_{event}_{kind.name}", [{end: end for end in hubs}], hubs, kind=kind)
+
     return Mapping(
         source.name,
         order,
         source,
-        where=_of_kinds(ALL_KINDS),
-        lookups=[AssetLookup(ALL_KINDS), Lookup(event, events.id_column, events)],
+        where=is_one_of(ALL_KINDS),
+        lookups=[AssetLookup(ALL_KINDS), IdLookup(event, events.id_column, events)],
         waits=True,
-        targets=[Link(f"link_{event}_{kind.name}", [ends], kind=kind) for kind in ALL_KINDS],
+        targets=[link(kind) for kind in ALL_KINDS],
     )
 
 
@@ -103,7 +103,7 @@ POWER_PLANT = _sited_asset(
     assets.PLANT,
     40,
     ["plant_name", "plant_type", "installed_capacity_mw", "commissioning_date", "operator_name"],
-    installed_capacity="installed_capacity_mw",
+    installed_capacity_mw="installed_capacity",
 )
 
 SUBSTATION = _sited_asset(
@@ -115,7 +115,7 @@ TRANSMISSION_LINE = Mapping(
     60,
     tables.TRANSMISSION_LINE,
     business_key="line_code",
-    lookups=[Lookup(end, f"{end}_substation_id", tables.SUBSTATIONS) for end in LINE_ENDS],
+    lookups=[IdLookup(end, f"{end}_substation_id", tables.SUBSTATIONS) for end in LINE_ENDS],
     targets=[
         *_asset_targets(
             assets.LINE,
@@ -132,6 +132,7 @@ TRANSMISSION_LINE = Mapping(
                 }
                 for end in LINE_ENDS
             ],
+            {"line_hash_key": assets.LINE.hub, "substation_hash_key": assets.SUBSTATION.hub},
         ),
     ],
 )
@@ -140,13 +141,15 @@ GENERATION_READING = Mapping(
     "generation_reading",
     70,
     tables.GENERATION_READING,
-    lookups=[Lookup("asset", "plant_id", tables.PLANTS)],
+    computed={"asset_type": literal(assets.PLANT.asset_type), "asset_id": "plant_id"},
+    lookups=[AssetLookup([assets.PLANT])],
     waits=True,
     targets=[
         SeriesSatellite(
             "sat_gen_reading",
             "reading_timestamp",
             ["generation_output_mw", "available_capacity_mw"],
+            kind=assets.PLANT,
         )
     ],
 )
@@ -155,7 +158,7 @@ MEASUREMENT = Mapping(
     "measurement",
     80,
     tables.MEASUREMENT,
-    where=_of_kinds(METERED_KINDS),
+    where=is_one_of(METERED_KINDS),
     lookups=[AssetLookup(METERED_KINDS)],
     waits=True,
     targets=[
@@ -179,7 +182,7 @@ OCCURRENCE = Mapping(
     90,
     tables.GRID_OCCURRENCE,
     business_key="ticket_number",
-    lookups=[Lookup("type", "occurrence_type_id", tables.OCCURRENCE_TYPES)],
+    lookups=[IdLookup("type", "occurrence_type_id", tables.OCCURRENCE_TYPES)],
     targets=[
         Hub("hub_occurrence", tables.OCCURRENCES),
         VersionedSatellite(
@@ -218,7 +221,7 @@ WORK_ORDER = Mapping(
     110,
     tables.WORK_ORDER,
     business_key="order_number",
-    lookups=[Lookup("type", "maintenance_type_id", tables.MAINTENANCE_TYPES)],
+    lookups=[IdLookup("type", "maintenance_type_id", tables.MAINTENANCE_TYPES)],
     targets=[
         Hub("hub_work_order", tables.WORK_ORDERS),
         VersionedSatellite(
@@ -235,7 +238,7 @@ ASSET_STATUS = Mapping(
     "asset_status",
     130,
     tables.ASSET_STATUS,
-    where=_of_kinds(ALL_KINDS),
+    where=is_one_of(ALL_KINDS),
     lookups=[AssetLookup(ALL_KINDS)],
     waits=True,
     targets=[
@@ -264,3 +267,31 @@ ALL_MAPPINGS = (
     WORK_ORDER_ASSET,
     ASSET_STATUS,
 )
+
+# The step that loads the master data of each kind of asset.
+ASSET_STEPS = {
+    assets.PLANT: POWER_PLANT,
+    assets.SUBSTATION: SUBSTATION,
+    assets.LINE: TRANSMISSION_LINE,
+}
+
+FEEDS = (GENERATION_READING, MEASUREMENT, ASSET_STATUS)
+
+
+@dataclass(frozen=True)
+class EventKind:
+    """Events that touch assets: the steps for their details and links, and what dates them."""
+
+    details: Mapping
+    links: Mapping
+    moment: str
+
+    @property
+    def name(self) -> str:
+        """What such an event is called."""
+        return self.details.name
+
+
+OCCURRENCES = EventKind(OCCURRENCE, OCCURRENCE_ASSET, "start_datetime")
+WORK_ORDERS = EventKind(WORK_ORDER, WORK_ORDER_ASSET, "scheduled_date")
+EVENT_KINDS = (OCCURRENCES, WORK_ORDERS)

@@ -1,4 +1,4 @@
-"""The vocabulary in which a source table is mapped to hubs, links and satellites."""
+"""The vocabulary in which a source table is mapped to vault tables."""
 
 from __future__ import annotations
 
@@ -9,221 +9,84 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from gridhouse.assets import AssetKind
-from gridhouse.functions.hashing import hash_diff, hash_key, link_hash_key
-from gridhouse.functions.times import day_of
-from gridhouse.operators.history import backdated_deliveries, merge_versions
-from gridhouse.operators.merge import absent_rows, overwrite_changed
-from gridhouse.operators.relational import struct_of
+from gridhouse.functions.hashing import hash_key
+from gridhouse.operators.relational import with_columns
 from gridhouse.sources.declarations import Entity, SourceTable
 from gridhouse.sources.landing import Landing
+from gridhouse.vault.targets import (
+    Hub,
+    RecordSatellite,
+    SeriesSatellite,
+    Target,
+    VersionedSatellite,
+)
 
 
-def _named(expressions: dict[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+class Lookup(ABC):
+    """Finds the parent that a source row names by id, and that plays some `role` for it."""
 
-
-@dataclass(frozen=True)
-class Target(ABC):
-    """A vault table. With `kind` it takes only that kind of asset from a polymorphic source."""
-
-    name: str
-    kind: AssetKind | None = field(default=None, kw_only=True)
-
-    def offered(self, batch: DataFrame) -> DataFrame:
-        """Shape resolved source rows as rows of this table."""
-        if self.kind is not None:
-            batch = batch.where(f"asset_type = '{self.kind.asset_type}'")
-        return self._shape(batch)
-
-    @abstractmethod
-    def _shape(self, batch: DataFrame) -> DataFrame:
-        """Select this table's columns."""
-
-    @abstractmethod
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        """Apply resolved source rows to the stored ones; return the rows to write."""
+    role: str
 
     @property
     @abstractmethod
-    def key(self) -> list[str]:
-        """The columns that identify a stored row."""
-
-
-@dataclass(frozen=True)
-class Hub(Target):
-    """Registers each business key once, with the record's id in the source."""
-
-    records: Entity
-
-    @property
-    def key(self) -> list[str]:
-        return ["hash_key"]
-
-    def _shape(self, batch: DataFrame) -> DataFrame:
-        source_id = f"{self.records.id_column} AS source_id"
-        return batch.selectExpr("hash_key", self.records.code_column, source_id, "load_date")
-
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return absent_rows(stored, self.offered(batch), self.key, "load_date")
-
-
-@dataclass(frozen=True)
-class Link(Target):
-    """Registers each relationship once.
-
-    A source row gives one link per entry of `ends`, which maps the link's columns, in the order
-    in which they are hashed, to expressions on the resolved row.
-    """
-
-    ends: Sequence[dict[str, str]]
-
-    @property
-    def key(self) -> list[str]:
-        return ["link_hash_key"]
-
-    def _shape(self, batch: DataFrame) -> DataFrame:
-        links = ", ".join(struct_of(_named(ends)) for ends in self.ends)
-        return batch.selectExpr(f"inline(array({links}))", "load_date").selectExpr(
-            f"{link_hash_key(*self.ends[0])} AS link_hash_key", "*"
-        )
-
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return absent_rows(stored, self.offered(batch), self.key, "load_date")
-
-
-@dataclass(frozen=True)
-class OverwritingSatellite(Target):
-    """Keeps only the current attributes of each record (type 1)."""
-
-    attributes: Sequence[str]
-
-    @property
-    def key(self) -> list[str]:
-        return ["hash_key"]
-
-    def _shape(self, batch: DataFrame) -> DataFrame:
-        fingerprint = f"{hash_diff(*self.attributes)} AS hash_diff"
-        return batch.selectExpr(
-            "hash_key", *self.attributes, fingerprint, "load_date", "extracted_at"
-        )
-
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        offered = self.offered(batch)
-        return overwrite_changed(stored, offered, self.key, "extracted_at", ["hash_diff"])
-
-
-@dataclass(frozen=True)
-class VersionedSatellite(Target):
-    """Keeps a version of each record per day on which it changed (type 2).
-
-    A change of any of the `attributes` counts. `derived` columns are stored but not compared.
-    """
-
-    attributes: Sequence[str]
-    derived: dict[str, str] = field(default_factory=dict)
-
-    @property
-    def key(self) -> list[str]:
-        return ["hash_key", "start_date"]
-
-    @property
-    def subject(self) -> str:
-        """What the satellite is about: the last word of its name."""
-        return self.name.rpartition("_")[2]
-
-    def _shape(self, batch: DataFrame) -> DataFrame:
-        return self._dated(batch, *self.attributes, *_named(self.derived), "load_date")
-
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return merge_versions(stored, self.offered(batch), "hash_key")
-
-    def refused(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        """The changes that are dated before the version that they would replace."""
-        if stored is not None:
-            stored = stored.selectExpr("*", "string(NULL) AS business_key")
-        deliveries = self._dated(batch, "business_key", *self.attributes)
-        return backdated_deliveries(stored, deliveries, "hash_key").selectExpr(
-            "business_key",
-            f"'{self.subject}' AS satellite",
-            "extracted_at",
-            "start_date AS effective_date",
-            "open_start_date",
-            f"to_json({struct_of(self.attributes)}) AS refused_values",
-        )
-
-    def _dated(self, batch: DataFrame, *columns: str) -> DataFrame:
-        return batch.selectExpr(
-            "hash_key",
-            f"{day_of('last_updated')} AS start_date",
-            f"{hash_diff(*self.attributes)} AS hash_diff",
-            *columns,
-            "extracted_at",
-        )
-
-
-@dataclass(frozen=True)
-class SeriesSatellite(Target):
-    """Keeps an asset's measures per `moment`, split by month; corrections overwrite."""
-
-    moment: str
-    measures: Sequence[str]
+    def on(self) -> list[str]:
+        """The columns that name a parent."""
 
     @property
-    def key(self) -> list[str]:
-        return ["hash_key", self.moment]
+    @abstractmethod
+    def tables(self) -> list[SourceTable]:
+        """The source tables that the lookup reads."""
 
-    def _shape(self, batch: DataFrame) -> DataFrame:
-        return batch.selectExpr(
-            "asset_hash_key AS hash_key", self.moment, *self.measures, "load_date", "extracted_at"
-        )
+    @abstractmethod
+    def _known(self, landing: Landing) -> DataFrame:
+        """One row per parent: the columns in `on`, `code` and `since`."""
 
-    def merge(
-        self, stored: DataFrame | None, batch: DataFrame, *, one_extract: bool = False
-    ) -> DataFrame:
-        offered = self.offered(batch)
-        return overwrite_changed(
-            stored, offered, self.key, "extracted_at", self.measures, one_step=one_extract
+    def parents(self, landing: Landing) -> DataFrame:
+        """One row per parent: the columns in `on`, and its code, hash key and first extract."""
+        return self._known(landing).selectExpr(
+            *self.on,
+            f"code AS {self.role}_code",
+            f"{hash_key('code')} AS {self.role}_hash_key",
+            f"since AS {self.role}_since",
         )
 
 
 @dataclass(frozen=True)
-class Lookup:
-    """Resolves the ids in `column` to `<role>_code` and `<role>_hash_key`."""
+class IdLookup(Lookup):
+    """Resolves the ids in one `column`."""
 
     role: str
     column: str
     parent: Entity
 
-    @property
-    def tables(self) -> list[SourceTable]:
-        """The source tables that the lookup reads."""
-        return [self.parent.table]
-
     @property
     def on(self) -> list[str]:
-        """The columns that name a parent."""
         return [self.column]
 
-    def parents(self, landing: Landing) -> DataFrame:
-        """One row per parent: the columns in `on`, `code` and `since`."""
+    @property
+    def tables(self) -> list[SourceTable]:
+        return [self.parent.table]
+
+    def _known(self, landing: Landing) -> DataFrame:
         return landing.known(self.parent).withColumnRenamed("id", self.column)
 
 
 @dataclass(frozen=True)
-class AssetLookup:
-    """Resolves the polymorphic pair `asset_type` and `asset_id`; otherwise as `Lookup`."""
+class AssetLookup(Lookup):
+    """Resolves the polymorphic pair `asset_type` and `asset_id`."""
 
     kinds: Sequence[AssetKind]
     role = "asset"
-    on = ("asset_type", "asset_id")
+
+    @property
+    def on(self) -> list[str]:
+        return ["asset_type", "asset_id"]
 
     @property
     def tables(self) -> list[SourceTable]:
-        """The source tables that the lookup reads."""
         return [kind.records.table for kind in self.kinds]
 
-    def parents(self, landing: Landing) -> DataFrame:
-        """One row per asset: the columns in `on`, `code` and `since`."""
+    def _known(self, landing: Landing) -> DataFrame:
         return landing.known_assets(self.kinds).withColumnRenamed("id", "asset_id")
 
 
@@ -231,9 +94,9 @@ class AssetLookup:
 class Mapping:
     """One step of the vault load: the rows of `source` that meet `where`, into `targets`.
 
-    `business_key` is hashed to the rows' own `hash_key`. `renamed` maps source columns to the
-    names they have in the vault. A row whose lookups do not all resolve is skipped; if the
-    mapping `waits`, it is parked and loaded once its parents have arrived.
+    `computed` adds columns to the source's, such as those that the vault calls by another name.
+    `business_key` is hashed to the rows' own `hash_key`. A row whose lookups do not all resolve
+    is skipped; if the mapping `waits`, it is parked and loaded once its parents have arrived.
     """
 
     name: str
@@ -241,9 +104,9 @@ class Mapping:
     source: SourceTable
     targets: Sequence[Target]
     business_key: str | None = None
-    lookups: Sequence[Lookup | AssetLookup] = ()
+    lookups: Sequence[Lookup] = ()
     where: str = "true"
-    renamed: dict[str, str] = field(default_factory=dict)
+    computed: dict[str, str] = field(default_factory=dict)
     waits: bool = False
 
     @property
@@ -251,49 +114,77 @@ class Mapping:
         """The names of the vault tables that the step loads."""
         return [target.name for target in self.targets]
 
+    @property
+    def waiting_table(self) -> str:
+        """Where rows are parked until their parents arrive."""
+        return f"waiting_{self.name}"
+
+    @property
+    def quarantine_table(self) -> str:
+        """Where the changes go that are refused for being backdated."""
+        return f"backdated_{self.name}"
+
     @property
     def reads(self) -> list[SourceTable]:
         """The source tables that the step reads."""
         return [self.source, *(table for lookup in self.lookups for table in lookup.tables)]
 
+    @property
+    def hub(self) -> Hub:
+        """The hub of a step that has a business key."""
+        return next(target for target in self.targets if isinstance(target, Hub))
+
+    @property
+    def satellite(self) -> RecordSatellite:
+        """The satellite of a step whose records have just one."""
+        (only,) = (target for target in self.targets if isinstance(target, RecordSatellite))
+        return only
+
     @property
     def versioned(self) -> list[VersionedSatellite]:
         """The targets that keep dated versions."""
         return [target for target in self.targets if isinstance(target, VersionedSatellite)]
 
+    @property
+    def moment(self) -> str | None:
+        """The column that dates the rows of a feed of readings or snapshots; else None."""
+        moments = (one.moment for one in self.targets if isinstance(one, SeriesSatellite))
+        return next(moments, None)
+
+    @property
+    def has_parents(self) -> str:
+        """SQL for whether `look_up` has found all parents of a row."""
+        return " AND ".join(f"{lookup.role}_since IS NOT NULL" for lookup in self.lookups)
+
     def target_for(self, kind: AssetKind) -> Target:
         """The target that takes the given kind of asset."""
-        return next(target for target in self.targets if target.kind in (kind, None))
+        return next(target for target in self.targets if target.kind == kind)
 
-    def deliveries(self, landing: Landing) -> DataFrame:
-        """The source rows that this step is about."""
-        return landing.read(self.source).where(self.where)
+    def select(self, rows: DataFrame) -> DataFrame:
+        """Narrow rows of the source, in a batch or a stream, to what this step is about."""
+        chosen = with_columns(rows.where(self.where), **self.computed)
+        return chosen.drop(self.source.row_id) if self.source.row_id else chosen
 
-    def resolve(self, rows: DataFrame, landing: Landing) -> DataFrame:
-        """Keep the rows whose parents are known, and add hash keys and `load_date`.
+    def deliveries(self, landing: Landing) -> DataFrame:
+        """All landed rows that this step is about."""
+        return self.select(landing.read(self.source))
 
-        `load_date` is the first extract by which a row and all its parents had arrived. Parents
-        are hashed before the join: once each, not once per row that refers to them.
-        """
+    def look_up(self, rows: DataFrame, landing: Landing, how: str) -> DataFrame:
+        """Join rows to their parents, which are hashed once each and not once per row."""
         for lookup in self.lookups:
-            parents = lookup.parents(landing).selectExpr(
-                *lookup.on,
-                f"code AS {lookup.role}_code",
-                f"{hash_key('code')} AS {lookup.role}_hash_key",
-                f"since AS {lookup.role}_since",
-            )
-            rows = rows.join(parents, list(lookup.on))
+            rows = rows.join(lookup.parents(landing), lookup.on, how)
+        return rows
+
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Add to rows with parents their own hash key, and as `load_date` the first extract by
+        which the row and all its parents had arrived."""
         arrivals = "".join(f", {lookup.role}_since" for lookup in self.lookups)
         added = {"load_date": f"greatest(extracted_at{arrivals})" if arrivals else "extracted_at"}
         if self.business_key:
             added["business_key"] = f"string({self.business_key})"
             added["hash_key"] = hash_key(self.business_key)
-        return rows.selectExpr("*", *_named(added)).withColumnsRenamed(self.renamed)
+        return with_columns(rows, **added)
 
-    def unresolved(self, rows: DataFrame, landing: Landing) -> DataFrame:
-        """The distinct rows that `resolve` leaves out."""
-        for lookup in self.lookups:
-            parents = lookup.parents(landing).selectExpr(*lookup.on, f"code AS {lookup.role}_code")
-            rows = rows.join(parents, list(lookup.on), "left")
-        orphaned = " OR ".join(f"{lookup.role}_code IS NULL" for lookup in self.lookups)
-        return rows.where(orphaned).selectExpr(*self.source.columns, "extracted_at").distinct()
+    def resolve(self, rows: DataFrame, landing: Landing) -> DataFrame:
+        """Keep the rows whose parents are known, ready for the targets."""
+        return self.stamp(self.look_up(rows, landing, "inner"))

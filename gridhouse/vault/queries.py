@@ -17,13 +17,14 @@ from gridhouse.plans.audit import AuditTable
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.inventory import table_figures
-from gridhouse.storage.warehouse import Warehouse, days_of
+from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault import business, mappings
 from gridhouse.vault.customers import CUSTOMER
 from gridhouse.vault.loader import STAGE, load_vault, sources_of
 from gridhouse.vault.mappings import ALL_MAPPINGS, LINE_END_LINK, state_link
-from gridhouse.vault.model import Hub, Link, Mapping, Target
-from gridhouse.vault.readers import LiveVault
+from gridhouse.vault.model import Mapping
+from gridhouse.vault.readers import LiveVault, StoredVault
+from gridhouse.vault.targets import Hub, Link, Target
 
 MEASUREMENT_COLUMNS = (
     "asset_type",
@@ -39,19 +40,22 @@ MEASUREMENT_COLUMNS = (
 
 
 def vault_load(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Load every extract in turn; count the rows and open versions of each of the 34 tables."""
+    """Load every extract; count the rows and open versions of each of the 34 tables."""
     columns = {
         target.name: ["end_date IS NULL AS is_open"] if target in mapping.versioned else []
         for mapping in ALL_MAPPINGS
         for target in mapping.targets
     }
-    warehouse = _load_each_extract(spark, landing_dir)
+    warehouse = _load(spark, landing_dir, *ALL_MAPPINGS)
     return table_figures(warehouse, columns, open_rows="sum(int(is_open))")
 
 
 def vault_change_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Count the rows that the load of each extract inserts, closes and updates per table."""
-    changes = AuditTable(_load_each_extract(spark, landing_dir)).table_changes(STAGE)
+    warehouse = Warehouse.in_scratch(spark)
+    for visible in Landing(spark, landing_dir).as_it_grew(tables.ALL_TABLES):
+        load_vault(visible, warehouse)
+    changes = AuditTable(warehouse).table_changes(STAGE)
     return changes.where("extracted_at IS NOT NULL").selectExpr(
         "extracted_at",
         "table_name",
@@ -69,7 +73,8 @@ def vault_new_domain_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     _, satellite, link = CUSTOMER.targets
     nations = warehouse.read(link.name).withColumnRenamed("customer_hash_key", "hash_key")
     return (
-        _with_business_key(warehouse, CUSTOMER, satellite)
+        StoredVault(warehouse)
+        .entries(CUSTOMER)
         .join(nations, "hash_key")
         .select(
             "c_custkey",
@@ -131,28 +136,26 @@ def vault_generation_load(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def vault_measurement_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per substation or line and reading, after late deliveries and corrections."""
-    warehouse = _load(spark, landing_dir, mappings.MEASUREMENT)
-    return all_kinds(warehouse, mappings.MEASUREMENT).select(*MEASUREMENT_COLUMNS, "load_date")
+    readings = _all_kinds(spark, landing_dir, mappings.MEASUREMENT)
+    return readings.select(*MEASUREMENT_COLUMNS, "load_date")
 
 
 def vault_asset_status_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One status snapshot per asset and day, after late deliveries and corrections."""
     feed = mappings.ASSET_STATUS
     satellite = feed.target_for(PLANT)
-    snapshots = all_kinds(_load(spark, landing_dir, feed), feed)
+    snapshots = _all_kinds(spark, landing_dir, feed)
     return snapshots.select("asset_type", *satellite.key, *satellite.measures, "load_date")
 
 
 def vault_occurrence_asset_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The links from incidents to the assets they touch."""
-    warehouse = _load(spark, landing_dir, mappings.OCCURRENCE_ASSET)
-    return all_kinds(warehouse, mappings.OCCURRENCE_ASSET).drop("record_source")
+    return _all_kinds(spark, landing_dir, mappings.OCCURRENCE_ASSET).drop("record_source")
 
 
 def vault_work_order_asset_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The links from work orders to the assets they touch."""
-    warehouse = _load(spark, landing_dir, mappings.WORK_ORDER_ASSET)
-    return all_kinds(warehouse, mappings.WORK_ORDER_ASSET).drop("record_source")
+    return _all_kinds(spark, landing_dir, mappings.WORK_ORDER_ASSET).drop("record_source")
 
 
 def vault_hubs(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -179,7 +182,7 @@ def vault_state_links(spark: SparkSession, landing_dir: str) -> DataFrame:
     links = stack(
         business.mark_latest(warehouse.read(state_link(kind)), ["asset_hash_key"])
         .join(_codes(warehouse, kind.hub, kind.code, "asset"), "asset_hash_key")
-        .selectExpr(f"'{kind.asset_type}' AS asset_type", "*")
+        .selectExpr(kind.label, "*")
         for kind in (PLANT, SUBSTATION)
     )
     states = _codes(warehouse, "hub_state", "state_code", "state")
@@ -210,8 +213,8 @@ def vault_line_role_links(spark: SparkSession, landing_dir: str) -> DataFrame:
 def vault_point_in_time(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Store which satellite versions held for each asset on each day that snapshots span."""
     landing = Landing(spark, landing_dir)
-    days = days_of(landing.read(tables.ASSET_STATUS), "snapshot_date")
-    rows = business.point_in_time(LiveVault(landing), days)
+    span = landing.read(tables.ASSET_STATUS).selectExpr("min(snapshot_date)", "max(snapshot_date)")
+    rows = business.point_in_time(LiveVault(landing), *span.first())
     return Warehouse.in_scratch(spark).write(business.POINT_IN_TIME, rows)
 
 
@@ -221,21 +224,6 @@ def vault_event_bridge(spark: SparkSession, landing_dir: str) -> DataFrame:
     return Warehouse.in_scratch(spark).write(business.EVENT_BRIDGE, rows)
 
 
-def all_kinds(warehouse: Warehouse, mapping: Mapping) -> DataFrame:
-    """The per-kind tables of a polymorphic step as one frame, with `asset_type`."""
-    return stack(
-        warehouse.read(target.name).selectExpr(f"'{target.kind.asset_type}' AS asset_type", "*")
-        for target in mapping.targets
-    )
-
-
-def _load_each_extract(spark: SparkSession, landing_dir: str) -> Warehouse:
-    landing, warehouse = Landing(spark, landing_dir), Warehouse.in_scratch(spark)
-    for visible in landing.as_it_grew(tables.ALL_TABLES):
-        load_vault(visible, warehouse)
-    return warehouse
-
-
 def _load(spark: SparkSession, landing_dir: str, *steps: Mapping) -> Warehouse:
     """Load as a new installation does: the backlog in one pass, then the newest extract."""
     landing, warehouse = Landing(spark, landing_dir), Warehouse.in_scratch(spark)
@@ -252,22 +240,21 @@ def _codes(warehouse: Warehouse, hub: str, code: str, role: str) -> DataFrame:
     return warehouse.read(hub).selectExpr(f"hash_key AS {role}_hash_key", f"{code} AS {role}_code")
 
 
-def _with_business_key(warehouse: Warehouse, mapping: Mapping, satellite: Target) -> DataFrame:
-    hub = warehouse.read(mapping.tables[0]).select("hash_key", mapping.business_key)
-    return hub.join(warehouse.read(satellite.name).drop(mapping.business_key), "hash_key")
+def _all_kinds(spark: SparkSession, landing_dir: str, mapping: Mapping) -> DataFrame:
+    return StoredVault(_load(spark, landing_dir, mapping)).all_kinds(mapping)
 
 
 def _current_attributes(warehouse: Warehouse, mapping: Mapping) -> DataFrame:
-    _, satellite = mapping.targets
-    return _with_business_key(warehouse, mapping, satellite).select(
-        mapping.business_key, "hash_key", *satellite.attributes, "hash_diff", "load_date"
+    entries = StoredVault(warehouse).entries(mapping)
+    return entries.select(
+        mapping.business_key, "hash_key", *mapping.satellite.attributes, "hash_diff", "load_date"
     )
 
 
 def _asset_history(spark: SparkSession, landing_dir: str, mapping: Mapping) -> DataFrame:
-    warehouse = _load(spark, landing_dir, mapping)
+    vault = StoredVault(_load(spark, landing_dir, mapping))
     return stack(
-        _with_business_key(warehouse, mapping, satellite).selectExpr(
+        vault.described(mapping, satellite.name).selectExpr(
             mapping.business_key,
             f"'{satellite.subject}' AS satellite",
             "start_date",
@@ -281,9 +268,9 @@ def _asset_history(spark: SparkSession, landing_dir: str, mapping: Mapping) -> D
 
 
 def _event_history(spark: SparkSession, landing_dir: str, mapping: Mapping) -> DataFrame:
-    (satellite,) = mapping.versioned
-    details = [*satellite.attributes, *satellite.derived]
-    return _with_business_key(_load(spark, landing_dir, mapping), mapping, satellite).select(
+    details = [*mapping.satellite.attributes, *mapping.satellite.derived]
+    versions = StoredVault(_load(spark, landing_dir, mapping)).entries(mapping)
+    return versions.select(
         mapping.business_key,
         "start_date",
         "end_date",

@@ -3,25 +3,45 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import AssetKind
+from gridhouse.assets import ALL_KINDS, LINE, AssetKind, is_one_of
 from gridhouse.functions.times import day_of
+from gridhouse.operators.history import open_versions, replay_histories
 from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.temporal import merge_timelines
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.loader import loaded_until
-from gridhouse.vault.mappings import ALL_MAPPINGS
+from gridhouse.vault.mappings import (
+    ALL_MAPPINGS,
+    ASSET_STEPS,
+    EVENT_KINDS,
+    FEEDS,
+    LINE_END_LINK,
+    LINE_ENDS,
+    EventKind,
+    state_link,
+)
 from gridhouse.vault.model import Mapping
+from gridhouse.vault.targets import EFFECTIVE_DAY, VersionedSatellite
+
+# Codes, and so hash keys, are unique only within one kind of asset.
+ASSET = ("hash_key", "asset_type")
+# What the two versioned satellites of every asset are about.
+SUBJECTS = ("attributes", "status")
+# Links are never updated, so an asset that moves from A to B and back keeps B as its latest.
+LINK_RECENCY = "struct(load_date, link_hash_key)"
 
 
 class Vault(ABC):
-    """What the second stage reads. `series_key` is the hub column by which series name assets."""
+    """What the second stage reads. Series and events name their assets by the hub column
+    `asset_key`."""
 
-    series_key: str
+    asset_key: str
 
     @property
     @abstractmethod
@@ -29,105 +49,244 @@ class Vault(ABC):
         """The newest extract that the vault reflects, where that is known."""
 
     @abstractmethod
-    def read(self, table: str) -> DataFrame:
-        """A hub, link or satellite."""
+    def entries(self, step: Mapping) -> DataFrame:
+        """The rows of a step's only satellite, with their business key."""
 
     @abstractmethod
-    def series_days(self, feed: Mapping, kinds: Sequence[AssetKind]) -> DataFrame:
-        """Values of `day` that include the first and the last day of a feed's satellites."""
+    def asset_changes(
+        self, kinds: Sequence[AssetKind], attributes: Collection[str] | None = None
+    ) -> DataFrame:
+        """The changes to assets, with all their attributes or only the given ones.
 
-    @abstractmethod
-    def _series_rows(self, feed: Mapping, kind: AssetKind) -> DataFrame:
-        """One kind's rows of a feed, with the column `series_key`."""
+        A row has `start_date`, `extracted_at`, and per subject a struct `<subject>_version` that
+        is null if the row leaves that satellite alone. It also has the columns in `ASSET`,
+        `asset_code`, `source_id`, and the asset's latest links as `<role>_hash_key`.
+        """
 
+    @abstractmethod
     def series(self, feed: Mapping, kinds: Sequence[AssetKind]) -> DataFrame:
-        """A feed's rows: `asset_type`, `series_key`, the moment, `extracted_at` and measures.
+        """A feed's rows: `asset_type`, the asset key, the moment, `extracted_at` and measures.
 
         Rows may still include repeats, outdated deliveries and unknown assets. Every fact keeps
         the latest row per grain and joins it to its assets, which removes these at no extra cost.
         """
-        satellites = {kind: feed.target_for(kind) for kind in kinds}
-        return stack(
-            self._series_rows(feed, kind).selectExpr(
-                f"'{kind.asset_type}' AS asset_type",
-                self.series_key,
-                satellite.moment,
-                "extracted_at",
-                *satellite.measures,
-            )
-            for kind, satellite in satellites.items()
-        )
+
+    @abstractmethod
+    def event_links(self, events: EventKind) -> DataFrame:
+        """Each link of an event: `event_hash_key`, `asset_type` and `asset_hash_key`."""
+
+    @abstractmethod
+    def event_rows(self, events: EventKind, kinds: Sequence[AssetKind]) -> DataFrame:
+        """Each event's business key and latest details, per `asset_type` and asset key."""
+
+    @abstractmethod
+    def days(self) -> DataFrame:
+        """Values of `day` that include the earliest and the latest date of any series or event."""
+
+    def asset_timeline(
+        self, kinds: Sequence[AssetKind], attributes: Collection[str] | None = None
+    ) -> DataFrame:
+        """One row per asset and day on which a satellite changes, with the values of both and
+        the starts of their versions as `<subject>_start`."""
+        versions = [f"{subject}_version" for subject in SUBJECTS]
+        return merge_timelines(self.asset_changes(kinds, attributes), ASSET, versions)
 
 
 class StoredVault(Vault):
-    """The vault as `load_vault` has stored it."""
+    """The vault as `load_vault` has stored it; with `periods`, only those of its series."""
 
-    series_key = "hash_key"
+    asset_key = "hash_key"
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, periods: Collection[int] | None = None) -> None:
         self._warehouse = warehouse
+        self._periods = periods
 
     @property
     def as_of(self) -> datetime | None:
         times = (loaded_until(self._warehouse, mapping) for mapping in ALL_MAPPINGS)
         return max(filter(None, times), default=None)
 
-    def read(self, table: str) -> DataFrame:
-        return self._warehouse.read(table)
+    def described(self, step: Mapping, satellite: str) -> DataFrame:
+        """The rows of one of a step's satellites, with the business key from its hub."""
+        hub = self._warehouse.read(step.hub.name).selectExpr("hash_key", step.business_key)
+        return self._warehouse.read(satellite).drop(step.business_key).join(hub, "hash_key")
+
+    def all_kinds(self, step: Mapping, kinds: Sequence[AssetKind] = ALL_KINDS) -> DataFrame:
+        """The per-kind tables of a polymorphic step as one frame, with `asset_type`."""
+        periods = self._periods if step.moment else None
+        return stack(
+            self._warehouse.read(target.name, periods).selectExpr(target.kind.label, "*")
+            for target in step.targets
+            if target.kind in kinds
+        )
+
+    def entries(self, step: Mapping) -> DataFrame:
+        return self.described(step, step.satellite.name)
 
-    def series_days(self, feed: Mapping, kinds: Sequence[AssetKind]) -> DataFrame:
-        return self.series(feed, kinds).selectExpr(f"{day_of(feed.targets[0].moment)} AS day")
+    def asset_changes(
+        self, kinds: Sequence[AssetKind], attributes: Collection[str] | None = None
+    ) -> DataFrame:
+        def of_kind(kind: AssetKind) -> DataFrame:
+            changes = stack(
+                self._warehouse.read(satellite.name).selectExpr(
+                    "hash_key", "start_date", "extracted_at", _version(satellite, kind, attributes)
+                )
+                for satellite in ASSET_STEPS[kind].versioned
+            )
+            hub = self._warehouse.read(kind.hub).selectExpr(
+                "hash_key", kind.label, f"{kind.code} AS asset_code", "source_id"
+            )
+            return changes.join(hub, "hash_key").join(self._latest_links(kind), "hash_key", "left")
+
+        return stack(map(of_kind, kinds))
 
-    def _series_rows(self, feed: Mapping, kind: AssetKind) -> DataFrame:
-        return self.read(feed.target_for(kind).name)
+    def series(self, feed: Mapping, kinds: Sequence[AssetKind]) -> DataFrame:
+        return self.all_kinds(feed, kinds)
+
+    def event_links(self, events: EventKind, kinds: Sequence[AssetKind] = ALL_KINDS) -> DataFrame:
+        return self.all_kinds(events.links, kinds).selectExpr(
+            f"{events.name}_hash_key AS event_hash_key", "asset_type", "asset_hash_key"
+        )
+
+    def event_rows(self, events: EventKind, kinds: Sequence[AssetKind]) -> DataFrame:
+        details = self.entries(events.details).where("end_date IS NULL")
+        return (
+            self.event_links(events, kinds)
+            .join(details.withColumnRenamed("hash_key", "event_hash_key"), "event_hash_key")
+            .withColumnRenamed("asset_hash_key", self.asset_key)
+        )
+
+    def days(self) -> DataFrame:
+        def outermost(table: str) -> DataFrame:
+            periods = sorted(self._warehouse.periods(table))
+            return self._warehouse.read(table, periods[:1] + periods[-1:])
+
+        dated = [(outermost(table), feed.moment) for feed in FEEDS for table in feed.tables]
+        for events in EVENT_KINDS:
+            dated.append((self._warehouse.read(events.details.satellite.name), events.moment))
+        return stack(rows.selectExpr(f"{day_of(moment)} AS day") for rows, moment in dated)
+
+    def _latest_links(self, kind: AssetKind) -> DataFrame:
+        if kind is not LINE:
+            return aggregate(
+                self._warehouse.read(state_link(kind)),
+                ["asset_hash_key AS hash_key"],
+                state_hash_key=f"max_by(state_hash_key, {LINK_RECENCY})",
+            )
+        latest = f"max_by(substation_hash_key, {LINK_RECENCY})"
+        ends = {
+            f"{end}_hash_key": f"{latest} FILTER (WHERE role_code = '{end.upper()}')"
+            for end in LINE_ENDS
+        }
+        return aggregate(self._warehouse.read(LINE_END_LINK), ["line_hash_key AS hash_key"], **ends)
 
 
 class LiveVault(Vault):
-    """The tables that loading the extracts up to `until` would store, as unevaluated frames.
+    """What loading the extracts of a landing folder would store, as unevaluated frames.
 
     It serves one-off questions and rebuilds, where writing the vault first would be wasted.
-    Series come straight from the source under their numeric ids, so they are never hashed.
+    Series and events keep the numeric ids of their assets, so they are never hashed.
     """
 
-    series_key = "source_id"
+    asset_key = "source_id"
 
-    def __init__(self, landing: Landing, until: datetime | None = None) -> None:
-        self._landing = landing if until is None else landing.until(until)
-        self._until = until
-        self._resolved: dict[str, DataFrame] = {}
+    def __init__(self, landing: Landing) -> None:
+        self._landing = landing
 
     @property
     def as_of(self) -> datetime | None:
-        return self._until
+        return self._landing.cutoff
 
-    def resolved(self, mapping: Mapping) -> DataFrame:
+    def resolved(self, step: Mapping) -> DataFrame:
         """All source rows of a step whose parents are known."""
-        if mapping.name not in self._resolved:
-            deliveries = mapping.deliveries(self._landing)
-            self._resolved[mapping.name] = mapping.resolve(deliveries, self._landing)
-        return self._resolved[mapping.name]
-
-    def read(self, table: str) -> DataFrame:
-        for mapping in ALL_MAPPINGS:
-            for target in mapping.targets:
-                if target.name == table:
-                    return target.merge(None, self.resolved(mapping)).drop("change")
-        raise KeyError(f"The vault has no table {table}")
-
-    def series_days(self, feed: Mapping, kinds: Sequence[AssetKind]) -> DataFrame:
-        day = day_of(feed.targets[0].moment)
-        spans = aggregate(
-            self.series(feed, kinds),
-            ["asset_type", "source_id AS id"],
-            first_day=f"min({day})",
-            last_day=f"max({day})",
+        return step.resolve(step.deliveries(self._landing), self._landing)
+
+    def entries(self, step: Mapping) -> DataFrame:
+        return step.satellite.carrying(step.business_key).merge(None, self.resolved(step))
+
+    def asset_changes(
+        self, kinds: Sequence[AssetKind], attributes: Collection[str] | None = None
+    ) -> DataFrame:
+        def of_kind(kind: AssetKind) -> DataFrame:
+            step = ASSET_STEPS[kind]
+            return self.resolved(step).selectExpr(
+                "hash_key",
+                kind.label,
+                "extracted_at",
+                f"{EFFECTIVE_DAY} AS start_date",
+                *(_version(one, kind, attributes, EFFECTIVE_DAY) for one in step.versioned),
+                *(f"{one.fingerprint} AS {one.subject}_diff" for one in step.versioned),
+                f"{kind.code} AS asset_code",
+                f"{kind.records.id_column} AS source_id",
+                *(f"{lookup.role}_hash_key" for lookup in step.lookups),
+            )
+
+        deliveries = stack(map(of_kind, kinds))
+        links = [column for column in deliveries.columns if column.endswith("_hash_key")]
+        histories = {f"{subject}_version": f"{subject}_diff" for subject in SUBJECTS}
+        return replay_histories(deliveries, ASSET, histories, ["asset_code", "source_id", *links])
+
+    def series(self, feed: Mapping, kinds: Sequence[AssetKind]) -> DataFrame:
+        measured_by: dict[str, list[AssetKind]] = {}
+        for kind in kinds:
+            for measure in feed.target_for(kind).measures:
+                measured_by.setdefault(measure, []).append(kind)
+        return (
+            feed.deliveries(self._landing)
+            .where(is_one_of(kinds))
+            .selectExpr(
+                "asset_type",
+                f"asset_id AS {self.asset_key}",
+                feed.moment,
+                "extracted_at",
+                *(f"if({is_one_of(by)}, {name}, NULL) AS {name}" for name, by in measured_by.items()),
+            )
+        )
+
+    def event_links(self, events: EventKind) -> DataFrame:
+        ends = [f"{events.name}_hash_key AS event_hash_key", "asset_type", "asset_hash_key"]
+        return self.resolved(events.links).selectExpr(*ends).distinct()
+
+    def event_rows(self, events: EventKind, kinds: Sequence[AssetKind]) -> DataFrame:
+        step = events.details
+        event_id = step.hub.records.id_column
+        satellite = step.satellite.carrying(event_id, step.business_key)
+        details = open_versions(satellite.offered(self.resolved(step)), "hash_key")
+        return (
+            events.links.deliveries(self._landing)
+            .where(is_one_of(kinds))
+            .selectExpr(event_id, "asset_type", f"asset_id AS {self.asset_key}")
+            .distinct()
+            .join(details.drop("hash_key"), event_id)
         )
-        known = spans.join(self._landing.known_assets(kinds), ["asset_type", "id"], "left_semi")
-        return known.selectExpr("explode(array(first_day, last_day)) AS day")
-
-    def _series_rows(self, feed: Mapping, kind: AssetKind) -> DataFrame:
-        rows = feed.deliveries(self._landing)
-        if feed.target_for(kind).kind is None:
-            return rows.withColumnRenamed(kind.records.id_column, self.series_key)
-        of_kind = rows.where(f"asset_type = '{kind.asset_type}'")
-        return of_kind.withColumnRenamed("asset_id", self.series_key)
+
+    def days(self) -> DataFrame:
+        readings = stack(
+            feed.deliveries(self._landing).selectExpr(
+                "asset_type", "asset_id AS id", f"{day_of(feed.moment)} AS day"
+            )
+            for feed in FEEDS
+        )
+        spans = aggregate(readings, ["asset_type", "id"], ends="array(min(day), max(day))")
+        known = spans.join(self._landing.known_assets(ALL_KINDS), ["asset_type", "id"], "left_semi")
+        events = (
+            self.entries(one.details).selectExpr(f"{day_of(one.moment)} AS day")
+            for one in EVENT_KINDS
+        )
+        return stack([known.selectExpr("explode(ends) AS day"), *events])
+
+
+def _version(
+    satellite: VersionedSatellite,
+    kind: AssetKind,
+    attributes: Collection[str] | None,
+    start: str = "start_date",
+) -> str:
+    """SQL for the column `<subject>_version` of `Vault.asset_changes`."""
+    values = [
+        name
+        for name in satellite.attributes
+        if name != kind.code and (attributes is None or name in attributes)
+    ]
+    fields = ", ".join([f"{start} AS {satellite.subject}_start", *values])
+    return f"struct({fields}) AS {satellite.subject}_version"
