@@ -1,3 +1,4 @@
+-- What galaxy.queries.dim_date returns.
 -- uses: vault_generation_load, vault_measurement_load, vault_asset_status_load
 -- uses: vault_occurrence_load, vault_work_order_load
 WITH covered (d) AS (

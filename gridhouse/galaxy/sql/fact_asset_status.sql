@@ -1,3 +1,4 @@
+-- What galaxy.queries.fact_asset_status returns.
 -- uses: status_days
 SELECT strftime(snapshot_date, '%Y%m%d')::INT AS sk_date, asset_type, asset_code, version_start,
     state_code, if(in_operation_flag, 'Y', 'N') AS in_operation_flag, availability_pct,

@@ -1,3 +1,4 @@
+-- What galaxy.queries.fact_energy_generation returns.
 -- uses: generation_minutes
 SELECT strftime(day, '%Y%m%d')::INT AS sk_date,
     date_diff('minute', day, minute)::INT AS sk_time_of_day, plant_code, version_start, state_code,

@@ -1,3 +1,4 @@
+-- What galaxy.queries.fact_grid_occurrence returns.
 -- uses: vault_occurrence_load, event_links, asset_versions
 WITH tickets AS (
     SELECT *, epoch_us(end_datetime) - epoch_us(start_datetime) AS microseconds,

@@ -1,3 +1,4 @@
+-- What galaxy.queries.fact_maintenance returns.
 -- uses: vault_work_order_load, event_links, asset_versions
 WITH orders AS (
     SELECT * FROM vault_work_order_load

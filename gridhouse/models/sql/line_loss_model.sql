@@ -1,3 +1,4 @@
+-- What models.queries.line_loss_model returns.
 -- uses: current_measurements
 SELECT asset_id AS line_id, count(*) AS readings,
     regr_intercept(losses_mw, power_flow_mw ** 2) AS fixed_loss_mw,

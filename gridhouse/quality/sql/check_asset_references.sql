@@ -1,3 +1,4 @@
+-- What quality.queries.check_asset_references returns.
 -- uses: known_assets
 WITH mentions AS (
     SELECT 'measurement' AS table_name, asset_type, asset_id, reading_timestamp::TEXT AS record,

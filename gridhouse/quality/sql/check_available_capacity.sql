@@ -1,3 +1,4 @@
+-- What quality.queries.check_available_capacity returns.
 -- uses: current_generation_readings
 WITH rated AS (
     SELECT plant_id, reading_timestamp, available_capacity_mw,

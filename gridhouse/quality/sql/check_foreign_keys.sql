@@ -1,3 +1,4 @@
+-- What quality.queries.check_foreign_keys returns.
 -- uses: current_generation_readings
 WITH uses (reference, parent, id) AS (
     SELECT 'plant.state_id', 'state', arg_max(state_id, extracted_at) FROM plant GROUP BY plant_id

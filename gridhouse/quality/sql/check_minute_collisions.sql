@@ -1,3 +1,4 @@
+-- What quality.queries.check_minute_collisions returns.
 -- uses: meter_readings
 SELECT feed, asset_type, asset_id, date_trunc('minute', reading_timestamp) AS minute_start,
     count(*) AS readings, min(reading_timestamp) AS first_timestamp,

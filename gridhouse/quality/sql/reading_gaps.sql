@@ -1,3 +1,4 @@
+-- What quality.queries.reading_gaps returns.
 -- uses: meter_readings
 SELECT feed, asset_type, asset_id,
     date_trunc('minute', reading_timestamp) + INTERVAL 1 MINUTE AS gap_start,

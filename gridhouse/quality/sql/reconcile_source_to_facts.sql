@@ -1,3 +1,4 @@
+-- What quality.queries.reconcile_source_to_facts returns.
 -- uses: known_assets, version_periods
 WITH deliveries (feed, asset_type, asset_id, moment, extracted_at) AS (
     SELECT 'generation_reading', 'plant', plant_id, reading_timestamp, extracted_at

@@ -1,3 +1,4 @@
+-- What reports.queries.area_peak_load returns.
 -- uses: telemetry_minutes
 SELECT control_area, day, sum(system_load_mw)::DECIMAL(20, 2) AS peak_load_mw,
     sk_time_of_day AS peak_time_of_day, count(*) AS substations_at_peak,

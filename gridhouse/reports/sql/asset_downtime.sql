@@ -1,3 +1,4 @@
+-- What reports.queries.asset_downtime returns.
 WITH outages AS (
     SELECT * FROM grid_occurrence
     QUALIFY row_number() OVER (PARTITION BY occurrence_id ORDER BY extracted_at DESC) = 1

@@ -1,3 +1,4 @@
+-- What reports.queries.assets_as_of_date returns.
 -- uses: asset_versions
 SELECT asset_type, asset_code,
     past.version_start AS start_then, past.status AS status_then, past.rating AS rating_then,

@@ -1,3 +1,4 @@
+-- What reports.queries.assets_in_operation returns.
 -- uses: status_days
 SELECT snapshot_date AS day, asset_type, count(*) AS assets,
     count(*) FILTER (in_operation_flag) AS in_operation,

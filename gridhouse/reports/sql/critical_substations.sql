@@ -1,3 +1,4 @@
+-- What reports.queries.critical_substations returns.
 -- uses: typed_occurrences, fact_maintenance, fact_asset_status
 WITH mentions AS (
     SELECT 'substation' AS asset_type, substation_code AS asset_code FROM substation_versions

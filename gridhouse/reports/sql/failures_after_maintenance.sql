@@ -1,3 +1,4 @@
+-- What reports.queries.failures_after_maintenance returns.
 -- uses: typed_occurrences, typed_maintenance
 SELECT ticket_number, f.asset_type, f.asset_code, f.day AS failure_date, order_number,
     m.category AS maintenance_category, (f.day - m.day)::INT AS days_since

@@ -1,3 +1,4 @@
+-- What reports.queries.frequency_compliance returns.
 -- uses: telemetry_minutes
 SELECT day,
     ['Day Shift', 'Evening', 'Night'][(hour(minute) + 18) % 24 // 8 + 1] AS shift,

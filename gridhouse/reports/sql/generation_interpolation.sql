@@ -1,3 +1,4 @@
+-- What reports.queries.generation_interpolation returns.
 -- uses: generation_minutes
 WITH pairs AS (
     SELECT plant_code, minute, generation_output_mw AS output,

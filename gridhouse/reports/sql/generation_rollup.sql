@@ -1,3 +1,4 @@
+-- What reports.queries.generation_rollup returns.
 -- uses: generation_minutes
 SELECT state_code, grain, period, count(*) AS minutes, count(DISTINCT plant_code) AS plants,
     sum(generation_output_mw)::DOUBLE / 60 AS energy_mwh,

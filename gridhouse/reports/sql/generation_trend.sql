@@ -1,3 +1,4 @@
+-- What reports.queries.generation_trend returns.
 -- uses: generation_minutes
 WITH daily AS (
     SELECT day, plant_type, sum(generation_output_mw) AS output FROM generation_minutes GROUP BY ALL

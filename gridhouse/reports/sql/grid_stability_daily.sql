@@ -1,3 +1,4 @@
+-- What reports.queries.grid_stability_daily returns.
 -- uses: telemetry_minutes
 SELECT day, count(*) AS readings,
     avg(frequency_hz) FILTER (frequency_hz BETWEEN 45 AND 65) AS mean_frequency_hz,

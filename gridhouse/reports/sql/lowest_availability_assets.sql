@@ -1,3 +1,4 @@
+-- What reports.queries.lowest_availability_assets returns.
 -- uses: fact_asset_status
 SELECT asset_type,
     row_number() OVER (

@@ -1,3 +1,4 @@
+-- What reports.queries.occurrence_telemetry returns.
 -- uses: typed_occurrences, telemetry_minutes
 SELECT ticket_number, o.asset_type, o.asset_code, count(minute) AS readings,
     min(frequency_hz) AS min_frequency_hz, max(frequency_hz) AS max_frequency_hz,

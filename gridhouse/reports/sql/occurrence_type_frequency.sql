@@ -1,3 +1,4 @@
+-- What reports.queries.occurrence_type_frequency returns.
 -- uses: fact_grid_occurrence, vault_type_lists_load
 SELECT type_code, category, subtype, type_level AS severity_level,
     count(DISTINCT ticket_number) AS tickets, count(ticket_number) AS asset_rows,

@@ -1,3 +1,4 @@
+-- What reports.queries.outage_duration returns.
 -- uses: typed_occurrences
 WITH outages AS (
     SELECT DISTINCT ticket_number, type_level,

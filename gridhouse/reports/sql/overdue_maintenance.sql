@@ -1,3 +1,4 @@
+-- What reports.queries.overdue_maintenance returns.
 -- uses: typed_maintenance
 WITH orders AS (
     SELECT *, actual_duration_hours IS NOT NULL AND planned_duration_hours > 0 AS comparable

@@ -1,3 +1,4 @@
+-- What reports.queries.plant_energy returns.
 -- uses: fact_energy_generation
 SELECT plant_code, sk_date // 100 AS year_month, count(*) AS minutes,
     sum(generation_output_mw)::DOUBLE / 60 AS energy_mwh,

@@ -1,3 +1,4 @@
+-- What reports.queries.plant_generation_ranking returns.
 -- uses: fact_energy_generation
 WITH totals AS (
     SELECT plant_code, sum(generation_output_mw) AS output FROM fact_energy_generation GROUP BY ALL

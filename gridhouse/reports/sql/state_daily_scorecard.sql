@@ -1,15 +1,8 @@
--- uses: fact_energy_generation, fact_energy_transmission, fact_power_system_monitoring
--- uses: fact_grid_occurrence, fact_maintenance, fact_asset_status
-SELECT state_code, sk_date, sum(generation_output_mw)::DOUBLE / 60 AS generation_mwh,
+-- Generation, losses, load, tickets, work orders and availability per state and day.
+-- uses: placed_fact_rows
+SELECT state_code, sk_date,
+    sum(generation_output_mw)::DOUBLE / 60 AS generation_mwh,
     sum(losses_mw)::DOUBLE / 60 AS losses_mwh, sum(system_load_mw)::DOUBLE / 60 AS load_mwh,
     count(DISTINCT ticket_number) AS tickets, count(DISTINCT order_number) AS work_orders,
     avg(availability_pct) AS mean_availability_pct
-FROM (
-    SELECT * FROM fact_energy_generation
-    UNION ALL BY NAME SELECT * FROM fact_energy_transmission
-    UNION ALL BY NAME SELECT * FROM fact_power_system_monitoring
-    UNION ALL BY NAME SELECT * FROM fact_grid_occurrence
-    UNION ALL BY NAME SELECT * FROM fact_maintenance
-    UNION ALL BY NAME SELECT * FROM fact_asset_status
-)
-WHERE state_code IS NOT NULL GROUP BY ALL
+FROM placed_fact_rows GROUP BY ALL

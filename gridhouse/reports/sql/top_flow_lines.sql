@@ -1,3 +1,4 @@
+-- What reports.queries.top_flow_lines returns.
 -- uses: telemetry_minutes
 WITH flows AS (
     SELECT asset_code AS line_code, max(power_flow_mw) AS peak_flow_mw,

@@ -1,3 +1,4 @@
+-- What reports.queries.transmission_bottlenecks returns.
 -- uses: fact_energy_transmission
 WITH totals AS (
     SELECT line_code, count(*) AS minutes, (sum(power_flow_mw) * 100)::BIGINT AS flow,

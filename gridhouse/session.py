@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load compiles several hundred small plans; the default cache of 100 would keep none of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,11 +7,17 @@ their own names. A file may build on others by naming them in a line `-- uses: a
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def names() -> list[str]:
+    """The names of all specifications."""
+    return sorted(_files())
+
+
 def specification(name: str) -> str:
     """The self-contained SQL statement of the given name."""
     return with_prerequisites(_text(name))
@@ -34,7 +40,10 @@ def with_prerequisites(sql: str) -> str:
     return "WITH " + ",\n".join(definitions.values()) + f"\nSELECT * FROM (\n{sql})"
 
 
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def _text(name: str) -> str:
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise KeyError(f"There is no specification {name}")
+    return _files()[name].read_text(encoding="utf-8")

@@ -1,3 +1,4 @@
+-- What streaming.queries.stream_frequency_excursions returns.
 WITH alerts AS (
     SELECT asset_type, asset_id, reading_timestamp AS moment,
         min(frequency_hz) AS lowest, max(frequency_hz) AS highest,

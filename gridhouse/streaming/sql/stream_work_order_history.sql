@@ -1,3 +1,4 @@
+-- What streaming.queries.stream_work_order_history returns.
 WITH RECURSIVE changes AS (
     SELECT DISTINCT order_number, extracted_at, last_updated::DATE AS start_date,
         struct_pack(

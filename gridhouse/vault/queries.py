@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.assets import LINE, PLANT, SUBSTATION
 from gridhouse.functions.hashing import hash_key
+from gridhouse.functions.literals import one_of
 from gridhouse.operators.relational import stack
 from gridhouse.plans.audit import AuditTable
 from gridhouse.sources import tables
@@ -41,13 +42,14 @@ MEASUREMENT_COLUMNS = (
 
 def vault_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load every extract; count the rows and open versions of each of the 34 tables."""
+    versioned = [satellite.name for mapping in ALL_MAPPINGS for satellite in mapping.versioned]
     columns = {
-        target.name: ["end_date IS NULL AS is_open"] if target in mapping.versioned else []
+        table: ["end_date IS NULL AS is_open"] if table in versioned else []
         for mapping in ALL_MAPPINGS
-        for target in mapping.targets
+        for table in mapping.tables
     }
-    warehouse = _load(spark, landing_dir, *ALL_MAPPINGS)
-    return table_figures(warehouse, columns, open_rows="sum(int(is_open))")
+    open_rows = f"if({one_of('table_name', versioned)}, count_if(is_open), NULL)"
+    return table_figures(_load(spark, landing_dir, *ALL_MAPPINGS), columns, open_rows=open_rows)
 
 
 def vault_change_counts(spark: SparkSession, landing_dir: str) -> DataFrame:

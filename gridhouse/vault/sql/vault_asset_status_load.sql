@@ -1,3 +1,4 @@
+-- What vault.queries.vault_asset_status_load returns.
 -- uses: known_assets
 WITH changes AS (
     SELECT *, [availability_pct, in_operation_flag::INT] AS measures

@@ -1,3 +1,4 @@
+-- What vault.queries.vault_event_bridge returns.
 -- uses: event_links, line_ends, vault_state_links
 SELECT event_type, sha256(event_code) AS event_hash_key, l.asset_type,
     sha256(l.asset_code) AS asset_hash_key, sha256(origin_code) AS origin_hash_key,

@@ -1,3 +1,4 @@
+-- What vault.queries.vault_generation_load returns.
 -- uses: known_assets
 WITH changes AS (
     SELECT *, [generation_output_mw, available_capacity_mw] AS measures

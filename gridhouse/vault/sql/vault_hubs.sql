@@ -1,3 +1,4 @@
+-- What vault.queries.vault_hubs returns.
 -- uses: loadable_plants, loadable_substations, loadable_lines
 -- uses: loadable_occurrences, loadable_work_orders
 SELECT hub, business_key, sha256(business_key) AS hash_key, min(extracted_at) AS load_date,

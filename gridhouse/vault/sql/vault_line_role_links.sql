@@ -1,3 +1,4 @@
+-- What vault.queries.vault_line_role_links returns.
 -- uses: loadable_lines
 SELECT line_code, role_code, substation_code,
     sha256(sha256(line_code) || sha256(substation_code) || role_code) AS link_hash_key,

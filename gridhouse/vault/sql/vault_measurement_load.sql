@@ -1,3 +1,4 @@
+-- What vault.queries.vault_measurement_load returns.
 -- uses: known_assets
 WITH kept AS (
     SELECT * EXCLUDE (system_load_mw, reliability_index)

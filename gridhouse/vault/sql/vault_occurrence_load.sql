@@ -1,3 +1,4 @@
+-- What vault.queries.vault_occurrence_load returns.
 -- uses: satellite_versions
 SELECT ticket_number, start_date, end_date, hash_key, sha256(type_code) AS type_hash_key, hash_diff,
     start_datetime, end_datetime, resolved_flag, affected_load_mw, customers_affected,

@@ -1,3 +1,4 @@
+-- What vault.queries.vault_point_in_time returns.
 -- uses: satellite_versions
 WITH asset_days AS (
     SELECT asset_type, asset_code,

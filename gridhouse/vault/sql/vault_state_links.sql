@@ -1,3 +1,4 @@
+-- What vault.queries.vault_state_links returns.
 -- uses: loadable_plants, loadable_substations
 SELECT asset_type, asset_code, state_code,
     sha256(sha256(asset_code) || sha256(state_code)) AS link_hash_key,

@@ -1,3 +1,4 @@
+-- What vault.queries.vault_state_load returns.
 WITH changes AS (
     SELECT state_code, sha256(state_code) AS hash_key, state_name, control_area,
         sha256(state_name || '|' || ifnull(control_area, '∅')) AS hash_diff,

@@ -1,3 +1,4 @@
+-- What vault.queries.vault_substation_load returns.
 -- uses: satellite_versions
 WITH versions AS (
     SELECT * FROM satellite_versions v

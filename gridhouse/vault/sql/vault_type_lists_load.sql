@@ -1,3 +1,4 @@
+-- What vault.queries.vault_type_lists_load returns.
 WITH changes AS (
     SELECT list_name, type_code, sha256(type_code) AS hash_key, category, subtype, type_level,
         sha256(category || '|' || ifnull(subtype, '∅') || '|' || type_level) AS hash_diff,

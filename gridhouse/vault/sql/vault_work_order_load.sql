@@ -1,3 +1,4 @@
+-- What vault.queries.vault_work_order_load returns.
 -- uses: satellite_versions
 SELECT order_number, start_date, end_date, hash_key, sha256(type_code) AS type_hash_key, hash_diff,
     scheduled_date, planned_duration_hours, actual_duration_hours, cost, overdue_flag,

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+import shutil
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.sources.declarations import SourceTable
 from gridhouse.specifications import specification
+from gridhouse.storage.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -27,6 +32,16 @@ _ARROW_TYPES = {
 }
 
 
+def day(number: int) -> date:
+    """A day in January 2026."""
+    return date(2026, 1, number)
+
+
+def noon(number: int) -> datetime:
+    """Noon of a day in January 2026."""
+    return datetime(2026, 1, number, 12)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a flat Spark schema."""
     columns = re.findall(r"(\w+) (\w+)(?:\((\d+),(\d+)\))?", ddl)
@@ -53,6 +68,11 @@ def land(
     return path
 
 
+def copy_of(warehouse: Warehouse, folder: Path) -> Warehouse:
+    """A copy of a shared warehouse, for a test that changes it."""
+    return Warehouse(warehouse.spark, str(shutil.copytree(warehouse.root.path, folder / "copy")))
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """A DataFrame's rows, or some of its columns, as tuples in a fixed order."""
     table = (rows.selectExpr(*columns) if columns else rows).toArrow()
@@ -83,16 +103,54 @@ def _same(found: object, wanted: object) -> bool:
     return found == wanted
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if the DataFrame has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def computed_ahead(
+    request: pytest.FixtureRequest, compute: Callable[..., object]
+) -> Iterator[dict[str, Future]]:
+    """Start `compute` with the parameters of every selected test that uses the calling fixture.
+
+    Small Spark jobs leave most cores idle, so several run at once. Yields a future per test name.
+    """
+    tests = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {test.name: pool.submit(compute, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 class PlainSql:
     """A landing folder in DuckDB, optionally only up to some extract."""
 
     def __init__(self, landing_dir: str | Path, until: datetime | None = None) -> None:
         self._database = duckdb.connect()
         for path in Path(landing_dir).glob("*.parquet"):
-            rows = self._database.read_parquet(str(path / "*.parquet" if path.is_dir() else path))
-            if until and "extracted_at" in rows.columns:
-                rows = rows.filter(f"extracted_at <= '{until}'")
-            rows.create_view(path.stem)
+            rows = f"SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'"
+            if until and "extracted_at" in self._database.sql(rows).columns:
+                rows += f" WHERE extracted_at <= '{until}'"
+            self._database.execute(f"CREATE VIEW {path.stem} AS {rows}")
 
     def rows(self, sql: str) -> list[tuple]:
         """The result of a statement."""
