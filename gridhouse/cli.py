@@ -77,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = args.run(build_session(), args)
+        result = args.run(SparkSession.getActiveSession() or build_session(), args)
         if result is not None and args.output:
             result.write.parquet(args.output)
         elif result is not None:
@@ -154,7 +154,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the latest run of every step."""
     latest = AuditTable(_warehouse(spark, args)).latest_runs()
-    return latest.drop("changes", "source", "targets").orderBy("run_no", "step_order")
+    return latest.drop("changes", "source", "targets").orderBy("ended_at")
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

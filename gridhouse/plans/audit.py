@@ -51,9 +51,9 @@ class AuditTable:
         self._spark = warehouse.spark
         self._folder = warehouse.root.child("load_audit")
 
-    def last_run_no(self) -> int:
-        """The number of the latest run of either stage; 0 before the first."""
-        return max(map(int, self._folder.names()), default=0)
+    def last_run_no(self, stage: str) -> int:
+        """The number of a stage's latest run; 0 before the first."""
+        return max(map(int, self._folder.child(stage).names()), default=0)
 
     def append(self, row: AuditRow) -> None:
         """Add a row, creating the table if it is missing."""
@@ -65,13 +65,13 @@ class AuditTable:
             "error_message": row.error_message[:LONGEST_ERROR_MESSAGE] if failed else None,
             "changes": [{"table_name": name, **counts} for name, counts in row.changes.items()],
         }
-        self._folder.child(f"{row.run_no:09d}").create(
+        self._folder.child(f"{row.stage}/{row.run_no:09d}").create(
             f"{row.step_order:06d}.json", json.dumps(record, default=datetime.isoformat)
         )
 
     def read(self) -> DataFrame:
         """All rows."""
-        paths = [self._folder.path] if self.last_run_no() else []
+        paths = [self._folder.path] if self._folder.names() else []
         return self._spark.read.schema(_SCHEMA).json(paths, recursiveFileLookup=True)
 
     def latest_runs(self) -> DataFrame:

@@ -18,6 +18,7 @@ from gridhouse.sources.landing import Landing
 from gridhouse.sources.tables import ALL_TABLES
 from gridhouse.storage.inventory import table_figures
 from gridhouse.storage.warehouse import Warehouse
+from gridhouse.vault import loader as vault_loader
 from gridhouse.vault.loader import load_vault
 
 
@@ -52,7 +53,7 @@ def load_restart_after_failure(spark: SparkSession, landing_dir: str) -> DataFra
     if backlog:
         load_vault(backlog[-1], warehouse)
     audit = AuditTable(warehouse)
-    earlier_runs = audit.last_run_no()
+    earlier_runs = audit.last_run_no(vault_loader.STAGE)
     interrupt(warehouse, partial(load_vault, landing), "sat_line_measurement")
     load_vault(landing, warehouse)
     load_vault(landing, warehouse)

@@ -105,7 +105,7 @@ def run_steps(
     """
     validate(steps)
     audit = AuditTable(warehouse)
-    run_no = audit.last_run_no() + 1
+    run_no = audit.last_run_no(stage) + 1
     remaining = sorted(steps, key=lambda step: step.order)
     work: dict[str, Future[Prepared]] = {}
     started_at: dict[str, datetime] = {}

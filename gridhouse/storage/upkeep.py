@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridhouse.storage.warehouse import Warehouse
+from gridhouse.storage.warehouse import PERIOD_COLUMNS, Warehouse
 
 MOST_FOLDERS = 8
 
@@ -23,7 +23,7 @@ def compact(warehouse: Warehouse, table: str, most_folders: int = MOST_FOLDERS)
         }
     if len(warehouse.folders(table, periods)) <= most_folders:
         return False
-    splits = [name for name in entry.columns if entry.dated_by and name.startswith("year_month")]
+    splits = [name for name in PERIOD_COLUMNS if name in entry.columns]
     rows = warehouse.read(table, periods).hint("rebalance", *splits)
     warehouse.publish([warehouse.stage(table, rows, dated_by=entry.dated_by, periods=periods)])
     return True

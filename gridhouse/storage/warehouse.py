@@ -27,6 +27,8 @@ from gridhouse.storage.folder import Folder
 from gridhouse.storage.manifest import Manifest, Marks, Staged, StorageError, TableEntry
 from gridhouse.storage.scratch import scratch_path
 
+PERIOD_COLUMNS = ("year_month", "year_month_day")
+
 _PUBLISHING = threading.RLock()
 
 
@@ -175,10 +177,8 @@ class Warehouse:
         return {table: self.read(table) for table in tables}
 
     def _splits(self, dated_by: str) -> dict[str, str]:
-        splits = {"year_month": month_key(day_of(dated_by))}
-        if self._manifest.daily:
-            splits["year_month_day"] = date_key(day_of(dated_by))
-        return splits
+        keys = [month_key, date_key] if self._manifest.daily else [month_key]
+        return {column: key(day_of(dated_by)) for column, key in zip(PERIOD_COLUMNS, keys)}
 
     def _scan(self, table: str, columns: Mapping[str, str], folders: Collection[str]) -> DataFrame:
         if not folders:

@@ -1,4 +1,7 @@
-"""Trial runs of the streams: each takes in a landing folder and returns what it has stored."""
+"""Single runs of the streams: each takes in what has landed and returns the tables it keeps.
+
+They resume in the given `warehouse`, or else start afresh in a scratch one.
+"""
 
 from __future__ import annotations
 
@@ -7,47 +10,52 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.assets import ALL_KINDS, PLANT
-from gridhouse.functions.hashing import hash_key
 from gridhouse.galaxy.facts import GENERATION
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.galaxy.readers import StoredGalaxy
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.warehouse import Warehouse
+from gridhouse.storage.warehouse import PERIOD_COLUMNS, Warehouse
 from gridhouse.streaming import ingest, monitors
 from gridhouse.streaming.sink import StreamJob
 from gridhouse.vault import mappings
+from gridhouse.vault.model import AssetLookup
 from gridhouse.vault.queries import MEASUREMENT_COLUMNS
 from gridhouse.vault.readers import LiveVault, StoredVault
 
 
-def stream_measurement_vault(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stream_measurement_vault(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream telemetry into the two measurement satellites."""
-    warehouse = _run(ingest.measurement_vault, spark, landing_dir)
-    return StoredVault(warehouse).all_kinds(mappings.MEASUREMENT).select(*MEASUREMENT_COLUMNS)
+    vault = StoredVault(_drain(ingest.measurement_vault, spark, landing_dir, warehouse))
+    return vault.all_kinds(mappings.MEASUREMENT).select(*MEASUREMENT_COLUMNS)
 
 
-def stream_generation_fact(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stream_generation_fact(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the plant dimension, then stream readings into the generation fact."""
-    landing, warehouse = Landing(spark, landing_dir), Warehouse.in_scratch(spark)
-    load_galaxy(warehouse, LiveVault(landing), only=[PLANT.dimension])
-    ingest.generation_fact(landing, warehouse).drain()
-    return GENERATION.readable_form(StoredGalaxy(warehouse).fact(GENERATION))
+    warehouse = warehouse or Warehouse.in_scratch(spark)
+    load_galaxy(warehouse, LiveVault(Landing(spark, landing_dir)), only=[PLANT.dimension])
+    galaxy = StoredGalaxy(_drain(ingest.generation_fact, spark, landing_dir, warehouse))
+    return GENERATION.readable_form(galaxy.fact(GENERATION))
 
 
-def stream_work_order_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stream_work_order_history(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream work order changes into dated versions."""
-    history = _run(ingest.work_order_history, spark, landing_dir).read(ingest.WORK_ORDER_HISTORY)
+    warehouse = _drain(ingest.work_order_history, spark, landing_dir, warehouse)
+    history = warehouse.read(ingest.WORK_ORDER_HISTORY)
     return history.select("order_number", "start_date", "end_date", *ingest.WORK_ORDER_DETAILS)
 
 
-def stream_occurrence_links(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stream_occurrence_links(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream tickets and their assets into the three link tables."""
-    warehouse = _run(ingest.occurrence_links, spark, landing_dir)
-    assets = (
-        Landing(spark, landing_dir)
-        .known_assets(ALL_KINDS)
-        .selectExpr("asset_type", "code AS asset_code", f"{hash_key('code')} AS asset_hash_key")
-    )
+    warehouse = _drain(ingest.occurrence_links, spark, landing_dir, warehouse)
+    assets = AssetLookup(ALL_KINDS).parents(Landing(spark, landing_dir))
     return (
         StoredVault(warehouse)
         .all_kinds(mappings.OCCURRENCE_ASSET)
@@ -57,21 +65,28 @@ def stream_occurrence_links(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def stream_hourly_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stream_hourly_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream load readings and their corrections into hourly figures per substation."""
-    warehouse = _run(monitors.hourly_load, spark, landing_dir)
-    return warehouse.read(monitors.HOURLY_LOAD).drop("year_month")
+    warehouse = _drain(monitors.hourly_load, spark, landing_dir, warehouse)
+    return warehouse.read(monitors.HOURLY_LOAD).drop(*PERIOD_COLUMNS)
 
 
-def stream_frequency_excursions(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stream_frequency_excursions(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream out-of-limit frequency readings into alert episodes per monitoring point."""
-    warehouse = _run(monitors.frequency_excursions, spark, landing_dir)
-    return warehouse.read(monitors.FREQUENCY_EPISODES).drop("year_month")
+    warehouse = _drain(monitors.frequency_excursions, spark, landing_dir, warehouse)
+    return warehouse.read(monitors.FREQUENCY_EPISODES).drop(*PERIOD_COLUMNS)
 
 
-def _run(
-    job: Callable[[Landing, Warehouse], StreamJob], spark: SparkSession, landing_dir: str
+def _drain(
+    job: Callable[[Landing, Warehouse], StreamJob],
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse: Warehouse | None,
 ) -> Warehouse:
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = warehouse or Warehouse.in_scratch(spark)
     job(Landing(spark, landing_dir), warehouse).drain()
     return warehouse

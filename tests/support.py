@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.sources.declarations import SourceTable
+from gridhouse.sources.tables import ALL_TABLES
 from gridhouse.specifications import specification
 from gridhouse.storage.warehouse import Warehouse
 
@@ -59,7 +60,7 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence[object]]) -> Da
 
 
 def land(
-    folder: Path, table: SourceTable, rows: Iterable[Mapping[str, object]], part: str = "0"
+    folder: Path, table: SourceTable, rows: Iterable[Mapping[str, object]], part: int = 0
 ) -> Path:
     """Add a file of rows to a landed table; columns that a row lacks are null."""
     path = folder / f"{table.name}.parquet" / f"part-{part}.parquet"
@@ -68,6 +69,13 @@ def land(
     return path
 
 
+def land_nothing(folder: Path) -> Path:
+    """Make a landing folder in which all tables are empty."""
+    for table in ALL_TABLES:
+        land(folder, table, [])
+    return folder
+
+
 def copy_of(warehouse: Warehouse, folder: Path) -> Warehouse:
     """A copy of a shared warehouse, for a test that changes it."""
     return Warehouse(warehouse.spark, str(shutil.copytree(warehouse.root.path, folder / "copy")))
