@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gridhouse.operators.intervals import BLOCK_BITS, aggregate_ranges
+from gridhouse.operators.joins import splittable_join
 from gridhouse.operators.ordering import with_earlier
 from gridhouse.operators.relational import aggregate, first_per_key, stack
 from gridhouse.storage.scratch import materialize, materialize_counting
@@ -112,10 +113,10 @@ def bridges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     enclosed = aggregate_ranges(
         subtrees, reach, ["root"], {"lowest": "min", "highest": "max"}, levels=levels
     ).where("lowest IS NULL OR (lowest >= low AND highest <= high)")
-    sizes = aggregate(forest.members, ["root AS sized_root"], members="count(*)")
+    cuts = enclosed.selectExpr("edge", "root", "child", "(high - low + 1) DIV 2 AS below")
+    sizes = aggregate(forest.members, ["root"], members="count(*)")
     return (
-        enclosed.selectExpr("edge", "root AS sized_root", "child", "(high - low + 1) DIV 2 AS below")
-        .join(sizes, "sized_root")
+        splittable_join(cuts, sizes, ["root"])
         .join(marked, "edge")
         .selectExpr(
             "edge",

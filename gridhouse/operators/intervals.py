@@ -65,20 +65,24 @@ def aggregate_ranges(
     a range is tiled with the largest blocks that fit: at most 30 of each size but the last.
     """
     combined = {name: f"{function}({name})" for name, function in measures.items()}
-    blocks = points.selectExpr(*key, "0 AS level", "position AS block", *measures)
+
+    def coarsened(finer: DataFrame, first: int, last: int) -> DataFrame:
+        targets = finer.selectExpr("*", f"explode(sequence({first}, {last})) AS target")
+        block = f"shiftright(block, (target - level) * {BLOCK_BITS}) AS block"
+        return aggregate(targets, [*key, "target AS level", block], **combined)
+
+    # Only the first level is made from the points; all others come from its far fewer blocks.
+    layers = [points.selectExpr(*key, "0 AS level", "position AS block", *measures)]
     if levels > 1:
-        coarse = aggregate(
-            points.selectExpr("*", f"explode(sequence(1, {levels - 1})) AS level"),
-            [*key, "level", f"shiftright(position, level * {BLOCK_BITS}) AS block"],
-            **combined,
-        )
-        blocks = stack([blocks, coarse])
+        layers.append(coarsened(layers[0], 1, 1))
+    if levels > 2:
+        layers.append(coarsened(layers[1], 2, levels - 1))
     tiles = (
         ranges.selectExpr("*", f"inline(array({', '.join(_runs_of_blocks(levels))}))")
         .where("first_block < end_block")
         .selectExpr("*", "explode(sequence(first_block, end_block - 1)) AS block")
     )
-    covered = tiles.join(blocks, [*key, "level", "block"], "left")
+    covered = tiles.join(stack(layers), [*key, "level", "block"], "left")
     return aggregate(covered, ranges.columns, **combined)
 
 

@@ -7,9 +7,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-# The most rows of a few fixed-width key columns that are broadcast: some tens of megabytes.
-BROADCAST_KEYS = 1_000_000
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
@@ -46,11 +43,6 @@ def struct_of(columns: Iterable[str]) -> str:
     return f"struct({', '.join(columns)})"
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark fixed-width keys for a broadcast if their known `count` allows; else they shuffle."""
-    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
-
-
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's first row by `order`, whole, nulls included. Rows that tie must be copies.
 

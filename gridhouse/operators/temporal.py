@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridhouse.operators.joins import key_hash
 from gridhouse.operators.relational import struct_of
 
 
@@ -28,11 +29,12 @@ def as_of_join(
     """Give each row the version of its key that holds at `moment`.
 
     It is an equi-join on the key with the period as a residual condition. Spark broadcasts the
-    versions if their measured size allows, and otherwise shuffles and splits hot keys. A key's
-    versions must not overlap, so that no row is doubled.
+    versions if their measured size allows, and otherwise shuffles and splits hot keys. The key
+    must have the same types on both sides, and its versions must not overlap.
     """
     aliases = {column: f"versioned_{column}" for column in key}
-    same_key = " AND ".join(f"{column} = {alias}" for column, alias in aliases.items())
+    pairs = [*aliases.items(), (key_hash(aliases), key_hash(aliases.values()))]
+    same_key = " AND ".join(f"{left} = {right}" for left, right in pairs)
     condition = F.expr(f"{same_key} AND {valid_on(moment, start, end)}")
     return rows.join(versions.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gridhouse.assets import ALL_KINDS, METERED_KINDS, AssetKind, is_one_of
+from gridhouse.operators.joins import rows_with_keys, splittable_join
 from gridhouse.operators.relational import aggregate, latest_per_key, stack
 from gridhouse.operators.temporal import as_of_join
 from gridhouse.sources import tables
@@ -44,29 +45,45 @@ def foreign_key_usage(landing: Landing, keys: Sequence[ForeignKey]) -> DataFrame
     )
 
 
-def orphan_rows(landing: Landing, key: ForeignKey, usage: DataFrame) -> DataFrame:
-    """The current rows of a child table whose id has no parent, given `foreign_key_usage`."""
-    orphan_ids = usage.where(f"reference = '{key.name}' AND NOT has_parent").selectExpr(
-        f"id AS {key.column}"
-    )
+def orphan_rows(landing: Landing, key: ForeignKey, usage: DataFrame, orphan_ids: int) -> DataFrame:
+    """The current rows of a child table whose id has no parent.
+
+    `usage` is the result of `foreign_key_usage`, in which at most `orphan_ids` have no parent.
+    """
+    unknown = usage.where(f"reference = '{key.name}' AND NOT has_parent")
+    ids = unknown.selectExpr(f"id AS {key.column}")
     if key.column not in key.child.key:
-        return landing.current(key.child).join(orphan_ids, key.column, "left_semi")
+        return rows_with_keys(landing.current(key.child), ids, orphan_ids)
     # All deliveries of such a record share the id, so only the orphans need to be shuffled.
-    delivered = landing.read(key.child).join(orphan_ids, key.column, "left_semi")
+    delivered = rows_with_keys(landing.read(key.child), ids, orphan_ids)
     return latest_per_key(delivered, key.child.key, ["extracted_at"])
 
 
-def unresolved_assets(
-    landing: Landing, table: SourceTable, kinds: Sequence[AssetKind]
-) -> DataFrame:
-    """The distinct rows of a polymorphic table that name no known asset, with a `reason`."""
-    assets = landing.known_assets(kinds).selectExpr("asset_type", "id AS asset_id")
-    return (
-        landing.read(table)
-        .join(assets, ["asset_type", "asset_id"], "left_anti")
-        .distinct()
-        .selectExpr("*", f"if({is_one_of(kinds)}, 'unknown_id', 'unknown_type') AS reason")
+def unresolved_assets(landing: Landing) -> dict[SourceTable, DataFrame]:
+    """Per polymorphic table, the distinct rows that name no known asset, with a `reason`.
+
+    Only the distinct references are joined to the assets. Those that fail are written, so Spark
+    knows their size; as long as it is small, the tables themselves are never shuffled.
+    """
+    asset = ["asset_type", "asset_id"]
+    named = stack(
+        landing.read(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            *asset,
+            f"if({is_one_of(kinds)}, 'unknown_id', 'unknown_type') AS reason",
+        )
+        for table, kinds in POLYMORPHIC_TABLES.items()
     )
+    known = landing.known_assets(ALL_KINDS).selectExpr("asset_type", "id AS asset_id", "since")
+    judged = named.distinct().join(known, asset, "left")
+    failed = judged.where("since IS NULL OR reason = 'unknown_type'").drop("since")
+    failed = materialize(failed, "unresolved-assets")
+
+    def rows(table: SourceTable) -> DataFrame:
+        own = failed.where(f"table_name = '{table.name}'").drop("table_name")
+        return splittable_join(landing.read(table), own, asset).distinct()
+
+    return {table: rows(table) for table in POLYMORPHIC_TABLES}
 
 
 def capacity_violations(readings: DataFrame, plants: DataFrame) -> DataFrame:

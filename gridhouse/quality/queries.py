@@ -18,7 +18,7 @@ from gridhouse.quality.validation import validate_sources
 from gridhouse.quality.vault_integrity import vault_integrity
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.scratch import materialize
+from gridhouse.storage.scratch import materialize_counting
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.batches import refused_changes
 from gridhouse.vault.loader import load_vault
@@ -60,12 +60,11 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Count current records without a parent, and store them as `orphans_<table>_<column>`."""
     landing, keys = Landing(spark, landing_dir), tables.FOREIGN_KEYS
-    usage = materialize(integrity.foreign_key_usage(landing, keys), "key-usage")
+    usage = integrity.foreign_key_usage(landing, keys)
+    usage, orphan_ids = materialize_counting(usage, "key-usage", "NOT has_parent")
+    orphans = {key: integrity.orphan_rows(landing, key, usage, orphan_ids) for key in keys}
     (warehouse or Warehouse.in_scratch(spark)).write_together(
-        {
-            f"orphans_{key.child.name}_{key.column}": integrity.orphan_rows(landing, key, usage)
-            for key in keys
-        }
+        {f"orphans_{key.child.name}_{key.column}": rows for key, rows in orphans.items()}
     )
     names = ", ".join(literal(key.name) for key in keys)
     unused = spark.sql(f"SELECT explode(array({names})) AS reference, 0L AS records")
@@ -82,12 +81,9 @@ def check_asset_references(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Report the assets that rows name in vain, and store those rows as `unresolved_<table>`."""
-    landing = Landing(spark, landing_dir)
+    found = integrity.unresolved_assets(Landing(spark, landing_dir))
     stored = (warehouse or Warehouse.in_scratch(spark)).write_together(
-        {
-            f"unresolved_{table.name}": integrity.unresolved_assets(landing, table, kinds)
-            for table, kinds in integrity.POLYMORPHIC_TABLES.items()
-        }
+        {f"unresolved_{table.name}": rows for table, rows in found.items()}
     )
     unresolved = stack(
         stored[f"unresolved_{table.name}"].selectExpr(
@@ -98,7 +94,7 @@ def check_asset_references(
             f"concat_ws('|', {', '.join(table.key)}) AS record",
             "extracted_at",
         )
-        for table in integrity.POLYMORPHIC_TABLES
+        for table in found
     )
     return aggregate(
         unresolved,

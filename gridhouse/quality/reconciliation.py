@@ -43,7 +43,7 @@ def reconcile(landing: Landing, galaxy: Galaxy) -> DataFrame:
         .selectExpr("asset_type", "id AS asset_id", "first_version", "true AS is_known")
     )
     judged = (
-        stack(_daily_counts(landing, fact) for fact in _RECONCILED_FACTS)
+        _hourly_counts(landing)
         .join(assets, ["asset_type", "asset_id"], "left")
         .selectExpr(
             "*",
@@ -65,35 +65,29 @@ def reconcile(landing: Landing, galaxy: Galaxy) -> DataFrame:
     )
 
 
-def _daily_counts(landing: Landing, fact: SeriesFact) -> DataFrame:
-    """Per meter and day: all rows, distinct deliveries, records, and the fact slots they fill."""
-    moment = fact.moment
-    hour, minute = (f"hour({moment})", f"minute({moment})") if fact.by_minute else ("0", "0")
-    deliveries = aggregate(
-        by_meter(landing, fact.feed.source), [*METER, moment, "extracted_at"], copies="count(*)"
+def _hourly_counts(landing: Landing) -> DataFrame:
+    """Per meter and hour: all rows, distinct deliveries, records, and the fact slots they fill."""
+    delivered = stack(
+        by_meter(landing, fact.feed.source).selectExpr(
+            *METER,
+            f"{is_one_of(fact.kinds)} AS is_allowed",
+            f"CAST({fact.moment} AS TIMESTAMP_NTZ) AS moment",
+            "extracted_at",
+        )
+        for fact in _RECONCILED_FACTS
     )
-    # Copies are gone, so one more shuffle, by meter and hour, serves both of the next levels.
-    meter_hour = [*METER, "day", "hour"]
-    hours = deliveries.selectExpr("*", f"{day_of(moment)} AS day", f"{hour} AS hour")
+    # A record comes at most once per extract; a distinct count would shuffle every row twice.
     records = aggregate(
-        hours.repartition(*meter_hour),
-        [*meter_hour, moment],
-        copies="sum(copies)",
-        deliveries="count(*)",
+        delivered,
+        ["moment", *reversed(METER), "is_allowed"],
+        copies="count(*)",
+        deliveries="size(collect_set(extracted_at))",
     )
-    sums = {name: f"sum({name})" for name in ("copies", "deliveries")}
-    hourly = aggregate(
+    return aggregate(
         records,
-        meter_hour,
-        **sums,
+        [*METER, "is_allowed", f"{day_of('moment')} AS day", "hour(moment) AS hour"],
+        copies="sum(copies)",
+        deliveries="sum(deliveries)",
         records="count(*)",
-        slots=f"bit_count(bit_or(shiftleft(1L, {minute})))",
-    )
-    return aggregate(
-        hourly,
-        [*METER, "day"],
-        **sums,
-        records="sum(records)",
-        slots="sum(slots)",
-        is_allowed=is_one_of(fact.kinds),
+        slots="bit_count(bit_or(shiftleft(1L, minute(moment))))",
     )

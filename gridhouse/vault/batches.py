@@ -8,8 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from gridhouse.operators.joins import rows_with_keys
 from gridhouse.operators.merge import count_changes, with_stored
-from gridhouse.operators.relational import broadcast_if_few, observe, stack
+from gridhouse.operators.relational import observe, stack
 from gridhouse.plans.steps import Prepared
 from gridhouse.session import side_by_side
 from gridhouse.sources.landing import Landing
@@ -107,5 +108,6 @@ def _split_by_parents(
         census = mapping.look_up(rows.selectExpr(*ids).distinct(), landing, "left")
         census, seen = observe(census, unknown=f"count_if({missing})")
         with temporary_table(census) as parents:
-            unknown = broadcast_if_few(parents.where(missing).selectExpr(*ids), seen.get["unknown"])
-            yield rows.join(parents.where(found), ids), rows.join(unknown, ids, "left_semi")
+            unknown = parents.where(missing).selectExpr(*ids)
+            orphans = rows_with_keys(rows, unknown, seen.get["unknown"])
+            yield rows.join(parents.where(found), ids), orphans

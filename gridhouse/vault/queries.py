@@ -18,7 +18,7 @@ from gridhouse.plans.audit import AuditTable
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.inventory import table_figures
-from gridhouse.storage.warehouse import Warehouse
+from gridhouse.storage.warehouse import PERIOD_COLUMNS, Warehouse
 from gridhouse.vault import business, mappings
 from gridhouse.vault.customers import CUSTOMER
 from gridhouse.vault.loader import STAGE, load_vault, sources_of
@@ -217,7 +217,8 @@ def vault_point_in_time(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = Landing(spark, landing_dir)
     span = landing.read(tables.ASSET_STATUS).selectExpr("min(snapshot_date)", "max(snapshot_date)")
     rows = business.point_in_time(LiveVault(landing), *span.first())
-    return Warehouse.in_scratch(spark).write(business.POINT_IN_TIME, rows)
+    stored = Warehouse.in_scratch(spark).write(business.POINT_IN_TIME, rows, dated_by="pit_date")
+    return stored.drop(*PERIOD_COLUMNS)
 
 
 def vault_event_bridge(spark: SparkSession, landing_dir: str) -> DataFrame:

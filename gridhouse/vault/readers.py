@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from gridhouse.assets import ALL_KINDS, LINE, AssetKind, is_one_of
 from gridhouse.functions.times import day_of
 from gridhouse.operators.history import open_versions, replay_histories
+from gridhouse.operators.joins import splittable_join
 from gridhouse.operators.relational import aggregate, stack
 from gridhouse.operators.temporal import merge_timelines
 from gridhouse.sources.landing import Landing
@@ -149,12 +150,9 @@ class StoredVault(Vault):
         )
 
     def event_rows(self, events: EventKind, kinds: Sequence[AssetKind]) -> DataFrame:
-        details = self.entries(events.details).where("end_date IS NULL")
-        return (
-            self.event_links(events, kinds)
-            .join(details.withColumnRenamed("hash_key", "event_hash_key"), "event_hash_key")
-            .withColumnRenamed("asset_hash_key", self.asset_key)
-        )
+        versions = self.entries(events.details).withColumnRenamed("hash_key", "event_hash_key")
+        links = self.event_links(events, kinds).withColumnRenamed("asset_hash_key", self.asset_key)
+        return splittable_join(links, versions.where("end_date IS NULL"), ["event_hash_key"])
 
     def days(self) -> DataFrame:
         def outermost(table: str) -> DataFrame:

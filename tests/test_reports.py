@@ -46,7 +46,7 @@ def test_derived_tables_from_the_stored_layers(messy_dir, refreshes, tmp_path):
         "agg_state_daily_scorecard": specification("state_daily_scorecard"),
         "agg_generation_month": monthly,
     }.items():
-        sql.assert_states(statement, warehouse.read(table))
+        sql.assert_states(statement, warehouse.read(table).drop("year_month"))
 
 
 def test_a_span_of_days_prunes_the_other_months(refreshes):
