@@ -16,6 +16,7 @@ from gridhouse.functions.literals import literal
 from gridhouse.galaxy import facts
 from gridhouse.galaxy.dimensions import LIST_DIMENSIONS
 from gridhouse.galaxy.facts import Fact, SeriesFact
+from gridhouse.galaxy.generated import DEFAULT_BOUNDS, CalendarBounds
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.galaxy.readers import StoredGalaxy
 from gridhouse.galaxy.tables import BOOKKEEPING, CALENDAR
@@ -47,9 +48,13 @@ def galaxy_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def dim_date(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The calendar from 2000 to 2050, widened to cover every date in the vault."""
-    return _load(spark, landing_dir, CALENDAR.name).read(CALENDAR.name).drop(*BOOKKEEPING)
+def dim_date(
+    spark: SparkSession, landing_dir: str, *, bounds: CalendarBounds = DEFAULT_BOUNDS
+) -> DataFrame:
+    """The calendar, by default from 2000 to 2050, widened to cover every date in the vault."""
+    warehouse, vault = Warehouse.in_scratch(spark), LiveVault(Landing(spark, landing_dir))
+    load_galaxy(warehouse, vault, bounds=bounds, only=[CALENDAR.name])
+    return warehouse.read(CALENDAR.name).drop(*BOOKKEEPING)
 
 
 def dim_reference_lists(spark: SparkSession, landing_dir: str) -> DataFrame:
