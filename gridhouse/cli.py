@@ -41,6 +41,7 @@ _OPTIONS = {
     "days": {**_DAY, "nargs": "+"},
     "--landing": {"required": True, "help": "the folder of the extracts"},
     "--warehouse": {"required": True, "help": "the root folder of the warehouse"},
+    "--into": {"help": "keep the tables that the query stores in this warehouse"},
     "--daily": {"action": "store_true", "help": "split a new warehouse's months into days"},
     "--strict": {"action": "store_true", "help": "fail on backdated changes or shared minutes"},
     "--start-date": {**_DAY, "default": DEFAULT_BOUNDS.start, "help": "first day of the calendar"},
@@ -92,9 +93,9 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, daily=getattr(args, "daily", False))
 
 
-def _parameters(function: Callable, args: argparse.Namespace) -> dict[str, object]:
+def _parameters(function: Callable, **offered: object) -> dict[str, object]:
     wanted = inspect.signature(function).parameters
-    return {name: getattr(args, name) for name in ("day", "areas") if name in wanted}
+    return {name: value for name, value in offered.items() if name in wanted}
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -136,13 +137,15 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report on the stored galaxy."""
     report = REPORTS[args.report]
     galaxy = StoredGalaxy(_warehouse(spark, args), args.first_day, args.last_day)
-    return report(galaxy, **_parameters(report, args))
+    return report(galaxy, **_parameters(report, day=args.day, areas=args.areas))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a check, report, model or trial load straight on the extracts."""
     query = QUERIES[args.query]
-    return query(spark, args.landing, **_parameters(query, args))
+    warehouse = Warehouse(spark, args.into) if args.into else None
+    parameters = _parameters(query, warehouse=warehouse, day=args.day, areas=args.areas)
+    return query(spark, args.landing, **parameters)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -190,7 +193,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "derive": (_derive, "--warehouse"),
     "stream": (_stream, "stream --landing --warehouse --daily --every --files-per-batch"),
     "report": (_report, "report --warehouse --first-day --last-day --day --areas --output"),
-    "query": (_query, "query --landing --day --areas --output"),
+    "query": (_query, "query --landing --into --day --areas --output"),
     "sql": (_sql, "statement --warehouse --output"),
     "audit": (_audit, "--warehouse --output"),
     "verify": (_verify, "--warehouse --output"),

@@ -118,10 +118,8 @@ class Fact(ABC):
 
     def _labelled(self, rows: DataFrame, assets: DataFrame, asset_key: str) -> DataFrame:
         """Attach the asset version of each row's day; a row without one is dropped."""
-        dated = with_columns(rows, day=day_of(self.moment))
-        versioned = as_of_join(
-            dated, assets, [asset_key, "asset_type"], "day", start="version_start", end="version_end"
-        )
+        dated, key = with_columns(rows, day=day_of(self.moment)), [asset_key, "asset_type"]
+        versioned = as_of_join(dated, assets, key, "day", start="version_start", end="version_end")
         columns = {"sk_date": date_key("day"), **self.derived}
         for name in ("sk_state", "state_code", "control_area"):
             columns[name] = f"if(day >= state_since, {name}, NULL)"

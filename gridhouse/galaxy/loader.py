@@ -16,7 +16,6 @@ from gridhouse.galaxy.readers import StoredGalaxy
 from gridhouse.galaxy.staleness import stale_periods
 from gridhouse.galaxy.tables import CALENDAR, CLOCK, GalaxyTable, loaded_mark, stage_upsert
 from gridhouse.operators.constraints import enforce, findings
-from gridhouse.operators.merge import CHANGES
 from gridhouse.operators.series import minute_collisions
 from gridhouse.plans.steps import PlanError, Prepared, Step, run_steps
 from gridhouse.sources.landing import utc_now
@@ -129,14 +128,14 @@ class _GalaxyLoad:
             vault, basis = StoredVault(warehouse, periods), warehouse.version
         marks = {basis_mark: basis, loaded_mark(fact.name): self._loaded_at.isoformat()}
         if periods == set():
-            return Prepared([], {fact.name: dict.fromkeys(CHANGES, 0)}, marks=marks)
+            return Prepared.nothing([fact.name]).marking(marks)
 
         # The first fact to get here writes one lookup that serves all facts of the run.
         self._galaxy.asset_lookup(self._kinds, vault.asset_key)
         rows = fact.stored_form(self._galaxy.derive(fact, vault, fact.kinds))
         table = GalaxyTable.of_fact(fact)
         work = stage_upsert(warehouse, table, rows, self._loaded_at, periods=periods)
-        return Prepared.together([work, Prepared([], marks=marks)])
+        return work.marking(marks)
 
 
 def _with_prerequisites(steps: Sequence[Step], tables: Collection[str]) -> list[Step]:

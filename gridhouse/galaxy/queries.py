@@ -1,7 +1,7 @@
-"""Trial loads of the galaxy.
+"""Loads of the galaxy, or of a part of it, that return what they have stored.
 
-Each function loads part or all of the galaxy from a landing folder into a new warehouse in the
-scratch folder, and returns what was stored, with codes in place of the facts' surrogate keys.
+They upsert into the given `warehouse`. Without one they use a new one in the scratch folder. Facts
+are returned with codes in place of their surrogate keys.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from gridhouse.galaxy.facts import Fact, SeriesFact
 from gridhouse.galaxy.generated import DEFAULT_BOUNDS, CalendarBounds
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.galaxy.readers import StoredGalaxy
-from gridhouse.galaxy.tables import BOOKKEEPING, CALENDAR
+from gridhouse.galaxy.tables import BOOKKEEPING, CALENDAR, GALAXY_TABLES
 from gridhouse.galaxy.upkeep import clear_superseded
 from gridhouse.operators.relational import stack
 from gridhouse.operators.temporal import as_of_join
@@ -32,16 +32,16 @@ from gridhouse.vault.loader import load_vault
 from gridhouse.vault.readers import LiveVault
 
 
-def galaxy_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def galaxy_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the vault, load the galaxy from it, and give each table's size and range of dates."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = warehouse or Warehouse.in_scratch(spark)
     load_vault(Landing(spark, landing_dir), warehouse)
-    vault_tables = warehouse.tables
     load_galaxy(warehouse)
     columns = {
         table: ["sk_date"] if "sk_date" in warehouse.entry(table).columns else []
-        for table in warehouse.tables
-        if table not in vault_tables
+        for table in GALAXY_TABLES
     }
     return table_figures(
         warehouse, columns, first_sk_date="min(sk_date)", last_sk_date="max(sk_date)"
@@ -49,17 +49,23 @@ def galaxy_load(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def dim_date(
-    spark: SparkSession, landing_dir: str, *, bounds: CalendarBounds = DEFAULT_BOUNDS
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    bounds: CalendarBounds = DEFAULT_BOUNDS,
 ) -> DataFrame:
     """The calendar, by default from 2000 to 2050, widened to cover every date in the vault."""
-    warehouse, vault = Warehouse.in_scratch(spark), LiveVault(Landing(spark, landing_dir))
-    load_galaxy(warehouse, vault, bounds=bounds, only=[CALENDAR.name])
+    warehouse = _load(spark, landing_dir, warehouse, CALENDAR.name, bounds=bounds)
     return warehouse.read(CALENDAR.name).drop(*BOOKKEEPING)
 
 
-def dim_reference_lists(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dim_reference_lists(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The states, occurrence types and maintenance types, with their surrogate keys."""
-    warehouse = _load(spark, landing_dir, *(dimension.name for dimension in LIST_DIMENSIONS))
+    names = [dimension.name for dimension in LIST_DIMENSIONS]
+    warehouse = _load(spark, landing_dir, warehouse, *names)
     return stack(
         warehouse.read(dimension.name).selectExpr(
             f"'{dimension.name}' AS dimension",
@@ -72,7 +78,9 @@ def dim_reference_lists(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def dim_power_plant(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dim_power_plant(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Plant versions, a new one whenever capacity, operator or status changes."""
     columns = [
         "plant_name",
@@ -84,10 +92,12 @@ def dim_power_plant(spark: SparkSession, landing_dir: str) -> DataFrame:
         "state_code",
         "state_name",
     ]
-    return _asset_dimension(spark, landing_dir, PLANT, columns)
+    return _versions(spark, landing_dir, warehouse, PLANT, *columns)
 
 
-def dim_substation(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dim_substation(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Substation versions, a new one whenever voltage or status changes."""
     columns = [
         "substation_name",
@@ -97,10 +107,12 @@ def dim_substation(spark: SparkSession, landing_dir: str) -> DataFrame:
         "state_code",
         "state_name",
     ]
-    return _asset_dimension(spark, landing_dir, SUBSTATION, columns)
+    return _versions(spark, landing_dir, warehouse, SUBSTATION, *columns)
 
 
-def dim_transmission_line(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dim_transmission_line(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Line versions, a new one whenever voltage or status changes, with their ends' names."""
     columns = [
         "voltage_level_kv",
@@ -111,37 +123,49 @@ def dim_transmission_line(spark: SparkSession, landing_dir: str) -> DataFrame:
         *(coordinate.name for coordinate in tables.COORDINATES),
         "status",
     ]
-    return _asset_dimension(spark, landing_dir, LINE, columns)
+    return _versions(spark, landing_dir, warehouse, LINE, *columns)
 
 
-def fact_energy_generation(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_energy_generation(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Output and capacity factor per plant and minute."""
-    return _fact(spark, landing_dir, facts.GENERATION)
+    return _fact(spark, landing_dir, warehouse, facts.GENERATION)
 
 
-def fact_energy_transmission(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_energy_transmission(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Flow and losses per line and minute, in the state of the line's origin."""
-    return _fact(spark, landing_dir, facts.TRANSMISSION)
+    return _fact(spark, landing_dir, warehouse, facts.TRANSMISSION)
 
 
-def fact_power_system_monitoring(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_power_system_monitoring(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Frequency, voltage, reliability and load per substation or line and minute."""
-    return _fact(spark, landing_dir, facts.MONITORING)
+    return _fact(spark, landing_dir, warehouse, facts.MONITORING)
 
 
-def fact_grid_occurrence(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_grid_occurrence(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One row per incident ticket and affected asset, from the ticket's latest details."""
-    return _fact(spark, landing_dir, facts.OCCURRENCES)
+    return _fact(spark, landing_dir, warehouse, facts.OCCURRENCES)
 
 
-def fact_maintenance(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_maintenance(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One row per scheduled work order and asset, from the order's latest details."""
-    return _fact(spark, landing_dir, facts.MAINTENANCE)
+    return _fact(spark, landing_dir, warehouse, facts.MAINTENANCE)
 
 
-def fact_asset_status(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_asset_status(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Availability per asset and day, with the age of plants."""
-    return _fact(spark, landing_dir, facts.ASSET_STATUS)
+    return _fact(spark, landing_dir, warehouse, facts.ASSET_STATUS)
 
 
 def monitoring_fact_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -194,22 +218,31 @@ def fact_superseded_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def _load(spark: SparkSession, landing_dir: str, *only: str) -> Warehouse:
-    warehouse = Warehouse.in_scratch(spark)
-    load_galaxy(warehouse, LiveVault(Landing(spark, landing_dir)), only=only)
+def _load(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse: Warehouse | None,
+    *only: str,
+    bounds: CalendarBounds = DEFAULT_BOUNDS,
+) -> Warehouse:
+    warehouse = warehouse or Warehouse.in_scratch(spark)
+    load_galaxy(warehouse, LiveVault(Landing(spark, landing_dir)), bounds=bounds, only=only)
     return warehouse
 
 
-def _asset_dimension(
-    spark: SparkSession, landing_dir: str, kind: AssetKind, columns: Sequence[str]
+def _versions(
+    spark: SparkSession, landing_dir: str, warehouse: Warehouse | None, kind: AssetKind, *more: str
 ) -> DataFrame:
-    stored = _load(spark, landing_dir, kind.dimension).read(kind.dimension)
+    versions = StoredGalaxy(_load(spark, landing_dir, warehouse, kind.dimension)).versions(kind)
     key = f"{kind.surrogate_key} AS surrogate_key"
-    return stored.selectExpr(kind.code, "start_date", "end_date", key, "hash_key", *columns)
+    return versions.selectExpr(kind.code, "start_date", "end_date", key, "hash_key", *more)
 
 
-def _fact(spark: SparkSession, landing_dir: str, fact: Fact) -> DataFrame:
-    return fact.readable_form(StoredGalaxy(_load(spark, landing_dir, fact.name)).fact(fact))
+def _fact(
+    spark: SparkSession, landing_dir: str, warehouse: Warehouse | None, fact: Fact
+) -> DataFrame:
+    galaxy = StoredGalaxy(_load(spark, landing_dir, warehouse, fact.name))
+    return fact.readable_form(galaxy.fact(fact))
 
 
 def _master_tables(kinds: Sequence[AssetKind]) -> list[SourceTable]:

@@ -15,11 +15,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import AssetKind
+from gridhouse.assets import ALL_KINDS, AssetKind
 from gridhouse.functions.literals import literal
 from gridhouse.functions.times import date_of_key
-from gridhouse.galaxy.dimensions import STATES, ListDimension
-from gridhouse.galaxy.facts import Fact
+from gridhouse.galaxy.dimensions import LIST_DIMENSIONS, STATES, ListDimension
+from gridhouse.galaxy.facts import ALL_FACTS, Fact
 from gridhouse.galaxy.generated import JUNK_DIMENSION
 from gridhouse.operators import constraints
 from gridhouse.operators.merge import assign_surrogate_keys, count_changes, upsert
@@ -98,6 +98,15 @@ class GalaxyTable:
 CALENDAR = GalaxyTable("dim_date", ["sk_date"], preserved=["holiday_flag"])
 CLOCK = GalaxyTable("dim_time_of_day", ["sk_time_of_day"])
 
+GALAXY_TABLES = (
+    CALENDAR.name,
+    CLOCK.name,
+    JUNK_DIMENSION,
+    *(dimension.name for dimension in LIST_DIMENSIONS),
+    *(kind.dimension for kind in ALL_KINDS),
+    *(fact.name for fact in ALL_FACTS),
+)
+
 
 def stage_upsert(
     warehouse: Warehouse,
@@ -132,7 +141,8 @@ def stage_upsert(
     if complete:
         previous = warehouse.mark(loaded_mark(table.name)) or loaded_at.isoformat()
         since = f"coalesce(superseded_after, {literal(datetime.fromisoformat(previous))})"
-        stamps = {"last_change": "change", "superseded_after": f"if(change = 'kept', {since}, NULL)"}
+        superseded_after = f"if(change = 'kept', {since}, NULL)"
+        stamps = {"last_change": "change", "superseded_after": superseded_after}
     else:
         stamps = {"last_change": "coalesce(last_change, change)"}
     merged, counting = count_changes(with_columns(merged, **stamps))

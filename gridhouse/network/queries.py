@@ -4,74 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.operators import graph
-from gridhouse.operators.relational import aggregate, stack
-from gridhouse.sources import tables
+from gridhouse.network import topology
+from gridhouse.network.topology import Network
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.scratch import materialize
-
-ACTIVE = "status = 'Active'"
-
-
-def active_network(landing: Landing) -> tuple[DataFrame, DataFrame]:
-    """The active substations as nodes, and as edges the active lines between two of them."""
-    substations = landing.current(tables.SUBSTATION).where(ACTIVE)
-    nodes = materialize(substations.selectExpr("substation_id AS node", "substation_code"), "nodes")
-    ends = ["origin_substation_id", "destination_substation_id"]
-    edges = (
-        landing.current(tables.TRANSMISSION_LINE)
-        .where(ACTIVE)
-        .selectExpr("line_id AS edge", "line_code", f"{ends[0]} AS a", f"{ends[1]} AS b")
-        .where("a != b")
-    )
-    for end in ("a", "b"):
-        edges = edges.join(nodes.selectExpr(f"node AS {end}"), end, "left_semi")
-    return nodes, materialize(edges, "edges")
 
 
 def grid_islands(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Assign each substation to its electrically separate island, named by its smallest id."""
-    nodes, edges = active_network(Landing(spark, landing_dir))
-    members = graph.spanning_forest(nodes, edges.select("edge", "a", "b")).members
-    lines = edges.selectExpr("edge", "a AS node").join(members, "node").drop("node")
-    islands = aggregate(
-        stack([members, lines]),
-        ["root"],
-        island_id="min(node)",
-        island_substations="count(node)",
-        island_lines="count(edge)",
-    )
-    return (
-        nodes.join(members, "node")
-        .join(materialize(islands, "islands"), "root")
-        .selectExpr(
-            "node AS substation_id",
-            "substation_code",
-            "island_id",
-            "island_substations",
-            "island_lines",
-        )
-    )
+    """Assign each substation to its electrically separate island."""
+    return topology.islands(Network.active(Landing(spark, landing_dir)))
 
 
-def substation_centrality(
-    spark: SparkSession, landing_dir: str, *, iterations: int = 20, damping: float = 0.85
-) -> DataFrame:
-    """Score each substation by PageRank; parallel lines each count, and scores add up to 1."""
-    nodes, edges = active_network(Landing(spark, landing_dir))
-    scores = graph.page_rank(nodes, edges, iterations=iterations, damping=damping)
-    return nodes.join(scores, "node").withColumnRenamed("node", "substation_id")
+def substation_centrality(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Score how central each substation is to the network, by PageRank."""
+    return topology.centrality(Network.active(Landing(spark, landing_dir)))
 
 
 def single_line_contingency(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Find the lines whose loss alone splits the network, and how many substations it cuts off."""
-    nodes, edges = active_network(Landing(spark, landing_dir))
-    return edges.join(graph.bridges(nodes, edges.select("edge", "a", "b")), "edge").selectExpr(
-        "edge AS line_id",
-        "line_code",
-        "a AS origin_substation_id",
-        "b AS destination_substation_id",
-        "a_side AS origin_side",
-        "b_side AS destination_side",
-        "least(a_side, b_side) AS cut_off_substations",
-    )
+    return topology.critical_lines(Network.active(Landing(spark, landing_dir)))

@@ -44,6 +44,7 @@ def spanning_forest(nodes: DataFrame, edges: DataFrame) -> Forest:
     random, and groups that arrive at the same place become one. The lightest edge out of any
     group is in the minimum spanning forest, so the edges followed never close a cycle.
     """
+    edges = edges.select("edge", "a", "b")
     passes = []
     remaining = True
     while remaining:
@@ -64,8 +65,11 @@ def spanning_forest(nodes: DataFrame, edges: DataFrame) -> Forest:
 
 
 def _follow(picks: DataFrame) -> DataFrame:
-    """Walk a few picked edges from each node. Walks end by swinging between two nodes that picked
-    each other, so the smaller of the last two stops names the `group`."""
+    """Walk a few picked edges from each node, to find its `group`.
+
+    Walks end by swinging between two nodes that picked each other, so the smaller of the last two
+    stops names the group.
+    """
     onward = picks.selectExpr("tail AS stop", "head AS next_stop")
     walks = picks.selectExpr("tail AS node", "edge", "head AS stop")
     for _ in range(_HOPS_PER_PASS):
@@ -83,9 +87,8 @@ def bridges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     is a bridge unless some other edge leads from inside that range to a number outside it.
     """
     forest = spanning_forest(nodes, edges)
-    marked = materialize(
-        edges.join(forest.edges.selectExpr("edge", "true AS in_tree"), "edge", "left"), "marked"
-    )
+    in_tree = forest.edges.selectExpr("edge", "true AS in_tree")
+    marked = materialize(edges.select("edge", "a", "b").join(in_tree, "edge", "left"), "marked")
     tour = _walk_around(marked.where("in_tree"), forest.members)
     subtrees, size = materialize_counting(
         aggregate(
@@ -97,18 +100,7 @@ def bridges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         ),
         "subtrees",
     )
-    # A node is numbered by the step that enters it; a root lies outside every range.
-    shortcuts = (
-        arcs_of(marked.where("in_tree IS NULL"))
-        .join(subtrees.selectExpr("child AS tail", "root", "high AS position"), "tail")
-        .join(subtrees.selectExpr("child AS head", "high AS reaches"), "head", "left")
-    )
-    reach = aggregate(
-        shortcuts,
-        ["root", "position"],
-        lowest="min(nvl(reaches, -1))",
-        highest="max(nvl(reaches, -1))",
-    )
+    reach = _reach_of(marked.where("in_tree IS NULL"), subtrees)
     levels = max(1, (2 * size).bit_length() // BLOCK_BITS)
     enclosed = aggregate_ranges(
         subtrees, reach, ["root"], {"lowest": "min", "highest": "max"}, levels=levels
@@ -126,6 +118,20 @@ def bridges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _reach_of(other_edges: DataFrame, subtrees: DataFrame) -> DataFrame:
+    """Per node's `position`, the `lowest` and `highest` one that its edges outside the tree reach.
+
+    A node's position is the step of the tour that enters it; a root lies outside every range.
+    """
+    shortcuts = (
+        arcs_of(other_edges)
+        .join(subtrees.selectExpr("child AS tail", "root", "high AS position"), "tail")
+        .join(subtrees.selectExpr("child AS head", "high AS reaches"), "head", "left")
+        .fillna(-1, ["reaches"])
+    )
+    return aggregate(shortcuts, ["root", "position"], lowest="min(reaches)", highest="max(reaches)")
+
+
 def _walk_around(tree_edges: DataFrame, members: DataFrame) -> DataFrame:
     """Number the arcs of each tree's Euler tour by `steps_left` until it is back at the root."""
     # The arcs out of a node form a ring; the walk leaves by the arc before the one it came in by.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from gridhouse.functions.times import hour_start
 from gridhouse.operators.ordering import over_earlier_rows
 from gridhouse.operators.relational import aggregate, stack
+from gridhouse.storage.scratch import materialize
 
 BLOCK_BITS = 4
 
@@ -72,9 +73,10 @@ def aggregate_ranges(
         return aggregate(targets, [*key, "target AS level", block], **combined)
 
     # Only the first level is made from the points; all others come from its far fewer blocks.
-    layers = [points.selectExpr(*key, "0 AS level", "position AS block", *measures)]
+    singles = points.selectExpr(*key, "0 AS level", "position AS block", *measures)
+    layers = [materialize(singles, "points")]
     if levels > 1:
-        layers.append(coarsened(layers[0], 1, 1))
+        layers.append(materialize(coarsened(layers[0], 1, 1), "blocks"))
     if levels > 2:
         layers.append(coarsened(layers[1], 2, levels - 1))
     tiles = (

@@ -10,6 +10,7 @@ from gridhouse.galaxy import facts
 from gridhouse.galaxy import loader as galaxy_loader
 from gridhouse.galaxy.generated import JUNK_DIMENSION
 from gridhouse.galaxy.loader import load_galaxy
+from gridhouse.galaxy.tables import GALAXY_TABLES
 from gridhouse.operators.relational import stack
 from gridhouse.plans.audit import AuditTable
 from gridhouse.plans.drills import interrupt
@@ -76,8 +77,7 @@ def audit_latest_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     refresh(Landing(spark, landing_dir), warehouse)
     interrupt(warehouse, load_galaxy, facts.MONITORING.name)
-    galaxy_tables = [name for name in warehouse.tables if name.startswith(("dim_", "fact_"))]
-    sizes = table_figures(warehouse, dict.fromkeys(galaxy_tables, ())).selectExpr(
+    sizes = table_figures(warehouse, dict.fromkeys(GALAXY_TABLES, ())).selectExpr(
         "table_name AS step", "row_count AS stored_rows"
     )
     return (

@@ -7,11 +7,12 @@ import re
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 from typing import Protocol
 
+from gridhouse.operators.merge import CHANGES
 from gridhouse.plans.audit import AuditRow, AuditTable
 from gridhouse.session import SIDE_BY_SIDE_JOBS, submit
 from gridhouse.sources.landing import utc_now
@@ -49,6 +50,15 @@ class Prepared:
     rows_processed: int = 0
     marks: Marks = field(default_factory=dict)
 
+    def marking(self, marks: Marks) -> Prepared:
+        """The same work, to be published with some more marks."""
+        return replace(self, marks={**self.marks, **marks})
+
+    @classmethod
+    def nothing(cls, tables: Sequence[str]) -> Prepared:
+        """The work of a step whose tables are up to date already."""
+        return cls([], {table: dict.fromkeys(CHANGES, 0) for table in tables})
+
     @classmethod
     def together(cls, parts: Sequence[Prepared]) -> Prepared:
         """The work on several tables as one."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, METERED_KINDS, AssetKind, is_one_of
+from gridhouse.assets import ALL_KINDS, METERED_KINDS, is_one_of
 from gridhouse.operators.joins import rows_with_keys, splittable_join
 from gridhouse.operators.relational import aggregate, latest_per_key, stack
 from gridhouse.operators.temporal import as_of_join

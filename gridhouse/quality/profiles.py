@@ -21,7 +21,8 @@ def null_profile(rows: DataFrame, table: SourceTable) -> DataFrame:
         f"{not field.nullable} AS required)"
         for field in table.fields
     )
-    return counts.selectExpr("extracted_at", "row_count", f"inline(array({per_column}))").selectExpr(
+    columns = counts.selectExpr("extracted_at", "row_count", f"inline(array({per_column}))")
+    return columns.selectExpr(
         f"'{table.name}' AS table_name",
         "column_name",
         "extracted_at",

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from gridhouse.assets import ALL_KINDS, PLANT, is_one_of
 from gridhouse.functions.times import day_of
 from gridhouse.galaxy import facts
-from gridhouse.galaxy.facts import SeriesFact
 from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.relational import aggregate, stack
 from gridhouse.sources import tables

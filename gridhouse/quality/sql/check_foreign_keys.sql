@@ -38,7 +38,14 @@ parents (parent, id) AS (
     UNION SELECT 'occurrence', occurrence_id FROM grid_occurrence
     UNION SELECT 'work_order', work_order_id FROM work_order
 )
-SELECT reference, count(*) AS checked_rows, count(*) FILTER (p.id IS NULL) AS orphan_rows,
+SELECT reference, count(u.id) AS checked_rows, count(u.id) FILTER (p.id IS NULL) AS orphan_rows,
     count(DISTINCT u.id) FILTER (p.id IS NULL) AS orphan_ids
-FROM uses u LEFT JOIN parents p ON p.parent = u.parent AND p.id = u.id
+FROM unnest([
+    'plant.state_id', 'substation.state_id', 'transmission_line.origin_substation_id',
+    'transmission_line.destination_substation_id', 'generation_reading.plant_id',
+    'grid_occurrence.occurrence_type_id', 'work_order.maintenance_type_id',
+    'occurrence_asset.occurrence_id', 'work_order_asset.work_order_id'
+]) AS declared (reference)
+LEFT JOIN uses u USING (reference)
+LEFT JOIN parents p ON p.parent = u.parent AND p.id = u.id
 GROUP BY reference

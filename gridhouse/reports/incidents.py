@@ -19,6 +19,9 @@ from gridhouse.storage.scratch import materialize
 
 IS_OUTAGE = "category = 'Outage'"
 
+# Blocks of 1, 16, 256, 4,096 and 65,536 minutes: even a ticket left open for decades needs few.
+_BLOCK_LEVELS = 5
+
 
 def occurrence_type_frequency(galaxy: Galaxy) -> DataFrame:
     """Rank all occurrence types, unused ones too, by their number of tickets."""
@@ -106,7 +109,8 @@ def occurrence_telemetry(galaxy: Galaxy) -> DataFrame:
         "voltage_kv AS min_voltage_kv",
     )
     extremes = {"min_frequency_hz": "min", "max_frequency_hz": "max", "min_voltage_kv": "min"}
-    covered = aggregate_ranges(incidents, readings, asset, {"readings": "sum", **extremes}, levels=4)
+    measures = {"readings": "sum", **extremes}
+    covered = aggregate_ranges(incidents, readings, asset, measures, levels=_BLOCK_LEVELS)
     return covered.selectExpr(
         "ticket_number", "asset_type", "asset_code", "nvl(readings, 0) AS readings", *extremes
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from gridhouse.assets import SUBSTATION, is_one_of
 from gridhouse.functions.numbers import mean
-from gridhouse.functions.times import hour_start
+from gridhouse.functions.times import hour_start, minute_number_of
 from gridhouse.operators.intervals import with_spell
 from gridhouse.operators.merge import with_stored
 from gridhouse.operators.relational import aggregate, latest_per_key, stack
@@ -64,6 +64,8 @@ def frequency_excursions(
     the episodes on both its sides. Alerting timestamps are remembered, so that one delivered
     again is not counted again. A correction never withdraws an alert.
     """
+    if longest_pause_minutes < 1:
+        raise ValueError("An episode must be allowed to pause for at least a minute")
     arrivals = (
         landing.stream(tables.MEASUREMENT, files_per_batch)
         .where(f"frequency_hz {tables.PLAUSIBLE_FREQUENCY}")
@@ -118,13 +120,17 @@ def _stage_episodes(pause: str, warehouse: Warehouse, alerts: DataFrame) -> Stag
     if nearby:
         reached = warehouse.periods_of(alerts, f"first_timestamp - {pause}")
         nearby = {period for period in nearby if reached and period >= min(reached)}
-    pieces = with_stored(warehouse.stored(FREQUENCY_EPISODES, nearby), alerts)
-    episodes = aggregate(
-        with_spell(pieces, _POINT, "first_timestamp", f"last_timestamp + {pause}"),
-        [*_POINT, "spell AS first_timestamp"],
-        last_timestamp="max(last_timestamp)",
-        readings="sum(readings)",
-        min_frequency_hz="min(min_frequency_hz)",
-        max_frequency_hz="max(max_frequency_hz)",
-    )
+    united = {
+        "first_timestamp": "min(first_timestamp)",
+        "last_timestamp": "max(last_timestamp)",
+        "readings": "sum(readings)",
+        "min_frequency_hz": "min(min_frequency_hz)",
+        "max_frequency_hz": "max(max_frequency_hz)",
+    }
+    # A minute's alerts share an episode, so however often a point alerts, it has 60 rows an hour.
+    minutes = aggregate(alerts, [*_POINT, minute_number_of("first_timestamp")], **united)
+    stored = warehouse.stored(FREQUENCY_EPISODES, nearby)
+    pieces = with_stored(stored, minutes.selectExpr(*_POINT, *united))
+    spells = with_spell(pieces, _POINT, "first_timestamp", f"last_timestamp + {pause}")
+    episodes = aggregate(spells, [*_POINT, "spell"], **united).drop("spell")
     return warehouse.stage(FREQUENCY_EPISODES, episodes, dated_by="last_timestamp", periods=nearby)

@@ -44,5 +44,5 @@ class StreamJob:
         mark = f"stream.{self.name}.batch"
         self.warehouse.catch_up()
         if batch_id != self.warehouse.mark(mark):
-            work = self.stage(self.warehouse.snapshot(), batch)
-            self.warehouse.publish(work.staged, {**work.marks, mark: batch_id})
+            work = self.stage(self.warehouse.snapshot(), batch).marking({mark: batch_id})
+            self.warehouse.publish(work.staged, work.marks)

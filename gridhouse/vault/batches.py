@@ -83,7 +83,9 @@ def stage_target(
     return Prepared([staged], {target.name: counts}, processed)
 
 
-def refused_changes(warehouse: Warehouse | None, mapping: Mapping, resolved: DataFrame) -> DataFrame:
+def refused_changes(
+    warehouse: Warehouse | None, mapping: Mapping, resolved: DataFrame
+) -> DataFrame:
     """The backdated changes among resolved rows, against a stored vault or an empty one."""
     return stack(
         satellite.refused(warehouse and warehouse.stored(satellite.name), resolved)

@@ -9,13 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gridhouse.functions.literals import literal
 from gridhouse.operators.constraints import enforce, findings
-from gridhouse.operators.merge import CHANGES
 from gridhouse.plans.steps import PlanError, Prepared, Step, run_steps, validate
 from gridhouse.sources.declarations import SourceTable
 from gridhouse.sources.landing import Landing
@@ -51,11 +49,7 @@ def load_vault(
         landing = landing.until(newest)
     if strict:
         _require_no_backdated_changes(landing, warehouse, mappings)
-    steps = [
-        Step(one.name, one.order, one.source.name, one.tables, partial(_load, one, landing, extracts))
-        for one in mappings
-    ]
-    run_steps(warehouse, STAGE, steps, newest)
+    run_steps(warehouse, STAGE, [_step(mapping, landing, extracts) for mapping in mappings], newest)
 
 
 def validate_mappings(mappings: Sequence[Mapping]) -> None:
@@ -84,18 +78,19 @@ def _progress_mark(mapping: Mapping) -> str:
     return f"{STAGE}.{mapping.name}.loaded_until"
 
 
-def _load(
-    mapping: Mapping, landing: Landing, extracts: Sequence[datetime], warehouse: Warehouse
-) -> Prepared:
-    """Stage one step's share of the extracts that it has not loaded yet."""
-    since = loaded_until(warehouse, mapping)
-    due = [time for time in extracts if since is None or time > since]
-    if since and not due:
-        return Prepared([], {table: dict.fromkeys(CHANGES, 0) for table in mapping.tables})
-    deliveries = _new_deliveries(landing, warehouse, mapping)
-    work = stage_batch(warehouse, landing, mapping, deliveries, one_extract=len(due) == 1)
-    progress = {_progress_mark(mapping): due[-1].isoformat()} if due else {}
-    return Prepared.together([work, Prepared([], marks=progress)])
+def _step(mapping: Mapping, landing: Landing, extracts: Sequence[datetime]) -> Step:
+    """The step that loads a mapping's share of those extracts that it has not loaded yet."""
+
+    def prepare(warehouse: Warehouse) -> Prepared:
+        since = loaded_until(warehouse, mapping)
+        due = [time for time in extracts if since is None or time > since]
+        if since and not due:
+            return Prepared.nothing(mapping.tables)
+        deliveries = _new_deliveries(landing, warehouse, mapping)
+        work = stage_batch(warehouse, landing, mapping, deliveries, one_extract=len(due) == 1)
+        return work.marking({_progress_mark(mapping): due[-1].isoformat()}) if due else work
+
+    return Step(mapping.name, mapping.order, mapping.source.name, mapping.tables, prepare)
 
 
 def _new_deliveries(landing: Landing, warehouse: Warehouse, mapping: Mapping) -> DataFrame:

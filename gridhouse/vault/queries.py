@@ -1,7 +1,7 @@
-"""Trial loads of the vault.
+"""Loads of the vault, or of a part of it, that return what they have stored.
 
-Each function loads a landing folder into a new warehouse in the scratch folder and returns what
-was stored, which shows what a load makes of given extracts without touching a live warehouse.
+They load into the given `warehouse`. Without one they use a new one in the scratch folder, which
+shows what a load makes of given extracts without touching a live warehouse.
 """
 
 from __future__ import annotations
@@ -40,7 +40,9 @@ MEASUREMENT_COLUMNS = (
 )
 
 
-def vault_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load every extract; count the rows and open versions of each of the 34 tables."""
     versioned = [satellite.name for mapping in ALL_MAPPINGS for satellite in mapping.versioned]
     columns = {
@@ -49,7 +51,8 @@ def vault_load(spark: SparkSession, landing_dir: str) -> DataFrame:
         for table in mapping.tables
     }
     open_rows = f"if({one_of('table_name', versioned)}, count_if(is_open), NULL)"
-    return table_figures(_load(spark, landing_dir, *ALL_MAPPINGS), columns, open_rows=open_rows)
+    warehouse = _load(spark, landing_dir, warehouse, *ALL_MAPPINGS)
+    return table_figures(warehouse, columns, open_rows=open_rows)
 
 
 def vault_change_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -68,10 +71,11 @@ def vault_change_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def vault_new_domain_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_new_domain_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load customers, a domain that only a mapping declares, with the link to their nation."""
-    warehouse = Warehouse.in_scratch(spark)
-    load_vault(Landing(spark, landing_dir), warehouse, [CUSTOMER])
+    warehouse = _load(spark, landing_dir, warehouse, CUSTOMER)
     _, satellite, link = CUSTOMER.targets
     nations = warehouse.read(link.name).withColumnRenamed("customer_hash_key", "hash_key")
     return (
@@ -89,81 +93,110 @@ def vault_new_domain_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def vault_state_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_state_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each state's current attributes, and the load that last changed them."""
-    return _current_attributes(_load(spark, landing_dir, mappings.STATE), mappings.STATE)
+    warehouse = _load(spark, landing_dir, warehouse, mappings.STATE)
+    return _current_attributes(warehouse, mappings.STATE)
 
 
-def vault_type_lists_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_type_lists_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The current attributes of each occurrence type and each maintenance type."""
     lists = (mappings.OCCURRENCE_TYPE, mappings.MAINTENANCE_TYPE)
-    warehouse = _load(spark, landing_dir, *lists)
+    warehouse = _load(spark, landing_dir, warehouse, *lists)
     return stack(
         _current_attributes(warehouse, mapping).selectExpr(f"'{mapping.name}' AS list_name", "*")
         for mapping in lists
     )
 
 
-def vault_plant_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_plant_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The dated versions of every plant's attributes and of its status."""
-    return _asset_history(spark, landing_dir, mappings.POWER_PLANT)
+    return _asset_history(spark, landing_dir, warehouse, mappings.POWER_PLANT)
 
 
-def vault_substation_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_substation_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The dated versions of every substation's attributes and of its status."""
-    return _asset_history(spark, landing_dir, mappings.SUBSTATION)
+    return _asset_history(spark, landing_dir, warehouse, mappings.SUBSTATION)
 
 
-def vault_line_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_line_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The dated versions of every line's attributes and of its status."""
-    return _asset_history(spark, landing_dir, mappings.TRANSMISSION_LINE)
+    return _asset_history(spark, landing_dir, warehouse, mappings.TRANSMISSION_LINE)
 
 
-def vault_occurrence_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_occurrence_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each day's revision of every incident ticket, with its duration."""
-    return _event_history(spark, landing_dir, mappings.OCCURRENCE)
+    return _event_history(spark, landing_dir, warehouse, mappings.OCCURRENCE)
 
 
-def vault_work_order_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_work_order_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each day's revision of every work order."""
-    return _event_history(spark, landing_dir, mappings.WORK_ORDER)
+    return _event_history(spark, landing_dir, warehouse, mappings.WORK_ORDER)
 
 
-def vault_generation_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_generation_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One row per plant and reading, after late deliveries and corrections."""
     (satellite,) = mappings.GENERATION_READING.targets
-    stored = _load(spark, landing_dir, mappings.GENERATION_READING).read(satellite.name)
-    return stored.select(*satellite.key, *satellite.measures, "load_date")
+    readings = _all_kinds(spark, landing_dir, warehouse, mappings.GENERATION_READING)
+    return readings.select(*satellite.key, *satellite.measures, "load_date")
 
 
-def vault_measurement_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_measurement_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One row per substation or line and reading, after late deliveries and corrections."""
-    readings = _all_kinds(spark, landing_dir, mappings.MEASUREMENT)
+    readings = _all_kinds(spark, landing_dir, warehouse, mappings.MEASUREMENT)
     return readings.select(*MEASUREMENT_COLUMNS, "load_date")
 
 
-def vault_asset_status_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_asset_status_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One status snapshot per asset and day, after late deliveries and corrections."""
     feed = mappings.ASSET_STATUS
     satellite = feed.target_for(PLANT)
-    snapshots = _all_kinds(spark, landing_dir, feed)
+    snapshots = _all_kinds(spark, landing_dir, warehouse, feed)
     return snapshots.select("asset_type", *satellite.key, *satellite.measures, "load_date")
 
 
-def vault_occurrence_asset_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_occurrence_asset_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The links from incidents to the assets they touch."""
-    return _all_kinds(spark, landing_dir, mappings.OCCURRENCE_ASSET).drop("record_source")
+    links = _all_kinds(spark, landing_dir, warehouse, mappings.OCCURRENCE_ASSET)
+    return links.drop("record_source")
 
 
-def vault_work_order_asset_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_work_order_asset_load(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The links from work orders to the assets they touch."""
-    return _all_kinds(spark, landing_dir, mappings.WORK_ORDER_ASSET).drop("record_source")
+    links = _all_kinds(spark, landing_dir, warehouse, mappings.WORK_ORDER_ASSET)
+    return links.drop("record_source")
 
 
-def vault_hubs(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_hubs(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every business key of the eight hubs, with its hash key and the load that first saw it."""
     steps = [_only(mapping, Hub) for mapping in ALL_MAPPINGS if mapping.business_key]
-    warehouse = _load(spark, landing_dir, *steps)
+    warehouse = _load(spark, landing_dir, warehouse, *steps)
     return stack(
         warehouse.read(hub).selectExpr(
             f"'{hub}' AS hub",
@@ -177,10 +210,12 @@ def vault_hubs(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def vault_state_links(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_state_links(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every state that a plant or substation has been in, with the latest link marked."""
     steps = (mappings.STATE, mappings.POWER_PLANT, mappings.SUBSTATION)
-    warehouse = _load(spark, landing_dir, *(_only(step, Hub, Link) for step in steps))
+    warehouse = _load(spark, landing_dir, warehouse, *(_only(step, Hub, Link) for step in steps))
     links = stack(
         business.mark_latest(warehouse.read(state_link(kind)), ["asset_hash_key"])
         .join(_codes(warehouse, kind.hub, kind.code, "asset"), "asset_hash_key")
@@ -193,9 +228,11 @@ def vault_state_links(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def vault_line_role_links(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_line_role_links(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every origin and destination that a line has had, with the latest per role marked."""
-    warehouse = _load(spark, landing_dir, _only(mappings.TRANSMISSION_LINE, Hub, Link))
+    warehouse = _load(spark, landing_dir, warehouse, _only(mappings.TRANSMISSION_LINE, Hub, Link))
     # A line may end at a substation that its hub skips for want of a known state.
     substations = (
         Landing(spark, landing_dir)
@@ -212,39 +249,51 @@ def vault_line_role_links(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def vault_point_in_time(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_point_in_time(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store which satellite versions held for each asset on each day that snapshots span."""
     landing = Landing(spark, landing_dir)
     span = landing.read(tables.ASSET_STATUS).selectExpr("min(snapshot_date)", "max(snapshot_date)")
     rows = business.point_in_time(LiveVault(landing), *span.first())
-    stored = Warehouse.in_scratch(spark).write(business.POINT_IN_TIME, rows, dated_by="pit_date")
+    warehouse = warehouse or Warehouse.in_scratch(spark)
+    stored = warehouse.write(business.POINT_IN_TIME, rows, dated_by="pit_date")
     return stored.drop(*PERIOD_COLUMNS)
 
 
-def vault_event_bridge(spark: SparkSession, landing_dir: str) -> DataFrame:
+def vault_event_bridge(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the way from each incident and work order through its assets to their states."""
     rows = business.event_bridge(LiveVault(Landing(spark, landing_dir)))
-    return Warehouse.in_scratch(spark).write(business.EVENT_BRIDGE, rows)
+    return (warehouse or Warehouse.in_scratch(spark)).write(business.EVENT_BRIDGE, rows)
 
 
-def _load(spark: SparkSession, landing_dir: str, *steps: Mapping) -> Warehouse:
+def _load(
+    spark: SparkSession, landing_dir: str, warehouse: Warehouse | None, *steps: Mapping
+) -> Warehouse:
     """Load as a new installation does: the backlog in one pass, then the newest extract."""
-    landing, warehouse = Landing(spark, landing_dir), Warehouse.in_scratch(spark)
-    for visible in landing.as_it_grew(sources_of(steps))[-2:]:
+    warehouse = warehouse or Warehouse.in_scratch(spark)
+    for visible in Landing(spark, landing_dir).as_it_grew(sources_of(steps))[-2:]:
         load_vault(visible, warehouse, steps)
     return warehouse
 
 
 def _only(mapping: Mapping, *kinds: type[Target]) -> Mapping:
-    return replace(mapping, targets=[t for t in mapping.targets if isinstance(t, kinds)])
+    """A step for some of a mapping's insert-only tables. It keeps track of its own progress."""
+    suffix = "_".join(kind.__name__.lower() for kind in kinds)
+    targets = [target for target in mapping.targets if isinstance(target, kinds)]
+    return replace(mapping, name=f"{mapping.name}_{suffix}", targets=targets)
 
 
 def _codes(warehouse: Warehouse, hub: str, code: str, role: str) -> DataFrame:
     return warehouse.read(hub).selectExpr(f"hash_key AS {role}_hash_key", f"{code} AS {role}_code")
 
 
-def _all_kinds(spark: SparkSession, landing_dir: str, mapping: Mapping) -> DataFrame:
-    return StoredVault(_load(spark, landing_dir, mapping)).all_kinds(mapping)
+def _all_kinds(
+    spark: SparkSession, landing_dir: str, warehouse: Warehouse | None, mapping: Mapping
+) -> DataFrame:
+    return StoredVault(_load(spark, landing_dir, warehouse, mapping)).all_kinds(mapping)
 
 
 def _current_attributes(warehouse: Warehouse, mapping: Mapping) -> DataFrame:
@@ -254,8 +303,10 @@ def _current_attributes(warehouse: Warehouse, mapping: Mapping) -> DataFrame:
     )
 
 
-def _asset_history(spark: SparkSession, landing_dir: str, mapping: Mapping) -> DataFrame:
-    vault = StoredVault(_load(spark, landing_dir, mapping))
+def _asset_history(
+    spark: SparkSession, landing_dir: str, warehouse: Warehouse | None, mapping: Mapping
+) -> DataFrame:
+    vault = StoredVault(_load(spark, landing_dir, warehouse, mapping))
     return stack(
         vault.described(mapping, satellite.name).selectExpr(
             mapping.business_key,
@@ -270,9 +321,11 @@ def _asset_history(spark: SparkSession, landing_dir: str, mapping: Mapping) -> D
     )
 
 
-def _event_history(spark: SparkSession, landing_dir: str, mapping: Mapping) -> DataFrame:
+def _event_history(
+    spark: SparkSession, landing_dir: str, warehouse: Warehouse | None, mapping: Mapping
+) -> DataFrame:
     details = [*mapping.satellite.attributes, *mapping.satellite.derived]
-    versions = StoredVault(_load(spark, landing_dir, mapping)).entries(mapping)
+    versions = StoredVault(_load(spark, landing_dir, warehouse, mapping)).entries(mapping)
     return versions.select(
         mapping.business_key,
         "start_date",

@@ -220,25 +220,22 @@ class LiveVault(Vault):
             )
 
         deliveries = stack(map(of_kind, kinds))
+        # With a constant in the key, Spark would not reuse this shuffle for the next steps.
+        key = ASSET if len(kinds) > 1 else ["hash_key"]
         links = [column for column in deliveries.columns if column.endswith("_hash_key")]
+        fixed = [column for column in (*ASSET, "asset_code", "source_id") if column not in key]
         histories = {f"{subject}_version": f"{subject}_diff" for subject in SUBJECTS}
-        return replay_histories(deliveries, ASSET, histories, ["asset_code", "source_id", *links])
+        return replay_histories(deliveries, key, histories, [*fixed, *links])
 
     def series(self, feed: Mapping, kinds: Sequence[AssetKind]) -> DataFrame:
         measured_by: dict[str, list[AssetKind]] = {}
         for kind in kinds:
             for measure in feed.target_for(kind).measures:
                 measured_by.setdefault(measure, []).append(kind)
-        return (
-            feed.deliveries(self._landing)
-            .where(is_one_of(kinds))
-            .selectExpr(
-                "asset_type",
-                f"asset_id AS {self.asset_key}",
-                feed.moment,
-                "extracted_at",
-                *(f"if({is_one_of(by)}, {name}, NULL) AS {name}" for name, by in measured_by.items()),
-            )
+        measures = (f"if({is_one_of(by)}, {m}, NULL) AS {m}" for m, by in measured_by.items())
+        rows = feed.deliveries(self._landing).where(is_one_of(kinds))
+        return rows.selectExpr(
+            "asset_type", f"asset_id AS {self.asset_key}", feed.moment, "extracted_at", *measures
         )
 
     def event_links(self, events: EventKind) -> DataFrame:

@@ -9,7 +9,9 @@ WITH names (table_name) AS (
     SELECT 'link_' || event || '_' || unnest(['power_plant', 'substation', 'transmission_line'])
     FROM (VALUES ('occurrence'), ('work_order')) AS events (event)
     UNION ALL
-    SELECT 'link_' || unnest(['power_plant_state', 'substation_state', 'transmission_line_substation'])
+    SELECT 'link_' || unnest([
+        'power_plant_state', 'substation_state', 'transmission_line_substation'
+    ])
     UNION ALL
     SELECT 'sat_' || asset || '_' || unnest(['attributes', 'status', 'daily_snapshot'])
     FROM (VALUES ('power_plant'), ('substation'), ('line')) AS assets (asset)

@@ -137,7 +137,8 @@ class MessyGrid:
         orders = _numbered("work_order_id", "order_number", 80)
         self._deliver(tables.WORK_ORDER, orders, maintenance_type_id=types)
         for table in (tables.OCCURRENCE_ASSET, tables.WORK_ORDER_ASSET):
-            links = [{**self._asset(), table.key[0]: self._random.randrange(84)} for _ in range(260)]
+            event, draw = table.key[0], self._random.randrange
+            links = [{**self._asset(), event: draw(84)} for _ in range(260)]
             self._deliver(table, links)
 
     def _asset(self) -> dict[str, object]:

@@ -46,7 +46,8 @@ def test_the_forest_spans_exactly_the_components(case):
 
     assert sum(map(len, components.values())) == len(nodes) == len(tree) + len(components)
     for root, members in components.items():
-        assert members == graph_by_hand.reachable(root, edges) == graph_by_hand.reachable(root, tree)
+        assert members == graph_by_hand.reachable(root, edges)
+        assert members == graph_by_hand.reachable(root, tree)
 
 
 def test_bridges_equal_removing_each_edge(case):

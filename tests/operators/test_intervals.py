@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -36,7 +37,7 @@ def test_ranges_cover_exactly_their_points(spark, levels):
         for position in chance.sample(range(-600, 9000), 3000)
     ]
     edges = [-601, -256, -1, 0, 15, 16, 255, 256, 4095, 4096, 8191, *chance.sample(range(9000), 9)]
-    ranges = {(key, low, high) for key in range(3) for low in edges for high in edges if low <= high}
+    ranges = {(key, *sorted(ends)) for key in range(3) for ends in product(edges, repeat=2)}
 
     def summary(key, low, high):
         inside = [point[3] for point in points if point[0] == key and low <= point[1] <= high]

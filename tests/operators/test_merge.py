@@ -78,7 +78,8 @@ def test_upsert_matches_null_keys_and_preserves_columns(spark):
 
 def test_upsert_keeps_the_more_recent_row(spark):
     ddl = "key int, value int, sent int"
-    stored, rows = frame(spark, ddl, [(1, 1, 5), (2, 1, 5)]), frame(spark, ddl, [(1, 9, 4), (2, 9, 6)])
+    stored = frame(spark, ddl, [(1, 1, 5), (2, 1, 5)])
+    rows = frame(spark, ddl, [(1, 9, 4), (2, 9, 6)])
     merged = upsert(stored, rows, ["key"], recency=["sent"])
     assert rows_of(merged) == [(1, 1, 5, "unchanged"), (2, 9, 6, "updated")]
 

@@ -15,7 +15,7 @@ def test_ranks_hold_across_many_ranges_and_ties(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_ranks(rows, smaller="value", greater="-value")
     assert rows_of(ranked, "id", "smaller", "greater", "ranked_rows") == [
-        (number, sum(other < value for other in values), sum(other > value for other in values), 600)
+        (number, sum(one < value for one in values), sum(one > value for one in values), 600)
         for number, value in enumerate(values)
     ]
 
@@ -29,7 +29,7 @@ def test_top_k_numbers_each_group_and_takes_all_of_a_small_one(spark):
 def test_the_median_of_a_histogram_is_exact(spark):
     chance = random.Random(2)
     groups = {key: [chance.randrange(40) for _ in range(key + 1)] for key in range(40)}
-    histogram = [(key, *entry) for key, values in groups.items() for entry in Counter(values).items()]
+    histogram = [(key, *entry) for key in groups for entry in Counter(groups[key]).items()]
     rows = frame(spark, "key int, value int, copies bigint", histogram)
     assert rows_of(exact_median(rows, ["key"], "value", "copies", bucket_width=7)) == [
         (key, statistics.median(values)) for key, values in groups.items()

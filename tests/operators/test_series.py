@@ -32,7 +32,7 @@ def test_copies_of_a_timestamp_are_no_collision(spark):
 
 def test_gaps_lie_between_consecutive_reported_minutes(spark):
     meters = {1: reported_minutes(1), 2: reported_minutes(2), 3: [5]}
-    rows = [(meter, after(m, s)) for meter, minutes in meters.items() for m in minutes for s in (0, 59)]
+    rows = [(meter, after(m, s)) for meter in meters for m in meters[meter] for s in (0, 59)]
     assert rows_of(silent_stretches(frame(spark, READINGS, rows), ["meter"], "read_at")) == [
         (meter, after(earlier + 1), after(later), later - earlier - 1)
         for meter, minutes in meters.items()
@@ -53,4 +53,5 @@ def test_short_holes_are_filled_on_a_straight_line(spark, longest_hole):
             expected += [(1, m, values[earlier] + slope * (m - earlier), True) for m in missing]
 
     series = frame(spark, "meter int, minute bigint, value int", ((1, *v) for v in values.items()))
-    assert_same_rows(rows_of(interpolate(series, "meter", "minute", "value", longest_hole)), expected)
+    filled = interpolate(series, "meter", "minute", "value", longest_hole)
+    assert_same_rows(rows_of(filled), expected)

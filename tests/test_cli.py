@@ -17,7 +17,7 @@ def run(*arguments):
 
 def test_calendar_bounds_are_checked_before_anything_starts(tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
-        run("galaxy", "--warehouse", tmp_path, "--start-date", "2030-01-01", "--end-date", "2029-01-01")
+        run("galaxy", "--warehouse", tmp_path, "--start-date=2030-01-01", "--end-date=2029-01-01")
     assert stopped.value.code == 2 and "after its end" in capsys.readouterr().err
 
 
@@ -48,10 +48,12 @@ def test_a_refresh_without_any_rows_creates_every_table(tmp_path, warehouse):
 
 
 def test_reports_and_queries_write_their_results(spark, messy_dir, refreshes, tmp_path):
-    sources = {"report": ["--warehouse", refreshes[-1].root.path], "query": ["--landing", messy_dir]}
+    stored = refreshes[-1].root.path
+    sources = {"report": f"--warehouse={stored}", "query": f"--landing={messy_dir}"}
     for command, source in sources.items():
         output = str(tmp_path / command)
-        assert run(command, "assets_as_of_date", *source, "--day", "2026-01-07", "--output", output) == 0
+        code = run(command, "assets_as_of_date", source, "--day=2026-01-07", "--output", output)
+        assert code == 0
         written = spark.read.parquet(output)
         PlainSql(messy_dir).assert_states(specification("assets_as_of_date"), written)
 

@@ -13,14 +13,14 @@ from gridhouse.galaxy.facts import ALL_FACTS
 from gridhouse.galaxy.generated import CalendarBounds
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.galaxy.readers import StoredGalaxy
-from gridhouse.galaxy.tables import BOOKKEEPING, GalaxyTable, stage_upsert
-from gridhouse.galaxy.upkeep import clear_superseded, mark_holidays
+from gridhouse.galaxy.tables import BOOKKEEPING, GALAXY_TABLES, GalaxyTable, stage_upsert
+from gridhouse.galaxy.upkeep import clear_superseded, mark_holidays, upgrade_galaxy
 from gridhouse.operators.constraints import ConstraintError
 from gridhouse.operators.relational import with_columns
 from gridhouse.plans.queries import audit_latest_run, warehouse_refresh
 from gridhouse.specifications import specification
 from tests.messy_grid import EXTRACTS
-from tests.support import PlainSql, copy_of, in_order, noon, rows_of
+from tests.support import PlainSql, copy_of, frame, in_order, noon, rows_of
 
 KEYED_TABLES = [
     *map(GalaxyTable.of_list, LIST_DIMENSIONS),
@@ -86,6 +86,22 @@ def test_rows_keep_their_unique_surrogate_keys(refreshes, table):
     assert len({row[0] for row in later}) == len(later) and later[0][0] > 0
 
 
+def test_a_rerun_adds_no_rows_and_keeps_every_key(spark, messy_dir, refreshes, tmp_path):
+    warehouse, before = copy_of(refreshes[-1], tmp_path), refreshes[-1]
+    queries.galaxy_load(spark, messy_dir, warehouse=warehouse)
+    for table in GALAXY_TABLES:
+        old, new = (rows_of(one.read(table).drop("last_change")) for one in (before, warehouse))
+        assert old == new, table
+
+
+def test_an_older_installation_is_upgraded_once(spark, warehouse):
+    old_format = frame(spark, "capacity_factor_pct decimal(6,4)", [[None]])
+    warehouse.write(facts.GENERATION.name, old_format)
+    assert upgrade_galaxy(warehouse) == ["fact_energy_generation.capacity_factor_pct"]
+    assert upgrade_galaxy(warehouse) == []
+    assert warehouse.read(facts.GENERATION.name).dtypes == [("capacity_factor_pct", "decimal(7,4)")]
+
+
 def test_refreshes_never_lose_a_row(spark, messy_dir):
     seen, before, expected = set(), Counter(), []
     for extract, rows in builds(messy_dir, "table_name, row_id", "galaxy_rows").items():
@@ -136,7 +152,8 @@ def test_superseded_rows_are_those_that_the_last_build_lacks(spark, messy_dir):
         for row, loaded in last_loaded.items()
         if loaded != EXTRACTS[-1]
     ]
-    assert expected and rows_of(queries.fact_superseded_rows(spark, messy_dir)) == in_order(expected)
+    found = rows_of(queries.fact_superseded_rows(spark, messy_dir))
+    assert found and found == in_order(expected)
 
 
 @pytest.mark.parametrize("fact", [facts.ASSET_STATUS, facts.MAINTENANCE], ids=name_of)

@@ -11,6 +11,7 @@ from gridhouse.models.overdue import score_overdue_risk
 from gridhouse.sources.tables import MEASUREMENT
 from tests.support import PlainSql, assert_same_rows, day, frame, land, noon, rows_of
 
+HOURS = "substation_id bigint, hour_start timestamp_ntz, actual_mw double"
 ORDERS = """work_order_id bigint, scheduled_date date, overdue_flag boolean,
     maintenance_type_id bigint, category string, type_level string,
     planned_duration_hours decimal(6,2)"""
@@ -29,7 +30,7 @@ def test_the_forecast_ignores_the_future_and_copes_with_no_load(spark):
     def forecast(future_load):
         rows = [(1, noon(1), 40.0), (1, noon(2), 60.0), (2, noon(1), 0.0)]
         rows += [(station, noon(9), future_load) for station in (1, 2, 3)]
-        hours = frame(spark, "substation_id bigint, hour_start timestamp_ntz, actual_mw double", rows)
+        hours = frame(spark, HOURS, rows)
         return rows_of(forecast_loads(hours, day(5)), "substation_id", "round(forecast_mw, 6)")
 
     assert forecast(1.0) == forecast(900.0) == [(1, 50.0), (2, 0.0)]
@@ -59,6 +60,7 @@ def test_planted_anomalies_are_found_and_little_else(spark, tmp_path):
     chance, rows, planted = random.Random(1), [], set()
     normal = {"frequency_hz": (60, 0.03), "voltage_kv": (230, 2), "system_load_mw": (40, 5)}
     spikes = {"frequency_hz": 59.2, "voltage_kv": 190, "system_load_mw": 400}
+    places = {"frequency_hz": 2, "voltage_kv": 1, "system_load_mw": 2}
     for asset, minutes in ((1, 900), (2, 300), (3, 5)):
         for minute in range(minutes):
             moment = noon(1) + timedelta(minutes=minute)
@@ -69,9 +71,9 @@ def test_planted_anomalies_are_found_and_little_else(spark, tmp_path):
                 planted.add((asset, moment, measure))
             if asset == 2:
                 del values["system_load_mw"]
-            digits = {name: round(Decimal(v), 1 + (name != "voltage_kv")) for name, v in values.items()}
+            stored = {name: round(Decimal(value), places[name]) for name, value in values.items()}
             point = {"asset_type": "substation", "asset_id": asset, "extracted_at": noon(9)}
-            rows.append({**point, "reading_timestamp": moment, **digits})
+            rows.append({**point, "reading_timestamp": moment, **stored})
     land(tmp_path, MEASUREMENT, rows + rows[:50])
 
     flagged = queries.telemetry_anomaly_model(spark, str(tmp_path))

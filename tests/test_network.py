@@ -21,7 +21,8 @@ def test_islands(spark, network):
     expected = []
     for node, code in codes.items():
         island = graph_by_hand.reachable(node, edges)
-        expected.append((node, code, min(island), len(island), sum(a in island for _, a, _ in edges)))
+        lines = sum(origin in island for _, origin, _ in edges)
+        expected.append((node, code, min(island), len(island), lines))
     assert rows_of(queries.grid_islands(spark, folder)) == in_order(expected)
 
 

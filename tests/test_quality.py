@@ -6,7 +6,6 @@ import pytest
 
 from gridhouse.quality import queries
 from gridhouse.quality.vault_integrity import vault_integrity
-from gridhouse.sources import tables
 from gridhouse.sources.landing import SchemaError
 from tests.support import PlainSql, copy_of, in_order, land_nothing, rows_of
 
@@ -15,8 +14,9 @@ def test_null_profile_equals_counting(spark, messy, messy_dir):
     expected = []
     for table, rows in messy.rows.items():
         for extract, size in Counter(row["extracted_at"] for row in rows).items():
+            delivered = [row for row in rows if row["extracted_at"] == extract]
             for field in table.fields:
-                nulls = sum(row[field.name] is None for row in rows if row["extracted_at"] == extract)
+                nulls = sum(row[field.name] is None for row in delivered)
                 verdict = (not field.nullable, field.nullable or not nulls)
                 expected.append((table.name, field.name, extract, size, nulls, *verdict))
     assert rows_of(queries.check_null_profile(spark, messy_dir)) == in_order(expected)

@@ -57,10 +57,8 @@ def test_a_span_of_days_prunes_the_other_months(refreshes):
 
 
 def test_areas_named_twice_double_nothing_and_none_show_nothing(refreshes):
-    galaxy = StoredGalaxy(refreshes[-1])
-    once, twice, none = (
-        area_restricted_monitoring(galaxy, ["Coast", "Delta"] * times).count() for times in (1, 2, 0)
-    )
+    galaxy, areas = StoredGalaxy(refreshes[-1]), ["Coast", "Delta"]
+    once, twice, none = (area_restricted_monitoring(galaxy, areas * n).count() for n in (1, 2, 0))
     assert once == twice > none == 0
 
 
@@ -87,7 +85,8 @@ def test_quantiles_are_within_a_thousandth_of_their_position(request, spark, dat
 def test_coverage_is_within_five_percent(request, spark, data):
     folder = request.getfixturevalue(data)
     exact = {row[:3]: row[3:] for row in PlainSql(folder).select("*", "exact_reporting_coverage")}
-    estimated = {row[:3]: row[3:] for row in rows_of(queries.approx_reporting_coverage(spark, folder))}
+    rows = rows_of(queries.approx_reporting_coverage(spark, folder))
+    estimated = {row[:3]: row[3:] for row in rows}
     assert estimated.keys() == exact.keys()
     for period, figures in exact.items():
         assert estimated[period] == pytest.approx(figures, rel=0.05, abs=2)

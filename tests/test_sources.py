@@ -12,7 +12,7 @@ from tests.support import frame, land, noon, rows_of
 
 
 def state(number, name, extract):
-    return {"state_id": number, "state_code": "S", "state_name": name, "extracted_at": noon(extract)}
+    return dict(state_id=number, state_code="S", state_name=name, extracted_at=noon(extract))
 
 
 @pytest.fixture
@@ -51,7 +51,8 @@ def test_an_extract_is_hidden_until_all_of_it_has_landed(spark, tmp_path):
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     ddl = "state_id string, state_code string, state_name string, extracted_at timestamp_ntz"
-    frame(spark, ddl, [("1", "S", "South", noon(1))]).write.parquet(f"{tmp_path}/grid_state.parquet")
+    states = frame(spark, ddl, [("1", "S", "South", noon(1))])
+    states.write.parquet(f"{tmp_path}/grid_state.parquet")
     with pytest.raises(SchemaError, match="state_id is string.*control_area is missing"):
         Landing(spark, str(tmp_path)).verify([GRID_STATE])
 
@@ -73,7 +74,8 @@ def test_later_extracts_hold_only_what_changed(spark, tmp_path, database_url):
     states.write.jdbc(database_url, "grid_state")
     database, landing = Database(database_url), Landing(spark, str(tmp_path))
     extract_database(database, landing, [GRID_STATE], noon(1))
-    execute(spark, database_url, """UPDATE grid_state SET "state_name" = 'Süd' WHERE "state_id" = 2""")
+    rename = """UPDATE grid_state SET "state_name" = 'Süd' WHERE "state_id" = 2"""
+    execute(spark, database_url, rename)
     for extract in (2, 3):
         extract_database(database, landing, [GRID_STATE], noon(extract))
     landed = landing.reopened().read(GRID_STATE)

@@ -26,7 +26,8 @@ def comparisons(request, spark, messy_dir, sample_dir):
             scope = "dimension" if "dimension" in result.columns else "true"
             keys = rows_of(result, "surrogate_key", scope)
             assert len(set(keys)) == len(keys) and keys[0][0] > 0
-        PlainSql(folder).assert_states(specification(STATED_BY[query]), result.drop("surrogate_key"))
+        statement = specification(STATED_BY[query])
+        PlainSql(folder).assert_states(statement, result.drop("surrogate_key"))
 
     with computed_ahead(request, compare) as outcomes:
         yield outcomes

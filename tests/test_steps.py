@@ -50,7 +50,10 @@ def test_bad_mappings_are_rejected_before_any_write(spark, tmp_path, warehouse,
 
 
 def test_a_step_sees_the_tables_it_needs(warehouse):
-    doubled = step("doubled", 20, lambda now: now.read("plain").selectExpr("2 * id AS id"), ["plain"])
+    def double(snapshot):
+        return snapshot.read("plain").selectExpr("2 * id AS id")
+
+    doubled = step("doubled", 20, double, needs=["plain"])
     run_steps(warehouse, "test", [doubled, step("plain", 10, numbers)], noon(1))
     assert rows_of(warehouse.read("doubled")) == [(0,), (2,)]
     columns = ("step_order", "status", "rows_processed", "extracted_at", "started_at < ended_at")

@@ -19,6 +19,7 @@ from tests.messy_grid import EXTRACTS
 from tests.support import PlainSql, in_order, land, noon, rows_of
 
 TABLES = [table for mapping in ALL_MAPPINGS for table in mapping.tables]
+COUNTED = ("inserted", "closed", "updated")
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +44,10 @@ def changes(messy_dir):
 
 def test_change_counts_equal_comparing_before_and_after(spark, messy_dir, changes):
     def expected(extract, table):
-        counts = [changes[extract, table, kind] for kind in ("inserted", "closed", "updated")]
+        counts = [changes[extract, table, kind] for kind in COUNTED]
         return extract, table, *counts, sum(counts)
 
-    assert {kind for _, _, kind in changes} == {"inserted", "closed", "updated"}
+    assert {kind for _, _, kind in changes} == set(COUNTED)
     assert rows_of(vault_change_counts(spark, messy_dir)) == in_order(
         expected(extract, table) for extract in EXTRACTS for table in TABLES
     )
@@ -55,7 +56,7 @@ def test_change_counts_equal_comparing_before_and_after(spark, messy_dir, change
 def test_a_restart_does_only_what_the_failed_run_left(spark, messy_dir, changes):
     expected = []
     for step in ALL_MAPPINGS:
-        due = sum(n for (at, table, _), n in changes.items() if at == EXTRACTS[-1] and table in step.tables)
+        due = sum(changes[EXTRACTS[-1], table, kind] for table in step.tables for kind in COUNTED)
         finished = step.order < mappings.MEASUREMENT.order
         if finished:
             expected.append((1, step.name, step.order, "SUCCESS", due, False))
@@ -124,7 +125,8 @@ def test_readings_wait_for_their_plant_and_rewrite_only_their_month(spark, tmp_p
     load_vault(landing, warehouse, [step])
     assert warehouse.read(step.waiting_table).isEmpty()
     assert warehouse.periods("sat_gen_reading", changed_since=before) == {202512}
-    assert rows_of(warehouse.read("sat_gen_reading"), "year_month", "load_date", "record_source") == [
+    readings = warehouse.read("sat_gen_reading")
+    assert rows_of(readings, "year_month", "load_date", "record_source") == [
         (202511, noon(1), "OLTP"),
         (202512, noon(1), "OLTP"),
         (202512, noon(2), "OLTP"),
