@@ -13,6 +13,9 @@ from gridhouse.functions.literals import literal
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1440
 
+# Minutes are numbered from here, which lies before every timestamp, so no number is negative.
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
 # The levels of a rollup, and the date pattern by which each names its periods.
 GRAINS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy", "all": "'ALL'"}
 
@@ -46,31 +49,46 @@ def periods_of(day: str, grains: Iterable[str] = GRAINS) -> str:
     return f"inline(array({', '.join(levels)}))"
 
 
-def minute_of_day(timestamp: str) -> str:
-    """Minutes since midnight, the key of the time-of-day dimension."""
-    return f"(hour({timestamp}) * {MINUTES_PER_HOUR} + minute({timestamp}))"
-
-
 def minute_number(day: str, minute: str) -> str:
-    """Number the clock minutes from 1970 on, given a day and a minute of that day."""
-    return f"(bigint(unix_date({day})) * {MINUTES_PER_DAY} + {minute})"
+    """Number all clock minutes consecutively, given a day and a minute of that day."""
+    return f"(bigint(datediff({day}, {day_of(_ORIGIN)})) * {MINUTES_PER_DAY} + {minute})"
 
 
 def minute_number_of(timestamp: str) -> str:
     """The number of the clock minute that a timestamp falls into."""
-    return minute_number(day_of(timestamp), minute_of_day(timestamp))
+    return f"bigint({_whole('MINUTE', timestamp)})"
+
+
+def minute_of_day(timestamp: str) -> str:
+    """Minutes since midnight, the key of the time-of-day dimension."""
+    return f"int({minute_number_of(timestamp)} % {MINUTES_PER_DAY})"
 
 
 def minute_start(number: str) -> str:
     """The timestamp at which a numbered minute starts."""
-    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({number}) * INTERVAL '1' MINUTE)"
+    return f"({_ORIGIN} + ({number}) * INTERVAL '1' MINUTE)"
+
+
+def time_into_minute(timestamp: str) -> str:
+    """The interval from the start of a timestamp's clock minute to the timestamp."""
+    return f"({timestamp} - {_ORIGIN} - {_whole('MINUTE', timestamp)})"
+
+
+def minute_mask(number: str) -> str:
+    """Aggregate over minute numbers of one clock hour: one bit for each minute that occurs."""
+    return f"bit_or(shiftleft(1L, int({number} % {MINUTES_PER_HOUR})))"
 
 
 def hour_start(timestamp: str) -> str:
     """The start of the clock hour that a timestamp falls into."""
-    return f"(CAST({day_of(timestamp)} AS TIMESTAMP_NTZ) + hour({timestamp}) * INTERVAL '1' HOUR)"
+    return f"({_ORIGIN} + {_whole('HOUR', timestamp)})"
 
 
 def seconds_between(start: str, end: str) -> str:
     """Exact decimal seconds from one timestamp to another, negative if `end` is earlier."""
     return f"CAST({end} - {start} AS DECIMAL(20, 6))"
+
+
+def _whole(unit: str, timestamp: str) -> str:
+    """The interval of whole units from the origin to a timestamp."""
+    return f"CAST({timestamp} - {_ORIGIN} AS INTERVAL {unit})"

@@ -14,7 +14,14 @@ from gridhouse.galaxy.facts import ALL_FACTS, Fact, SeriesFact
 from gridhouse.galaxy.generated import DEFAULT_BOUNDS, JUNK_DIMENSION, CalendarBounds
 from gridhouse.galaxy.readers import StoredGalaxy
 from gridhouse.galaxy.staleness import stale_periods
-from gridhouse.galaxy.tables import CALENDAR, CLOCK, GalaxyTable, loaded_mark, stage_upsert
+from gridhouse.galaxy.tables import (
+    CALENDAR,
+    CLOCK,
+    GalaxyTable,
+    dimensions_of,
+    loaded_mark,
+    stage_upsert,
+)
 from gridhouse.operators.constraints import enforce, findings
 from gridhouse.operators.series import minute_collisions
 from gridhouse.plans.steps import PlanError, Prepared, Step, run_steps
@@ -99,7 +106,7 @@ class _GalaxyLoad:
 
         for order, fact in zip(range(100, 160, 10), ALL_FACTS):
             needs = [kind.dimension for kind in self._kinds]
-            needs += GalaxyTable.of_fact(fact).parents.values()
+            needs += dimensions_of(fact).values()
             prepare = partial(self._stage_fact, fact)
             yield Step(fact.name, order, ", ".join(fact.source), [fact.name], prepare, needs)
 

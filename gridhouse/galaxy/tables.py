@@ -10,7 +10,7 @@ Besides its own columns every stored row has:
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -33,11 +33,10 @@ BOOKKEEPING = ("first_loaded_at", "last_change", "superseded_after")
 
 @dataclass(frozen=True)
 class GalaxyTable:
-    """A stored table and its constraints.
+    """A stored table, whose rows are identified by `key`.
 
-    Rows are unique by `key`. `preserved` columns are maintained by hand and outlive loads.
-    A stored row is not overwritten by one that is older by the `recency` columns.
-    `parents` maps a fact's keys to their dimensions. Exactly one of `one_of` is set in each row.
+    `preserved` columns are maintained by hand and outlive loads. A stored row is not overwritten
+    by one that is older by the `recency` columns. `fact` is set if the table stores one.
     """
 
     name: str
@@ -45,9 +44,7 @@ class GalaxyTable:
     surrogate_key: str | None = None
     preserved: Sequence[str] = ()
     recency: Sequence[str] = ()
-    parents: dict[str, str] = field(default_factory=dict)
-    one_of: Sequence[str] = ()
-    dated_by: str | None = None
+    fact: Fact | None = None
 
     @classmethod
     def of_list(cls, dimension: ListDimension) -> GalaxyTable:
@@ -61,38 +58,8 @@ class GalaxyTable:
 
     @classmethod
     def of_fact(cls, fact: Fact) -> GalaxyTable:
-        """The table in which a fact is stored."""
-        parents = {"sk_date": CALENDAR.name, STATES.surrogate_key: STATES.name}
-        parents.update({kind.surrogate_key: kind.dimension for kind in fact.kinds})
-        if fact.by_minute:
-            parents["sk_time_of_day"] = CLOCK.name
-        if fact.types:
-            parents[fact.types.surrogate_key] = fact.types.name
-        if fact.flag:
-            parents["sk_junk_flags"] = JUNK_DIMENSION
-        return cls(
-            fact.name,
-            fact.grain,
-            fact.row_key,
-            recency=fact.recency,
-            parents=parents,
-            one_of=fact.asset_keys,
-            dated_by=FACT_DAY,
-        )
-
-    def violations(self, warehouse: Warehouse, rows: DataFrame) -> list[DataFrame]:
-        """Check rows against the constraints; keys only against dimensions that are stored."""
-        checks = [constraints.repeated_keys(rows, self.key)]
-        if self.one_of:
-            checks.append(constraints.not_exactly_one(rows, self.one_of))
-        parents = {
-            column: warehouse.read(dimension)
-            for column, dimension in self.parents.items()
-            if dimension in warehouse.tables
-        }
-        if parents:
-            checks.append(constraints.missing_parents(rows, parents))
-        return checks
+        """The table in which a fact is stored, split by year and month."""
+        return cls(fact.name, fact.grain, fact.row_key, recency=fact.recency, fact=fact)
 
 
 CALENDAR = GalaxyTable("dim_date", ["sk_date"], preserved=["holiday_flag"])
@@ -108,6 +75,44 @@ GALAXY_TABLES = (
 )
 
 
+def dimensions_of(fact: Fact) -> dict[str, str]:
+    """The dimension that each key column of a stored fact points to."""
+    parents = {"sk_date": CALENDAR.name, STATES.surrogate_key: STATES.name}
+    parents.update({kind.surrogate_key: kind.dimension for kind in fact.kinds})
+    if fact.by_minute:
+        parents["sk_time_of_day"] = CLOCK.name
+    if fact.types:
+        parents[fact.types.surrogate_key] = fact.types.name
+    if fact.flag:
+        parents["sk_junk_flags"] = JUNK_DIMENSION
+    return parents
+
+
+def check_fact(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> None:
+    """Raise `ConstraintError` unless rows have a unique grain, one asset each and valid keys.
+
+    Keys are checked against the dimensions that are stored.
+    """
+    parents = dimensions_of(fact)
+    optional = [STATES.surrogate_key, *fact.asset_keys]
+    conditions = {
+        "exactly one asset": constraints.exactly_one_set(fact.asset_keys),
+        "required keys": constraints.all_set(key for key in parents if key not in optional),
+    }
+    stored = {key: warehouse.read(dim) for key, dim in parents.items() if dim in warehouse.tables}
+    checks = [
+        constraints.repeated_keys(rows, fact.grain),
+        constraints.failed_conditions(rows, conditions, fact.grain),
+        constraints.missing_parents(rows, stored),
+    ]
+    constraints.enforce(fact.name, checks)
+
+
+def loaded_mark(table: str) -> str:
+    """The name of the mark that holds the time of a table's latest load."""
+    return f"galaxy.{table}.loaded_at"
+
+
 def stage_upsert(
     warehouse: Warehouse,
     table: GalaxyTable,
@@ -120,8 +125,36 @@ def stage_upsert(
     """Upsert rows into a table, or into the given `periods` of it, in which they must all lie.
 
     Normally the rows are a `complete` build, so stored ones that they lack become superseded.
-    What is written to a fact is checked, and `ConstraintError` is raised if it breaks a rule.
+    What is written to a fact must pass `check_fact`.
     """
+    merged, counting = count_changes(_merge(warehouse, table, rows, loaded_at, periods, complete))
+    key_mark = f"galaxy.{table.name}.highest_key"
+    highest = warehouse.mark(key_mark) or 0
+    if table.surrogate_key:
+        merged = assign_surrogate_keys(merged, table.surrogate_key, highest)
+        merged, keys = observe(merged, highest=f"max({table.surrogate_key})")
+
+    dated_by = FACT_DAY if table.fact else None
+    staged = warehouse.stage(table.name, merged.drop("change"), dated_by=dated_by, periods=periods)
+    if table.fact:
+        check_fact(warehouse, table.fact, warehouse.preview(staged))
+
+    marks = {loaded_mark(table.name): loaded_at.isoformat()}
+    if table.surrogate_key:
+        marks[key_mark] = max(highest, keys.get["highest"] or 0)
+    counts = counting.get
+    return Prepared([staged], {table.name: counts}, sum(counts.values()) - counts["kept"], marks)
+
+
+def _merge(
+    warehouse: Warehouse,
+    table: GalaxyTable,
+    rows: DataFrame,
+    loaded_at: datetime,
+    periods: Collection[int] | None,
+    complete: bool,
+) -> DataFrame:
+    """The stored and the new rows with their bookkeeping; new ones lack their surrogate key."""
     own_key = [table.surrogate_key] if table.surrogate_key else []
     offered = rows.selectExpr(
         *(f"bigint(NULL) AS {name}" for name in own_key),
@@ -138,32 +171,12 @@ def stage_upsert(
         uncompared=[*table.recency, *BOOKKEEPING],
         recency=table.recency,
     )
-    if complete:
-        previous = warehouse.mark(loaded_mark(table.name)) or loaded_at.isoformat()
-        since = f"coalesce(superseded_after, {literal(datetime.fromisoformat(previous))})"
-        superseded_after = f"if(change = 'kept', {since}, NULL)"
-        stamps = {"last_change": "change", "superseded_after": superseded_after}
-    else:
-        stamps = {"last_change": "coalesce(last_change, change)"}
-    merged, counting = count_changes(with_columns(merged, **stamps))
-
-    key_mark = f"galaxy.{table.name}.highest_key"
-    highest = warehouse.mark(key_mark) or 0
-    if table.surrogate_key:
-        merged = assign_surrogate_keys(merged, table.surrogate_key, highest)
-        merged, keys = observe(merged, highest=f"max({table.surrogate_key})")
-
-    written = merged.drop("change")
-    staged = warehouse.stage(table.name, written, dated_by=table.dated_by, periods=periods)
-    if table.parents:
-        constraints.enforce(table.name, table.violations(warehouse, warehouse.preview(staged)))
-    marks = {loaded_mark(table.name): loaded_at.isoformat()}
-    if table.surrogate_key:
-        marks[key_mark] = max(highest, keys.get["highest"] or 0)
-    counts = counting.get
-    return Prepared([staged], {table.name: counts}, sum(counts.values()) - counts["kept"], marks)
-
-
-def loaded_mark(table: str) -> str:
-    """The name of the mark that holds the time of a table's latest load."""
-    return f"galaxy.{table}.loaded_at"
+    if not complete:
+        return with_columns(merged, last_change="coalesce(last_change, change)")
+    previous_load = warehouse.mark(loaded_mark(table.name))
+    previous = literal(datetime.fromisoformat(previous_load) if previous_load else loaded_at)
+    return with_columns(
+        merged,
+        last_change="change",
+        superseded_after=f"if(change = 'kept', coalesce(superseded_after, {previous}), NULL)",
+    )

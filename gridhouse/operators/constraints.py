@@ -25,10 +25,24 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return findings(repeated, "unique key", key)
 
 
-def not_exactly_one(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows in which none, or more than one, of the columns is set."""
-    filled = " + ".join(f"int({column} IS NOT NULL)" for column in columns)
-    return findings(rows.where(f"{filled} != 1"), "exactly one asset", columns)
+def all_set(columns: Iterable[str]) -> str:
+    """SQL for the condition that none of the columns is null."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
+def exactly_one_set(columns: Iterable[str]) -> str:
+    """SQL for the condition that all of the columns but one are null."""
+    return " + ".join(f"int({column} IS NOT NULL)" for column in columns) + " = 1"
+
+
+def failed_conditions(
+    rows: DataFrame, conditions: Mapping[str, str], key: Sequence[str]
+) -> DataFrame:
+    """The rows for which a named condition is false, identified by `key`, in one scan for all."""
+    names = ", ".join(f"if(NOT ({sql}), {literal(rule)}, NULL)" for rule, sql in conditions.items())
+    return rows.where(" OR ".join(f"NOT ({sql})" for sql in conditions.values())).selectExpr(
+        f"explode(array_compact(array({names}))) AS rule", f"to_json({struct_of(key)}) AS finding"
+    )
 
 
 def missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gridhouse.functions.times import hour_start
 from gridhouse.operators.ordering import over_earlier_rows
-from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.relational import aggregate, stack, with_columns
 from gridhouse.storage.scratch import materialize
 
 BLOCK_BITS = 4
@@ -58,34 +58,39 @@ def aggregate_ranges(
     """For each range, aggregate the points of its key from `low` to `high`, both inclusive.
 
     `points` has the key, a whole number `position` that is unique per key, and the columns that
-    `measures` maps to 'sum', 'min' or 'max'. `ranges` must be distinct rows. Measures are null
-    for a range without points.
+    `measures` maps to 'sum', 'min' or 'max'. `ranges` must be distinct and not empty.
+    Measures are null for a range without points.
 
     Joining ranges to points would make a pair of each long range with each point. Points are
     therefore summed up in aligned blocks of 1, 16, 256, ... positions, `levels` sizes in all, and
-    a range is tiled with the largest blocks that fit: at most 30 of each size but the last.
+    a range is tiled with the largest blocks that fit. A tile is a run of blocks inside one block of
+    the next size, so it meets at most 16 rows, and a range has two per size but the last.
     """
     combined = {name: f"{function}({name})" for name, function in measures.items()}
 
-    def coarsened(finer: DataFrame, first: int, last: int) -> DataFrame:
-        targets = finer.selectExpr("*", f"explode(sequence({first}, {last})) AS target")
+    def coarsened(finer: DataFrame, top_level: int) -> DataFrame:
+        targets = finer.selectExpr("*", f"explode(sequence(1, {top_level})) AS target")
         block = f"shiftright(block, (target - level) * {BLOCK_BITS}) AS block"
         return aggregate(targets, [*key, "target AS level", block], **combined)
 
-    # Only the first level is made from the points; all others come from its far fewer blocks.
-    singles = points.selectExpr(*key, "0 AS level", "position AS block", *measures)
-    layers = [materialize(singles, "points")]
+    def parent(block: str) -> str:
+        return f"shiftright({block}, {BLOCK_BITS})"
+
+    blocks = points.selectExpr(*key, "0 AS level", "position AS block", *measures)
     if levels > 1:
-        layers.append(materialize(coarsened(layers[0], 1, 1), "blocks"))
-    if levels > 2:
-        layers.append(coarsened(layers[1], 2, levels - 1))
-    tiles = (
+        # Only the first level is made from the points; the others come from its far fewer blocks.
+        blocks = stack([blocks, coarsened(coarsened(blocks, 1), levels - 1)])
+    parents = f"sequence({parent('first_block')}, {parent('end_block - 1')})"
+    tiles = materialize(
         ranges.selectExpr("*", f"inline(array({', '.join(_runs_of_blocks(levels))}))")
         .where("first_block < end_block")
-        .selectExpr("*", "explode(sequence(first_block, end_block - 1)) AS block")
+        .selectExpr("*", f"explode({parents}) AS parent"),
+        "tiles",
     )
-    covered = tiles.join(stack(layers), [*key, "level", "block"], "left")
-    return aggregate(covered, ranges.columns, **combined)
+    covered = tiles.join(
+        with_columns(blocks, parent=parent("block")), ["parent", "level", *key]
+    ).where("first_block <= block AND block < end_block")
+    return aggregate(stack([covered, tiles]), ranges.columns, **combined)
 
 
 def _runs_of_blocks(levels: int) -> list[str]:

@@ -6,29 +6,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridhouse.functions.times import MINUTES_PER_DAY, minute_number_of, minute_start
-from gridhouse.operators.relational import aggregate
+from gridhouse.functions.times import (
+    MINUTES_PER_DAY,
+    MINUTES_PER_HOUR,
+    minute_mask,
+    minute_number_of,
+    minute_start,
+    time_into_minute,
+)
+from gridhouse.operators.relational import aggregate, with_columns
 
 _MASK_BITS = 6
 _MASK_WIDTH = 1 << _MASK_BITS
 
 
 def minute_collisions(readings: DataFrame, meter: Sequence[str], timestamp: str) -> DataFrame:
-    """Find the clock minutes in which a meter has two or more distinct timestamps."""
-    minutes = aggregate(
-        readings,
-        [*meter, f"{minute_number_of(timestamp)} AS minute"],
-        readings=f"count(DISTINCT {timestamp})",
-        first_timestamp=f"min({timestamp})",
+    """Find the clock minutes in which a meter has two or more distinct timestamps.
+
+    Only one of them can lie exactly on the minute, as most readings do. Those are folded into one
+    bit per minute before the shuffle, and only the others are counted one by one.
+    """
+    timed = with_columns(readings, minute=minute_number_of(timestamp))
+    on_the_minute = f"({time_into_minute(timestamp)} = INTERVAL '0' SECOND)"
+    meter_hour = [*meter, f"minute DIV {MINUTES_PER_HOUR} AS hour"]
+    punctual = aggregate(timed.where(on_the_minute), meter_hour, mask=minute_mask("minute"))
+    others = aggregate(
+        timed.where(f"NOT {on_the_minute}"),
+        [*meter_hour, "minute"],
+        others=f"count(DISTINCT {timestamp})",
+        first_other=f"min({timestamp})",
         kept_timestamp=f"max({timestamp})",
     )
-    return minutes.where("readings > 1").selectExpr(
+    at_start = f"nvl(bit_get(mask, int(minute % {MINUTES_PER_HOUR})), 0)"
+    minutes = others.join(punctual, ["hour", *meter], "left").selectExpr(
         *meter,
         f"{minute_start('minute')} AS minute_start",
-        "readings",
-        "first_timestamp",
+        f"others + {at_start} AS readings",
+        f"if({at_start} = 1, {minute_start('minute')}, first_other) AS first_timestamp",
         "kept_timestamp",
     )
+    return minutes.where("readings > 1")
 
 
 def silent_stretches(readings: DataFrame, meter: Sequence[str], timestamp: str) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from gridhouse.operators.relational import aggregate, struct_of
+from gridhouse.functions.literals import literal
+from gridhouse.operators.relational import aggregate
 from gridhouse.sources.declarations import SourceTable
 
+_MASK_BITS = 64
+
 
 def null_profile(rows: DataFrame, table: SourceTable) -> DataFrame:
     """Count the nulls of every column in every extract, in one pass over the table."""
@@ -33,24 +39,41 @@ def null_profile(rows: DataFrame, table: SourceTable) -> DataFrame:
     )
 
 
-def key_profile(rows: DataFrame, table: SourceTable) -> DataFrame:
-    """One row that tells a table's plain repeats from redelivered and from changed records."""
+def key_profile(rows: DataFrame, table: SourceTable, extracts: Sequence[datetime]) -> DataFrame:
+    """One row that tells a table's plain repeats from redelivered and from changed records.
+
+    `extracts` lists every value of `extracted_at`. Rows of one key and extract are copies, so a key
+    has as many distinct rows as extracts, and one shuffle of plain counters is enough.
+    """
     content = [name for name in table.columns if name not in (*table.key, table.row_id)]
-    state = struct_of(content)
     per_key = aggregate(
-        aggregate(rows, list(dict.fromkeys([*table.key, *rows.columns])), copies="count(*)"),
+        rows,
         table.key,
-        copies="sum(copies)",
-        variants="count(*)",
-        redelivered="min(extracted_at) < max(extracted_at)",
-        changed=f"min({state}) < max({state})" if content else "false",
+        copies="count(*)",
+        variants=_distinct_among("extracted_at", extracts),
+        changed=" OR ".join(map(_varies, content)) or "false",
     )
     return per_key.selectExpr(
         f"'{table.name}' AS table_name",
         "nvl(sum(copies), 0) AS row_count",
         "nvl(sum(variants), 0) AS distinct_rows",
         "count(*) AS distinct_keys",
-        "count_if(redelivered) AS redelivered_keys",
+        "count_if(variants > 1) AS redelivered_keys",
         "count_if(changed) AS changed_keys",
         "nvl(max(copies), 0) AS max_rows_per_key",
     )
+
+
+def _varies(column: str) -> str:
+    """Aggregate: whether a column has two different values, null counting as one."""
+    return f"min({column}) < max({column}) OR count({column}) BETWEEN 1 AND count(*) - 1"
+
+
+def _distinct_among(column: str, values: Sequence[datetime]) -> str:
+    """Aggregate: how many of the values occur. `count(DISTINCT)` would take a second shuffle."""
+    counts = []
+    for start in range(0, len(values), _MASK_BITS):
+        chunk = enumerate(values[start : start + _MASK_BITS])
+        bits = " ".join(f"WHEN {literal(value)} THEN shiftleft(1L, {bit})" for bit, value in chunk)
+        counts.append(f"bit_count(bit_or(CASE {column} {bits} ELSE 0L END))")
+    return " + ".join(counts) or "0"

@@ -42,7 +42,8 @@ def check_null_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 def check_key_uniqueness(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Measure repeated rows and keys per table, telling harmless redeliveries from changes."""
     landing = Landing(spark, landing_dir)
-    return stack(key_profile(landing.read(table), table) for table in tables.ALL_TABLES)
+    extracts = landing.extracts(tables.ALL_TABLES)
+    return stack(key_profile(landing.read(table), table, extracts) for table in tables.ALL_TABLES)
 
 
 def check_minute_collisions(spark: SparkSession, landing_dir: str) -> DataFrame:

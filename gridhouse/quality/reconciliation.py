@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridhouse.assets import ALL_KINDS, PLANT, is_one_of
-from gridhouse.functions.times import day_of
+from gridhouse.functions.times import (
+    MINUTES_PER_HOUR,
+    day_of,
+    minute_mask,
+    minute_number_of,
+    minute_start,
+    time_into_minute,
+)
 from gridhouse.galaxy import facts
 from gridhouse.galaxy.readers import Galaxy
-from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.relational import aggregate, stack, with_columns
 from gridhouse.sources import tables
 from gridhouse.sources.declarations import SourceTable
 from gridhouse.sources.landing import Landing
@@ -65,7 +72,11 @@ def reconcile(landing: Landing, galaxy: Galaxy) -> DataFrame:
 
 
 def _hourly_counts(landing: Landing) -> DataFrame:
-    """Per meter and hour: all rows, distinct deliveries, records, and the fact slots they fill."""
+    """Per meter and hour: all rows, distinct deliveries, records, and the fact slots they fill.
+
+    Distinct values are counted as bits, one per minute of the hour. A meter that reports on the
+    minute then sends one row per hour and extract into the first shuffle, not sixty.
+    """
     delivered = stack(
         by_meter(landing, fact.feed.source).selectExpr(
             *METER,
@@ -75,18 +86,29 @@ def _hourly_counts(landing: Landing) -> DataFrame:
         )
         for fact in _RECONCILED_FACTS
     )
-    # A record comes at most once per extract; a distinct count would shuffle every row twice.
-    records = aggregate(
-        delivered,
-        ["moment", *reversed(METER), "is_allowed"],
+    timed = with_columns(
+        delivered, minute=minute_number_of("moment"), delay=time_into_minute("moment")
+    )
+    meter = [*METER, "is_allowed"]
+    per_extract = aggregate(
+        timed,
+        [*meter, f"minute DIV {MINUTES_PER_HOUR} AS hour", "delay", "extracted_at"],
         copies="count(*)",
-        deliveries="size(collect_set(extracted_at))",
+        mask=minute_mask("minute"),
+    )
+    per_delay = aggregate(
+        per_extract,
+        [*meter, "hour", "delay"],
+        copies="sum(copies)",
+        deliveries="sum(bit_count(mask))",
+        mask="bit_or(mask)",
     )
     return aggregate(
-        records,
-        [*METER, "is_allowed", f"{day_of('moment')} AS day", "hour(moment) AS hour"],
+        per_delay,
+        [*meter, "hour"],
+        day=day_of(minute_start(f"hour * {MINUTES_PER_HOUR}")),
         copies="sum(copies)",
         deliveries="sum(deliveries)",
-        records="count(*)",
-        slots="bit_count(bit_or(shiftleft(1L, minute(moment))))",
+        records="sum(bit_count(mask))",
+        slots="bit_count(bit_or(mask))",
     )

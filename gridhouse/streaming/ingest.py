@@ -103,16 +103,23 @@ def _stage_generation(warehouse: Warehouse, batch: DataFrame) -> Prepared:
 
 
 def _stage_work_orders(warehouse: Warehouse, batch: DataFrame) -> Prepared:
-    key, stored = "order_number", warehouse.stored(WORK_ORDER_HISTORY)
-    history = merge_versions(stored, batch, key)
+    """Rewrite the periods in which the batch's changes, or the versions they meet, start."""
+    key, periods = "order_number", None
+    if warehouse.folders(WORK_ORDER_HISTORY):
+        still_open = warehouse.read(WORK_ORDER_HISTORY).where("end_date IS NULL")
+        met = still_open.join(batch, key, "left_semi")
+        periods = warehouse.periods_of(with_stored(met, batch), "start_date")
+    stored = warehouse.stored(WORK_ORDER_HISTORY, periods)
+    history = merge_versions(stored, batch, key).drop("change")
     refused = absent_rows(
         warehouse.stored(REFUSED_WORK_ORDERS),
         backdated_deliveries(stored, batch, key),
         [key, "extracted_at"],
         "start_date",
     )
+    by_start = {"dated_by": "start_date", "periods": periods}
     writes = [
-        partial(warehouse.stage, WORK_ORDER_HISTORY, history.drop("change")),
+        partial(warehouse.stage, WORK_ORDER_HISTORY, history, **by_start),
         partial(warehouse.stage, REFUSED_WORK_ORDERS, refused.drop("change"), append=True),
     ]
     return Prepared(side_by_side(warehouse.spark, writes))

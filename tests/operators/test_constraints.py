@@ -9,9 +9,13 @@ from tests.support import frame
 def checks(spark, rows):
     facts = frame(spark, "day int, plant bigint, line bigint", rows)
     parents = {"plant": frame(spark, "plant bigint", [[1]]), "day": frame(spark, "day int", [[7]])}
+    conditions = {
+        "exactly one asset": constraints.exactly_one_set(["plant", "line"]),
+        "dated": constraints.all_set(["day"]),
+    }
     return [
         constraints.repeated_keys(facts, facts.columns),
-        constraints.not_exactly_one(facts, ["plant", "line"]),
+        constraints.failed_conditions(facts, conditions, ["day"]),
         constraints.missing_parents(facts, parents),
     ]
 
@@ -25,6 +29,7 @@ def test_good_rows_pass(spark):
     [
         ([(7, None, 1), (7, None, 1)], "unique key: 1 violations"),
         ([(7, 1, 1), (7, None, None)], "exactly one asset: 2 violations"),
+        ([(None, 1, 1)], "dated: 1 violations.*exactly one asset: 1 violations"),
         ([(1, 7, None)], "parent exists: 2 violations"),
     ],
 )

@@ -26,8 +26,12 @@ def reported_minutes(seed):
 
 def test_copies_of_a_timestamp_are_no_collision(spark):
     rows = [(1, after(0, 10)), (1, after(0, 40)), (1, after(0, 40)), (2, after(0)), (2, after(0))]
+    rows += [(3, after(59)), (3, after(59, 0.000001)), (3, after(60, 5))]
     found = minute_collisions(frame(spark, READINGS, rows), ["meter"], "read_at")
-    assert rows_of(found) == [(1, after(0), 2, after(0, 10), after(0, 40))]
+    assert rows_of(found) == [
+        (1, after(0), 2, after(0, 10), after(0, 40)),
+        (3, after(59), 2, after(59), after(59, 0.000001)),
+    ]
 
 
 def test_gaps_lie_between_consecutive_reported_minutes(spark):

@@ -1,13 +1,16 @@
 """Profiles against plain counting, and the rows that checks set aside."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 
 from gridhouse.quality import queries
+from gridhouse.quality.profiles import key_profile
 from gridhouse.quality.vault_integrity import vault_integrity
 from gridhouse.sources.landing import SchemaError
-from tests.support import PlainSql, copy_of, in_order, land_nothing, rows_of
+from gridhouse.sources.tables import OCCURRENCE_ASSET
+from tests.support import PlainSql, copy_of, frame, in_order, land_nothing, noon, rows_of
 
 
 def test_null_profile_equals_counting(spark, messy, messy_dir):
@@ -45,6 +48,14 @@ def test_key_profile_equals_counting(spark, messy, messy_dir):
     assert rows_of(queries.check_key_uniqueness(spark, messy_dir)) == expected
 
 
+def test_key_profile_counts_any_number_of_extracts(spark):
+    extracts = [noon(1) + timedelta(days=number) for number in range(130)]
+    deliveries = [(1, "plant", 7, extract) for extract in extracts * 2]
+    rows = frame(spark, OCCURRENCE_ASSET.landed_schema, deliveries)
+    profile = key_profile(rows, OCCURRENCE_ASSET, extracts)
+    assert rows_of(profile) == [("occurrence_asset", 260, 130, 1, 1, 0, 260)]
+
+
 def test_every_distinct_row_is_accepted_or_quarantined_once(spark, messy, messy_dir, warehouse):
     queries.source_validation(spark, messy_dir, warehouse=warehouse)
     for table, rows in messy.rows.items():
