@@ -7,9 +7,9 @@ from collections.abc import Callable
 from types import ModuleType
 
 from gridhouse.galaxy import queries as galaxy_queries
+from gridhouse.jobs import queries as job_queries
 from gridhouse.models import queries as model_queries
 from gridhouse.network import queries as network_queries
-from gridhouse.plans import queries as plan_queries
 from gridhouse.quality import queries as quality_queries
 from gridhouse.reports import (
     fleet,
@@ -43,7 +43,7 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
 QUERIES = _public_functions(
     vault_queries,
     galaxy_queries,
-    plan_queries,
+    job_queries,
     quality_queries,
     report_queries,
     stream_queries,

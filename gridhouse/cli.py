@@ -17,8 +17,8 @@ from gridhouse.galaxy.facts import ALL_FACTS
 from gridhouse.galaxy.generated import DEFAULT_BOUNDS, CalendarBounds
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.galaxy.readers import StoredGalaxy
+from gridhouse.jobs.refresh import refresh, store_derived_tables
 from gridhouse.plans.audit import AuditTable
-from gridhouse.plans.refresh import refresh, store_derived_tables
 from gridhouse.quality.vault_integrity import vault_integrity
 from gridhouse.session import build_session
 from gridhouse.sources.database import Database, extract_database

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, LINE, PLANT, SUBSTATION, AssetKind
 from gridhouse.operators.temporal import as_of_join, collapse_versions
+from gridhouse.sources.assets import ALL_KINDS, LINE, PLANT, SUBSTATION, AssetKind
 from gridhouse.vault import mappings
 from gridhouse.vault.business import place_lines
 from gridhouse.vault.mappings import LINE_ENDS

@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, LINE, METERED_KINDS, PLANT, AssetKind
 from gridhouse.functions.numbers import rounded
 from gridhouse.functions.times import (
     date_key,
@@ -27,6 +26,7 @@ from gridhouse.galaxy.dimensions import MAINTENANCE_TYPES, OCCURRENCE_TYPES, Lis
 from gridhouse.galaxy.generated import junk_key
 from gridhouse.operators.relational import latest_per_key, with_columns
 from gridhouse.operators.temporal import as_of_join
+from gridhouse.sources.assets import ALL_KINDS, LINE, METERED_KINDS, PLANT, AssetKind
 from gridhouse.vault import mappings
 from gridhouse.vault.mappings import EventKind
 from gridhouse.vault.model import Mapping

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, LINE, SUBSTATION, AssetKind
 from gridhouse.galaxy import dimensions, generated
 from gridhouse.galaxy.dimensions import LIST_DIMENSIONS, STATES
 from gridhouse.galaxy.facts import ALL_FACTS, Fact, SeriesFact
@@ -25,6 +24,7 @@ from gridhouse.galaxy.tables import (
 from gridhouse.operators.constraints import enforce, findings
 from gridhouse.operators.series import minute_collisions
 from gridhouse.plans.steps import PlanError, Prepared, Step, run_steps
+from gridhouse.sources.assets import ALL_KINDS, LINE, SUBSTATION, AssetKind
 from gridhouse.sources.landing import utc_now
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.readers import SUBJECTS, StoredVault, Vault

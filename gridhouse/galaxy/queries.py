@@ -11,7 +11,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.assets import ALL_KINDS, LINE, PLANT, SUBSTATION, AssetKind
 from gridhouse.functions.literals import literal
 from gridhouse.galaxy import facts
 from gridhouse.galaxy.dimensions import LIST_DIMENSIONS
@@ -24,6 +23,7 @@ from gridhouse.galaxy.upkeep import clear_superseded
 from gridhouse.operators.relational import stack
 from gridhouse.operators.temporal import as_of_join
 from gridhouse.sources import tables
+from gridhouse.sources.assets import ALL_KINDS, LINE, PLANT, SUBSTATION, AssetKind
 from gridhouse.sources.declarations import SourceTable
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.inventory import table_figures

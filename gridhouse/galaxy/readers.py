@@ -9,7 +9,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.assets import LINE, SUBSTATION, AssetKind
 from gridhouse.functions.literals import literal
 from gridhouse.functions.times import date_key, date_of_key, month_key
 from gridhouse.galaxy import dimensions
@@ -17,8 +16,9 @@ from gridhouse.galaxy.dimensions import PLANT_LABELS, STATES, ListDimension
 from gridhouse.galaxy.facts import Fact
 from gridhouse.galaxy.generated import JUNK_DIMENSION
 from gridhouse.operators.relational import stack
+from gridhouse.operators.scratch import materialize
+from gridhouse.sources.assets import LINE, SUBSTATION, AssetKind
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.scratch import materialize
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.readers import LiveVault, Vault
 

@@ -13,8 +13,8 @@ from gridhouse.functions.times import day_of
 from gridhouse.galaxy.facts import SeriesFact
 from gridhouse.galaxy.readers import StoredGalaxy
 from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.scratch import temporary_table
 from gridhouse.operators.temporal import as_of_join
-from gridhouse.storage.scratch import temporary_table
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.readers import ASSET, StoredVault
 

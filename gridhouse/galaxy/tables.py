@@ -15,7 +15,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, AssetKind
 from gridhouse.functions.literals import literal
 from gridhouse.functions.times import date_of_key
 from gridhouse.galaxy.dimensions import LIST_DIMENSIONS, STATES, ListDimension
@@ -25,6 +24,7 @@ from gridhouse.operators import constraints
 from gridhouse.operators.merge import assign_surrogate_keys, count_changes, upsert
 from gridhouse.operators.relational import observe, with_columns
 from gridhouse.plans.steps import Prepared
+from gridhouse.sources.assets import ALL_KINDS, AssetKind
 from gridhouse.storage.warehouse import Warehouse
 
 FACT_DAY = date_of_key("sk_date")

@@ -18,8 +18,8 @@ from gridhouse.storage.warehouse import Warehouse
 
 # These percentages were once decimal(6,4), which cannot hold 100.
 WIDENED_PERCENTAGES = {
-    facts.GENERATION.name: "capacity_factor_pct",
-    facts.TRANSMISSION.name: "line_loading_pct",
+    facts.GENERATION: "capacity_factor_pct",
+    facts.TRANSMISSION: "line_loading_pct",
 }
 PERCENTAGE_DIGITS = 7
 
@@ -30,9 +30,11 @@ def upgrade_galaxy(warehouse: Warehouse) -> list[str]:
     Returns the columns that it changed; none the second time.
     """
     changed = []
-    for table, column in WIDENED_PERCENTAGES.items():
-        if table in warehouse.tables and widen_decimal(warehouse, table, column, PERCENTAGE_DIGITS):
-            changed.append(f"{table}.{column}")
+    for fact, column in WIDENED_PERCENTAGES.items():
+        stored = [name for name in (fact.name, _superseded_table(fact)) if name in warehouse.tables]
+        for table in stored:
+            if widen_decimal(warehouse, table, column, PERCENTAGE_DIGITS):
+                changed.append(f"{table}.{column}")
     return changed
 
 
@@ -50,10 +52,14 @@ def clear_superseded(warehouse: Warehouse, fact: Fact) -> DataFrame:
     the fact equals a fresh build. Only the periods that held such rows are rewritten.
     """
     superseded = warehouse.read(fact.name).where(f"NOT {IS_CURRENT}")
-    moved = warehouse.stage(f"superseded_{fact.name}", superseded, append=True)
+    moved = warehouse.stage(_superseded_table(fact), superseded, append=True)
     changes = [moved]
     if periods := warehouse.periods_of(warehouse.preview(moved), FACT_DAY):
         remaining = warehouse.read(fact.name, periods).where(IS_CURRENT)
         changes.append(warehouse.stage(fact.name, remaining, dated_by=FACT_DAY, periods=periods))
     warehouse.publish(changes)
     return warehouse.preview(moved)
+
+
+def _superseded_table(fact: Fact) -> str:
+    return f"superseded_{fact.name}"

@@ -1,4 +1,4 @@
-"""Trial runs of whole load plans on a scratch warehouse, reported from its audit table."""
+"""Runs of whole load plans, by default on a scratch warehouse, reported from its audit table."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ from gridhouse.galaxy import loader as galaxy_loader
 from gridhouse.galaxy.generated import JUNK_DIMENSION
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.galaxy.tables import GALAXY_TABLES
+from gridhouse.jobs.refresh import refresh
 from gridhouse.operators.relational import stack
 from gridhouse.plans.audit import AuditTable
 from gridhouse.plans.drills import interrupt
-from gridhouse.plans.refresh import refresh
 from gridhouse.sources.landing import Landing
 from gridhouse.sources.tables import ALL_TABLES
 from gridhouse.storage.inventory import table_figures
@@ -23,9 +23,11 @@ from gridhouse.vault import loader as vault_loader
 from gridhouse.vault.loader import load_vault
 
 
-def warehouse_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Refresh both stages after each extract, and show how each galaxy table grew."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = warehouse or Warehouse.in_scratch(spark)
     for visible in Landing(spark, landing_dir).as_it_grew(ALL_TABLES):
         refresh(visible, warehouse)
     changes = AuditTable(warehouse).table_changes(galaxy_loader.STAGE)
@@ -40,7 +42,7 @@ def warehouse_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
         f"{warehouse.read(JUNK_DIMENSION).count()}L AS row_count",
     )
     added = f"row_count - lag(row_count, 1, 0) {in_order} AS rows_added"
-    return stack([loaded, seeded]).selectExpr("*", added)
+    return stack([loaded, seeded]).distinct().selectExpr("*", added)
 
 
 def load_restart_after_failure(spark: SparkSession, landing_dir: str) -> DataFrame:

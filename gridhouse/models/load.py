@@ -10,7 +10,7 @@ from gridhouse.functions.literals import literal
 from gridhouse.functions.numbers import mean
 from gridhouse.functions.times import day_of, hour_start
 from gridhouse.operators.relational import aggregate
-from gridhouse.storage.scratch import materialize
+from gridhouse.operators.scratch import materialize
 
 # A learnt factor is pulled towards 1 as if by this many hours that showed no effect.
 PRIOR_HOURS = 1.0

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.functions.literals import literal
-from gridhouse.storage.scratch import materialize, scratch_path
+from gridhouse.operators.scratch import materialize, scratch_path
 
 # Only what is known when an order is scheduled. Texts become indicators, numbers stay numbers.
 FEATURES = {

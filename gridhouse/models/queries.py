@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.assets import LINE, SUBSTATION, is_one_of
 from gridhouse.models import anomalies
 from gridhouse.models.load import forecast_loads, hourly_loads
 from gridhouse.models.losses import fit_line_losses
 from gridhouse.models.overdue import score_overdue_risk
+from gridhouse.operators.scratch import materialize
 from gridhouse.sources import tables
+from gridhouse.sources.assets import LINE, SUBSTATION, is_one_of
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.scratch import materialize
 
 
 def load_forecast(

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from gridhouse.operators import graph
 from gridhouse.operators.joins import splittable_join
 from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.scratch import materialize
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.scratch import materialize
 
 IS_ACTIVE = "status = 'Active'"
 PAGE_RANK_ITERATIONS = 20

@@ -16,7 +16,7 @@ from gridhouse.operators.intervals import BLOCK_BITS, aggregate_ranges
 from gridhouse.operators.joins import splittable_join
 from gridhouse.operators.ordering import with_earlier
 from gridhouse.operators.relational import aggregate, first_per_key, stack
-from gridhouse.storage.scratch import materialize, materialize_counting
+from gridhouse.operators.scratch import materialize, materialize_counting
 
 _HOPS_PER_PASS = 3
 _NEIGHBOUR_BUCKETS = 1024

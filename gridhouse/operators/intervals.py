@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from gridhouse.functions.times import hour_start
 from gridhouse.operators.ordering import over_earlier_rows
 from gridhouse.operators.relational import aggregate, stack, with_columns
-from gridhouse.storage.scratch import materialize
+from gridhouse.operators.scratch import materialize
 
 BLOCK_BITS = 4
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.operators.relational import aggregate
-from gridhouse.storage.scratch import materialize
+from gridhouse.operators.scratch import materialize
 
 
 def over_earlier_rows(key: Sequence[str], order: str) -> str:

@@ -10,8 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridhouse.files import Folder
 from gridhouse.operators.relational import observe
-from gridhouse.storage.folder import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Load plans: ordered, audited steps, and the jobs that run both stages."""
+"""Load plans: ordered steps, their audit table, and drills that make them fail."""

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, METERED_KINDS, is_one_of
 from gridhouse.operators.joins import rows_with_keys, splittable_join
 from gridhouse.operators.relational import aggregate, latest_per_key, stack
+from gridhouse.operators.scratch import materialize
 from gridhouse.operators.temporal import as_of_join
 from gridhouse.sources import tables
+from gridhouse.sources.assets import ALL_KINDS, METERED_KINDS, is_one_of
 from gridhouse.sources.declarations import ForeignKey, SourceTable
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.scratch import materialize
 
 # The tables that name an asset by type and id, and the kinds of asset that each may name.
 POLYMORPHIC_TABLES = {

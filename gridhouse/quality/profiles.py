@@ -11,7 +11,7 @@ from gridhouse.functions.literals import literal
 from gridhouse.operators.relational import aggregate
 from gridhouse.sources.declarations import SourceTable
 
-_MASK_BITS = 64
+_MASK_BITS = 63
 
 
 def null_profile(rows: DataFrame, table: SourceTable) -> DataFrame:
@@ -70,10 +70,8 @@ def _varies(column: str) -> str:
 
 
 def _distinct_among(column: str, values: Sequence[datetime]) -> str:
-    """Aggregate: how many of the values occur. `count(DISTINCT)` would take a second shuffle."""
-    counts = []
-    for start in range(0, len(values), _MASK_BITS):
-        chunk = enumerate(values[start : start + _MASK_BITS])
-        bits = " ".join(f"WHEN {literal(value)} THEN shiftleft(1L, {bit})" for bit, value in chunk)
-        counts.append(f"bit_count(bit_or(CASE {column} {bits} ELSE 0L END))")
-    return " + ".join(counts) or "0"
+    """Aggregate: how many of the values occur. Counting few as bits saves a second shuffle."""
+    if not 0 < len(values) <= _MASK_BITS:
+        return f"count(DISTINCT {column})"
+    bits = " ".join(f"WHEN {literal(value)} THEN {1 << bit}L" for bit, value in enumerate(values))
+    return f"bit_count(bit_or(CASE {column} {bits} END))"

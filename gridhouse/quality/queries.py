@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridhouse.functions.literals import literal
 from gridhouse.galaxy.readers import LiveGalaxy
 from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.scratch import materialize_counting
 from gridhouse.operators.series import minute_collisions, silent_stretches
 from gridhouse.quality import integrity
 from gridhouse.quality.profiles import key_profile, null_profile
@@ -18,7 +19,6 @@ from gridhouse.quality.validation import validate_sources
 from gridhouse.quality.vault_integrity import vault_integrity
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.scratch import materialize_counting
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.batches import refused_changes
 from gridhouse.vault.loader import load_vault

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, PLANT, is_one_of
 from gridhouse.functions.times import (
     MINUTES_PER_HOUR,
     day_of,
@@ -17,6 +16,7 @@ from gridhouse.galaxy import facts
 from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.relational import aggregate, stack, with_columns
 from gridhouse.sources import tables
+from gridhouse.sources.assets import ALL_KINDS, PLANT, is_one_of
 from gridhouse.sources.declarations import SourceTable
 from gridhouse.sources.landing import Landing
 

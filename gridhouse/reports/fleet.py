@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, PLANT, is_one_of
 from gridhouse.functions.literals import literal
 from gridhouse.functions.numbers import exact_ratio, ratio
 from gridhouse.galaxy.dimensions import label_versions, tracked_attributes
@@ -15,6 +14,7 @@ from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.ordering import top_k
 from gridhouse.operators.relational import aggregate
 from gridhouse.operators.temporal import valid_on
+from gridhouse.sources.assets import ALL_KINDS, PLANT, is_one_of
 from gridhouse.vault.readers import ASSET
 
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import PLANT
 from gridhouse.functions.numbers import mean, megawatt_hours, ratio
 from gridhouse.functions.times import GRAINS, minute_number, minute_start, month_key, periods_of
 from gridhouse.galaxy.facts import GENERATION
 from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.ordering import top_k
 from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.scratch import materialize
 from gridhouse.operators.series import interpolate
-from gridhouse.storage.scratch import materialize
+from gridhouse.sources.assets import PLANT
 from gridhouse.storage.warehouse import Warehouse
 
 

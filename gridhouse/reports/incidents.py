@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import METERED_KINDS
 from gridhouse.functions.numbers import ratio
 from gridhouse.functions.times import minute_number, seconds_between
 from gridhouse.galaxy.dimensions import OCCURRENCE_TYPES
@@ -13,9 +12,10 @@ from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.intervals import aggregate_ranges, with_spell
 from gridhouse.operators.ordering import exact_median
 from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.scratch import materialize
 from gridhouse.sources import tables
+from gridhouse.sources.assets import METERED_KINDS
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.scratch import materialize
 
 IS_OUTAGE = "category = 'Outage'"
 

@@ -10,7 +10,7 @@ from gridhouse.galaxy.facts import MAINTENANCE, OCCURRENCES
 from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.ordering import over_earlier_rows
 from gridhouse.operators.relational import aggregate, stack
-from gridhouse.storage.scratch import materialize
+from gridhouse.operators.scratch import materialize
 
 
 def overdue_maintenance(galaxy: Galaxy) -> DataFrame:

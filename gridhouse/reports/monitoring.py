@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridhouse.assets import SUBSTATION
-from gridhouse.functions.literals import one_of
 from gridhouse.functions.numbers import mean, ratio
 from gridhouse.galaxy.facts import MONITORING
 from gridhouse.galaxy.generated import is_peak, is_weekend, period_of_day, shift_of
 from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.relational import aggregate
+from gridhouse.sources.assets import SUBSTATION
 from gridhouse.sources.tables import (
     HIGHEST_NORMAL_HZ,
     LOWEST_NORMAL_HZ,
@@ -57,7 +57,7 @@ def grid_stability_daily(galaxy: Galaxy) -> DataFrame:
 
 def area_restricted_monitoring(galaxy: Galaxy, areas: Sequence[str]) -> DataFrame:
     """The monitoring rows of the given control areas. Rows without an area are withheld."""
-    allowed = galaxy.fact(MONITORING).where(one_of("control_area", areas))
+    allowed = galaxy.fact(MONITORING).where(F.col("control_area").isin(list(areas)))
     return allowed.selectExpr(
         *MONITORING.time_keys,
         "asset_type",

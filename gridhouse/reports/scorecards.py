@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import SUBSTATION, is_one_of
 from gridhouse.functions.numbers import mean, megawatt_hours
 from gridhouse.functions.times import month_key
 from gridhouse.galaxy import facts
 from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.ordering import with_ranks
 from gridhouse.operators.relational import aggregate, stack, with_columns
-from gridhouse.storage.scratch import materialize
+from gridhouse.operators.scratch import materialize
+from gridhouse.sources.assets import SUBSTATION, is_one_of
 from gridhouse.storage.warehouse import Warehouse
 
 

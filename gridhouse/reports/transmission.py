@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import LINE
 from gridhouse.functions.numbers import exact_ratio, mean, ratio
 from gridhouse.functions.times import minute_number, minute_start
 from gridhouse.galaxy.facts import TRANSMISSION
 from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.ordering import top_k, with_ranks
 from gridhouse.operators.relational import aggregate
-from gridhouse.storage.scratch import materialize
+from gridhouse.operators.scratch import materialize
+from gridhouse.sources.assets import LINE
 
 
 def top_flow_lines(galaxy: Galaxy, places: int = 20) -> DataFrame:

@@ -14,12 +14,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.assets import AssetKind
+from gridhouse.files import Folder
 from gridhouse.functions.literals import literal, one_of
 from gridhouse.operators.relational import aggregate, latest_per_key, stack
 from gridhouse.session import side_by_side
+from gridhouse.sources.assets import AssetKind
 from gridhouse.sources.declarations import Entity, SourceTable
-from gridhouse.storage.folder import Folder
 
 _MARKER_FORMAT = "%Y%m%dT%H%M%S%f"
 
@@ -75,7 +75,9 @@ class Landing:
     def read(self, table: SourceTable) -> DataFrame:
         """Every delivered row, repeats included. A snapshot counts as extracted just now."""
         rows = self._all_rows(table)
-        return rows.where(f"extracted_at <= {literal(self.cutoff)}") if self.cutoff else rows
+        if table.snapshot or not self.cutoff:
+            return rows
+        return rows.where(f"extracted_at <= {literal(self.cutoff)}")
 
     def current(self, table: SourceTable) -> DataFrame:
         """Each record's latest delivery, once."""
@@ -104,9 +106,10 @@ class Landing:
         """The times of the extracts that hold rows of any of the tables, oldest first.
 
         With `after` only later ones are looked for, which lets the scan skip older files.
+        Snapshots belong to no extract.
         """
-        tables = frozenset(tables)
-        times = self._extracts.get(tables)
+        tables = frozenset(table for table in tables if not table.snapshot)
+        times = self._extracts.get(tables) if tables else []
         if times is None:
             stamps = stack(self._all_rows(table).selectExpr("extracted_at") for table in tables)
             if after:

@@ -35,11 +35,10 @@ def unused_folders(warehouse: Warehouse, oldest_version: int) -> list[str]:
     They are what loads have replaced and what failed loads left behind. The library never deletes
     them; an operator may, while no job is writing.
     """
-    versions = [warehouse.snapshot(number) for number in range(oldest_version, warehouse.version)]
-    versions.append(warehouse)
+    versions = map(warehouse.snapshot, range(max(oldest_version, 1), warehouse.version))
     used = {
         (table, folder.partition("/")[0])
-        for version in versions
+        for version in (*versions, warehouse)
         for table in version.tables
         for folder in version.folders(table)
     }

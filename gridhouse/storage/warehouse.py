@@ -20,12 +20,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridhouse.files import Folder
 from gridhouse.functions.times import date_key, day_of, month_key
 from gridhouse.operators.relational import with_columns
+from gridhouse.operators.scratch import scratch_path
 from gridhouse.session import side_by_side
-from gridhouse.storage.folder import Folder
 from gridhouse.storage.manifest import Manifest, Marks, Staged, StorageError, TableEntry
-from gridhouse.storage.scratch import scratch_path
 
 PERIOD_COLUMNS = ("year_month", "year_month_day")
 

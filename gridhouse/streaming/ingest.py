@@ -13,11 +13,11 @@ from gridhouse.galaxy.tables import GalaxyTable, stage_upsert
 from gridhouse.operators.history import backdated_deliveries, merge_versions
 from gridhouse.operators.merge import absent_rows, with_stored
 from gridhouse.operators.relational import stack
+from gridhouse.operators.scratch import temporary_table
 from gridhouse.plans.steps import Prepared
 from gridhouse.session import side_by_side
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing, utc_now
-from gridhouse.storage.scratch import temporary_table
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.streaming.sink import StreamJob
 from gridhouse.vault import mappings

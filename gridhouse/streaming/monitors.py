@@ -7,18 +7,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import SUBSTATION, is_one_of
 from gridhouse.functions.numbers import mean
 from gridhouse.functions.times import hour_start, minute_number_of
 from gridhouse.operators.intervals import with_spell
 from gridhouse.operators.merge import with_stored
 from gridhouse.operators.relational import aggregate, latest_per_key, stack
+from gridhouse.operators.scratch import temporary_table
 from gridhouse.plans.steps import Prepared
 from gridhouse.session import side_by_side
 from gridhouse.sources import tables
+from gridhouse.sources.assets import SUBSTATION, is_one_of
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.manifest import Staged
-from gridhouse.storage.scratch import temporary_table
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.streaming.sink import StreamJob
 

@@ -9,10 +9,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.assets import ALL_KINDS, PLANT
 from gridhouse.galaxy.facts import GENERATION
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.galaxy.readers import StoredGalaxy
+from gridhouse.sources.assets import ALL_KINDS, PLANT
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.warehouse import PERIOD_COLUMNS, Warehouse
 from gridhouse.streaming import ingest, monitors

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from gridhouse.operators.joins import rows_with_keys
 from gridhouse.operators.merge import count_changes, with_stored
 from gridhouse.operators.relational import observe, stack
+from gridhouse.operators.scratch import temporary_table
 from gridhouse.plans.steps import Prepared
 from gridhouse.session import side_by_side
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.scratch import temporary_table
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.model import Mapping
 from gridhouse.vault.targets import InsertOnly, SeriesSatellite, Target

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, LINE, SUBSTATION, is_one_of
 from gridhouse.functions.literals import literal
 from gridhouse.operators.relational import aggregate, stack, with_columns
+from gridhouse.sources.assets import ALL_KINDS, LINE, SUBSTATION, is_one_of
 from gridhouse.vault.mappings import EVENT_KINDS
 from gridhouse.vault.readers import ASSET, LINK_RECENCY, SUBJECTS, Vault
 

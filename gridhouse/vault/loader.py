@@ -2,7 +2,8 @@
 
 Each step remembers the newest extract that it has loaded, published along with its tables, and
 reads only later ones. A rerun or a restart therefore repeats nothing. Loading many extracts at
-once gives the same tables as loading them one by one, in one pass over the data.
+once gives the same tables as loading them one by one, in one pass over the data. A source that
+is only a snapshot has no extracts, and is merged whole every time.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ def load_vault(
     validate_mappings(mappings)
     sources = sources_of(mappings)
     landing.verify(sources)
-    progress = [loaded_until(warehouse, mapping) for mapping in mappings]
-    all_loaded = None if None in progress else min(progress)
+    progress = [loaded_until(warehouse, one) for one in mappings if not one.source.snapshot]
+    all_loaded = None if None in progress else min(progress, default=None)
     extracts = landing.extracts(sources, after=all_loaded)
     newest = max(extracts, default=all_loaded)
     if newest:
@@ -82,6 +83,8 @@ def _step(mapping: Mapping, landing: Landing, extracts: Sequence[datetime]) -> S
     """The step that loads a mapping's share of those extracts that it has not loaded yet."""
 
     def prepare(warehouse: Warehouse) -> Prepared:
+        if mapping.source.snapshot:
+            return stage_batch(warehouse, landing, mapping, mapping.deliveries(landing))
         since = loaded_until(warehouse, mapping)
         due = [time for time in extracts if since is None or time > since]
         if since and not due:

@@ -7,11 +7,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from gridhouse import assets
-from gridhouse.assets import ALL_KINDS, METERED_KINDS, AssetKind, is_one_of
 from gridhouse.functions.literals import literal
 from gridhouse.functions.times import seconds_between
-from gridhouse.sources import tables
+from gridhouse.sources import assets, tables
+from gridhouse.sources.assets import ALL_KINDS, METERED_KINDS, AssetKind, is_one_of
 from gridhouse.sources.declarations import Entity, SourceTable
 from gridhouse.vault.model import AssetLookup, IdLookup, Mapping
 from gridhouse.vault.targets import (

@@ -8,9 +8,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import AssetKind
 from gridhouse.functions.hashing import hash_key
 from gridhouse.operators.relational import with_columns
+from gridhouse.sources.assets import AssetKind
 from gridhouse.sources.declarations import Entity, SourceTable
 from gridhouse.sources.landing import Landing
 from gridhouse.vault.targets import (

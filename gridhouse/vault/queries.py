@@ -10,12 +10,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.assets import LINE, PLANT, SUBSTATION
 from gridhouse.functions.hashing import hash_key
 from gridhouse.functions.literals import one_of
 from gridhouse.operators.relational import stack
 from gridhouse.plans.audit import AuditTable
 from gridhouse.sources import tables
+from gridhouse.sources.assets import LINE, PLANT, SUBSTATION
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.inventory import table_figures
 from gridhouse.storage.warehouse import PERIOD_COLUMNS, Warehouse

@@ -8,12 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import ALL_KINDS, LINE, AssetKind, is_one_of
 from gridhouse.functions.times import day_of
 from gridhouse.operators.history import open_versions, replay_histories
 from gridhouse.operators.joins import splittable_join
 from gridhouse.operators.relational import aggregate, stack
 from gridhouse.operators.temporal import merge_timelines
+from gridhouse.sources.assets import ALL_KINDS, LINE, AssetKind, is_one_of
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.loader import loaded_until

@@ -9,12 +9,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from gridhouse.assets import AssetKind, is_one_of
 from gridhouse.functions.hashing import hash_diff, link_hash_key
 from gridhouse.functions.times import day_of
 from gridhouse.operators.history import backdated_deliveries, merge_versions
 from gridhouse.operators.merge import absent_rows, overwrite_changed
 from gridhouse.operators.relational import struct_of
+from gridhouse.sources.assets import AssetKind, is_one_of
 from gridhouse.sources.declarations import Entity
 
 # A change takes effect on the day on which the source last updated the record.

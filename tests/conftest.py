@@ -1,17 +1,21 @@
-"""The session and the landing folders that tests share."""
+"""The session, the landing folders and the results that tests share."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.plans.refresh import refresh
+from gridhouse.catalog import QUERIES
+from gridhouse.galaxy.facts import ALL_FACTS
+from gridhouse.galaxy.tables import loaded_mark
+from gridhouse.jobs.queries import warehouse_refresh
 from gridhouse.session import build_session
-from gridhouse.sources.landing import Landing
 from gridhouse.storage.warehouse import Warehouse
 from tests.messy_grid import EXTRACTS, MessyGrid
 
@@ -22,8 +26,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
-            # The tests' many tiny plans never run long enough to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -58,17 +60,58 @@ def messy_dir(messy: MessyGrid, tmp_path_factory: pytest.TempPathFactory) -> str
     return messy.land(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture
+def folder(request: pytest.FixtureRequest) -> str:
+    """The landing folder of a test that runs `on_folders`."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def answers(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
+    """Start every query that a selected test names with `answer_of`, beside the other tests.
+
+    Small Spark jobs leave most cores idle, so this shortens the run by minutes.
+    """
+
+    def run(session: SparkSession, query: str, folder: str) -> pa.Table:
+        return QUERIES[query](session, folder).toArrow()
+
+    marks = (mark for test in request.session.items for mark in test.iter_markers("answer_of"))
+    wanted = dict.fromkeys(mark.args for mark in marks)
+    # A session of their own keeps them clear of settings that other tests change.
+    own = request.getfixturevalue("spark").newSession() if wanted else None
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (query, folder): pool.submit(run, own, query, request.getfixturevalue(folder))
+        for query, folder in wanted
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def answer(request: pytest.FixtureRequest, answers: dict) -> pa.Table:
+    """The result of the query that the test names with `answer_of`."""
+    return answers[request.node.get_closest_marker("answer_of").args].result()
+
+
 @pytest.fixture(scope="session")
-def refreshes(
+def refreshed(
     spark: SparkSession, messy_dir: str, tmp_path_factory: pytest.TempPathFactory
-) -> list[Warehouse]:
-    """Snapshots of one warehouse after it was refreshed with each extract of the messy grid."""
+) -> tuple[Warehouse, DataFrame]:
+    """A warehouse that was refreshed with each extract of the messy grid, and how it grew."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("refreshed")))
-    landing, snapshots = Landing(spark, messy_dir), []
-    for extract in EXTRACTS:
-        refresh(landing.until(extract), warehouse)
-        snapshots.append(warehouse.snapshot())
-    return snapshots
+    return warehouse, warehouse_refresh(spark, messy_dir, warehouse=warehouse)
+
+
+@pytest.fixture(scope="session")
+def refreshes(refreshed: tuple[Warehouse, DataFrame]) -> list[Warehouse]:
+    """Snapshots of that warehouse at the end of each refresh."""
+    warehouse, last_step = refreshed[0], loaded_mark(ALL_FACTS[-1].name)
+    versions = [warehouse.snapshot(number + 1) for number in range(warehouse.version)]
+    return [
+        next(version for version in versions if version.mark(last_step) == extract.isoformat())
+        for extract in EXTRACTS
+    ]
 
 
 @pytest.fixture

@@ -81,12 +81,22 @@ def copy_of(warehouse: Warehouse, folder: Path) -> Warehouse:
     return Warehouse(warehouse.spark, str(shutil.copytree(warehouse.root.path, folder / "copy")))
 
 
-def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
-    """A DataFrame's rows, or some of its columns, as tuples in a fixed order."""
-    table = (rows.selectExpr(*columns) if columns else rows).toArrow()
+def rows_of(rows: DataFrame | pa.Table, *expressions: str) -> list[tuple]:
+    """All columns of a result, or some expressions on a DataFrame, as tuples in a fixed order."""
+    table = _as_table(rows.selectExpr(*expressions) if expressions else rows)
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def on_folders(query: str, *folders: str) -> pytest.MarkDecorator:
+    """Run a test once per landing folder fixture, named by `folder`, with the query's `answer`."""
+    cases = [pytest.param(folder, marks=pytest.mark.answer_of(query, folder)) for folder in folders]
+    return pytest.mark.parametrize("folder", cases, indirect=True)
+
+
 def in_order(rows: Iterable[Sequence[object]]) -> list[tuple]:
     """Sort rows, nulls first. Doubles, which may differ in their last bits, only break ties."""
 
@@ -168,8 +178,8 @@ class PlainSql:
         """Some columns of the specification of the given name."""
         return self.rows(f"SELECT {columns} FROM ({specification(name)})")
 
-    def assert_states(self, sql: str, actual: DataFrame) -> None:
-        """Check that a DataFrame has the columns and the rows of a statement."""
-        expected = self._database.sql(sql)
-        assert actual.columns == expected.columns, f"{actual.columns} != {expected.columns}"
+    def assert_states(self, sql: str, result: DataFrame | pa.Table) -> None:
+        """Check that a result has the columns and the rows of a statement."""
+        actual, expected = _as_table(result), self._database.sql(sql)
+        assert actual.column_names == expected.columns, f"Expected the columns {expected.columns}"
         assert_same_rows(rows_of(actual), expected.fetchall())

@@ -6,7 +6,6 @@ from itertools import product
 
 import pytest
 
-from gridhouse.assets import ALL_KINDS
 from gridhouse.galaxy import facts, generated, queries
 from gridhouse.galaxy.dimensions import LIST_DIMENSIONS
 from gridhouse.galaxy.facts import ALL_FACTS
@@ -17,7 +16,7 @@ from gridhouse.galaxy.tables import BOOKKEEPING, GALAXY_TABLES, GalaxyTable, sta
 from gridhouse.galaxy.upkeep import clear_superseded, mark_holidays, upgrade_galaxy
 from gridhouse.operators.constraints import ConstraintError
 from gridhouse.operators.relational import with_columns
-from gridhouse.plans.queries import audit_latest_run, warehouse_refresh
+from gridhouse.sources.assets import ALL_KINDS
 from gridhouse.specifications import specification
 from tests.messy_grid import EXTRACTS
 from tests.support import PlainSql, copy_of, frame, in_order, noon, rows_of
@@ -102,31 +101,35 @@ def test_an_older_installation_is_upgraded_once(spark, warehouse):
     assert warehouse.read(facts.GENERATION.name).dtypes == [("capacity_factor_pct", "decimal(7,4)")]
 
 
-def test_refreshes_never_lose_a_row(spark, messy_dir):
+def test_refreshes_never_lose_a_row(messy_dir, refreshed):
     seen, before, expected = set(), Counter(), []
     for extract, rows in builds(messy_dir, "table_name, row_id", "galaxy_rows").items():
         seen.update(rows)
         after = Counter(table for table, _ in seen)
         expected += [(extract, table, size, size - before[table]) for table, size in after.items()]
         before = after
-    assert rows_of(warehouse_refresh(spark, messy_dir)) == in_order(expected)
+    warehouse, growth = refreshed
+    assert rows_of(growth) == in_order(expected)
+    assert {table: warehouse.read(table).count() for table in GALAXY_TABLES} == before
 
 
-def test_versions_are_keyed_in_the_order_of_their_first_load(spark, messy_dir):
+@pytest.mark.answer_of("dimension_stable_keys", "messy_dir")
+def test_versions_are_keyed_in_the_order_of_their_first_load(messy_dir, answer):
     first_loaded, expected = {}, []
     versions = builds(messy_dir, "asset_type, asset_code, start_date", "version_periods")
     for extract, rows in versions.items():
         first_loaded = dict.fromkeys(rows, extract) | first_loaded
         expected += [(extract, *version, loaded) for version, loaded in first_loaded.items()]
 
-    listed = rows_of(queries.dimension_stable_keys(spark, messy_dir))
+    listed = rows_of(answer)
     assert [row[:5] for row in listed] == in_order(expected)
     keys = sorted({(row[1], row[5], row[4], row[2], row[3]) for row in listed})
     assert len(keys) == len({key[:2] for key in keys}) == len(first_loaded)
     assert keys == sorted(keys, key=lambda key: (key[0], key[2]))
 
 
-def test_the_monitoring_upsert_says_what_it_did_to_each_row(spark, messy_dir):
+@pytest.mark.answer_of("monitoring_fact_upsert", "messy_dir")
+def test_the_monitoring_upsert_says_what_it_did_to_each_row(messy_dir, answer):
     *_, old, new = (
         {row[:5]: row for row in rows}
         for rows in builds(messy_dir, "*", facts.MONITORING.name).values()
@@ -139,10 +142,11 @@ def test_the_monitoring_upsert_says_what_it_did_to_each_row(spark, messy_dir):
 
     expected = in_order((*row, change(key)) for key, row in (old | new).items())
     assert {row[-1] for row in expected} == {"unchanged", "updated", "kept", "inserted"}
-    assert rows_of(queries.monitoring_fact_upsert(spark, messy_dir)) == expected
+    assert rows_of(answer) == expected
 
 
-def test_superseded_rows_are_those_that_the_last_build_lacks(spark, messy_dir):
+@pytest.mark.answer_of("fact_superseded_rows", "messy_dir")
+def test_superseded_rows_are_those_that_the_last_build_lacks(messy_dir, answer):
     columns = "sk_date, asset_type, asset_code, version_start"
     produced = builds(messy_dir, columns, facts.ASSET_STATUS.name)
     last_loaded = {row: extract for extract, rows in produced.items() for row in rows}
@@ -152,7 +156,7 @@ def test_superseded_rows_are_those_that_the_last_build_lacks(spark, messy_dir):
         for row, loaded in last_loaded.items()
         if loaded != EXTRACTS[-1]
     ]
-    found = rows_of(queries.fact_superseded_rows(spark, messy_dir))
+    found = rows_of(answer)
     assert found and found == in_order(expected)
 
 
@@ -187,7 +191,8 @@ def test_strict_mode_fails_on_a_shared_minute_before_any_write(refreshes, tmp_pa
     assert warehouse.version == refreshes[-1].version
 
 
-def test_the_audit_shows_each_step_after_a_rerun_that_failed(spark, messy_dir):
+@pytest.mark.answer_of("audit_latest_run", "messy_dir")
+def test_the_audit_shows_each_step_after_a_rerun_that_failed(messy_dir, answer):
     not_reached = {facts.OCCURRENCES.name, facts.MAINTENANCE.name, facts.ASSET_STATUS.name}
     expected = [
         (table, 2, "FAILED", 0, size, True)
@@ -196,5 +201,4 @@ def test_the_audit_shows_each_step_after_a_rerun_that_failed(spark, messy_dir):
         for table, size in PlainSql(messy_dir).select("table_name, row_count", "galaxy_load")
         if table != generated.JUNK_DIMENSION
     ]
-    latest = audit_latest_run(spark, messy_dir)
-    assert rows_of(latest, *latest.columns[:-1], "execution_seconds >= 0") == in_order(expected)
+    assert [(*row[:-1], row[-1] >= 0) for row in rows_of(answer)] == in_order(expected)

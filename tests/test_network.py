@@ -2,37 +2,42 @@
 
 import pytest
 
-from gridhouse.network import queries
 from tests import graph_by_hand
-from tests.support import PlainSql, assert_same_rows, in_order, rows_of
+from tests.support import PlainSql, assert_same_rows, in_order, on_folders, rows_of
 
 
-@pytest.fixture(params=["messy_dir", "training_dir"])
-def network(request):
-    folder = request.getfixturevalue(request.param)
-    sql = PlainSql(folder)
-    lines = {line[0]: line for line in sql.select("*", "active_lines")}
-    edges = [(line, origin, destination) for line, _, origin, destination in lines.values()]
-    return folder, dict(sql.select("*", "active_substations")), lines, edges
+@pytest.fixture
+def codes(folder):
+    return dict(PlainSql(folder).select("*", "active_substations"))
 
 
-def test_islands(spark, network):
-    folder, codes, _, edges = network
+@pytest.fixture
+def lines(folder):
+    return {line[0]: line for line in PlainSql(folder).select("*", "active_lines")}
+
+
+@pytest.fixture
+def edges(lines):
+    return [(line, origin, destination) for line, _, origin, destination in lines.values()]
+
+
+@on_folders("grid_islands", "messy_dir", "training_dir")
+def test_islands(codes, edges, answer):
     expected = []
     for node, code in codes.items():
         island = graph_by_hand.reachable(node, edges)
-        lines = sum(origin in island for _, origin, _ in edges)
-        expected.append((node, code, min(island), len(island), lines))
-    assert rows_of(queries.grid_islands(spark, folder)) == in_order(expected)
+        own_lines = sum(origin in island for _, origin, _ in edges)
+        expected.append((node, code, min(island), len(island), own_lines))
+    assert rows_of(answer) == in_order(expected)
 
 
-def test_centrality(spark, network):
-    folder, codes, _, edges = network
+@on_folders("substation_centrality", "messy_dir", "training_dir")
+def test_centrality(codes, edges, answer):
     expected = [(node, codes[node], *rest) for node, *rest in graph_by_hand.page_rank(codes, edges)]
-    assert_same_rows(rows_of(queries.substation_centrality(spark, folder)), expected)
+    assert_same_rows(rows_of(answer), expected)
 
 
-def test_lines_whose_loss_splits_the_network(spark, network):
-    folder, _, lines, edges = network
+@on_folders("single_line_contingency", "messy_dir", "training_dir")
+def test_lines_whose_loss_splits_the_network(lines, edges, answer):
     expected = [(*lines[edge], *sides, min(sides)) for edge, *sides in graph_by_hand.bridges(edges)]
-    assert rows_of(queries.single_line_contingency(spark, folder)) == in_order(expected)
+    assert rows_of(answer) == in_order(expected)

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from gridhouse.assets import ALL_KINDS, PLANT
 from gridhouse.galaxy.dimensions import asset_history
 from gridhouse.galaxy.facts import MONITORING
 from gridhouse.galaxy.readers import LiveGalaxy
 from gridhouse.reports.queries import frequency_compliance
+from gridhouse.sources.assets import ALL_KINDS, PLANT
 from gridhouse.sources.landing import Landing
 from gridhouse.vault.mappings import MEASUREMENT
 from gridhouse.vault.readers import LiveVault

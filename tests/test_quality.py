@@ -83,9 +83,10 @@ def test_orphans_are_stored_as_counted(spark, messy_dir, warehouse):
         assert warehouse.read(f"orphans_{reference.replace('.', '_')}").count() == orphans
 
 
-def test_a_loaded_vault_breaks_only_references_to_skipped_records(spark, messy_dir):
+@pytest.mark.answer_of("check_vault_integrity", "messy_dir")
+def test_a_loaded_vault_breaks_only_references_to_skipped_records(messy_dir, answer):
     sql = PlainSql(messy_dir)
-    found = {row[:2]: row[2:] for row in rows_of(queries.check_vault_integrity(spark, messy_dir))}
+    found = {row[:2]: row[2:] for row in rows_of(answer)}
     for table, size, open_rows in sql.select("*", "vault_load"):
         assert found[table, "unique_key"] == (size, 0)
         assert found.get((table, "unbroken_history")) == (open_rows and (open_rows, 0))

@@ -9,12 +9,11 @@ import pytest
 from gridhouse.catalog import REPORTS
 from gridhouse.galaxy.facts import GENERATION
 from gridhouse.galaxy.readers import StoredGalaxy
-from gridhouse.plans.refresh import store_derived_tables
-from gridhouse.reports import queries
+from gridhouse.jobs.refresh import store_derived_tables
 from gridhouse.reports.estimates import QUANTILE_MEASURES
 from gridhouse.reports.monitoring import area_restricted_monitoring
 from gridhouse.specifications import specification
-from tests.support import PlainSql, computed_ahead, copy_of, day, plan_of, rows_of
+from tests.support import PlainSql, computed_ahead, copy_of, day, on_folders, plan_of, rows_of
 
 PARAMETERS = {"assets_as_of_date": [day(7)], "area_restricted_monitoring": [["Coast", "Delta"]]}
 
@@ -62,16 +61,16 @@ def test_areas_named_twice_double_nothing_and_none_show_nothing(refreshes):
     assert once == twice > none == 0
 
 
-@pytest.mark.parametrize("data", ["messy_dir", "training_dir"])
-def test_quantiles_are_within_a_thousandth_of_their_position(request, spark, data):
-    folder, groups = request.getfixturevalue(data), defaultdict(list)
+@on_folders("approx_telemetry_quantiles", "messy_dir", "training_dir")
+def test_quantiles_are_within_a_thousandth_of_their_position(folder, answer):
+    groups = defaultdict(list)
     for measure in QUANTILE_MEASURES:
         columns = f"reading_timestamp::DATE, {measure}::DOUBLE"
         for read_on, value in PlainSql(folder).select(columns, "current_measurements"):
             if value is not None:
                 groups[read_on, measure].append(value)
 
-    estimates = rows_of(queries.approx_telemetry_quantiles(spark, folder))
+    estimates = rows_of(answer)
     assert [row[:2] for row in estimates] == sorted(groups)
     for read_on, measure, count, *quantiles in estimates:
         values, slack = sorted(groups[read_on, measure]), 0.001 * count + 1
@@ -81,12 +80,10 @@ def test_quantiles_are_within_a_thousandth_of_their_position(request, spark, dat
             assert first <= last and first - slack <= share * count <= last + slack
 
 
-@pytest.mark.parametrize("data", ["messy_dir", "training_dir"])
-def test_coverage_is_within_five_percent(request, spark, data):
-    folder = request.getfixturevalue(data)
+@on_folders("approx_reporting_coverage", "messy_dir", "training_dir")
+def test_coverage_is_within_five_percent(folder, answer):
     exact = {row[:3]: row[3:] for row in PlainSql(folder).select("*", "exact_reporting_coverage")}
-    rows = rows_of(queries.approx_reporting_coverage(spark, folder))
-    estimated = {row[:3]: row[3:] for row in rows}
+    estimated = {row[:3]: row[3:] for row in rows_of(answer)}
     assert estimated.keys() == exact.keys()
     for period, figures in exact.items():
         assert estimated[period] == pytest.approx(figures, rel=0.05, abs=2)

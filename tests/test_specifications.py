@@ -4,7 +4,7 @@ import pytest
 
 from gridhouse.catalog import QUERIES
 from gridhouse.specifications import names, specification
-from tests.support import PlainSql, computed_ahead, rows_of
+from tests.support import PlainSql, rows_of
 
 # Queries whose rows are stated under another name, apart from their surrogate keys.
 STATED_BY = {
@@ -16,24 +16,18 @@ STATED_BY = {
     "dim_transmission_line": "line_versions",
 }
 
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, messy_dir, sample_dir):
-    def compare(query, data):
-        folder = {"messy": messy_dir, "sample": sample_dir}[data]
-        result = QUERIES[query](spark, folder)
-        if "surrogate_key" in result.columns:
-            scope = "dimension" if "dimension" in result.columns else "true"
-            keys = rows_of(result, "surrogate_key", scope)
-            assert len(set(keys)) == len(keys) and keys[0][0] > 0
-        statement = specification(STATED_BY[query])
-        PlainSql(folder).assert_states(statement, result.drop("surrogate_key"))
-
-    with computed_ahead(request, compare) as outcomes:
-        yield outcomes
-
-
-@pytest.mark.parametrize("data", ["messy", "sample"])
-@pytest.mark.parametrize("query", STATED_BY)
-def test_query_matches_its_specification(request, comparisons, query, data):
-    comparisons[request.node.name].result()
+CASES = [
+    pytest.param(query, folder, marks=pytest.mark.answer_of(query, folder))
+    for query in STATED_BY
+    for folder in ("messy_dir", "sample_dir")
+]
+
+
+@pytest.mark.parametrize(("query", "folder"), CASES, indirect=["folder"])
+def test_query_matches_its_specification(query, folder, answer):
+    if "surrogate_key" in answer.column_names:
+        scope = ["dimension"] if "dimension" in answer.column_names else []
+        keys = rows_of(answer.select(["surrogate_key", *scope]))
+        assert len(set(keys)) == len(keys) and keys[0][0] > 0
+        answer = answer.drop_columns("surrogate_key")
+    PlainSql(folder).assert_states(specification(STATED_BY[query]), answer)

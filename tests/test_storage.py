@@ -7,10 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from gridhouse.storage.folder import Folder
+from gridhouse.files import Folder
+from gridhouse.operators.scratch import materialize, scratch_root, temporary_table
 from gridhouse.storage.manifest import StorageError
 from gridhouse.storage.migrations import add_column, widen_decimal
-from gridhouse.storage.scratch import materialize, scratch_root, temporary_table
 from gridhouse.storage.upkeep import compact, unused_folders
 from gridhouse.storage.warehouse import Warehouse
 from tests.support import frame, rows_of

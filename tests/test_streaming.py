@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from gridhouse.assets import PLANT
 from gridhouse.catalog import QUERIES, STREAMS
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.sources import tables
+from gridhouse.sources.assets import PLANT
 from gridhouse.sources.landing import Landing
 from gridhouse.specifications import specification
 from gridhouse.storage.warehouse import Warehouse

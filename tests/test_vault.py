@@ -8,13 +8,12 @@ import pytest
 from gridhouse.operators.constraints import ConstraintError
 from gridhouse.plans.audit import AuditTable
 from gridhouse.plans.drills import interrupt
-from gridhouse.plans.queries import load_restart_after_failure
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing
 from gridhouse.vault import mappings
-from gridhouse.vault.loader import load_vault
+from gridhouse.vault.customers import CUSTOMER
+from gridhouse.vault.loader import load_vault, loaded_until
 from gridhouse.vault.mappings import ALL_MAPPINGS
-from gridhouse.vault.queries import vault_change_counts
 from tests.messy_grid import EXTRACTS
 from tests.support import PlainSql, in_order, land, noon, rows_of
 
@@ -42,18 +41,20 @@ def changes(messy_dir):
     return counts
 
 
-def test_change_counts_equal_comparing_before_and_after(spark, messy_dir, changes):
+@pytest.mark.answer_of("vault_change_counts", "messy_dir")
+def test_change_counts_equal_comparing_before_and_after(changes, answer):
     def expected(extract, table):
         counts = [changes[extract, table, kind] for kind in COUNTED]
         return extract, table, *counts, sum(counts)
 
     assert {kind for _, _, kind in changes} == set(COUNTED)
-    assert rows_of(vault_change_counts(spark, messy_dir)) == in_order(
+    assert rows_of(answer) == in_order(
         expected(extract, table) for extract in EXTRACTS for table in TABLES
     )
 
 
-def test_a_restart_does_only_what_the_failed_run_left(spark, messy_dir, changes):
+@pytest.mark.answer_of("load_restart_after_failure", "messy_dir")
+def test_a_restart_does_only_what_the_failed_run_left(changes, answer):
     expected = []
     for step in ALL_MAPPINGS:
         due = sum(changes[EXTRACTS[-1], table, kind] for table in step.tables for kind in COUNTED)
@@ -64,8 +65,7 @@ def test_a_restart_does_only_what_the_failed_run_left(spark, messy_dir, changes)
         expected.append((3, step.name, step.order, "SUCCESS", 0, False))
     expected.append((1, "measurement", 80, "FAILED", 0, True))
 
-    audit = load_restart_after_failure(spark, messy_dir)
-    assert rows_of(audit, *audit.columns[:-1], "error_message IS NOT NULL") == in_order(expected)
+    assert [(*row[:-1], row[-1] is not None) for row in rows_of(answer)] == in_order(expected)
 
 
 def test_a_backlog_and_a_broken_load_end_like_unbroken_ones(spark, messy_dir, refreshes, warehouse):
@@ -108,6 +108,14 @@ def test_strict_mode_fails_on_a_backdated_change_before_any_write(spark, messy_d
     assert "sat_work_order_detail" in warehouse.tables
 
 
+def test_a_snapshot_source_leaves_the_progress_of_other_steps_alone(spark, messy_dir, warehouse):
+    for extract in EXTRACTS[:2]:
+        load_vault(Landing(spark, messy_dir).until(extract), warehouse, [mappings.STATE, CUSTOMER])
+        assert loaded_until(warehouse, mappings.STATE) == extract
+    customer_runs = AuditTable(warehouse).read().where("step = 'customer'")
+    assert rows_of(customer_runs, "run_no", "rows_processed") == [(1, 6), (2, 0)]
+
+
 def test_readings_wait_for_their_plant_and_rewrite_only_their_month(spark, tmp_path, warehouse):
     def reading(plant, month):
         taken = noon(1).replace(year=2025, month=month)
