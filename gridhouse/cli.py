@@ -157,7 +157,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the latest run of every step."""
     latest = AuditTable(_warehouse(spark, args)).latest_runs()
-    return latest.drop("changes", "source", "targets").orderBy("ended_at")
+    return latest.drop("changes", "source", "targets").orderBy("stage", "step_order")
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

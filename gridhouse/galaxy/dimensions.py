@@ -24,6 +24,7 @@ TRACKED = {
 
 # The untracked attributes that facts and reports need of a version, with their types.
 PLANT_LABELS = {"plant_type": "string", "commissioning_date": "date"}
+STATE_LABELS = ("sk_state", "state_code", "control_area")
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def asset_dimension(vault: Vault, kind: AssetKind, parents: DataFrame) -> DataFr
     if kind is LINE:
         named = _with_end_names(history, parents)
     else:
-        named = _with_state(history, parents, ["state_code", "state_name"])
+        named = _with_state(history, parents, ["sk_state", "state_code", "state_name"])
     return named.drop("asset_type", "last_boundary")
 
 
@@ -112,15 +113,15 @@ def label_versions(versions: DataFrame, *more: str) -> DataFrame:
 
 
 def place_versions(versions: DataFrame, states: DataFrame, key: str) -> DataFrame:
-    """All that a fact needs to know about asset versions, so that it takes a single join."""
-    placed = _with_state(place_lines(versions), states, ["state_code", "control_area"])
-    return label_versions(placed, key, "state_since", "sk_state", "state_code", "control_area")
+    """Label versions and add their states, so that a fact gets both from a single join."""
+    placed = _with_state(place_lines(versions), states, STATE_LABELS)
+    return label_versions(placed, key, "state_since", *STATE_LABELS)
 
 
 def _with_state(rows: DataFrame, states: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Set `sk_state` and the given labels to those of the state that `state_hash_key` names."""
-    named = states.selectExpr("hash_key AS state_hash_key", STATES.surrogate_key, *labels)
-    return rows.drop(STATES.surrogate_key, *labels).join(named, "state_hash_key", "left")
+    """Set the given columns to those of the state that `state_hash_key` names."""
+    named = states.selectExpr("hash_key AS state_hash_key", *labels)
+    return rows.drop(*labels).join(named, "state_hash_key", "left")
 
 
 def _with_end_names(lines: DataFrame, substations: DataFrame) -> DataFrame:

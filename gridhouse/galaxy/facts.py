@@ -1,9 +1,9 @@
 """The six facts: how their rows come from the vault, and the form in which they are stored.
 
 A *labelled* row has the fact's own columns and, from its dimensions: `day`, `asset_type`,
-`asset_code`, `version_start`, `rating`, `plant_type`, `state_code`, `control_area`, its flag as
-'Y' or 'N', and for events `type_code`, `category` and `type_level`. A *stored* row has surrogate
-keys in their place.
+`asset_code`, `version_start`, `rating`, `plant_type`, its flag as 'Y' or 'N', for events
+`type_code`, `category` and `type_level`, and on request `state_code` and `control_area`. A *stored*
+row has surrogate keys in their place.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,10 +23,16 @@ from gridhouse.functions.times import (
     minute_of_day,
     seconds_between,
 )
-from gridhouse.galaxy.dimensions import MAINTENANCE_TYPES, OCCURRENCE_TYPES, ListDimension
+from gridhouse.galaxy.dimensions import (
+    MAINTENANCE_TYPES,
+    OCCURRENCE_TYPES,
+    STATE_LABELS,
+    ListDimension,
+)
 from gridhouse.galaxy.generated import junk_key
+from gridhouse.operators.joins import reduce_and_join, splittable_join
 from gridhouse.operators.relational import latest_per_key, with_columns
-from gridhouse.operators.temporal import as_of_join
+from gridhouse.operators.temporal import valid_on
 from gridhouse.sources.assets import ALL_KINDS, LINE, METERED_KINDS, PLANT, AssetKind
 from gridhouse.vault import mappings
 from gridhouse.vault.mappings import EventKind
@@ -116,13 +123,17 @@ class Fact(ABC):
             columns.append(self.flag)
         return rows.selectExpr(*dict.fromkeys(columns), *self.measures, *more)
 
-    def _labelled(self, rows: DataFrame, assets: DataFrame, asset_key: str) -> DataFrame:
-        """Attach the asset version of each row's day; a row without one is dropped."""
-        dated, key = with_columns(rows, day=day_of(self.moment)), [asset_key, "asset_type"]
-        versioned = as_of_join(dated, assets, key, "day", start="version_start", end="version_end")
+    @property
+    def _in_version(self) -> str:
+        """SQL for whether a row's day lies in an asset version; a row without one is dropped."""
+        return valid_on(day_of(self.moment), "version_start", "version_end")
+
+    def _labelled(self, versioned: DataFrame) -> DataFrame:
+        """Add keys, flags and derived measures to rows that are joined to their asset version."""
+        versioned = with_columns(versioned, day=day_of(self.moment))
         columns = {"sk_date": date_key("day"), **self.derived}
-        for name in ("sk_state", "state_code", "control_area"):
-            columns[name] = f"if(day >= state_since, {name}, NULL)"
+        if "state_since" in versioned.columns:
+            columns.update({name: f"if(day >= state_since, {name}, NULL)" for name in STATE_LABELS})
         if self.by_minute:
             columns["sk_time_of_day"] = minute_of_day(self.moment)
         if self.flag:
@@ -154,13 +165,12 @@ class SeriesFact(Fact):
     def from_series(self, series: DataFrame, assets: DataFrame, asset_key: str) -> DataFrame:
         """Label rows of `Vault.series`; the latest delivery of the latest moment fills a slot.
 
-        Reducing before the join leaves an asset one row per slot, however often it reports, so
-        a busy meter is no hot key in the join.
+        A slot is one minute, or one day, of one asset.
         """
         slot = minute_number_of(self.moment) if self.by_minute else self.moment
-        key = [slot, asset_key, "asset_type"]
-        latest = latest_per_key(series, key, [self.moment, "extracted_at"])
-        return self._labelled(latest, assets, asset_key)
+        asset = [asset_key, "asset_type"]
+        latest = partial(latest_per_key, key=[slot, *asset], order=[self.moment, "extracted_at"])
+        return self._labelled(reduce_and_join(series, assets, asset, self._in_version, latest))
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -182,8 +192,9 @@ class EventFact(Fact):
         return [*self.events.details.tables, *self.events.links.tables]
 
     def rows(self, vault: Vault, assets: DataFrame, kinds: Sequence[AssetKind]) -> DataFrame:
-        dated = vault.event_rows(self.events, kinds).where(f"{self.moment} IS NOT NULL")
-        return self._labelled(dated.drop("type_code"), assets, vault.asset_key)
+        events = vault.event_rows(self.events, kinds).drop("type_code")
+        versioned = splittable_join(events, assets, [vault.asset_key, "asset_type"])
+        return self._labelled(versioned.where(self._in_version))
 
 
 GENERATION = SeriesFact(

@@ -138,7 +138,7 @@ class _GalaxyLoad:
             return Prepared.nothing([fact.name]).marking(marks)
 
         # The first fact to get here writes one lookup that serves all facts of the run.
-        self._galaxy.asset_lookup(self._kinds, vault.asset_key)
+        self._galaxy.asset_lookup(self._kinds, vault.asset_key, with_states=True)
         rows = fact.stored_form(self._galaxy.derive(fact, vault, fact.kinds))
         table = GalaxyTable.of_fact(fact)
         work = stage_upsert(warehouse, table, rows, self._loaded_at, periods=periods)

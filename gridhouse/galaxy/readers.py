@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gridhouse.functions.literals import literal
 from gridhouse.functions.times import date_key, date_of_key, month_key
 from gridhouse.galaxy import dimensions
-from gridhouse.galaxy.dimensions import PLANT_LABELS, STATES, ListDimension
+from gridhouse.galaxy.dimensions import PLANT_LABELS, STATE_LABELS, STATES, ListDimension
 from gridhouse.galaxy.facts import Fact
 from gridhouse.galaxy.generated import JUNK_DIMENSION
+from gridhouse.operators.joins import splittable_join
 from gridhouse.operators.relational import stack
 from gridhouse.operators.scratch import materialize
 from gridhouse.sources.assets import LINE, SUBSTATION, AssetKind
@@ -30,7 +31,7 @@ class Galaxy(ABC):
     """What reports read: dimensions, and facts as labelled rows."""
 
     def __init__(self) -> None:
-        self._lookups: dict[tuple[str, frozenset[AssetKind]], DataFrame] = {}
+        self._lookups: list[tuple[set[AssetKind], DataFrame]] = []
         self._building_lookup = threading.Lock()
 
     @abstractmethod
@@ -47,8 +48,13 @@ class Galaxy(ABC):
         links and dates of each version, and what `label_versions` reads."""
 
     @abstractmethod
-    def fact(self, fact: Fact, kinds: Sequence[AssetKind] | None = None) -> DataFrame:
-        """A fact's labelled rows, about the given kinds of asset or about all."""
+    def fact(
+        self, fact: Fact, kinds: Sequence[AssetKind] | None = None, *, with_states: bool = False
+    ) -> DataFrame:
+        """A fact's labelled rows, about the given kinds of asset or about all.
+
+        Only `with_states` are they sure to have the labels of their state.
+        """
 
     def parents(self, kind: AssetKind) -> DataFrame:
         """The dimension from which that of a kind of asset takes names."""
@@ -59,24 +65,33 @@ class Galaxy(ABC):
         versions = self.asset_versions(dimensions.with_origins(kinds))
         return dimensions.place_versions(versions, self.entries(STATES), key)
 
-    def asset_lookup(self, kinds: Sequence[AssetKind], key: str = "source_id") -> DataFrame:
-        """The placed versions that facts are joined to.
+    def asset_lookup(
+        self, kinds: Sequence[AssetKind], key: str = "source_id", *, with_states: bool = False
+    ) -> DataFrame:
+        """The labelled versions that facts are joined to by `key`, of at least the given kinds.
 
         They are written once and shared by all facts. Spark then knows their size before it
         plans a fact, and need not shuffle the fact to find out that it could have broadcast them.
         """
-        kinds = dimensions.with_origins(kinds)
+        needed = {key, *(STATE_LABELS if with_states else ())}
         with self._building_lookup:
-            for (its_key, its_kinds), lookup in self._lookups.items():
-                if its_key == key and its_kinds.issuperset(kinds):
+            for covered, lookup in self._lookups:
+                if covered.issuperset(kinds) and needed.issubset(lookup.columns):
                     return lookup
-            rows = self.placed_versions(kinds, key)
-            lookup = self._lookups[key, frozenset(kinds)] = materialize(rows, "asset-versions")
+            if with_states:
+                rows = self.placed_versions(kinds, key)
+            else:
+                rows = dimensions.label_versions(self.asset_versions(kinds), key)
+            lookup = materialize(rows, "asset-versions")
+            self._lookups.append((set(kinds), lookup))
             return lookup
 
-    def derive(self, fact: Fact, vault: Vault, kinds: Sequence[AssetKind]) -> DataFrame:
+    def derive(
+        self, fact: Fact, vault: Vault, kinds: Sequence[AssetKind], *, with_states: bool = True
+    ) -> DataFrame:
         """Build a fact's labelled rows from a vault, against this galaxy's dimensions."""
-        rows = fact.rows(vault, self.asset_lookup(kinds, vault.asset_key), kinds)
+        assets = self.asset_lookup(kinds, vault.asset_key, with_states=with_states)
+        rows = fact.rows(vault, assets, kinds)
         if not fact.types:
             return rows
         types = self.entries(fact.types).selectExpr(
@@ -111,7 +126,9 @@ class StoredGalaxy(Galaxy):
     def asset_versions(self, kinds: Sequence[AssetKind]) -> DataFrame:
         return self._every_version(kinds).where(IS_CURRENT)
 
-    def fact(self, fact: Fact, kinds: Sequence[AssetKind] | None = None) -> DataFrame:
+    def fact(
+        self, fact: Fact, kinds: Sequence[AssetKind] | None = None, *, with_states: bool = False
+    ) -> DataFrame:
         stored = self._warehouse.read(fact.name).where(" AND ".join(self._fact_filters))
         return self.label(fact, stored, kinds)
 
@@ -119,21 +136,8 @@ class StoredGalaxy(Galaxy):
         self, fact: Fact, stored: DataFrame, kinds: Sequence[AssetKind] | None = None
     ) -> DataFrame:
         """Join stored rows of a fact, superseded or not, to their dimensions."""
-        kinds = kinds or fact.kinds
-        keys = {kind.asset_type: kind.surrogate_key for kind in kinds}
-        which = " ".join(f"WHEN {key} IS NOT NULL THEN '{name}'" for name, key in keys.items())
-        states = self.entries(STATES).selectExpr("sk_state", "state_code", "control_area")
-        rows = (
-            stored.where(" OR ".join(f"{key} IS NOT NULL" for key in keys.values()))
-            .selectExpr(
-                "*",
-                f"{date_of_key('sk_date')} AS day",
-                f"CASE {which} END AS asset_type",
-                f"coalesce({', '.join(keys.values())}) AS sk_asset",
-            )
-            .join(dimensions.label_versions(self._every_version(kinds)), ["sk_asset", "asset_type"])
-            .join(states, "sk_state", "left")
-        )
+        rows = self._with_versions(stored, kinds or fact.kinds)
+        rows = rows.join(self.entries(STATES).selectExpr(*STATE_LABELS), "sk_state", "left")
         if fact.types:
             key = fact.types.surrogate_key
             rows = rows.join(self.entries(fact.types).selectExpr(key, *fact.types.labels), key)
@@ -142,6 +146,24 @@ class StoredGalaxy(Galaxy):
             rows = rows.join(flags, "sk_junk_flags")
         return rows
 
+    def _with_versions(self, stored: DataFrame, kinds: Sequence[AssetKind]) -> DataFrame:
+        """Keep the rows about the given kinds, and add their day and their asset's labels."""
+        keys = {kind.asset_type: kind.surrogate_key for kind in kinds}
+        which = " ".join(f"WHEN {key} IS NOT NULL THEN '{name}'" for name, key in keys.items())
+        rows = stored.where(" OR ".join(f"{key} IS NOT NULL" for key in keys.values())).selectExpr(
+            "*",
+            f"{date_of_key('sk_date')} AS day",
+            f"CASE {which} END AS asset_type",
+            f"coalesce({', '.join(keys.values())}) AS sk_asset",
+        )
+        versions, on = dimensions.label_versions(self._every_version(kinds)), ["sk_asset"]
+        if len(kinds) > 1:
+            on.append("asset_type")
+        else:
+            versions = versions.drop("asset_type")
+        # Spark drops an outer join to provably unique keys if a report uses none of its columns.
+        return splittable_join(rows, versions.dropDuplicates(on), on, "left")
+
     def _every_version(self, kinds: Sequence[AssetKind]) -> DataFrame:
         return stack(
             self._warehouse.read(kind.dimension).selectExpr(
@@ -173,8 +195,10 @@ class LiveGalaxy(Galaxy):
     def asset_versions(self, kinds: Sequence[AssetKind]) -> DataFrame:
         return _without_key(dimensions.asset_history(self._vault, kinds, PLANT_LABELS), "sk_asset")
 
-    def fact(self, fact: Fact, kinds: Sequence[AssetKind] | None = None) -> DataFrame:
-        return self.derive(fact, self._vault, kinds or fact.kinds)
+    def fact(
+        self, fact: Fact, kinds: Sequence[AssetKind] | None = None, *, with_states: bool = False
+    ) -> DataFrame:
+        return self.derive(fact, self._vault, kinds or fact.kinds, with_states=with_states)
 
 
 def _without_key(rows: DataFrame, surrogate_key: str) -> DataFrame:

@@ -8,13 +8,18 @@ besides the key itself ensures both, and changes no result.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.scratch import materialize_counting
+
 # The most rows of a few fixed-width key columns that are broadcast: some tens of megabytes.
 BROADCAST_KEYS = 1_000_000
+# A key with more rows than this is too much for one task.
+HOT_KEY_ROWS = 1_000_000
 
 
 def key_hash(key: Iterable[str]) -> str:
@@ -38,3 +43,45 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFram
     if key_count <= BROADCAST_KEYS:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return splittable_join(rows, keys, keys.columns, "left_semi")
+
+
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark broadcasts a written table in a join, going by its size and the settings."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def reduce_and_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    condition: str,
+    reduce: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Reduce rows and join them to a written lookup, shuffling most of them only once.
+
+    `reduce` keeps one row of each group. Its groups lie within a key, and all rows of a group match
+    the same row of the lookup by `key` and `condition`, so the two steps can run in either order.
+
+    A small lookup is broadcast, after the reduction. For a large one the rows are shuffled by key
+    and reduced where they then lie. Only hot keys, which that would pile onto one task, are reduced
+    first, spread over all tasks.
+    """
+    key = list(key)
+
+    def reduced_first(some: DataFrame) -> DataFrame:
+        return splittable_join(reduce(some), lookup, key).where(condition)
+
+    def joined_first(some: DataFrame) -> DataFrame:
+        return reduce(some.join(lookup, key).where(condition))
+
+    if is_broadcast(lookup):
+        return reduced_first(rows)
+    crowded = aggregate(rows, key, size="count(*)").where(f"size > {HOT_KEY_ROWS}")
+    hot, hot_keys = materialize_counting(crowded.drop("size"), "hot-keys")
+    if not hot_keys:
+        return joined_first(rows)
+    if hot_keys > BROADCAST_KEYS:
+        return reduced_first(rows)
+    others = rows.join(F.broadcast(hot), key, "left_anti")
+    return stack([joined_first(others), reduced_first(rows_with_keys(rows, hot, hot_keys))])

@@ -118,15 +118,18 @@ def run_steps(
     run_no = audit.last_run_no(stage) + 1
     remaining = sorted(steps, key=lambda step: step.order)
     work: dict[str, Future[Prepared]] = {}
-    started_at: dict[str, datetime] = {}
+    times: dict[str, tuple[datetime, datetime]] = {}
 
     def prepare(step: Step) -> Prepared:
-        started_at[step.name] = utc_now()
-        return step.prepare(warehouse.snapshot())
+        started_at = utc_now()
+        try:
+            return step.prepare(warehouse.snapshot())
+        finally:
+            times[step.name] = (started_at, utc_now())
 
     def record(step: Step, **outcome: object) -> None:
         described = (run_no, stage, step.name, step.order, step.source, step.tables, extracted_at)
-        audit.append(AuditRow(*described, started_at[step.name], utc_now(), **outcome))
+        audit.append(AuditRow(*described, *times[step.name], **outcome))
 
     with ThreadPoolExecutor(SIDE_BY_SIDE_JOBS) as pool:
         while remaining:

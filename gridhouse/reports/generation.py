@@ -77,7 +77,7 @@ def generation_rollup(galaxy: Galaxy) -> DataFrame:
     The minutes are read once, into sums per plant and day; all four levels come from those.
     """
     plant_days = aggregate(
-        galaxy.fact(GENERATION),
+        galaxy.fact(GENERATION, with_states=True),
         ["state_code", "asset_code", "day"],
         minutes="count(*)",
         output="sum(generation_output_mw)",

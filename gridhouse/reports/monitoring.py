@@ -57,8 +57,8 @@ def grid_stability_daily(galaxy: Galaxy) -> DataFrame:
 
 def area_restricted_monitoring(galaxy: Galaxy, areas: Sequence[str]) -> DataFrame:
     """The monitoring rows of the given control areas. Rows without an area are withheld."""
-    allowed = galaxy.fact(MONITORING).where(F.col("control_area").isin(list(areas)))
-    return allowed.selectExpr(
+    rows = galaxy.fact(MONITORING, with_states=True)
+    return rows.where(F.col("control_area").isin(list(areas))).selectExpr(
         *MONITORING.time_keys,
         "asset_type",
         "asset_code",
@@ -106,7 +106,7 @@ def area_load_profile(galaxy: Galaxy) -> DataFrame:
 
 def _area_loads(galaxy: Galaxy) -> DataFrame:
     """The load of each control area in each minute: the sum over its reporting substations."""
-    loads = galaxy.fact(MONITORING, [SUBSTATION]).where(
+    loads = galaxy.fact(MONITORING, [SUBSTATION], with_states=True).where(
         "system_load_mw IS NOT NULL AND control_area IS NOT NULL"
     )
     return aggregate(

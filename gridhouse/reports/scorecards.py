@@ -13,7 +13,7 @@ from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.ordering import with_ranks
 from gridhouse.operators.relational import aggregate, stack, with_columns
 from gridhouse.operators.scratch import materialize
-from gridhouse.sources.assets import SUBSTATION, is_one_of
+from gridhouse.sources.assets import SUBSTATION, AssetKind, is_one_of
 from gridhouse.storage.warehouse import Warehouse
 
 
@@ -83,28 +83,20 @@ def store_state_daily_scorecard(galaxy: Galaxy, warehouse: Warehouse) -> DataFra
 def _state_scorecard(galaxy: Galaxy, period: str) -> DataFrame:
     key = ["state_code", period]
 
-    def summary(rows: DataFrame, **measures: str) -> DataFrame:
-        placed = with_columns(rows.where("state_code IS NOT NULL"), year_month=month_key("day"))
-        return aggregate(placed, key, **measures)
+    def summary(fact: facts.Fact, *kinds: AssetKind, **measures: str) -> DataFrame:
+        rows = galaxy.fact(fact, kinds, with_states=True).where("state_code IS NOT NULL")
+        return aggregate(with_columns(rows, year_month=month_key("day")), key, **measures)
 
     # Lines carry no load, and their days are already in the transmission fact.
     scorecard = drill_across(
         key,
         [
-            summary(
-                galaxy.fact(facts.ASSET_STATUS), mean_availability_pct=mean("availability_pct")
-            ),
-            summary(
-                galaxy.fact(facts.GENERATION),
-                generation_mwh=megawatt_hours("sum(generation_output_mw)"),
-            ),
-            summary(galaxy.fact(facts.TRANSMISSION), losses_mwh=megawatt_hours("sum(losses_mw)")),
-            summary(
-                galaxy.fact(facts.MONITORING, [SUBSTATION]),
-                load_mwh=megawatt_hours("sum(system_load_mw)"),
-            ),
-            summary(galaxy.fact(facts.OCCURRENCES), tickets="count(DISTINCT ticket_number)"),
-            summary(galaxy.fact(facts.MAINTENANCE), work_orders="count(DISTINCT order_number)"),
+            summary(facts.ASSET_STATUS, mean_availability_pct=mean("availability_pct")),
+            summary(facts.GENERATION, generation_mwh=megawatt_hours("sum(generation_output_mw)")),
+            summary(facts.TRANSMISSION, losses_mwh=megawatt_hours("sum(losses_mw)")),
+            summary(facts.MONITORING, SUBSTATION, load_mwh=megawatt_hours("sum(system_load_mw)")),
+            summary(facts.OCCURRENCES, tickets="count(DISTINCT ticket_number)"),
+            summary(facts.MAINTENANCE, work_orders="count(DISTINCT order_number)"),
         ],
     )
     return scorecard.selectExpr(

@@ -1,11 +1,15 @@
 """Joins on a hot key."""
 
+from functools import partial
+
 import pytest
 
+from gridhouse.operators import joins
 from gridhouse.operators.joins import BROADCAST_KEYS, rows_with_keys, splittable_join
-from gridhouse.operators.relational import aggregate
+from gridhouse.operators.relational import aggregate, latest_per_key
+from gridhouse.operators.scratch import materialize
 from gridhouse.operators.temporal import as_of_join
-from tests.support import plan_of, rows_of, settings
+from tests.support import frame, plan_of, rows_of, settings, shuffle_keys
 
 # They make Spark treat these small tables as it would large ones.
 AS_IF_LARGE = {
@@ -46,3 +50,31 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, hot_rows, count, is_broa
         found = rows_with_keys(hot_rows, spark.range(2).selectExpr("id AS key"), count)
         assert ("BroadcastHashJoin" in plan_of(found)) is is_broadcast
         assert rows_of(found, "count(*)") == [(20_001,)]
+
+
+@pytest.mark.parametrize(
+    ("threshold", "limits", "shuffles"),
+    [
+        ("10m", {}, ["slot"]),
+        ("-1", {}, ["key", "key"]),
+        ("-1", {"HOT_KEY_ROWS": 50}, ["key", "key", "key", "slot", "key"]),
+        ("-1", {"HOT_KEY_ROWS": 1, "BROADCAST_KEYS": 1}, ["key", "slot", "key"]),
+    ],
+    ids=["small lookup", "large lookup", "a hot key", "too many hot keys"],
+)
+def test_every_way_to_reduce_and_join_gives_the_same_rows(
+    spark, monkeypatch, threshold, limits, shuffles
+):
+    values = [(n % 100 if n % 3 else 0, n % 5, n) for n in range(3000)] * 2 + [(None, 1, 1)]
+    latest = {(key, slot): sent for key, slot, sent in values if key is not None and key < 90}
+    expected = [(key, slot, sent) for (key, slot), sent in latest.items() if slot >= key % 4]
+
+    for name, limit in limits.items():
+        monkeypatch.setattr(joins, name, limit)
+    lookup = materialize(spark.range(90).selectExpr("id AS key", "id % 4 AS first_slot"), "lookup")
+    rows = frame(spark, "key bigint, slot int, sent int", values)
+    reduce = partial(latest_per_key, key=["slot", "key"], order=["sent"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        result = joins.reduce_and_join(rows, lookup, ["key"], "slot >= first_slot", reduce)
+        assert shuffle_keys(result) == shuffles
+        assert rows_of(result, "key", "slot", "sent") == sorted(expected)

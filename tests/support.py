@@ -126,6 +126,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_keys(rows: DataFrame) -> list[str]:
+    """The first key column of each shuffle in a plan, from its top to its bottom."""
+    return re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the shared session for the length of a block."""

@@ -6,18 +6,19 @@ import pytest
 
 from gridhouse.galaxy.dimensions import asset_history
 from gridhouse.galaxy.facts import MONITORING
-from gridhouse.galaxy.readers import LiveGalaxy
+from gridhouse.galaxy.readers import LiveGalaxy, StoredGalaxy
+from gridhouse.operators import joins
+from gridhouse.reports import monitoring
 from gridhouse.reports.queries import frequency_compliance
 from gridhouse.sources.assets import ALL_KINDS, PLANT
 from gridhouse.sources.landing import Landing
+from gridhouse.specifications import specification
 from gridhouse.vault.mappings import MEASUREMENT
 from gridhouse.vault.readers import LiveVault
 from tests.messy_grid import EXTRACTS
-from tests.support import plan_of, settings
+from tests.support import PlainSql, plan_of, settings, shuffle_keys
 
-
-def shuffle_keys(rows):
-    return re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows))
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def scan_of(spark, rows, table):
@@ -35,6 +36,22 @@ def test_a_minute_fact_takes_one_shuffle(spark, messy_dir):
     assert len(shuffle_keys(LiveGalaxy.over(spark, messy_dir).fact(MONITORING))) == 1
 
 
+def test_a_fact_is_the_same_when_assets_are_too_many_to_broadcast(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 400)
+    with settings(spark, NO_BROADCAST):
+        rows = LiveGalaxy.over(spark, sample_dir).fact(MONITORING, with_states=True)
+        assert "LeftAnti" in plan_of(rows)
+        expected = specification(MONITORING.name)
+        PlainSql(sample_dir).assert_states(expected, MONITORING.readable_form(rows))
+
+
+def test_a_stored_fact_is_joined_only_to_the_assets_that_a_report_uses(refreshes):
+    galaxy = StoredGalaxy(refreshes[-1])
+    assert "sk_asset" not in plan_of(monitoring.frequency_compliance(galaxy))
+    assert "sk_asset" not in plan_of(monitoring.area_peak_load(galaxy))
+    assert "sk_asset" in plan_of(monitoring.grid_stability_daily(galaxy))
+
+
 def test_a_report_reads_only_its_own_measure(spark, messy_dir):
     scan = scan_of(spark, frequency_compliance(spark, messy_dir), "measurement")
     columns = re.findall(r"(\w+):", scan.partition("ReadSchema: struct")[2])
