@@ -62,9 +62,10 @@ def load_galaxy(
 
 def upsert_fact_batch(warehouse: Warehouse, fact: SeriesFact, rows: DataFrame) -> None:
     """Upsert some labelled rows, such as those of a few days, and leave all others alone."""
-    periods = warehouse.periods_of(rows, "day") if warehouse.folders(fact.name) else None
+    periods = warehouse.periods_of(rows, "day")
+    scope = {"periods": periods, "batch_size": periods.total()}
     table, stored_form = GalaxyTable.of_fact(fact), fact.stored_form(rows)
-    work = stage_upsert(warehouse, table, stored_form, utc_now(), periods=periods, complete=False)
+    work = stage_upsert(warehouse, table, stored_form, utc_now(), **scope)
     warehouse.publish(work.staged, work.marks)
 
 

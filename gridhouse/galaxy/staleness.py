@@ -32,7 +32,7 @@ def stale_periods(warehouse: Warehouse, built_from: Warehouse, fact: SeriesFact)
     days = series.selectExpr(*ASSET, f"{day_of(fact.moment)} AS day")
     with temporary_table(_changed_spans(warehouse, built_from, fact)) as changed:
         affected = as_of_join(days, changed, ASSET, "day", how="left_semi")
-        return stale | warehouse.periods_of(affected, "day")
+        return stale.union(warehouse.periods_of(affected, "day"))
 
 
 def _changed_spans(now: Warehouse, then: Warehouse, fact: SeriesFact) -> DataFrame:

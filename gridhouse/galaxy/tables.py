@@ -21,7 +21,8 @@ from gridhouse.galaxy.dimensions import LIST_DIMENSIONS, STATES, ListDimension
 from gridhouse.galaxy.facts import ALL_FACTS, Fact
 from gridhouse.galaxy.generated import JUNK_DIMENSION
 from gridhouse.operators import constraints
-from gridhouse.operators.merge import assign_surrogate_keys, count_changes, upsert
+from gridhouse.operators.joins import split_by_batch
+from gridhouse.operators.merge import assign_surrogate_keys, count_changes, upsert, with_untouched
 from gridhouse.operators.relational import observe, with_columns
 from gridhouse.plans.steps import Prepared
 from gridhouse.sources.assets import ALL_KINDS, AssetKind
@@ -120,14 +121,22 @@ def stage_upsert(
     loaded_at: datetime,
     *,
     periods: Collection[int] | None = None,
-    complete: bool = True,
+    batch_size: int | None = None,
 ) -> Prepared:
     """Upsert rows into a table, or into the given `periods` of it, in which they must all lie.
 
-    Normally the rows are a `complete` build, so stored ones that they lack become superseded.
+    Normally the rows are a complete build, so stored ones that they lack become superseded. With a
+    `batch_size` they are just a batch, of at most that many rows, and leave the others alone.
     What is written to a fact must pass `check_fact`.
     """
-    merged, counting = count_changes(_merge(warehouse, table, rows, loaded_at, periods, complete))
+    merged = _merge(table, warehouse.stored(table.name, periods), rows, loaded_at, batch_size)
+    if batch_size is None:
+        previous = warehouse.mark(loaded_mark(table.name))
+        merged = _supersede(merged, datetime.fromisoformat(previous) if previous else loaded_at)
+    else:
+        merged = with_columns(merged, last_change="coalesce(last_change, change)")
+    merged, counting = count_changes(merged)
+
     key_mark = f"galaxy.{table.name}.highest_key"
     highest = warehouse.mark(key_mark) or 0
     if table.surrogate_key:
@@ -147,12 +156,11 @@ def stage_upsert(
 
 
 def _merge(
-    warehouse: Warehouse,
     table: GalaxyTable,
+    stored: DataFrame | None,
     rows: DataFrame,
     loaded_at: datetime,
-    periods: Collection[int] | None,
-    complete: bool,
+    batch_size: int | None,
 ) -> DataFrame:
     """The stored and the new rows with their bookkeeping; new ones lack their surrogate key."""
     own_key = [table.surrogate_key] if table.surrogate_key else []
@@ -163,20 +171,21 @@ def _merge(
         "string(NULL) AS last_change",
         "CAST(NULL AS TIMESTAMP_NTZ) AS superseded_after",
     )
+    touched, untouched = split_by_batch(stored, rows, table.key, batch_size)
     merged = upsert(
-        warehouse.stored(table.name, periods),
+        touched,
         offered,
         table.key,
         preserved=[*own_key, *table.preserved, "first_loaded_at"],
         uncompared=[*table.recency, *BOOKKEEPING],
         recency=table.recency,
     )
-    if not complete:
-        return with_columns(merged, last_change="coalesce(last_change, change)")
-    previous_load = warehouse.mark(loaded_mark(table.name))
-    previous = literal(datetime.fromisoformat(previous_load) if previous_load else loaded_at)
+    return with_untouched(merged, untouched, "kept")
+
+
+def _supersede(merged: DataFrame, previous_load: datetime) -> DataFrame:
+    """Mark the stored rows that a complete build lacks, and unmark those that it has again."""
+    since = f"coalesce(superseded_after, {literal(previous_load)})"
     return with_columns(
-        merged,
-        last_change="change",
-        superseded_after=f"if(change = 'kept', coalesce(superseded_after, {previous}), NULL)",
+        merged, last_change="change", superseded_after=f"if(change = 'kept', {since}, NULL)"
     )

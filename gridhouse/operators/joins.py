@@ -1,4 +1,4 @@
-"""Joins in which one key may have a large share of all rows.
+"""Joins of large tables, in which one key may have a large share of all rows.
 
 Spark's adaptive execution splits a hot partition of a shuffle join, but only if the join has
 shuffles of its own: neither input may arrive already partitioned by the key, as it does after a
@@ -51,6 +51,21 @@ def is_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def split_by_batch(
+    stored: DataFrame | None, batch: DataFrame, key: Sequence[str], batch_size: int | None
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """Split a table into the rows that may share a key with a batch, and the rest, if any.
+
+    The hashes of a small batch's keys are broadcast, so a merge has to shuffle only the first part.
+    If the batch is large or of unknown size, or the table small, the first part is the whole table.
+    """
+    if stored is None or batch_size is None or batch_size > BROADCAST_KEYS or is_broadcast(stored):
+        return stored, None
+    hashes = F.broadcast(batch.selectExpr(f"{key_hash(key)} AS batch_hash"))
+    in_batch = F.expr(f"{key_hash(key)} = batch_hash")
+    return stored.join(hashes, in_batch, "left_semi"), stored.join(hashes, in_batch, "left_anti")
+
+
 def reduce_and_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -42,6 +42,15 @@ def with_stored(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
     return rows if stored is None else rows.union(stored.selectExpr(*rows.columns))
 
 
+def with_untouched(
+    merged: DataFrame, untouched: DataFrame | None, change: str = "unchanged"
+) -> DataFrame:
+    """Add to a merge's result the stored rows that were kept out of it, if there are any."""
+    if untouched is None:
+        return merged
+    return with_stored(with_columns(untouched, change=f"'{change}'"), merged)
+
+
 def flag_delivered(stored: DataFrame | None, deliveries: DataFrame) -> DataFrame:
     """Put stored rows and deliveries into one frame, told apart by the flag `delivered`."""
     flagged = deliveries.selectExpr("*", "true AS delivered")
@@ -71,21 +80,15 @@ def overwrite_changed(
     """
     payload = [column for column in deliveries.columns if column not in (*key, order)]
     entry = struct_of([order, "delivered", *payload])
-    grouped = aggregate(
-        flag_delivered(stored, deliveries),
-        key,
-        is_new="bool_and(delivered)",
-        **{order: f"max({order})"},
-        **(
-            {"older": f"min({entry})", "newer": f"max({entry})"}
-            if one_step
-            else {"entries": f"sort_array(collect_set({entry}))"}
-        ),
-    )
     same = " AND ".join(f"older.{column} <=> newer.{column}" for column in compared)
     survivor = f"if({same}, older, newer)"
-    if not one_step:
+    if one_step:
+        entries = {"older": f"min({entry})", "newer": f"max({entry})"}
+    else:
+        entries = {"entries": f"sort_array(collect_set({entry}))"}
         survivor = f"aggregate(entries, entries[0], (older, newer) -> {survivor})"
+    measures = {"is_new": "bool_and(delivered)", order: f"max({order})", **entries}
+    grouped = aggregate(flag_delivered(stored, deliveries), key, **measures)
     return grouped.selectExpr(*key, order, "is_new", f"{survivor} AS survivor").selectExpr(
         *key,
         *(f"survivor.{column}" for column in payload),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import copy
 import threading
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.files import Folder
 from gridhouse.functions.times import date_key, day_of, month_key
-from gridhouse.operators.relational import with_columns
+from gridhouse.operators.relational import aggregate, with_columns
 from gridhouse.operators.scratch import scratch_path
 from gridhouse.session import side_by_side
 from gridhouse.storage.manifest import Manifest, Marks, Staged, StorageError, TableEntry
@@ -95,10 +96,10 @@ class Warehouse:
         earlier = changed_since.folders(table) if changed_since else ()
         return set(map(_period_of, set(self.folders(table)).symmetric_difference(earlier)))
 
-    def periods_of(self, rows: DataFrame, moment: str) -> set[int]:
-        """The periods that rows fall into. The calendar bounds how many are collected."""
+    def periods_of(self, rows: DataFrame, moment: str) -> Counter[int]:
+        """How many rows fall into each period. The calendar bounds what is collected."""
         *_, period = self._splits(moment).values()
-        return {number for (number,) in rows.selectExpr(period).distinct().collect()}
+        return Counter(dict(aggregate(rows, [period], size="count(*)").collect()))
 
     def read(self, table: str, periods: Collection[int] | None = None) -> DataFrame:
         """A published table, or some periods of it. Filters on `year_month` prune folders too."""

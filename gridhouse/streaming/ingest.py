@@ -11,6 +11,7 @@ from gridhouse.galaxy.facts import GENERATION
 from gridhouse.galaxy.readers import StoredGalaxy
 from gridhouse.galaxy.tables import GalaxyTable, stage_upsert
 from gridhouse.operators.history import backdated_deliveries, merge_versions
+from gridhouse.operators.joins import split_by_batch
 from gridhouse.operators.merge import absent_rows, with_stored
 from gridhouse.operators.relational import stack
 from gridhouse.operators.scratch import temporary_table
@@ -21,7 +22,7 @@ from gridhouse.sources.landing import Landing, utc_now
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.streaming.sink import StreamJob
 from gridhouse.vault import mappings
-from gridhouse.vault.batches import stage_batch, stage_target
+from gridhouse.vault.batches import stage_batch, stage_target, written_batch
 from gridhouse.vault.targets import EFFECTIVE_DAY
 
 WORK_ORDER_DETAILS = ("maintenance_type_id", *mappings.WORK_ORDER_DETAILS)
@@ -99,7 +100,8 @@ def _stage_generation(warehouse: Warehouse, batch: DataFrame) -> Prepared:
     versions = StoredGalaxy(warehouse).placed_versions(GENERATION.kinds, "source_id")
     with temporary_table(versions) as plants:
         rows = GENERATION.stored_form(GENERATION.from_series(batch, plants, "source_id"))
-        return stage_upsert(warehouse, table, rows, utc_now(), periods=periods, complete=False)
+        scope = {"periods": periods, "batch_size": periods.total()}
+        return stage_upsert(warehouse, table, rows, utc_now(), **scope)
 
 
 def _stage_work_orders(warehouse: Warehouse, batch: DataFrame) -> Prepared:
@@ -129,7 +131,10 @@ def _stage_links(landing: Landing, warehouse: Warehouse, batch: DataFrame) -> Pr
     links = mappings.OCCURRENCE_ASSET
     link_columns = [*links.source.columns, "extracted_at"]
 
-    known = warehouse.stored(ARRIVED_TICKETS)
+    known, waited = warehouse.stored(ARRIVED_TICKETS), warehouse.stored(WAITING_LINKS)
+    if known is not None:
+        named = with_stored(waited, batch.selectExpr("occurrence_id"))
+        known, _ = split_by_batch(known, named, named.columns, named.count())
     arrived = batch.where("ticket_number IS NOT NULL").selectExpr(
         "occurrence_id", "ticket_number", "extracted_at AS occurrence_since"
     )
@@ -141,13 +146,12 @@ def _stage_links(landing: Landing, warehouse: Warehouse, batch: DataFrame) -> Pr
     assets, _ = links.lookups
     link_rows = batch.where("asset_id IS NOT NULL").selectExpr(*link_columns)
     candidates = (
-        with_stored(warehouse.stored(WAITING_LINKS), link_rows)
+        with_stored(waited, link_rows)
         .join(with_stored(known, warehouse.preview(new_tickets)), "occurrence_id", "left")
         .join(assets.parents(landing.reopened()), assets.on, "left")
     )
-    with temporary_table(candidates) as looked_up:
-        resolved = links.stamp(looked_up.where(links.has_parents))
-        waiting = looked_up.where(f"NOT ({links.has_parents})").selectExpr(*link_columns).distinct()
-        jobs = [partial(stage_target, warehouse, target, resolved) for target in links.targets]
+    with written_batch(links, candidates) as found:
+        waiting = found.orphans.selectExpr(*link_columns).distinct()
+        jobs = [partial(stage_target, warehouse, target, found) for target in links.targets]
         jobs.append(lambda: Prepared([new_tickets, warehouse.stage(WAITING_LINKS, waiting)]))
         return Prepared.together(side_by_side(warehouse.spark, jobs))

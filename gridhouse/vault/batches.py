@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridhouse.operators.joins import rows_with_keys
-from gridhouse.operators.merge import count_changes, with_stored
-from gridhouse.operators.relational import observe, stack
+from gridhouse.operators.joins import rows_with_keys, split_by_batch
+from gridhouse.operators.merge import count_changes, with_stored, with_untouched
+from gridhouse.operators.relational import aggregate, observe, stack
 from gridhouse.operators.scratch import temporary_table
 from gridhouse.plans.steps import Prepared
 from gridhouse.session import side_by_side
@@ -22,6 +23,21 @@ from gridhouse.vault.targets import InsertOnly, SeriesSatellite, Target
 RECORD_SOURCE = "OLTP"
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Source rows: the `resolved` ones, ready for the targets, and `orphans` that lack a parent.
+
+    The rest makes merges cheaper where it is known: the number of rows, the periods that they fall
+    into, and whether they are all from the same extract.
+    """
+
+    resolved: DataFrame
+    orphans: DataFrame
+    size: int | None = None
+    periods: Collection[int] | None = None
+    one_extract: bool = False
+
+
 def stage_batch(
     warehouse: Warehouse,
     landing: Landing,
@@ -32,8 +48,7 @@ def stage_batch(
 ) -> Prepared:
     """Stage all tables of a step, and with them the rows that it refuses or that have to wait.
 
-    `deliveries` come from `Mapping.select`, and their parents from `landing`. With `one_extract`
-    the caller states that they are all from the same extract, which makes the merge cheaper.
+    `deliveries` come from `Mapping.select`, and their parents from `landing`.
     """
     deliveries = with_stored(warehouse.stored(mapping.waiting_table), deliveries)
     periods = None
@@ -43,38 +58,34 @@ def stage_batch(
     def set_aside(table: str, rows: DataFrame, append: bool) -> Prepared:
         return Prepared([warehouse.stage(table, rows, append=append)])
 
-    with _split_by_parents(mapping, deliveries, landing) as (with_parents, orphans):
-        resolved = mapping.stamp(with_parents)
-        merge = partial(stage_target, warehouse, periods=periods, one_extract=one_extract)
-        jobs = [partial(merge, target, resolved) for target in mapping.targets]
+    with _resolve(mapping, deliveries, landing) as found:
+        batch = replace(found, periods=periods, one_extract=one_extract)
+        jobs = [partial(stage_target, warehouse, target, batch) for target in mapping.targets]
         if mapping.versioned:
-            refused = refused_changes(warehouse, mapping, resolved)
+            refused = refused_changes(warehouse, mapping, batch.resolved, batch.size)
             jobs.append(partial(set_aside, mapping.quarantine_table, refused, append=True))
         if mapping.waits:
-            waiting = orphans.selectExpr(*deliveries.columns).distinct()
+            waiting = batch.orphans.selectExpr(*deliveries.columns).distinct()
             jobs.append(partial(set_aside, mapping.waiting_table, waiting, append=False))
         return Prepared.together(side_by_side(warehouse.spark, jobs))
 
 
-def stage_target(
-    warehouse: Warehouse,
-    target: Target,
-    resolved: DataFrame,
-    *,
-    periods: Collection[int] | None = None,
-    one_extract: bool = False,
-) -> Prepared:
-    """Merge resolved rows into one table, and count the changes.
+def stage_target(warehouse: Warehouse, target: Target, batch: Batch) -> Prepared:
+    """Merge a batch into one table, and count the changes.
 
-    Hubs and links are appended to. A series rewrites only the `periods` that the rows fall into.
+    Hubs and links are appended to, and a series rewrites only the batch's periods. Stored rows that
+    a small batch does not touch are never shuffled.
     """
-    if isinstance(target, SeriesSatellite):
-        stored = warehouse.stored(target.name, periods)
-        merged = target.merge(stored, resolved, one_extract=one_extract)
-        placement = {"dated_by": target.moment, "periods": periods}
+    stored = warehouse.stored(target.name, batch.periods)
+    offered = target.offered(batch.resolved)
+    touched, untouched = split_by_batch(stored, offered, target.record_key, batch.size)
+    if isinstance(target, InsertOnly):
+        merged, placement = target.merge(touched, offered), {"append": True}
+    elif isinstance(target, SeriesSatellite):
+        merged = with_untouched(target.merge(touched, offered, batch.one_extract), untouched)
+        placement = {"dated_by": target.moment, "periods": batch.periods}
     else:
-        merged = target.merge(warehouse.stored(target.name), resolved)
-        placement = {"append": isinstance(target, InsertOnly)}
+        merged, placement = with_untouched(target.merge(touched, offered), untouched), {}
     merged, counting = count_changes(merged)
     rows = merged.selectExpr("* EXCEPT (change)", f"'{RECORD_SOURCE}' AS record_source")
     staged = warehouse.stage(target.name, rows, **placement)
@@ -84,32 +95,42 @@ def stage_target(
 
 
 def refused_changes(
-    warehouse: Warehouse | None, mapping: Mapping, resolved: DataFrame
+    warehouse: Warehouse | None, mapping: Mapping, resolved: DataFrame, size: int | None = None
 ) -> DataFrame:
-    """The backdated changes among resolved rows, against a stored vault or an empty one."""
-    return stack(
-        satellite.refused(warehouse and warehouse.stored(satellite.name), resolved)
-        for satellite in mapping.versioned
-    ).selectExpr(f"'{mapping.source.name}' AS table_name", "*")
+    """The backdated changes among `size` resolved rows, against a stored vault or an empty one."""
+    refused = []
+    for satellite in mapping.versioned:
+        stored = warehouse.stored(satellite.name) if warehouse else None
+        touched, _ = split_by_batch(stored, resolved, satellite.record_key, size)
+        refused.append(satellite.refused(touched, resolved))
+    return stack(refused).selectExpr(f"'{mapping.source.name}' AS table_name", "*")
+
+
+@contextmanager
+def written_batch(mapping: Mapping, looked_up: DataFrame) -> Iterator[Batch]:
+    """Write rows that are outer-joined to their parents once, for all tables of a step to read."""
+    looked_up, seen = observe(looked_up, size="count(*)")
+    with temporary_table(looked_up) as rows:
+        resolved = mapping.stamp(rows.where(mapping.has_parents))
+        yield Batch(resolved, rows.where(f"NOT ({mapping.has_parents})"), seen.get["size"])
 
 
 @contextmanager
-def _split_by_parents(
-    mapping: Mapping, rows: DataFrame, landing: Landing
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Look parents up once for all tables of a step; yield the rows with and those without them."""
-    found, missing = mapping.has_parents, f"NOT ({mapping.has_parents})"
+def _resolve(mapping: Mapping, rows: DataFrame, landing: Landing) -> Iterator[Batch]:
+    """Look parents up once for all tables of a step."""
     if not mapping.lookups:
-        yield rows, rows.where("false")
+        yield Batch(mapping.stamp(rows), rows.where("false"))
     elif not mapping.moment:
-        with temporary_table(mapping.look_up(rows, landing, "left")) as looked_up:
-            yield looked_up.where(found), looked_up.where(missing)
+        with written_batch(mapping, mapping.look_up(rows, landing, "left")) as batch:
+            yield batch
     else:
         # A feed has very many rows per parent, so only its distinct ids are looked up and written.
         ids = [column for lookup in mapping.lookups for column in lookup.on]
-        census = mapping.look_up(rows.selectExpr(*ids).distinct(), landing, "left")
-        census, seen = observe(census, unknown=f"count_if({missing})")
+        is_unknown = f"NOT ({mapping.has_parents})"
+        census = mapping.look_up(aggregate(rows, ids, size="count(*)"), landing, "left")
+        census, seen = observe(census, unknown=f"count_if({is_unknown})", size="nvl(sum(size), 0)")
         with temporary_table(census) as parents:
-            unknown = parents.where(missing).selectExpr(*ids)
-            orphans = rows_with_keys(rows, unknown, seen.get["unknown"])
-            yield rows.join(parents.where(found), ids), orphans
+            resolved = mapping.stamp(rows.join(parents.where(mapping.has_parents), ids))
+            unknown = parents.where(is_unknown).selectExpr(*ids)
+            counts = seen.get
+            yield Batch(resolved, rows_with_keys(rows, unknown, counts["unknown"]), counts["size"])

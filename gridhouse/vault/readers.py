@@ -200,7 +200,8 @@ class LiveVault(Vault):
         return step.resolve(step.deliveries(self._landing), self._landing)
 
     def entries(self, step: Mapping) -> DataFrame:
-        return step.satellite.carrying(step.business_key).merge(None, self.resolved(step))
+        satellite = step.satellite.carrying(step.business_key)
+        return satellite.merge(None, satellite.offered(self.resolved(step)))
 
     def asset_changes(
         self, kinds: Sequence[AssetKind], attributes: Collection[str] | None = None

@@ -37,9 +37,14 @@ class Target(ABC):
     def key(self) -> list[str]:
         """The columns that identify a stored row."""
 
+    @property
+    def record_key(self) -> list[str]:
+        """The columns that an offered row shares with all stored rows that it can change."""
+        return self.key
+
     @abstractmethod
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        """Apply resolved source rows to the stored ones; return the rows to write."""
+    def merge(self, stored: DataFrame | None, offered: DataFrame) -> DataFrame:
+        """Apply offered rows to the stored ones; return the rows to write."""
 
     @abstractmethod
     def _shape(self, batch: DataFrame) -> DataFrame:
@@ -54,8 +59,8 @@ class Target(ABC):
 class InsertOnly(Target):
     """A table that is only appended to; the first load of a key wins."""
 
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return absent_rows(stored, self.offered(batch), self.key, "load_date")
+    def merge(self, stored: DataFrame | None, offered: DataFrame) -> DataFrame:
+        return absent_rows(stored, offered, self.key, "load_date")
 
 
 @dataclass(frozen=True)
@@ -140,8 +145,7 @@ class OverwritingSatellite(RecordSatellite):
     def key(self) -> list[str]:
         return ["hash_key"]
 
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        offered = self.offered(batch)
+    def merge(self, stored: DataFrame | None, offered: DataFrame) -> DataFrame:
         return overwrite_changed(stored, offered, self.key, "extracted_at", ["hash_diff"])
 
 
@@ -153,8 +157,12 @@ class VersionedSatellite(RecordSatellite):
     def key(self) -> list[str]:
         return ["hash_key", "start_date"]
 
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return merge_versions(stored, self.offered(batch), "hash_key")
+    @property
+    def record_key(self) -> list[str]:
+        return ["hash_key"]
+
+    def merge(self, stored: DataFrame | None, offered: DataFrame) -> DataFrame:
+        return merge_versions(stored, offered, "hash_key")
 
     def refused(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         """The changes that are dated before the version that they would replace."""
@@ -186,9 +194,8 @@ class SeriesSatellite(Target):
         return ["hash_key", self.moment]
 
     def merge(
-        self, stored: DataFrame | None, batch: DataFrame, *, one_extract: bool = False
+        self, stored: DataFrame | None, offered: DataFrame, one_extract: bool = False
     ) -> DataFrame:
-        offered = self.offered(batch)
         return overwrite_changed(
             stored, offered, self.key, "extracted_at", self.measures, one_step=one_extract
         )

@@ -78,3 +78,12 @@ def test_every_way_to_reduce_and_join_gives_the_same_rows(
         result = joins.reduce_and_join(rows, lookup, ["key"], "slot >= first_slot", reduce)
         assert shuffle_keys(result) == shuffles
         assert rows_of(result, "key", "slot", "sent") == sorted(expected)
+
+
+def test_only_a_small_batch_splits_a_table_and_never_shuffles_it(spark_at_scale):
+    stored, batch = spark_at_scale.range(10), frame(spark_at_scale, "id bigint", [[3], [3], [99]])
+    touched, untouched = joins.split_by_batch(stored, batch, ["id"], batch_size=3)
+    assert shuffle_keys(touched) == shuffle_keys(untouched) == []
+    assert rows_of(touched) == [(3,)] and untouched.count() == 9
+    for size in (None, BROADCAST_KEYS + 1):
+        assert joins.split_by_batch(stored, batch, ["id"], size) == (stored, None)

@@ -18,8 +18,6 @@ from gridhouse.vault.readers import LiveVault
 from tests.messy_grid import EXTRACTS
 from tests.support import PlainSql, plan_of, settings, shuffle_keys
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 def scan_of(spark, rows, table):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
@@ -36,13 +34,12 @@ def test_a_minute_fact_takes_one_shuffle(spark, messy_dir):
     assert len(shuffle_keys(LiveGalaxy.over(spark, messy_dir).fact(MONITORING))) == 1
 
 
-def test_a_fact_is_the_same_when_assets_are_too_many_to_broadcast(spark, sample_dir, monkeypatch):
+def test_a_fact_is_the_same_with_its_hot_meters_taken_out(spark_at_scale, sample_dir, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 400)
-    with settings(spark, NO_BROADCAST):
-        rows = LiveGalaxy.over(spark, sample_dir).fact(MONITORING, with_states=True)
-        assert "LeftAnti" in plan_of(rows)
-        expected = specification(MONITORING.name)
-        PlainSql(sample_dir).assert_states(expected, MONITORING.readable_form(rows))
+    rows = LiveGalaxy.over(spark_at_scale, sample_dir).fact(MONITORING, with_states=True)
+    assert "LeftAnti" in plan_of(rows)
+    expected = specification(MONITORING.name)
+    PlainSql(sample_dir).assert_states(expected, MONITORING.readable_form(rows))
 
 
 def test_a_stored_fact_is_joined_only_to_the_assets_that_a_report_uses(refreshes):

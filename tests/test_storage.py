@@ -54,7 +54,7 @@ def test_only_the_given_periods_are_replaced(spark, tmp_path, daily, period):
     before, update = warehouse.snapshot(), dated(spark, (JANUARY, 3))
     periods = warehouse.periods_of(update, "day")
     warehouse.publish([warehouse.stage("series", update, dated_by="day", periods=periods)])
-    assert periods == warehouse.periods("series", changed_since=before) == {period}
+    assert set(periods) == warehouse.periods("series", changed_since=before) == {period}
     assert rows_of(warehouse.read("series"), "year_month", "value") == [(202512, 1), (202601, 3)]
 
 

@@ -44,12 +44,14 @@ def forget_last_commit(warehouse, stream):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, messy, messy_dir, tmp_path_factory):
-    def run(stream):
+def results(request, spark, spark_at_scale, messy, messy_dir, tmp_path_factory):
+    def run(stream, size):
+        session = {"small": spark, "large": spark_at_scale}[size]
         home = tmp_path_factory.mktemp(stream)
         streamed = [f"{table.name}.parquet" for table in STREAMED_TABLES[stream]]
         folder = shutil.copytree(messy_dir, home / "in", ignore=shutil.ignore_patterns(*streamed))
-        landing, warehouse = Landing(spark, str(folder)), Warehouse(spark, str(home), daily=True)
+        landing = Landing(session, str(folder))
+        warehouse = Warehouse(session, str(home), daily=True)
         if stream == "generation_fact":
             load_galaxy(warehouse, LiveVault(landing), only=[PLANT.dimension])
 
@@ -62,14 +64,15 @@ def results(request, spark, messy, messy_dir, tmp_path_factory):
             STREAMS[stream](landing, warehouse).drain()
         forget_last_commit(warehouse, stream)
         arrive(PIECES - 1)
-        restarted = Warehouse(spark, str(home))
-        return QUERIES[f"stream_{stream}"](spark, str(folder), warehouse=restarted)
+        restarted = Warehouse(session, str(home))
+        return QUERIES[f"stream_{stream}"](session, str(folder), warehouse=restarted)
 
     with computed_ahead(request, run) as futures:
         yield futures
 
 
+@pytest.mark.parametrize("size", ["small", "large"])
 @pytest.mark.parametrize("stream", STREAMS)
-def test_stream_survives_disorder_stops_and_a_replay(request, results, messy_dir, stream):
+def test_stream_survives_disorder_stops_and_a_replay(request, results, messy_dir, stream, size):
     stated_by = "fact_energy_generation" if stream == "generation_fact" else f"stream_{stream}"
     PlainSql(messy_dir).assert_states(specification(stated_by), results[request.node.name].result())

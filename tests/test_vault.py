@@ -10,6 +10,7 @@ from gridhouse.plans.audit import AuditTable
 from gridhouse.plans.drills import interrupt
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing
+from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault import mappings
 from gridhouse.vault.customers import CUSTOMER
 from gridhouse.vault.loader import load_vault, loaded_until
@@ -68,8 +69,11 @@ def test_a_restart_does_only_what_the_failed_run_left(changes, answer):
     assert [(*row[:-1], row[-1] is not None) for row in rows_of(answer)] == in_order(expected)
 
 
-def test_a_backlog_and_a_broken_load_end_like_unbroken_ones(spark, messy_dir, refreshes, warehouse):
-    landing = Landing(spark, messy_dir)
+def test_a_backlog_and_a_broken_load_end_like_unbroken_ones(
+    spark_at_scale, messy_dir, refreshes, tmp_path
+):
+    landing = Landing(spark_at_scale, messy_dir)
+    warehouse = Warehouse(spark_at_scale, str(tmp_path))
     load_vault(landing.until(EXTRACTS[1]), warehouse)
     before = warehouse.snapshot()
     interrupt(warehouse, lambda failing: load_vault(landing, failing), "sat_line_measurement")
