@@ -145,6 +145,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = QUERIES[args.query]
     warehouse = Warehouse(spark, args.into) if args.into else None
     parameters = _parameters(query, warehouse=warehouse, day=args.day, areas=args.areas)
+    if warehouse and "warehouse" not in parameters:
+        raise ValueError(f"{args.query} cannot store into a given warehouse")
     return query(spark, args.landing, **parameters)
 
 

@@ -35,7 +35,11 @@ from gridhouse.vault.readers import LiveVault
 def galaxy_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the vault, load the galaxy from it, and give each table's size and range of dates."""
+    """Store the vault, load the galaxy from it, and give each table's size and range of dates.
+
+    The second stage reads only the stored vault. A fact is published only if its grain is unique,
+    its keys exist and each row has exactly one asset.
+    """
     warehouse = warehouse or Warehouse.in_scratch(spark)
     load_vault(Landing(spark, landing_dir), warehouse)
     load_galaxy(warehouse)
@@ -55,7 +59,11 @@ def dim_date(
     warehouse: Warehouse | None = None,
     bounds: CalendarBounds = DEFAULT_BOUNDS,
 ) -> DataFrame:
-    """The calendar, by default from 2000 to 2050, widened to cover every date in the vault."""
+    """The calendar, by default from 2000 to 2050, widened to cover every date in the vault.
+
+    Orders are parked decades ahead and tickets dated decades back, and each needs its day. Loads
+    keep holiday flags that were set by hand.
+    """
     warehouse = _load(spark, landing_dir, warehouse, CALENDAR.name, bounds=bounds)
     return warehouse.read(CALENDAR.name).drop(*BOOKKEEPING)
 
@@ -63,7 +71,10 @@ def dim_date(
 def dim_reference_lists(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The states, occurrence types and maintenance types, with their surrogate keys."""
+    """The states, occurrence types and maintenance types, with their surrogate keys.
+
+    These dimensions are overwritten in place, and an entry keeps its key when that happens.
+    """
     names = [dimension.name for dimension in LIST_DIMENSIONS]
     warehouse = _load(spark, landing_dir, warehouse, *names)
     return stack(
@@ -81,7 +92,11 @@ def dim_reference_lists(
 def dim_power_plant(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Plant versions, a new one whenever capacity, operator or status changes."""
+    """Plant versions, a new one whenever capacity, operator or status changes.
+
+    Those are the changes that alter what a reading means. A new name or type is written into the
+    running version instead. All versions show the plant's latest state.
+    """
     columns = [
         "plant_name",
         "plant_type",
@@ -98,7 +113,10 @@ def dim_power_plant(
 def dim_substation(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Substation versions, a new one whenever voltage or status changes."""
+    """Substation versions, a new one whenever voltage or status changes.
+
+    A new name or type is written into the running version instead.
+    """
     columns = [
         "substation_name",
         "voltage_level_kv",
@@ -113,7 +131,11 @@ def dim_substation(
 def dim_transmission_line(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Line versions, a new one whenever voltage or status changes, with their ends' names."""
+    """Line versions, a new one whenever voltage or status changes, with their ends' names.
+
+    The names are those that the line's latest origin and destination had on the version's last
+    change.
+    """
     columns = [
         "voltage_level_kv",
         "length_km",
@@ -129,47 +151,72 @@ def dim_transmission_line(
 def fact_energy_generation(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Output and capacity factor per plant and minute."""
+    """Output and capacity factor per plant and minute.
+
+    The factor is measured against the capacity that was installed on the reading's day. Readings
+    from before a plant's first version are left out.
+    """
     return _fact(spark, landing_dir, warehouse, facts.GENERATION)
 
 
 def fact_energy_transmission(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Flow and losses per line and minute, in the state of the line's origin."""
+    """Flow and losses per line and minute, in the state of the line's origin.
+
+    The state is null on days on which the origin had no version yet.
+    """
     return _fact(spark, landing_dir, warehouse, facts.TRANSMISSION)
 
 
 def fact_power_system_monitoring(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Frequency, voltage, reliability and load per substation or line and minute."""
+    """Frequency, voltage, reliability and load per substation or line and minute.
+
+    Both kinds of asset share one fact, so that the grid's stability is read from one place.
+    """
     return _fact(spark, landing_dir, warehouse, facts.MONITORING)
 
 
 def fact_grid_occurrence(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """One row per incident ticket and affected asset, from the ticket's latest details."""
+    """One row per incident ticket and affected asset, from the ticket's latest details.
+
+    Duration, load and customers repeat undivided on each asset's row, so totals must take each
+    ticket once.
+    """
     return _fact(spark, landing_dir, warehouse, facts.OCCURRENCES)
 
 
 def fact_maintenance(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """One row per scheduled work order and asset, from the order's latest details."""
+    """One row per scheduled work order and asset, from the order's latest details.
+
+    Hours and cost repeat undivided on each asset's row. An order that is no longer scheduled is
+    left out.
+    """
     return _fact(spark, landing_dir, warehouse, facts.MAINTENANCE)
 
 
 def fact_asset_status(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Availability per asset and day, with the age of plants."""
+    """Availability per asset and day, with the age of plants.
+
+    The age is in years since commissioning, and negative for a plant under construction.
+    """
     return _fact(spark, landing_dir, warehouse, facts.ASSET_STATUS)
 
 
 def monitoring_fact_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Apply the newest extract to the monitoring fact, and say what that did to each row."""
+    """Apply the newest extract to the monitoring fact, and say what that did to each row.
+
+    `change` is 'inserted', 'updated' or 'unchanged', or 'kept' for a stored row that the new build
+    lacks. The null key of the other kind of asset does not keep rows from matching.
+    """
     fact = facts.MONITORING
     landing, warehouse = Landing(spark, landing_dir), Warehouse.in_scratch(spark)
     for visible in landing.as_it_grew(_sources_of(fact))[-2:]:
@@ -179,7 +226,11 @@ def monitoring_fact_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def dimension_stable_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Refresh the asset dimensions after each extract, and list the keys stored each time."""
+    """Refresh the asset dimensions after each extract, and list the keys stored each time.
+
+    Facts point to these keys, so a version must keep its key for good and no key may be given out
+    twice.
+    """
     landing, warehouse = Landing(spark, landing_dir), Warehouse.in_scratch(spark)
     dimensions = [kind.dimension for kind in ALL_KINDS]
     listings = []
@@ -200,7 +251,11 @@ def dimension_stable_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def fact_superseded_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Refresh the status fact after each extract, then clear and list its superseded rows."""
+    """Refresh the status fact after each extract, then clear and list its superseded rows.
+
+    When a version is dated back or undone, the same snapshot ends up stored under two versions and
+    would count twice. `current_version_start` names the one that holds now.
+    """
     fact = facts.ASSET_STATUS
     landing, warehouse = Landing(spark, landing_dir), Warehouse.in_scratch(spark)
     for visible in landing.as_it_grew(_sources_of(fact)):

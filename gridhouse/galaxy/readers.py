@@ -44,8 +44,11 @@ class Galaxy(ABC):
 
     @abstractmethod
     def asset_versions(self, kinds: Sequence[AssetKind]) -> DataFrame:
-        """Several dimensions as one: at least `asset_type`, `sk_asset`, `asset_code`, the keys,
-        links and dates of each version, and what `label_versions` reads."""
+        """The dimensions of several kinds of asset as one frame.
+
+        It has `asset_type`, `sk_asset`, `asset_code`, each version's keys, links, dates and
+        tracked attributes, and for plants the `PLANT_LABELS`.
+        """
 
     @abstractmethod
     def fact(
@@ -53,11 +56,11 @@ class Galaxy(ABC):
     ) -> DataFrame:
         """A fact's labelled rows, about the given kinds of asset or about all.
 
-        Only `with_states` are they sure to have the labels of their state.
+        Ask for `with_states` to be sure of the `STATE_LABELS`; deriving them takes extra work.
         """
 
     def parents(self, kind: AssetKind) -> DataFrame:
-        """The dimension from which that of a kind of asset takes names."""
+        """The dimension that an asset dimension copies names from: substations, or states."""
         return self.versions(SUBSTATION) if kind is LINE else self.entries(STATES)
 
     def placed_versions(self, kinds: Sequence[AssetKind], key: str) -> DataFrame:

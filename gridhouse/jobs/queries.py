@@ -26,7 +26,10 @@ from gridhouse.vault.loader import load_vault
 def warehouse_refresh(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Refresh both stages after each extract, and show how each galaxy table grew."""
+    """Refresh both stages after each extract, and show how each galaxy table grew.
+
+    Refreshes never delete, so a table's size includes its superseded rows.
+    """
     warehouse = warehouse or Warehouse.in_scratch(spark)
     for visible in Landing(spark, landing_dir).as_it_grew(ALL_TABLES):
         refresh(visible, warehouse)
@@ -75,7 +78,11 @@ def load_restart_after_failure(spark: SparkSession, landing_dir: str) -> DataFra
 
 
 def audit_latest_run(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Interrupt a rerun of the galaxy load; show each step's latest run and its table's size."""
+    """Interrupt a rerun of the galaxy load; show each step's latest run and its table's size.
+
+    It shows what an operator sees after a failure: the failed step, the steps that still date from
+    the run before, and every table intact.
+    """
     warehouse = Warehouse.in_scratch(spark)
     refresh(Landing(spark, landing_dir), warehouse)
     interrupt(warehouse, load_galaxy, facts.MONITORING.name)

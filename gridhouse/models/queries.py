@@ -19,14 +19,22 @@ from gridhouse.sources.landing import Landing
 def load_forecast(
     spark: SparkSession, landing_dir: str, *, first_day: date = date(2026, 1, 21)
 ) -> DataFrame:
-    """Forecast substations' hourly load from `first_day` on, next to what they really read."""
+    """Forecast substations' hourly load from `first_day` on, next to what they really read.
+
+    The model learns daily and weekly patterns from the hours before that day only. `baseline_mw` is
+    the plain mean that it has to beat.
+    """
     readings = Landing(spark, landing_dir).current(tables.MEASUREMENT)
     hours = hourly_loads(readings.where(is_one_of([SUBSTATION])))
     return forecast_loads(hours, first_day)
 
 
 def line_loss_model(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Fit each line's losses as a fixed loss plus a term in the square of its flow."""
+    """Fit each line's losses as a fixed loss plus a term in the square of its flow.
+
+    A coefficient far from that of similar lines, or a poor fit, points to a worn line or a faulty
+    meter.
+    """
     landing = Landing(spark, landing_dir)
     readings = landing.current(tables.MEASUREMENT)
     return fit_line_losses(readings.where(is_one_of([LINE])))
@@ -35,7 +43,11 @@ def line_loss_model(spark: SparkSession, landing_dir: str) -> DataFrame:
 def overdue_risk_model(
     spark: SparkSession, landing_dir: str, *, first_day: date = date(2026, 1, 15)
 ) -> DataFrame:
-    """Give each work order scheduled from `first_day` on its risk of becoming overdue."""
+    """Give each work order scheduled from `first_day` on its risk of becoming overdue.
+
+    The model learns from earlier orders and uses only what is known at scheduling: the type, the
+    planned hours and the date.
+    """
     landing = Landing(spark, landing_dir)
     types = (
         landing.current(tables.TYPE_CATALOG)
@@ -48,7 +60,11 @@ def overdue_risk_model(
 
 
 def telemetry_anomaly_model(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """List the readings of frequency, voltage or load that are far from their point's normal."""
+    """List the readings of frequency, voltage or load that are far from their point's normal.
+
+    Fixed limits miss a value that is plausible for the grid but not for its point. `score` is the
+    signed distance from the point's median, in robust standard deviations.
+    """
     current = Landing(spark, landing_dir).current(tables.MEASUREMENT)
     columns = [*anomalies.POINT, "reading_timestamp", *anomalies.LEAST_SPREAD]
     readings = materialize(current.selectExpr(*columns), "readings")

@@ -10,15 +10,25 @@ from gridhouse.sources.landing import Landing
 
 
 def grid_islands(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Assign each substation to its electrically separate island."""
+    """Assign each substation to its electrically separate island.
+
+    An island cannot draw power from the rest of the grid. It is named by its smallest substation
+    id, and a substation without lines is one by itself.
+    """
     return topology.islands(Network.active(Landing(spark, landing_dir)))
 
 
 def substation_centrality(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Score how central each substation is to the network, by PageRank."""
+    """Score how central each substation is to the network, by PageRank.
+
+    It tells which substations matter by their place alone, before any incident has shown it.
+    """
     return topology.centrality(Network.active(Landing(spark, landing_dir)))
 
 
 def single_line_contingency(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Find the lines whose loss alone splits the network, and how many substations it cuts off."""
+    """Find the lines whose loss alone splits the network, and how many substations it cuts off.
+
+    These are the lines without a backup route; one with a parallel line is never among them.
+    """
     return topology.critical_lines(Network.active(Landing(spark, landing_dir)))

@@ -213,7 +213,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, iterations: int, damping: f
     for iteration in range(1, iterations + 1):
         everyone_gets = (1 - damping + damping * isolated * everyone_gets) / size
         scores = aggregate(
-            shares.join(scores, "node"),
+            splittable_join(shares, scores, ["node"]),
             ["head AS node"],
             score=f"double('{everyone_gets}') + double('{damping}') * sum(share * score)",
         )

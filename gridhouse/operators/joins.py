@@ -18,8 +18,9 @@ from gridhouse.operators.scratch import materialize_counting
 
 # The most rows of a few fixed-width key columns that are broadcast: some tens of megabytes.
 BROADCAST_KEYS = 1_000_000
-# A key with more rows than this is too much for one task.
+# A key is too much for one task if it has more rows than this, or more than this share of them all.
 HOT_KEY_ROWS = 1_000_000
+HOT_KEY_SHARE = 0.01
 
 
 def key_hash(key: Iterable[str]) -> str:
@@ -92,7 +93,8 @@ def reduce_and_join(
 
     if is_broadcast(lookup):
         return reduced_first(rows)
-    crowded = aggregate(rows, key, size="count(*)").where(f"size > {HOT_KEY_ROWS}")
+    most = min(HOT_KEY_ROWS, int(HOT_KEY_SHARE * rows.count()))
+    crowded = aggregate(rows, key, size="count(*)").where(f"size > {most}")
     hot, hot_keys = materialize_counting(crowded.drop("size"), "hot-keys")
     if not hot_keys:
         return joined_first(rows)

@@ -29,37 +29,58 @@ from gridhouse.vault.readers import LiveVault
 def source_validation(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Split all extracts into accepted and quarantined rows; count bad rows per broken rule."""
+    """Split all extracts into accepted and quarantined rows; count bad rows per broken rule.
+
+    The vault takes values as they come, so this is where lists, ranges and lengths are enforced. A
+    bad row is quarantined once, with all the rules that it breaks.
+    """
     return validate_sources(Landing(spark, landing_dir), warehouse or Warehouse.in_scratch(spark))
 
 
 def check_null_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Count missing values per column and extract, and say whether required columns have none."""
+    """Count missing values per column and extract, and say whether required columns have none.
+
+    A jump from one extract to the next shows a sensor or an export that has stopped filling a
+    column.
+    """
     landing = Landing(spark, landing_dir)
     return stack(null_profile(landing.read(table), table) for table in tables.ALL_TABLES)
 
 
 def check_key_uniqueness(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Measure repeated rows and keys per table, telling harmless redeliveries from changes."""
+    """Measure repeated rows and keys per table, telling harmless redeliveries from changes.
+
+    A key is redelivered if it comes in several extracts, and changed if its values differ too.
+    """
     landing = Landing(spark, landing_dir)
     extracts = landing.extracts(tables.ALL_TABLES)
     return stack(key_profile(landing.read(table), table, extracts) for table in tables.ALL_TABLES)
 
 
 def check_minute_collisions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Find meters with several readings in a minute, of which a fact keeps only the latest."""
+    """Find meters with several readings in a minute, of which a fact keeps only the latest.
+
+    Repeats and corrections of one timestamp are one reading.
+    """
     return minute_collisions(_meter_readings(spark, landing_dir), METER, "reading_timestamp")
 
 
 def reading_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """List the stretches in which a meter that should report every minute was silent."""
+    """List the stretches in which a meter that should report every minute was silent.
+
+    Energy and load are sums over minutes, so every gap understates them. Time before a meter's
+    first reading or after its last is no gap.
+    """
     return silent_stretches(_meter_readings(spark, landing_dir), METER, "reading_timestamp")
 
 
 def check_foreign_keys(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Count current records without a parent, and store them as `orphans_<table>_<column>`."""
+    """Count current records without a parent, and store them as `orphans_<table>_<column>`.
+
+    The loads skip such records without failing, so this is how they come to light.
+    """
     landing, keys = Landing(spark, landing_dir), tables.FOREIGN_KEYS
     usage = integrity.foreign_key_usage(landing, keys)
     usage, orphan_ids = materialize_counting(usage, "key-usage", "NOT has_parent")
@@ -81,7 +102,11 @@ def check_foreign_keys(
 def check_asset_references(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Report the assets that rows name in vain, and store those rows as `unresolved_<table>`."""
+    """Report the assets that rows name in vain, and store those rows as `unresolved_<table>`.
+
+    No database can enforce a reference by type and id. Each kind of asset numbers its own ids, so
+    an id counts only in the table that its type names.
+    """
     found = integrity.unresolved_assets(Landing(spark, landing_dir))
     stored = (warehouse or Warehouse.in_scratch(spark)).write_together(
         {f"unresolved_{table.name}": rows for table, rows in found.items()}
@@ -108,7 +133,10 @@ def check_asset_references(
 def check_available_capacity(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Find readings above their plant's capacity or without a plant; store them in quarantine."""
+    """Find readings above their plant's capacity or without a plant; store them in quarantine.
+
+    A reading is judged against the capacity that was installed when it was taken.
+    """
     landing = Landing(spark, landing_dir)
     readings = landing.current(tables.GENERATION_READING)
     failing = integrity.capacity_violations(readings, landing.read(tables.PLANT))
@@ -124,7 +152,11 @@ def check_available_capacity(
 
 
 def check_backdated_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """List the changes that a vault load would refuse, being dated before the open version."""
+    """List the changes that a vault load would refuse, being dated before the open version.
+
+    Applying one would leave a record with two open versions. An early date with unchanged values is
+    harmless and not listed.
+    """
     vault = LiveVault(Landing(spark, landing_dir))
     steps = [mapping for mapping in ALL_MAPPINGS if mapping.versioned]
     refused = stack(refused_changes(None, step, vault.resolved(step)) for step in steps)
@@ -139,7 +171,11 @@ def check_vault_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def reconcile_source_to_facts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Account for every delivered reading and snapshot, per feed and day."""
+    """Account for every delivered reading and snapshot, per feed and day.
+
+    Each row is loaded or dropped for one named reason, so the counts add up to what was delivered
+    and nothing can vanish unnoticed.
+    """
     landing = Landing(spark, landing_dir)
     return reconcile(landing, LiveGalaxy(LiveVault(landing)))
 

@@ -24,60 +24,99 @@ from gridhouse.storage.warehouse import Warehouse
 
 
 def plant_energy(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Energy, peak output and mean capacity factor per plant and month."""
+    """Energy, peak output and mean capacity factor per plant and month.
+
+    A minute's output counts as 1/60 MWh per MW; missing minutes add nothing.
+    """
     return generation.plant_energy(LiveGalaxy.over(spark, landing_dir))
 
 
 def plant_generation_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The ten plants that generated the most, and the ten that generated the least."""
+    """The ten plants that generated the most, and the ten that generated the least.
+
+    Plants without readings are not ranked. Names and types are the current ones.
+    """
     return generation.plant_generation_ranking(LiveGalaxy.over(spark, landing_dir))
 
 
 def generation_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Daily energy per plant type, with its change, seven-day mean and share of the mix."""
+    """Daily energy per plant type, with its change, seven-day mean and share of the mix.
+
+    Days without readings are skipped, so that a silent meter does not look like a slump.
+    """
     return generation.generation_trend(LiveGalaxy.over(spark, landing_dir))
 
 
 def generation_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Store generation per state by day, month, year and overall in a scratch warehouse."""
+    """Store generation per state by day, month, year and overall in a scratch warehouse.
+
+    Dashboards read these small tables instead of the minutes. Energy adds up from level to level;
+    the capacity factor is always the mean of the minutes.
+    """
     galaxy = LiveGalaxy.over(spark, landing_dir)
     return generation.store_generation_rollup(galaxy, Warehouse.in_scratch(spark))
 
 
 def generation_interpolation(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each plant's minute series, with holes of up to five minutes filled."""
+    """Each plant's minute series, with holes of up to five minutes filled.
+
+    The loads leave missing minutes missing. Short holes are lost messages and are bridged by a
+    straight line; longer ones could hide an outage and stay empty.
+    """
     return generation.generation_interpolation(LiveGalaxy.over(spark, landing_dir))
 
 
 def top_flow_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The twenty lines with the highest peak flow."""
+    """The twenty lines with the highest peak flow.
+
+    Each comes with its two ends, its mean flow and the first minute in which it peaked.
+    """
     return transmission.top_flow_lines(LiveGalaxy.over(spark, landing_dir))
 
 
 def transmission_bottlenecks(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Mark the lines that are in the top quarter both by flow and by share of losses."""
+    """Mark the lines that are in the top quarter both by flow and by share of losses.
+
+    The source has no line ratings, so a line is judged against the others and not against its
+    capacity.
+    """
     return transmission.transmission_bottlenecks(LiveGalaxy.over(spark, landing_dir))
 
 
 def frequency_compliance(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per day and shift, how often frequency stayed within the operating limits."""
+    """Per day and shift, how often frequency stayed within the operating limits.
+
+    Readings outside 45 to 65 Hz are sensor faults. They are counted apart and do not lower the
+    share.
+    """
     return monitoring.frequency_compliance(LiveGalaxy.over(spark, landing_dir))
 
 
 def grid_stability_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per day: the spread of frequency, reliability and the deviation of voltage."""
+    """Per day: the spread of frequency, reliability and the deviation of voltage.
+
+    Voltage is compared with the nominal voltage that the asset had on that day. Implausible values
+    are skipped for each measure on its own.
+    """
     return monitoring.grid_stability_daily(LiveGalaxy.over(spark, landing_dir))
 
 
 def area_restricted_monitoring(
     spark: SparkSession, landing_dir: str, *, areas: Sequence[str] = ("Coast", "Delta")
 ) -> DataFrame:
-    """The monitoring rows that a user who is cleared for the given control areas may see."""
+    """The monitoring rows that a user who is cleared for the given control areas may see.
+
+    A row without a state or area is withheld, and so is everything if no area is given.
+    """
     return monitoring.area_restricted_monitoring(LiveGalaxy.over(spark, landing_dir), areas)
 
 
 def area_peak_load(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each control area's daily peak of simultaneous load."""
+    """Each control area's daily peak of simultaneous load.
+
+    Loads are added across substations within a minute. Adding their own peaks would overstate it,
+    as they do not peak together.
+    """
     return monitoring.area_peak_load(LiveGalaxy.over(spark, landing_dir))
 
 
@@ -87,49 +126,79 @@ def area_load_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def occurrence_type_frequency(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Occurrence types ranked by their number of tickets."""
+    """Occurrence types ranked by their number of tickets.
+
+    A ticket counts once however many assets it touches, under its latest type.
+    """
     return incidents.occurrence_type_frequency(LiveGalaxy.over(spark, landing_dir))
 
 
 def outage_duration(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Mean, median and longest duration of outages, per severity and overall."""
+    """Mean, median and longest duration of outages, per severity and overall.
+
+    Each ticket counts once. Open tickets, and those that end before they start, are counted but not
+    timed.
+    """
     return incidents.outage_duration(LiveGalaxy.over(spark, landing_dir))
 
 
 def occurrence_telemetry(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The extremes of frequency and voltage at each affected asset during each incident."""
+    """The extremes of frequency and voltage at each affected asset during each incident.
+
+    It shows whether the meters bear a ticket out. A ticket without readings stays, with a count of
+    0.
+    """
     return incidents.occurrence_telemetry(LiveGalaxy.over(spark, landing_dir))
 
 
 def asset_downtime(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each asset's downtime and mean time between outages."""
+    """Each asset's downtime and mean time between outages.
+
+    Outage tickets that overlap or touch are merged first; adding them up would count time twice.
+    """
     return incidents.asset_downtime(Landing(spark, landing_dir))
 
 
 def overdue_maintenance(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Overdue work orders and their cost, per month, category and priority."""
+    """Overdue work orders and their cost, per month, category and priority.
+
+    Each order counts once however many assets it touches. `hours_ratio` above 1 means that finished
+    work took longer than planned.
+    """
     return maintenance.overdue_maintenance(LiveGalaxy.over(spark, landing_dir))
 
 
 def failures_after_maintenance(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each equipment failure with the last finished maintenance on the same asset."""
+    """Each equipment failure with the last finished maintenance on the same asset.
+
+    Failures soon after work point to its quality, and failures long after to its interval.
+    """
     return maintenance.failures_after_maintenance(LiveGalaxy.over(spark, landing_dir))
 
 
 def lowest_availability_assets(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The ten least available plants, substations and lines."""
+    """The ten least available plants, substations and lines.
+
+    Assets are ranked by their mean over the days that have a value.
+    """
     return fleet.lowest_availability_assets(LiveGalaxy.over(spark, landing_dir))
 
 
 def assets_in_operation(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The assets in operation on each day, and the plant capacity that they stand for."""
+    """The assets in operation on each day, and the plant capacity that they stand for.
+
+    The daily snapshot decides, not the asset's status in the master data.
+    """
     return fleet.assets_in_operation(LiveGalaxy.over(spark, landing_dir))
 
 
 def assets_as_of_date(
     spark: SparkSession, landing_dir: str, *, day: date = date(2026, 1, 7)
 ) -> DataFrame:
-    """Every asset as it stood on the given day, next to its current state."""
+    """Every asset as it stood on the given day, next to its current state.
+
+    The earlier side is null for an asset that had no version yet.
+    """
     return fleet.assets_as_of_date(LiveGalaxy.over(spark, landing_dir), day)
 
 
@@ -139,12 +208,19 @@ def asset_change_log(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def critical_substations(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Substations ranked by incidents, overdue maintenance and days out of service."""
+    """Substations ranked by incidents, overdue maintenance and days out of service.
+
+    Critical incidents weigh most. Substations without any facts are ranked too, and ties share a
+    rank.
+    """
     return scorecards.critical_substations(LiveGalaxy.over(spark, landing_dir))
 
 
 def state_daily_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Store a daily scorecard per state from all six facts in a scratch warehouse."""
+    """Store a daily scorecard per state from all six facts in a scratch warehouse.
+
+    An incident or work order counts once in every state that it touches.
+    """
     galaxy = LiveGalaxy.over(spark, landing_dir)
     return scorecards.store_state_daily_scorecard(galaxy, Warehouse.in_scratch(spark))
 
@@ -155,10 +231,17 @@ def state_monthly_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def approx_telemetry_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Estimated daily percentiles of frequency, load and line flow over the current readings."""
+    """Estimated daily percentiles of frequency, load and line flow over the current readings.
+
+    Each estimate is a value that was read, and lies within a thousandth of the day's readings of
+    the true one.
+    """
     return estimates.telemetry_quantiles(Landing(spark, landing_dir).current(tables.MEASUREMENT))
 
 
 def approx_reporting_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Estimated numbers of reporting points and point-minutes per day, per month and overall."""
+    """Estimated numbers of reporting points and point-minutes per day, per month and overall.
+
+    Repeats and corrections do not raise the estimates, whose standard error is under 1%.
+    """
     return estimates.reporting_coverage(Landing(spark, landing_dir).read(tables.MEASUREMENT))

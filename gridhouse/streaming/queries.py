@@ -26,7 +26,10 @@ from gridhouse.vault.readers import LiveVault, StoredVault
 def stream_measurement_vault(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream telemetry into the two measurement satellites."""
+    """Stream telemetry into the two measurement satellites.
+
+    The satellites end as the batch load leaves them, in whatever order the files arrive.
+    """
     vault = StoredVault(_drain(ingest.measurement_vault, spark, landing_dir, warehouse))
     return vault.all_kinds(mappings.MEASUREMENT).select(*MEASUREMENT_COLUMNS)
 
@@ -34,7 +37,10 @@ def stream_measurement_vault(
 def stream_generation_fact(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the plant dimension, then stream readings into the generation fact."""
+    """Load the plant dimension, then stream readings into the generation fact.
+
+    The fact ends as the batch load leaves it, in whatever order the files arrive.
+    """
     warehouse = warehouse or Warehouse.in_scratch(spark)
     load_galaxy(warehouse, LiveVault(Landing(spark, landing_dir)), only=[PLANT.dimension])
     galaxy = StoredGalaxy(_drain(ingest.generation_fact, spark, landing_dir, warehouse))
@@ -44,7 +50,10 @@ def stream_generation_fact(
 def stream_work_order_history(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream work order changes into dated versions."""
+    """Stream work order changes into dated versions.
+
+    Versions follow the vault's rules, and backdated changes are quarantined.
+    """
     warehouse = _drain(ingest.work_order_history, spark, landing_dir, warehouse)
     history = warehouse.read(ingest.WORK_ORDER_HISTORY)
     return history.select("order_number", "start_date", "end_date", *ingest.WORK_ORDER_DETAILS)
@@ -53,7 +62,10 @@ def stream_work_order_history(
 def stream_occurrence_links(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream tickets and their assets into the three link tables."""
+    """Stream tickets and their assets into the three link tables.
+
+    A link row that comes before its ticket waits for it, however long that takes.
+    """
     warehouse = _drain(ingest.occurrence_links, spark, landing_dir, warehouse)
     assets = AssetLookup(ALL_KINDS).parents(Landing(spark, landing_dir))
     return (
@@ -68,7 +80,11 @@ def stream_occurrence_links(
 def stream_hourly_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream load readings and their corrections into hourly figures per substation."""
+    """Stream load readings and their corrections into hourly figures per substation.
+
+    A correction replaces the earlier value even in an hour long past. Null and negative loads do
+    not count.
+    """
     warehouse = _drain(monitors.hourly_load, spark, landing_dir, warehouse)
     return warehouse.read(monitors.HOURLY_LOAD).drop(*PERIOD_COLUMNS)
 
@@ -76,7 +92,10 @@ def stream_hourly_load(
 def stream_frequency_excursions(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream out-of-limit frequency readings into alert episodes per monitoring point."""
+    """Stream out-of-limit frequency readings into alert episodes per monitoring point.
+
+    Alerts at most five minutes apart form one episode, so that one disturbance raises one alarm.
+    """
     warehouse = _drain(monitors.frequency_excursions, spark, landing_dir, warehouse)
     return warehouse.read(monitors.FREQUENCY_EPISODES).drop(*PERIOD_COLUMNS)
 

@@ -76,14 +76,15 @@ def stage_target(warehouse: Warehouse, target: Target, batch: Batch) -> Prepared
     Hubs and links are appended to, and a series rewrites only the batch's periods. Stored rows that
     a small batch does not touch are never shuffled.
     """
-    stored = warehouse.stored(target.name, batch.periods)
+    periods = batch.periods if isinstance(target, SeriesSatellite) else None
+    stored = warehouse.stored(target.name, periods)
     offered = target.offered(batch.resolved)
     touched, untouched = split_by_batch(stored, offered, target.record_key, batch.size)
     if isinstance(target, InsertOnly):
         merged, placement = target.merge(touched, offered), {"append": True}
     elif isinstance(target, SeriesSatellite):
         merged = with_untouched(target.merge(touched, offered, batch.one_extract), untouched)
-        placement = {"dated_by": target.moment, "periods": batch.periods}
+        placement = {"dated_by": target.moment, "periods": periods}
     else:
         merged, placement = with_untouched(target.merge(touched, offered), untouched), {}
     merged, counting = count_changes(merged)

@@ -176,8 +176,10 @@ class Mapping:
         return rows
 
     def stamp(self, rows: DataFrame) -> DataFrame:
-        """Add to rows with parents their own hash key, and as `load_date` the first extract by
-        which the row and all its parents had arrived."""
+        """Add `load_date` to looked-up rows, and their own hash key if they have one.
+
+        A row's `load_date` is the first extract by which it and all its parents had arrived.
+        """
         arrivals = "".join(f", {lookup.role}_since" for lookup in self.lookups)
         added = {"load_date": f"greatest(extracted_at{arrivals})" if arrivals else "extracted_at"}
         if self.business_key:

@@ -43,7 +43,11 @@ MEASUREMENT_COLUMNS = (
 def vault_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load every extract; count the rows and open versions of each of the 34 tables."""
+    """Load every extract; count the rows and open versions of each of the 34 tables.
+
+    This is the whole first stage. `open_rows` is set for the eight satellites that keep versions,
+    and equals the size of their hub if every history is sound.
+    """
     versioned = [satellite.name for mapping in ALL_MAPPINGS for satellite in mapping.versioned]
     columns = {
         table: ["end_date IS NULL AS is_open"] if table in versioned else []
@@ -56,7 +60,11 @@ def vault_load(
 
 
 def vault_change_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Count the rows that the load of each extract inserts, closes and updates per table."""
+    """Count the rows that the load of each extract inserts, closes and updates per table.
+
+    The counts come from the audit table. Repeats, unchanged rows and refused changes count nowhere,
+    so an unusual figure points to an unusual extract.
+    """
     warehouse = Warehouse.in_scratch(spark)
     for visible in Landing(spark, landing_dir).as_it_grew(tables.ALL_TABLES):
         load_vault(visible, warehouse)
@@ -74,7 +82,11 @@ def vault_change_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 def vault_new_domain_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load customers, a domain that only a mapping declares, with the link to their nation."""
+    """Load customers, a domain that only a mapping declares, with the link to their nation.
+
+    The loader knows nothing about customers; `gridhouse.vault.customers` is all that was added.
+    Customers without a known nation are skipped.
+    """
     warehouse = _load(spark, landing_dir, warehouse, CUSTOMER)
     _, satellite, link = CUSTOMER.targets
     nations = warehouse.read(link.name).withColumnRenamed("customer_hash_key", "hash_key")
@@ -96,7 +108,10 @@ def vault_new_domain_load(
 def vault_state_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Each state's current attributes, and the load that last changed them."""
+    """Each state's current attributes, and the load that last changed them.
+
+    States keep no history: a delivery with other values overwrites the stored ones.
+    """
     warehouse = _load(spark, landing_dir, warehouse, mappings.STATE)
     return _current_attributes(warehouse, mappings.STATE)
 
@@ -104,7 +119,11 @@ def vault_state_load(
 def vault_type_lists_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The current attributes of each occurrence type and each maintenance type."""
+    """The current attributes of each occurrence type and each maintenance type.
+
+    The source keeps both lists in one table and reuses codes between them, so each gets its own hub
+    and satellite.
+    """
     lists = (mappings.OCCURRENCE_TYPE, mappings.MAINTENANCE_TYPE)
     warehouse = _load(spark, landing_dir, warehouse, *lists)
     return stack(
@@ -116,42 +135,65 @@ def vault_type_lists_load(
 def vault_plant_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The dated versions of every plant's attributes and of its status."""
+    """The dated versions of every plant's attributes and of its status.
+
+    The source overwrites its records, so this is where their past is kept. Status has a satellite
+    of its own, and a row leaves the other satellite's columns null. The step also fills the hub and
+    the link to the state.
+    """
     return _asset_history(spark, landing_dir, warehouse, mappings.POWER_PLANT)
 
 
 def vault_substation_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The dated versions of every substation's attributes and of its status."""
+    """The dated versions of every substation's attributes and of its status.
+
+    A move to another state only adds a link; it opens no version.
+    """
     return _asset_history(spark, landing_dir, warehouse, mappings.SUBSTATION)
 
 
 def vault_line_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The dated versions of every line's attributes and of its status."""
+    """The dated versions of every line's attributes and of its status.
+
+    The step also links each line to its two ends, and skips rows with an unknown end.
+    """
     return _asset_history(spark, landing_dir, warehouse, mappings.TRANSMISSION_LINE)
 
 
 def vault_occurrence_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Each day's revision of every incident ticket, with its duration."""
+    """Each day's revision of every incident ticket, with its duration.
+
+    Tickets are closed, retyped and reopened; the versions show what was known on which day. Rows of
+    an unknown type are skipped.
+    """
     return _event_history(spark, landing_dir, warehouse, mappings.OCCURRENCE)
 
 
 def vault_work_order_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Each day's revision of every work order."""
+    """Each day's revision of every work order.
+
+    Orders are moved, costed and called off; unscheduled ones are kept too. Rows of an unknown type
+    are skipped.
+    """
     return _event_history(spark, landing_dir, warehouse, mappings.WORK_ORDER)
 
 
 def vault_generation_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """One row per plant and reading, after late deliveries and corrections."""
+    """One row per plant and reading, after late deliveries and corrections.
+
+    Readings keep their exact timestamp and their values, in range or not. `load_date` is the
+    extract that last changed a reading, or that brought its plant if that came later.
+    """
     (satellite,) = mappings.GENERATION_READING.targets
     readings = _all_kinds(spark, landing_dir, warehouse, mappings.GENERATION_READING)
     return readings.select(*satellite.key, *satellite.measures, "load_date")
@@ -160,7 +202,11 @@ def vault_generation_load(
 def vault_measurement_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """One row per substation or line and reading, after late deliveries and corrections."""
+    """One row per substation or line and reading, after late deliveries and corrections.
+
+    Each kind of asset has its own satellite, which keeps only the measures that apply to it: lines
+    have no load, and substations no flow.
+    """
     readings = _all_kinds(spark, landing_dir, warehouse, mappings.MEASUREMENT)
     return readings.select(*MEASUREMENT_COLUMNS, "load_date")
 
@@ -168,7 +214,10 @@ def vault_measurement_load(
 def vault_asset_status_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """One status snapshot per asset and day, after late deliveries and corrections."""
+    """One status snapshot per asset and day, after late deliveries and corrections.
+
+    Each kind of asset has its own satellite. Days without a snapshot stay missing.
+    """
     feed = mappings.ASSET_STATUS
     satellite = feed.target_for(PLANT)
     snapshots = _all_kinds(spark, landing_dir, warehouse, feed)
@@ -178,7 +227,10 @@ def vault_asset_status_load(
 def vault_occurrence_asset_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The links from incidents to the assets they touch."""
+    """The links from incidents to the assets they touch.
+
+    A link is made by the first load that knows the link row, its ticket and its asset.
+    """
     links = _all_kinds(spark, landing_dir, warehouse, mappings.OCCURRENCE_ASSET)
     return links.drop("record_source")
 
@@ -186,7 +238,10 @@ def vault_occurrence_asset_load(
 def vault_work_order_asset_load(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The links from work orders to the assets they touch."""
+    """The links from work orders to the assets they touch.
+
+    A link is made by the first load that knows the link row, its order and its asset.
+    """
     links = _all_kinds(spark, landing_dir, warehouse, mappings.WORK_ORDER_ASSET)
     return links.drop("record_source")
 
@@ -194,7 +249,11 @@ def vault_work_order_asset_load(
 def vault_hubs(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Every business key of the eight hubs, with its hash key and the load that first saw it."""
+    """Every business key of the eight hubs, with its hash key and the load that first saw it.
+
+    Keys are not trimmed or case-folded, because the source treats such variants as different
+    records.
+    """
     steps = [_only(mapping, Hub) for mapping in ALL_MAPPINGS if mapping.business_key]
     warehouse = _load(spark, landing_dir, warehouse, *steps)
     return stack(
@@ -213,7 +272,10 @@ def vault_hubs(
 def vault_state_links(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Every state that a plant or substation has been in, with the latest link marked."""
+    """Every state that a plant or substation has been in, with the latest link marked.
+
+    The latest link decides the state in the dimensions and facts.
+    """
     steps = (mappings.STATE, mappings.POWER_PLANT, mappings.SUBSTATION)
     warehouse = _load(spark, landing_dir, warehouse, *(_only(step, Hub, Link) for step in steps))
     links = stack(
@@ -231,7 +293,10 @@ def vault_state_links(
 def vault_line_role_links(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Every origin and destination that a line has had, with the latest per role marked."""
+    """Every origin and destination that a line has had, with the latest per role marked.
+
+    The latest origin decides which state a line's facts count for.
+    """
     warehouse = _load(spark, landing_dir, warehouse, _only(mappings.TRANSMISSION_LINE, Hub, Link))
     # A line may end at a substation that its hub skips for want of a known state.
     substations = (
@@ -252,7 +317,10 @@ def vault_line_role_links(
 def vault_point_in_time(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store which satellite versions held for each asset on each day that snapshots span."""
+    """Store which satellite versions held for each asset on each day that snapshots span.
+
+    With it, an as-of question to the vault is a plain equi-join on the start dates.
+    """
     landing = Landing(spark, landing_dir)
     span = landing.read(tables.ASSET_STATUS).selectExpr("min(snapshot_date)", "max(snapshot_date)")
     rows = business.point_in_time(LiveVault(landing), *span.first())
@@ -264,7 +332,10 @@ def vault_point_in_time(
 def vault_event_bridge(
     spark: SparkSession, landing_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the way from each incident and work order through its assets to their states."""
+    """Store the way from each incident and work order through its assets to their states.
+
+    It spares readers the walk over three links. An event whose asset has no state stays, with null.
+    """
     rows = business.event_bridge(LiveVault(Landing(spark, landing_dir)))
     return (warehouse or Warehouse.in_scratch(spark)).write(business.EVENT_BRIDGE, rows)
 

@@ -39,8 +39,7 @@ LINK_RECENCY = "struct(load_date, link_hash_key)"
 
 
 class Vault(ABC):
-    """What the second stage reads. Series and events name their assets by the hub column
-    `asset_key`."""
+    """What the second stage reads. Series and events name assets by the hub column `asset_key`."""
 
     asset_key: str
 
@@ -87,8 +86,10 @@ class Vault(ABC):
     def asset_timeline(
         self, kinds: Sequence[AssetKind], attributes: Collection[str] | None = None
     ) -> DataFrame:
-        """One row per asset and day on which a satellite changes, with the values of both and
-        the starts of their versions as `<subject>_start`."""
+        """One row per asset and day on which either of its satellites changes.
+
+        It has the values of both, and the starts of their versions as `<subject>_start`.
+        """
         versions = [f"{subject}_version" for subject in SUBJECTS]
         return merge_timelines(self.asset_changes(kinds, attributes), ASSET, versions)
 

@@ -56,11 +56,11 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, hot_rows, count, is_broa
     ("threshold", "limits", "shuffles"),
     [
         ("10m", {}, ["slot"]),
-        ("-1", {}, ["key", "key"]),
-        ("-1", {"HOT_KEY_ROWS": 50}, ["key", "key", "key", "slot", "key"]),
+        ("-1", {"HOT_KEY_SHARE": 1}, ["key", "key"]),
+        ("-1", {}, ["key", "key", "key", "slot", "key"]),
         ("-1", {"HOT_KEY_ROWS": 1, "BROADCAST_KEYS": 1}, ["key", "slot", "key"]),
     ],
-    ids=["small lookup", "large lookup", "a hot key", "too many hot keys"],
+    ids=["small lookup", "no hot key", "a hot key", "too many hot keys"],
 )
 def test_every_way_to_reduce_and_join_gives_the_same_rows(
     spark, monkeypatch, threshold, limits, shuffles

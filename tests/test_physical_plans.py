@@ -7,7 +7,6 @@ import pytest
 from gridhouse.galaxy.dimensions import asset_history
 from gridhouse.galaxy.facts import MONITORING
 from gridhouse.galaxy.readers import LiveGalaxy, StoredGalaxy
-from gridhouse.operators import joins
 from gridhouse.reports import monitoring
 from gridhouse.reports.queries import frequency_compliance
 from gridhouse.sources.assets import ALL_KINDS, PLANT
@@ -34,8 +33,7 @@ def test_a_minute_fact_takes_one_shuffle(spark, messy_dir):
     assert len(shuffle_keys(LiveGalaxy.over(spark, messy_dir).fact(MONITORING))) == 1
 
 
-def test_a_fact_is_the_same_with_its_hot_meters_taken_out(spark_at_scale, sample_dir, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 400)
+def test_a_fact_is_the_same_with_its_hot_meters_taken_out(spark_at_scale, sample_dir):
     rows = LiveGalaxy.over(spark_at_scale, sample_dir).fact(MONITORING, with_states=True)
     assert "LeftAnti" in plan_of(rows)
     expected = specification(MONITORING.name)
