@@ -8,8 +8,14 @@ from gridhouse.cli import main
 from gridhouse.plans.audit import AuditTable
 from gridhouse.sources import tables
 from gridhouse.specifications import specification
+from gridhouse.streaming.monitors import HOURLY_LOAD
+from gridhouse.vault import mappings
+from gridhouse.vault.loader import loaded_until
 from tests.support import PlainSql, copy_of, land_nothing, rows_of
 
+# The commands join the tests' session instead of starting one of their own.
+pytestmark = pytest.mark.usefixtures("spark")
+
 
 def run(*arguments):
     return main([str(argument) for argument in arguments])
@@ -68,3 +74,25 @@ def test_upkeep_and_sql_on_a_stored_warehouse(refreshes, tmp_path, capsys):
     statement = f"SELECT day_of_week || ({superseded}) AS answer FROM dim_date WHERE holiday_flag"
     assert run("sql", statement, *where) == 0
     assert "Friday0" in capsys.readouterr().out
+
+
+def test_a_load_into_a_warehouse_changes_nothing_the_second_time(messy_dir, warehouse):
+    places, versions = ["--landing", messy_dir, "--into", warehouse.root.path], []
+    for _ in range(2):
+        assert run("query", "vault_hubs", *places) == 0
+        warehouse.catch_up()
+        versions.append(warehouse.version)
+    assert "hub_work_order" in warehouse.tables and versions[0] == versions[1]
+    assert loaded_until(warehouse, mappings.WORK_ORDER) is None
+
+
+def test_a_query_that_stores_nothing_refuses_a_warehouse(messy_dir, tmp_path):
+    assert run("query", "reading_gaps", "--landing", messy_dir, "--into", tmp_path) == 1
+
+
+def test_a_stream_resumes_with_nothing_to_do(messy_dir, warehouse):
+    places = ["--landing", messy_dir, "--warehouse", warehouse.root.path]
+    for _ in range(2):
+        assert run("stream", "hourly_load", *places, "--daily") == 0
+    warehouse.catch_up()
+    assert warehouse.version == 1 and 20260107 in warehouse.periods(HOURLY_LOAD)

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 import pytest
 
+from gridhouse.cli import main
 from gridhouse.sources.database import Database, ExtractError, extract_database
 from gridhouse.sources.landing import Landing, SchemaError
 from gridhouse.sources.tables import GRID_STATE, MEASUREMENT
@@ -86,3 +87,8 @@ def test_later_extracts_hold_only_what_changed(spark, tmp_path, database_url):
     ]
     with pytest.raises(ExtractError, match="or later"):
         extract_database(database, landing, [GRID_STATE], noon(2))
+
+
+def test_an_extract_that_fails_lands_nothing(tmp_path, database_url):
+    assert main(["extract", "--url", database_url, "--landing", str(tmp_path)]) == 1
+    assert list(tmp_path.iterdir()) == []
