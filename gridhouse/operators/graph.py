@@ -16,7 +16,7 @@ from gridhouse.operators.intervals import BLOCK_BITS, aggregate_ranges
 from gridhouse.operators.joins import splittable_join
 from gridhouse.operators.ordering import with_earlier
 from gridhouse.operators.relational import aggregate, first_per_key, stack
-from gridhouse.operators.scratch import materialize, materialize_counting
+from gridhouse.operators.scratch import intermediates, materialize, materialize_counting
 
 _HOPS_PER_PASS = 3
 _NEIGHBOUR_BUCKETS = 1024
@@ -37,6 +37,32 @@ def arcs_of(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("edge", f"inline({both_ways})")
 
 
+def component_roots(links: DataFrame) -> DataFrame:
+    """Give each `node` of the links `a`, `b` the smallest node of its component as `root`.
+
+    The roots themselves are left out. This is for graphs of many shallow components, where it needs
+    fewer jobs than `spanning_forest`. In each pass a node hands its other smaller neighbours over
+    to the smallest, and every link skips one node towards the root, until only stars are left.
+    """
+    downward = "greatest(a, b) AS a", "least(a, b) AS b"
+    with intermediates(links.sparkSession) as keep:
+        links, moved = materialize_counting(links.where("a != b").selectExpr(*downward), "links")
+        while moved:
+            parents = aggregate(links, ["a"], parent="min(b)")
+            above = splittable_join(links, parents, ["a"])
+            above = splittable_join(above, parents.toDF("b", "beyond"), ["b"], "left")
+            stepped = above.selectExpr(
+                "IF(b = parent, a, parent) AS a",
+                "nvl(beyond, b) AS b",
+                "b != parent OR beyond IS NOT NULL AS moved",
+            )
+            stepped = stepped.selectExpr(*downward, "moved")
+            merged = aggregate(stepped, ["a", "b"], moved="max(moved)")
+            links, moved = materialize_counting(merged, "links", "moved")
+            links = links.where("a != b").drop("moved")
+        return keep(links.toDF("node", "root"), "roots")
+
+
 def spanning_forest(nodes: DataFrame, edges: DataFrame) -> Forest:
     """Find the connected components and a spanning tree of each, by Borůvka's contraction.
 

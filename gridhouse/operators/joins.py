@@ -46,6 +46,13 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFram
     return splittable_join(rows, keys, keys.columns, "left_semi")
 
 
+def rows_without_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that `rows_with_keys` leaves out."""
+    if key_count <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    return splittable_join(rows, keys, keys.columns, "left_anti")
+
+
 def is_broadcast(rows: DataFrame) -> bool:
     """Whether Spark broadcasts a written table in a join, going by its size and the settings."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from gridhouse.operators.relational import observe
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The library's part of the folder that every executor can reach and that outlives them.
@@ -40,9 +43,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     That cuts their lineage in a way that survives lost executors, and gives Spark their true
-    size, so it broadcasts them exactly when they are small.
+    size, so it broadcasts them exactly when they are small. Within `intermediates`, the table lasts
+    as long as that block.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+    return _write_and_read(rows, _temporary_root.get(), label)
 
 
 def materialize_counting(
@@ -53,14 +57,30 @@ def materialize_counting(
     return materialize(rows, label), seen.get["matches"]
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Put what the block materializes in a new folder, and remove that folder when it ends.
+
+    Yields a function like `materialize` for the results that are to outlive the block.
+    """
+    enclosing = _temporary_root.get()
+    with Folder(spark, scratch_root(spark)).temporary_child() as folder:
+        token = _temporary_root.set(folder.path)
+        try:
+            yield lambda rows, label: _write_and_read(rows, enclosing, label)
+        finally:
+            _temporary_root.reset(token)
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """As `materialize`, for jobs that repeat: the files are removed when the block ends."""
-    spark = rows.sparkSession
-    with Folder(spark, scratch_root(spark)).temporary_child() as folder:
-        yield _write_and_read(rows, folder.child("rows").path)
+    with intermediates(rows.sparkSession):
+        yield materialize(rows, "rows")
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, root: str | None, label: str) -> DataFrame:
+    spark = rows.sparkSession
+    path = f"{root or scratch_root(spark)}/{label}-{uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,8 +35,8 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def submit(pool: ThreadPoolExecutor, spark: SparkSession, job: Callable[[], T]) -> Future[T]:
-    """Run `job` in the pool under the caller's job group and tags, so cancelling reaches it."""
-    return pool.submit(inheritable_thread_target(spark)(job))
+    """Run `job` in the pool in the caller's context, with its job group and tags."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -8,7 +8,7 @@ from gridhouse.catalog import QUERIES
 
 LIBRARY = Path(gridhouse.__file__).parent
 LAYERS = """session files functions operators sources storage plans vault galaxy
-    quality reports network models streaming jobs""".split()
+    quality reports network models streaming jobs llm""".split()
 
 
 def test_a_package_imports_only_from_the_layers_below_it():
