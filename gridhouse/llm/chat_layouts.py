@@ -162,16 +162,20 @@ def unmapped_shapes(converted: DataFrame) -> DataFrame:
     return aggregate(unmapped, ["paths"], records="count(*)", example="min(conv_id)")
 
 
-def turns_from_rows(rows: DataFrame) -> DataFrame:
+def turns_from_rows(rows: DataFrame, part_turns: int | None = None) -> DataFrame:
     """Gather rows of `conv_id`, `turn`, `role` and `text` into the `turns` of each conversation.
 
     Every row is a turn, also a repeated one. Null roles and texts are empty. Null turn numbers come
-    last, and ties go by role and text. A conversation becomes one value, so it has to fit in one.
+    last, and ties go by role and text. A conversation becomes one value. Where one may be too long
+    for that, `part_turns` cuts each at every multiple of that turn number; `conv_id` is then a
+    struct of the `id` and the `part`.
     """
     turn = "struct(turn IS NULL, turn, nvl(role, '') AS role, nvl(text, '') AS text)"
     ordered = f"sort_array(collect_list({turn}))"
     turns = f"transform({ordered}, row -> struct(row.role AS role, row.text AS text))"
-    return aggregate(rows.select("conv_id", "turn", "role", "text"), ["conv_id"], turns=turns)
+    key = f"struct(conv_id AS id, floor(turn / {part_turns}) AS part)" if part_turns else "conv_id"
+    keyed = rows.selectExpr(f"{key} AS conv_id", "turn", "role", "text")
+    return aggregate(keyed, ["conv_id"], turns=turns)
 
 
 def _array_of(paths: Iterable[str]) -> str:

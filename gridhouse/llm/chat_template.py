@@ -68,7 +68,8 @@ def format_chats(
     closing = len(template.closing)
     sizes = f"transform(pieces, piece -> length(piece.head) + length(piece.text) + {closing})"
     span = f"struct(stop - {closing} - length(piece.text) AS start, stop - {closing} AS end)"
-    spans = f"zip_with(pieces, {_running_sums(sizes)}, (piece, stop) -> IF(piece.learned, {span}, NULL))"
+    stops = _running_sums(sizes)
+    spans = f"zip_with(pieces, {stops}, (piece, stop) -> IF(piece.learned, {span}, NULL))"
     written = f"concat(piece.head, piece.text, {literal(template.closing)})"
     return (
         chats.select("conv_id", "turns")

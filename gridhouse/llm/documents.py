@@ -59,7 +59,7 @@ def with_text(found: DataFrame, text: str) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `KEY` is not among the unwanted; few of those spare the texts a shuffle."""
+    """The documents whose `KEY` is not unwanted. If few are, the texts are not shuffled."""
     keys, count = materialize_counting(unwanted.select(*KEY).distinct(), "unwanted")
     keyed = docs.selectExpr("struct(*) AS document", *KEY_COLUMNS)
     return rows_without_keys(keyed, keys, count).select("document.*")

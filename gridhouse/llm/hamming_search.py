@@ -32,7 +32,7 @@ _NO_HIT = (1 << _HIT_BITS) - 1
 
 
 def sign_codes(vectors: DataFrame) -> DataFrame:
-    """Map `vec_id` and `embedding` to `id` and a binary `code` with a bit set for each positive value.
+    """Map `vec_id` and `embedding` to `id` and a binary `code`, whose bits mark positive values.
 
     Null and NaN values are not positive. A null or empty vector has no code and is left out.
     """
@@ -126,7 +126,7 @@ class MultiIndex:
             self._tables.append([part.astype(np.int32) for part in table])
 
     def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, row and distance of each query's k nearest rows; ties go to the earlier row."""
+        """The query, row and distance of each query's k nearest rows; the earlier wins a tie."""
         words = _words(queries)
         best = np.full((len(queries), k), _NO_HIT)
         pending = np.arange(len(queries))

@@ -172,7 +172,10 @@ def _table_lines(table: Element, context: _Context) -> list[str]:
             if isinstance(child, str) or child.tag not in tags:
                 _lay_out(child, above, outer)
             elif (inner := outer.entering(outer.page.style_of(child))) is not None:
-                yield from parts(child, inner, tags) if child.tag in ROW_GROUPS else [(child, inner)]
+                if child.tag in ROW_GROUPS:
+                    yield from parts(child, inner, tags)
+                else:
+                    yield child, inner
 
     rows: list[list[_Cell]] = []
     taken_until: dict[int, int] = {}

@@ -186,7 +186,7 @@ class Page:
         self._open.append(element)
 
     def _find(self, tags: Collection[str], limits: Collection[str]) -> int:
-        """The depth of the innermost open element with one of the tags; 0 if a limit comes first."""
+        """The depth of the innermost open element with one of the tags; 0 if beyond a limit."""
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self._open[depth].tag
             if tag in tags:

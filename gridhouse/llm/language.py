@@ -134,7 +134,8 @@ def drop_unidentified(
 def _predictions(docs: DataFrame, model: LanguageModel, *carried: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = docs.selectExpr(*carried, f"{TEXT} AS text")
-    return map_texts(texts, lambda part: shared.value.predict(part), "lang_pred string, score double")
+    added = "lang_pred string, score double"
+    return map_texts(texts, lambda part: shared.value.predict(part), added)
 
 
 def _corpus_statistics(labelled: DataFrame) -> tuple[dict[str, int], np.ndarray]:

@@ -141,7 +141,7 @@ def _links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _words_of(docs: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """The hashed `words` of each candidate `node`. Reading these again is cheaper than storing all."""
+    """The hashed `words` of each candidate `node`; reading them again spares storing all."""
     texts = docs.selectExpr(*KEY_COLUMNS, f"{TEXT} AS text")
     hashed = map_texts(
         rows_with_keys(texts, candidates.select(*KEY), count),

@@ -27,7 +27,7 @@ _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
 def word_hashes(texts: pa.Array) -> list[np.ndarray]:
-    """Each text's lower-cased words as 32-bit hashes. All ASCII but letters and digits parts words."""
+    """Each text's lower-cased words, as 32-bit hashes. ASCII signs and spaces part words."""
     encoded = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
     characters = np.frombuffer(b" ".join(encoded), np.uint8)
     in_word = _IN_WORD[characters]

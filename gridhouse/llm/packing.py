@@ -40,7 +40,9 @@ def pack_pieces(
     Which of several equally long pieces goes where depends on the order of the input.
     """
     fits = f"length BETWEEN 1 AND {capacity}"
-    numbered = pieces.selectExpr("struct(*) AS piece", "bigint(length) AS length", f"{ROW_ID} AS item")
+    numbered = pieces.selectExpr(
+        "struct(*) AS piece", "bigint(length) AS length", f"{ROW_ID} AS item"
+    )
     numbered, seen = observe(numbered, items="count(*)", fitting=f"count_if({fits})")
     numbered = materialize(numbered, "pieces")
     if seen.get["fitting"] != seen.get["items"]:

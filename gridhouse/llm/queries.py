@@ -68,7 +68,7 @@ def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """For each embedding whose id divides by twenty, the ten whose signs differ least from its own."""
+    """For each embedding whose id divides by twenty, the ten whose signs differ least from it."""
     codes = sign_codes(corpus_table(spark, corpus_dir, "embeddings"))
     nearest = nearest_codes(codes.where(f"id % {QUERY_EVERY} = 0"), codes)
     return nearest.withColumnRenamed("id", "vec_id")

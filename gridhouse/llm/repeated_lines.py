@@ -67,7 +67,9 @@ def _dropped_lines(docs: DataFrame, min_length: int, min_documents: int) -> Data
     )
     with intermediates(docs.sparkSession) as keep:
         lines = materialize(hashed, "lines")
-        counts = aggregate(lines, _LINE_HASH, holders="count(DISTINCT id_hash)", keeper="min(doc_id)")
+        counts = aggregate(
+            lines, _LINE_HASH, holders="count(DISTINCT id_hash)", keeper="min(doc_id)"
+        )
         shared = splittable_join(lines, counts.where(f"holders >= {min_documents}"), _LINE_HASH)
         lost = shared.where("doc_id IS DISTINCT FROM keeper")
         return keep(aggregate(lost, KEY, dropped="sort_array(collect_set(place))"), "dropped-lines")

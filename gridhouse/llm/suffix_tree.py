@@ -62,7 +62,7 @@ class _Level(NamedTuple):
     """The listed sequences of one length. Each is a context, one shorter, and its next symbol.
 
     Gains are base 10 logarithms of a probability over that after the context's suffix, and zero
-    for a context that is not retained: `gains` per sequence, `escapes` for a context's other symbols.
+    for a context that is not retained: `gains` per sequence, `escapes` for all other symbols.
     """
 
     keys: pd.Index

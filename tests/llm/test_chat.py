@@ -19,6 +19,8 @@ from tests.support import frame, plan_of, rows_of
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 IN_PARTS = [{"type": "text", "text": "H"}, {"type": "image"}, {"type": "text", "text": "i"}]
+PLAIN_ANSWER = {"role": "assistant", "content": "Hello"}
+BRACKETED = ChatTemplate("[INST]", "::\n", "[/INST]", reserved=("</s>",))
 RECORDS = [
     ({"completion": "Hello", "prompt": "Hi", "meta": {"prompt": 1}}, "prompt_completion", EXCHANGE),
     ({"instruction": "Hi", "input": "", "output": "Hello"}, "instruction_output", EXCHANGE),
@@ -34,7 +36,7 @@ RECORDS = [
     ),
     ({"messages": [{"role": "tool", "content": None}, {}]}, "messages", [("tool", ""), ("", "")]),
     (
-        {"messages": [{"role": "user", "content": IN_PARTS}, {"role": "assistant", "content": "Hello"}]},
+        {"messages": [{"role": "user", "content": IN_PARTS}, PLAIN_ANSWER]},
         "message_parts",
         EXCHANGE,
     ),
@@ -63,7 +65,8 @@ def test_fingerprints_select_the_layout(spark):
 
 
 def test_an_unknown_shape_is_reported_and_can_be_declared(spark):
-    nested = records(spark, [json.dumps({"log": {"lines": [{"by": {"id": "user"}, "said": "Hi"}]}})] * 2)
+    record = {"log": {"lines": [{"by": {"id": "user"}, "said": "Hi"}]}}
+    nested = records(spark, [json.dumps(record)] * 2)
     ((paths, count, example),) = rows_of(unmapped_shapes(canonical_turns(nested)))
     assert "log.lines[].by.id" in paths and (count, example) == (2, 0)
 
@@ -73,16 +76,23 @@ def test_an_unknown_shape_is_reported_and_can_be_declared(spark):
 
 
 def test_rows_become_turns_in_a_fixed_order(spark):
-    rows = [(1, None, "user", "z"), (1, 2, None, None), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
+    rows = [(1, None, "user", "z"), (1, 2, None, None), (1, 1, "user", "b")]
+    rows += [(1, 1, "user", "a")] * 2
     table = frame(spark, "conv_id bigint, turn int, role string, text string", rows)
     ((_, turns),) = rows_of(turns_from_rows(table))
     assert pairs(turns) == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "z")]
 
 
-@pytest.mark.parametrize("template", [TEMPLATE, ChatTemplate("[INST]", "::\n", "[/INST]", ("</s>",))])
+def test_an_endless_conversation_is_cut_into_parts_without_losing_a_turn(spark):
+    rows = spark.range(1050).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'' AS text")
+    parts = read_back(format_chats(turns_from_rows(rows, part_turns=500)))
+    assert rows_of(parts, "conv_id.part", "size(turns)") == [(0, 500), (1, 500), (2, 50)]
+
+
+@pytest.mark.parametrize("template", [TEMPLATE, BRACKETED])
 def test_any_turns_can_be_read_back_and_only_answers_are_masked(spark, template):
     chance = random.Random(1)
-    parts = [*template.controls, *"<|>[\\\n😀﻿$1", "end|>", "text"]
+    parts = [*template.controls, *"<|>[\\\n😀\ufeff$1", "end|>", "text"]
 
     def turn():
         role = chance.choice(["user", "assistant", "assistant", template.closing])
@@ -90,7 +100,8 @@ def test_any_turns_can_be_read_back_and_only_answers_are_masked(spark, template)
 
     chats = [[turn() for _ in range(size)] for size in [*range(9)] * 20 + [20_000]]
     chats.append([("assistant", "long " * 400_000)])
-    table = spark.createDataFrame([*enumerate(chats), (-1, None)], f"conv_id int, turns {TURNS_TYPE}")
+    rows = [*enumerate(chats), (-1, None)]
+    table = spark.createDataFrame(rows, f"conv_id int, turns {TURNS_TYPE}")
     formatted = format_chats(table.repartition(2), template)
     nothing, *found = rows_of(read_back(formatted, template))
 

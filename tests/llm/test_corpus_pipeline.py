@@ -12,7 +12,7 @@ ITEM = "item_id bigint, text string"
 
 
 def table_of(spark, rows):
-    return documents(spark, [(n, t, lang, None, t and len(t) or 0) for n, t, lang in rows], *COLUMNS)
+    return documents(spark, [(*row, None, len(row[1] or "")) for row in rows], *COLUMNS)
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,7 @@ def test_stages_keep_the_columns_and_hand_on_their_changes(results):
 
 
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
-    folder = corpus_folder(tmp_path, documents=table_of(spark, []), benchmark=frame(spark, ITEM, []))
+    benchmark = frame(spark, ITEM, [])
+    folder = corpus_folder(tmp_path, documents=table_of(spark, []), benchmark=benchmark)
     packed = corpus_pipeline.run(spark, folder)
     assert "sequence_id" in packed.columns and rows_of(packed) == []

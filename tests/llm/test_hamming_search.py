@@ -17,7 +17,7 @@ def nearest_by_hand(asked, rows, k):
         (query, rank, row, apart)
         for query, code in asked
         for rank, (apart, row) in enumerate(
-            sorted((distance(code, other), n) for n, other in rows if len(other) == len(code))[:k], 1
+            sorted((distance(code, to), n) for n, to in rows if len(to) == len(code))[:k], 1
         )
     )
 
@@ -36,7 +36,8 @@ def test_shards_and_blocks_merge_to_the_exact_answer_despite_a_hot_code(spark):
     chance = np.random.default_rng(1)
     rows = [(n, b"same" if n % 3 == 0 else chance.bytes(4)) for n in range(600)] + [(600, b"xy")]
     odd = [(None, b"same"), (601, None), (602, b""), rows[1]]
-    codes = spark.createDataFrame(rows + odd, "id bigint, code binary").selectExpr("*", "0 AS shard")
+    codes = spark.createDataFrame(rows + odd, "id bigint, code binary")
+    codes = codes.selectExpr("*", "0 AS shard")
     found = nearest_codes(codes.where("id % 10 < 3"), codes, 5, shard_rows=100, block_queries=40)
     assert rows_of(found) == nearest_by_hand([row for row in rows if row[0] % 10 < 3], rows, 5)
     assert rows_of(nearest_codes(codes, codes.where("false"))) == []

@@ -23,7 +23,10 @@ PAGES = {
         "<p class='big ad'>a<p id=x>b<p>c<p class=ad style='display:block'>d",
         "c\n\nd",
     ),
-    "lists": ("<ol start=9><li>a<ul><li>b<li>c</ul><li>d<br>e</ol>", "9. a\n   - b\n   - c\n10. d\n    e"),
+    "lists": (
+        "<ol start=9><li>a<ul><li>b<li>c</ul><li>d<br>e</ol>",
+        "9. a\n   - b\n   - c\n10. d\n    e",
+    ),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl>", "a\n  b\nc"),
     "preformatted": ("<p>a</p><pre>\n  x\n\n  y</pre>", "a\n\n  x\n\n  y"),
     "table": (
@@ -63,13 +66,16 @@ def test_layout(case):
 
 def test_no_word_is_lost_in_any_soup_of_tags():
     chance = random.Random(1)
-    tags = "p div b a ul ol li dl dd table tr td th tbody caption pre br h1 h2 select option".split()
+    tags = "p div b a ul ol li dl dd pre br h1 h2 select option".split()
+    tags += "table tr td th tbody caption".split()
     for _ in range(1000):
         soup = "".join(f"<{chance.choice(['', '/'])}{chance.choice(tags)}>w{n}" for n in range(30))
         assert sorted(re.findall(r"w\d+", render(soup))) == sorted(f"w{n}" for n in range(30))
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<ul><li>x", "<table><td>x", "<b>x", "<p>x</b>", "x< "])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<ul><li>x", "<table><td>x", "<b>x", "<p>x</b>", "x< "]
+)
 def test_very_deep_and_very_long_pages_keep_their_text(piece):
     assert render(piece * 5000 + "&#" + "9" * 5000).count("x") == 5000
 

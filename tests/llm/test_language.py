@@ -29,7 +29,7 @@ def labelled(seeds):
 
 @pytest.fixture(scope="module")
 def training(spark):
-    unusable = [(doc_id, text, None) for doc_id, text in ODD_ROWS] + [(1, None, "zz"), (2, "4", "zz")]
+    unusable = [(*row, None) for row in ODD_ROWS] + [(1, None, "zz"), (2, "4", "zz")]
     return documents(spark, labelled(range(3000)) + unusable, "lang string")
 
 
@@ -41,7 +41,8 @@ def model(training):
 def test_held_out_documents_get_their_language(spark, training_dir):
     labels = dict(supplied(training_dir, "documents", "doc_id", "lang"))
     found = rows_of(queries.document_languages(spark, training_dir))
-    assert [row[:2] for row in found] == [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n in sorted(labels)]
+    folds = [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n in sorted(labels)]
+    assert [row[:2] for row in found] == folds
     assert mean(language == labels[n] for n, held_out, language, _ in found if held_out) >= 0.98
 
 

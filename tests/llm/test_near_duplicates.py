@@ -75,11 +75,12 @@ def test_no_link_is_lost_in_crowded_buckets(spark_at_scale, sample_dir, monkeypa
     texts += [*quoting, *(edited(chance, text, 1) for text in quoting[::4])]
     texts += [drifting := edited(chance, drifting, 2) for _ in range(40)]
     texts += [["again"] * count for count in (30, 35, 41, 90, 100)]
-    texts = [*map(" ".join, texts), *(text for (text,) in supplied(sample_dir, "documents", "text"))]
+    texts = [" ".join(text) for text in [*texts, *supplied(sample_dir, "documents", "text")]]
     chance.shuffle(texts)
 
     found = near_duplicate_classes(documents(spark_at_scale, enumerate(texts)))
-    assert rows_of(found) == [(n, first, n != first) for n, first in enumerate(classes_by_hand(texts))]
+    classes = enumerate(classes_by_hand(texts))
+    assert rows_of(found) == [(n, first, n != first) for n, first in classes]
 
 
 def test_one_row_of_each_class_stays_among_odd_documents(spark):

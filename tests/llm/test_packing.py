@@ -34,7 +34,8 @@ def fill_levels(places):
 
 def packed_levels(spark, lengths, **options):
     pieces = frame(spark, "length int, item string, offset int", [(n, "x", -1) for n in lengths])
-    places = rows_of(pack_pieces(pieces, capacity=100, **options), "sequence_id", "offset", "length")
+    packed = pack_pieces(pieces, capacity=100, **options)
+    places = rows_of(packed, "sequence_id", "offset", "length")
     assert sorted(place[2] for place in places) == sorted(lengths)
     return fill_levels(places)
 
@@ -54,10 +55,11 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
     definition, chance = Path(tokenizer_file(name)).read_text("utf-8"), random.Random(1)
     tokenizer, encode = Tokenizer.from_str(definition), encoder(definition)
-    parts = [*" \t\n\v\x1c\xa0.,'!7éİΣß́😀", "The", "word", "s", "ll", "<|endoftext|>"]
+    parts = [*" \t\n\v\x1c\xa0.,'!7éİΣß\u0301😀", "The", "word", "s", "ll", "<|endoftext|>"]
     for _ in range(2000):
         text = "".join(chance.choices(parts, k=12))
-        assert encode(text.encode()) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text.encode()) == as_bytes(ids)
 
 
 def test_pieces_hold_every_token_and_fill_nearly_all_sequences(spark, sample_dir, tmp_path):

@@ -101,7 +101,8 @@ def test_contexts_make_held_out_text_more_probable(spark, training_dir):
     counts = Counter(token for n in texts.keys() - held_out for token in tokens_of(texts[n]))
     total, expected = counts.total(), []
     for doc_id, tokens in ((doc_id, tokens_of(text)) for doc_id, text in texts.items()):
-        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * len(counts) + 0.1)) for t in tokens)
+        chances = ((counts[token] + 0.1) / (total + 0.1 * len(counts) + 0.1) for token in tokens)
+        base = sum(map(math.log10, chances))
         known = sum(token in counts for token in tokens)
         expected.append((doc_id, doc_id in held_out, len(tokens), known, total, base))
 
