@@ -34,7 +34,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of copies and near copies. Empty texts are one class."""
+    """Keep the first document of each class of copies and near copies; empty texts make one."""
     return drop_near_duplicates(docs)
 
 
