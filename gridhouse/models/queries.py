@@ -10,7 +10,6 @@ from gridhouse.models import anomalies
 from gridhouse.models.load import forecast_loads, hourly_loads
 from gridhouse.models.losses import fit_line_losses
 from gridhouse.models.overdue import score_overdue_risk
-from gridhouse.operators.scratch import materialize
 from gridhouse.sources import tables
 from gridhouse.sources.assets import LINE, SUBSTATION, is_one_of
 from gridhouse.sources.landing import Landing
@@ -54,7 +53,6 @@ def overdue_risk_model(
         .where(tables.MAINTENANCE_TYPES.where)
         .selectExpr("type_id AS maintenance_type_id", "category", "type_level")
     )
-    known = ["maintenance_type_id", "scheduled_date", "planned_duration_hours", "overdue_flag"]
     orders = landing.current(tables.WORK_ORDER).join(types, "maintenance_type_id", "left")
     return score_overdue_risk(orders, first_day)
 
@@ -63,10 +61,6 @@ def telemetry_anomaly_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List the readings of frequency, voltage or load that are far from their point's normal.
 
     Fixed limits miss a value that is plausible for the grid but not for its point. `score` is the
-    signed distance from the point's median, in robust standard deviations.
+    signed distance from what is expected of the point at that hour, in robust standard deviations.
     """
-    current = Landing(spark, landing_dir).current(tables.MEASUREMENT)
-    columns = [*anomalies.POINT, "reading_timestamp", *anomalies.LEAST_SPREAD]
-    readings = materialize(current.selectExpr(*columns), "readings")
-    normal_ranges = materialize(anomalies.fit_normal_ranges(readings), "normal-ranges")
-    return anomalies.flag_anomalies(readings, normal_ranges)
+    return anomalies.flag_anomalies(Landing(spark, landing_dir).current(tables.MEASUREMENT))

@@ -79,3 +79,34 @@ def test_planted_anomalies_are_found_and_little_else(spark, tmp_path):
     flagged = queries.telemetry_anomaly_model(spark, str(tmp_path))
     found = rows_of(flagged, "asset_id", "reading_timestamp", "measure")
     assert planted <= set(found) and len(found) <= len(planted) + 1
+
+
+def test_a_lost_or_doubled_load_is_flagged_but_not_the_daily_swing(spark, tmp_path):
+    chance, rows = random.Random(1), []
+
+    def read(asset, minute, **values):
+        moment = noon(5) + timedelta(minutes=minute)
+        point = {"asset_type": "substation", "asset_id": asset, "extracted_at": noon(9)}
+        stored = {name: round(Decimal(value), 2) for name, value in values.items()}
+        rows.append({**point, "reading_timestamp": moment, **stored})
+        return asset, moment
+
+    def swinging(minute):
+        return 100 + 35 * math.sin(minute / 1440 * math.tau) + chance.uniform(-1, 1)
+
+    for minute in range(0, 2880, 4):
+        read(1, minute, system_load_mw=100 + chance.uniform(-1, 1))
+        read(2, minute, system_load_mw=swinging(minute), frequency_hz=chance.gauss(60, 0.02))
+    for minute in range(18):
+        read(3, minute, frequency_hz=60)
+    planted = [
+        read(1, 301, system_load_mw=0),
+        read(1, 901, system_load_mw=200),
+        read(2, 361, system_load_mw=0),
+        read(2, 1081, system_load_mw=2 * swinging(1081)),
+        read(3, 19, frequency_hz=5),
+        read(4, 0, frequency_hz=5),
+    ]
+    land(tmp_path, MEASUREMENT, rows)
+    flagged = queries.telemetry_anomaly_model(spark, str(tmp_path))
+    assert rows_of(flagged, "asset_id", "reading_timestamp") == planted
