@@ -3,7 +3,7 @@
 `nodes` has the unique column `node`. `edges` has a unique `edge` and two different nodes `a` and
 `b`; parallel edges are allowed. Connectivity takes a number of passes that grows with the
 logarithm of the graph's size, not with the length of its paths. Every pass ends in a written
-table, so a lost executor repeats at most one of them.
+table, so a lost executor repeats at most one of them. Those tables are removed at the end.
 """
 
 from __future__ import annotations
@@ -70,7 +70,12 @@ def spanning_forest(nodes: DataFrame, edges: DataFrame) -> Forest:
     random, and groups that arrive at the same place become one. The lightest edge out of any
     group is in the minimum spanning forest, so the edges followed never close a cycle.
     """
-    edges = edges.select("edge", "a", "b")
+    with intermediates(edges.sparkSession) as keep:
+        members, tree_edges = _contract(nodes, edges.select("edge", "a", "b"))
+        return Forest(keep(members, "members"), keep(tree_edges, "tree-edges"))
+
+
+def _contract(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     passes = []
     remaining = True
     while remaining:
@@ -87,7 +92,7 @@ def spanning_forest(nodes: DataFrame, edges: DataFrame) -> Forest:
     for moves in [*reversed(passes[:-1]), nodes.selectExpr("node", "node AS group")]:
         later = roots.withColumnRenamed("node", "group")
         roots = moves.join(later, "group", "left").selectExpr("node", "nvl(root, group) AS root")
-    return Forest(materialize(roots, "members"), stack(passes).select("edge").distinct())
+    return roots, stack(passes).select("edge").distinct()
 
 
 def _follow(picks: DataFrame) -> DataFrame:
@@ -112,7 +117,11 @@ def bridges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     a walk around a spanning tree numbers the nodes so that every subtree is a range. A tree edge
     is a bridge unless some other edge leads from inside that range to a number outside it.
     """
-    forest = spanning_forest(nodes, edges)
+    with intermediates(edges.sparkSession) as keep:
+        return keep(_bridges(spanning_forest(nodes, edges), edges), "bridges")
+
+
+def _bridges(forest: Forest, edges: DataFrame) -> DataFrame:
     in_tree = forest.edges.selectExpr("edge", "true AS in_tree")
     marked = materialize(edges.select("edge", "a", "b").join(in_tree, "edge", "left"), "marked")
     tour = _walk_around(marked.where("in_tree"), forest.members)
@@ -219,6 +228,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, iterations: int, damping: f
     Nodes without edges spread their score over all nodes. They all have the same score, so what
     they spread follows from a formula and costs no job.
     """
+    with intermediates(edges.sparkSession) as keep:
+        return keep(_iterate_ranks(nodes, edges, iterations, damping), "ranks")
+
+
+def _iterate_ranks(
+    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
+) -> DataFrame:
     arcs = materialize(aggregate(arcs_of(edges), ["tail", "head"], lines="count(*)"), "arcs")
     degrees = aggregate(
         stack([nodes.selectExpr("node", "0L AS lines"), arcs.selectExpr("tail AS node", "lines")]),

@@ -59,3 +59,11 @@ def test_page_rank_equals_plain_iteration(case):
     nodes, edges, frames = case
     scores = graph.page_rank(*frames, iterations=7, damping=0.85)
     assert_same_rows(rows_of(scores), graph_by_hand.page_rank(nodes, edges, iterations=7))
+
+
+def test_every_linked_node_finds_the_smallest_of_its_component(spark):
+    path = random.Random(1).sample(range(40), 40)
+    star = [(150, leaf) for leaf in range(100, 200)]
+    links = frame(spark, "a bigint, b bigint", [*pairwise(path), *star, *star, (300, 300)])
+    expected = [(node, node // 100 * 100) for node in (*range(1, 40), *range(101, 200))]
+    assert rows_of(graph.component_roots(links)) == expected
