@@ -7,6 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,18 @@ from gridhouse.galaxy.generated import DEFAULT_BOUNDS, CalendarBounds
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.galaxy.readers import StoredGalaxy
 from gridhouse.jobs.refresh import refresh, store_derived_tables
+from gridhouse.operators.constraints import enforce, findings
+from gridhouse.operators.scratch import materialize
 from gridhouse.plans.audit import AuditTable
-from gridhouse.quality.vault_integrity import vault_integrity
+from gridhouse.quality.audit_trail import control_totals, reconcile_audit
+from gridhouse.quality.vault_integrity import IS_CORRUPTION, vault_integrity
 from gridhouse.session import build_session
 from gridhouse.sources.database import Database, extract_database
 from gridhouse.sources.landing import Landing
-from gridhouse.storage.upkeep import compact
+from gridhouse.storage.upkeep import FILE_BYTES, compact
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.loader import load_vault
+from gridhouse.vault.repair import repair_history
 
 log = logging.getLogger("gridhouse")
 
@@ -39,6 +44,10 @@ _OPTIONS = {
     "stream": {"choices": STREAMS, "metavar": "STREAM", "help": "one of %(choices)s"},
     "statement": {"help": "Spark SQL over the warehouse's tables"},
     "days": {**_DAY, "nargs": "+"},
+    "table": {"help": "a stored history table"},
+    "--key": {"nargs": "+", "default": ["hash_key"], "help": "the columns that name a record"},
+    "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "the size to compact files to"},
+    "--free": {"action": "store_true", "help": "remove files that this run writes and replaces"},
     "--landing": {"required": True, "help": "the folder of the extracts"},
     "--warehouse": {"required": True, "help": "the root folder of the warehouse"},
     "--into": {"help": "keep the tables that the query stores in this warehouse"},
@@ -79,16 +88,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
-        if result is not None and args.output:
-            result.write.parquet(args.output)
-        elif result is not None:
-            result.show(50, truncate=False)
+        if result is not None:
+            _deliver(result, args)
     except Exception:
         log.exception("The command %s failed", args.command)
         return 1
     return 0
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(50, truncate=False)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, daily=getattr(args, "daily", False))
 
@@ -130,7 +144,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     landing = Landing(spark, args.landing)
     job = STREAMS[args.stream](landing, _warehouse(spark, args), args.files_per_batch)
-    job.start(args.every).awaitTermination()
+    replace(job, frees_replaced=args.free).start(args.every).awaitTermination()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -162,9 +176,26 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return latest.drop("changes", "source", "targets").orderBy("stage", "step_order")
 
 
-def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Audit the keys, histories and references of the stored vault."""
-    return vault_integrity(_warehouse(spark, args)).orderBy("violations", ascending=False)
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Hold each step's audited runs and rows against the rows in its tables."""
+    return reconcile_audit(_warehouse(spark, args)).orderBy("step")
+
+
+def _totals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the row count and a control total of every vault table and fact."""
+    return control_totals(_warehouse(spark, args)).orderBy("table_name")
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Audit the vault's keys, histories and references; fail on a repeated key or bad history."""
+    verdicts = materialize(vault_integrity(_warehouse(spark, args)), "verdicts")
+    _deliver(verdicts.orderBy("violations", ascending=False), args)
+    enforce("The vault", [findings(verdicts.where(IS_CORRUPTION), "sound keys and histories")])
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give a history table one open version per key, and count what that does to its versions."""
+    return repair_history(_warehouse(spark, args), args.table, args.key).groupBy("action").count()
 
 
 def _upgrade(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,13 +209,13 @@ def _holidays(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Move superseded fact rows aside, and compact tables that have grown by many appends."""
+    """Move superseded fact rows aside, and compact all tables into sorted files of even size."""
     warehouse = _warehouse(spark, args)
     for fact in ALL_FACTS:
         if fact.name in warehouse.tables:
             upkeep.clear_superseded(warehouse, fact)
     for table in warehouse.tables:
-        compact(warehouse, table)
+        compact(warehouse, table, args.file_bytes)
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
@@ -193,15 +224,18 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "galaxy": (_galaxy, "--warehouse --start-date --end-date --only --strict"),
     "refresh": (_refresh, "--landing --warehouse --daily --start-date --end-date --strict"),
     "derive": (_derive, "--warehouse"),
-    "stream": (_stream, "stream --landing --warehouse --daily --every --files-per-batch"),
+    "stream": (_stream, "stream --landing --warehouse --daily --every --files-per-batch --free"),
     "report": (_report, "report --warehouse --first-day --last-day --day --areas --output"),
     "query": (_query, "query --landing --into --day --areas --output"),
     "sql": (_sql, "statement --warehouse --output"),
     "audit": (_audit, "--warehouse --output"),
+    "reconcile": (_reconcile, "--warehouse --output"),
+    "totals": (_totals, "--warehouse --output"),
     "verify": (_verify, "--warehouse --output"),
+    "repair": (_repair, "table --warehouse --key --output"),
     "upgrade": (_upgrade, "--warehouse"),
     "holidays": (_holidays, "days --warehouse"),
-    "tidy": (_tidy, "--warehouse"),
+    "tidy": (_tidy, "--warehouse --file-bytes"),
 }
 
 

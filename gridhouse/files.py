@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -27,13 +28,17 @@ class Folder:
     @contextmanager
     def temporary_child(self) -> Iterator[Folder]:
         """Make a new folder inside this one, and remove it again when the block ends."""
-        inner = self.child(f"temporary-{uuid4().hex}")
-        made = self._hadoop_path(inner.path)
-        self._files.mkdirs(made)
+        name = f"temporary-{uuid4().hex}"
+        inner = self.child(name)
+        self._files.mkdirs(self._hadoop_path(inner.path))
         try:
             yield inner
         finally:
-            self._files.delete(made, True)
+            self.remove(name)
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has made itself, with all that it holds."""
+        self._files.delete(self._hadoop_path(self.path, name), True)
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
@@ -41,11 +46,11 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark would not take as hidden."""
-        path = self._hadoop_path(self.path)
-        if not self._files.exists(path):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name, _ in self._entries())
+
+    def file_sizes(self) -> list[int]:
+        """The bytes of each of those entries."""
+        return [status.getLen() for _, status in self._entries()]
 
     def read(self, name: str) -> str:
         """The text of a file."""
@@ -66,3 +71,9 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._hadoop_path(self.path, name)):
             failure = FileExistsError if self.has(name) else OSError
             raise failure(f"Could not create {self.path}/{name}")
+
+    def _entries(self) -> Iterator[tuple[str, JavaObject]]:
+        path = self._hadoop_path(self.path)
+        for status in self._files.listStatus(path) if self._files.exists(path) else ():
+            if not (name := status.getPath().getName()).startswith(("_", ".")):
+                yield name, status

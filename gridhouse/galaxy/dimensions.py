@@ -85,7 +85,12 @@ def asset_history(
 
 def asset_dimension(vault: Vault, kind: AssetKind, parents: DataFrame) -> DataFrame:
     """The rows of an asset dimension. `parents` are the states, or for lines the substations."""
-    history = asset_history(vault, [kind]).withColumnRenamed("asset_code", kind.code)
+    return with_parent_names(asset_history(vault, [kind]), kind, parents)
+
+
+def with_parent_names(history: DataFrame, kind: AssetKind, parents: DataFrame) -> DataFrame:
+    """Turn versions from `asset_history` into rows of their dimension."""
+    history = history.withColumnRenamed("asset_code", kind.code)
     if kind is LINE:
         named = _with_end_names(history, parents)
     else:

@@ -77,6 +77,11 @@ class Fact(ABC):
         """The stored columns that identify a row."""
         return [*self.identity, *self.asset_keys]
 
+    @property
+    def order(self) -> list[str]:
+        """The stored columns by which files are sorted: asset version, then time."""
+        return [*self.asset_keys, *self.time_keys]
+
     @property
     @abstractmethod
     def moment(self) -> str:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.functions.literals import literal
 from gridhouse.functions.times import MINUTES_PER_DAY, date_key
-from gridhouse.vault.readers import Vault
 
 JUNK_DIMENSION = "dim_junk_flags"
 
@@ -36,9 +35,9 @@ class CalendarBounds:
 DEFAULT_BOUNDS = CalendarBounds()
 
 
-def calendar(vault: Vault, bounds: CalendarBounds) -> DataFrame:
-    """One row per day within the bounds, widened without gaps to every date in the vault."""
-    span = vault.days().selectExpr(
+def calendar(days: DataFrame, bounds: CalendarBounds = DEFAULT_BOUNDS) -> DataFrame:
+    """One row per day within the bounds, widened without gaps to every given `day`."""
+    span = days.selectExpr(
         f"least(min(day), {literal(bounds.start)}) AS first_day",
         f"greatest(max(day), {literal(bounds.end)}) AS last_day",
     )

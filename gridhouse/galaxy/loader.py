@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame
 
 from gridhouse.galaxy import dimensions, generated
 from gridhouse.galaxy.dimensions import LIST_DIMENSIONS, STATES
-from gridhouse.galaxy.facts import ALL_FACTS, Fact, SeriesFact
+from gridhouse.galaxy.facts import ALL_FACTS, EventFact, Fact, SeriesFact
 from gridhouse.galaxy.generated import DEFAULT_BOUNDS, JUNK_DIMENSION, CalendarBounds
 from gridhouse.galaxy.readers import StoredGalaxy
-from gridhouse.galaxy.staleness import stale_periods
+from gridhouse.galaxy.staleness import can_compare, stale_part
 from gridhouse.galaxy.tables import (
     CALENDAR,
     CLOCK,
     GalaxyTable,
     dimensions_of,
     loaded_mark,
+    stage_fact_batch,
     stage_upsert,
 )
 from gridhouse.operators.constraints import enforce, findings
+from gridhouse.operators.scratch import intermediates
 from gridhouse.operators.series import minute_collisions
 from gridhouse.plans.steps import PlanError, Prepared, Step, run_steps
 from gridhouse.sources.assets import ALL_KINDS, LINE, SUBSTATION, AssetKind
@@ -44,9 +46,9 @@ def load_galaxy(
     """Build the dimensions and facts from a vault, by default the stored one, and upsert them.
 
     `only` limits the load to some tables and the dimensions they are built from. An `incremental`
-    load from the stored vault leaves the same rows, but skips the periods of the four large facts
-    in which nothing has changed. Several readings of a meter in one minute normally leave the
-    latest; with `strict` they fail the load instead, before anything is written.
+    load from the stored vault leaves the same rows, but builds only those asset-days and events of
+    the facts whose inputs have changed. Several readings of a meter in one minute normally leave
+    the latest; with `strict` they fail the load instead, before anything is written.
     """
     facts = [fact for fact in ALL_FACTS if only is None or fact.name in only]
     load = _GalaxyLoad(warehouse, vault, bounds, facts, incremental)
@@ -57,15 +59,13 @@ def load_galaxy(
         _require_one_reading_per_minute(load.vault, facts)
     if JUNK_DIMENSION not in warehouse.tables and any(fact.flag for fact in facts):
         warehouse.write(JUNK_DIMENSION, generated.junk_flags(warehouse.spark))
-    run_steps(warehouse, STAGE, steps, load.vault.as_of)
+    with intermediates(warehouse.spark):
+        run_steps(warehouse, STAGE, steps, load.vault.as_of)
 
 
 def upsert_fact_batch(warehouse: Warehouse, fact: SeriesFact, rows: DataFrame) -> None:
     """Upsert some labelled rows, such as those of a few days, and leave all others alone."""
-    periods = warehouse.periods_of(rows, "day")
-    scope = {"periods": periods, "batch_size": periods.total()}
-    table, stored_form = GalaxyTable.of_fact(fact), fact.stored_form(rows)
-    work = stage_upsert(warehouse, table, stored_form, utc_now(), **scope)
+    work = stage_fact_batch(warehouse, fact, fact.stored_form(rows), utc_now())
     warehouse.publish(work.staged, work.marks)
 
 
@@ -85,13 +85,13 @@ class _GalaxyLoad:
         self._spark = warehouse.spark
         self._galaxy = StoredGalaxy(warehouse)
         self._bounds = bounds
+        self._dated_facts = facts or ALL_FACTS
         self._incremental = incremental
         self._loaded_at = self.vault.as_of or utc_now()
         self._kinds = dimensions.with_origins({kind for fact in facts for kind in fact.kinds})
 
     def steps(self) -> Iterator[Step]:
-        calendar = partial(generated.calendar, self.vault, self._bounds)
-        yield self._dimension_step(10, CALENDAR, ["generated"], calendar)
+        yield self._dimension_step(10, CALENDAR, ["generated"], self._calendar)
         clock = partial(generated.time_of_day, self._spark)
         yield self._dimension_step(20, CLOCK, ["generated"], clock)
 
@@ -124,25 +124,35 @@ class _GalaxyLoad:
 
         return Step(table.name, order, ", ".join(source), [table.name], prepare, needs)
 
+    def _calendar(self) -> DataFrame:
+        """It covers the days of the facts that this run loads; if it loads none, of all."""
+        facts = self._dated_facts
+        feeds = {fact.feed.name: fact.feed for fact in facts if isinstance(fact, SeriesFact)}
+        events = [fact.events for fact in facts if isinstance(fact, EventFact)]
+        return generated.calendar(self.vault.days([*feeds.values()], events), self._bounds)
+
     def _asset_dimension(self, kind: AssetKind) -> DataFrame:
         return dimensions.asset_dimension(self.vault, kind, self._galaxy.parents(kind))
 
     def _stage_fact(self, fact: Fact, warehouse: Warehouse) -> Prepared:
         basis_mark = f"{STAGE}.{fact.name}.built_from"
-        vault, periods, basis = self.vault, None, None
-        if self._reads_own_vault and isinstance(fact, SeriesFact):
-            if self._incremental and (built_from := warehouse.mark(basis_mark)):
-                periods = stale_periods(warehouse, warehouse.snapshot(built_from), fact)
-            vault, basis = StoredVault(warehouse, periods), warehouse.version
-        marks = {basis_mark: basis, loaded_mark(fact.name): self._loaded_at.isoformat()}
-        if periods == set():
-            return Prepared.nothing([fact.name]).marking(marks)
+        vault, scope = self.vault, None
+        marks = {
+            basis_mark: warehouse.version if self._reads_own_vault else None,
+            loaded_mark(fact.name): self._loaded_at.isoformat(),
+        }
+        if self._reads_own_vault:
+            vault, basis = StoredVault(warehouse), warehouse.mark(basis_mark)
+            if self._incremental and basis and can_compare(warehouse.snapshot(basis), fact):
+                stale = stale_part(warehouse, warehouse.snapshot(basis), fact)
+                if not stale.size:
+                    return Prepared.nothing([fact.name]).marking(marks)
+                vault, scope = stale.vault, stale.scope
 
         # The first fact to get here writes one lookup that serves all facts of the run.
         self._galaxy.asset_lookup(self._kinds, vault.asset_key, with_states=True)
         rows = fact.stored_form(self._galaxy.derive(fact, vault, fact.kinds))
-        table = GalaxyTable.of_fact(fact)
-        work = stage_upsert(warehouse, table, rows, self._loaded_at, periods=periods)
+        work = stage_upsert(warehouse, GalaxyTable.of_fact(fact), rows, self._loaded_at, scope)
         return work.marking(marks)
 
 
@@ -152,8 +162,7 @@ def _with_prerequisites(steps: Sequence[Step], tables: Collection[str]) -> list[
         raise PlanError(f"No step loads {', '.join(sorted(unknown))}")
     for step in reversed(steps):
         if step.name in wanted:
-            # Date and time keys follow from a rule, so a fact can be built without their tables.
-            wanted.update(set(step.needs) - {CALENDAR.name, CLOCK.name})
+            wanted.update(step.needs)
     return [step for step in steps if step.name in wanted]
 
 

@@ -4,29 +4,43 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.functions.literals import literal
+from gridhouse.functions.hashing import hash_key
+from gridhouse.functions.literals import literal, one_of
 from gridhouse.functions.times import date_key, date_of_key, month_key
 from gridhouse.galaxy import dimensions
 from gridhouse.galaxy.dimensions import PLANT_LABELS, STATE_LABELS, STATES, ListDimension
-from gridhouse.galaxy.facts import Fact
+from gridhouse.galaxy.facts import Fact, SeriesFact
 from gridhouse.galaxy.generated import JUNK_DIMENSION
-from gridhouse.operators.joins import splittable_join
+from gridhouse.operators.joins import rows_with_keys, splittable_join
 from gridhouse.operators.relational import stack
-from gridhouse.operators.scratch import materialize
+from gridhouse.operators.scratch import materialize, materialize_counting
 from gridhouse.sources.assets import LINE, SUBSTATION, AssetKind
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.warehouse import Warehouse
+from gridhouse.vault.mappings import LINE_ENDS
 from gridhouse.vault.readers import LiveVault, Vault
 
 # Loads never delete. A row that they no longer produce is only marked.
 IS_CURRENT = "(superseded_after IS NULL)"
 
 
+def with_asset(stored: DataFrame, kinds: Sequence[AssetKind]) -> DataFrame:
+    """A stored fact's rows about the given kinds, with `day`, `asset_type` and `sk_asset`."""
+    keys = {kind.asset_type: kind.surrogate_key for kind in kinds}
+    which = " ".join(f"WHEN {key} IS NOT NULL THEN '{name}'" for name, key in keys.items())
+    return stored.where(" OR ".join(f"{key} IS NOT NULL" for key in keys.values())).selectExpr(
+        "*",
+        f"{date_of_key('sk_date')} AS day",
+        f"CASE {which} END AS asset_type",
+        f"coalesce({', '.join(keys.values())}) AS sk_asset",
+    )
+
+
 class Galaxy(ABC):
     """What reports read: dimensions, and facts as labelled rows."""
 
@@ -59,6 +73,14 @@ class Galaxy(ABC):
         Ask for `with_states` to be sure of the `STATE_LABELS`; deriving them takes extra work.
         """
 
+    @abstractmethod
+    def fact_about(self, fact: SeriesFact, versions: DataFrame) -> DataFrame:
+        """A fact's labelled rows about some rows of `asset_lookup`. No other row is shuffled."""
+
+    def current_versions(self, kind: AssetKind, codes: Collection[str]) -> DataFrame:
+        """The open versions of a few assets."""
+        return self.versions(kind).where(_has_code(codes)).where("end_date IS NULL")
+
     def parents(self, kind: AssetKind) -> DataFrame:
         """The dimension that an asset dimension copies names from: substations, or states."""
         return self.versions(SUBSTATION) if kind is LINE else self.entries(STATES)
@@ -127,13 +149,28 @@ class StoredGalaxy(Galaxy):
         return self._warehouse.read(kind.dimension).where(IS_CURRENT)
 
     def asset_versions(self, kinds: Sequence[AssetKind]) -> DataFrame:
-        return self._every_version(kinds).where(IS_CURRENT)
+        return self.every_version(kinds).where(IS_CURRENT)
 
     def fact(
         self, fact: Fact, kinds: Sequence[AssetKind] | None = None, *, with_states: bool = False
     ) -> DataFrame:
-        stored = self._warehouse.read(fact.name).where(" AND ".join(self._fact_filters))
-        return self.label(fact, stored, kinds)
+        return self.label(fact, self._current_rows(fact), kinds)
+
+    def fact_about(self, fact: SeriesFact, versions: DataFrame) -> DataFrame:
+        keys, count = materialize_counting(versions.select("asset_type", "sk_asset"), "versions")
+        stored = self._current_rows(fact)
+        chosen = rows_with_keys(with_asset(stored, fact.kinds), keys, count)
+        return self.label(fact, chosen.select(stored.columns))
+
+    def fact_of_asset(self, fact: Fact, kind: AssetKind, code: str) -> DataFrame:
+        """A fact's labelled rows about one asset.
+
+        Its versions' keys reach the scan, which skips the files and row groups of other assets.
+        """
+        versions = self.versions(kind).where(_has_code([code])).select(kind.surrogate_key)
+        keys = ", ".join(f"{key}L" for (key,) in versions.collect()) or "NULL"
+        stored = self._current_rows(fact).where(f"{kind.surrogate_key} IN ({keys})")
+        return self.label(fact, stored, [kind])
 
     def label(
         self, fact: Fact, stored: DataFrame, kinds: Sequence[AssetKind] | None = None
@@ -149,17 +186,13 @@ class StoredGalaxy(Galaxy):
             rows = rows.join(flags, "sk_junk_flags")
         return rows
 
+    def _current_rows(self, fact: Fact) -> DataFrame:
+        return self._warehouse.read(fact.name).where(" AND ".join(self._fact_filters))
+
     def _with_versions(self, stored: DataFrame, kinds: Sequence[AssetKind]) -> DataFrame:
         """Keep the rows about the given kinds, and add their day and their asset's labels."""
-        keys = {kind.asset_type: kind.surrogate_key for kind in kinds}
-        which = " ".join(f"WHEN {key} IS NOT NULL THEN '{name}'" for name, key in keys.items())
-        rows = stored.where(" OR ".join(f"{key} IS NOT NULL" for key in keys.values())).selectExpr(
-            "*",
-            f"{date_of_key('sk_date')} AS day",
-            f"CASE {which} END AS asset_type",
-            f"coalesce({', '.join(keys.values())}) AS sk_asset",
-        )
-        versions, on = dimensions.label_versions(self._every_version(kinds)), ["sk_asset"]
+        rows = with_asset(stored, kinds)
+        versions, on = dimensions.label_versions(self.every_version(kinds)), ["sk_asset"]
         if len(kinds) > 1:
             on.append("asset_type")
         else:
@@ -167,7 +200,8 @@ class StoredGalaxy(Galaxy):
         # Spark drops an outer join to provably unique keys if a report uses none of its columns.
         return splittable_join(rows, versions.dropDuplicates(on), on, "left")
 
-    def _every_version(self, kinds: Sequence[AssetKind]) -> DataFrame:
+    def every_version(self, kinds: Sequence[AssetKind]) -> DataFrame:
+        """As `asset_versions`, but with the superseded ones."""
         return stack(
             self._warehouse.read(kind.dimension).selectExpr(
                 kind.label, f"{kind.surrogate_key} AS sk_asset", f"{kind.code} AS asset_code", "*"
@@ -203,6 +237,29 @@ class LiveGalaxy(Galaxy):
     ) -> DataFrame:
         return self.derive(fact, self._vault, kinds or fact.kinds, with_states=with_states)
 
+    def fact_about(self, fact: SeriesFact, versions: DataFrame) -> DataFrame:
+        versions, count = materialize_counting(versions, "versions")
+        key, series = self._vault.asset_key, self._vault.series(fact.feed, fact.kinds)
+        chosen = rows_with_keys(series, versions.select("asset_type", key), count)
+        return fact.from_series(chosen, versions, key)
+
+    def current_versions(self, kind: AssetKind, codes: Collection[str]) -> DataFrame:
+        if kind is not LINE:
+            return super().current_versions(kind, codes)
+        history = dimensions.asset_history(self._vault, [LINE]).where(_has_code(codes))
+        lines = materialize(history.where("end_date IS NULL"), "lines")
+        ends = lines.select(*(f"{end}_hash_key" for end in LINE_ENDS)).collect()
+        substations = dimensions.asset_history(self._vault, [SUBSTATION], ["substation_name"])
+        at_ends = substations.where(one_of("hash_key", {key for row in ends for key in row}))
+        named = dimensions.with_parent_names(lines, LINE, at_ends)
+        return _without_key(named, LINE.surrogate_key)
+
+
+def _has_code(codes: Collection[str]) -> str:
+    """SQL that picks assets by their hash key, which Spark applies before it builds histories."""
+    keys = ", ".join(hash_key(literal(code)) for code in codes)
+    return f"hash_key IN ({keys or 'NULL'})"
+
 
 def _without_key(rows: DataFrame, surrogate_key: str) -> DataFrame:
     return rows.selectExpr("*", f"bigint(NULL) AS {surrogate_key}")

@@ -1,41 +1,110 @@
-"""Find the periods of a stored fact that a refresh has to build again.
+"""Find the part of a stored fact that a refresh has to build again.
 
-A row of a minute or snapshot fact depends on the satellite rows of its own day and on the asset
-version of that day. A period in which neither has changed since the fact was built would come
-out as it is stored, so it is neither read nor written.
+A row of a minute or snapshot fact depends on the satellite rows of its asset and day, and on the
+asset's version of that day. A row of an event fact depends on the event's latest details, its links
+and the versions of its assets. Where none of these has changed since the fact was built, a row
+would come out as it is stored, so it is neither built, compared nor written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from gridhouse.functions.times import day_of
-from gridhouse.galaxy.facts import SeriesFact
-from gridhouse.galaxy.readers import StoredGalaxy
-from gridhouse.operators.relational import aggregate, stack
-from gridhouse.operators.scratch import temporary_table
+from gridhouse.galaxy.dimensions import STATES, with_origins
+from gridhouse.galaxy.facts import EventFact, Fact, SeriesFact
+from gridhouse.galaxy.readers import StoredGalaxy, with_asset
+from gridhouse.galaxy.tables import Scope
+from gridhouse.operators.joins import rows_with_keys
+from gridhouse.operators.relational import aggregate, observe, stack, with_columns
+from gridhouse.operators.scratch import materialize, materialize_counting
 from gridhouse.operators.temporal import as_of_join
+from gridhouse.storage.upkeep import is_readable
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.readers import ASSET, StoredVault
 
 
-def stale_periods(warehouse: Warehouse, built_from: Warehouse, fact: SeriesFact) -> set[int]:
-    """The periods whose inputs differ from those in the snapshot that the fact was built from."""
-    stale, unchanged = set(), set()
-    for satellite in fact.source:
-        stale |= warehouse.periods(satellite, changed_since=built_from)
-        unchanged |= warehouse.periods(satellite)
-    unchanged -= stale
-    if not unchanged:
-        return stale
-    series = StoredVault(warehouse, unchanged).series(fact.feed, fact.kinds)
-    days = series.selectExpr(*ASSET, f"{day_of(fact.moment)} AS day")
-    with temporary_table(_changed_spans(warehouse, built_from, fact)) as changed:
-        affected = as_of_join(days, changed, ASSET, "day", how="left_semi")
-        return stale.union(warehouse.periods_of(affected, "day"))
+@dataclass(frozen=True)
+class StalePart:
+    """The part of the `vault` to build from, and the `scope` of the stored fact that this gives."""
+
+    vault: StoredVault
+    scope: Scope
+    size: int
+
+
+def can_compare(built_from: Warehouse, fact: Fact) -> bool:
+    """Whether the snapshot that a fact was built from still has the files to compare with."""
+    tables = [STATES.name, *(kind.dimension for kind in with_origins(fact.kinds))]
+    if isinstance(fact, EventFact):
+        tables.append(fact.events.details.satellite.name)
+    return all(is_readable(built_from, table) for table in tables)
+
+
+def stale_part(now: Warehouse, built_from: Warehouse, fact: Fact) -> StalePart:
+    """The asset-days, or the events, whose inputs differ from those in an earlier snapshot."""
+    spans = materialize(_changed_spans(now, built_from, fact), "changed-versions")
+    if isinstance(fact, SeriesFact):
+        return _stale_days(now, built_from, fact, spans)
+    return _stale_events(now, built_from, fact, spans)
+
+
+def _stale_days(now: Warehouse, then: Warehouse, fact: SeriesFact, spans: DataFrame) -> StalePart:
+    day = day_of(fact.moment)
+    written = [
+        now.written_since(table, then).selectExpr("hash_key", kind.label, f"{day} AS day")
+        for kind, table in zip(fact.kinds, fact.source)
+    ]
+    if first := spans.selectExpr(now.period_of("min(start_date)")).first()[0]:
+        periods = {period for table in fact.source for period in now.periods(table)}
+        reached = StoredVault(now, [period for period in periods if period >= first])
+        days = reached.series(fact.feed, fact.kinds).selectExpr(*ASSET, f"{day} AS day")
+        written.append(as_of_join(days, spans, ASSET, "day", how="left_semi"))
+
+    versions = StoredGalaxy(now).every_version(fact.kinds).select(*ASSET, "sk_asset")
+    stale, seen = observe(
+        stack(written).distinct().join(versions, list(ASSET)),
+        size="count(*)",
+        periods=f"collect_set({now.period_of('day')})",
+    )
+    stale, size, periods = materialize(stale, "stale-days"), seen.get["size"], seen.get["periods"]
+
+    def among_stale(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return rows_with_keys(rows, stale.select(*key, "day"), size).drop("day")
+
+    vault = StoredVault(now, periods, lambda rows: among_stale(with_columns(rows, day=day), ASSET))
+    scope = Scope(
+        periods, lambda rows: among_stale(with_asset(rows, fact.kinds), ["asset_type", "sk_asset"])
+    )
+    return StalePart(vault, scope, size)
+
+
+def _stale_events(now: Warehouse, then: Warehouse, fact: EventFact, spans: DataFrame) -> StalePart:
+    details, links = fact.events.details, fact.events.links
+    latest, former = (
+        one.read(details.satellite.name).where("end_date IS NULL").select("hash_key", "hash_diff")
+        for one in (now, then)
+    )
+    assets = spans.selectExpr("hash_key AS asset_hash_key", "asset_type")
+    relinked = [
+        StoredVault(now).all_kinds(links).join(assets, assets.columns, "left_semi"),
+        *(now.written_since(table, then) for table in links.tables),
+    ]
+    changed = stack(relinked).selectExpr(f"{fact.events.name}_hash_key AS hash_key")
+    changed = changed.union(latest.join(former, latest.columns, "left_anti").select("hash_key"))
+    codes = now.read(details.hub.name).join(changed, "hash_key", "left_semi").select(*fact.identity)
+    stale, size = materialize_counting(codes, "stale-events")
+
+    def among_stale(rows: DataFrame) -> DataFrame:
+        return rows_with_keys(rows, stale, size)
+
+    return StalePart(StoredVault(now, narrow=among_stale), Scope(None, among_stale), size)
 
 
-def _changed_spans(now: Warehouse, then: Warehouse, fact: SeriesFact) -> DataFrame:
+def _changed_spans(now: Warehouse, then: Warehouse, fact: Fact) -> DataFrame:
     """Spans from `start_date` to `end_date` in which an asset looks different to a fact now."""
     both = stack(StoredGalaxy(one).placed_versions(fact.kinds, "hash_key") for one in (now, then))
     # A version that has only been closed, or reopened, is the same up to the earlier of its ends.

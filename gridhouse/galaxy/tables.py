@@ -3,13 +3,13 @@
 Besides its own columns every stored row has:
 
 * `first_loaded_at`, the first load that produced it;
-* `last_change`, what the latest load of its period did to it;
+* `last_change`, what the latest load that wrote it did to it;
 * `superseded_after`, null while loads produce the row, and then the last load that did.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,13 +19,14 @@ from gridhouse.functions.literals import literal
 from gridhouse.functions.times import date_of_key
 from gridhouse.galaxy.dimensions import LIST_DIMENSIONS, STATES, ListDimension
 from gridhouse.galaxy.facts import ALL_FACTS, Fact
-from gridhouse.galaxy.generated import JUNK_DIMENSION
+from gridhouse.galaxy.generated import JUNK_DIMENSION, calendar, time_of_day
 from gridhouse.operators import constraints
-from gridhouse.operators.joins import split_by_batch
-from gridhouse.operators.merge import assign_surrogate_keys, count_changes, upsert, with_untouched
+from gridhouse.operators.joins import touched_by_batch
+from gridhouse.operators.merge import absent_rows, assign_surrogate_keys, count_changes, upsert
 from gridhouse.operators.relational import observe, with_columns
 from gridhouse.plans.steps import Prepared
 from gridhouse.sources.assets import ALL_KINDS, AssetKind
+from gridhouse.storage.manifest import Staged
 from gridhouse.storage.warehouse import Warehouse
 
 FACT_DAY = date_of_key("sk_date")
@@ -37,7 +38,8 @@ class GalaxyTable:
     """A stored table, whose rows are identified by `key`.
 
     `preserved` columns are maintained by hand and outlive loads. A stored row is not overwritten
-    by one that is older by the `recency` columns. `fact` is set if the table stores one.
+    by one that is older by the `recency` columns. `fact` is set if the table stores one. The rows
+    of a `timeless` table stay valid when a load no longer produces them.
     """
 
     name: str
@@ -46,6 +48,7 @@ class GalaxyTable:
     preserved: Sequence[str] = ()
     recency: Sequence[str] = ()
     fact: Fact | None = None
+    timeless: bool = False
 
     @classmethod
     def of_list(cls, dimension: ListDimension) -> GalaxyTable:
@@ -63,7 +66,7 @@ class GalaxyTable:
         return cls(fact.name, fact.grain, fact.row_key, recency=fact.recency, fact=fact)
 
 
-CALENDAR = GalaxyTable("dim_date", ["sk_date"], preserved=["holiday_flag"])
+CALENDAR = GalaxyTable("dim_date", ["sk_date"], preserved=["holiday_flag"], timeless=True)
 CLOCK = GalaxyTable("dim_time_of_day", ["sk_time_of_day"])
 
 GALAXY_TABLES = (
@@ -89,22 +92,19 @@ def dimensions_of(fact: Fact) -> dict[str, str]:
     return parents
 
 
-def check_fact(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> None:
-    """Raise `ConstraintError` unless rows have a unique grain, one asset each and valid keys.
-
-    Keys are checked against the dimensions that are stored.
-    """
+def check_fact(warehouse: Warehouse, fact: Fact, rows: DataFrame, size: int | None = None) -> None:
+    """Raise `ConstraintError` unless rows have a unique grain, one asset each and valid keys."""
     parents = dimensions_of(fact)
     optional = [STATES.surrogate_key, *fact.asset_keys]
     conditions = {
         "exactly one asset": constraints.exactly_one_set(fact.asset_keys),
         "required keys": constraints.all_set(key for key in parents if key not in optional),
     }
-    stored = {key: warehouse.read(dim) for key, dim in parents.items() if dim in warehouse.tables}
+    stored = {key: warehouse.read(dim) for key, dim in parents.items()}
     checks = [
         constraints.repeated_keys(rows, fact.grain),
         constraints.failed_conditions(rows, conditions, fact.grain),
-        constraints.missing_parents(rows, stored),
+        constraints.missing_parents(rows, stored, size),
     ]
     constraints.enforce(fact.name, checks)
 
@@ -114,45 +114,72 @@ def loaded_mark(table: str) -> str:
     return f"galaxy.{table}.loaded_at"
 
 
+@dataclass(frozen=True)
+class Scope:
+    """A part of a stored fact: the rows that `pick` chooses in some `periods`, or in all."""
+
+    periods: Collection[int] | None
+    pick: Callable[[DataFrame], DataFrame]
+
+
 def stage_upsert(
     warehouse: Warehouse,
     table: GalaxyTable,
     rows: DataFrame,
     loaded_at: datetime,
-    *,
-    periods: Collection[int] | None = None,
-    batch_size: int | None = None,
+    scope: Scope | None = None,
 ) -> Prepared:
-    """Upsert rows into a table, or into the given `periods` of it, in which they must all lie.
+    """Upsert a complete build of a table, or of a `scope` in it; stored rows that it lacks become
+    superseded.
 
-    Normally the rows are a complete build, so stored ones that they lack become superseded. With a
-    `batch_size` they are just a batch, of at most that many rows, and leave the others alone.
-    What is written to a fact must pass `check_fact`.
+    A whole table is written anew, but of a scope only the rows that change. What is written to a
+    fact must pass `check_fact`.
     """
-    merged = _merge(table, warehouse.stored(table.name, periods), rows, loaded_at, batch_size)
-    if batch_size is None:
-        previous = warehouse.mark(loaded_mark(table.name))
-        merged = _supersede(merged, datetime.fromisoformat(previous) if previous else loaded_at)
-    else:
-        merged = with_columns(merged, last_change="coalesce(last_change, change)")
-    merged, counting = count_changes(merged)
-
-    key_mark = f"galaxy.{table.name}.highest_key"
-    highest = warehouse.mark(key_mark) or 0
-    if table.surrogate_key:
-        merged = assign_surrogate_keys(merged, table.surrogate_key, highest)
-        merged, keys = observe(merged, highest=f"max({table.surrogate_key})")
-
-    dated_by = FACT_DAY if table.fact else None
-    staged = warehouse.stage(table.name, merged.drop("change"), dated_by=dated_by, periods=periods)
-    if table.fact:
-        check_fact(warehouse, table.fact, warehouse.preview(staged))
+    stored = warehouse.stored(table.name, scope.periods if scope else None)
+    if scope and stored is not None:
+        stored = scope.pick(stored)
+    merged = _merge(table, stored, rows, loaded_at, incidental=table.recency)
+    if scope:
+        newly_superseded = "change = 'kept' AND superseded_after IS NULL"
+        merged = merged.where(f"change IN ('inserted', 'updated') OR {newly_superseded}")
+    if not table.timeless:
+        previous = warehouse.mark(loaded_mark(table.name)) or loaded_at.isoformat()
+        since = f"coalesce(superseded_after, {literal(datetime.fromisoformat(previous))})"
+        merged = with_columns(merged, superseded_after=f"if(change = 'kept', {since}, NULL)")
+    return _stage(warehouse, table, merged, loaded_at, only_changes=scope is not None)
+
+
+def stage_fact_batch(
+    warehouse: Warehouse, fact: Fact, rows: DataFrame, loaded_at: datetime
+) -> Prepared:
+    """Upsert some rows in their stored form. No other row is shuffled, written or superseded.
 
-    marks = {loaded_mark(table.name): loaded_at.isoformat()}
-    if table.surrogate_key:
-        marks[key_mark] = max(highest, keys.get["highest"] or 0)
-    counts = counting.get
-    return Prepared([staged], {table.name: counts}, sum(counts.values()) - counts["kept"], marks)
+    The calendar and the clock are extended in the same step if they lack one of the rows' keys.
+    """
+    table, periods = GalaxyTable.of_fact(fact), warehouse.periods_of(rows, FACT_DAY)
+    stored = warehouse.stored(fact.name, periods)
+    touched = touched_by_batch(stored, rows, table.key, periods.total())
+    merged = _merge(table, touched, rows, loaded_at).where("change IN ('inserted', 'updated')")
+    times = _stage_missing_times(warehouse, rows, periods.total(), loaded_at)
+    work = _stage(warehouse.assuming(times), table, merged, loaded_at, only_changes=True)
+    return Prepared.together([Prepared(times), work])
+
+
+def _stage_missing_times(
+    warehouse: Warehouse, rows: DataFrame, size: int, loaded_at: datetime
+) -> list[Staged]:
+    builds = {} if CLOCK.name in warehouse.tables else {CLOCK.name: time_of_day(warehouse.spark)}
+    known = touched_by_batch(warehouse.stored(CALENDAR.name), rows, CALENDAR.key, size)
+    days = absent_rows(known, rows.select("sk_date"), CALENDAR.key, "sk_date")
+    days = days.selectExpr(f"{FACT_DAY} AS day")
+    if known is None or not days.isEmpty():
+        builds[CALENDAR.name] = calendar(days)
+    return [
+        staged
+        for table in (CALENDAR, CLOCK)
+        if table.name in builds
+        for staged in stage_upsert(warehouse, table, builds[table.name], loaded_at).staged
+    ]
 
 
 def _merge(
@@ -160,32 +187,75 @@ def _merge(
     stored: DataFrame | None,
     rows: DataFrame,
     loaded_at: datetime,
-    batch_size: int | None,
+    incidental: Sequence[str] = (),
 ) -> DataFrame:
-    """The stored and the new rows with their bookkeeping; new ones lack their surrogate key."""
+    """The stored and the new rows with their bookkeeping; new ones lack their surrogate key.
+
+    Rows of a fact also have the `stored_date` under which they have been filed so far.
+    """
     own_key = [table.surrogate_key] if table.surrogate_key else []
-    offered = rows.selectExpr(
+    filed = {"stored_date": "sk_date"} if table.fact else {}
+    offered = with_columns(rows, **filed).selectExpr(
         *(f"bigint(NULL) AS {name}" for name in own_key),
         "*",
         f"{literal(loaded_at)} AS first_loaded_at",
         "string(NULL) AS last_change",
         "CAST(NULL AS TIMESTAMP_NTZ) AS superseded_after",
     )
-    touched, untouched = split_by_batch(stored, rows, table.key, batch_size)
     merged = upsert(
-        touched,
+        None if stored is None else with_columns(stored, **filed),
         offered,
         table.key,
-        preserved=[*own_key, *table.preserved, "first_loaded_at"],
-        uncompared=[*table.recency, *BOOKKEEPING],
+        preserved=[*own_key, *table.preserved, *filed, "first_loaded_at"],
+        uncompared=["last_change"],
         recency=table.recency,
+        incidental=incidental,
     )
-    return with_untouched(merged, untouched, "kept")
+    return with_columns(merged, last_change="change")
 
 
-def _supersede(merged: DataFrame, previous_load: datetime) -> DataFrame:
-    """Mark the stored rows that a complete build lacks, and unmark those that it has again."""
-    since = f"coalesce(superseded_after, {literal(previous_load)})"
-    return with_columns(
-        merged, last_change="change", superseded_after=f"if(change = 'kept', {since}, NULL)"
-    )
+def _stage(
+    warehouse: Warehouse,
+    table: GalaxyTable,
+    merged: DataFrame,
+    loaded_at: datetime,
+    *,
+    only_changes: bool,
+) -> Prepared:
+    """Count, number, write and check merged rows."""
+    fact = table.fact
+    layout = {"dated_by": FACT_DAY, "order": fact.order} if fact else {"dated_by": None}
+    if only_changes:
+        merged = _refiled(merged)
+    gathered = warehouse.gather(merged.drop("stored_date"), layout["dated_by"])
+    merged, counting = count_changes(gathered)
+
+    key_mark = f"galaxy.{table.name}.highest_key"
+    highest = warehouse.mark(key_mark) or 0
+    if table.surrogate_key:
+        merged = assign_surrogate_keys(merged, table.surrogate_key, highest)
+        merged, keys = observe(merged, highest=f"max({table.surrogate_key})")
+
+    if only_changes:
+        staged = warehouse.stage_changes(table.name, merged, table.key, gathered=True, **layout)
+    else:
+        staged = warehouse.stage(table.name, merged.drop("change"), gathered=True, **layout)
+    counts = counting.get
+    if fact and staged.added:
+        size = sum(counts.values()) if only_changes else None
+        check_fact(warehouse, fact, warehouse.preview(staged), size)
+
+    marks = {loaded_mark(table.name): loaded_at.isoformat()}
+    if table.surrogate_key:
+        marks[key_mark] = max(highest, keys.get["highest"] or 0)
+    upserted = counts["inserted"] + counts["updated"] + counts["unchanged"]
+    return Prepared([staged], {table.name: counts}, upserted, marks)
+
+
+def _refiled(changes: DataFrame) -> DataFrame:
+    """Turn the update of a fact row whose date has changed into a deletion and an insertion."""
+    moves = """if(sk_date = stored_date, array(struct(sk_date, change)), array(
+        struct(stored_date AS sk_date, 'deleted' AS change), struct(sk_date, 'inserted' AS change)
+    ))"""
+    moved = changes.selectExpr("*", f"explode({moves}) AS move")
+    return with_columns(moved, sk_date="move.sk_date", change="move.change").drop("move")

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gridhouse.functions.literals import one_of
 from gridhouse.galaxy import facts
-from gridhouse.galaxy.facts import Fact
-from gridhouse.galaxy.readers import IS_CURRENT
+from gridhouse.galaxy.facts import ALL_FACTS, Fact
+from gridhouse.galaxy.readers import IS_CURRENT, with_asset
 from gridhouse.galaxy.tables import CALENDAR, FACT_DAY
-from gridhouse.operators.relational import with_columns
+from gridhouse.operators.relational import aggregate, stack, with_columns
+from gridhouse.session import side_by_side
 from gridhouse.storage.migrations import widen_decimal
+from gridhouse.storage.upkeep import FILE_BYTES, compact
 from gridhouse.storage.warehouse import Warehouse
 
 # These percentages were once decimal(6,4), which cannot hold 100.
@@ -56,10 +59,52 @@ def clear_superseded(warehouse: Warehouse, fact: Fact) -> DataFrame:
     changes = [moved]
     if periods := warehouse.periods_of(warehouse.preview(moved), FACT_DAY):
         remaining = warehouse.read(fact.name, periods).where(IS_CURRENT)
-        changes.append(warehouse.stage(fact.name, remaining, dated_by=FACT_DAY, periods=periods))
+        layout = {"dated_by": FACT_DAY, "order": fact.order}
+        changes.append(warehouse.stage(fact.name, remaining, periods=periods, **layout))
     warehouse.publish(changes)
     return warehouse.preview(moved)
 
 
+def compact_facts(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the facts' files and order them by asset and time; report on each fact and month.
+
+    `stretches` counts the unbroken runs of one asset version in the files. The nearer that is to
+    `asset_versions`, the less has to be read to find one asset's rows.
+    """
+    before = warehouse.snapshot()
+    jobs = (partial(compact, warehouse, fact.name, file_bytes) for fact in ALL_FACTS)
+    side_by_side(warehouse.spark, jobs)
+
+    month, version = ["table_name", "year_month"], "struct(asset_type, sk_asset)"
+    earlier, now = (
+        stack(
+            with_asset(one.read_located(fact.name), fact.kinds).selectExpr(
+                f"'{fact.name}' AS table_name",
+                "year_month",
+                "sk_date",
+                f"{version} AS version",
+                "file",
+            )
+            for fact in ALL_FACTS
+        )
+        for one in (before, warehouse)
+    )
+    previous = "lag(version) OVER (PARTITION BY file.path ORDER BY file.row)"
+    figures = aggregate(
+        now.selectExpr("*", f"version IS DISTINCT FROM {previous} AS starts_stretch"),
+        month,
+        row_count="count(*)",
+        days="bigint(bit_count(bit_or(shiftleft(1L, sk_date % 100))))",
+        asset_versions="count(DISTINCT version)",
+        files_after="count_if(file.row = 0)",
+        bytes_after="sum(if(file.row = 0, file.bytes, 0))",
+        stretches="count_if(starts_stretch)",
+    )
+    files_before = aggregate(earlier, month, files_before="count_if(file.row = 0)")
+    return figures.join(files_before, month).select(
+        *figures.columns[:5], "files_before", *figures.columns[5:]
+    )
+
+
 def _superseded_table(fact: Fact) -> str:
     return f"superseded_{fact.name}"

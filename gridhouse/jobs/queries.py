@@ -1,20 +1,23 @@
-"""Runs of whole load plans, by default on a scratch warehouse, reported from its audit table."""
+"""Runs of whole load plans, by default on a scratch warehouse, with a report of what they did."""
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridhouse.functions.literals import literal
 from gridhouse.galaxy import facts
 from gridhouse.galaxy import loader as galaxy_loader
-from gridhouse.galaxy.generated import JUNK_DIMENSION
+from gridhouse.galaxy.changes import fact_changes
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.galaxy.tables import GALAXY_TABLES
 from gridhouse.jobs.refresh import refresh
 from gridhouse.operators.relational import stack
 from gridhouse.plans.audit import AuditTable
-from gridhouse.plans.drills import interrupt
+from gridhouse.plans.drills import cut_off, interrupt
+from gridhouse.quality.audit_trail import reconcile_audit
 from gridhouse.sources.landing import Landing
 from gridhouse.sources.tables import ALL_TABLES
 from gridhouse.storage.inventory import table_figures
@@ -30,22 +33,26 @@ def warehouse_refresh(
 
     Refreshes never delete, so a table's size includes its superseded rows.
     """
-    warehouse = warehouse or Warehouse.in_scratch(spark)
-    for visible in Landing(spark, landing_dir).as_it_grew(ALL_TABLES):
-        refresh(visible, warehouse)
-    changes = AuditTable(warehouse).table_changes(galaxy_loader.STAGE)
-    in_order = "OVER (PARTITION BY table_name ORDER BY extracted_at)"
-    loaded = changes.where("extracted_at IS NOT NULL").selectExpr(
-        "extracted_at", "table_name", f"sum(inserted) {in_order} AS row_count"
-    )
-    # The junk dimension is seeded once and has no step of its own in the audit table.
-    seeded = loaded.where("table_name = 'dim_date'").selectExpr(
-        "extracted_at",
-        f"'{JUNK_DIMENSION}' AS table_name",
-        f"{warehouse.read(JUNK_DIMENSION).count()}L AS row_count",
+    refreshes = _refreshes(spark, landing_dir, warehouse or Warehouse.in_scratch(spark))
+    sizes = stack(
+        table_figures(after, dict.fromkeys(GALAXY_TABLES, ())).selectExpr(
+            f"{literal(extract)} AS extracted_at", "*"
+        )
+        for extract, after in refreshes.items()
     )
-    added = f"row_count - lag(row_count, 1, 0) {in_order} AS rows_added"
-    return stack([loaded, seeded]).distinct().selectExpr("*", added)
+    before = "lag(row_count, 1, 0) OVER (PARTITION BY table_name ORDER BY extracted_at)"
+    loaded = sizes.where(f"extracted_at > {literal(datetime.min)}")
+    return loaded.selectExpr("*", f"row_count - {before} AS rows_added")
+
+
+def incremental_fact_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Refresh the warehouse after each extract, and show what that did to each month of each fact.
+
+    A month is `affected` if rows were added to it, removed or changed, which a correction or a
+    change of master data can do to one long past. Nothing is written to the other months.
+    """
+    warehouse = Warehouse.in_scratch(spark)
+    return fact_changes(warehouse.snapshot(), _refreshes(spark, landing_dir, warehouse))
 
 
 def load_restart_after_failure(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -96,3 +103,30 @@ def audit_latest_run(spark: SparkSession, landing_dir: str) -> DataFrame:
         .join(sizes, "step")
         .select("step", "run_no", "status", "rows_processed", "stored_rows", "execution_seconds")
     )
+
+
+def audit_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Crash a load just after a step is published, recover, and hold the audit against the tables.
+
+    Every published step must have its audit row, so the crash shows only as one more run of the
+    steps up to it, and the rows that the audit counts are those of an unbroken load.
+    """
+    warehouse = Warehouse.in_scratch(spark)
+    *backlog, landing = Landing(spark, landing_dir).as_it_grew(ALL_TABLES)
+    for visible in backlog:
+        load_vault(visible, warehouse)
+    cut_off(warehouse, partial(load_vault, landing), facts.GENERATION.feed.name)
+    load_vault(landing, warehouse)
+    load_galaxy(warehouse)
+    return reconcile_audit(Warehouse(spark, warehouse.root.path))
+
+
+def _refreshes(
+    spark: SparkSession, landing_dir: str, warehouse: Warehouse
+) -> dict[datetime, Warehouse]:
+    """A snapshot after the refresh of each extract; of an empty folder, at the earliest time."""
+    snapshots = {}
+    for visible in Landing(spark, landing_dir).as_it_grew(ALL_TABLES):
+        refresh(visible, warehouse)
+        snapshots[visible.cutoff or datetime.min] = warehouse.snapshot()
+    return snapshots

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from gridhouse.functions.literals import literal
+from gridhouse.operators.joins import touched_by_batch
 from gridhouse.operators.relational import aggregate, stack, struct_of
 
 
@@ -45,10 +46,13 @@ def failed_conditions(
     )
 
 
-def missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def missing_parents(
+    rows: DataFrame, parents: Mapping[str, DataFrame], size: int | None = None
+) -> DataFrame:
     """Non-null values of each named column that its parent's column of that name lacks.
 
-    Each task reduces its rows to their distinct values before anything is shuffled.
+    Each task reduces its rows to their distinct values before anything is shuffled. If the rows are
+    known to be of a small `size`, so is the part of the parents that is shuffled.
     """
 
     def values(frame: DataFrame, columns: Iterable[str], in_parent: bool) -> DataFrame:
@@ -56,8 +60,10 @@ def missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
         return frame.selectExpr(f"inline(array({named}))", f"{in_parent} AS in_parent")
 
     used = values(rows, parents, in_parent=False).where("value IS NOT NULL")
-    known = (values(parent, [column], in_parent=True) for column, parent in parents.items())
-    sightings = aggregate(stack([used, *known]), ["column_name", "value"], known="any(in_parent)")
+    known = stack(values(parent, [column], in_parent=True) for column, parent in parents.items())
+    key = ["column_name", "bigint(value)"]
+    known = touched_by_batch(known, used, key, size and size * len(parents))
+    sightings = aggregate(stack([used, known]), ["column_name", "value"], known="any(in_parent)")
     return findings(sightings.where("NOT known"), "parent exists", ["column_name", "value"])
 
 

@@ -3,7 +3,7 @@
 A delivery carries `start_date`, the day it takes effect, and `hash_diff`. Deliveries apply in the
 order of `extracted_at`, each against the version that is open at that moment:
 
-* with the open version's hash_diff it changes nothing;
+* with the open version's hash_diff, or from no later extract than it, it changes nothing;
 * on a later day it closes the open version and opens another;
 * on the same day it overwrites the open version;
 * on an earlier day it is refused.
@@ -101,7 +101,7 @@ def backdated_deliveries(stored: DataFrame | None, deliveries: DataFrame, key: s
         .selectExpr(
             key, "entry", "array_max(filter(accepted, version -> version < entry)) AS opened"
         )
-        .where("entry.hash_diff != opened.hash_diff")
+        .where("entry.hash_diff != opened.hash_diff AND entry.extracted_at > opened.extracted_at")
         .selectExpr(
             key, *(f"entry.{column}" for column in payload), "opened.start_date AS open_start_date"
         )
@@ -121,6 +121,28 @@ def keys_with_several_open_versions(history: DataFrame, key: Sequence[str]) -> D
     ).where("open_versions > 1")
 
 
+def repaired_versions(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Judge the versions of a history that may overlap, or be open several times.
+
+    Of a key's versions with the same `start_date` the last extracted stays, and ends where the next
+    starts. Returns every version with its `old_end_date`, its new `end_date` and the `action`:
+    'removed', 'closed', 'shortened' or 'kept'. A key has at most one version per extract.
+    """
+    in_order = f"OVER (PARTITION BY {', '.join(key)} ORDER BY start_date, extracted_at)"
+    return (
+        history.withColumnRenamed("end_date", "old_end_date")
+        .selectExpr("*", f"lead(start_date) {in_order} AS next_start")
+        .selectExpr(
+            "* EXCEPT (next_start)",
+            "nullif(next_start, start_date) AS end_date",
+            """CASE WHEN next_start = start_date THEN 'removed'
+                    WHEN old_end_date IS NULL AND next_start IS NOT NULL THEN 'closed'
+                    WHEN next_start < old_end_date THEN 'shortened'
+                    ELSE 'kept' END AS action""",
+        )
+    )
+
+
 def _replay(stored: DataFrame | None, deliveries: DataFrame, key: str) -> DataFrame:
     """Per key: `entries`, its open version and deliveries in order, and the `accepted` ones."""
     still_open = None if stored is None else stored.where("end_date IS NULL")
@@ -136,6 +158,7 @@ def _accepted(hash_diff: str) -> str:
     """SQL for the first of `entries` and each that changes the history, by the named field."""
     return f"""aggregate(entries, slice(entries, 1, 1), (so_far, entry) -> if(
         entry.{hash_diff} != element_at(so_far, -1).{hash_diff}
+            AND entry.extracted_at > element_at(so_far, -1).extracted_at
             AND entry.start_date >= element_at(so_far, -1).start_date,
         array_append(so_far, entry),
         so_far

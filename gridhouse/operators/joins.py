@@ -13,8 +13,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridhouse.operators.relational import aggregate, stack
-from gridhouse.operators.scratch import materialize_counting
+from gridhouse.operators.relational import aggregate, observe, stack
+from gridhouse.operators.scratch import materialize
 
 # The most rows of a few fixed-width key columns that are broadcast: some tens of megabytes.
 BROADCAST_KEYS = 1_000_000
@@ -36,21 +36,28 @@ def splittable_join(
     return left.join(right, [*key, "key_hash"], how).drop("key_hash")
 
 
+def broadcast_if_few(keys: DataFrame, key_count: int) -> DataFrame:
+    """Have at most `key_count` rows of fixed width broadcast, if that is few enough."""
+    return F.broadcast(keys) if key_count <= BROADCAST_KEYS else keys
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """The rows that have one of at most `key_count` fixed-width keys.
 
     Few keys are broadcast, so that the rows are not shuffled at all.
     """
-    if key_count <= BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return splittable_join(rows, keys, keys.columns, "left_semi")
+    return _filter_by_keys(rows, keys, key_count, "left_semi")
 
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """The rows that `rows_with_keys` leaves out."""
+    return _filter_by_keys(rows, keys, key_count, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
     if key_count <= BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
-    return splittable_join(rows, keys, keys.columns, "left_anti")
+        return rows.join(F.broadcast(keys), keys.columns, how).select(rows.columns)
+    return splittable_join(rows, keys, keys.columns, how).select(rows.columns)
 
 
 def is_broadcast(rows: DataFrame) -> bool:
@@ -69,9 +76,21 @@ def split_by_batch(
     """
     if stored is None or batch_size is None or batch_size > BROADCAST_KEYS or is_broadcast(stored):
         return stored, None
+    return _by_batch(stored, batch, key, "left_semi"), _by_batch(stored, batch, key, "left_anti")
+
+
+def touched_by_batch(
+    stored: DataFrame | None, batch: DataFrame, key: Sequence[str], batch_size: int | None
+) -> DataFrame | None:
+    """The first part of `split_by_batch`, for a merge that leaves the rest where it is stored."""
+    if stored is None or batch_size is None or batch_size > BROADCAST_KEYS:
+        return stored
+    return _by_batch(stored, batch, key, "left_semi")
+
+
+def _by_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     hashes = F.broadcast(batch.selectExpr(f"{key_hash(key)} AS batch_hash"))
-    in_batch = F.expr(f"{key_hash(key)} = batch_hash")
-    return stored.join(hashes, in_batch, "left_semi"), stored.join(hashes, in_batch, "left_anti")
+    return stored.join(hashes, F.expr(f"{key_hash(key)} = batch_hash"), how)
 
 
 def reduce_and_join(
@@ -100,12 +119,14 @@ def reduce_and_join(
 
     if is_broadcast(lookup):
         return reduced_first(rows)
-    most = min(HOT_KEY_ROWS, int(HOT_KEY_SHARE * rows.count()))
-    crowded = aggregate(rows, key, size="count(*)").where(f"size > {most}")
-    hot, hot_keys = materialize_counting(crowded.drop("size"), "hot-keys")
-    if not hot_keys:
+    census = aggregate(rows, key, size="count(*)")
+    census, seen = observe(census, total="nvl(sum(size), 0)", largest="nvl(max(size), 0)")
+    census = materialize(census, "census")
+    most = min(HOT_KEY_ROWS, int(HOT_KEY_SHARE * seen.get["total"]))
+    if seen.get["largest"] <= most:
         return joined_first(rows)
+    hot, hot_keys = census.where(f"size > {most}").drop("size"), seen.get["total"] // (most + 1)
     if hot_keys > BROADCAST_KEYS:
         return reduced_first(rows)
-    others = rows.join(F.broadcast(hot), key, "left_anti")
+    others = rows_without_keys(rows, hot, hot_keys)
     return stack([joined_first(others), reduced_first(rows_with_keys(rows, hot, hot_keys))])

@@ -19,7 +19,7 @@ from gridhouse.operators.relational import (
     with_columns,
 )
 
-CHANGES = ("inserted", "closed", "updated", "unchanged", "kept")
+CHANGES = ("inserted", "closed", "updated", "deleted", "unchanged", "kept")
 
 
 def count_changes(merged: DataFrame) -> tuple[DataFrame, Observation]:
@@ -67,6 +67,7 @@ def overwrite_changed(
     compared: Sequence[str],
     *,
     one_step: bool = False,
+    only_advanced: bool = False,
 ) -> DataFrame:
     """Apply deliveries in `order`; one overwrites its key's row only if `compared` differs.
 
@@ -76,7 +77,8 @@ def overwrite_changed(
 
     A key has one distinct row per value of `order`, and copies collapse before the shuffle, so a
     group is never longer than the number of extracts merged at once. With `one_step` the caller
-    states that only a key's newest delivery counts, and no group is gathered at all.
+    states that only a key's newest delivery counts, and no group is gathered at all. With
+    `only_advanced`, keys without a delivery newer than their stored row are left out.
     """
     payload = [column for column in deliveries.columns if column not in (*key, order)]
     entry = struct_of([order, "delivered", *payload])
@@ -88,7 +90,10 @@ def overwrite_changed(
         entries = {"entries": f"sort_array(collect_set({entry}))"}
         survivor = f"aggregate(entries, entries[0], (older, newer) -> {survivor})"
     measures = {"is_new": "bool_and(delivered)", order: f"max({order})", **entries}
+    measures["stored_until"] = f"max(if(delivered, NULL, {order}))"
     grouped = aggregate(flag_delivered(stored, deliveries), key, **measures)
+    if only_advanced:
+        grouped = grouped.where(f"is_new OR {order} > stored_until")
     return grouped.selectExpr(*key, order, "is_new", f"{survivor} AS survivor").selectExpr(
         *key,
         *(f"survivor.{column}" for column in payload),
@@ -107,13 +112,15 @@ def upsert(
     preserved: Sequence[str] = (),
     uncompared: Sequence[str] = (),
     recency: Sequence[str] = (),
+    incidental: Sequence[str] = (),
 ) -> DataFrame:
     """Overwrite stored rows by key, add the others and delete nothing.
 
     Nulls in the key match each other. `preserved` columns keep their stored value on a match.
-    `uncompared` columns are overwritten without making a row count as updated. A stored row
-    that `rows` lacks stays as it is and is marked 'kept'; one that is greater than its match in the
-    `recency` columns stays 'unchanged'. `rows` must be unique by key.
+    `uncompared` columns are overwritten without making a row count as updated; `incidental` ones
+    only along with an update. A stored row that `rows` lacks stays as it is and is marked 'kept';
+    one that is greater than its match in the `recency` columns stays 'unchanged'. `rows` must be
+    unique by key.
     """
     if stored is None:
         return rows.selectExpr("*", "'inserted' AS change")
@@ -129,11 +136,15 @@ def upsert(
         stamps = (struct_of(f"{side}.{name}" for name in recency) for side in ("new", "old"))
         is_late = " < ".join(stamps)
 
+    ignored = (*key, *preserved, *uncompared, *incidental)
+    compared = [name for name in columns if name not in ignored]
+
     def merged(name: str) -> str:
         stays = "true" if name in preserved else f"new.present IS NULL OR {is_late}"
+        if name in incidental:
+            stays += f" OR {equal(compared)}"
         return f"if(old.present AND ({stays}), old.{name}, new.{name}) AS {name}"
 
-    compared = [name for name in columns if name not in (*key, *preserved, *uncompared)]
     return old.join(new, F.expr(equal(key)), "full_outer").selectExpr(
         *map(merged, columns),
         f"""CASE WHEN old.present IS NULL THEN 'inserted'
@@ -143,6 +154,12 @@ def upsert(
     )
 
 
+def differences(stored: DataFrame | None, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What turns the stored rows into the given ones: those 'inserted', 'updated' or 'deleted'."""
+    changed = upsert(stored, rows, key).where("change != 'unchanged'")
+    return with_columns(changed, change="if(change = 'kept', 'deleted', change)")
+
+
 def assign_surrogate_keys(rows: DataFrame, column: str, highest: int) -> DataFrame:
     """Fill the nulls of `column` with unique keys above `highest`, leaving gaps.
 

@@ -72,13 +72,6 @@ def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
             _temporary_root.reset(token)
 
 
-@contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """As `materialize`, for jobs that repeat: the files are removed when the block ends."""
-    with intermediates(rows.sparkSession):
-        yield materialize(rows, "rows")
-
-
 def _write_and_read(rows: DataFrame, root: str | None, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{root or scratch_root(spark)}/{label}-{uuid4().hex}"

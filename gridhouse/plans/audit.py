@@ -10,18 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from gridhouse.operators.relational import latest_per_key
+from gridhouse.storage.audit_log import AUDIT_TABLE
 from gridhouse.storage.warehouse import Warehouse
 
 LONGEST_ERROR_MESSAGE = 4000
 
-_SCHEMA = """
-    run_no int, stage string, step string, step_order int, source string, targets array<string>,
-    extracted_at timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz,
-    execution_seconds decimal(14,3), status string, rows_processed bigint, error_message string,
-    changes array<struct<table_name: string, inserted: bigint, closed: bigint, updated: bigint,
-                         unchanged: bigint, kept: bigint>>
-"""
-
 
 @dataclass(frozen=True)
 class AuditRow:
@@ -40,39 +33,46 @@ class AuditRow:
     changes: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
     error_message: str | None = None
 
+    def record(self) -> dict[str, object]:
+        """The row as it is stored, in values that JSON can hold."""
+        failed = self.error_message is not None
+        times = {key: at.isoformat() for key, at in vars(self).items() if isinstance(at, datetime)}
+        return {
+            **asdict(self),
+            **times,
+            "execution_seconds": round((self.ended_at - self.started_at).total_seconds(), 3),
+            "status": "FAILED" if failed else "SUCCESS",
+            "error_message": self.error_message[:LONGEST_ERROR_MESSAGE] if failed else None,
+            "changes": [{"table_name": name, **counts} for name, counts in self.changes.items()],
+        }
 
-class AuditTable:
-    """An append-only JSON table, one file per row.
 
-    Appending needs no Spark job, so a failure is recorded even when no executor is left.
-    """
+class AuditTable:
+    """The append-only table of all audit rows."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._spark = warehouse.spark
-        self._folder = warehouse.root.child("load_audit")
+        self._warehouse = warehouse
+        self._folder = warehouse.root.child(AUDIT_TABLE)
 
     def last_run_no(self, stage: str) -> int:
         """The number of a stage's latest run; 0 before the first."""
         return max(map(int, self._folder.child(stage).names()), default=0)
 
+    def begin_run(self, stage: str) -> int:
+        """Take the next number for a run of a stage."""
+        run_no = self.last_run_no(stage) + 1
+        self._folder.child(f"{stage}/{run_no:09d}").create("_begun", "")
+        return run_no
+
     def append(self, row: AuditRow) -> None:
-        """Add a row, creating the table if it is missing."""
-        failed = row.error_message is not None
-        record = {
-            **asdict(row),
-            "execution_seconds": round((row.ended_at - row.started_at).total_seconds(), 3),
-            "status": "FAILED" if failed else "SUCCESS",
-            "error_message": row.error_message[:LONGEST_ERROR_MESSAGE] if failed else None,
-            "changes": [{"table_name": name, **counts} for name, counts in row.changes.items()],
-        }
+        """Add the row of a step that publishes nothing."""
         self._folder.child(f"{row.stage}/{row.run_no:09d}").create(
-            f"{row.step_order:06d}.json", json.dumps(record, default=datetime.isoformat)
+            f"{row.step_order:06d}.json", json.dumps({"audit": row.record()})
         )
 
     def read(self) -> DataFrame:
         """All rows."""
-        paths = [self._folder.path] if self._folder.names() else []
-        return self._spark.read.schema(_SCHEMA).json(paths, recursiveFileLookup=True)
+        return self._warehouse.audit_rows()
 
     def latest_runs(self) -> DataFrame:
         """For each step of each stage, the row of its latest run."""

@@ -1,16 +1,19 @@
-"""Run the steps of a load: each is published whole, in order, and leaves an audit row."""
+"""Run the steps of a load: each is published whole and in order, together with its audit row."""
 
 from __future__ import annotations
 
 import logging
 import re
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 from typing import Protocol
+from uuid import uuid4
+
+from pyspark import SparkContext
 
 from gridhouse.operators.merge import CHANGES
 from gridhouse.plans.audit import AuditRow, AuditTable
@@ -111,25 +114,27 @@ def run_steps(
 
     Steps take effect strictly one after another. Only the writing of their unpublished files
     overlaps, where a step needs nothing from the unfinished ones before it, so that small steps
-    do not leave the cluster idle.
+    do not leave the cluster idle. A failure cancels the jobs of the steps after it.
     """
     validate(steps)
     audit = AuditTable(warehouse)
-    run_no = audit.last_run_no(stage) + 1
+    run_no = audit.begin_run(stage)
+    context, tag = warehouse.spark.sparkContext, f"{stage}-{uuid4().hex}"
     remaining = sorted(steps, key=lambda step: step.order)
     work: dict[str, Future[Prepared]] = {}
     times: dict[str, tuple[datetime, datetime]] = {}
 
     def prepare(step: Step) -> Prepared:
         started_at = utc_now()
+        context.addJobTag(tag)
         try:
             return step.prepare(warehouse.snapshot())
         finally:
             times[step.name] = (started_at, utc_now())
 
-    def record(step: Step, **outcome: object) -> None:
+    def audit_row(step: Step, **outcome: object) -> AuditRow:
         described = (run_no, stage, step.name, step.order, step.source, step.tables, extracted_at)
-        audit.append(AuditRow(*described, *times[step.name], **outcome))
+        return AuditRow(*described, *times[step.name], **outcome)
 
     with ThreadPoolExecutor(SIDE_BY_SIDE_JOBS) as pool:
         while remaining:
@@ -140,12 +145,21 @@ def run_steps(
                     work[step.name] = submit(pool, warehouse.spark, partial(prepare, step))
             step = remaining.pop(0)
             try:
-                prepared = work[step.name].result()
-                if prepared.staged or prepared.marks:
-                    warehouse.publish(prepared.staged, prepared.marks)
+                done = work[step.name].result()
+                row = audit_row(step, rows_processed=done.rows_processed, changes=done.changes)
+                if done.staged or done.marks:
+                    warehouse.publish(done.staged, done.marks, row.record())
+                else:
+                    audit.append(row)
             except Exception as error:
-                record(step, error_message=f"{type(error).__name__}: {error}")
-                pool.shutdown(cancel_futures=True)
+                audit.append(audit_row(step, error_message=f"{type(error).__name__}: {error}"))
+                _cancel(context, tag, work.values())
                 raise StepFailed(f"The {stage} load stopped at step {step.name}") from error
-            record(step, rows_processed=prepared.rows_processed, changes=prepared.changes)
-            log.info("%s step %s processed %d rows", stage, step.name, prepared.rows_processed)
+            log.info("%s step %s processed %d rows", stage, step.name, done.rows_processed)
+
+
+def _cancel(context: SparkContext, tag: str, work: Collection[Future]) -> None:
+    """Cancel until all work has ended: a step that is between two jobs would start its next."""
+    running = [future for future in work if not future.cancel()]
+    while wait(running, timeout=0.1).not_done:
+        context.cancelJobsWithTag(tag)

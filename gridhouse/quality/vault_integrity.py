@@ -12,6 +12,9 @@ from gridhouse.vault.mappings import ALL_MAPPINGS
 from gridhouse.vault.model import Mapping
 from gridhouse.vault.targets import Link, RecordSatellite, SeriesSatellite
 
+# SQL for the verdicts that no load can have caused.
+IS_CORRUPTION = "violations > 0 AND rule IN ('unique_key', 'unbroken_history')"
+
 
 def vault_integrity(warehouse: Warehouse, mappings: Sequence[Mapping] = ALL_MAPPINGS) -> DataFrame:
     """Per table with rows and per rule: how many keys were `checked`, and how many break it.

@@ -35,18 +35,15 @@ def plant_generation_ranking(galaxy: Galaxy, places: int = 10) -> DataFrame:
     )
     both_sides = totals.selectExpr("*", "explode(array('highest', 'lowest')) AS side")
     order = "if(side = 'highest', -output, output), plant_code"
-    plants = galaxy.versions(PLANT).where("end_date IS NULL")
-    return (
-        top_k(both_sides, places, order, per=["side"])
-        .join(plants, "plant_code")
-        .selectExpr(
-            "side",
-            "position",
-            "plant_code",
-            "plant_name",
-            "plant_type",
-            f"{megawatt_hours('output')} AS energy_mwh",
-        )
+    ranked = materialize(top_k(both_sides, places, order, per=["side"]), "ranked")
+    plants = galaxy.current_versions(PLANT, {row.plant_code for row in ranked.collect()})
+    return ranked.join(plants, "plant_code").selectExpr(
+        "side",
+        "position",
+        "plant_code",
+        "plant_name",
+        "plant_type",
+        f"{megawatt_hours('output')} AS energy_mwh",
     )
 
 

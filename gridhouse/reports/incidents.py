@@ -100,7 +100,9 @@ def occurrence_telemetry(galaxy: Galaxy) -> DataFrame:
             f"{minute} + bigint(floor(duration_minutes)) AS high",
         )
     )
-    readings = galaxy.fact(MONITORING).selectExpr(
+    incidents = materialize(incidents, "incidents")
+    affected = galaxy.asset_lookup(METERED_KINDS).join(incidents, asset, "left_semi")
+    readings = galaxy.fact_about(MONITORING, affected).selectExpr(
         *asset,
         f"{minute} AS position",
         "1L AS readings",
@@ -108,6 +110,7 @@ def occurrence_telemetry(galaxy: Galaxy) -> DataFrame:
         "frequency_hz AS max_frequency_hz",
         "voltage_kv AS min_voltage_kv",
     )
+    readings = materialize(readings, "readings")
     extremes = {"min_frequency_hz": "min", "max_frequency_hz": "max", "min_voltage_kv": "min"}
     measures = {"readings": "sum", **extremes}
     covered = aggregate_ranges(incidents, readings, asset, measures, levels=_BLOCK_LEVELS)

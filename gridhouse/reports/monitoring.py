@@ -57,8 +57,11 @@ def grid_stability_daily(galaxy: Galaxy) -> DataFrame:
 
 def area_restricted_monitoring(galaxy: Galaxy, areas: Sequence[str]) -> DataFrame:
     """The monitoring rows of the given control areas. Rows without an area are withheld."""
-    rows = galaxy.fact(MONITORING, with_states=True)
-    return rows.where(F.col("control_area").isin(list(areas))).selectExpr(
+    in_areas = F.col("control_area").isin(list(areas))
+    versions = galaxy.asset_lookup(MONITORING.kinds, with_states=True).where(in_areas)
+    # A line has no area yet on the days before its origin's first version.
+    rows = galaxy.fact_about(MONITORING, versions).where(in_areas)
+    return rows.selectExpr(
         *MONITORING.time_keys,
         "asset_type",
         "asset_code",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.galaxy.readers import LiveGalaxy
 from gridhouse.reports import (
+    backlog,
     estimates,
     fleet,
     generation,
@@ -21,6 +22,7 @@ from gridhouse.reports import (
 from gridhouse.sources import tables
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.warehouse import Warehouse
+from gridhouse.vault.readers import LiveVault
 
 
 def plant_energy(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -230,6 +232,15 @@ def state_monthly_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
     return scorecards.state_monthly_scorecard(LiveGalaxy.over(spark, landing_dir))
 
 
+def event_backlog_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many incidents were unresolved, and work orders unfinished or overdue, on each past day.
+
+    The facts show only an event's latest details, so this reads the vault's versions. A reopened
+    ticket counts as new again, but its age runs from its first version.
+    """
+    return backlog.event_backlog_daily(LiveVault(Landing(spark, landing_dir)))
+
+
 def approx_telemetry_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Estimated daily percentiles of frequency, load and line flow over the current readings.
 

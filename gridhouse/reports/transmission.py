@@ -24,20 +24,17 @@ def top_flow_lines(galaxy: Galaxy, places: int = 20) -> DataFrame:
         mean_flow_mw=mean("power_flow_mw"),
         minutes="count(*)",
     )
-    lines = galaxy.versions(LINE).where("end_date IS NULL")
-    return (
-        top_k(flows, places, "peak.flow DESC, line_code")
-        .join(lines, "line_code")
-        .selectExpr(
-            "position",
-            "line_code",
-            "origin_substation_name",
-            "destination_substation_name",
-            "peak.flow AS peak_flow_mw",
-            f"{minute_start('-peak.earliness')} AS peak_minute",
-            "mean_flow_mw",
-            "minutes",
-        )
+    winners = materialize(top_k(flows, places, "peak.flow DESC, line_code"), "winners")
+    lines = galaxy.current_versions(LINE, [row.line_code for row in winners.collect()])
+    return winners.join(lines, "line_code").selectExpr(
+        "position",
+        "line_code",
+        "origin_substation_name",
+        "destination_substation_name",
+        "peak.flow AS peak_flow_mw",
+        f"{minute_start('-peak.earliness')} AS peak_minute",
+        "mean_flow_mw",
+        "minutes",
     )
 
 

@@ -7,25 +7,30 @@ a full copy and later ones hold new and changed records; `extracted_at` tells th
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.files import Folder
 from gridhouse.functions.literals import literal, one_of
 from gridhouse.operators.relational import aggregate, latest_per_key, stack
-from gridhouse.session import side_by_side
 from gridhouse.sources.assets import AssetKind
 from gridhouse.sources.declarations import Entity, SourceTable
+from gridhouse.sources.landed_files import (
+    LandedFile,
+    extracts_in,
+    list_files,
+    read_files,
+    verify_files,
+)
 
-_MARKER_FORMAT = "%Y%m%dT%H%M%S%f"
-
+# Some of the landed rows: for the stamp of a file, certain extracts in it, or None for all of it.
+Portion = Mapping[str, frozenset[datetime] | None]
 
-class SchemaError(ValueError):
-    """A landed table lacks a declared column, or holds it with another type."""
+_MARKER_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
 def utc_now() -> datetime:
@@ -47,8 +52,10 @@ class Landing:
         self._opened_at = utc_now()
         self._finished = set(self.folder.child("_extracts/finished").names())
         self._rows: dict[SourceTable, DataFrame] = {}
-        self._extracts: dict[frozenset[SourceTable], list[datetime]] = {}
-        self._verified: set[SourceTable] = set()
+        self._portion: Portion | None = None
+        self._files: dict[SourceTable, list[LandedFile]] = {}
+        self._contents: dict[LandedFile, set[datetime]] = {}
+        self._verified: set[LandedFile] = set()
 
     def path(self, table: SourceTable) -> str:
         """Where a table's files lie."""
@@ -68,6 +75,12 @@ class Landing:
         earlier.cutoff = min(extracted_at, self.cutoff or datetime.max)
         return earlier
 
+    def showing(self, portion: Portion) -> Landing:
+        """The folder as if nothing else had landed in it."""
+        part = copy.copy(self)
+        part._portion, part._rows = portion, {}
+        return part
+
     def as_it_grew(self, tables: Iterable[SourceTable]) -> list[Landing]:
         """The folder after each extract of the tables, oldest first; itself if there is none."""
         return [self.until(extract) for extract in self.extracts(tables)] or [self]
@@ -100,31 +113,49 @@ class Landing:
         sightings = stack(self._sightings(kind.records, kind.label) for kind in kinds)
         return aggregate(sightings, ["asset_type", "id", "code"], since="min(extracted_at)")
 
+    def files(self, tables: Iterable[SourceTable]) -> list[LandedFile]:
+        """The files of some tables."""
+        tables = list(dict.fromkeys(tables))
+        if unlisted := {table: self.path(table) for table in tables if table not in self._files}:
+            found = list_files(self.spark, unlisted)
+            for table in unlisted:
+                self._files.setdefault(table, [file for file in found if file.table is table])
+        return [file for table in tables for file in self._files[table]]
+
+    def contents(self, files: Collection[LandedFile]) -> dict[LandedFile, frozenset[datetime]]:
+        """The visible extracts in each file. A file is scanned for them only once."""
+        self._contents.update(extracts_in(self.spark, set(files).difference(self._contents)))
+        hidden, last = set(self._unfinished_extracts()), self.cutoff or datetime.max
+        return {
+            file: frozenset(time for time in self._contents[file] - hidden if time <= last)
+            for file in files
+        }
+
+    def visible_part(self, files: Collection[LandedFile]) -> Portion:
+        """All that can be seen of some files."""
+        return {
+            file.stamp: None if visible == self._contents[file] else visible
+            for file, visible in self.contents(files).items()
+        }
+
     def extracts(
-        self, tables: Iterable[SourceTable], after: datetime | None = None
+        self, tables: Iterable[SourceTable], after: datetime = datetime.min
     ) -> list[datetime]:
         """The times of the extracts that hold rows of any of the tables, oldest first.
 
-        With `after` only later ones are looked for, which lets the scan skip older files.
         Snapshots belong to no extract.
         """
-        tables = frozenset(table for table in tables if not table.snapshot)
-        times = self._extracts.get(tables) if tables else []
-        if times is None:
-            stamps = stack(self._all_rows(table).selectExpr("extracted_at") for table in tables)
-            if after:
-                stamps = stamps.where(f"extracted_at > {literal(after)}")
-            as_text = stamps.distinct().selectExpr("string(extracted_at)").collect()
-            times = sorted(datetime.fromisoformat(text) for (text,) in as_text)
-            if not after:
-                self._extracts[tables] = times
-        first, last = after or datetime.min, self.cutoff or datetime.max
-        return [time for time in times if first < time <= last]
-
-    def verify(self, tables: Iterable[SourceTable]) -> None:
-        """Fail unless the files hold every declared column with its declared type."""
-        unverified = [table for table in tables if table not in self._verified]
-        side_by_side(self.spark, (partial(self._verify, table) for table in unverified))
+        contents = self.contents(self.files(table for table in tables if not table.snapshot))
+        return sorted(time for time in set().union(*contents.values()) if time > after)
+
+    def verify(self, tables: Iterable[SourceTable], checked: Collection[str] = ()) -> None:
+        """Raise `SchemaError` unless every file has every declared column with its declared type.
+
+        Files with one of the `checked` stamps are not opened again.
+        """
+        files = {file for file in self.files(tables) if file.stamp not in checked}
+        verify_files(self.spark, files - self._verified)
+        self._verified.update(files)
 
     @contextmanager
     def receiving(self, extracted_at: datetime) -> Iterator[None]:
@@ -141,7 +172,7 @@ class Landing:
 
     def _all_rows(self, table: SourceTable) -> DataFrame:
         if table not in self._rows:
-            rows = self.spark.read.schema(table.landed_schema).parquet(self.path(table))
+            rows = self._scan(table)
             if table.snapshot:
                 rows = rows.selectExpr("*", f"{literal(self._opened_at)} AS extracted_at")
             elif unfinished := self._unfinished_extracts():
@@ -149,18 +180,22 @@ class Landing:
             self._rows.setdefault(table, rows)
         return self._rows[table]
 
+    def _scan(self, table: SourceTable) -> DataFrame:
+        if self._portion is None:
+            return self.spark.read.schema(table.landed_schema).parquet(self.path(table))
+        alike = defaultdict(list)
+        for file in self.files([table]):
+            if (extracts := self._portion.get(file.stamp, ())) or extracts is None:
+                alike[extracts].append(file)
+        if not alike:
+            return self.spark.read.schema(table.landed_schema).parquet()
+        parts = []
+        for extracts, files in alike.items():
+            rows = read_files(self.spark, files)
+            parts.append(rows.where(one_of("extracted_at", sorted(extracts))) if extracts else rows)
+        return stack(parts)
+
     def _sightings(self, entity: Entity, *labels: str) -> DataFrame:
         identity = [f"{entity.id_column} AS id", f"{entity.code_column} AS code"]
         rows = self.read(entity.table).where(entity.where)
         return rows.selectExpr(*labels, *identity, "extracted_at")
-
-    def _verify(self, table: SourceTable) -> None:
-        found = dict(self.spark.read.parquet(self.path(table), mergeSchema=True).dtypes)
-        problems = [
-            f"{column} is {found.get(column, 'missing')}, expected {expected}"
-            for column, expected in table.landed_types.items()
-            if found.get(column) != expected
-        ]
-        if problems:
-            raise SchemaError(f"{table.name}: {'; '.join(problems)}")
-        self._verified.add(table)

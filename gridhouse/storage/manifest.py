@@ -15,11 +15,18 @@ class StorageError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableEntry:
-    """A table's column types and folders, and the date expression by which it is split."""
+    """A table's column types and folders, the date by which it is split, and its `order` in files.
+
+    Rows are retired by `key`, and at most `retired_rows` are. `compacted` folders need no upkeep.
+    """
 
     columns: dict[str, str]
     folders: list[str]
     dated_by: str | None = None
+    order: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    retired_rows: int = 0
+    compacted: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -38,12 +45,16 @@ class Staged:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a warehouse. `marks` hold how far its loads have come."""
+    """One version of a warehouse.
+
+    `marks` hold how far its loads have come, and `audit` the audit row of the step that made it.
+    """
 
     version: int = 0
     daily: bool = False
     tables: Mapping[str, TableEntry] = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
+    audit: Mapping[str, object] | None = None
 
     @staticmethod
     def file_name(version: int) -> str:

@@ -2,42 +2,65 @@
 
 from __future__ import annotations
 
-from gridhouse.storage.warehouse import PERIOD_COLUMNS, Warehouse
+from dataclasses import replace
 
-MOST_FOLDERS = 8
+from gridhouse.operators.relational import stack
+from gridhouse.storage.warehouse import PERIOD_COLUMNS, Warehouse, batch_of
 
+FILE_BYTES = 128 << 20
 
-def compact(warehouse: Warehouse, table: str, most_folders: int = MOST_FOLDERS) -> bool:
-    """Rewrite a table, or those periods of it, that appends have spread over many folders.
 
-    The rows are rebalanced into files of even size; Spark splits a large period over many tasks.
-    Returns whether anything was rewritten.
+def compact(
+    warehouse: Warehouse, table: str, file_bytes: int = FILE_BYTES, most_folders: int = 0
+) -> bool:
+    """Rewrite a table's scattered periods as sorted files of about `file_bytes`, all in one step.
+
+    That drops retired rows, and gives each file its own range of the table's order, so that a
+    filter on it opens few of them. A period is left alone if it is compact already, is one file
+    that is not too large, or has at most `most_folders`. Returns whether anything was rewritten.
     """
-    entry = warehouse.entry(table)
-    periods = None
-    if entry.dated_by:
-        periods = {
-            period
-            for period in warehouse.periods(table)
-            if len(warehouse.folders(table, [period])) > most_folders
-        }
-    if len(warehouse.folders(table, periods)) <= most_folders:
+    entry, home = warehouse.entry(table), warehouse.root.child(table)
+    files_due = {}
+    for period in warehouse.periods(table) if entry.dated_by else [None]:
+        folders = warehouse.folders(table, period and [period])
+        if len(folders) > most_folders and not set(folders) <= set(entry.compacted):
+            sizes = [size for folder in folders for size in home.child(folder).file_sizes()]
+            if len(sizes) > 1 or sum(sizes) > 2 * file_bytes:
+                files_due[period] = max(1, round(sum(sizes) / file_bytes))
+    if not files_due:
         return False
-    splits = [name for name in PERIOD_COLUMNS if name in entry.columns]
-    rows = warehouse.read(table, periods).hint("rebalance", *splits)
-    warehouse.publish([warehouse.stage(table, rows, dated_by=entry.dated_by, periods=periods)])
+
+    parts = []
+    if small := [period for period, files in files_due.items() if period and files == 1]:
+        splits = [name for name in PERIOD_COLUMNS if name in entry.columns]
+        parts.append(warehouse.read(table, small).repartition(len(small), *splits))
+    for period in files_due.keys() - small:
+        rows, files = warehouse.read(table, period and [period]), files_due[period]
+        by_range = entry.order if files > 1 else []
+        deal = rows.repartitionByRange if by_range else rows.repartition
+        parts.append(deal(files, *by_range))
+    staged = warehouse.stage(
+        table,
+        stack(parts),
+        dated_by=entry.dated_by,
+        order=entry.order,
+        periods=files_due if entry.dated_by else None,
+        gathered=True,
+    )
+    after = replace(staged.after, compacted=[*staged.after.compacted, *staged.added])
+    warehouse.publish([replace(staged, after=after)])
     return True
 
 
 def unused_folders(warehouse: Warehouse, oldest_version: int) -> list[str]:
     """The paths of the batches that no version from `oldest_version` on has any part of.
 
-    They are what loads have replaced and what failed loads left behind. The library never deletes
-    them; an operator may, while no job is writing.
+    They are what loads have replaced and what failed loads left behind. A run frees only its own,
+    with `Warehouse.free_replaced`; an operator may delete the others while no job is writing.
     """
     versions = map(warehouse.snapshot, range(max(oldest_version, 1), warehouse.version))
     used = {
-        (table, folder.partition("/")[0])
+        (table, batch_of(folder))
         for version in (*versions, warehouse)
         for table in version.tables
         for folder in version.folders(table)
@@ -48,3 +71,9 @@ def unused_folders(warehouse: Warehouse, oldest_version: int) -> list[str]:
         for batch in warehouse.root.child(table).names()
         if (table, batch) not in used
     ]
+
+
+def is_readable(warehouse: Warehouse, table: str) -> bool:
+    """Whether a snapshot has a table, and none of its folders has been freed."""
+    home = warehouse.root.child(table)
+    return table in warehouse.tables and all(map(home.has, warehouse.folders(table)))

@@ -1,36 +1,44 @@
 """Parquet tables that are written first and published afterwards.
 
 Spark writes every change into a new folder, `<root>/<table>/batch=<id>`. A numbered manifest in
-`<root>/_manifests` lists the folders that make up each table. Publishing is the creation of the
+`<root>/manifests` lists the folders that make up each table. Publishing is the creation of the
 next manifest, so several tables change together or not at all, and a reader keeps seeing the
 tables it started with. Nothing is overwritten or deleted.
 
-Dated tables are split into *periods*, the unit in which they are rewritten: months (yyyyMM), or
-in a warehouse that was created with `daily`, days (yyyyMMdd) within the months.
+Dated tables are split into *periods*: months (yyyyMM), or in a warehouse that was created with
+`daily`, days (yyyyMMdd) within the months. A load either writes whole periods anew, or only its
+changes. A batch of changes holds the new rows under `kind=rows`, and under `kind=retired` those
+whose earlier form they replace or delete. Reading is then an anti join, until the next compaction.
 """
 
 from __future__ import annotations
 
 import copy
+import secrets
 import threading
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridhouse.files import Folder
 from gridhouse.functions.times import date_key, day_of, month_key
-from gridhouse.operators.relational import aggregate, with_columns
+from gridhouse.operators.joins import broadcast_if_few
+from gridhouse.operators.relational import aggregate, observe, with_columns
 from gridhouse.operators.scratch import scratch_path
 from gridhouse.session import side_by_side
+from gridhouse.storage.audit_log import AUDIT_TABLE, read_audit
 from gridhouse.storage.manifest import Manifest, Marks, Staged, StorageError, TableEntry
 
 PERIOD_COLUMNS = ("year_month", "year_month_day")
 
 _PUBLISHING = threading.RLock()
+_ROWS, _RETIRED = "kind=rows", "kind=retired"
+# A batch's id is its version times this, plus a random number, so later batches have greater ids.
+_BATCHES_PER_VERSION = 10**9
 
 
 class Warehouse:
@@ -43,8 +51,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, *, daily: bool = False) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        self._manifests = self.root.child("_manifests")
+        self._manifests = self.root.child("manifests")
         self._manifest = Manifest(daily=daily)
+        self._written: list[tuple[str, str]] = []
         if names := self._manifests.names():
             self._manifest = Manifest.from_json(self._manifests.read(names[-1]))
 
@@ -96,68 +105,129 @@ class Warehouse:
         earlier = changed_since.folders(table) if changed_since else ()
         return set(map(_period_of, set(self.folders(table)).symmetric_difference(earlier)))
 
+    def period_of(self, moment: str) -> str:
+        """SQL for the period that a date or timestamp falls into."""
+        *_, period = self._splits(moment).values()
+        return period
+
     def periods_of(self, rows: DataFrame, moment: str) -> Counter[int]:
         """How many rows fall into each period. The calendar bounds what is collected."""
-        *_, period = self._splits(moment).values()
-        return Counter(dict(aggregate(rows, [period], size="count(*)").collect()))
+        return Counter(dict(aggregate(rows, [self.period_of(moment)], size="count(*)").collect()))
 
     def read(self, table: str, periods: Collection[int] | None = None) -> DataFrame:
         """A published table, or some periods of it. Filters on `year_month` prune folders too."""
-        return self._scan(table, self.entry(table).columns, self.folders(table, periods))
+        return self._current_rows(table, self.entry(table), self.folders(table, periods))
 
     def stored(self, table: str, periods: Collection[int] | None = None) -> DataFrame | None:
         """As `read`, but None where nothing has been stored yet, which spares a merge its join."""
         return self.read(table, periods) if self.folders(table, periods) else None
 
+    def written_since(self, table: str, earlier: Warehouse) -> DataFrame:
+        """The rows of a table that were written after an earlier snapshot, changed or not."""
+        added = set(self.folders(table)).difference(earlier.folders(table))
+        return self._current_rows(table, self.entry(table), sorted(added))
+
+    def read_located(self, table: str) -> DataFrame:
+        """Every row in a table's files, retired or not, with its `file`: `path`, `bytes`, `row`."""
+        rows = self._scan(table, self.entry(table), self.folders(table), _ROWS)
+        place = "struct(_metadata.file_path, _metadata.file_size, _metadata.row_index)"
+        kind = "struct<path: string, bytes: bigint, row: bigint>"
+        located = f"CAST({place if rows.inputFiles() else 'NULL'} AS {kind}) AS file"
+        return rows.selectExpr("* EXCEPT (batch)", located)
+
     def preview(self, staged: Staged) -> DataFrame:
         """The rows that a staged change has written."""
-        return self._scan(staged.table, staged.after.columns, staged.added)
+        return self._scan(staged.table, staged.after, staged.added, _ROWS).drop("batch")
+
+    def assuming(self, changes: Sequence[Staged]) -> Warehouse:
+        """A snapshot that shows staged changes as if they had been published."""
+        pinned = self.snapshot()
+        pinned._manifest = replace(self._manifest.followed_by(changes, {}), version=self.version)
+        return pinned
+
+    def audit_rows(self) -> DataFrame:
+        """The audit table: one row for every run of a step so far."""
+        return read_audit(self.spark, [self._manifests, self.root.child(AUDIT_TABLE)])
 
     def create_views(self) -> None:
-        """Make every table available to `spark.sql` under its own name, as of this version."""
+        """Make the audit, and every table as of this version, available to `spark.sql` by name."""
+        self.audit_rows().createOrReplaceTempView(AUDIT_TABLE)
         for table in self.tables:
             self.read(table).createOrReplaceTempView(table)
 
+    def gather(self, rows: DataFrame, dated_by: str | None) -> DataFrame:
+        """Bring each period's rows together, so that its files follow its size, not the tasks.
+
+        Spark splits a large period over many tasks. `stage` does this unless it is told that the
+        rows are `gathered`; whatever counts or numbers rows belongs between the two.
+        """
+        if not dated_by:
+            return rows
+        splits = self._splits(dated_by)
+        return with_columns(rows, **splits).hint("rebalance", *splits)
+
     def stage(
         self,
         table: str,
         rows: DataFrame,
         *,
         dated_by: str | None = None,
+        order: Sequence[str] = (),
         periods: Collection[int] | None = None,
         append: bool = False,
+        gathered: bool = False,
     ) -> Staged:
         """Write rows that are to replace the table or some `periods` of it, or to be appended.
 
-        `dated_by` is the date or timestamp expression by which the table is split.
+        `dated_by` is the date or timestamp expression by which the table is split. Files are
+        sorted by the columns in `order`, which lets a filter on those skip most of them.
         """
-        before = self._manifest.tables.get(table)
         replaced = () if append else self.folders(table, periods)
-        kept = set(self.folders(table)).difference(replaced)
-        splits = self._splits(dated_by) if dated_by else {}
-        rows = with_columns(rows, **splits)
-        columns = dict(rows.dtypes)
-        if kept and columns != before.columns:
-            changed = dict(columns.items() ^ before.columns.items())
-            raise StorageError(f"Upgrade {table} first; it differs in {', '.join(sorted(changed))}")
+        rows = rows if gathered else self.gather(rows, dated_by)
+        return self._write(table, rows.selectExpr("*", "'rows' AS kind"), dated_by, order, replaced)
 
-        home, added = self.root.child(table), [f"batch=b{uuid4().hex}"]
-        rows.write.partitionBy(*splits).parquet(home.child(added[0]).path)
-        for _ in splits:
-            added = [f"{parent}/{name}" for parent in added for name in home.child(parent).names()]
-        return Staged(table, before, TableEntry(columns, sorted(kept.union(added)), dated_by))
+    def stage_changes(
+        self,
+        table: str,
+        changes: DataFrame,
+        key: Sequence[str],
+        *,
+        dated_by: str | None = None,
+        order: Sequence[str] = (),
+        gathered: bool = False,
+    ) -> Staged:
+        """Write only what changes; no stored file is read or replaced.
+
+        By its column `change` a row is 'inserted' under a new key, or is 'deleted', or else
+        replaces the row with its key in its period. A table is always changed by the same key.
+        """
+        changes = changes if gathered else self.gather(changes, dated_by)
+        changes, seen = observe(changes, retired="count_if(change != 'inserted')")
+        kinds = """CASE change
+            WHEN 'inserted' THEN array('rows')
+            WHEN 'deleted' THEN array('retired')
+            ELSE array('rows', 'retired') END"""
+        rows = changes.selectExpr("* EXCEPT (change)", f"explode({kinds}) AS kind")
+        staged = self._write(table, rows, dated_by, order, replaced=())
+        retired_rows = staged.after.retired_rows + seen.get["retired"]
+        return replace(staged, after=replace(staged.after, key=[*key], retired_rows=retired_rows))
 
     def stage_columns(self, table: str, **types: str) -> Staged:
         """Stage new or changed column types. The stored files stay and are read under them."""
         entry = self.entry(table)
         return Staged(table, entry, replace(entry, columns={**entry.columns, **types}))
 
-    def publish(self, changes: Sequence[Staged], marks: Marks | None = None) -> None:
-        """Make staged changes and marks visible, all in one step."""
+    def publish(
+        self,
+        changes: Sequence[Staged],
+        marks: Marks | None = None,
+        audit: Mapping[str, object] | None = None,
+    ) -> None:
+        """Make staged changes, marks and an audit row visible, all in one step."""
         with _PUBLISHING:
             while True:
                 self.catch_up()
-                manifest = self._manifest.followed_by(changes, marks or {})
+                manifest = replace(self._manifest.followed_by(changes, marks or {}), audit=audit)
                 name = Manifest.file_name(manifest.version)
                 try:
                     self._manifests.create(name, manifest.to_json())
@@ -177,22 +247,90 @@ class Warehouse:
         self.publish(side_by_side(self.spark, writes))
         return {table: self.read(table) for table in tables}
 
+    def free_replaced(self) -> int:
+        """Remove the batches that this handle wrote and that are not in use, and count them.
+
+        Call it while the handle is not writing; earlier versions may then no longer be readable.
+        Batches of other runs are never removed, only listed by `upkeep.unused_folders`.
+        """
+        self.catch_up()
+        used = {(table, batch_of(one)) for table in self.tables for one in self.folders(table)}
+        unused = set(self._written) - used
+        for table, batch in unused:
+            self.root.child(table).remove(batch)
+            self._written.remove((table, batch))
+        return len(unused)
+
     def _splits(self, dated_by: str) -> dict[str, str]:
         keys = [month_key, date_key] if self._manifest.daily else [month_key]
         return {column: key(day_of(dated_by)) for column, key in zip(PERIOD_COLUMNS, keys)}
 
-    def _scan(self, table: str, columns: Mapping[str, str], folders: Collection[str]) -> DataFrame:
-        if not folders:
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        dated_by: str | None,
+        order: Sequence[str],
+        replaced: Collection[str],
+    ) -> Staged:
+        """Write a batch of gathered rows, each with its `kind`, in the place of some folders."""
+        before = self._manifest.tables.get(table)
+        kept = set(self.folders(table)).difference(replaced)
+        columns = {name: type_ for name, type_ in rows.dtypes if name != "kind"}
+        if kept and columns != before.columns:
+            changed = dict(columns.items() ^ before.columns.items())
+            raise StorageError(f"Upgrade {table} first; it differs in {', '.join(sorted(changed))}")
+
+        batch = self.version * _BATCHES_PER_VERSION + secrets.randbelow(_BATCHES_PER_VERSION)
+        home, added = self.root.child(table), [f"batch={batch}"]
+        levels = ["kind", *(self._splits(dated_by) if dated_by else ())]
+        rows = rows.sortWithinPartitions(*levels, *order)
+        rows.write.partitionBy(*levels).parquet(home.child(added[0]).path)
+        self._written.append((table, added[0]))
+        for _ in levels:
+            added = [f"{parent}/{name}" for parent in added for name in home.child(parent).names()]
+
+        after = TableEntry(columns, sorted(kept.union(added)), dated_by, [*order])
+        if kept:
+            compacted = sorted(kept.intersection(before.compacted))
+            after = replace(after, columns=before.columns, compacted=compacted)
+        if any(_RETIRED in folder for folder in kept):
+            after = replace(after, key=before.key, retired_rows=before.retired_rows)
+        return Staged(table, before, after)
+
+    def _current_rows(self, table: str, entry: TableEntry, folders: Collection[str]) -> DataFrame:
+        rows = self._scan(table, entry, folders, _ROWS)
+        if any(_RETIRED in folder for folder in folders):
+            key = [*entry.key, *(name for name in PERIOD_COLUMNS if name in entry.columns)]
+            retired = self._scan(table, entry, folders, _RETIRED).selectExpr(
+                *(f"{name} AS retired_{name}" for name in (*key, "batch"))
+            )
+            same_key = " AND ".join(f"{name} <=> retired_{name}" for name in key)
+            is_retired = F.expr(f"{same_key} AND batch < retired_batch")
+            rows = rows.join(broadcast_if_few(retired, entry.retired_rows), is_retired, "left_anti")
+        return rows.drop("batch")
+
+    def _scan(
+        self, table: str, entry: TableEntry, folders: Collection[str], kind: str
+    ) -> DataFrame:
+        columns = {**entry.columns, "batch": "bigint"}
+        base = self.root.child(table).path
+        paths = [f"{base}/{folder}" for folder in folders if kind in folder]
+        if not paths:
             nulls = (f"CAST(NULL AS {type_}) AS {name}" for name, type_ in columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        base = self.root.child(table).path
         return (
             self.spark.read.schema(", ".join(f"{name} {type_}" for name, type_ in columns.items()))
             .option("basePath", base)
-            .parquet(*(f"{base}/{folder}" for folder in folders))
-            .drop("batch")
+            .parquet(*paths)
+            .drop("kind")
         )
 
 
+def batch_of(folder: str) -> str:
+    """The batch that one of a table's folders belongs to."""
+    return folder.partition("/")[0]
+
+
 def _period_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])

@@ -1,4 +1,7 @@
-"""Streams into the vault and the galaxy. They share their merges with the batch loads."""
+"""Streams into the vault and the galaxy. They share their merges with the batch loads.
+
+A batch meets only the stored rows that have one of its keys, and writes only what it changes.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +12,12 @@ from pyspark.sql import DataFrame
 from gridhouse.functions.hashing import hash_diff, hash_key
 from gridhouse.galaxy.facts import GENERATION
 from gridhouse.galaxy.readers import StoredGalaxy
-from gridhouse.galaxy.tables import GalaxyTable, stage_upsert
+from gridhouse.galaxy.tables import stage_fact_batch
 from gridhouse.operators.history import backdated_deliveries, merge_versions
-from gridhouse.operators.joins import split_by_batch
-from gridhouse.operators.merge import absent_rows, with_stored
+from gridhouse.operators.joins import touched_by_batch
+from gridhouse.operators.merge import absent_rows, flag_delivered, with_stored
 from gridhouse.operators.relational import stack
-from gridhouse.operators.scratch import temporary_table
+from gridhouse.operators.scratch import materialize
 from gridhouse.plans.steps import Prepared
 from gridhouse.session import side_by_side
 from gridhouse.sources import tables
@@ -22,7 +25,7 @@ from gridhouse.sources.landing import Landing, utc_now
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.streaming.sink import StreamJob
 from gridhouse.vault import mappings
-from gridhouse.vault.batches import stage_batch, stage_target, written_batch
+from gridhouse.vault.batches import stage_batch, stage_target, stage_waiting, written_batch
 from gridhouse.vault.targets import EFFECTIVE_DAY
 
 WORK_ORDER_DETAILS = ("maintenance_type_id", *mappings.WORK_ORDER_DETAILS)
@@ -95,33 +98,29 @@ def occurrence_links(
 
 
 def _stage_generation(warehouse: Warehouse, batch: DataFrame) -> Prepared:
-    table = GalaxyTable.of_fact(GENERATION)
-    periods = warehouse.periods_of(batch, GENERATION.moment)
     versions = StoredGalaxy(warehouse).placed_versions(GENERATION.kinds, "source_id")
-    with temporary_table(versions) as plants:
-        rows = GENERATION.stored_form(GENERATION.from_series(batch, plants, "source_id"))
-        scope = {"periods": periods, "batch_size": periods.total()}
-        return stage_upsert(warehouse, table, rows, utc_now(), **scope)
+    plants = materialize(touched_by_batch(versions, batch, ["source_id"], batch.count()), "plants")
+    rows = GENERATION.stored_form(GENERATION.from_series(batch, plants, "source_id"))
+    return stage_fact_batch(warehouse, GENERATION, materialize(rows, "readings"), utc_now())
 
 
 def _stage_work_orders(warehouse: Warehouse, batch: DataFrame) -> Prepared:
-    """Rewrite the periods in which the batch's changes, or the versions they meet, start."""
-    key, periods = "order_number", None
-    if warehouse.folders(WORK_ORDER_HISTORY):
-        still_open = warehouse.read(WORK_ORDER_HISTORY).where("end_date IS NULL")
-        met = still_open.join(batch, key, "left_semi")
-        periods = warehouse.periods_of(with_stored(met, batch), "start_date")
-    stored = warehouse.stored(WORK_ORDER_HISTORY, periods)
-    history = merge_versions(stored, batch, key).drop("change")
+    """Fold the batch into the open versions of its own orders."""
+    key, size = "order_number", batch.count()
+    met = touched_by_batch(warehouse.stored(WORK_ORDER_HISTORY), batch, [key], size)
+    if met is not None:
+        met = materialize(met.where("end_date IS NULL"), "open-versions")
+    changes = merge_versions(met, batch, key).where("change != 'unchanged'")
     refused = absent_rows(
-        warehouse.stored(REFUSED_WORK_ORDERS),
-        backdated_deliveries(stored, batch, key),
+        touched_by_batch(warehouse.stored(REFUSED_WORK_ORDERS), batch, [key], size),
+        backdated_deliveries(met, batch, key),
         [key, "extracted_at"],
         "start_date",
     )
-    by_start = {"dated_by": "start_date", "periods": periods}
+    version = [key, "start_date"]
+    layout = {"dated_by": "start_date", "order": version}
     writes = [
-        partial(warehouse.stage, WORK_ORDER_HISTORY, history, **by_start),
+        partial(warehouse.stage_changes, WORK_ORDER_HISTORY, changes, version, **layout),
         partial(warehouse.stage, REFUSED_WORK_ORDERS, refused.drop("change"), append=True),
     ]
     return Prepared(side_by_side(warehouse.spark, writes))
@@ -134,7 +133,7 @@ def _stage_links(landing: Landing, warehouse: Warehouse, batch: DataFrame) -> Pr
     known, waited = warehouse.stored(ARRIVED_TICKETS), warehouse.stored(WAITING_LINKS)
     if known is not None:
         named = with_stored(waited, batch.selectExpr("occurrence_id"))
-        known, _ = split_by_batch(known, named, named.columns, named.count())
+        known = touched_by_batch(known, named, named.columns, named.count())
     arrived = batch.where("ticket_number IS NOT NULL").selectExpr(
         "occurrence_id", "ticket_number", "extracted_at AS occurrence_since"
     )
@@ -146,12 +145,11 @@ def _stage_links(landing: Landing, warehouse: Warehouse, batch: DataFrame) -> Pr
     assets, _ = links.lookups
     link_rows = batch.where("asset_id IS NOT NULL").selectExpr(*link_columns)
     candidates = (
-        with_stored(waited, link_rows)
+        flag_delivered(waited, link_rows)
         .join(with_stored(known, warehouse.preview(new_tickets)), "occurrence_id", "left")
         .join(assets.parents(landing.reopened()), assets.on, "left")
     )
-    with written_batch(links, candidates) as found:
-        waiting = found.orphans.selectExpr(*link_columns).distinct()
-        jobs = [partial(stage_target, warehouse, target, found) for target in links.targets]
-        jobs.append(lambda: Prepared([new_tickets, warehouse.stage(WAITING_LINKS, waiting)]))
-        return Prepared.together(side_by_side(warehouse.spark, jobs))
+    found = written_batch(links, candidates)
+    jobs = [partial(stage_target, warehouse, target, found) for target in links.targets]
+    jobs.append(partial(stage_waiting, warehouse, WAITING_LINKS, link_columns, links, found))
+    return Prepared.together([Prepared([new_tickets]), *side_by_side(warehouse.spark, jobs)])

@@ -6,13 +6,15 @@ from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridhouse.functions.numbers import mean
 from gridhouse.functions.times import hour_start, minute_number_of
 from gridhouse.operators.intervals import with_spell
-from gridhouse.operators.merge import with_stored
-from gridhouse.operators.relational import aggregate, latest_per_key, stack
-from gridhouse.operators.scratch import temporary_table
+from gridhouse.operators.joins import broadcast_if_few, touched_by_batch
+from gridhouse.operators.merge import differences, flag_delivered, with_stored
+from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.scratch import materialize
 from gridhouse.plans.steps import Prepared
 from gridhouse.session import side_by_side
 from gridhouse.sources import tables
@@ -36,8 +38,8 @@ def hourly_load(
     """Keep the number, mean and peak of each substation's load readings per clock hour.
 
     A correction can lower a peak or withdraw a reading, which running totals cannot undo. So the
-    latest value of every reading is stored too, and the periods that a batch touches are summed
-    up afresh from those.
+    latest value of every reading is stored too, and the hours that a batch touches are summed up
+    afresh from those, each for its own substation only.
     """
     arrivals = (
         landing.stream(tables.MEASUREMENT, files_per_batch)
@@ -78,48 +80,67 @@ def frequency_excursions(
 
 def _stage_hours(warehouse: Warehouse, batch: DataFrame) -> Prepared:
     moment = "reading_timestamp"
+    reading, hour = ["substation_id", moment], ["substation_id", "hour_start"]
     periods = warehouse.periods_of(batch, moment)
-    deliveries = with_stored(warehouse.stored(LOAD_READINGS, periods), batch)
-    latest = latest_per_key(deliveries, [moment, "substation_id"], ["extracted_at"])
-    readings = warehouse.stage(LOAD_READINGS, latest, dated_by=moment, periods=periods)
-    hours = aggregate(
-        warehouse.preview(readings).where("system_load_mw >= 0"),
+    in_hours = ["substation_id", hour_start(moment)]
+    stored = warehouse.stored(LOAD_READINGS, periods)
+    latest = aggregate(
+        flag_delivered(touched_by_batch(stored, batch, in_hours, periods.total()), batch),
+        reading,
+        system_load_mw="max_by(system_load_mw, extracted_at)",
+        stored_until="max(if(delivered, NULL, extracted_at))",
+        extracted_at="max(extracted_at)",
+    )
+    latest = materialize(latest, "readings")
+    readings = latest.where("extracted_at IS DISTINCT FROM stored_until").selectExpr(
+        "* EXCEPT (stored_until)", "if(stored_until IS NULL, 'inserted', 'updated') AS change"
+    )
+    figures = aggregate(
+        latest.where("system_load_mw >= 0"),
         ["substation_id", f"{hour_start(moment)} AS hour_start"],
         readings="count(*)",
         mean_load_mw=mean("system_load_mw"),
         peak_load_mw="max(system_load_mw)",
     )
-    figures = warehouse.stage(HOURLY_LOAD, hours, dated_by="hour_start", periods=periods)
-    return Prepared([readings, figures])
+    touched = batch.selectExpr(*in_hours).toDF(*hour)
+    former = warehouse.stored(HOURLY_LOAD, periods)
+    former = touched_by_batch(former, touched, hour, periods.total())
+    writes = [
+        partial(warehouse.stage_changes, table, changes, key, dated_by=key[-1], order=key)
+        for table, changes, key in (
+            (LOAD_READINGS, readings, reading),
+            (HOURLY_LOAD, differences(former, figures, hour), hour),
+        )
+    ]
+    return Prepared(side_by_side(warehouse.spark, writes))
 
 
 def _stage_alerts(pause: str, warehouse: Warehouse, batch: DataFrame) -> Prepared:
     """Make each alerting timestamp an episode of one reading, or of none if it was seen before."""
     moment = "first_timestamp"
-    seen = warehouse.stored(FREQUENCY_ALERTS, warehouse.periods_of(batch, moment))
+    alert, periods = [*_POINT, moment], warehouse.periods_of(batch, moment)
+    seen = warehouse.stored(FREQUENCY_ALERTS, periods)
+    seen = touched_by_batch(seen, batch, alert, periods.total())
     sightings = aggregate(
         batch if seen is None else stack([batch, seen]),
-        [*_POINT, moment],
+        alert,
         last_timestamp=moment,
         readings="if(count(frequency_hz) = count(*), 1L, 0L)",
         min_frequency_hz="min(frequency_hz)",
         max_frequency_hz="max(frequency_hz)",
     )
-    with temporary_table(sightings.where("min_frequency_hz IS NOT NULL")) as alerts:
-        unseen = alerts.where("readings = 1").selectExpr(*_POINT, moment)
-        writes = [
-            partial(warehouse.stage, FREQUENCY_ALERTS, unseen, dated_by=moment, append=True),
-            partial(_stage_episodes, pause, warehouse, alerts),
-        ]
-        return Prepared(side_by_side(warehouse.spark, writes))
-
-
-def _stage_episodes(pause: str, warehouse: Warehouse, alerts: DataFrame) -> Staged:
-    """Merge alerts with the stored episodes that end late enough to reach one of them."""
-    nearby = warehouse.periods(FREQUENCY_EPISODES)
-    if nearby:
-        reached = warehouse.periods_of(alerts, f"first_timestamp - {pause}")
-        nearby = {period for period in nearby if reached and period >= min(reached)}
+    alerts = materialize(sightings.where("min_frequency_hz IS NOT NULL"), "alerts")
+    unseen = alerts.where("readings = 1").selectExpr(*alert)
+    layout = {"dated_by": moment, "order": alert}
+    writes = [
+        partial(warehouse.stage, FREQUENCY_ALERTS, unseen, append=True, **layout),
+        partial(_stage_episodes, pause, warehouse, alerts, periods.total()),
+    ]
+    return Prepared(side_by_side(warehouse.spark, writes))
+
+
+def _stage_episodes(pause: str, warehouse: Warehouse, alerts: DataFrame, size: int) -> Staged:
+    """Replace the stored episodes that alerts can reach by what the two make together."""
     united = {
         "first_timestamp": "min(first_timestamp)",
         "last_timestamp": "max(last_timestamp)",
@@ -129,8 +150,30 @@ def _stage_episodes(pause: str, warehouse: Warehouse, alerts: DataFrame) -> Stag
     }
     # A minute's alerts share an episode, so however often a point alerts, it has 60 rows an hour.
     minutes = aggregate(alerts, [*_POINT, minute_number_of("first_timestamp")], **united)
-    stored = warehouse.stored(FREQUENCY_EPISODES, nearby)
+    stored = _episodes_near(pause, warehouse, alerts, size)
     pieces = with_stored(stored, minutes.selectExpr(*_POINT, *united))
     spells = with_spell(pieces, _POINT, "first_timestamp", f"last_timestamp + {pause}")
     episodes = aggregate(spells, [*_POINT, "spell"], **united).drop("spell")
-    return warehouse.stage(FREQUENCY_EPISODES, episodes, dated_by="last_timestamp", periods=nearby)
+    key = [*_POINT, "last_timestamp"]
+    changes = differences(stored, episodes, key)
+    return warehouse.stage_changes(FREQUENCY_EPISODES, changes, key, dated_by=key[-1], order=key)
+
+
+def _episodes_near(
+    pause: str, warehouse: Warehouse, alerts: DataFrame, size: int
+) -> DataFrame | None:
+    """The stored episodes that come within a pause of the span of their own point's alerts."""
+    if not (periods := warehouse.periods(FREQUENCY_EPISODES)):
+        return None
+    reached = warehouse.periods_of(alerts, f"first_timestamp - {pause}")
+    late_enough = [period for period in periods if reached and period >= min(reached)]
+    spans = aggregate(
+        alerts,
+        [f"{name} AS alerting_{name}" for name in _POINT],
+        earliest=f"min(first_timestamp) - {pause}",
+        latest=f"max(last_timestamp) + {pause}",
+    )
+    same_point = " AND ".join(f"{name} = alerting_{name}" for name in _POINT)
+    is_near = F.expr(f"{same_point} AND last_timestamp >= earliest AND first_timestamp <= latest")
+    episodes = warehouse.read(FREQUENCY_EPISODES, late_enough)
+    return materialize(episodes.join(broadcast_if_few(spans, size), is_near, "left_semi"), "near")

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gridhouse.files import Folder
+from gridhouse.operators.scratch import intermediates
 from gridhouse.plans.steps import Prepared
+from gridhouse.storage.upkeep import compact
 from gridhouse.storage.warehouse import Warehouse
 
+# A period is compacted once its changes have spread over more folders than this.
+MOST_FOLDERS = 256
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of `arrivals`, and how to `stage` one batch of them on a warehouse snapshot."""
+    """A stream of `arrivals`, and how to `stage` one batch of them on a warehouse snapshot.
+
+    A job that `frees_replaced` removes the files that it wrote once it has compacted them.
+    """
 
     name: str
     warehouse: Warehouse
     arrivals: DataFrame
     stage: Callable[[Warehouse, DataFrame], Prepared]
+    frees_replaced: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job.
@@ -30,7 +41,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.arrivals.writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", self.warehouse.root.child(f"_streams/{self.name}").path)
+            .option("checkpointLocation", self._checkpoint.path)
             .trigger(**trigger)
             .start()
         )
@@ -40,9 +51,24 @@ class StreamJob:
         self.start().awaitTermination()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Publish a batch together with its id, so that one replayed after a crash is skipped."""
+        """Publish a batch together with its id, so that one replayed after a crash is skipped.
+
+        The id includes that of the streaming query. A job that has lost its checkpoint gets a new
+        one and reads all files again; rows that it has stored before then change nothing.
+        """
         mark = f"stream.{self.name}.batch"
+        this_batch = f"{json.loads(self._checkpoint.read('metadata'))['id']}/{batch_id}"
         self.warehouse.catch_up()
-        if batch_id != self.warehouse.mark(mark):
-            work = self.stage(self.warehouse.snapshot(), batch).marking({mark: batch_id})
-            self.warehouse.publish(work.staged, work.marks)
+        if this_batch == self.warehouse.mark(mark):
+            return
+        with intermediates(self.warehouse.spark):
+            work = self.stage(self.warehouse.snapshot(), batch).marking({mark: this_batch})
+        self.warehouse.publish(work.staged, work.marks)
+        for staged in work.staged:
+            compact(self.warehouse, staged.table, most_folders=MOST_FOLDERS)
+        if self.frees_replaced:
+            self.warehouse.free_replaced()
+
+    @property
+    def _checkpoint(self) -> Folder:
+        return self.warehouse.root.child(f"_streams/{self.name}")

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridhouse.operators.joins import rows_with_keys, split_by_batch
-from gridhouse.operators.merge import count_changes, with_stored, with_untouched
-from gridhouse.operators.relational import aggregate, observe, stack
-from gridhouse.operators.scratch import temporary_table
+from gridhouse.operators.joins import (
+    rows_with_keys,
+    split_by_batch,
+    splittable_join,
+    touched_by_batch,
+)
+from gridhouse.operators.merge import (
+    absent_rows,
+    count_changes,
+    differences,
+    flag_delivered,
+    with_untouched,
+)
+from gridhouse.operators.relational import aggregate, observe, stack, with_columns
+from gridhouse.operators.scratch import materialize, materialize_counting
 from gridhouse.plans.steps import Prepared
 from gridhouse.session import side_by_side
 from gridhouse.sources.landing import Landing
@@ -22,20 +32,24 @@ from gridhouse.vault.targets import InsertOnly, SeriesSatellite, Target
 
 RECORD_SOURCE = "OLTP"
 
+_REFUSAL_KEY = ("business_key", "satellite", "extracted_at")
+
 
 @dataclass(frozen=True)
 class Batch:
     """Source rows: the `resolved` ones, ready for the targets, and `orphans` that lack a parent.
 
-    The rest makes merges cheaper where it is known: the number of rows, the periods that they fall
-    into, and whether they are all from the same extract.
+    A `replay` holds all deliveries of its records, and replaces what is stored of them. The rest
+    makes merges cheaper where it is known: the number of rows, the periods that those of each type
+    of asset fall into, and whether they are all from the same extract.
     """
 
     resolved: DataFrame
     orphans: DataFrame
     size: int | None = None
-    periods: Collection[int] | None = None
+    periods: dict[str, Collection[int]] | None = None
     one_extract: bool = False
+    replay: bool = False
 
 
 def stage_batch(
@@ -45,54 +59,67 @@ def stage_batch(
     deliveries: DataFrame,
     *,
     one_extract: bool = False,
+    replay: bool = False,
 ) -> Prepared:
     """Stage all tables of a step, and with them the rows that it refuses or that have to wait.
 
     `deliveries` come from `Mapping.select`, and their parents from `landing`.
     """
-    deliveries = with_stored(warehouse.stored(mapping.waiting_table), deliveries)
-    periods = None
-    if mapping.moment and any(map(warehouse.folders, mapping.tables)):
-        periods = warehouse.periods_of(deliveries, mapping.moment)
-
-    def set_aside(table: str, rows: DataFrame, append: bool) -> Prepared:
-        return Prepared([warehouse.stage(table, rows, append=append)])
-
-    with _resolve(mapping, deliveries, landing) as found:
-        batch = replace(found, periods=periods, one_extract=one_extract)
-        jobs = [partial(stage_target, warehouse, target, batch) for target in mapping.targets]
-        if mapping.versioned:
-            refused = refused_changes(warehouse, mapping, batch.resolved, batch.size)
-            jobs.append(partial(set_aside, mapping.quarantine_table, refused, append=True))
-        if mapping.waits:
-            waiting = batch.orphans.selectExpr(*deliveries.columns).distinct()
-            jobs.append(partial(set_aside, mapping.waiting_table, waiting, append=False))
-        return Prepared.together(side_by_side(warehouse.spark, jobs))
+    rows = flag_delivered(warehouse.stored(mapping.waiting_table), deliveries)
+    batch = _resolve(warehouse, mapping, rows, landing)
+    batch = replace(batch, one_extract=one_extract and not replay, replay=replay)
+    jobs = [partial(stage_target, warehouse, target, batch) for target in mapping.targets]
+    if mapping.versioned:
+        jobs.append(partial(_stage_refusals, warehouse, mapping, batch))
+    if mapping.waits:
+        table, columns = mapping.waiting_table, deliveries.columns
+        jobs.append(partial(stage_waiting, warehouse, table, columns, mapping, batch))
+    return Prepared.together(side_by_side(warehouse.spark, jobs))
 
 
 def stage_target(warehouse: Warehouse, target: Target, batch: Batch) -> Prepared:
     """Merge a batch into one table, and count the changes.
 
-    Hubs and links are appended to, and a series rewrites only the batch's periods. Stored rows that
-    a small batch does not touch are never shuffled.
+    Of hubs, links and series only the changes are written. The satellites of records, which are no
+    larger than the master data, are written anew. Stored rows that a small batch does not touch are
+    never shuffled.
     """
-    periods = batch.periods if isinstance(target, SeriesSatellite) else None
-    stored = warehouse.stored(target.name, periods)
-    offered = target.offered(batch.resolved)
-    touched, untouched = split_by_batch(stored, offered, target.record_key, batch.size)
-    if isinstance(target, InsertOnly):
-        merged, placement = target.merge(touched, offered), {"append": True}
+    periods, dated_by = None, target.moment if isinstance(target, SeriesSatellite) else None
+    if dated_by and batch.periods is not None:
+        periods = batch.periods.get(target.kind.asset_type, ())
+        if not periods and target.name in warehouse.tables:
+            return Prepared.nothing([target.name])
+    stored, offered = warehouse.stored(target.name, periods), target.offered(batch.resolved)
+    touched = touched_by_batch(stored, offered, target.record_key, batch.size)
+    stage = partial(warehouse.stage_changes, key=target.key)
+    if batch.replay:
+        merged = _replayed(target, touched, offered)
+    elif isinstance(target, InsertOnly):
+        merged = target.merge(touched, offered)
     elif isinstance(target, SeriesSatellite):
-        merged = with_untouched(target.merge(touched, offered, batch.one_extract), untouched)
-        placement = {"dated_by": target.moment, "periods": periods}
+        merged = target.merge(touched, offered, batch.one_extract)
+    else:
+        touched, untouched = split_by_batch(stored, offered, target.record_key, batch.size)
+        merged, stage = with_untouched(target.merge(touched, offered), untouched), None
+
+    merged, counting = count_changes(warehouse.gather(merged, dated_by))
+    rows = with_columns(merged, record_source=f"'{RECORD_SOURCE}'")
+    if stage:
+        staged = stage(target.name, rows, dated_by=dated_by, order=target.key, gathered=True)
     else:
-        merged, placement = with_untouched(target.merge(touched, offered), untouched), {}
-    merged, counting = count_changes(merged)
-    rows = merged.selectExpr("* EXCEPT (change)", f"'{RECORD_SOURCE}' AS record_source")
-    staged = warehouse.stage(target.name, rows, **placement)
+        staged = warehouse.stage(target.name, rows.drop("change"), order=target.key)
     counts = counting.get
-    processed = counts["inserted"] + counts["closed"] + counts["updated"]
-    return Prepared([staged], {target.name: counts}, processed)
+    return Prepared([staged], {target.name: counts}, sum(counts.values()) - counts["unchanged"])
+
+
+def stage_waiting(
+    warehouse: Warehouse, table: str, columns: Sequence[str], mapping: Mapping, batch: Batch
+) -> Prepared:
+    """Park the `delivered` rows that lack a parent, and release parked ones that now have all."""
+    ids = [column for lookup in mapping.lookups for column in lookup.on]
+    parked = batch.orphans.where("delivered").selectExpr(*columns, "'inserted' AS change")
+    released = batch.resolved.where("NOT delivered").selectExpr(*ids, "'deleted' AS change")
+    return Prepared([warehouse.stage_changes(table, stack([parked, released]).distinct(), ids)])
 
 
 def refused_changes(
@@ -107,31 +134,62 @@ def refused_changes(
     return stack(refused).selectExpr(f"'{mapping.source.name}' AS table_name", "*")
 
 
-@contextmanager
-def written_batch(mapping: Mapping, looked_up: DataFrame) -> Iterator[Batch]:
+def written_batch(mapping: Mapping, looked_up: DataFrame) -> Batch:
     """Write rows that are outer-joined to their parents once, for all tables of a step to read."""
-    looked_up, seen = observe(looked_up, size="count(*)")
-    with temporary_table(looked_up) as rows:
-        resolved = mapping.stamp(rows.where(mapping.has_parents))
-        yield Batch(resolved, rows.where(f"NOT ({mapping.has_parents})"), seen.get["size"])
+    rows, size = materialize_counting(looked_up, "batch")
+    resolved = mapping.stamp(rows.where(mapping.has_parents))
+    return Batch(resolved, rows.where(f"NOT ({mapping.has_parents})"), size)
+
+
+def _replayed(target: Target, stored: DataFrame | None, offered: DataFrame) -> DataFrame:
+    """The changes that make the offered records what a first load of their deliveries gives."""
+    if stored is not None:
+        stored = stored.join(offered.select(*target.record_key), target.record_key, "left_semi")
+    return differences(stored, target.merge(None, offered).drop("change"), target.key)
+
+
+def _stage_refusals(warehouse: Warehouse, mapping: Mapping, batch: Batch) -> Prepared:
+    known = warehouse.stored(mapping.quarantine_table)
+    against = None if batch.replay else warehouse
+    refused = refused_changes(against, mapping, batch.resolved, batch.size)
+    if known is None:
+        changes = refused.selectExpr("*", "'inserted' AS change")
+    elif batch.replay:
+        known = known.join(batch.resolved.select("business_key"), "business_key", "left_semi")
+        changes = differences(known, refused, _REFUSAL_KEY)
+    else:
+        changes = absent_rows(known, refused, _REFUSAL_KEY, "effective_date")
+    return Prepared([warehouse.stage_changes(mapping.quarantine_table, changes, _REFUSAL_KEY)])
 
 
-@contextmanager
-def _resolve(mapping: Mapping, rows: DataFrame, landing: Landing) -> Iterator[Batch]:
+def _resolve(warehouse: Warehouse, mapping: Mapping, rows: DataFrame, landing: Landing) -> Batch:
     """Look parents up once for all tables of a step."""
     if not mapping.lookups:
-        yield Batch(mapping.stamp(rows), rows.where("false"))
-    elif not mapping.moment:
-        with written_batch(mapping, mapping.look_up(rows, landing, "left")) as batch:
-            yield batch
-    else:
-        # A feed has very many rows per parent, so only its distinct ids are looked up and written.
-        ids = [column for lookup in mapping.lookups for column in lookup.on]
-        is_unknown = f"NOT ({mapping.has_parents})"
-        census = mapping.look_up(aggregate(rows, ids, size="count(*)"), landing, "left")
-        census, seen = observe(census, unknown=f"count_if({is_unknown})", size="nvl(sum(size), 0)")
-        with temporary_table(census) as parents:
-            resolved = mapping.stamp(rows.join(parents.where(mapping.has_parents), ids))
-            unknown = parents.where(is_unknown).selectExpr(*ids)
-            counts = seen.get
-            yield Batch(resolved, rows_with_keys(rows, unknown, counts["unknown"]), counts["size"])
+        return Batch(mapping.stamp(rows), rows.where("false"))
+    if not mapping.moment:
+        return written_batch(mapping, mapping.look_up(rows, landing, "left"))
+
+    # A feed has very many rows per parent, so only its distinct ids are looked up and written.
+    ids = [column for lookup in mapping.lookups for column in lookup.on]
+    is_unknown, period = f"NOT ({mapping.has_parents})", warehouse.period_of(mapping.moment)
+    per_period = aggregate(rows, [*ids, f"{period} AS period"], size="count(*)")
+    kinds = [target.kind.asset_type for target in mapping.targets]
+    census, seen = observe(
+        mapping.look_up(per_period, landing, "left"),
+        unknown=f"count_if({is_unknown})",
+        size="nvl(sum(size), 0)",
+        **{
+            kind: f"collect_set(if(asset_type = '{kind}' AND {mapping.has_parents}, period, NULL))"
+            for kind in kinds
+        },
+    )
+    parents, counts = materialize(census, "census"), seen.get
+    dated = with_columns(rows, period=period)
+    resolved = splittable_join(dated, parents.where(mapping.has_parents), [*ids, "period"])
+    orphans = rows_with_keys(rows, parents.where(is_unknown).select(*ids), counts["unknown"])
+    return Batch(
+        mapping.stamp(resolved),
+        orphans if counts["unknown"] else rows.where("false"),
+        counts["size"],
+        {kind: set(counts[kind]) for kind in kinds},
+    )

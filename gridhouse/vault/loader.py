@@ -1,27 +1,31 @@
 """Load landed extracts into the stored vault.
 
-Each step remembers the newest extract that it has loaded, published along with its tables, and
-reads only later ones. A rerun or a restart therefore repeats nothing. Loading many extracts at
-once gives the same tables as loading them one by one, in one pass over the data. A source that
-is only a snapshot has no extracts, and is merged whole every time.
+Each step keeps a record of the files that it has loaded, published along with its tables, and reads
+only the others. A rerun or a restart therefore repeats nothing, and no file is missed however late
+it lands. Rows that come in order are merged into the stored tables. Records with a row that comes
+out of order are replayed from all their deliveries. Either way the tables end as one load of
+everything would leave them. A source that is only a snapshot is merged whole every time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gridhouse.functions.literals import literal
 from gridhouse.operators.constraints import enforce, findings
+from gridhouse.operators.scratch import intermediates
 from gridhouse.plans.steps import PlanError, Prepared, Step, run_steps, validate
 from gridhouse.sources.declarations import SourceTable
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.batches import refused_changes, stage_batch
+from gridhouse.vault.intake import Arrivals, Intake
 from gridhouse.vault.mappings import ALL_MAPPINGS
 from gridhouse.vault.model import Mapping
+from gridhouse.vault.replay import replayed_deliveries
 from gridhouse.vault.targets import Hub, RecordSatellite
 
 STAGE = "vault"
@@ -34,23 +38,24 @@ def load_vault(
     *,
     strict: bool = False,
 ) -> None:
-    """Bring the vault up to the newest extract in `landing`.
+    """Load whatever has landed and is not in the vault yet.
 
     Backdated changes go to the tables `backdated_<step>`. With `strict` they fail the load
     instead, before anything is written.
     """
     validate_mappings(mappings)
-    sources = sources_of(mappings)
-    landing.verify(sources)
-    progress = [loaded_until(warehouse, one) for one in mappings if not one.source.snapshot]
-    all_loaded = None if None in progress else min(progress, default=None)
-    extracts = landing.extracts(sources, after=all_loaded)
-    newest = max(extracts, default=all_loaded)
-    if newest:
-        landing = landing.until(newest)
-    if strict:
-        _require_no_backdated_changes(landing, warehouse, mappings)
-    run_steps(warehouse, STAGE, [_step(mapping, landing, extracts) for mapping in mappings], newest)
+    intakes = [Intake.of(warehouse, one) for one in mappings if not one.source.snapshot]
+    landing.verify(sources_of(mappings), checked={at for one in intakes for at in one.loaded})
+    contents = landing.contents({file for one in intakes for file in one.unfinished(landing)})
+    progress = filter(None, (loaded_until(warehouse, mapping) for mapping in mappings))
+    newest = max(set(progress).union(*contents.values()), default=None)
+    arrivals = {intake.step.name: Arrivals(landing, intake) for intake in intakes}
+    loads = [_StepLoad(one, landing, arrivals.get(one.name), newest) for one in mappings]
+    with intermediates(warehouse.spark):
+        if strict:
+            versioned = (load for load in loads if load.mapping.versioned)
+            enforce("The load", [load.backdated_changes(warehouse) for load in versioned])
+        run_steps(warehouse, STAGE, [load.step for load in loads], newest)
 
 
 def validate_mappings(mappings: Sequence[Mapping]) -> None:
@@ -70,7 +75,7 @@ def sources_of(mappings: Iterable[Mapping]) -> list[SourceTable]:
 
 
 def loaded_until(warehouse: Warehouse, mapping: Mapping) -> datetime | None:
-    """The newest extract that a step has loaded, if any."""
+    """The newest extract that had landed when a step last ran, if any."""
     mark = warehouse.mark(_progress_mark(mapping))
     return datetime.fromisoformat(mark) if mark else None
 
@@ -79,33 +84,47 @@ def _progress_mark(mapping: Mapping) -> str:
     return f"{STAGE}.{mapping.name}.loaded_until"
 
 
-def _step(mapping: Mapping, landing: Landing, extracts: Sequence[datetime]) -> Step:
-    """The step that loads a mapping's share of those extracts that it has not loaded yet."""
-
-    def prepare(warehouse: Warehouse) -> Prepared:
-        if mapping.source.snapshot:
-            return stage_batch(warehouse, landing, mapping, mapping.deliveries(landing))
-        since = loaded_until(warehouse, mapping)
-        due = [time for time in extracts if since is None or time > since]
-        if since and not due:
-            return Prepared.nothing(mapping.tables)
-        deliveries = _new_deliveries(landing, warehouse, mapping)
-        work = stage_batch(warehouse, landing, mapping, deliveries, one_extract=len(due) == 1)
-        return work.marking({_progress_mark(mapping): due[-1].isoformat()}) if due else work
-
-    return Step(mapping.name, mapping.order, mapping.source.name, mapping.tables, prepare)
-
-
-def _new_deliveries(landing: Landing, warehouse: Warehouse, mapping: Mapping) -> DataFrame:
-    rows, since = mapping.deliveries(landing), loaded_until(warehouse, mapping)
-    return rows.where(f"extracted_at > {literal(since)}") if since else rows
-
-
-def _require_no_backdated_changes(
-    landing: Landing, warehouse: Warehouse, mappings: Sequence[Mapping]
-) -> None:
-    def backdated(mapping: Mapping) -> DataFrame:
-        resolved = mapping.resolve(_new_deliveries(landing, warehouse, mapping), landing)
-        return findings(refused_changes(warehouse, mapping, resolved), "no backdated change")
-
-    enforce("The load", [backdated(mapping) for mapping in mappings if mapping.versioned])
+@dataclass(frozen=True)
+class _StepLoad:
+    """A mapping's part in one load. A snapshot source has no `arrivals`."""
+
+    mapping: Mapping
+    landing: Landing
+    arrivals: Arrivals | None
+    newest: datetime | None
+
+    @property
+    def step(self) -> Step:
+        mapping = self.mapping
+        return Step(mapping.name, mapping.order, mapping.source.name, mapping.tables, self._prepare)
+
+    def backdated_changes(self, warehouse: Warehouse) -> DataFrame:
+        resolved = self.mapping.resolve(self._deliveries(), self._parents)
+        refused = refused_changes(None if self._replays else warehouse, self.mapping, resolved)
+        return findings(refused, "no backdated change")
+
+    def _prepare(self, warehouse: Warehouse) -> Prepared:
+        mapping, arrivals = self.mapping, self.arrivals
+        if arrivals is None:
+            return stage_batch(warehouse, self.landing, mapping, self._deliveries())
+        work = Prepared.nothing(mapping.tables)
+        if arrivals or not set(mapping.tables) <= set(warehouse.tables):
+            how = {"one_extract": len(arrivals.extracts) == 1, "replay": self._replays}
+            work = stage_batch(warehouse, self._parents, mapping, self._deliveries(), **how)
+            work = work.marking(arrivals.intake.stage(warehouse))
+        if self.newest != loaded_until(warehouse, mapping):
+            work = work.marking({_progress_mark(mapping): self.newest.isoformat()})
+        return work
+
+    @property
+    def _replays(self) -> bool:
+        return self.arrivals is not None and self.arrivals.are_late
+
+    @property
+    def _parents(self) -> Landing:
+        return self.landing if self.arrivals is None else self.arrivals.all
+
+    def _deliveries(self) -> DataFrame:
+        if self._replays:
+            return replayed_deliveries(self.mapping, self.arrivals)
+        return self.mapping.deliveries(self.landing if self.arrivals is None else self.arrivals.new)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,8 +20,6 @@ from gridhouse.vault.loader import loaded_until
 from gridhouse.vault.mappings import (
     ALL_MAPPINGS,
     ASSET_STEPS,
-    EVENT_KINDS,
-    FEEDS,
     LINE_END_LINK,
     LINE_ENDS,
     EventKind,
@@ -80,8 +78,8 @@ class Vault(ABC):
         """Each event's business key and latest details, per `asset_type` and asset key."""
 
     @abstractmethod
-    def days(self) -> DataFrame:
-        """Values of `day` that include the earliest and the latest date of any series or event."""
+    def days(self, feeds: Sequence[Mapping], events: Sequence[EventKind]) -> DataFrame:
+        """Values of `day` that include the first and the last date of some feeds and events."""
 
     def asset_timeline(
         self, kinds: Sequence[AssetKind], attributes: Collection[str] | None = None
@@ -95,13 +93,22 @@ class Vault(ABC):
 
 
 class StoredVault(Vault):
-    """The vault as `load_vault` has stored it; with `periods`, only those of its series."""
+    """The vault as `load_vault` has stored it.
+
+    With `periods`, only those of its series are read. `narrow` picks among series and event rows.
+    """
 
     asset_key = "hash_key"
 
-    def __init__(self, warehouse: Warehouse, periods: Collection[int] | None = None) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        periods: Collection[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self._warehouse = warehouse
         self._periods = periods
+        self._narrow = narrow
 
     @property
     def as_of(self) -> datetime | None:
@@ -143,7 +150,7 @@ class StoredVault(Vault):
         return stack(map(of_kind, kinds))
 
     def series(self, feed: Mapping, kinds: Sequence[AssetKind]) -> DataFrame:
-        return self.all_kinds(feed, kinds)
+        return self._narrow(self.all_kinds(feed, kinds))
 
     def event_links(self, events: EventKind, kinds: Sequence[AssetKind] = ALL_KINDS) -> DataFrame:
         return self.all_kinds(events.links, kinds).selectExpr(
@@ -153,16 +160,16 @@ class StoredVault(Vault):
     def event_rows(self, events: EventKind, kinds: Sequence[AssetKind]) -> DataFrame:
         versions = self.entries(events.details).withColumnRenamed("hash_key", "event_hash_key")
         links = self.event_links(events, kinds).withColumnRenamed("asset_hash_key", self.asset_key)
-        return splittable_join(links, versions.where("end_date IS NULL"), ["event_hash_key"])
+        latest = self._narrow(versions.where("end_date IS NULL"))
+        return splittable_join(links, latest, ["event_hash_key"])
 
-    def days(self) -> DataFrame:
+    def days(self, feeds: Sequence[Mapping], events: Sequence[EventKind]) -> DataFrame:
         def outermost(table: str) -> DataFrame:
             periods = sorted(self._warehouse.periods(table))
             return self._warehouse.read(table, periods[:1] + periods[-1:])
 
-        dated = [(outermost(table), feed.moment) for feed in FEEDS for table in feed.tables]
-        for events in EVENT_KINDS:
-            dated.append((self._warehouse.read(events.details.satellite.name), events.moment))
+        dated = [(outermost(table), feed.moment) for feed in feeds for table in feed.tables]
+        dated += [(self._warehouse.read(one.details.satellite.name), one.moment) for one in events]
         return stack(rows.selectExpr(f"{day_of(moment)} AS day") for rows, moment in dated)
 
     def _latest_links(self, kind: AssetKind) -> DataFrame:
@@ -257,20 +264,23 @@ class LiveVault(Vault):
             .join(details.drop("hash_key"), event_id)
         )
 
-    def days(self) -> DataFrame:
-        readings = stack(
-            feed.deliveries(self._landing).selectExpr(
-                "asset_type", "asset_id AS id", f"{day_of(feed.moment)} AS day"
+    def days(self, feeds: Sequence[Mapping], events: Sequence[EventKind]) -> DataFrame:
+        days = [
+            self.entries(one.details).selectExpr(f"{day_of(one.moment)} AS day") for one in events
+        ]
+        if feeds:
+            asset = ["asset_type", "id"]
+            readings = stack(
+                feed.deliveries(self._landing).selectExpr(
+                    "asset_type", "asset_id AS id", f"{day_of(feed.moment)} AS day"
+                )
+                for feed in feeds
             )
-            for feed in FEEDS
-        )
-        spans = aggregate(readings, ["asset_type", "id"], ends="array(min(day), max(day))")
-        known = spans.join(self._landing.known_assets(ALL_KINDS), ["asset_type", "id"], "left_semi")
-        events = (
-            self.entries(one.details).selectExpr(f"{day_of(one.moment)} AS day")
-            for one in EVENT_KINDS
-        )
-        return stack([known.selectExpr("explode(ends) AS day"), *events])
+            kinds = dict.fromkeys(target.kind for feed in feeds for target in feed.targets)
+            spans = aggregate(readings, asset, ends="array(min(day), max(day))")
+            known = spans.join(self._landing.known_assets([*kinds]), asset, "left_semi")
+            days.append(known.selectExpr("explode(ends) AS day"))
+        return stack(days)
 
 
 def _version(

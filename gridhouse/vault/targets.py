@@ -196,9 +196,8 @@ class SeriesSatellite(Target):
     def merge(
         self, stored: DataFrame | None, offered: DataFrame, one_extract: bool = False
     ) -> DataFrame:
-        return overwrite_changed(
-            stored, offered, self.key, "extracted_at", self.measures, one_step=one_extract
-        )
+        how = {"one_step": one_extract, "only_advanced": stored is not None}
+        return overwrite_changed(stored, offered, self.key, "extracted_at", self.measures, **how)
 
     def _shape(self, batch: DataFrame) -> DataFrame:
         return batch.selectExpr(

@@ -28,6 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.ui.retainedJobs": "20000",
+            "spark.ui.retainedStages": "40000",
+            "spark.sql.ui.retainedExecutions": "50",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # No result may depend on the session's zone, so tests run in one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",

@@ -131,6 +131,15 @@ def shuffle_keys(rows: DataFrame) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows))
 
 
+def rows_shuffled(spark: SparkSession, job_group: str) -> int:
+    """How many rows the finished jobs of a group have written to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty(60_000)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the shared session for the length of a block."""

@@ -66,7 +66,7 @@ def test_reports_and_queries_write_their_results(spark, messy_dir, refreshes, tm
 
 def test_upkeep_and_sql_on_a_stored_warehouse(refreshes, tmp_path, capsys):
     where = ["--warehouse", copy_of(refreshes[-1], tmp_path).root.path]
-    for command in (["holidays", "2026-12-25"], ["upgrade"], ["tidy"], ["audit"]):
+    for command in (["holidays", "2026-12-25"], ["upgrade"], ["tidy"], ["reconcile"], ["audit"]):
         assert run(*command, *where) == 0
     assert "fact_asset_status" in capsys.readouterr().out
 
@@ -96,3 +96,11 @@ def test_a_stream_resumes_with_nothing_to_do(messy_dir, warehouse):
         assert run("stream", "hourly_load", *places, "--daily") == 0
     warehouse.catch_up()
     assert warehouse.version == 1 and 20260107 in warehouse.periods(HOURLY_LOAD)
+
+
+def test_verify_fails_on_a_repeated_key(refreshes, tmp_path):
+    warehouse = copy_of(refreshes[-1], tmp_path)
+    assert run("verify", "--warehouse", warehouse.root.path) == 0
+    again = warehouse.read("hub_state").limit(1)
+    warehouse.publish([warehouse.stage("hub_state", again, append=True)])
+    assert run("verify", "--warehouse", warehouse.root.path) == 1

@@ -1,8 +1,8 @@
 """Upserting the galaxy: stable keys, superseded rows, constraints and reruns."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 
@@ -64,7 +64,7 @@ def test_a_calendar_rerun_keeps_holidays_and_old_dates(refreshes, tmp_path):
     for start in (date(1997, 5, 5), date(2026, 1, 1)):
         load_galaxy(warehouse, bounds=CalendarBounds(start, date(2026, 1, 2)), only=["dim_date"])
     calendar = warehouse.read("dim_date")
-    assert calendar.count() == days + 365
+    assert calendar.count() == calendar.where("superseded_after IS NULL").count() == days + 365
     assert rows_of(calendar.where("holiday_flag"), "sk_date") == [(20260101,)]
 
 
@@ -174,6 +174,7 @@ def test_clearing_leaves_a_fact_equal_to_a_fresh_build(messy_dir, refreshes, tmp
     [
         (lambda rows: rows.union(rows), "unique key"),
         (lambda rows: with_columns(rows, sk_state="-1L"), "parent exists"),
+        (lambda rows: with_columns(rows, sk_date="sk_date + 10000000"), "parent exists"),
         (lambda rows: with_columns(rows, sk_substation="1L"), "exactly one asset"),
     ],
 )
@@ -202,3 +203,38 @@ def test_the_audit_shows_each_step_after_a_rerun_that_failed(messy_dir, answer):
         if table != generated.JUNK_DIMENSION
     ]
     assert [(*row[:-1], row[-1] >= 0) for row in rows_of(answer)] == in_order(expected)
+
+
+def test_a_single_fact_is_stored_with_its_calendar_and_clock(spark, messy_dir, warehouse):
+    queries.fact_grid_occurrence(spark, messy_dir, warehouse=warehouse)
+    stored = warehouse.read(facts.OCCURRENCES.name)
+    for dimension, key in (("dim_date", "sk_date"), ("dim_time_of_day", "sk_time_of_day")):
+        assert stored.join(warehouse.read(dimension), key, "left_anti").isEmpty()
+
+
+@pytest.mark.answer_of("incremental_fact_refresh", "messy_dir")
+def test_a_refresh_reports_and_writes_only_the_months_in_which_builds_differ(messy_dir, answer):
+    def by_month(fact, extract):
+        asset = "asset_type || asset_code" if len(fact.kinds) > 1 else fact.kinds[0].code
+        columns = f"sk_date, {asset}, concat_ws(':', {', '.join(fact.identity)}), *"
+        months = defaultdict(dict)
+        for row in PlainSql(messy_dir, extract).select(columns, fact.name):
+            months[row[0] // 100][row[1:3]] = row
+        return months
+
+    expected = []
+    for fact in ALL_FACTS:
+        built = [{}, *(by_month(fact, extract) for extract in EXTRACTS)]
+        for extract, (before, after) in zip(EXTRACTS, pairwise(built)):
+            for month in before.keys() | after.keys():
+                old, new = before.get(month, {}), after.get(month, {})
+                changed = sum(old[key] != new[key] for key in old.keys() & new.keys())
+                counts = len(new.keys() - old.keys()), len(old.keys() - new.keys()), changed
+                days = {row[:2] for row in set(old.values()) ^ set(new.values())}
+                figures = (*counts, len(days), bool(days), len(new))
+                expected.append((extract, fact.name, month, *figures))
+
+    found = rows_of(answer)
+    assert [row[:-1] for row in found] == in_order(expected)
+    for *_, added, _, changed, _, affected, _, written in found:
+        assert written >= added + changed if affected else written == 0

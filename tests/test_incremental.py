@@ -1,4 +1,4 @@
-"""A refresh rebuilds exactly the months of a fact that a new extract affects."""
+"""A refresh rebuilds exactly the asset-days of a fact that a new extract affects."""
 
 from datetime import datetime
 from decimal import Decimal
@@ -8,13 +8,14 @@ import pytest
 from gridhouse.galaxy.facts import GENERATION
 from gridhouse.galaxy.loader import load_galaxy
 from gridhouse.galaxy.readers import StoredGalaxy
+from gridhouse.galaxy.staleness import stale_part
 from gridhouse.sources.landing import Landing
 from gridhouse.sources.tables import GENERATION_READING, GRID_STATE, PLANT
 from gridhouse.specifications import specification
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault import mappings
 from gridhouse.vault.loader import load_vault
-from tests.support import PlainSql, computed_ahead, copy_of, land, land_nothing, noon
+from tests.support import PlainSql, computed_ahead, copy_of, land, land_nothing, noon, rows_of
 
 STEPS = [mappings.STATE, mappings.POWER_PLANT, mappings.GENERATION_READING]
 
@@ -77,3 +78,14 @@ def test_only_affected_months_are_rebuilt(request, outcomes, case):
     assert rebuilt == {202500 + month for month in CASES[case][2]}
     rows = GENERATION.readable_form(StoredGalaxy(after).fact(GENERATION))
     PlainSql(landing_dir).assert_states(specification(GENERATION.name), rows)
+
+
+@pytest.mark.parametrize("case", ["a correction"])
+def test_a_correction_builds_and_writes_only_its_asset_day(request, outcomes, case):
+    before, after, _ = outcomes[request.node.name].result()
+    stale = stale_part(after, before, GENERATION)
+    built_from = stale.vault.series(GENERATION.feed, GENERATION.kinds)
+    assert rows_of(built_from, "generation_output_mw") == [(60,)]
+    written = after.written_since(GENERATION.name, before)
+    assert rows_of(written, "sk_date", "last_change") == [(20250415, "updated")]
+    assert set(before.folders(GENERATION.name)) < set(after.folders(GENERATION.name))

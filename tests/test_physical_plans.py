@@ -4,18 +4,18 @@ import re
 
 import pytest
 
-from gridhouse.galaxy.dimensions import asset_history
+from gridhouse.galaxy.dimensions import STATES, asset_history
 from gridhouse.galaxy.facts import MONITORING
 from gridhouse.galaxy.readers import LiveGalaxy, StoredGalaxy
 from gridhouse.reports import monitoring
 from gridhouse.reports.queries import frequency_compliance
-from gridhouse.sources.assets import ALL_KINDS, PLANT
+from gridhouse.sources.assets import ALL_KINDS, PLANT, SUBSTATION
 from gridhouse.sources.landing import Landing
 from gridhouse.specifications import specification
 from gridhouse.vault.mappings import MEASUREMENT
 from gridhouse.vault.readers import LiveVault
 from tests.messy_grid import EXTRACTS
-from tests.support import PlainSql, plan_of, settings, shuffle_keys
+from tests.support import PlainSql, day, plan_of, rows_of, settings, shuffle_keys
 
 
 def scan_of(spark, rows, table):
@@ -57,3 +57,37 @@ def test_the_choice_of_extracts_reaches_the_files(spark, messy_dir):
     rows = MEASUREMENT.deliveries(Landing(spark, messy_dir).until(EXTRACTS[0]))
     pushed = scan_of(spark, rows, "measurement").partition("PushedFilters")[2]
     assert "LessThanOrEqual(extracted_at" in pushed and "In(asset_type" in pushed
+
+
+@pytest.mark.parametrize(("session", "scans"), [("spark", 1), ("spark_at_scale", 2)])
+def test_readings_of_other_areas_are_dropped_before_any_shuffle(request, messy_dir, session, scans):
+    galaxy = LiveGalaxy.over(request.getfixturevalue(session), messy_dir)
+    lines = plan_of(monitoring.area_restricted_monitoring(galaxy, [some_area(galaxy)])).splitlines()
+    places = [place for place, line in enumerate(lines) if "reading_timestamp#" in line]
+    scanning = [place for place in places if "FileScan" in lines[place]]
+    assert len(scanning) == scans
+    for place in scanning:
+        above = (line for line in reversed(lines[:place]) if "Join" in line or "Exchange" in line)
+        assert "LeftSemi" in next(above)
+
+
+def some_area(galaxy):
+    return galaxy.entries(STATES).selectExpr("min(control_area)").first()[0]
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_a_few_assets_are_picked_before_their_histories_are_built(request, messy_dir, session):
+    galaxy = LiveGalaxy.over(request.getfixturevalue(session), messy_dir)
+    plan = plan_of(galaxy.current_versions(PLANT, ["P1", "P2"]))
+    above, _, below = plan.partition("Exchange hashpartitioning(hash_key")
+    assert " IN (" in below and " IN (" not in above
+
+
+def test_the_keys_of_one_asset_reach_the_files(spark, refreshes):
+    galaxy = StoredGalaxy(refreshes[-1], first_day=day(1))
+    everything = MONITORING.readable_form(galaxy.fact(MONITORING, [SUBSTATION]))
+    code = everything.first().asset_code
+    rows = MONITORING.readable_form(galaxy.fact_of_asset(MONITORING, SUBSTATION, code))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PushedFilters: .*(In|EqualTo)\(sk_substation", plan_of(rows))
+    assert rows_of(rows) == rows_of(everything.where(everything.asset_code == code))

@@ -7,7 +7,8 @@ import pytest
 
 from gridhouse.cli import main
 from gridhouse.sources.database import Database, ExtractError, extract_database
-from gridhouse.sources.landing import Landing, SchemaError
+from gridhouse.sources.landed_files import SchemaError
+from gridhouse.sources.landing import Landing
 from gridhouse.sources.tables import GRID_STATE, MEASUREMENT
 from tests.support import frame, land, noon, rows_of
 

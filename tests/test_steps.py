@@ -1,10 +1,12 @@
 """Declaring, ordering and auditing the steps of a load."""
 
+import time
 from dataclasses import replace
 
 import pytest
 
 from gridhouse.plans.audit import AuditTable
+from gridhouse.plans.drills import cut_off
 from gridhouse.plans.steps import PlanError, Prepared, Step, StepFailed, run_steps
 from gridhouse.sources.landing import Landing
 from gridhouse.vault.loader import load_vault
@@ -79,3 +81,26 @@ def test_nothing_after_a_failed_step_takes_effect(warehouse):
 
 def test_the_audit_table_starts_empty(warehouse):
     assert AuditTable(warehouse).latest_runs().isEmpty()
+
+
+def test_a_failure_cancels_the_jobs_of_later_steps(warehouse):
+    def fail(_):
+        time.sleep(1)
+        raise RuntimeError
+
+    def dawdle(snapshot):
+        nap = "java_method('java.lang.Thread', 'sleep', id + 100) AS nap"
+        return snapshot.spark.range(0, 3000, 1, 1).selectExpr(nap)
+
+    started = time.monotonic()
+    with pytest.raises(StepFailed, match="broken"):
+        run_steps(warehouse, "test", [step("broken", 10, fail), step("slow", 20, dawdle)], None)
+    assert time.monotonic() - started < 60
+
+
+def test_a_published_step_has_its_audit_row_in_sql_even_after_a_crash(spark, warehouse):
+    steps = [step("first", 10, numbers), step("second", 20, numbers)]
+    cut_off(warehouse, lambda crashing: run_steps(crashing, "test", steps, None), "first")
+    warehouse.create_views()
+    assert warehouse.tables == ["first"]
+    assert rows_of(spark.sql("SELECT step, status FROM load_audit")) == [("first", "SUCCESS")]

@@ -8,12 +8,12 @@ from types import SimpleNamespace
 import pytest
 
 from gridhouse.files import Folder
-from gridhouse.operators.scratch import materialize, scratch_root, temporary_table
+from gridhouse.operators.scratch import intermediates, materialize, scratch_root
 from gridhouse.storage.manifest import StorageError
 from gridhouse.storage.migrations import add_column, widen_decimal
 from gridhouse.storage.upkeep import compact, unused_folders
 from gridhouse.storage.warehouse import Warehouse
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffle_keys
 
 DECEMBER, JANUARY = date(2025, 12, 31), date(2026, 1, 1)
 
@@ -97,6 +97,47 @@ def test_compaction_rewrites_only_scattered_periods(spark, warehouse):
     assert len(unused) == 3 and all(Path(folder).is_dir() for folder in unused)
 
 
+def test_changes_replace_and_delete_by_key_until_they_are_compacted(spark_at_scale, tmp_path):
+    warehouse = Warehouse(spark_at_scale, str(tmp_path))
+    batches = [
+        [(JANUARY, key, 0, "inserted") for key in (1, 2, 3, None)],
+        [(JANUARY, 1, 1, "updated"), (JANUARY, 2, 0, "deleted"), (JANUARY, None, 1, "updated")],
+        [(JANUARY, 1, 2, "updated"), (JANUARY, 2, 2, "inserted"), (JANUARY, 3, 0, "deleted")],
+    ]
+    for batch in batches:
+        changes = frame(spark_at_scale, "day date, key int, value int, change string", batch)
+        warehouse.publish([warehouse.stage_changes("log", changes, ["key"], dated_by="day")])
+    expected = [(None, 1), (1, 2), (2, 2)]
+    assert rows_of(warehouse.read("log"), "key", "value") == expected
+    assert shuffle_keys(warehouse.read("log")) == []
+
+    assert compact(warehouse, "log") and len(warehouse.folders("log")) == 1
+    assert rows_of(warehouse.read("log"), "key", "value") == expected
+
+
+def test_files_follow_the_size_of_a_period_and_not_the_tasks(spark, warehouse):
+    days = "date_add(DATE '2025-12-20', int(id % 24)) AS day"
+    rows = spark.range(0, 20_000, 1, 16).selectExpr(days, "xxhash64(id) AS value")
+    warehouse.publish([warehouse.stage("series", rows, dated_by="day", order=["value"])])
+    assert len(warehouse.read("series").inputFiles()) == 2
+
+    assert [compact(warehouse, "series", file_bytes=30_000) for _ in range(2)] == [True, False]
+    located = warehouse.read_located("series").where("year_month = 202601")
+    in_files = rows_of(located, "file.path", "file.row", "value", "file.bytes")
+    assert len({row[0] for row in in_files}) == 3 and max(row[3] for row in in_files) < 60_000
+    assert [row[2] for row in in_files] == sorted(row[2] for row in in_files)
+
+
+def test_a_run_frees_only_the_replaced_files_that_it_wrote(spark, warehouse):
+    warehouse.write("numbers", spark.range(1))
+    later_run = Warehouse(spark, warehouse.root.path)
+    for size in (2, 3):
+        later_run.write("numbers", spark.range(size))
+    assert len(warehouse.root.child("numbers").names()) == 3
+    assert [later_run.free_replaced() for _ in range(2)] == [1, 0]
+    assert [one.read("numbers").count() for one in (warehouse, later_run)] == [1, 3]
+
+
 def test_a_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create("note", "first ∅")
@@ -108,10 +149,12 @@ def test_a_file_is_never_replaced(spark, tmp_path):
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = scratch_root(spark).removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3), "numbers").inputFiles())
-    with temporary_table(spark.range(3)) as numbers:
+    with intermediates(spark) as keep:
+        numbers = materialize(spark.range(3), "numbers")
+        result = keep(numbers, "result")
         files = [Path(path.removeprefix("file:")) for path in numbers.inputFiles()]
         assert numbers.count() == 3 and all(path.exists() for path in files)
-    assert not any(path.exists() for path in files)
+    assert not any(path.exists() for path in files) and result.count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -43,9 +43,16 @@ def forget_last_commit(warehouse, stream):
         (commits / name).unlink(missing_ok=True)
 
 
+def lose_checkpoint(warehouse, stream):
+    shutil.rmtree(Path(warehouse.root.path, "_streams", stream))
+
+
+MISHAPS = {"replay": forget_last_commit, "lost checkpoint": lose_checkpoint}
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, spark_at_scale, messy, messy_dir, tmp_path_factory):
-    def run(stream, size):
+    def run(stream, size, mishap):
         session = {"small": spark, "large": spark_at_scale}[size]
         home = tmp_path_factory.mktemp(stream)
         streamed = [f"{table.name}.parquet" for table in STREAMED_TABLES[stream]]
@@ -61,8 +68,10 @@ def results(request, spark, spark_at_scale, messy, messy_dir, tmp_path_factory):
 
         for number in range(PIECES - 1):
             arrive(number)
-            STREAMS[stream](landing, warehouse).drain()
-        forget_last_commit(warehouse, stream)
+            # After a lost checkpoint the new batch is to get the number of the last one.
+            if mishap == "replay" or number == PIECES - 2:
+                STREAMS[stream](landing, warehouse).drain()
+        MISHAPS[mishap](warehouse, stream)
         arrive(PIECES - 1)
         restarted = Warehouse(session, str(home))
         return QUERIES[f"stream_{stream}"](session, str(folder), warehouse=restarted)
@@ -71,8 +80,12 @@ def results(request, spark, spark_at_scale, messy, messy_dir, tmp_path_factory):
         yield futures
 
 
-@pytest.mark.parametrize("size", ["small", "large"])
+@pytest.mark.parametrize(
+    ("size", "mishap"), [("small", "replay"), ("large", "replay"), ("small", "lost checkpoint")]
+)
 @pytest.mark.parametrize("stream", STREAMS)
-def test_stream_survives_disorder_stops_and_a_replay(request, results, messy_dir, stream, size):
+def test_stream_survives_disorder_stops_and_mishaps(
+    request, results, messy_dir, stream, size, mishap
+):
     stated_by = "fact_energy_generation" if stream == "generation_fact" else f"stream_{stream}"
     PlainSql(messy_dir).assert_states(specification(stated_by), results[request.node.name].result())

@@ -15,8 +15,9 @@ from gridhouse.vault import mappings
 from gridhouse.vault.customers import CUSTOMER
 from gridhouse.vault.loader import load_vault, loaded_until
 from gridhouse.vault.mappings import ALL_MAPPINGS
+from gridhouse.vault.repair import repair_history
 from tests.messy_grid import EXTRACTS
-from tests.support import PlainSql, in_order, land, noon, rows_of
+from tests.support import PlainSql, day, frame, in_order, land, noon, rows_of
 
 TABLES = [table for mapping in ALL_MAPPINGS for table in mapping.tables]
 COUNTED = ("inserted", "closed", "updated")
@@ -143,3 +144,34 @@ def test_readings_wait_for_their_plant_and_rewrite_only_their_month(spark, tmp_p
         (202512, noon(1), "OLTP"),
         (202512, noon(2), "OLTP"),
     ]
+
+
+@pytest.mark.answer_of("audit_reconciliation", "messy_dir")
+def test_the_audit_agrees_with_the_tables_after_a_crash(messy_dir, changes, answer):
+    vault, galaxy = (
+        dict(PlainSql(messy_dir).select("table_name, row_count", load))
+        for load in ("vault_load", "galaxy_load")
+    )
+    del galaxy["dim_junk_flags"]
+    expected = [(f"galaxy.{table}", 1, size, 1, size) for table, size in galaxy.items()]
+    for step in ALL_MAPPINGS:
+        runs = len(EXTRACTS) + (step.order <= mappings.GENERATION_READING.order)
+        processed = sum(count for (_, table, _), count in changes.items() if table in step.tables)
+        stored = sum(vault[table] for table in step.tables)
+        expected.append((f"data_vault.{step.name}", runs, processed, len(step.tables), stored))
+    assert rows_of(answer.drop_columns("execution_seconds")) == in_order(expected)
+
+
+def test_a_history_is_repaired_once_and_its_removed_versions_are_kept(spark, warehouse):
+    ddl = "id int, extracted_at timestamp_ntz, start_date date, end_date date, value string"
+    versions = [(1, noon(1), day(1), day(5), "a"), (1, noon(2), day(5), None, "b")]
+    versions += [(1, noon(3), day(5), None, "c"), (1, noon(4), day(3), None, "d")]
+    warehouse.write("history", frame(spark, ddl, versions))
+
+    actions = rows_of(repair_history(warehouse, "history", ["id"]), "value", "action")
+    assert dict(actions) == {"a": "shortened", "b": "removed", "c": "kept", "d": "closed"}
+    ends = rows_of(warehouse.read("history"), "value", "end_date")
+    assert ends == [("a", day(3)), ("c", None), ("d", day(5))]
+    assert rows_of(warehouse.read("removed_history"), "value") == [("b",)]
+    repair_history(warehouse, "history", ["id"])
+    assert warehouse.version == 2
