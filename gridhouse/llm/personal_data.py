@@ -21,12 +21,13 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from gridhouse.llm.batches import Columns, map_texts
-from gridhouse.llm.documents import KEY, KEY_COLUMNS, TEXT
+from gridhouse.llm.documents import KEY, KEY_COLUMNS, TEXT, let, with_findings, with_text
 from gridhouse.operators.joins import splittable_join
 from gridhouse.operators.relational import aggregate
 from gridhouse.operators.scratch import intermediates, materialize, materialize_counting
 
 LEARNED_KIND = "identifier"
+MASK = "*"
 
 _SPANS = "array<struct<kind: string, start: int, end: int, confidence: double>>"
 _MENTIONS = (
@@ -91,6 +92,29 @@ def find_personal_data(
     of different rules may overlap; learned ones, of `LEARNED_KIND`, overlap nothing. `known` is a
     short list of further seeds, such as some customer numbers.
     """
+    return _spans(docs, known, bootstrap).select("doc_id", "spans")
+
+
+def redact_personal_data(
+    docs: DataFrame, known: Collection[str] = (), bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """All documents, with every character of a span replaced by `MASK`, so that positions stay."""
+    covered = "flatten(transform(first(spans), span -> sequence(span.start, span.end - 1)))"
+    found = aggregate(_spans(docs, known, bootstrap).where("size(spans) > 0"), KEY, hidden=covered)
+    shown = "array_except(sequence(0, size(characters) - 1), hidden)"
+    placed = (
+        f"concat(transform({shown}, place -> struct(place, characters[place] AS sign)),"
+        f" transform(array_distinct(hidden), place -> struct(place, '{MASK}' AS sign)))"
+    )
+    masked = let(
+        "characters",
+        "split(make_valid_utf8(document.text), '')",
+        f"concat_ws('', sort_array({placed}).sign)",
+    )
+    return with_text(with_findings(docs, found), f"IF(hidden IS NULL, document.text, {masked})")
+
+
+def _spans(docs: DataFrame, known: Collection[str], bootstrap: Bootstrap) -> DataFrame:
     seeds = frozenset(map(_value_hash, known))
 
     def scan(texts: pa.Array) -> Columns:
@@ -111,7 +135,7 @@ def find_personal_data(
             learned=f"collect_set(struct('{LEARNED_KIND}' AS kind, start, end, confidence))",
         )
         found = splittable_join(scanned, learned, KEY, "left")
-        return keep(found.selectExpr("doc_id", f"{merged} AS spans"), "personal-data")
+        return keep(found.selectExpr("doc_id", *KEY, f"{merged} AS spans"), "personal-data")
 
 
 def _trust(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:

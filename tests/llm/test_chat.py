@@ -84,7 +84,7 @@ def test_rows_become_turns_in_a_fixed_order(spark):
 
 
 def test_an_endless_conversation_is_cut_into_parts_without_losing_a_turn(spark):
-    rows = spark.range(1050).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'' AS text")
+    rows = spark.range(1050).selectExpr("1 AS conv_id", "id AS turn", "'a' AS role", "'b' AS text")
     parts = read_back(format_chats(turns_from_rows(rows, part_turns=500)))
     assert rows_of(parts, "conv_id.part", "size(turns)") == [(0, 500), (1, 500), (2, 50)]
 
