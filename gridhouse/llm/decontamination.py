@@ -31,8 +31,8 @@ from gridhouse.operators.relational import aggregate, observe
 from gridhouse.operators.scratch import materialize
 
 WINDOW_WORDS = 10
-# The most n-gram hashes that are broadcast, at eight bytes each. Beyond it, windows are shuffled.
-BROADCAST_HASHES = 20_000_000
+# The most 64-bit values that are broadcast. More hashes become a Bloom filter of that size.
+BROADCAST_HASHES = 1 << 22
 
 # All ASCII characters but letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -88,8 +88,10 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         .selectExpr("*", _STARTS)
     )
     if seen.get["size"] <= BROADCAST_HASHES:
-        hashes = F.broadcast(grams.select("gram_hash"))
-        windows = windows.join(hashes, F.expr(f"xxhash64({_WINDOW}) = gram_hash"), "left_semi")
+        hashes, matches = grams.select("gram_hash"), f"xxhash64({_WINDOW}) = gram_hash"
+    else:
+        hashes, matches = _bloom_filter(grams, f"xxhash64({_WINDOW})")
+    windows = windows.join(F.broadcast(hashes), F.expr(matches), "left_semi")
     suspects = windows.selectExpr(*KEY, "start", f"concat_ws(' ', {_WINDOW}) AS gram")
     covered = "flatten(collect_set(sequence(start, start + width - 1)))"
     return aggregate(
@@ -100,6 +102,20 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _bloom_filter(grams: DataFrame, probe: str) -> tuple[DataFrame, str]:
+    """Words of 64 bits, in one of which each hash sets four, and SQL that looks a hash up there."""
+
+    def slot(value: str) -> str:
+        return f"shiftrightunsigned({value}, 24) % {BROADCAST_HASHES}"
+
+    def bits(value: str) -> str:
+        places = (f"int(shiftright({value}, {shift}) & 63)" for shift in (0, 6, 12, 18))
+        return " | ".join(f"shiftleft(1L, {place})" for place in places)
+
+    masks = aggregate(grams, [f"{slot('gram_hash')} AS slot"], mask=f"bit_or({bits('gram_hash')})")
+    return masks, f"slot = {slot(probe)} AND mask = (mask | {bits(probe)})"
+
+
 def _ngrams(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.where("text IS NOT NULL").selectExpr("item_id", _WORDS)
     sized = items.selectExpr("*", f"least(size(words), {window}) AS width").where("width > 0")

@@ -57,11 +57,12 @@ def items(spark):
     return frame(spark, "item_id bigint, text string", ITEMS).selectExpr("*", "1 AS words")
 
 
-@pytest.mark.parametrize("limit", [decontamination.BROADCAST_HASHES, 0])
-def test_hits_are_the_same_with_and_without_a_broadcast(spark, items, monkeypatch, limit):
+@pytest.mark.parametrize("limit", [decontamination.BROADCAST_HASHES, 2])
+def test_hits_are_the_same_with_a_set_and_with_a_filter(spark, items, monkeypatch, limit):
     monkeypatch.setattr(decontamination, "BROADCAST_HASHES", limit)
     found = benchmark_overlap(documents(spark, ROWS), items)
-    assert ("LeftSemi" in plan_of(found)) == bool(limit) and "Python" not in plan_of(found)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(found))
+    assert not re.search("Python|Arrow", plan_of(found))
     assert rows_of(found) == in_order((doc_id, *overlap_by_hand(text)) for doc_id, text in ROWS)
 
 
