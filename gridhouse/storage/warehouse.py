@@ -184,7 +184,7 @@ class Warehouse:
         """
         replaced = () if append else self.folders(table, periods)
         rows = rows if gathered else self.gather(rows, dated_by)
-        return self._write(table, rows.selectExpr("*", "'rows' AS kind"), dated_by, order, replaced)
+        return self._write(table, rows, dated_by, order, replaced)
 
     def stage_changes(
         self,
@@ -208,7 +208,7 @@ class Warehouse:
             WHEN 'deleted' THEN array('retired')
             ELSE array('rows', 'retired') END"""
         rows = changes.selectExpr("* EXCEPT (change)", f"explode({kinds}) AS kind")
-        staged = self._write(table, rows, dated_by, order, replaced=())
+        staged = self._write(table, rows, dated_by, order, by_kind=True)
         retired_rows = staged.after.retired_rows + seen.get["retired"]
         return replace(staged, after=replace(staged.after, key=[*key], retired_rows=retired_rows))
 
@@ -271,9 +271,10 @@ class Warehouse:
         rows: DataFrame,
         dated_by: str | None,
         order: Sequence[str],
-        replaced: Collection[str],
+        replaced: Collection[str] = (),
+        by_kind: bool = False,
     ) -> Staged:
-        """Write a batch of gathered rows, each with its `kind`, in the place of some folders."""
+        """Write gathered rows in the place of some folders; `by_kind` if they have that column."""
         before = self._manifest.tables.get(table)
         kept = set(self.folders(table)).difference(replaced)
         columns = {name: type_ for name, type_ in rows.dtypes if name != "kind"}
@@ -282,11 +283,14 @@ class Warehouse:
             raise StorageError(f"Upgrade {table} first; it differs in {', '.join(sorted(changed))}")
 
         batch = self.version * _BATCHES_PER_VERSION + secrets.randbelow(_BATCHES_PER_VERSION)
-        home, added = self.root.child(table), [f"batch={batch}"]
-        levels = ["kind", *(self._splits(dated_by) if dated_by else ())]
-        rows = rows.sortWithinPartitions(*levels, *order)
+        home, levels = self.root.child(table), [*self._splits(dated_by)] if dated_by else []
+        added = [f"batch={batch}/{_ROWS}"]
+        if by_kind:
+            added, levels = [f"batch={batch}"], ["kind", *levels]
+        if order:
+            rows = rows.sortWithinPartitions(*levels, *order)
         rows.write.partitionBy(*levels).parquet(home.child(added[0]).path)
-        self._written.append((table, added[0]))
+        self._written.append((table, batch_of(added[0])))
         for _ in levels:
             added = [f"{parent}/{name}" for parent in added for name in home.child(parent).names()]
 

@@ -119,7 +119,9 @@ def test_files_follow_the_size_of_a_period_and_not_the_tasks(spark, warehouse):
     days = "date_add(DATE '2025-12-20', int(id % 24)) AS day"
     rows = spark.range(0, 20_000, 1, 16).selectExpr(days, "xxhash64(id) AS value")
     warehouse.publish([warehouse.stage("series", rows, dated_by="day", order=["value"])])
-    assert len(warehouse.read("series").inputFiles()) == 2
+    in_files = rows_of(warehouse.read_located("series"), "file.path", "file.row", "value")
+    assert len({row[0] for row in in_files}) == 2
+    assert in_files == sorted(in_files, key=lambda row: (row[0], row[2]))
 
     assert [compact(warehouse, "series", file_bytes=30_000) for _ in range(2)] == [True, False]
     located = warehouse.read_located("series").where("year_month = 202601")
