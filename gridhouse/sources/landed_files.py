@@ -92,8 +92,9 @@ def verify_files(spark: SparkSession, files: Collection[LandedFile]) -> None:
     if not files:
         return
     tables = _per_table(files)
-    side_by_side(spark, (partial(_verify_together, spark, some) for some in tables))
-    suspects = stack(_with_defaults(spark, some) for some in tables).distinct().collect()
+    checks = [partial(_verify_together, spark, some) for some in tables]
+    scan = stack(_with_defaults(spark, some) for some in tables).distinct()
+    *_, suspects = side_by_side(spark, [*checks, scan.collect])
     by_uri = {file.uri: file for file in files}
     side_by_side(spark, (partial(_verify_together, spark, [by_uri[uri]]) for (uri,) in suspects))
 

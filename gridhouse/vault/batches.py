@@ -28,7 +28,7 @@ from gridhouse.session import side_by_side
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.warehouse import Warehouse
 from gridhouse.vault.model import Mapping
-from gridhouse.vault.targets import InsertOnly, SeriesSatellite, Target
+from gridhouse.vault.targets import RecordSatellite, SeriesSatellite, Target
 
 RECORD_SOURCE = "OLTP"
 
@@ -90,24 +90,20 @@ def stage_target(warehouse: Warehouse, target: Target, batch: Batch) -> Prepared
         if not periods and target.name in warehouse.tables:
             return Prepared.nothing([target.name])
     stored, offered = warehouse.stored(target.name, periods), target.offered(batch.resolved)
-    touched = touched_by_batch(stored, offered, target.record_key, batch.size)
-    stage = partial(warehouse.stage_changes, key=target.key)
-    if batch.replay:
-        merged = _replayed(target, touched, offered)
-    elif isinstance(target, InsertOnly):
-        merged = target.merge(touched, offered)
-    elif isinstance(target, SeriesSatellite):
-        merged = target.merge(touched, offered, batch.one_extract)
-    else:
+    rewrites = isinstance(target, RecordSatellite) and not batch.replay
+    if rewrites:
         touched, untouched = split_by_batch(stored, offered, target.record_key, batch.size)
-        merged, stage = with_untouched(target.merge(touched, offered), untouched), None
+        merged = with_untouched(target.merge(touched, offered), untouched)
+    else:
+        merged = warehouse.gather(_changes(target, stored, offered, batch), dated_by)
 
-    merged, counting = count_changes(warehouse.gather(merged, dated_by))
+    merged, counting = count_changes(merged)
     rows = with_columns(merged, record_source=f"'{RECORD_SOURCE}'")
-    if stage:
-        staged = stage(target.name, rows, dated_by=dated_by, order=target.key, gathered=True)
+    layout = {"dated_by": dated_by, "order": target.key, "gathered": True}
+    if rewrites:
+        staged = warehouse.stage(target.name, rows.drop("change"), **layout)
     else:
-        staged = warehouse.stage(target.name, rows.drop("change"), order=target.key)
+        staged = warehouse.stage_changes(target.name, rows, target.key, **layout)
     counts = counting.get
     return Prepared([staged], {target.name: counts}, sum(counts.values()) - counts["unchanged"])
 
@@ -141,11 +137,18 @@ def written_batch(mapping: Mapping, looked_up: DataFrame) -> Batch:
     return Batch(resolved, rows.where(f"NOT ({mapping.has_parents})"), size)
 
 
-def _replayed(target: Target, stored: DataFrame | None, offered: DataFrame) -> DataFrame:
-    """The changes that make the offered records what a first load of their deliveries gives."""
-    if stored is not None:
-        stored = stored.join(offered.select(*target.record_key), target.record_key, "left_semi")
-    return differences(stored, target.merge(None, offered).drop("change"), target.key)
+def _changes(
+    target: Target, stored: DataFrame | None, offered: DataFrame, batch: Batch
+) -> DataFrame:
+    """The rows to change. A replay makes its records what a first load of them would."""
+    stored = touched_by_batch(stored, offered, target.record_key, batch.size)
+    if batch.replay:
+        if stored is not None:
+            stored = stored.join(offered.select(*target.record_key), target.record_key, "left_semi")
+        return differences(stored, target.merge(None, offered).drop("change"), target.key)
+    if isinstance(target, SeriesSatellite):
+        return target.merge(stored, offered, batch.one_extract)
+    return target.merge(stored, offered)
 
 
 def _stage_refusals(warehouse: Warehouse, mapping: Mapping, batch: Batch) -> Prepared:

@@ -46,10 +46,10 @@ class Intake:
         warehouse.root.child(_FOLDER).create(name, text)
         return {_mark(self.step): name}
 
-    def unfinished(self, landing: Landing) -> list[LandedFile]:
-        """The files of the step's source and of its parents that it has not loaded in full."""
-        files = landing.files(table for table in self.step.reads if not table.snapshot)
-        return [file for file in files if self.loaded.get(file.stamp, ()) is not None]
+    def unfinished(self, files: Iterable[LandedFile]) -> list[LandedFile]:
+        """Those files of the step's source and of its parents that it has not loaded in full."""
+        own = (file for file in files if file.table in self.step.reads and not file.table.snapshot)
+        return [file for file in own if self.loaded.get(file.stamp, ()) is not None]
 
 
 class Arrivals:
@@ -62,7 +62,7 @@ class Arrivals:
     def __init__(self, landing: Landing, before: Intake) -> None:
         self._before = before
         self._extracts: dict[str, set[datetime]] = {}
-        files, due = before.unfinished(landing), {}
+        files, due = before.unfinished(landing.files(before.step.reads)), {}
         for file, visible in landing.contents(files).items():
             if unloaded := visible.difference(before.loaded.get(file.stamp, ())):
                 due[file.stamp] = unloaded

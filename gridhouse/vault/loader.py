@@ -12,12 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gridhouse.operators.constraints import enforce, findings
 from gridhouse.operators.scratch import intermediates
 from gridhouse.plans.steps import PlanError, Prepared, Step, run_steps, validate
+from gridhouse.session import side_by_side
 from gridhouse.sources.declarations import SourceTable
 from gridhouse.sources.landing import Landing
 from gridhouse.storage.warehouse import Warehouse
@@ -45,8 +47,11 @@ def load_vault(
     """
     validate_mappings(mappings)
     intakes = [Intake.of(warehouse, one) for one in mappings if not one.source.snapshot]
-    landing.verify(sources_of(mappings), checked={at for one in intakes for at in one.loaded})
-    contents = landing.contents({file for one in intakes for file in one.unfinished(landing)})
+    sources, checked = sources_of(mappings), {stamp for one in intakes for stamp in one.loaded}
+    files = landing.files(sources)
+    unfinished = {file for intake in intakes for file in intake.unfinished(files)}
+    surveys = partial(landing.verify, sources, checked), partial(landing.contents, unfinished)
+    _, contents = side_by_side(warehouse.spark, surveys)
     progress = filter(None, (loaded_until(warehouse, mapping) for mapping in mappings))
     newest = max(set(progress).union(*contents.values()), default=None)
     arrivals = {intake.step.name: Arrivals(landing, intake) for intake in intakes}
