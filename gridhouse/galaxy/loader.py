@@ -12,7 +12,7 @@ from gridhouse.galaxy.dimensions import LIST_DIMENSIONS, STATES
 from gridhouse.galaxy.facts import ALL_FACTS, EventFact, Fact, SeriesFact
 from gridhouse.galaxy.generated import DEFAULT_BOUNDS, JUNK_DIMENSION, CalendarBounds
 from gridhouse.galaxy.readers import StoredGalaxy
-from gridhouse.galaxy.staleness import can_compare, stale_part
+from gridhouse.galaxy.staleness import can_compare, stale_part, unchanged, version_tables
 from gridhouse.galaxy.tables import (
     CALENDAR,
     CLOCK,
@@ -28,8 +28,10 @@ from gridhouse.operators.series import minute_collisions
 from gridhouse.plans.steps import PlanError, Prepared, Step, run_steps
 from gridhouse.sources.assets import ALL_KINDS, LINE, SUBSTATION, AssetKind
 from gridhouse.sources.landing import utc_now
+from gridhouse.storage.manifest import Marks
 from gridhouse.storage.warehouse import Warehouse
-from gridhouse.vault.readers import SUBJECTS, StoredVault, Vault
+from gridhouse.vault.mappings import ASSET_STEPS
+from gridhouse.vault.readers import StoredVault, Vault
 
 STAGE = "galaxy"
 
@@ -101,7 +103,7 @@ class _GalaxyLoad:
 
         for order, kind in zip((60, 70, 80), ALL_KINDS):
             table, build = GalaxyTable.of_assets(kind), partial(self._asset_dimension, kind)
-            source = [kind.satellite(subject) for subject in SUBJECTS]
+            source = ASSET_STEPS[kind].tables
             parents = SUBSTATION.dimension if kind is LINE else STATES.name
             yield self._dimension_step(order, table, source, build, needs=[parents])
 
@@ -120,7 +122,10 @@ class _GalaxyLoad:
         needs: Sequence[str] = (),
     ) -> Step:
         def prepare(warehouse: Warehouse) -> Prepared:
-            return stage_upsert(warehouse, table, build(), self._loaded_at)
+            basis, work = self._basis(warehouse, table.name), Prepared.nothing([table.name])
+            if table is CALENDAR or not basis or not unchanged(warehouse, basis, [*source, *needs]):
+                work = stage_upsert(warehouse, table, build(), self._loaded_at)
+            return work.marking(self._marks(warehouse, table.name))
 
         return Step(table.name, order, ", ".join(source), [table.name], prepare, needs)
 
@@ -135,19 +140,16 @@ class _GalaxyLoad:
         return dimensions.asset_dimension(self.vault, kind, self._galaxy.parents(kind))
 
     def _stage_fact(self, fact: Fact, warehouse: Warehouse) -> Prepared:
-        basis_mark = f"{STAGE}.{fact.name}.built_from"
-        vault, scope = self.vault, None
-        marks = {
-            basis_mark: warehouse.version if self._reads_own_vault else None,
-            loaded_mark(fact.name): self._loaded_at.isoformat(),
-        }
-        if self._reads_own_vault:
-            vault, basis = StoredVault(warehouse), warehouse.mark(basis_mark)
-            if self._incremental and basis and can_compare(warehouse.snapshot(basis), fact):
-                stale = stale_part(warehouse, warehouse.snapshot(basis), fact)
-                if not stale.size:
-                    return Prepared.nothing([fact.name]).marking(marks)
-                vault, scope = stale.vault, stale.scope
+        vault, scope = StoredVault(warehouse) if self._reads_own_vault else self.vault, None
+        basis, marks = self._basis(warehouse, fact.name), self._marks(warehouse, fact.name)
+        up_to_date = Prepared.nothing([fact.name]).marking(marks)
+        if basis and unchanged(warehouse, basis, [*fact.source, *version_tables(fact)]):
+            return up_to_date
+        if basis and can_compare(basis, fact):
+            stale = stale_part(warehouse, basis, fact)
+            if not stale.size:
+                return up_to_date
+            vault, scope = stale.vault, stale.scope
 
         # The first fact to get here writes one lookup that serves all facts of the run.
         self._galaxy.asset_lookup(self._kinds, vault.asset_key, with_states=True)
@@ -155,6 +157,20 @@ class _GalaxyLoad:
         work = stage_upsert(warehouse, GalaxyTable.of_fact(fact), rows, self._loaded_at, scope)
         return work.marking(marks)
 
+    def _basis(self, warehouse: Warehouse, table: str) -> Warehouse | None:
+        """In an incremental load, the snapshot that a table was last built from, if any."""
+        version = warehouse.mark(_basis_mark(table))
+        usable = version and self._incremental and self._reads_own_vault
+        return warehouse.snapshot(version) if usable else None
+
+    def _marks(self, warehouse: Warehouse, table: str) -> Marks:
+        basis = warehouse.version if self._reads_own_vault else None
+        return {_basis_mark(table): basis, loaded_mark(table): self._loaded_at.isoformat()}
+
+
+def _basis_mark(table: str) -> str:
+    return f"{STAGE}.{table}.built_from"
+
 
 def _with_prerequisites(steps: Sequence[Step], tables: Collection[str]) -> list[Step]:
     wanted = set(tables)

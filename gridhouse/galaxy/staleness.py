@@ -8,7 +8,7 @@ would come out as it is stored, so it is neither built, compared nor written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,9 +36,19 @@ class StalePart:
     size: int
 
 
+def unchanged(now: Warehouse, then: Warehouse, tables: Iterable[str]) -> bool:
+    """Whether nothing has been written to some tables since an earlier snapshot."""
+    return all(now.folders(table) == then.folders(table) for table in tables)
+
+
+def version_tables(fact: Fact) -> list[str]:
+    """The dimensions from which a fact gets its assets' versions and states."""
+    return [STATES.name, *(kind.dimension for kind in with_origins(fact.kinds))]
+
+
 def can_compare(built_from: Warehouse, fact: Fact) -> bool:
     """Whether the snapshot that a fact was built from still has the files to compare with."""
-    tables = [STATES.name, *(kind.dimension for kind in with_origins(fact.kinds))]
+    tables = version_tables(fact)
     if isinstance(fact, EventFact):
         tables.append(fact.events.details.satellite.name)
     return all(is_readable(built_from, table) for table in tables)
@@ -46,7 +56,9 @@ def can_compare(built_from: Warehouse, fact: Fact) -> bool:
 
 def stale_part(now: Warehouse, built_from: Warehouse, fact: Fact) -> StalePart:
     """The asset-days, or the events, whose inputs differ from those in an earlier snapshot."""
-    spans = materialize(_changed_spans(now, built_from, fact), "changed-versions")
+    spans = _changed_spans(now, built_from, fact)
+    same_versions = unchanged(now, built_from, version_tables(fact))
+    spans = spans.where("false") if same_versions else materialize(spans, "changed-versions")
     if isinstance(fact, SeriesFact):
         return _stale_days(now, built_from, fact, spans)
     return _stale_events(now, built_from, fact, spans)

@@ -1,5 +1,6 @@
 """A refresh rebuilds exactly the asset-days of a fact that a new extract affects."""
 
+import shutil
 from datetime import datetime
 from decimal import Decimal
 
@@ -50,22 +51,21 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
-    def load(warehouse, *extracts):
-        folder = land_nothing(tmp_path_factory.mktemp("landing"))
-        for number, extract in enumerate(extracts, start=1):
-            for table, rows in extract.items():
-                land(folder, table, ({**row, "extracted_at": noon(number)} for row in rows), number)
+    def load(warehouse, folder, number, extract):
+        for table, rows in extract.items():
+            land(folder, table, ({**row, "extracted_at": noon(number)} for row in rows), number)
         load_vault(Landing(spark, str(folder)), warehouse, STEPS)
         load_galaxy(warehouse, only=[GENERATION.name], incremental=True)
         return folder
 
     first = Warehouse(spark, str(tmp_path_factory.mktemp("first")))
-    load(first, FIRST_EXTRACT)
+    landed = load(first, land_nothing(tmp_path_factory.mktemp("landing")), 1, FIRST_EXTRACT)
 
     def refresh(case):
         table, row, _ = CASES[case]
-        warehouse = copy_of(first, tmp_path_factory.mktemp("second"))
-        return first, warehouse, load(warehouse, FIRST_EXTRACT, {table: [row]})
+        home = tmp_path_factory.mktemp("second")
+        warehouse, folder = copy_of(first, home), shutil.copytree(landed, home / "landing")
+        return first, warehouse, load(warehouse, folder, 2, {table: [row]})
 
     with computed_ahead(request, refresh) as futures:
         yield futures
@@ -88,4 +88,5 @@ def test_a_correction_builds_and_writes_only_its_asset_day(request, outcomes, ca
     assert rows_of(built_from, "generation_output_mw") == [(60,)]
     written = after.written_since(GENERATION.name, before)
     assert rows_of(written, "sk_date", "last_change") == [(20250415, "updated")]
+    assert before.folders("dim_power_plant") == after.folders("dim_power_plant")
     assert set(before.folders(GENERATION.name)) < set(after.folders(GENERATION.name))
