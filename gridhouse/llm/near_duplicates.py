@@ -29,11 +29,12 @@ from gridhouse.llm.documents import KEY, KEY_COLUMNS, ROW_ID, TEXT, without_docu
 from gridhouse.llm.order_minhash import Likeness, with_occurrences, word_hashes
 from gridhouse.operators.graph import component_roots
 from gridhouse.operators.joins import rows_with_keys, splittable_join
-from gridhouse.operators.relational import aggregate, first_per_key
+from gridhouse.operators.relational import aggregate, first_per_key, observe
 from gridhouse.operators.scratch import intermediates, materialize, materialize_counting
 
-# About how many shingles either side of a tile holds.
+# Either side of a tile holds about one task's share of all shingles, within these bounds.
 TILE_SHINGLES = 250_000
+FEWEST_TILE_SHINGLES = 10_000
 
 _DIGEST = ("digest_high", "digest_low")
 _LINKS_AT_ONCE = 10_000
@@ -196,12 +197,15 @@ def _verify(members: DataFrame, words: DataFrame, likeness: Likeness) -> DataFra
 
     `members` has `group`, `node`, `size`, `probe`, and the `part` that a node is known to be in.
     """
+    members, seen = observe(members, shingles="nvl(sum(size), 0)")
     members = materialize(members, "groups")
+    share = seen.get["shingles"] // _partitions(members)
+    side = min(max(share, FEWEST_TILE_SHINGLES), TILE_SHINGLES)
     blocks = aggregate(
         members,
         ["group"],
-        across=f"ceil(sum(IF(probe, size, 0)) / {TILE_SHINGLES})",
-        down=f"ceil(sum(IF(probe, 0, size)) / {TILE_SHINGLES})",
+        across=f"least(count_if(probe), ceil(sum(IF(probe, size, 0)) / {side}))",
+        down=f"least(count_if(NOT probe), ceil(sum(IF(probe, 0, size)) / {side}))",
     )
     placed = splittable_join(members, blocks, ["group"]).selectExpr(
         "*",
