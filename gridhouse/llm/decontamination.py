@@ -34,8 +34,8 @@ WINDOW_WORDS = 10
 # The most 64-bit values that are broadcast. More hashes become a Bloom filter of that size.
 BROADCAST_HASHES = 1 << 22
 
-# All ASCII characters but letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All ASCII characters but letters and digits. Java matches a list of them faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _GAP = f"[{_SEPARATORS}]*"
 _WORDS = f"regexp_extract_all({ascii_lower('text')}, {literal(_WORD)}, 0) AS words"
