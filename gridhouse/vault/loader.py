@@ -50,8 +50,8 @@ def load_vault(
     sources, checked = sources_of(mappings), {stamp for one in intakes for stamp in one.loaded}
     files = landing.files(sources)
     unfinished = {file for intake in intakes for file in intake.unfinished(files)}
-    surveys = partial(landing.verify, sources, checked), partial(landing.contents, unfinished)
-    _, contents = side_by_side(warehouse.spark, surveys)
+    scans = partial(landing.verify, sources, checked), partial(landing.contents, unfinished)
+    _, contents = side_by_side(warehouse.spark, scans)
     progress = filter(None, (loaded_until(warehouse, mapping) for mapping in mappings))
     newest = max(set(progress).union(*contents.values()), default=None)
     arrivals = {intake.step.name: Arrivals(landing, intake) for intake in intakes}
