@@ -49,7 +49,7 @@ def measurement_vault(
         return stage_batch(snapshot, landing.reopened(), feed, batch)
 
     arrivals = feed.select(landing.stream(feed.source, files_per_batch))
-    return StreamJob("measurement_vault", warehouse, arrivals, stage)
+    return StreamJob("measurement_vault", landing, [feed.source], warehouse, arrivals, stage)
 
 
 def generation_fact(
@@ -59,9 +59,10 @@ def generation_fact(
 
     Files may come in any order: a minute keeps its latest reading, as last delivered.
     """
-    arrivals = GENERATION.feed.select(landing.stream(GENERATION.feed.source, files_per_batch))
+    feed = GENERATION.feed
+    arrivals = feed.select(landing.stream(feed.source, files_per_batch))
     by_id = arrivals.withColumnRenamed("asset_id", "source_id")
-    return StreamJob("generation_fact", warehouse, by_id, _stage_generation)
+    return StreamJob("generation_fact", landing, [feed.source], warehouse, by_id, _stage_generation)
 
 
 def work_order_history(
@@ -71,14 +72,15 @@ def work_order_history(
 
     Extracts must arrive in order, but a batch may hold a piece of one or several of them.
     """
-    arrivals = landing.stream(tables.WORK_ORDER, files_per_batch).selectExpr(
+    source = tables.WORK_ORDER
+    orders = landing.stream(source, files_per_batch).selectExpr(
         "order_number",
         f"{EFFECTIVE_DAY} AS start_date",
         f"{hash_diff(*WORK_ORDER_DETAILS)} AS hash_diff",
         *WORK_ORDER_DETAILS,
         "extracted_at",
     )
-    return StreamJob("work_order_history", warehouse, arrivals, _stage_work_orders)
+    return StreamJob("work_order_history", landing, [source], warehouse, orders, _stage_work_orders)
 
 
 def occurrence_links(
@@ -94,7 +96,8 @@ def occurrence_links(
         "occurrence_id", "ticket_number", "extracted_at"
     )
     arrivals = stack([tickets, links.select(landing.stream(links.source, files_per_batch))])
-    return StreamJob("occurrence_links", warehouse, arrivals, partial(_stage_links, landing))
+    sources, stage = [tables.GRID_OCCURRENCE, links.source], partial(_stage_links, landing)
+    return StreamJob("occurrence_links", landing, sources, warehouse, arrivals, stage)
 
 
 def _stage_generation(warehouse: Warehouse, batch: DataFrame) -> Prepared:

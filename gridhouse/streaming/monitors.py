@@ -41,14 +41,14 @@ def hourly_load(
     latest value of every reading is stored too, and the hours that a batch touches are summed up
     afresh from those, each for its own substation only.
     """
-    arrivals = (
+    loads = (
         landing.stream(tables.MEASUREMENT, files_per_batch)
         .where(is_one_of([SUBSTATION]))
         .selectExpr(
             "asset_id AS substation_id", "reading_timestamp", "extracted_at", "system_load_mw"
         )
     )
-    return StreamJob("hourly_load", warehouse, arrivals, _stage_hours)
+    return StreamJob("hourly_load", landing, [tables.MEASUREMENT], warehouse, loads, _stage_hours)
 
 
 def frequency_excursions(
@@ -75,7 +75,8 @@ def frequency_excursions(
         .selectExpr(*_POINT, "reading_timestamp AS first_timestamp", "frequency_hz")
     )
     pause = f"INTERVAL '{longest_pause_minutes:d}' MINUTE"
-    return StreamJob("frequency_excursions", warehouse, arrivals, partial(_stage_alerts, pause))
+    sources, stage = [tables.MEASUREMENT], partial(_stage_alerts, pause)
+    return StreamJob("frequency_excursions", landing, sources, warehouse, arrivals, stage)
 
 
 def _stage_hours(warehouse: Warehouse, batch: DataFrame) -> Prepared:

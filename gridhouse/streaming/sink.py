@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,21 +14,28 @@ from pyspark.sql.streaming import StreamingQuery
 from gridhouse.files import Folder
 from gridhouse.operators.scratch import intermediates
 from gridhouse.plans.steps import Prepared
+from gridhouse.sources.declarations import SourceTable
+from gridhouse.sources.landing import Landing
 from gridhouse.storage.upkeep import compact
 from gridhouse.storage.warehouse import Warehouse
 
 # A period is compacted once its changes have spread over more folders than this.
 MOST_FOLDERS = 256
 
+_VERIFIED = "verified"
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of `arrivals`, and how to `stage` one batch of them on a warehouse snapshot.
 
-    A job that `frees_replaced` removes the files that it wrote once it has compacted them.
+    The arrivals come from the `sources` in a landing folder. A job that `frees_replaced` removes
+    the files that it wrote once it has compacted them.
     """
 
     name: str
+    landing: Landing
+    sources: Sequence[SourceTable]
     warehouse: Warehouse
     arrivals: DataFrame
     stage: Callable[[Warehouse, DataFrame], Prepared]
@@ -61,6 +70,7 @@ class StreamJob:
         self.warehouse.catch_up()
         if this_batch == self.warehouse.mark(mark):
             return
+        self._verify_new_files()
         with intermediates(self.warehouse.spark):
             work = self.stage(self.warehouse.snapshot(), batch).marking({mark: this_batch})
         self.warehouse.publish(work.staged, work.marks)
@@ -69,6 +79,22 @@ class StreamJob:
         if self.frees_replaced:
             self.warehouse.free_replaced()
 
+    def _verify_new_files(self) -> None:
+        """Raise `SchemaError` for a file that lacks a column, which the stream would read as null.
+
+        Good files are noted beside the checkpoint, so each is opened only once.
+        """
+        landing = self.landing.reopened()
+        landing.verify(self.sources, self._verified)
+        if new := {file.stamp for file in landing.files(self.sources)} - self._verified:
+            self._checkpoint.child(_VERIFIED).create(f"{uuid4().hex}.json", json.dumps(sorted(new)))
+            self._verified.update(new)
+
+    @cached_property
+    def _verified(self) -> set[str]:
+        notes = self._checkpoint.child(_VERIFIED)
+        return {stamp for name in notes.names() for stamp in json.loads(notes.read(name))}
+
     @property
     def _checkpoint(self) -> Folder:
         return self.warehouse.root.child(f"_streams/{self.name}")

@@ -4,7 +4,9 @@ import random
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gridhouse.catalog import QUERIES, STREAMS
 from gridhouse.galaxy.loader import load_galaxy
@@ -89,3 +91,23 @@ def test_stream_survives_disorder_stops_and_mishaps(
 ):
     stated_by = "fact_energy_generation" if stream == "generation_fact" else f"stream_{stream}"
     PlainSql(messy_dir).assert_states(specification(stated_by), results[request.node.name].result())
+
+
+@pytest.mark.parametrize(
+    ("stream", "column"),
+    [("hourly_load", "system_load_mw"), ("frequency_excursions", "frequency_hz")],
+)
+def test_a_file_without_a_column_stops_a_stream_until_it_is_replaced(
+    spark, messy, messy_dir, tmp_path, warehouse, stream, column
+):
+    folder, table = tmp_path / "landing", tables.MEASUREMENT
+    *_, spoilt = (land(folder, table, piece(messy, table, n), n) for n in range(PIECES))
+    whole = pq.read_table(spoilt)
+    pq.write_table(whole.drop_columns(column), spoilt)
+    with pytest.raises(StreamingQueryException, match=f"{spoilt.name}: {column} is missing"):
+        STREAMS[stream](Landing(spark, str(folder)), warehouse).drain()
+    assert warehouse.version == 0
+
+    pq.write_table(whole, spoilt)
+    resumed = QUERIES[f"stream_{stream}"](spark, str(folder), warehouse=warehouse)
+    PlainSql(messy_dir).assert_states(specification(f"stream_{stream}"), resumed)
