@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count, repeat
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from gridhouse.llm.batches import map_texts
 from gridhouse.llm.html_tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, ROW_GROUPS, Element, Page
 
+_BULLET = "- "
 _CELL_SEPARATOR = " | "
 # Padding is bounded, so that one odd cell cannot inflate every row. Wider text just overflows.
 _WIDEST_COLUMN = 60
@@ -27,6 +27,7 @@ _LONGEST_SPAN = 64
 _PREFORMATTED = ("pre", "textarea", "xmp")
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
 _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row")
+_KEEPS_SPACING = {"pre": True, "pre-wrap": True, "break-spaces": True, "normal": False}
 _COLLAPSIBLE = re.compile("[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 
 
@@ -48,13 +49,33 @@ def render(html: str) -> str:
     return "\n".join(_lines_of(page.root, _Context(page)))
 
 
+class _Markers:
+    """The markers of one list's items, which are asked for in order."""
+
+    def __init__(self, owner: Element) -> None:
+        self._ordered = owner.tag == "ol"
+        self._kind = owner.attributes.get("type")
+        self._step = -1 if "reversed" in owner.attributes else 1
+        items = sum(not isinstance(child, str) and child.tag == "li" for child in owner.children)
+        self._next = _number(owner, "start", items if self._step < 0 else 1)
+
+    def of(self, item: Element) -> str:
+        if not self._ordered:
+            return _BULLET
+        number = _number(item, "value", self._next)
+        self._next = number + self._step
+        if self._kind in ("a", "A") and 1 <= number <= 26:
+            return f"{chr(ord(self._kind) + number - 1)}. "
+        return f"{number}. "
+
+
 class _Context(NamedTuple):
     """What an element inherits. `markers` are those of the list that it is in."""
 
     page: Page
     visible: bool = True
     preformatted: bool = False
-    markers: Iterator[str] | None = None
+    markers: _Markers | None = None
 
     def entering(self, style: dict[str, str]) -> _Context | None:
         """The context inside an element of that style; None if it takes no part in the layout."""
@@ -133,11 +154,10 @@ def _lay_out(node: Element | str, flow: _Flow, outer: _Context) -> None:
     is_block = style["display"] in _BLOCK_DISPLAYS if "display" in style else tag in _OWN_LINE
     is_block |= tag == "table"
     set_off = tag in PARAGRAPHS and not (tag in LISTS and context.markers)
-    if tag in _PREFORMATTED:
-        context = context._replace(preformatted=True)
-    elif tag in LISTS:
-        numbers = (f"{number}. " for number in count(_number(node, "start")))
-        context = context._replace(markers=numbers if tag == "ol" else repeat("- "))
+    if tag in _PREFORMATTED or style.get("white-space") in _KEEPS_SPACING:
+        context = context._replace(preformatted=_KEEPS_SPACING.get(style.get("white-space"), True))
+    if tag in LISTS:
+        context = context._replace(markers=_Markers(node))
 
     if is_block:
         flow.margin(set_off)
@@ -146,7 +166,7 @@ def _lay_out(node: Element | str, flow: _Flow, outer: _Context) -> None:
     elif tag == "table":
         flow.place(_table_lines(node, context))
     elif tag == "li" and is_block:
-        marker = next(context.markers) if context.markers else "- "
+        marker = context.markers.of(node) if context.markers else _BULLET
         flow.place(_lines_of(node, context), marker)
     elif tag in ("blockquote", "dd") and is_block:
         flow.place(_lines_of(node, context), "  ")
@@ -233,7 +253,7 @@ def _span(cell: Element, name: str) -> int:
     return min(max(_number(cell, name), 1), _LONGEST_SPAN)
 
 
-def _number(element: Element, name: str) -> int:
-    """A numeric attribute; 1 if it is missing or no number."""
+def _number(element: Element, name: str, default: int = 1) -> int:
+    """A numeric attribute; the default if it is missing or no number."""
     number = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(name, ""))
-    return int(number[1]) if number else 1
+    return int(number[1]) if number else default

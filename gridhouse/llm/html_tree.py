@@ -50,7 +50,9 @@ _MARKUP = re.compile(
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility)\s*+:\s*+([\w-]+)")
+_DECLARATION = re.compile(
+    r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]++)\s*+(?:(!)\s*+important)?"
+)
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
@@ -89,7 +91,7 @@ class Page:
         self._add_text(html[place:])
 
     def style_of(self, element: Element) -> dict[str, str]:
-        """An element's own `display` and `visibility`, where something sets them.
+        """An element's own `display`, `visibility` and `white-space`, where something sets them.
 
         They come from its tag, its attributes, and the page's rules for a single tag, class or id.
         """
@@ -103,8 +105,8 @@ class Page:
             for selector in _selectors(element):
                 style.update(self._rules.get(selector, ()))
         if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
+            style.update(_declarations(attributes["style"]))
+        return style and style | {name[1:]: style[name] for name in style if name[0] == "!"}
 
     def _add_text(self, text: str) -> None:
         if text:
@@ -123,7 +125,7 @@ class Page:
         pieces = re.split("([{}])", _CSS_COMMENT.sub("", sheet))
         depth = 0
         for before, brace, after in zip(pieces[::2], pieces[1::2], pieces[2::2]):
-            if brace == "{" and not depth and (style := _DECLARATION.findall(after.lower())):
+            if brace == "{" and not depth and (style := _declarations(after)):
                 for selector in before.rpartition(";")[2].split(","):
                     self._rules.setdefault(selector.strip(), {}).update(style)
             depth = depth + 1 if brace == "{" else max(0, depth - 1)
@@ -201,6 +203,11 @@ class Page:
         return depth > 0
 
 
+def _declarations(css: str) -> dict[str, str]:
+    """The properties that bear on layout. The name of an important one starts with `!`."""
+    return {weight + name: value for name, value, weight in _DECLARATION.findall(css.lower())}
+
+
 def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 

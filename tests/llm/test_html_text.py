@@ -27,6 +27,19 @@ PAGES = {
         "<ol start=9><li>a<ul><li>b<li>c</ul><li>d<br>e</ol>",
         "9. a\n   - b\n   - c\n10. d\n    e",
     ),
+    "important rules": (
+        "<style>.off {display:none !important} #on {display:block}</style>"
+        "<p class=off id=on>a<p class=off style=display:block>b"
+        "<p class=off style='display:block!important'>c",
+        "c",
+    ),
+    "renumbered list": ("<ol><li>a<li value=7>b<li>c</ol>", "1. a\n7. b\n8. c"),
+    "countdown": ("<ol reversed><li>a<li>b<li>c</ol>", "3. a\n2. b\n1. c"),
+    "lettered list": ("<ol type=A><li>x<ol type=a start=2><li>y</ol></ol>", "A. x\n   b. y"),
+    "styled spacing": (
+        "<div style='white-space: pre-wrap'>a  b\n c</div><pre style=white-space:normal>d\n e",
+        "a  b\n c\n\nd e",
+    ),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl>", "a\n  b\nc"),
     "preformatted": ("<p>a</p><pre>\n  x\n\n  y</pre>", "a\n\n  x\n\n  y"),
     "table": (
