@@ -4,6 +4,9 @@ The hashes of the benchmark's word n-grams are broadcast. Every window of a docu
 where the document lies, so only the few that match leave their task. Those are verified word by
 word. All of it runs in the JVM.
 
+The items of a benchmark often share a template. So a window meets each distinct n-gram once,
+however many items hold it, and items are looked up per document rather than per window.
+
 A word is a run of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased. An
 item with fewer words than a window is one n-gram; a null or wordless item has none. An item
 without an `item_id` causes hits but is not listed. Repeated items change nothing. See `documents`
@@ -50,7 +53,19 @@ def benchmark_overlap(
     counted = docs.selectExpr(
         "doc_id", *KEY_COLUMNS, f"bigint(regexp_count({TEXT}, {literal(_WORD)})) AS n_words"
     )
-    return splittable_join(counted, _hits(docs, benchmark, window), KEY, "left").selectExpr(
+    met = (
+        _hits(docs, benchmark, window)
+        .selectExpr(*KEY, "hit_words", "posexplode(item_sets) AS (place, item_set)")
+        .selectExpr(*KEY, "item_set", "IF(place = 0, hit_words, NULL) AS hit_words")
+    )
+    item_sets = _ngrams(benchmark, window).select("item_set", "item_ids").distinct()
+    found = aggregate(
+        splittable_join(met, item_sets, ["item_set"]),
+        KEY,
+        hit_words="any_value(hit_words, true)",
+        item_ids="sort_array(array_distinct(flatten(collect_list(item_ids))))",
+    )
+    return splittable_join(counted, found, KEY, "left").selectExpr(
         "doc_id",
         "n_words",
         "nvl(hit_words, array()) AS hit_words",
@@ -77,8 +92,9 @@ def cut_contaminated_spans(
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """The `hit_words` and `item_ids` of the documents that have any, by `KEY`."""
-    grams, seen = observe(_ngrams(benchmark, window), size="count(*)", widths="collect_set(width)")
+    """The `hit_words` and `item_sets` of the documents that have any, by `KEY`."""
+    grams = _ngrams(benchmark, window).drop("item_ids")
+    grams, seen = observe(grams, size="count(*)", widths="collect_set(width)")
     grams = materialize(grams, "benchmark")
     widths = ", ".join(map(str, seen.get["widths"] or [window]))
     windows = (
@@ -98,7 +114,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         splittable_join(suspects, grams, ["gram"]),
         KEY,
         hit_words=f"sort_array(array_distinct({covered}))",
-        item_ids="sort_array(collect_set(item_id))",
+        item_sets="collect_set(item_set)",
     )
 
 
@@ -117,6 +133,7 @@ def _bloom_filter(grams: DataFrame, probe: str) -> tuple[DataFrame, str]:
 
 
 def _ngrams(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each distinct n-gram, with the `item_ids` that hold it and their digest, its `item_set`."""
     items = benchmark.where("text IS NOT NULL").selectExpr("item_id", _WORDS)
     sized = items.selectExpr("*", f"least(size(words), {window}) AS width").where("width > 0")
     grams = sized.selectExpr("*", _STARTS).selectExpr(
@@ -125,4 +142,9 @@ def _ngrams(benchmark: DataFrame, window: int) -> DataFrame:
         f"concat_ws(' ', {_WINDOW}) AS gram",
         f"xxhash64({_WINDOW}) AS gram_hash",
     )
-    return grams.distinct()
+    return aggregate(
+        grams.distinct(),
+        ["width", "gram", "gram_hash"],
+        item_set="struct(bit_xor(xxhash64(item_id)) AS high, bit_xor(xxhash64(1, item_id)) AS low)",
+        item_ids="sort_array(collect_set(item_id))",
+    )

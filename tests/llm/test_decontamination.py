@@ -52,6 +52,18 @@ def overlap_by_hand(text):
     return len(words), sorted(hits), sorted(items - {None})
 
 
+def most_rows_joined(node):
+    """The most rows that any join of an executed plan has made."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return most_rows_joined(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return most_rows_joined(node.plan())
+    own = node.metrics().apply("numOutputRows").value() if "Join" in name else 0
+    children = map(node.children().apply, range(node.children().size()))
+    return max([own, *map(most_rows_joined, children)])
+
+
 @pytest.fixture
 def items(spark):
     return frame(spark, "item_id bigint, text string", ITEMS).selectExpr("*", "1 AS words")
@@ -78,6 +90,17 @@ def test_cutting_spans_leaves_the_rest_of_a_text(spark, items):
     assert rows_of(cut, "doc_id", "text") == in_order((n, rest.get(n, text)) for n, text in ROWS)
 
 
+def test_a_template_that_all_items_share_does_not_multiply_the_windows(spark_at_scale):
+    template, count = prose(2, 40), 300
+    texts = [(n, f"{template} item{n}") for n in range(count)]
+    items = frame(spark_at_scale, "item_id bigint, text string", texts)
+    docs = documents(spark_at_scale, [(n, f"{template} page{n}") for n in range(count)])
+    everything = [(n, 41, list(range(40)), list(range(count))) for n in range(count)]
+    found = benchmark_overlap(docs, items)
+    assert in_order(map(tuple, found.collect())) == in_order(everything)
+    assert count <= most_rows_joined(found._jdf.queryExecution().executedPlan()) <= 41 * count
+
+
 def test_empty_tables_give_no_hits(spark, items):
     assert rows_of(benchmark_overlap(documents(spark, []), items)) == []
     unspoilt = benchmark_overlap(documents(spark, ROWS[:1]), items.where("false"))
