@@ -10,14 +10,14 @@ the sample is set aside to fit the temperature that turns the scores into probab
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from gridhouse.functions.literals import literal
 from gridhouse.llm.batches import Batches, Columns, map_batches, map_groups, map_texts, slices
@@ -33,6 +33,7 @@ LONGEST_NGRAM = 3
 FEATURE_BITS = 18
 
 _FEATURES = 1 << FEATURE_BITS
+_HAS_LETTER = rf"{TEXT} RLIKE '\\p{{L}}'"
 _SHARD_EXAMPLES = 2000
 _STEP_EXAMPLES = 16
 _CALIBRATE_ON_ONE_IN = 10
@@ -97,17 +98,22 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have a label and a letter.
 
-    Without such rows, the model knows no language.
+    Without such rows, the model knows no language. More than `MAX_LANGUAGES` different labels are
+    a `ValueError`.
     """
-    labelled = docs.selectExpr(f"{TEXT} AS text", "string(lang) AS lang").where(
-        r"lang IS NOT NULL AND text RLIKE '\\p{L}'"
+    labelled = docs.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
+        f"{TEXT} AS text", "string(lang) AS lang"
     )
+    census = _census(labelled)
+    model = LanguageModel(
+        languages=tuple(row.lang for row in census),
+        idf=_inverse_frequencies(labelled, sum(row.texts for row in census)),
+        weights=np.zeros((len(census), _FEATURES), np.float32),
+    )
+    if not census:
+        return model
     with intermediates(docs.sparkSession):
-        sizes, idf = _corpus_statistics(labelled)
-        model = LanguageModel(tuple(sizes), idf, np.zeros((len(sizes), _FEATURES), np.float32))
-        if not sizes:
-            return model
-        sample = _sample(labelled, sizes, training.examples_per_language)
+        sample = _sample(labelled, census, training.examples_per_language)
         sample, examples = materialize_counting(sample, "examples", "NOT set_aside")
         model = _fit_weights(model, sample.where("NOT set_aside"), examples, training)
         return _calibrate(model, sample.where("set_aside"))
@@ -138,37 +144,39 @@ def _predictions(docs: DataFrame, model: LanguageModel, *carried: str) -> DataFr
     return map_texts(texts, lambda part: shared.value.predict(part), added)
 
 
-def _corpus_statistics(labelled: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-    """The number of texts in each language, and each feature's inverse document frequency."""
+def _census(labelled: DataFrame) -> list[Row]:
+    """Each `lang` in sort order, with its number of `texts` and about how many are `different`."""
+    sizes = aggregate(labelled, ["lang"], texts="count(*)", different="approx_count_distinct(text)")
+    census = sizes.orderBy("lang").take(MAX_LANGUAGES + 1)
+    if len(census) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    return census
+
+
+def _inverse_frequencies(labelled: DataFrame, texts: int) -> np.ndarray:
+    """Each feature's inverse document frequency among all `texts` labelled rows."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         holders = np.zeros(_FEATURES, np.int64)
         for part in slices(batches, "text"):
             holders += np.bincount(_ngram_counts(part["text"]).features, minlength=_FEATURES)
-            languages, texts = pc.value_counts(part["lang"]).flatten()
-            yield {"lang": languages, "feature": pa.nulls(len(texts)), "texts": texts}
         seen = np.flatnonzero(holders)
-        yield {"lang": pa.nulls(len(seen)), "feature": seen, "texts": holders[seen]}
+        yield {"feature": seen, "holders": holders[seen]}
 
-    counts = map_batches(labelled, count, "lang string, feature bigint, texts bigint")
-    totals, languages = materialize_counting(
-        aggregate(counts, ["lang", "feature"], texts="sum(texts)"), "counts", "lang IS NOT NULL"
-    )
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"{languages} labels are more than {MAX_LANGUAGES} languages")
-    totals = totals.toArrow()
-    by_language = totals.filter(pc.field("lang").is_valid()).sort_by("lang")
-    by_feature = totals.filter(pc.field("feature").is_valid())
-    sizes = dict(zip(by_language["lang"].to_pylist(), by_language["texts"].to_pylist()))
+    counts = map_batches(labelled.select("text"), count, "feature bigint, holders bigint")
+    totals = aggregate(counts, ["feature"], holders="sum(holders)").toArrow()
     holders = np.zeros(_FEATURES)
-    holders[by_feature["feature"].to_numpy()] = by_feature["texts"].to_numpy()
-    return sizes, (1 + np.log((1 + sum(sizes.values())) / (1 + holders))).astype(np.float32)
+    holders[totals["feature"].to_numpy()] = totals["holders"].to_numpy()
+    return (1 + np.log((1 + texts) / (1 + holders))).astype(np.float32)
+
 
+def _sample(labelled: DataFrame, census: Sequence[Row], per_language: int) -> DataFrame:
+    """Draw distinct texts by their hash: `text`, `label`, `place` in the label, and `set_aside`.
 
-def _sample(labelled: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
-    """Draw distinct texts by their hash: `text`, `label`, `place` in the label, and `set_aside`."""
-    labels = ", ".join(f"{literal(name)}, {label}" for label, name in enumerate(sizes))
-    shares = ", ".join(f"{per_language / size!r}D" for size in sizes.values())
+    The share drawn goes by a language's different texts, so copies cannot crowd the others out.
+    """
+    labels = ", ".join(f"{literal(row.lang)}, {label}" for label, row in enumerate(census))
+    shares = ", ".join(f"{per_language / row.different!r}D" for row in census)
     drawn = labelled.selectExpr("text", f"map({labels})[lang] AS label").where(
         f"shiftrightunsigned(xxhash64(text), 11) / {2**53} < array({shares})[label]"
     )
