@@ -131,7 +131,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def drop_unidentified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The documents that are in one of the model's languages with at least `min_score`."""
+    """The documents that are in one of the model's languages with at least `min_score`.
+
+    A model that knows no language cannot judge, so then only the texts without letters go.
+    """
+    if not model.languages:
+        return docs.where(_HAS_LETTER)
     predicted = _predictions(docs, model, *KEY_COLUMNS)
     rejected = predicted.where(f"lang_pred = '{UNDETERMINED}' OR score < {min_score}")
     return without_documents(docs, rejected)

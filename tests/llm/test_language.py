@@ -10,13 +10,14 @@ import pytest
 
 from gridhouse.llm import queries
 from gridhouse.llm.language import (
+    MAX_LANGUAGES,
     Training,
     drop_unidentified,
     fit_language_model,
     identify_languages,
 )
 from tests.llm.corpora import ODD_ROWS, documents, prose, supplied
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 # Made-up languages whose alphabets overlap, so that short texts are ambiguous.
 ALPHABETS = {"aa": "abcdefghijklmnop", "bb": "abcdefghijklmnéz", "cc": "abcdefghijklmöüß"}
@@ -64,6 +65,15 @@ def test_a_stronger_penalty_leaves_fewer_weights(training, model):
     assert 0 < np.count_nonzero(sparser.weights) < np.count_nonzero(model.weights) / 10
 
 
+def test_a_large_group_of_copies_does_not_crowd_its_language_out_of_the_sample(spark):
+    rows = labelled(range(600))
+    copies = spark.range(100_000).selectExpr("id", f"'{rows[1][1]}'", f"'{rows[1][2]}'")
+    docs = frame(spark, "doc_id bigint, text string, lang string", rows).union(copies)
+    model = fit_language_model(docs, Training(examples_per_language=200))
+    unseen = pa.array(prose(n, 20, ALPHABETS[rows[1][2]]) for n in range(5000, 5100))
+    assert model.predict(unseen)["lang_pred"].to_pylist().count(rows[1][2]) >= 95
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     found = rows_of(identify_languages(documents(spark, ODD_ROWS), model))
     assert len(found) == len(ODD_ROWS) and all(0 <= score <= 1 for _, _, score in found)
@@ -81,3 +91,15 @@ def test_letterless_and_foreign_texts_are_dropped(spark, model):
 def test_no_or_one_label_still_gives_a_model(spark, rows, expected):
     model = fit_language_model(documents(spark, rows, "lang string"))
     assert rows_of(identify_languages(documents(spark, [(5, "text")]), model)) == [(5, *expected)]
+
+
+def test_without_any_label_only_letterless_texts_are_dropped(spark):
+    docs = documents(spark, [(*row, None) for row in ODD_ROWS], "lang string")
+    lettered = docs.where("doc_id IS NULL OR doc_id > 9004")
+    assert rows_of(drop_unidentified(docs, fit_language_model(docs))) == rows_of(lettered)
+
+
+def test_more_labels_than_a_model_holds_are_refused(spark):
+    rows = [(n, "text", f"label {n}") for n in range(MAX_LANGUAGES + 1)]
+    with pytest.raises(ValueError, match=f"{MAX_LANGUAGES} languages"):
+        fit_language_model(documents(spark, rows, "lang string"))
