@@ -56,7 +56,7 @@ class _Markers:
         self._ordered = owner.tag == "ol"
         self._kind = owner.attributes.get("type")
         self._step = -1 if "reversed" in owner.attributes else 1
-        items = sum(not isinstance(child, str) and child.tag == "li" for child in owner.children)
+        items = len(owner.children_named("li"))
         self._next = _number(owner, "start", items if self._step < 0 else 1)
 
     def of(self, item: Element) -> str:
@@ -171,7 +171,8 @@ def _lay_out(node: Element | str, flow: _Flow, outer: _Context) -> None:
     elif tag in ("blockquote", "dd") and is_block:
         flow.place(_lines_of(node, context), "  ")
     else:
-        for child in node.children:
+        is_folded = tag == "details" and "open" not in node.attributes
+        for child in node.children_named("summary")[:1] if is_folded else node.children:
             _lay_out(child, flow, context)
     if is_block:
         flow.margin(set_off)

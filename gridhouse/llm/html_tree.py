@@ -6,6 +6,8 @@ import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import count
+from typing import NamedTuple
 
 # Elements that would nest deeper become siblings; none of their text is lost.
 MAX_DEPTH = 120
@@ -64,6 +66,19 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
 
+    def children_named(self, tag: str) -> list[Element]:
+        """The children that are elements with that tag."""
+        return [child for child in self.children if not isinstance(child, str) and child.tag == tag]
+
+
+class _Setting(NamedTuple):
+    """A property that a style sheet sets. Of two that apply to an element, the greater wins."""
+
+    specificity: tuple[bool, bool, bool]
+    position: int
+    name: str
+    value: str
+
 
 class Page:
     """The tree of a page, under `root`. Any text can be parsed, in linear time."""
@@ -71,7 +86,8 @@ class Page:
     def __init__(self, html: str) -> None:
         self.root = Element("body")
         self._open = [self.root]
-        self._rules: dict[str, dict[str, str]] = {}
+        self._rules: dict[str, dict[str, _Setting]] = {}
+        self._positions = count()
         place = 0
         while markup := _MARKUP.search(html, place):
             self._add_text(html[place : markup.start()])
@@ -102,8 +118,9 @@ class Page:
         if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             style["display"] = "none"
         if self._rules:
-            for selector in _selectors(element):
-                style.update(self._rules.get(selector, ()))
+            rules = filter(None, map(self._rules.get, _selectors(element)))
+            for setting in sorted(setting for rule in rules for setting in rule.values()):
+                style[setting.name] = setting.value
         if "style" in attributes:
             style.update(_declarations(attributes["style"]))
         return style and style | {name[1:]: style[name] for name in style if name[0] == "!"}
@@ -127,9 +144,15 @@ class Page:
         for before, brace, after in zip(pieces[::2], pieces[1::2], pieces[2::2]):
             if brace == "{" and not depth and (style := _declarations(after)):
                 for selector in before.rpartition(";")[2].split(","):
-                    self._rules.setdefault(selector.strip(), {}).update(style)
+                    self._add_rule(selector.strip(), style)
             depth = depth + 1 if brace == "{" else max(0, depth - 1)
 
+    def _add_rule(self, selector: str, style: dict[str, str]) -> None:
+        specificity = "#" in selector, "." in selector, selector[:1].isalpha()
+        rule = self._rules.setdefault(selector, {})
+        for name, value in style.items():
+            rule[name] = _Setting(specificity, next(self._positions), name, value)
+
     def _start(self, tag: str, attributes: str = "") -> None:
         if tag in _TABLE_PARTS and not self._make_room_in_table(tag):
             return
@@ -213,7 +236,7 @@ def _decoded(text: str) -> str:
 
 
 def _selectors(element: Element) -> Iterator[str]:
-    """The simple selectors that match an element, the more specific ones later."""
+    """The simple selectors that match an element."""
     yield element.tag
     classes = [f".{name}" for name in element.attributes.get("class", "").split()]
     ids = [f"#{name}" for name in element.attributes.get("id", "").split()]

@@ -33,6 +33,15 @@ PAGES = {
         "<p class=off style='display:block!important'>c",
         "c",
     ),
+    "later and more specific rules": (
+        "<style>p.gone {display:none} .off {display:none} .on {display:block}</style>"
+        "<p class='on off'>a<p class='off on'>b<p class='gone on'>c",
+        "a\n\nb",
+    ),
+    "folded details": (
+        "<details>a<summary>b</summary><p>c</details><details open><summary>d</summary>e</details>",
+        "b\nd\ne",
+    ),
     "renumbered list": ("<ol><li>a<li value=7>b<li>c</ol>", "1. a\n7. b\n8. c"),
     "countdown": ("<ol reversed><li>a<li>b<li>c</ol>", "3. a\n2. b\n1. c"),
     "lettered list": ("<ol type=A><li>x<ol type=a start=2><li>y</ol></ol>", "A. x\n   b. y"),
