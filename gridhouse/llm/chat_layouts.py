@@ -15,10 +15,14 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from gridhouse.functions.literals import literal
+from gridhouse.operators.joins import rows_with_keys, rows_without_keys
 from gridhouse.operators.relational import aggregate
+from gridhouse.operators.scratch import materialize_counting
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
 PATH_DEPTH = 5
+# The most turns that are gathered into one value where conversations are cut into parts.
+PART_TURNS = 1000
 
 
 def _value(node: str, path: str, kind: str = "string") -> str:
@@ -178,6 +182,22 @@ def turns_from_rows(rows: DataFrame, part_turns: int | None = None) -> DataFrame
     return aggregate(keyed, ["conv_id"], turns=turns)
 
 
+def split_by_length(rows: DataFrame, most_turns: int = PART_TURNS) -> tuple[DataFrame, DataFrame]:
+    """The rows of the conversations with at most `most_turns` rows, and those of the longer ones.
+
+    The first can be gathered whole by `turns_from_rows`, and only the second need cutting. Only ids
+    are counted; while few conversations are long, no text is shuffled. Rows with a null `conv_id`
+    are one conversation. Other columns than the four of a turn are left out.
+    """
+    keyed = rows.selectExpr("conv_id", "turn", "role", "text", "xxhash64(conv_id) AS id_hash")
+    long = aggregate(keyed, ["id_hash"], turns="count(*)").where(f"turns > {most_turns}")
+    ids, count = materialize_counting(long.drop("turns"), "long-conversations")
+    return (
+        rows_without_keys(keyed, ids, count).drop("id_hash"),
+        rows_with_keys(keyed, ids, count).drop("id_hash"),
+    )
+
+
 def _array_of(paths: Iterable[str]) -> str:
     return f"array({', '.join(map(literal, sorted(paths)))})"
 

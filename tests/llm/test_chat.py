@@ -11,6 +11,7 @@ from gridhouse.llm.chat_layouts import (
     Layout,
     TurnList,
     canonical_turns,
+    split_by_length,
     turns_from_rows,
     unmapped_shapes,
 )
@@ -89,6 +90,16 @@ def test_an_endless_conversation_is_cut_into_parts_without_losing_a_turn(spark):
     assert rows_of(parts, "conv_id.part", "size(turns)") == [(0, 500), (1, 500), (2, 50)]
 
 
+def test_only_long_conversations_are_set_apart(spark):
+    sizes = {1: 3, 2: 4, None: 5}
+    rows = [(conv_id, 0, None, None, "x") for conv_id, size in sizes.items() for _ in range(size)]
+    table = frame(spark, "conv_id bigint, turn int, role string, text string, id_hash string", rows)
+    ordinary, long = split_by_length(table, most_turns=3)
+    assert rows_of(ordinary) == [(1, 0, None, None)] * 3
+    assert rows_of(long, "conv_id") == [(None,)] * 5 + [(2,)] * 4
+    assert [rows_of(part) for part in split_by_length(table.where("false"))] == [[], []]
+
+
 @pytest.mark.parametrize("template", [TEMPLATE, BRACKETED])
 def test_any_turns_can_be_read_back_and_only_answers_are_masked(spark, template):
     chance = random.Random(1)
