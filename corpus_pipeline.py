@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. Its
-result is written as Parquet and read again, so a lost executor repeats no earlier stage. Each
-operator says what it does with nulls, repeated rows and other odd input.
+result is written as Parquet and read again, so a lost executor repeats no earlier stage, and is
+removed once the next stage has written its own. Each operator says what it does with nulls,
+repeated rows and other odd input.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from gridhouse.operators.scratch import intermediates
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop texts that are clearly in none.
 
-    Null and letterless texts go. So does everything if no document has a label.
+    Null and letterless texts go. If no document has a label, all others stay.
     """
     return drop_unidentified(docs, fit_language_model(docs))
 
@@ -60,8 +61,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a corpus folder."""
-    rows = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with intermediates(spark) as keep:
-            rows = keep(stage(spark, rows, sf_dir), name)
-    return rows
+    return _result_after(spark, sf_dir, len(STAGES))
+
+
+def _result_after(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
+    """The result of the first stages. Each is one of the intermediate tables of the next."""
+    if not stages:
+        return corpus_table(spark, sf_dir, "documents")
+    name, stage = STAGES[stages - 1]
+    with intermediates(spark) as keep:
+        return keep(stage(spark, _result_after(spark, sf_dir, stages - 1), sf_dir), name)
