@@ -1,5 +1,8 @@
 """The five stages together, on supplied documents among which cases are planted."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
@@ -62,3 +65,18 @@ def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     folder = corpus_folder(tmp_path, documents=table_of(spark, []), benchmark=benchmark)
     packed = corpus_pipeline.run(spark, folder)
     assert "sequence_id" in packed.columns and rows_of(packed) == []
+
+
+def test_a_result_is_removed_once_the_next_one_is_written(spark, tmp_path, monkeypatch):
+    inputs, stored = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        stored.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    folder = corpus_folder(tmp_path, documents=table_of(spark, [(1, "text", "en")]))
+    assert ids_of(corpus_pipeline.run(spark, folder)) == {1}
+    assert stored[-1] == [True, False, False, True]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
