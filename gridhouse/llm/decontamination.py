@@ -15,6 +15,8 @@ for odd documents.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,18 +98,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     grams = _ngrams(benchmark, window).drop("item_ids")
     grams, seen = observe(grams, size="count(*)", widths="collect_set(width)")
     grams = materialize(grams, "benchmark")
-    widths = ", ".join(map(str, seen.get["widths"] or [window]))
-    windows = (
-        docs.where("text IS NOT NULL")
-        .selectExpr(*KEY_COLUMNS, _WORDS)
-        .selectExpr("*", f"explode(array({widths})) AS width")
-        .selectExpr("*", _STARTS)
-    )
-    if seen.get["size"] <= BROADCAST_HASHES:
-        hashes, matches = grams.select("gram_hash"), f"xxhash64({_WINDOW}) = gram_hash"
-    else:
-        hashes, matches = _bloom_filter(grams, f"xxhash64({_WINDOW})")
-    windows = windows.join(F.broadcast(hashes), F.expr(matches), "left_semi")
+    windows = _suspect_windows(docs, grams, seen.get["size"], seen.get["widths"] or [window])
     suspects = windows.selectExpr(*KEY, "start", f"concat_ws(' ', {_WINDOW}) AS gram")
     covered = "flatten(collect_set(sequence(start, start + width - 1)))"
     return aggregate(
@@ -118,6 +109,41 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _suspect_windows(
+    docs: DataFrame, grams: DataFrame, size: int, widths: Collection[int]
+) -> DataFrame:
+    """The `start` and `width` of each window of `words` that has the hash of one of `size` n-grams.
+
+    Short items come in many widths. Their openings, cut to the least of those, are looked up first,
+    so that a place costs two lookups rather than one for each width.
+    """
+    *shorter, widest = sorted(widths)
+    windows = (
+        docs.where("text IS NOT NULL")
+        .selectExpr(*KEY_COLUMNS, _WORDS)
+        .selectExpr("*", f"explode({_array_of([*shorter[:1], widest])}) AS width")
+        .selectExpr("*", _STARTS)
+    )
+    if len(shorter) > 1:
+        opening = f"slice(split(gram, ' '), 1, IF(width = {widest}, width, {shorter[0]}))"
+        opened = _looked_up(windows, grams.selectExpr(f"xxhash64({opening}) AS gram_hash"), size)
+        in_full = f"IF(width = {widest}, array(width), {_array_of(shorter)})"
+        windows = opened.selectExpr("* EXCEPT (width)", f"explode({in_full}) AS width")
+    return _looked_up(windows, grams.select("gram_hash"), size)
+
+
+def _looked_up(windows: DataFrame, hashes: DataFrame, size: int) -> DataFrame:
+    """The windows whose hash may be among `size` values of `gram_hash`, found without a shuffle."""
+    matches = f"xxhash64({_WINDOW}) = gram_hash"
+    if size > BROADCAST_HASHES:
+        hashes, matches = _bloom_filter(hashes, f"xxhash64({_WINDOW})")
+    return windows.join(F.broadcast(hashes), F.expr(matches), "left_semi")
+
+
+def _array_of(widths: Collection[int]) -> str:
+    return f"array({', '.join(map(str, widths))})"
+
+
 def _bloom_filter(grams: DataFrame, probe: str) -> tuple[DataFrame, str]:
     """Words of 64 bits, in one of which each hash sets four, and SQL that looks a hash up there."""
 

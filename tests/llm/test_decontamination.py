@@ -1,5 +1,6 @@
 """Benchmark passages, against a search of every window."""
 
+import random
 import re
 
 import pytest
@@ -21,6 +22,8 @@ ITEMS = [
     (9, f"intro {QUESTION}"),
     (3, "Énigme, du JOUR"),
     (None, "nameless item"),
+    (6, "nameless item of six whole words"),
+    (7, "one two three four five six seven eight nine"),
     (4, None),
     (5, "?!"),
 ]
@@ -31,6 +34,7 @@ ROWS = [
     (4, "a nameless item"),
     (4, "a nameless item"),
     (5, "nameless"),
+    (6, "one two three four five six seven eight, one two"),
     *ODD_ROWS,
 ]
 
@@ -40,9 +44,9 @@ def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
-def overlap_by_hand(text):
+def overlap_by_hand(text, benchmark=ITEMS):
     words, hits, items = words_of(text), set(), set()
-    for item_id, item in ((item_id, words_of(item)) for item_id, item in ITEMS):
+    for item_id, item in ((item_id, words_of(item)) for item_id, item in benchmark):
         width = min(len(item), 10)
         windows = {tuple(item[at : at + width]) for at in range(len(item) - width + 1) if item}
         for at in range(len(words)):
@@ -52,16 +56,16 @@ def overlap_by_hand(text):
     return len(words), sorted(hits), sorted(items - {None})
 
 
-def most_rows_joined(node):
-    """The most rows that any join of an executed plan has made."""
+def most_rows(node, kind):
+    """The most rows that any operator of one kind has made in an executed plan."""
     name = node.nodeName()
     if name == "AdaptiveSparkPlan":
-        return most_rows_joined(node.executedPlan())
+        return most_rows(node.executedPlan(), kind)
     if name.endswith("QueryStage"):
-        return most_rows_joined(node.plan())
-    own = node.metrics().apply("numOutputRows").value() if "Join" in name else 0
+        return most_rows(node.plan(), kind)
+    own = node.metrics().apply("numOutputRows").value() if kind in name else 0
     children = map(node.children().apply, range(node.children().size()))
-    return max([own, *map(most_rows_joined, children)])
+    return max([own, *(most_rows(child, kind) for child in children)])
 
 
 @pytest.fixture
@@ -98,7 +102,18 @@ def test_a_template_that_all_items_share_does_not_multiply_the_windows(spark_at_
     everything = [(n, 41, list(range(40)), list(range(count))) for n in range(count)]
     found = benchmark_overlap(docs, items)
     assert in_order(map(tuple, found.collect())) == in_order(everything)
-    assert count <= most_rows_joined(found._jdf.queryExecution().executedPlan()) <= 41 * count
+    assert count <= most_rows(found._jdf.queryExecution().executedPlan(), "Join") <= 41 * count
+
+
+def test_short_items_of_every_length_share_one_lookup_per_word(spark):
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices("abcdefgh", k=1000)) for _ in range(10)]
+    benchmark = [(size, " ".join(texts[size % 10].split()[-size:])) for size in range(3, 13)]
+    items = frame(spark, "item_id bigint, text string", benchmark)
+    found = benchmark_overlap(documents(spark, enumerate(texts)), items)
+    expected = [(n, *overlap_by_hand(text, benchmark)) for n, text in enumerate(texts)]
+    assert in_order(map(tuple, found.collect())) == in_order(expected)
+    assert 10_000 < most_rows(found._jdf.queryExecution().executedPlan(), "Generate") <= 20_000
 
 
 def test_empty_tables_give_no_hits(spark, items):
