@@ -25,6 +25,10 @@ Columns = Mapping[str, object]
 SLICE_BYTES = 1 << 20
 # Counted for every row, so that a slice of empty texts is bounded too.
 ROW_BYTES = 128
+# A batch on its way to Python is held several times over, all outside the JVM's heap. So batches
+# are kept this small, unless the session has chosen a size of its own.
+BATCH_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -37,7 +41,9 @@ def map_batches(
     target = _prepare(rows.sparkSession, schema)
 
     def run(batches: Batches) -> Batches:
-        return (_as_batch(columns, target) for columns in function(batches))
+        yield from (_as_batch(columns, target) for columns in function(batches))
+        # A worker outlives its task, and Arrow would hold on to all that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -66,10 +72,19 @@ def map_groups(
 
 
 def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Batches:
-    """Cut batches to about `size` bytes of a text or binary column. No value is ever cut."""
+    """Cut or join batches to about `size` bytes of a text or binary column. No value is cut."""
+    held, held_bytes = [], 0
     for batch in batches:
-        for part in spans_of(pc.binary_length(batch[column]).to_numpy() + ROW_BYTES, size):
-            yield batch[part]
+        weights = pc.binary_length(batch[column]).to_numpy() + ROW_BYTES
+        for part in spans_of(weights, size):
+            weight = weights[part].sum()
+            if held and held_bytes + weight > size:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+            held.append(batch[part])
+            held_bytes += weight
+    if held:
+        yield pa.concat_batches(held)
 
 
 def spans_of(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -99,6 +114,8 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     with _shipping:
         if spark.sparkContext not in _shipped_to:
             _ship_library(spark)
