@@ -91,7 +91,8 @@ def overwrite_changed(
         survivor = f"aggregate(entries, entries[0], (older, newer) -> {survivor})"
     measures = {"is_new": "bool_and(delivered)", order: f"max({order})", **entries}
     measures["stored_until"] = f"max(if(delivered, NULL, {order}))"
-    grouped = aggregate(flag_delivered(stored, deliveries), key, **measures)
+    # Spark sorts for these aggregates, faster if the first column seldom ties, as a moment does.
+    grouped = aggregate(flag_delivered(stored, deliveries), key[::-1], **measures)
     if only_advanced:
         grouped = grouped.where(f"is_new OR {order} > stored_until")
     return grouped.selectExpr(*key, order, "is_new", f"{survivor} AS survivor").selectExpr(
