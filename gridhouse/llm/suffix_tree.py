@@ -2,15 +2,15 @@
 
 A text's tokens are its words between ASCII white space, with A to Z lower-cased, and then one end.
 The root of the tree is the distribution of all training tokens, smoothed by adding a constant; all
-unseen words count as one more word. A longer context is a candidate if it has a given share of the
-corpus. It is retained if its distribution of next symbols diverges significantly from that of its
-suffix, or if a longer context that ends with it is retained. Each token is scored in the longest
-retained context before it.
-
-Counts are exact and cover all training text. Fewer than 1 / `min_share` sequences of one length can
-have that share, which bounds the tree, so it is broadcast and texts are scored where they lie. The
-vocabulary has no bound and stays a table. In the tree its rarer words are one symbol, whose
-probability they share as they do in the root. Only they are looked up by a join.
+unseen words count as one more word. A longer context is a candidate if it occurs `min_count` times,
+whatever the size of the corpus. It is retained if its distribution of next symbols diverges
+significantly from that of its suffix, or if a longer context that ends with it is retained. Each
+token is scored in the longest retained context before it. Words with fewer than `min_count`
+occurrences are one symbol, whose probability they share as they do in the root.
+
+Counts are exact and cover all training text. The vocabulary and the tree have no bound and stay
+tables. Their most frequent rows are broadcast as a shortcut and all others are joined, so the
+scores do not depend on how many are broadcast.
 """
 
 from __future__ import annotations
@@ -18,99 +18,95 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from gridhouse.llm.batches import Batches, Columns, map_batches, slices
+from gridhouse.llm.batches import Batches, Columns, map_batches, map_groups, slices
 from gridhouse.llm.documents import ROW_ID, TEXT
-from gridhouse.operators.joins import splittable_join
-from gridhouse.operators.relational import aggregate, observe
-from gridhouse.operators.scratch import intermediates, materialize
+from gridhouse.llm.sieve import may_hold, sieve_of
+from gridhouse.operators.relational import aggregate, observe, stack, with_columns
+from gridhouse.operators.scratch import intermediates, materialize, short_lived_shuffles
 
 ADDED_COUNT = 0.1
+BROADCAST_ROWS = 500_000
 
-# No lower-cased word can be taken for one of these. They are the first three symbols.
-_MARKS = _START, _RARE, _END = "START", "RARE", "END"
-_START_SYMBOL, _RARE_SYMBOL = 0, 1
-_TEXT_AT_ONCE = 8 << 20
-_SYMBOL_BYTES_AT_ONCE = 8 << 20
+# No lower-cased word can be taken for one of these.
+_START, _END = "START", "END"
+_START_SYMBOL, _RARE_SYMBOL, _END_SYMBOL, _FIRST_WORD_SYMBOL = range(4)
+# The `key` of a sequence is its symbols, each as a big-endian integer of this size.
+_SYMBOL_BYTES = 8
+_TEXT_AT_ONCE = 16 << 20
+_PACKED_AT_ONCE = 2 << 20
+_TOKENS_PER_BUCKET = 500_000
 
 
 @dataclass(frozen=True)
 class Growth:
     """How the tree is grown.
 
-    A sequence of symbols is listed if it has `min_share` of all tokens and `min_count` occurrences.
+    A sequence of symbols is listed if it has `min_count` occurrences.
     A context's counts are smoothed by `prior` occurrences that are spread as after its suffix. It
     diverges if its likelihood ratio statistic exceeds `penalty` times the logarithm of the number
     of tokens for each symbol that it lists; 1 is the Bayesian information criterion.
     """
 
     depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 5
     prior: float = 20.0
     penalty: float = 0.5
 
 
-class _Level(NamedTuple):
-    """The listed sequences of one length. Each is a context, one shorter, and its next symbol.
-
-    Gains are base 10 logarithms of a probability over that after the context's suffix, and zero
-    for a context that is not retained: `gains` per sequence, `escapes` for all other symbols.
-    """
+@dataclass(frozen=True)
+class _Lookup:
+    """A table in two parts: its most frequent rows as a broadcast Arrow table, and all others."""
 
-    keys: pd.Index
-    gains: np.ndarray
-    escapes: np.ndarray
-    retained: np.ndarray
+    head: Broadcast
+    tail: DataFrame
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`vocabulary` has the `count` of every `word`; `root` the probability of each of `symbols`."""
+    """`vocabulary` has the `count` and `symbol` of every `word`; for `weights` see `_weights`."""
 
-    vocabulary: DataFrame
+    vocabulary: _Lookup
+    weights: _Lookup
+    sieve: Broadcast
+    depth: int
     train_tokens: int
-    least_count: int
     denominator: float
-    symbols: pa.Array
-    root: np.ndarray
-    levels: Sequence[_Level]
 
 
-def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
-    """Learn from the `text` of all rows, repeated ones too. With none, all tokens are unseen."""
-    texts = docs.selectExpr(f"{TEXT} AS text")
-    counts = map_batches(texts, _count_words, "word string, count bigint")
-    vocabulary, seen = observe(
-        aggregate(counts.where(f"word != '{_START}'"), ["word"], count="sum(count)"),
-        tokens="nvl(sum(count), 0)",
-        words="count(*)",
-        texts=f"nvl(sum(IF(word = '{_END}', count, 0)), 0)",
-    )
-    vocabulary = materialize(vocabulary, "vocabulary")
-    tokens, ends = seen.get["tokens"], seen.get["texts"]
-    denominator = tokens + ADDED_COUNT * (seen.get["words"] + 1)
-    least = max(growth.min_count, math.ceil(growth.min_share * tokens))
+def fit_suffix_tree(
+    docs: DataFrame, growth: Growth = Growth(), broadcast_rows: int = BROADCAST_ROWS
+) -> SuffixTree:
+    """Learn from the `text` of all rows, repeated ones too. With none, all tokens are unseen.
 
-    frequent = vocabulary.where(f"count >= {least} AND word != '{_END}'").toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    symbols = pa.array([*_MARKS, *frequent["word"].to_pylist()], pa.large_string())
-    word_counts = frequent["count"].to_numpy()
-    counts = np.concatenate([[ends, tokens - ends - word_counts.sum(), ends], word_counts])
-    words_per_symbol = np.ones(len(symbols))
-    words_per_symbol[_RARE_SYMBOL] = max(1, seen.get["words"] - len(frequent))
-    root = (counts + ADDED_COUNT * words_per_symbol) / denominator
+    At most `broadcast_rows` words and as many sequences are broadcast, which changes no score.
+    """
+    texts = docs.selectExpr(f"{TEXT} AS text")
+    with short_lived_shuffles(docs.sparkSession), intermediates(docs.sparkSession) as keep:
+        words, seen = observe(
+            _words(texts, growth.min_count),
+            tokens=f"nvl(sum(IF(word = '{_START}', 0, count)), 0)",
+            words=f"count_if(word != '{_START}')",
+        )
+        words = keep(words, "vocabulary")
+        tokens = seen.get["tokens"]
+        denominator = tokens + ADDED_COUNT * (seen.get["words"] + 1)
+        vocabulary = _lookup(words, broadcast_rows)
+        streams = _training_streams(texts, vocabulary)
 
-    sequences = _frequent_sequences(texts, symbols, least, growth.depth)
-    levels = _grow(sequences, counts, root, growth, tokens)
-    return SuffixTree(vocabulary, tokens, least, denominator, symbols, root, levels)
+        levels = [materialize(_root(words, denominator), "root")]
+        for length in range(2, growth.depth + 2):
+            counts = _frequent_sequences(streams, levels[-1], length, growth.min_count, tokens)
+            levels.append(materialize(_estimate(counts, levels[-1], growth.prior), "sequences"))
+        weights = keep(_weights(stack(levels), growth, tokens), "weights")
+        lookup, sieve = _lookup(weights, broadcast_rows), _sieve(weights)
+    return SuffixTree(vocabulary, lookup, sieve, growth.depth, tokens, denominator)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -119,183 +115,343 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     The scores are the text's base 10 log probability under the root alone and under the tree. An
     empty text has one token, its end. See `documents` for odd documents.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tree.symbols, tree.root, tree.levels))
+    head, sieve, depth = tree.weights.head, tree.sieve, tree.depth
 
     def score(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "text", _TEXT_AT_ONCE):
-            yield {"doc_id": part["doc_id"], **_score_frequent(part["text"], *shared.value)}
-
-    partial = map_batches(
-        docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text"),
-        score,
-        "doc_id bigint, n_tokens bigint, base double, gain double, n_rare int, rare array<string>",
-    )
-    with intermediates(docs.sparkSession) as keep:
-        partial = materialize(partial.selectExpr("*", f"{ROW_ID} AS row"), "partial-scores")
-        rare = partial.selectExpr("row", "explode(rare) AS word")
-        counts = tree.vocabulary.where(f"count < {tree.least_count}")
-        rest = aggregate(
-            splittable_join(rare, counts.hint("shuffle_hash"), ["word"]),
-            ["row"],
-            rare_known="count(*)",
-            above_unseen=f"sum(log10(count / {ADDED_COUNT}D + 1))",
-        )
-        unseen = math.log10(ADDED_COUNT / tree.denominator)
-        base = f"base + n_rare * {unseen!r}D + nvl(above_unseen, 0)"
-        known = "n_tokens - n_rare + nvl(rare_known, 0)" if tree.train_tokens else "0L"
+        for part in slices(batches, "stream", _PACKED_AT_ONCE):
+            carried = {name: part[name] for name in part.schema.names}
+            yield {**carried, **_weigh(_streams(part), head.value, sieve.value, depth)}
+
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
+    with short_lived_shuffles(docs.sparkSession), intermediates(docs.sparkSession) as keep:
+        with intermediates(docs.sparkSession) as keep_partial:
+            partial = map_batches(
+                _encode(texts, tree.vocabulary),
+                score,
+                "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, above_unseen double,"
+                " gain double, others array<binary>",
+            )
+            partial = keep_partial(partial, "partial-scores")
+        others = partial.selectExpr("row", "explode(others) AS key")
+        found = others.join(tree.weights.tail.hint("shuffle_hash"), "key")
+        rest = aggregate(found, ["row"], other_gain="sum(weight)")
+        base = f"n_tokens * {math.log10(ADDED_COUNT / tree.denominator)!r}D + above_unseen"
         scores = partial.join(rest, "row", "left").selectExpr(
             "doc_id",
             "n_tokens",
-            f"{known} AS n_known",
+            "n_known",
             f"{base} AS base_score",
-            f"{base} + gain AS score",
+            f"{base} + gain + nvl(other_gain, 0) AS score",
         )
         return keep(scores, "scores")
 
 
-def _tokens(texts: pa.Array) -> pa.Array:
-    """The tokens of all texts in one array, each text led by a start mark."""
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """The tokens of each text, led by a start mark."""
     start, end, space = (pa.scalar(text, texts.type) for text in (_START, _END, " "))
     marked = pc.binary_join_element_wise(start, pc.ascii_lower(texts), end, space)
-    return pc.ascii_split_whitespace(marked).flatten()
+    return pc.ascii_split_whitespace(marked)
 
 
-def _count_words(batches: Batches) -> Iterator[Columns]:
-    for part in slices(batches, "text", 2 * _TEXT_AT_ONCE):
-        words, counts = pc.value_counts(_tokens(part["text"])).flatten()
-        yield {"word": words, "count": counts}
+def _words(texts: DataFrame, min_count: int) -> DataFrame:
+    """The `count` and `symbol` of every `word`. Frequent ones get low numbers, which pack well."""
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for part in slices(batches, "text", _TEXT_AT_ONCE):
+            words, counts = pc.value_counts(_tokens(part["text"]).flatten()).flatten()
+            yield {"word": words, "count": counts}
+
+    counts = map_batches(texts, count, "word string, count bigint")
+    counts = aggregate(counts, ["word"], count="sum(count)")
+    return with_columns(
+        counts.sortWithinPartitions("count", ascending=False),
+        symbol=f"""CASE WHEN word = '{_START}' THEN {_START_SYMBOL}
+            WHEN word = '{_END}' THEN {_END_SYMBOL}
+            WHEN count < {min_count} THEN {_RARE_SYMBOL}
+            ELSE {ROW_ID} + {_FIRST_WORD_SYMBOL} END""",
+    )
 
 
-def _encode(tokens: pa.Array, symbols: pa.Array) -> np.ndarray:
-    return pc.index_in(tokens, symbols.cast(tokens.type)).fill_null(_RARE_SYMBOL).to_numpy()
+def _lookup(table: DataFrame, most: int) -> _Lookup:
+    """Split a written table at the `count` that leaves at most `most` rows above it."""
+    sizes = aggregate(table, ["count"], size="count(*)").toArrow()
+    sizes = sizes.sort_by([("count", "descending")])
+    split = sizes["count"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > most].max(initial=0)
+    head = table.where(f"count > {split}").toArrow().sort_by([("count", "descending")])
+    shared = table.sparkSession.sparkContext.broadcast(head)
+    return _Lookup(shared, table.where(f"count <= {split}"))
 
 
-def _extensions(
-    shorter: np.ndarray, stream: np.ndarray, alphabet: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where a listed sequence that is one symbol longer could end, and the key that it would have.
+def _encode(texts: DataFrame, vocabulary: _Lookup) -> DataFrame:
+    """Replace `text` by `row`, `n_tokens`, `n_known`, `above_unseen` and what `_streams` reads.
 
-    `shorter` numbers the listed sequence that ends at each place of the stream, or is -1.
+    `above_unseen` is the root's log probability of the text over that of as many unseen words.
     """
-    listed = shorter >= 0
-    ends = np.flatnonzero(listed[:-1] & listed[1:] & (stream[1:] != _START_SYMBOL)) + 1
-    return ends, shorter[ends - 1].astype(np.int64) * alphabet + stream[ends]
+    head, carried = vocabulary.head, texts.drop("text").schema
+
+    def encode(batches: Batches) -> Iterator[Columns]:
+        for part in slices(batches, "text", _TEXT_AT_ONCE):
+            columns = {name: part[name] for name in carried.names}
+            yield {**columns, **_encode_frequent(part["text"], head.value)}
+
+    added = (
+        "n_tokens bigint, n_known bigint, above_unseen double, stream binary,"
+        " others array<struct<place: int, word: string>>"
+    )
+    partial = map_batches(texts, encode, ", ".join(filter(None, [carried.toDDL(), added])))
+    partial = materialize(with_columns(partial, row=ROW_ID), "partial-streams")
+    others = partial.selectExpr("row", "inline(others)")
+    found = others.join(vocabulary.tail.hint("shuffle_hash"), "word")
+    # A text's words are spread over all tasks, so grouping before the shuffle would save nothing.
+    rest = aggregate(
+        found.repartition("row"),
+        ["row"],
+        other_known=f"count_if(symbol != {_START_SYMBOL})",
+        other_above=f"sum(IF(symbol = {_START_SYMBOL}, 0, log10(count / {ADDED_COUNT}D + 1)))",
+        joined=f"collect_list(IF(symbol = {_RARE_SYMBOL}, NULL, struct(place, symbol)))",
+    )
+    return with_columns(
+        partial.drop("others").join(rest.hint("shuffle_hash"), "row", "left"),
+        n_known="n_known + nvl(other_known, 0)",
+        above_unseen="above_unseen + nvl(other_above, 0)",
+    ).drop("other_known", "other_above")
+
+
+def _encode_frequent(texts: pa.Array, head: pa.Table) -> Columns:
+    """Encode the words in `head`. The `others` stand as rare ones until they are looked up."""
+    per_text = _tokens(texts)
+    tokens, bounds = per_text.flatten(), per_text.offsets.to_numpy()
+    starts = bounds[:-1]
+    found = pc.index_in(tokens, head["word"].cast(tokens.type))
+    stream = head["symbol"].take(found).fill_null(_RARE_SYMBOL).to_numpy()
+    counts = head["count"].take(found).fill_null(0).to_numpy() * (stream != _START_SYMBOL)
+    missing = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+    offsets = np.searchsorted(missing, bounds)
+    places = pa.array(missing - np.repeat(starts, np.diff(offsets)), pa.int32())
+    others = pa.StructArray.from_arrays([places, tokens.take(missing)], ["place", "word"])
+    return {
+        "n_tokens": np.diff(bounds) - 1,
+        "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+        "above_unseen": np.add.reduceat(np.log10(counts / ADDED_COUNT + 1), starts),
+        "stream": [_pack(text) for text in np.split(stream, starts[1:])],
+        "others": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), others),
+    }
 
 
-def _longer(shorter: np.ndarray, stream: np.ndarray, alphabet: int, keys: pd.Index) -> np.ndarray:
-    """As `shorter`, for the listed sequences that are one symbol longer."""
-    ends, candidates = _extensions(shorter, stream, alphabet)
-    longer = np.full(len(stream), -1, np.int32)
-    longer[ends] = keys.get_indexer(candidates)
-    return longer
+def _streams(encoded: pa.RecordBatch) -> list[np.ndarray]:
+    """The symbols of each text, with those that were `joined` in their places."""
+    streams = [_unpack(packed) for packed in encoded["stream"].to_pylist()]
+    ends = np.cumsum(pc.list_value_length(encoded["joined"]).fill_null(0).to_numpy())
+    fields = (np.split(field.to_numpy(), ends) for field in encoded["joined"].flatten().flatten())
+    for stream, places, symbols in zip(streams, *fields):
+        stream[places] = symbols
+    return streams
+
+
+def _training_streams(texts: DataFrame, vocabulary: _Lookup) -> DataFrame:
+    """A written table of all texts' symbols, with some whole texts in each packed `stream`."""
+
+    def gather(batches: Batches) -> Iterator[Columns]:
+        for part in slices(batches, "stream", _PACKED_AT_ONCE // 64):
+            yield {"stream": [_pack(np.concatenate(_streams(part)))]}
+
+    not_rare = _Lookup(vocabulary.head, vocabulary.tail.where(f"symbol != {_RARE_SYMBOL}"))
+    with intermediates(texts.sparkSession) as keep:
+        encoded = _encode(texts, not_rare).select("stream", "joined")
+        return keep(map_batches(encoded, gather, "stream binary"), "symbols")
 
 
 def _frequent_sequences(
-    texts: DataFrame, symbols: pa.Array, least: int, depth: int
-) -> list[tuple[pd.Index, np.ndarray]]:
-    """The keys and counts of the sequences of 2 to `depth` + 1 symbols that occur `least` times."""
-    shared = texts.sparkSession.sparkContext.broadcast(symbols)
+    streams: DataFrame, shorter: DataFrame, length: int, min_count: int, tokens: int
+) -> DataFrame:
+    """The `key` and `count` of all sequences of `length` symbols that occur `min_count` times.
 
-    def encode(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "text", _TEXT_AT_ONCE):
-            stream = _encode(_tokens(part["text"]), shared.value)
-            per_text = np.split(stream, np.flatnonzero(stream == _START_SYMBOL)[1:])
-            yield {"stream": [text.tobytes() for text in per_text]}
-
-    sequences = []
-    with intermediates(texts.sparkSession):
-        encoded = materialize(map_batches(texts, encode, "stream binary"), "symbols")
-        for _ in range(depth):
-            counts = _count_extensions(encoded, [keys for keys, _ in sequences], len(symbols))
-            listed = counts.where(f"count >= {least}").toArrow().sort_by("key")
-            if not len(listed):
-                break
-            sequences.append((pd.Index(listed["key"].to_numpy()), listed["count"].to_numpy()))
-    return sequences
-
-
-def _count_extensions(encoded: DataFrame, listed: Sequence[pd.Index], alphabet: int) -> DataFrame:
-    """Count the sequences whose two parts of one symbol less are the longest listed so far."""
-    shared = encoded.sparkSession.sparkContext.broadcast(listed)
+    Both their parts of one symbol less are among the `shorter` ones. Partial counts travel packed,
+    in buckets whose number grows with the corpus, so that their size does not.
+    """
+    sieve, buckets = _sieve(shorter), tokens // _TOKENS_PER_BUCKET + 1
 
     def count(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "stream", _SYMBOL_BYTES_AT_ONCE):
-            numbers = stream = np.frombuffer(b"".join(part["stream"].to_pylist()), np.int32)
-            for keys in shared.value:
-                numbers = _longer(numbers, stream, alphabet, keys)
-            keys, counts = np.unique(_extensions(numbers, stream, alphabet)[1], return_counts=True)
-            yield {"key": keys, "count": counts}
-
-    counts = map_batches(encoded, count, "key bigint, count bigint")
-    return aggregate(counts, ["key"], count="sum(count)")
-
-
-def _grow(
-    sequences: Sequence[tuple[pd.Index, np.ndarray]],
-    symbol_counts: np.ndarray,
-    root: np.ndarray,
-    growth: Growth,
-    tokens: int,
-) -> list[_Level]:
-    """Estimate every candidate context's distribution, then prune the tree from its leaves."""
-    alphabet = len(root)
-    levels, context_suffixes = [], []
-    # Of the sequences that serve as contexts: key, count, chance of the last symbol, and suffix.
-    shorter_keys, totals, shorter_chances = pd.RangeIndex(alphabet), symbol_counts, root
-    shorter_suffixes = np.zeros(alphabet, np.int64)
-    for keys, counts in sequences:
-        context, symbol = np.divmod(keys.to_numpy(), alphabet)
-        suffixes = shorter_keys.get_indexer(shorter_suffixes[context] * alphabet + symbol)
-        expected = shorter_chances[suffixes]
-        chances = (counts + growth.prior * expected) / (totals[context] + growth.prior)
-        gains = np.log10(chances / expected)
-        listed, mass, expected_mass, listed_divergence = (
-            np.bincount(context, weights, len(totals))
-            for weights in (None, chances, expected, chances * gains)
-        )
-        rest, expected_rest = np.maximum(1 - mass, 1e-15), np.maximum(1 - expected_mass, 1e-15)
-        escapes = np.log10(rest / expected_rest)
-        statistic = 2 * totals * math.log(10) * (listed_divergence + rest * escapes)
-        diverges = statistic > growth.penalty * math.log(tokens) * listed
-        levels.append(_Level(keys, gains, escapes, diverges))
-        context_suffixes.append(shorter_suffixes)
-        shorter_keys, totals, shorter_chances, shorter_suffixes = keys, counts, chances, suffixes
-
-    for depth in reversed(range(len(levels))):
-        keys, gains, escapes, retained = levels[depth]
-        gains *= retained[keys.to_numpy() // alphabet]
-        escapes *= retained
-        if depth:
-            levels[depth - 1].retained[context_suffixes[depth][retained]] = True
-    return levels
-
-
-def _score_frequent(
-    texts: pa.Array, symbols: pa.Array, root: np.ndarray, levels: Sequence[_Level]
-) -> Columns:
-    """All of each text's scores but the root's probabilities of its `rare` words.
+        for part in slices(batches, "stream", _PACKED_AT_ONCE):
+            stream = np.concatenate([_unpack(packed) for packed in part["stream"].to_pylist()])
+            listed = may_hold(sieve.value, _hashes(_windows(stream, length - 1)))
+            windows = _windows(stream, length)
+            places = np.flatnonzero(listed[:-1] & listed[1:] & _within_a_text(windows))
+            counted = _add_up([*(column[places] for column in windows), np.ones_like(places)])
+            bucket = (_hashes(counted[:-1]) % buckets).astype(np.int64)
+            order = pc.sort_indices(bucket).to_numpy()
+            used, starts = np.unique(bucket[order], return_index=True)
+            packed = [_pack(counted[:, some].ravel()) for some in np.split(order, starts)[1:]]
+            yield {"bucket": used, "counts": packed}
+
+    def total(group: pa.Table) -> Columns:
+        parts = [_unpack(packed).reshape(length + 1, -1) for packed in group["counts"].to_pylist()]
+        counted = _add_up(np.hstack(parts))
+        listed = counted[:, counted[-1] >= min_count]
+        return {"key": _keys(listed[:-1]), "count": listed[-1]}
+
+    partial = map_batches(streams, count, "bucket bigint, counts binary")
+    return materialize(map_groups(partial, ["bucket"], total, "key binary, count bigint"), "counts")
+
+
+def _root(words: DataFrame, denominator: float) -> DataFrame:
+    """The single symbols, with the columns of `_estimate`. They have no context."""
+    added = f"{ADDED_COUNT}D * (count(*) + int(symbol = {_RARE_SYMBOL}))"
+    return aggregate(words, ["symbol"], count="sum(count)", added=added).selectExpr(
+        f"unhex(lpad(hex(symbol), {2 * _SYMBOL_BYTES}, '0')) AS key",
+        "count",
+        "binary(NULL) AS context",
+        "bigint(NULL) AS total",
+        "double(NULL) AS expected",
+        f"(count + added) / {denominator!r}D AS chance",
+    )
+
+
+def _estimate(counts: DataFrame, shorter: DataFrame, prior: float) -> DataFrame:
+    """Add each sequence's `context`, that context's `total`, and its last symbol's probabilities.
+
+    They are `chance` after the context, and `expected` after the context's suffix.
+    """
+    parts = with_columns(
+        counts,
+        context=f"substring(key, 1, length(key) - {_SYMBOL_BYTES})",
+        suffix=f"substring(key, {_SYMBOL_BYTES + 1})",
+    )
+    contexts = shorter.selectExpr("key AS context", "count AS total").hint("shuffle_hash")
+    suffixes = shorter.selectExpr("key AS suffix", "chance AS expected").hint("shuffle_hash")
+    joined = parts.join(contexts, "context").join(suffixes, "suffix")
+    chance = f"(count + {prior!r}D * expected) / (total + {prior!r}D)"
+    return with_columns(joined.drop("suffix"), chance=chance)
+
+
+def _retained(sequences: DataFrame, growth: Growth, tokens: int) -> DataFrame:
+    """The contexts that diverge, and their suffixes.
+
+    A gain is the base 10 logarithm of a probability over that after the context's suffix. A
+    context's `escape` is the gain of all symbols that it does not list.
+    """
+    contexts = aggregate(
+        sequences,
+        ["context", "total"],
+        listed="count(*)",
+        unlisted="total - sum(count)",
+        expected_rest="greatest(1 - sum(expected), 1e-15D)",
+        divergence="sum(chance * log10(chance / expected))",
+    )
+    rest = f"(unlisted + {growth.prior!r}D * expected_rest) / (total + {growth.prior!r}D)"
+    contexts = with_columns(contexts, rest=rest)
+    contexts = with_columns(contexts, escape="log10(rest / expected_rest)")
+    allowance = growth.penalty * math.log(tokens or 1)
+    diverges = f"2 * total * ln(10) * (divergence + rest * escape) > {allowance!r}D * listed"
+    contexts = contexts.selectExpr("context", "total", "escape", f"{diverges} AS diverges")
+    contexts = materialize(contexts, "contexts")
+    starts = f"sequence(1, length(context), {_SYMBOL_BYTES})"
+    suffixes = f"explode(transform({starts}, start -> substring(context, start))) AS context"
+    wanted = contexts.where("diverges").selectExpr(suffixes).distinct()
+    return materialize(contexts.join(wanted, "context", "left_semi").drop("diverges"), "retained")
+
+
+def _weights(sequences: DataFrame, growth: Growth, tokens: int) -> DataFrame:
+    """The `weight` that each occurrence of a sequence, by `key`, adds to a score, and its `count`.
 
     Retained contexts include their suffixes, so the gains along a path add up to the gain of the
-    longest one over the root.
+    longest one over the root. A context adds its escape, as some token follows it. A sequence that
+    the context lists takes that back and adds its own gain.
     """
-    tokens = _tokens(texts)
-    numbers = stream = _encode(tokens, symbols)
-    is_start, is_rare = stream == _START_SYMBOL, stream == _RARE_SYMBOL
-    gains = np.zeros(len(stream))
-    for level in levels:
-        longer = _longer(numbers, stream, len(symbols), level.keys)
-        places = np.flatnonzero((numbers[:-1] >= 0) & ~is_start[1:]) + 1
-        found = longer[places]
-        escapes = level.escapes[numbers[places - 1]]
-        gains[places] += np.where(found >= 0, level.gains[found], escapes)
-        numbers = longer
-    starts = np.flatnonzero(is_start)
-    n_rare = np.add.reduceat(is_rare, starts, dtype=np.int32)
-    offsets = pa.array(np.concatenate([[0], np.cumsum(n_rare)]), pa.int32())
+    sequences = sequences.where("context IS NOT NULL")
+    retained = _retained(sequences, growth, tokens)
+    listed = sequences.join(retained.drop("total").hint("shuffle_hash"), "context")
+    parts = [
+        listed.selectExpr("key", "count", "log10(chance / expected) - escape AS weight"),
+        retained.selectExpr("context AS key", "total AS count", "escape AS weight"),
+    ]
+    return aggregate(stack(parts), ["key", "count"], weight="sum(weight)")
+
+
+def _weigh(streams: Sequence[np.ndarray], head: pa.Table, sieve: np.ndarray, depth: int) -> Columns:
+    """Each text's `gain` from the sequences in `head`, and the `others` that may have a weight."""
+    stream = np.concatenate(streams)
+    text_at = np.repeat(np.arange(len(streams)), [len(text) for text in streams])
+    passes = may_hold(sieve, _hashes([stream]))
+    # Single symbols repeat so often that it pays to make and look up each of their keys only once.
+    singles = pc.dictionary_encode(stream[passes])
+    texts, keys = [text_at[passes]], [_keys([singles.dictionary.to_numpy()])]
+    for length in range(2, depth + 2):
+        windows = _windows(stream, length)
+        # A sequence has a weight only if its context or its suffix is retained, and so has one too.
+        possible = (passes[:-1] | passes[1:]) & _within_a_text(windows)
+        passes = possible & may_hold(sieve, _hashes(windows))
+        places = np.flatnonzero(passes)
+        texts.append(text_at[places])
+        keys.append(_keys([column[places] for column in windows]))
+    texts, keys = np.concatenate(texts), pa.concat_arrays(keys)
+    key_at = np.concatenate([singles.indices, np.arange(len(singles.dictionary), len(keys))])
+    found = pc.index_in(keys, head["key"].cast(keys.type)).take(key_at)
+    weights = head["weight"].take(found).fill_null(0).to_numpy()
+    missing = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+    missing = missing[np.argsort(texts[missing], kind="stable")]
+    offsets = pa.array(np.searchsorted(texts[missing], np.arange(len(streams) + 1)), pa.int32())
     return {
-        "n_tokens": np.diff(starts, append=len(stream)) - 1,
-        "base": np.add.reduceat(np.where(is_start | is_rare, 0, np.log10(root)[stream]), starts),
-        "gain": np.add.reduceat(gains, starts),
-        "n_rare": n_rare,
-        "rare": pa.ListArray.from_arrays(offsets, tokens.filter(is_rare)),
+        "gain": np.bincount(texts, weights, len(streams)),
+        "others": pa.ListArray.from_arrays(offsets, keys.take(key_at[missing])),
     }
+
+
+def _sieve(sequences: DataFrame) -> Broadcast:
+    """A sieve of the `_hashes` of a table's sequences."""
+
+    def hashes(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["key"]).to_numpy()
+            for size in np.unique(sizes):
+                joined = b"".join(batch["key"].filter(sizes == size).to_pylist())
+                symbols = np.frombuffer(joined, ">i8").astype(np.int64)
+                columns = symbols.reshape(-1, size // _SYMBOL_BYTES).T
+                yield {"hash": _hashes(columns).view(np.int64)}
+
+    return sieve_of(map_batches(sequences.select("key"), hashes, "hash bigint"))
+
+
+def _windows(stream: np.ndarray, length: int) -> list[np.ndarray]:
+    """All runs of `length` symbols, as columns: their first symbols, their second, and so on."""
+    count = max(0, len(stream) - length + 1)
+    return [stream[at : at + count] for at in range(length)]
+
+
+def _within_a_text(columns: Sequence[np.ndarray]) -> np.ndarray:
+    return np.all([column != _START_SYMBOL for column in columns[1:]], axis=0)
+
+
+def _hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Hashes only sift and deal out sequences, which are always told apart by their symbols."""
+    hashes = np.ones(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes += column.view(np.uint64)
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> 32
+    return hashes
+
+
+def _keys(columns: Sequence[np.ndarray]) -> pa.Array:
+    symbols = np.stack(columns, axis=1, dtype=">i8")
+    kind, data = pa.binary(len(columns) * _SYMBOL_BYTES), pa.py_buffer(symbols.tobytes())
+    return pa.Array.from_buffers(kind, len(symbols), [None, data]).cast(pa.large_binary())
+
+
+def _add_up(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Sum the last column over the rows that agree in all others."""
+    *key, last = names = [str(number) for number in range(len(columns))]
+    groups = pa.table(list(columns), names).group_by(key, use_threads=False)
+    sums = groups.aggregate([(last, "sum")])
+    return np.stack([sums[name].to_numpy() for name in (*key, f"{last}_sum")])
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit integers byte place by byte place, as their high bytes are mostly zero."""
+    planes = numbers.view(np.uint8).reshape(-1, 8).T.copy().ravel()
+    return len(planes).to_bytes(8, "big") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "big"), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()

@@ -15,6 +15,7 @@ from gridhouse.files import Folder
 from gridhouse.operators.relational import observe
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
@@ -72,6 +73,22 @@ def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
             _temporary_root.reset(token)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, unless the session has chosen.
+
+    They otherwise wait for a garbage collection, although a written result never needs them again.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def _write_and_read(rows: DataFrame, root: str | None, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{root or scratch_root(spark)}/{label}-{uuid4().hex}"

@@ -6,7 +6,9 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
-from gridhouse.llm import queries
+import pytest
+
+from gridhouse.llm import queries, sieve
 from gridhouse.llm.suffix_tree import Growth, fit_suffix_tree, score_documents
 from tests.llm.corpora import ODD_ROWS, documents, supplied, words
 from tests.support import assert_same_rows, rows_of
@@ -89,6 +91,33 @@ def test_scores_equal_those_of_a_plain_tree(spark):
     assert_same_rows(found, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 8])
+def test_joined_rows_and_a_full_sieve_give_the_same_scores(
+    spark_at_scale, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(sieve, "_CELLS", 1)
+    chance = random.Random(2)
+    phrases = ["the line trips", "a line holds", "so the line opens", *words(chance, 30)]
+    training = [" ".join(chance.choices(phrases + words(chance, 3), k=9)) for _ in range(300)]
+    rows = [*enumerate(training[:40]), *ODD_ROWS]
+
+    docs = documents(spark_at_scale, enumerate(training))
+    tree = fit_suffix_tree(docs, broadcast_rows=broadcast_rows)
+    assert max(len(tree.vocabulary.head.value), len(tree.weights.head.value)) <= broadcast_rows
+    found = rows_of(score_documents(documents(spark_at_scale, rows), tree))
+    plain = PlainTree(training, Growth())
+    assert_same_rows(found, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
+def test_a_phrase_seen_five_times_is_learned_among_millions_of_tokens(spark):
+    text = "IF(id < 5, 'breaker opens', repeat('a b ', 500)) AS text"
+    tree = fit_suffix_tree(spark.range(6005).selectExpr(text))
+    assert tree.train_tokens > 6_000_000
+    docs = documents(spark, [(1, "breaker opens"), (2, "opens breaker")])
+    learned, backwards = (row[-1] for row in rows_of(score_documents(docs, tree)))
+    assert learned > backwards + 5
+
+
 def test_without_training_text_every_token_is_the_unseen_one(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert rows_of(score_documents(documents(spark, [(1, "a b")]), tree)) == [(1, 3, 0, 0.0, 0.0)]
