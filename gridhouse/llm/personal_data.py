@@ -90,7 +90,8 @@ def find_personal_data(
 
     Positions are code points from 0. Spans are ordered by start, then by kind as in `RULES`. Those
     of different rules may overlap; learned ones, of `LEARNED_KIND`, overlap nothing. `known` is a
-    short list of further seeds, such as some customer numbers.
+    short list of further seeds of any shape, such as customer numbers or user names. Other values
+    are learned only if they have six characters, among them an inner at sign or four digits.
     """
     return _spans(docs, known, bootstrap).select("doc_id", "spans")
 
@@ -115,10 +116,10 @@ def redact_personal_data(
 
 
 def _spans(docs: DataFrame, known: Collection[str], bootstrap: Bootstrap) -> DataFrame:
-    seeds = frozenset(map(_value_hash, known))
+    seeds, listed = frozenset(map(_value_hash, known)), _any_of(known)
 
     def scan(texts: pa.Array) -> Columns:
-        spans, mentions = zip(*(_scan(text, seeds) for text in texts.to_pylist()))
+        spans, mentions = zip(*(_scan(text, seeds, listed) for text in texts.to_pylist()))
         return {"spans": spans, "mentions": mentions}
 
     texts = docs.selectExpr("doc_id", *KEY_COLUMNS, f"{TEXT} AS text")
@@ -161,9 +162,21 @@ def _trust(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     return trusted
 
 
-def _scan(text: str, seeds: Collection[int]) -> tuple[list[tuple], list[tuple]]:
-    """The spans that the rules find in a text, and all its mentions."""
-    if not _DIGIT_OR_AT.search(text):
+def _any_of(values: Collection[str]) -> re.Pattern[str] | None:
+    """A pattern for the values that are not blank, in any case, but not within longer words."""
+    choices = "|".join(map(re.escape, sorted(filter(str.strip, values), key=len, reverse=True)))
+    return re.compile(rf"(?<!\w)(?:{choices})(?!\w)", re.IGNORECASE) if choices else None
+
+
+def _scan(
+    text: str, seeds: Collection[int], listed: re.Pattern[str] | None
+) -> tuple[list[tuple], list[tuple]]:
+    """The spans that the rules find in a text, and all its mentions.
+
+    Where a known value and a candidate overlap, the longer one is the mention.
+    """
+    known = [match.span() for match in listed.finditer(text)] if listed else []
+    if not known and not _DIGIT_OR_AT.search(text):
         return [], []
     spans = [
         (kind, *match.span(), 1.0)
@@ -177,7 +190,10 @@ def _scan(text: str, seeds: Collection[int]) -> tuple[list[tuple], list[tuple]]:
     for _, start, end, _ in spans:
         taken[start:end] = b"\1" * (end - start)
         places.append((start, end, True))
-    places += [(*span, False) for span in _candidates(text) if taken.find(1, *span) < 0]
+    for start, end in sorted([*known, *_candidates(text)], key=lambda span: span[0] - span[1]):
+        if taken.find(1, start, end) < 0:
+            taken[start:end] = b"\1" * (end - start)
+            places.append((start, end, False))
     mentions = []
     for start, end, by_rule in places:
         value = _value_hash(text[start:end])
