@@ -9,8 +9,8 @@ token is scored in the longest retained context before it. Words with fewer than
 occurrences are one symbol, whose probability they share as they do in the root.
 
 Counts are exact and cover all training text. The vocabulary and the tree have no bound and stay
-tables. Their most frequent rows are broadcast as a shortcut and all others are joined, so the
-scores do not depend on how many are broadcast.
+tables. Their most frequent rows are broadcast as a shortcut and all others are looked up through
+a shuffle, so the scores do not depend on how many are broadcast.
 """
 
 from __future__ import annotations
@@ -42,6 +42,10 @@ _SYMBOL_BYTES = 8
 _TEXT_AT_ONCE = 16 << 20
 _PACKED_AT_ONCE = 2 << 20
 _TOKENS_PER_BUCKET = 500_000
+_LOOKUPS_PER_BUCKET = 1_000_000
+_WEIGHTS_PER_BUCKET = 250_000
+# One pass looks up at most about this many sequences per token, which bounds the disk it takes.
+_LOOKUPS_PER_TOKEN = 0.5
 
 
 @dataclass(frozen=True)
@@ -129,19 +133,18 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
                 _encode(texts, tree.vocabulary),
                 score,
                 "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, above_unseen double,"
-                " gain double, others array<binary>",
+                " gain double, pending binary, n_pending array<bigint>",
             )
             partial = keep_partial(partial, "partial-scores")
-        others = partial.selectExpr("row", "explode(others) AS key")
-        found = others.join(tree.weights.tail.hint("shuffle_hash"), "key")
-        rest = aggregate(found, ["row"], other_gain="sum(weight)")
+        gains = [partial.select("row", "gain"), *_tail_gains(partial, tree.weights.tail, depth)]
+        gains = aggregate(stack(gains), ["row"], whole_gain="sum(gain)")
         base = f"n_tokens * {math.log10(ADDED_COUNT / tree.denominator)!r}D + above_unseen"
-        scores = partial.join(rest, "row", "left").selectExpr(
+        scores = partial.join(gains, "row").selectExpr(
             "doc_id",
             "n_tokens",
             "n_known",
             f"{base} AS base_score",
-            f"{base} + gain + nvl(other_gain, 0) AS score",
+            f"{base} + whole_gain AS score",
         )
         return keep(scores, "scores")
 
@@ -369,34 +372,129 @@ def _weights(sequences: DataFrame, growth: Growth, tokens: int) -> DataFrame:
 
 
 def _weigh(streams: Sequence[np.ndarray], head: pa.Table, sieve: np.ndarray, depth: int) -> Columns:
-    """Each text's `gain` from the sequences in `head`, and the `others` that may have a weight."""
-    stream = np.concatenate(streams)
-    text_at = np.repeat(np.arange(len(streams)), [len(text) for text in streams])
+    """Each text's `gain` from the sequences in `head`, and the others that may have a weight.
+
+    `pending` packs the text's symbols and then, for each place, one bit per length of such a
+    sequence that starts there. `n_pending` counts them by length.
+    """
+    stream, sizes = np.concatenate(streams), [len(text) for text in streams]
+    text_at = np.repeat(np.arange(len(streams)), sizes)
+    head_lengths = pc.binary_length(head["key"]).to_numpy() // _SYMBOL_BYTES
+    gain, pending, counts = np.zeros(len(streams)), np.zeros_like(stream), []
     passes = may_hold(sieve, _hashes([stream]))
-    # Single symbols repeat so often that it pays to make and look up each of their keys only once.
-    singles = pc.dictionary_encode(stream[passes])
-    texts, keys = [text_at[passes]], [_keys([singles.dictionary.to_numpy()])]
-    for length in range(2, depth + 2):
-        windows = _windows(stream, length)
-        # A sequence has a weight only if its context or its suffix is retained, and so has one too.
-        possible = (passes[:-1] | passes[1:]) & _within_a_text(windows)
-        passes = possible & may_hold(sieve, _hashes(windows))
-        places = np.flatnonzero(passes)
-        texts.append(text_at[places])
-        keys.append(_keys([column[places] for column in windows]))
-    texts, keys = np.concatenate(texts), pa.concat_arrays(keys)
-    key_at = np.concatenate([singles.indices, np.arange(len(singles.dictionary), len(keys))])
-    found = pc.index_in(keys, head["key"].cast(keys.type)).take(key_at)
-    weights = head["weight"].take(found).fill_null(0).to_numpy()
-    missing = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
-    missing = missing[np.argsort(texts[missing], kind="stable")]
-    offsets = pa.array(np.searchsorted(texts[missing], np.arange(len(streams) + 1)), pa.int32())
+    for length in range(1, depth + 2):
+        known = head.filter(head_lengths == length)
+        if length == 1:
+            # Single symbols repeat so often that it pays to look each of them up only once.
+            places = np.flatnonzero(passes)
+            singles = pc.dictionary_encode(stream[places])
+            weights = _weights_of([singles.dictionary.to_numpy()], known).take(singles.indices)
+        else:
+            windows = _windows(stream, length)
+            # A sequence has a weight only if its context or its suffix is retained, and so has one.
+            possible = (passes[:-1] | passes[1:]) & _within_a_text(windows)
+            passes = possible & may_hold(sieve, _hashes(windows))
+            places = np.flatnonzero(passes)
+            weights = _weights_of([column[places] for column in windows], known)
+        missing = np.isnan(weights)
+        gain += np.bincount(text_at[places], np.where(missing, 0, weights), len(streams))
+        pending[places[missing]] |= 1 << length
+        counts.append(np.bincount(text_at[places[missing]], minlength=len(streams)))
+    per_text = np.split(np.stack([stream, pending]), np.cumsum(sizes)[:-1], axis=1)
     return {
-        "gain": np.bincount(texts, weights, len(streams)),
-        "others": pa.ListArray.from_arrays(offsets, keys.take(key_at[missing])),
+        "gain": gain,
+        "pending": [_pack(text.ravel()) for text in per_text],
+        "n_pending": np.transpose(counts).tolist(),
     }
 
 
+def _weights_of(columns: Sequence[np.ndarray], known: pa.Table) -> np.ndarray:
+    """The weight of each sequence, or NaN if it is not `known`."""
+    symbols = _symbols(known["key"].combine_chunks(), len(columns))
+    by_hash = pc.index_in(_hashes(columns), pa.array(_hashes(symbols)))
+    found = by_hash.fill_null(-1).to_numpy().astype(np.int64)
+    hits = np.flatnonzero(found >= 0)
+    matched = symbols.T.take(found[hits], axis=0).T
+    clashes = hits[np.any([own[hits] != other for own, other in zip(columns, matched)], axis=0)]
+    if len(clashes):
+        keys = _keys([column[clashes] for column in columns])
+        found[clashes] = pc.index_in(keys, known["key"].cast(keys.type)).fill_null(-1).to_numpy()
+    return np.append(known["weight"].to_numpy(), np.nan)[found]
+
+
+def _tail_gains(partial: DataFrame, tail: DataFrame, depth: int) -> Iterator[DataFrame]:
+    """Written tables of `row` and `gain` that add up to the weights of all pending sequences.
+
+    The larger the tree, the more of them there are, up to one per token and length. They are looked
+    up in passes, at most two per length, and each pass frees its shuffles before the next.
+    """
+    sums = (f"sum(n_pending[{place}])" for place in range(depth + 1))
+    symbols, *pending = partial.selectExpr("sum(n_tokens + 1)", *sums).first()
+    sizes = dict(aggregate(tail, ["length(key)"], size="count(*)").collect())
+    for length, lookups in enumerate(pending, start=1):
+        if lookups and (size := sizes.get(length * _SYMBOL_BYTES)):
+            texts = partial.where(f"n_pending[{length - 1}] > 0").select("row", "pending")
+            weights = tail.where(f"length(key) = {length * _SYMBOL_BYTES}").select("key", "weight")
+            buckets = max(lookups // _LOOKUPS_PER_BUCKET, size // _WEIGHTS_PER_BUCKET) + 1
+            passes = min(buckets, math.ceil(lookups / (_LOOKUPS_PER_TOKEN * symbols)))
+            for first in range(passes):
+                gains = _look_up(texts, weights, length, range(first, buckets, passes))
+                yield materialize(gains, "gains")
+
+
+def _look_up(texts: DataFrame, weights: DataFrame, length: int, buckets: range) -> DataFrame:
+    """Each `row`'s `gain` from its pending sequences of one length that fall into some buckets.
+
+    The sequences are `asked` for in packs, which meet the weights of their bucket.
+    """
+
+    def deal(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        bucket = (_hashes(columns) % buckets.stop).astype(np.int64)
+        chosen = np.flatnonzero(bucket % buckets.step == buckets.start)
+        chosen = chosen[pc.sort_indices(bucket[chosen]).to_numpy()]
+        return chosen, bucket[chosen]
+
+    def ask(batches: Batches) -> Iterator[Columns]:
+        for part in slices(batches, "pending", _PACKED_AT_ONCE):
+            unpacked = [_unpack(packed).reshape(2, -1) for packed in part["pending"].to_pylist()]
+            rows = np.repeat(part["row"].to_numpy(), [text.shape[1] for text in unpacked])
+            stream, pending = np.hstack(unpacked)
+            places = np.flatnonzero(pending & (1 << length))
+            chosen, bucket = deal([column[places] for column in _windows(stream, length)])
+            used, starts = np.unique(bucket, return_index=True)
+            columns = [*_windows(stream, length), rows]
+            packs = np.split(places[chosen], starts)[1:]
+            asked = [_pack(np.concatenate([column[pack] for column in columns])) for pack in packs]
+            yield {"bucket": used, "asked": asked}
+
+    def offer(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            chosen, bucket = deal(_symbols(batch["key"], length))
+            some = batch.take(chosen)
+            yield {"bucket": bucket, "key": some["key"], "weight": some["weight"]}
+
+    def answer(group: pa.Table) -> Columns:
+        known = group.select(["key", "weight"]).drop_null().combine_chunks()
+        asked = group.select(["asked"]).drop_null().to_batches()
+        rows, gains = [np.empty(0, np.int64)], [np.empty(0)]
+        for part in slices(iter(asked), "asked", _PACKED_AT_ONCE):
+            packs = [_unpack(pack).reshape(length + 1, -1) for pack in part["asked"].to_pylist()]
+            *columns, row = np.hstack(packs)
+            found = _weights_of(columns, known)
+            row, found = row[~np.isnan(found)], found[~np.isnan(found)]
+            starts = np.flatnonzero(np.diff(row, prepend=-1))
+            rows.append(row[starts])
+            gains.append(np.add.reduceat(found, starts))
+        return {"row": np.concatenate(rows), "gain": np.concatenate(gains)}
+
+    sides = [
+        map_batches(texts, ask, "bucket bigint, asked binary"),
+        map_batches(weights, offer, "bucket bigint, key binary, weight double"),
+    ]
+    gains = map_groups(stack(sides), ["bucket"], answer, "row bigint, gain double")
+    return aggregate(gains, ["row"], gain="sum(gain)")
+
+
 def _sieve(sequences: DataFrame) -> Broadcast:
     """A sieve of the `_hashes` of a table's sequences."""
 
@@ -404,9 +502,7 @@ def _sieve(sequences: DataFrame) -> Broadcast:
         for batch in batches:
             sizes = pc.binary_length(batch["key"]).to_numpy()
             for size in np.unique(sizes):
-                joined = b"".join(batch["key"].filter(sizes == size).to_pylist())
-                symbols = np.frombuffer(joined, ">i8").astype(np.int64)
-                columns = symbols.reshape(-1, size // _SYMBOL_BYTES).T
+                columns = _symbols(batch["key"].filter(sizes == size), size // _SYMBOL_BYTES)
                 yield {"hash": _hashes(columns).view(np.int64)}
 
     return sieve_of(map_batches(sequences.select("key"), hashes, "hash bigint"))
@@ -423,7 +519,7 @@ def _within_a_text(columns: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """Hashes only sift and deal out sequences, which are always told apart by their symbols."""
+    """Hashes only sift, deal out and find sequences, which are told apart by their symbols."""
     hashes = np.ones(len(columns[0]), np.uint64)
     for column in columns:
         hashes += column.view(np.uint64)
@@ -438,6 +534,13 @@ def _keys(columns: Sequence[np.ndarray]) -> pa.Array:
     return pa.Array.from_buffers(kind, len(symbols), [None, data]).cast(pa.large_binary())
 
 
+def _symbols(keys: pa.Array, length: int) -> np.ndarray:
+    """The columns from which `_keys` has made some keys of one length."""
+    fixed = keys.cast(pa.binary(length * _SYMBOL_BYTES))
+    symbols = np.frombuffer(fixed.buffers()[1] or b"", ">i8", (fixed.offset + len(keys)) * length)
+    return symbols.reshape(-1, length)[fixed.offset :].astype(np.int64).T
+
+
 def _add_up(columns: Sequence[np.ndarray]) -> np.ndarray:
     """Sum the last column over the rows that agree in all others."""
     *key, last = names = [str(number) for number in range(len(columns))]

@@ -6,12 +6,14 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from gridhouse.llm import queries, sieve
+from gridhouse.llm import queries, sieve, suffix_tree
 from gridhouse.llm.suffix_tree import Growth, fit_suffix_tree, score_documents
 from tests.llm.corpora import ODD_ROWS, documents, supplied, words
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_and_shuffled, rows_of
 
 
 def tokens_of(text):
@@ -109,6 +111,26 @@ def test_joined_rows_and_a_full_sieve_give_the_same_scores(
     assert_same_rows(found, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
 
+def test_sequences_outside_the_head_travel_in_packs(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_LOOKUPS_PER_BUCKET", 10_000)
+    chance, growth = random.Random(3), Growth(depth=1)
+    phrases = ["the line trips", "a line holds", "so the breaker opens"]
+    texts = [" ".join(chance.choices(phrases, k=500)) for _ in range(20)]
+    docs = documents(spark_at_scale, enumerate(texts))
+    tree, plain = fit_suffix_tree(docs, growth, broadcast_rows=10), PlainTree(texts, growth)
+
+    found, shuffled = rows_and_shuffled(spark_at_scale, lambda: score_documents(docs, tree))
+    assert_same_rows(found, [(doc_id, *plain.scores(text)) for doc_id, text in enumerate(texts)])
+    assert shuffled < tree.train_tokens / 10
+
+
+def test_sequences_with_the_same_hash_keep_their_own_weights(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_hashes", lambda columns: np.sum(columns, axis=0))
+    known = pa.table({"key": suffix_tree._keys(np.array([[1, 3], [3, 1]])), "weight": [0.5, 2.0]})
+    weights = suffix_tree._weights_of(np.array([[3, 2, 1, 9], [1, 2, 3, 9]]), known)
+    np.testing.assert_array_equal(weights, [2.0, np.nan, 0.5, np.nan])
+
+
 def test_a_phrase_seen_five_times_is_learned_among_millions_of_tokens(spark):
     text = "IF(id < 5, 'breaker opens', repeat('a b ', 500)) AS text"
     tree = fit_suffix_tree(spark.range(6005).selectExpr(text))

@@ -10,6 +10,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -140,6 +141,27 @@ def rows_shuffled(spark: SparkSession, job_group: str) -> int:
     return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
 
 
+def stage_figures(spark: SparkSession, work: Callable[[], object], figure: str) -> list[int]:
+    """Do some work, and give one figure, such as `shuffleWriteRecords`, of each of its stages."""
+    context, tracker, group = spark.sparkContext, spark.sparkContext.statusTracker(), uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages, store = {n for job in jobs for n in job.stageIds}, context._jsc.sc().statusStore()
+    return [getattr(store.lastStageAttempt(n), figure)() for n in stages]
+
+
+def rows_and_shuffled(spark: SparkSession, query: Callable[[], DataFrame]) -> tuple[list, int]:
+    """The rows of a query, and how many rows were shuffled to get them."""
+    rows = []
+    shuffled = stage_figures(spark, lambda: rows.extend(rows_of(query())), "shuffleWriteRecords")
+    return rows, sum(shuffled)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the shared session for the length of a block."""
