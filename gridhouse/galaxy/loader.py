@@ -154,8 +154,10 @@ class _GalaxyLoad:
         # The first fact to get here writes one lookup that serves all facts of the run.
         self._galaxy.asset_lookup(self._kinds, vault.asset_key, with_states=True)
         rows = fact.stored_form(self._galaxy.derive(fact, vault, fact.kinds))
-        work = stage_upsert(warehouse, GalaxyTable.of_fact(fact), rows, self._loaded_at, scope)
-        return work.marking(marks)
+        table, spanned = GalaxyTable.of_fact(fact), None
+        if self._reads_own_vault and isinstance(fact, SeriesFact):
+            spanned = set().union(*map(warehouse.periods, [fact.name, *fact.source]))
+        return stage_upsert(warehouse, table, rows, self._loaded_at, scope, spanned).marking(marks)
 
     def _basis(self, warehouse: Warehouse, table: str) -> Warehouse | None:
         """In an incremental load, the snapshot that a table was last built from, if any."""

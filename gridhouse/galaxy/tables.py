@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from gridhouse.functions.literals import literal
 from gridhouse.functions.times import date_of_key
 from gridhouse.galaxy.dimensions import LIST_DIMENSIONS, STATES, ListDimension
-from gridhouse.galaxy.facts import ALL_FACTS, Fact
+from gridhouse.galaxy.facts import ALL_FACTS, Fact, SeriesFact
 from gridhouse.galaxy.generated import JUNK_DIMENSION, calendar, time_of_day
 from gridhouse.operators import constraints
 from gridhouse.operators.joins import touched_by_batch
 from gridhouse.operators.merge import absent_rows, assign_surrogate_keys, count_changes, upsert
-from gridhouse.operators.relational import observe, with_columns
+from gridhouse.operators.relational import key_blocks, observe, with_columns
 from gridhouse.plans.steps import Prepared
 from gridhouse.sources.assets import ALL_KINDS, AssetKind
 from gridhouse.storage.manifest import Staged
@@ -102,13 +102,23 @@ def check_fact(warehouse: Warehouse, fact: Fact, rows: DataFrame, size: int | No
     }
     stored = {key: warehouse.read(dim) for key, dim in parents.items()}
     checks = [
-        constraints.repeated_keys(rows, fact.grain),
         constraints.failed_conditions(rows, conditions, fact.grain),
         constraints.missing_parents(rows, stored, size),
     ]
+    if _may_repeat(fact, rows):
+        checks.append(constraints.repeated_keys(rows, fact.grain))
     constraints.enforce(fact.name, checks)
 
 
+def _may_repeat(fact: Fact, rows: DataFrame) -> bool:
+    """False only if the grain is unique, which a series shows without shuffling its single rows."""
+    if not isinstance(fact, SeriesFact):
+        return True
+    time = fact.time_keys[-1]
+    blocks = key_blocks(rows, [name for name in fact.grain if name != time], time)
+    return blocks.where("size > distinct_keys").count() > 0
+
+
 def loaded_mark(table: str) -> str:
     """The name of the mark that holds the time of a table's latest load."""
     return f"galaxy.{table}.loaded_at"
@@ -128,12 +138,13 @@ def stage_upsert(
     rows: DataFrame,
     loaded_at: datetime,
     scope: Scope | None = None,
+    spanned: Collection[int] | None = None,
 ) -> Prepared:
     """Upsert a complete build of a table, or of a `scope` in it; stored rows that it lacks become
     superseded.
 
     A whole table is written anew, but of a scope only the rows that change. What is written to a
-    fact must pass `check_fact`.
+    fact must pass `check_fact`. For the periods that a build has `spanned`, see `Warehouse.gather`.
     """
     stored = warehouse.stored(table.name, scope.periods if scope else None)
     if scope and stored is not None:
@@ -146,7 +157,9 @@ def stage_upsert(
         previous = warehouse.mark(loaded_mark(table.name)) or loaded_at.isoformat()
         since = f"coalesce(superseded_after, {literal(datetime.fromisoformat(previous))})"
         merged = with_columns(merged, superseded_after=f"if(change = 'kept', {since}, NULL)")
-    return _stage(warehouse, table, merged, loaded_at, only_changes=scope is not None)
+    if scope:
+        return _stage(warehouse, table, merged, loaded_at, only_changes=True)
+    return _stage(warehouse, table, merged, loaded_at, only_changes=False, spanned=spanned)
 
 
 def stage_fact_batch(
@@ -221,13 +234,14 @@ def _stage(
     loaded_at: datetime,
     *,
     only_changes: bool,
+    spanned: Collection[int] | None = None,
 ) -> Prepared:
     """Count, number, write and check merged rows."""
     fact = table.fact
     layout = {"dated_by": FACT_DAY, "order": fact.order} if fact else {"dated_by": None}
     if only_changes:
         merged = _refiled(merged)
-    gathered = warehouse.gather(merged.drop("stored_date"), layout["dated_by"])
+    gathered = warehouse.gather(merged.drop("stored_date"), layout["dated_by"], spanned)
     merged, counting = count_changes(gathered)
 
     key_mark = f"galaxy.{table.name}.highest_key"
