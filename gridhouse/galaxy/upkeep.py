@@ -89,16 +89,26 @@ def compact_facts(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> DataFra
         )
         for one in (before, warehouse)
     )
-    previous = "lag(version) OVER (PARTITION BY file.path ORDER BY file.row)"
+    # The places of a version's rows in a file are bits, so a block of 64 rows is shuffled as one.
+    blocks = aggregate(
+        now,
+        [*month, "file.path AS path", "version", "shiftright(file.row, 6) AS block"],
+        places="bit_or(shiftleft(1L, int(file.row & 63)))",
+        days="bit_or(shiftleft(1L, sk_date % 100))",
+        bytes="max(if(file.row = 0, file.bytes, NULL))",
+    )
+    in_file = "PARTITION BY version, path ORDER BY block"
+    runs_on = f"lag(if(bit_get(places, 63) = 1, block + 1, NULL)) OVER ({in_file}) <=> block"
+    follows = f"shiftleft(places, 1) | bigint({runs_on})"
     figures = aggregate(
-        now.selectExpr("*", f"version IS DISTINCT FROM {previous} AS starts_stretch"),
+        with_columns(blocks, starts=f"places & ~({follows})"),
         month,
-        row_count="count(*)",
-        days="bigint(bit_count(bit_or(shiftleft(1L, sk_date % 100))))",
+        row_count="sum(bit_count(places))",
+        days="bigint(bit_count(bit_or(days)))",
         asset_versions="count(DISTINCT version)",
-        files_after="count_if(file.row = 0)",
-        bytes_after="sum(if(file.row = 0, file.bytes, 0))",
-        stretches="count_if(starts_stretch)",
+        files_after="count(bytes)",
+        bytes_after="sum(bytes)",
+        stretches="sum(bit_count(starts))",
     )
     files_before = aggregate(earlier, month, files_before="count_if(file.row = 0)")
     return figures.join(files_before, month).select(
