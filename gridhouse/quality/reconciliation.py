@@ -15,6 +15,7 @@ from gridhouse.functions.times import (
 from gridhouse.galaxy import facts
 from gridhouse.galaxy.readers import Galaxy
 from gridhouse.operators.relational import aggregate, stack, with_columns
+from gridhouse.operators.sizing import spread_by_size
 from gridhouse.sources import tables
 from gridhouse.sources.assets import ALL_KINDS, PLANT, is_one_of
 from gridhouse.sources.declarations import SourceTable
@@ -74,8 +75,8 @@ def reconcile(landing: Landing, galaxy: Galaxy) -> DataFrame:
 def _hourly_counts(landing: Landing) -> DataFrame:
     """Per meter and hour: all rows, distinct deliveries, records, and the fact slots they fill.
 
-    Distinct values are counted as bits, one per minute of the hour. A meter that reports on the
-    minute then sends one row per hour and extract into the first shuffle, not sixty.
+    Distinct values are counted as bits, one per minute of the hour. That does not shrink snapshots
+    or readings off the minute, so all three groupings run in tasks of bounded size.
     """
     delivered = stack(
         by_meter(landing, fact.feed.source).selectExpr(
@@ -89,10 +90,11 @@ def _hourly_counts(landing: Landing) -> DataFrame:
     timed = with_columns(
         delivered, minute=minute_number_of("moment"), delay=time_into_minute("moment")
     )
+    timed = with_columns(timed, hour=f"minute DIV {MINUTES_PER_HOUR}")
     meter = [*METER, "is_allowed"]
     per_extract = aggregate(
-        timed,
-        [*meter, f"minute DIV {MINUTES_PER_HOUR} AS hour", "delay", "extracted_at"],
+        spread_by_size(timed, ["asset_id", "hour"], delivered.count()),
+        [*meter, "hour", "delay", "extracted_at"],
         copies="count(*)",
         mask=minute_mask("minute"),
     )
