@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gridhouse.operators.relational import aggregate, stack
+from gridhouse.operators.sizing import spread_by_size
+from gridhouse.session import side_by_side
 from gridhouse.sources.declarations import SourceTable
 from gridhouse.sources.landing import Landing
 from gridhouse.sources.tables import ALL_TABLES
@@ -22,8 +25,12 @@ def split_by_rules(rows: DataFrame, table: SourceTable) -> tuple[DataFrame, Data
         f"if({rule.broken_if}, struct('{rule.column}', '{rule.name}'), NULL)"
         for rule in table.rules
     )
-    accepted = rows.where(f"({any_broken}) IS NOT TRUE").distinct()
-    quarantined = rows.where(any_broken).distinct()
+    conditions = (f"({any_broken}) IS NOT TRUE", any_broken)
+    sizes = rows.selectExpr(*(f"count_if({condition})" for condition in conditions)).first()
+    accepted, quarantined = (
+        spread_by_size(rows.where(condition), rows.columns, size).distinct()
+        for condition, size in zip(conditions, sizes)
+    )
     broken_rules = f"CAST(array_compact(array({verdicts})) AS {_BROKEN_RULES}) AS broken_rules"
     return accepted, quarantined.selectExpr("*", broken_rules)
 
@@ -37,8 +44,8 @@ def validate_sources(
     """
     landing.verify(tables)
     outputs = {}
-    for table in tables:
-        accepted, quarantined = split_by_rules(landing.read(table), table)
+    splits = (partial(split_by_rules, landing.read(table), table) for table in tables)
+    for table, (accepted, quarantined) in zip(tables, side_by_side(landing.spark, splits)):
         outputs[f"accepted_{table.name}"] = accepted
         outputs[f"quarantine_{table.name}"] = quarantined
     stored = warehouse.write_together(outputs)
