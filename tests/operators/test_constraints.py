@@ -3,7 +3,7 @@
 import pytest
 
 from gridhouse.operators import constraints
-from tests.support import frame
+from tests.support import frame, shuffle_keys
 
 
 def checks(spark, rows):
@@ -36,3 +36,9 @@ def test_good_rows_pass(spark):
 def test_each_broken_rule_is_named(spark, rows, message):
     with pytest.raises(constraints.ConstraintError, match=message):
         constraints.enforce("The fact", checks(spark, rows))
+
+
+def test_parents_are_grouped_by_number_and_reported_by_name(spark):
+    missing = checks(spark, [(7, 2, None)])[-1]
+    assert shuffle_keys(missing) == ["place"]
+    assert [row.finding for row in missing.collect()] == ['{"column_name":"plant","value":2}']
