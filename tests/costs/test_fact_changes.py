@@ -1,0 +1,11 @@
+"""Added fact rows are counted where they lie."""
+
+from gridhouse.galaxy.changes import fact_changes
+from tests.support import noon, rows_and_shuffled
+
+
+def test_added_rows_are_not_shuffled(spark, extended):
+    before, after = extended
+    found, shuffled = rows_and_shuffled(spark, lambda: fact_changes(before, {noon(1): after}))
+    assert [row[2:] for row in found if row[7]] == [(203006, 43200, 0, 0, 30, True, 43200, 43200)]
+    assert shuffled < 5000
