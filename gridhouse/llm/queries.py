@@ -78,7 +78,7 @@ def suffix_tree_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How probable each document is under a model of nine tenths of the corpus."""
     docs = corpus_table(spark, corpus_dir, "documents")
     held_out = _held_out(one_in=10)
-    tree = fit_suffix_tree(docs.where(f"NOT {held_out}"))
+    tree = fit_suffix_tree(docs, training=f"NOT {held_out}")
     return score_documents(docs, tree).selectExpr(
         "doc_id",
         f"{held_out} AS held_out",

@@ -11,6 +11,9 @@ occurrences are one symbol, whose probability they share as they do in the root.
 Counts are exact and cover all training text. The vocabulary and the tree have no bound and stay
 tables. Their most frequent rows are broadcast as a shortcut and all others are looked up through
 a shuffle, so the scores do not depend on how many are broadcast.
+
+Texts are split into words once, in blocks, and only a block's distinct words are looked up. All
+later passes read packed runs of symbols, and unpack a bounded number of symbols at a time.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from gridhouse.llm.batches import Batches, Columns, map_batches, map_groups, slices
+from gridhouse.llm.batches import Batches, Columns, map_batches, map_groups, slices, spans_of
 from gridhouse.llm.documents import ROW_ID, TEXT
 from gridhouse.llm.sieve import may_hold, sieve_of
 from gridhouse.operators.relational import aggregate, observe, stack, with_columns
@@ -39,8 +42,14 @@ _START, _END = "START", "END"
 _START_SYMBOL, _RARE_SYMBOL, _END_SYMBOL, _FIRST_WORD_SYMBOL = range(4)
 # The `key` of a sequence is its symbols, each as a big-endian integer of this size.
 _SYMBOL_BYTES = 8
+# What blocks and runs say of the texts in them.
+_TEXTS = "row bigint, doc_ids array<bigint>, sizes array<bigint>, learned array<boolean>"
+_PACKS = "bucket bigint, pack binary, size bigint"
 _TEXT_AT_ONCE = 16 << 20
-_PACKED_AT_ONCE = 2 << 20
+_SYMBOLS_AT_ONCE = 1_500_000
+# So few numbers stay in the processor's cache from one step to the next.
+_SYMBOLS_PER_RUN = 1 << 16
+_HASHES_AT_ONCE = 1 << 14
 _TOKENS_PER_BUCKET = 500_000
 _LOOKUPS_PER_BUCKET = 1_000_000
 _WEIGHTS_PER_BUCKET = 250_000
@@ -74,7 +83,10 @@ class _Lookup:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`vocabulary` has the `count` and `symbol` of every `word`; for `weights` see `_weights`."""
+    """`vocabulary` has the `count` and `symbol` of every `word`; for `weights` see `_weights`.
+
+    `runs` are the encoded texts of the `corpus` that the tree was fitted to, held-out ones too.
+    """
 
     vocabulary: _Lookup
     weights: _Lookup
@@ -82,19 +94,27 @@ class SuffixTree:
     depth: int
     train_tokens: int
     denominator: float
+    corpus: DataFrame
+    runs: DataFrame
 
 
 def fit_suffix_tree(
-    docs: DataFrame, growth: Growth = Growth(), broadcast_rows: int = BROADCAST_ROWS
+    docs: DataFrame,
+    growth: Growth = Growth(),
+    broadcast_rows: int = BROADCAST_ROWS,
+    *,
+    training: str = "true",
 ) -> SuffixTree:
-    """Learn from the `text` of all rows, repeated ones too. With none, all tokens are unseen.
+    """Learn from the `text` of all rows that meet the condition `training`, repeated ones too.
 
-    At most `broadcast_rows` words and as many sequences are broadcast, which changes no score.
+    With none, all tokens are unseen. At most `broadcast_rows` words and as many sequences are
+    broadcast, which changes no score.
     """
-    texts = docs.selectExpr(f"{TEXT} AS text")
-    with short_lived_shuffles(docs.sparkSession), intermediates(docs.sparkSession) as keep:
+    spark = docs.sparkSession
+    with short_lived_shuffles(spark), intermediates(spark) as keep:
+        blocks = _blocks(docs, "doc_id" if "doc_id" in docs.columns else "NULL", training)
         words, seen = observe(
-            _words(texts, growth.min_count),
+            _words(blocks, growth.min_count),
             tokens=f"nvl(sum(IF(word = '{_START}', 0, count)), 0)",
             words=f"count_if(word != '{_START}')",
         )
@@ -102,46 +122,49 @@ def fit_suffix_tree(
         tokens = seen.get["tokens"]
         denominator = tokens + ADDED_COUNT * (seen.get["words"] + 1)
         vocabulary = _lookup(words, broadcast_rows)
-        streams = _training_streams(texts, vocabulary)
+        runs = keep(_encode(blocks, vocabulary), "symbols")
 
+    with short_lived_shuffles(spark), intermediates(spark) as keep:
         levels = [materialize(_root(words, denominator), "root")]
         for length in range(2, growth.depth + 2):
-            counts = _frequent_sequences(streams, levels[-1], length, growth.min_count, tokens)
+            counts = _frequent_sequences(runs, levels[-1], length, growth.min_count, tokens)
             levels.append(materialize(_estimate(counts, levels[-1], growth.prior), "sequences"))
         weights = keep(_weights(stack(levels), growth, tokens), "weights")
         lookup, sieve = _lookup(weights, broadcast_rows), _sieve(weights)
-    return SuffixTree(vocabulary, lookup, sieve, growth.depth, tokens, denominator)
+    return SuffixTree(vocabulary, lookup, sieve, growth.depth, tokens, denominator, docs, runs)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, `n_known` to training, `base_score` and `score`.
 
     The scores are the text's base 10 log probability under the root alone and under the tree. An
-    empty text has one token, its end. See `documents` for odd documents.
+    empty text has one token, its end. See `documents` for odd documents. The very frame that the
+    tree was fitted to is not read again.
     """
     head, sieve, depth = tree.weights.head, tree.sieve, tree.depth
 
     def score(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "stream", _PACKED_AT_ONCE):
+        for part in slices(batches, "size", _SYMBOLS_AT_ONCE):
             carried = {name: part[name] for name in part.schema.names}
-            yield {**carried, **_weigh(_streams(part), head.value, sieve.value, depth)}
+            yield {**carried, **_weigh(part, head.value, sieve.value, depth)}
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     with short_lived_shuffles(docs.sparkSession), intermediates(docs.sparkSession) as keep:
-        with intermediates(docs.sparkSession) as keep_partial:
-            partial = map_batches(
-                _encode(texts, tree.vocabulary),
-                score,
-                "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, above_unseen double,"
-                " gain double, pending binary, n_pending array<bigint>",
-            )
-            partial = keep_partial(partial, "partial-scores")
-        gains = [partial.select("row", "gain"), *_tail_gains(partial, tree.weights.tail, depth)]
+        runs = tree.runs
+        if docs is not tree.corpus or "doc_id" not in docs.columns:
+            with intermediates(docs.sparkSession) as keep_runs:
+                blocks = _blocks(docs, "doc_id", training="false")
+                runs = keep_runs(_encode(blocks, tree.vocabulary), "symbols")
+        streams = runs.select("row", "size", "sizes", "stream")
+        added = "gains array<double>, pending binary, n_pending array<bigint>"
+        partial = map_batches(streams, score, f"{streams.schema.toDDL()}, {added}")
+        partial = materialize(partial, "partial-scores")
+        gains = [_per_text(partial, gain="gains"), *_tail_gains(partial, tree.weights.tail, depth)]
         gains = aggregate(stack(gains), ["row"], whole_gain="sum(gain)")
-        base = f"n_tokens * {math.log10(ADDED_COUNT / tree.denominator)!r}D + above_unseen"
-        scores = partial.join(gains, "row").selectExpr(
+        texts = _per_text(runs, doc_id="doc_ids", size="sizes", n_known="known", above="above")
+        base = f"(size - 1) * {math.log10(ADDED_COUNT / tree.denominator)!r}D + above"
+        scores = texts.join(gains, "row").selectExpr(
             "doc_id",
-            "n_tokens",
+            "size - 1 AS n_tokens",
             "n_known",
             f"{base} AS base_score",
             f"{base} + whole_gain AS score",
@@ -149,6 +172,13 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         return keep(scores, "scores")
 
 
+def _per_text(runs: DataFrame, **lists: str) -> DataFrame:
+    """Each text's own `row`, and under the given names its entries in some lists of its run."""
+    zipped = f"posexplode(arrays_zip({', '.join(lists.values())})) AS (place, text)"
+    entries = (f"text.{column} AS {name}" for name, column in lists.items())
+    return runs.selectExpr("row", zipped).selectExpr("row + place AS row", *entries)
+
+
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """The tokens of each text, led by a start mark."""
     start, end, space = (pa.scalar(text, texts.type) for text in (_START, _END, " "))
@@ -156,15 +186,48 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(marked)
 
 
-def _words(texts: DataFrame, min_count: int) -> DataFrame:
+def _blocks(docs: DataFrame, doc_id: str, training: str) -> DataFrame:
+    """A written table with some whole texts in each row, which are numbered from its `row` on.
+
+    A block lists its texts' `doc_ids`, `sizes` in symbols and whether they are `learned` from. It
+    has its distinct `words`, their `counts` in training, and the `places` of its tokens among them.
+    """
+
+    def split(part: pa.RecordBatch) -> Columns:
+        per_text = _tokens(part["text"])
+        sizes, tokens = pc.list_value_length(per_text), pc.dictionary_encode(per_text.flatten())
+        words, places = tokens.dictionary, tokens.indices.to_numpy()
+        learned = np.repeat(part["learned"].to_numpy(zero_copy_only=False), sizes.to_numpy())
+        return {
+            "row": [part["row"][0].as_py()],
+            "doc_ids": _lists(part["doc_id"]),
+            "sizes": _lists(sizes),
+            "learned": _lists(part["learned"]),
+            "words": pc.binary_join(_lists(words), pa.scalar(" ", words.type)),
+            "counts": [_pack(np.bincount(places[learned], minlength=len(words)))],
+            "places": [_pack(places)],
+        }
+
+    texts = docs.selectExpr(
+        f"bigint({doc_id}) AS doc_id", f"({training}) IS TRUE AS learned", f"{TEXT} AS text"
+    )
+    blocks = map_batches(
+        with_columns(texts, row=ROW_ID),
+        lambda batches: map(split, slices(batches, "text", _TEXT_AT_ONCE)),
+        f"{_TEXTS}, words string, counts binary, places binary",
+    )
+    return materialize(blocks, "blocks")
+
+
+def _words(blocks: DataFrame, min_count: int) -> DataFrame:
     """The `count` and `symbol` of every `word`. Frequent ones get low numbers, which pack well."""
 
     def count(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "text", _TEXT_AT_ONCE):
-            words, counts = pc.value_counts(_tokens(part["text"]).flatten()).flatten()
-            yield {"word": words, "count": counts}
+        for block in slices(batches, "words", 0):
+            counts = _unpack(block["counts"][0].as_py())
+            yield {"word": _words_of(block).filter(counts > 0), "count": counts[counts > 0]}
 
-    counts = map_batches(texts, count, "word string, count bigint")
+    counts = map_batches(blocks.select("words", "counts"), count, "word string, count bigint")
     counts = aggregate(counts, ["word"], count="sum(count)")
     return with_columns(
         counts.sortWithinPartitions("count", ascending=False),
@@ -185,87 +248,86 @@ def _lookup(table: DataFrame, most: int) -> _Lookup:
     return _Lookup(shared, table.where(f"count <= {split}"))
 
 
-def _encode(texts: DataFrame, vocabulary: _Lookup) -> DataFrame:
-    """Replace `text` by `row`, `n_tokens`, `n_known`, `above_unseen` and what `_streams` reads.
+def _encode(blocks: DataFrame, vocabulary: _Lookup) -> DataFrame:
+    """Cut blocks into runs of whole texts, each with a packed `stream` of `size` symbols.
 
-    `above_unseen` is the root's log probability of the text over that of as many unseen words.
+    A run lists what a block lists of its texts, how many of their tokens are `known`, and how far
+    the root's log probability of each lies `above` that of as many unseen words.
     """
-    head, carried = vocabulary.head, texts.drop("text").schema
+    head = vocabulary.head
 
-    def encode(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "text", _TEXT_AT_ONCE):
-            columns = {name: part[name] for name in carried.names}
-            yield {**columns, **_encode_frequent(part["text"], head.value)}
+    def ask(batches: Batches) -> Iterator[Columns]:
+        for block in slices(batches, "words", 0):
+            words = _words_of(block)
+            places = np.delete(np.arange(len(words)), _placed(head.value, words)[0])
+            row = np.repeat(block["row"].to_numpy(), len(places))
+            yield {"row": row, "place": places, "word": words.take(places)}
 
-    added = (
-        "n_tokens bigint, n_known bigint, above_unseen double, stream binary,"
-        " others array<struct<place: int, word: string>>"
-    )
-    partial = map_batches(texts, encode, ", ".join(filter(None, [carried.toDDL(), added])))
-    partial = materialize(with_columns(partial, row=ROW_ID), "partial-streams")
-    others = partial.selectExpr("row", "inline(others)")
-    found = others.join(vocabulary.tail.hint("shuffle_hash"), "word")
-    # A text's words are spread over all tasks, so grouping before the shuffle would save nothing.
-    rest = aggregate(
-        found.repartition("row"),
-        ["row"],
-        other_known=f"count_if(symbol != {_START_SYMBOL})",
-        other_above=f"sum(IF(symbol = {_START_SYMBOL}, 0, log10(count / {ADDED_COUNT}D + 1)))",
-        joined=f"collect_list(IF(symbol = {_RARE_SYMBOL}, NULL, struct(place, symbol)))",
-    )
-    return with_columns(
-        partial.drop("others").join(rest.hint("shuffle_hash"), "row", "left"),
-        n_known="n_known + nvl(other_known, 0)",
-        above_unseen="above_unseen + nvl(other_above, 0)",
-    ).drop("other_known", "other_above")
-
-
-def _encode_frequent(texts: pa.Array, head: pa.Table) -> Columns:
-    """Encode the words in `head`. The `others` stand as rare ones until they are looked up."""
-    per_text = _tokens(texts)
-    tokens, bounds = per_text.flatten(), per_text.offsets.to_numpy()
-    starts = bounds[:-1]
-    found = pc.index_in(tokens, head["word"].cast(tokens.type))
-    stream = head["symbol"].take(found).fill_null(_RARE_SYMBOL).to_numpy()
-    counts = head["count"].take(found).fill_null(0).to_numpy() * (stream != _START_SYMBOL)
-    missing = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
-    offsets = np.searchsorted(missing, bounds)
-    places = pa.array(missing - np.repeat(starts, np.diff(offsets)), pa.int32())
-    others = pa.StructArray.from_arrays([places, tokens.take(missing)], ["place", "word"])
+    def gather(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            rows = pc.dictionary_encode(batch["row"])
+            packs = _packs(_placings(batch), rows.indices.to_numpy())
+            yield {"row": rows.dictionary.take(packs["bucket"]), "pack": packs["pack"]}
+
+    def encode(group: pa.Table) -> Columns:
+        (block,) = group.filter(group["words"].is_valid()).combine_chunks().to_batches()
+        words = _words_of(block)
+        symbols, counts = np.full(len(words), _RARE_SYMBOL), np.zeros(len(words))
+        joined = (_unpack(pack).reshape(3, -1) for pack in group["pack"].drop_null().to_pylist())
+        places, *found = np.hstack([_placed(head.value, words), *joined])
+        symbols[places], counts[places] = found
+        return _runs(block, symbols, counts * (symbols != _START_SYMBOL))
+
+    others = map_batches(blocks.select("row", "words"), ask, "row bigint, place int, word string")
+    found = others.join(vocabulary.tail.hint("shuffle_hash"), "word").drop("word")
+    found = map_batches(found, gather, "row bigint, pack binary")
+    schema = f"{_TEXTS}, known array<bigint>, above array<double>, size bigint, stream binary"
+    return map_groups(stack([blocks.drop("counts"), found]), ["row"], encode, schema)
+
+
+def _words_of(block: pa.RecordBatch) -> pa.Array:
+    return pc.ascii_split_whitespace(block["words"]).flatten()
+
+
+def _placed(vocabulary: pa.Table, words: pa.Array) -> np.ndarray:
+    """The `_placings` of those of some distinct words that a vocabulary has."""
+    places = pc.index_in(vocabulary["word"].cast(words.type), words)
+    return _placings(vocabulary.drop_columns("word").append_column("place", places).drop_null())
+
+
+def _placings(words: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Some words' places in their block, their symbols and their counts, as columns."""
+    return np.stack([words[name].to_numpy() for name in ("place", "symbol", "count")])
+
+
+def _runs(block: pa.RecordBatch, symbols: np.ndarray, counts: np.ndarray) -> Columns:
+    """The runs of a block whose words have the given symbols and counts in training."""
+    listed = {name: block[name].flatten() for name in ("doc_ids", "sizes", "learned")}
+    places, sizes = _unpack(block["places"][0].as_py()), listed["sizes"].to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    listed["known"] = np.add.reduceat((counts > 0)[places], starts, dtype=np.int64)
+    listed["above"] = np.add.reduceat(np.log10(counts / ADDED_COUNT + 1)[places], starts)
+    firsts = np.array([texts.start for texts in spans_of(sizes, _SYMBOLS_PER_RUN)])
+    runs = np.split(places, starts[firsts[1:]])
     return {
-        "n_tokens": np.diff(bounds) - 1,
-        "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-        "above_unseen": np.add.reduceat(np.log10(counts / ADDED_COUNT + 1), starts),
-        "stream": [_pack(text) for text in np.split(stream, starts[1:])],
-        "others": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), others),
+        **{name: _lists(values, firsts) for name, values in listed.items()},
+        "row": block["row"][0].as_py() + firsts,
+        "size": [len(run) for run in runs],
+        "stream": [_pack(symbols[run]) for run in runs],
     }
 
 
-def _streams(encoded: pa.RecordBatch) -> list[np.ndarray]:
-    """The symbols of each text, with those that were `joined` in their places."""
-    streams = [_unpack(packed) for packed in encoded["stream"].to_pylist()]
-    ends = np.cumsum(pc.list_value_length(encoded["joined"]).fill_null(0).to_numpy())
-    fields = (np.split(field.to_numpy(), ends) for field in encoded["joined"].flatten().flatten())
-    for stream, places, symbols in zip(streams, *fields):
-        stream[places] = symbols
-    return streams
+def _lists(values: pa.Array | np.ndarray, starts: Sequence[int] = (0,)) -> pa.ListArray:
+    """Cut values into lists that begin at the given places; by default into a single one."""
+    return pa.ListArray.from_arrays(pa.array([*starts, len(values)], pa.int32()), values)
 
 
-def _training_streams(texts: DataFrame, vocabulary: _Lookup) -> DataFrame:
-    """A written table of all texts' symbols, with some whole texts in each packed `stream`."""
-
-    def gather(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "stream", _PACKED_AT_ONCE // 64):
-            yield {"stream": [_pack(np.concatenate(_streams(part)))]}
-
-    not_rare = _Lookup(vocabulary.head, vocabulary.tail.where(f"symbol != {_RARE_SYMBOL}"))
-    with intermediates(texts.sparkSession) as keep:
-        encoded = _encode(texts, not_rare).select("stream", "joined")
-        return keep(map_batches(encoded, gather, "stream binary"), "symbols")
+def _stream(runs: pa.RecordBatch) -> np.ndarray:
+    return np.concatenate([_unpack(packed) for packed in runs["stream"].to_pylist()])
 
 
 def _frequent_sequences(
-    streams: DataFrame, shorter: DataFrame, length: int, min_count: int, tokens: int
+    runs: DataFrame, shorter: DataFrame, length: int, min_count: int, tokens: int
 ) -> DataFrame:
     """The `key` and `count` of all sequences of `length` symbols that occur `min_count` times.
 
@@ -275,25 +337,26 @@ def _frequent_sequences(
     sieve, buckets = _sieve(shorter), tokens // _TOKENS_PER_BUCKET + 1
 
     def count(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "stream", _PACKED_AT_ONCE):
-            stream = np.concatenate([_unpack(packed) for packed in part["stream"].to_pylist()])
+        for part in slices(batches, "size", _SYMBOLS_AT_ONCE):
+            learned = part["learned"].flatten().to_numpy(zero_copy_only=False)
+            stream = _stream(part)[np.repeat(learned, part["sizes"].flatten().to_numpy())]
             listed = may_hold(sieve.value, _hashes(_windows(stream, length - 1)))
             windows = _windows(stream, length)
             places = np.flatnonzero(listed[:-1] & listed[1:] & _within_a_text(windows))
             counted = _add_up([*(column[places] for column in windows), np.ones_like(places)])
-            bucket = (_hashes(counted[:-1]) % buckets).astype(np.int64)
-            order = pc.sort_indices(bucket).to_numpy()
-            used, starts = np.unique(bucket[order], return_index=True)
-            packed = [_pack(counted[:, some].ravel()) for some in np.split(order, starts)[1:]]
-            yield {"bucket": used, "counts": packed}
+            yield _packs(counted, _buckets(counted[:-1], buckets))
 
     def total(group: pa.Table) -> Columns:
-        parts = [_unpack(packed).reshape(length + 1, -1) for packed in group["counts"].to_pylist()]
-        counted = _add_up(np.hstack(parts))
+        parts = [_unpack(packed).reshape(length + 1, -1) for packed in group["pack"].to_pylist()]
+        counted = np.hstack(parts)
+        # Most sequences are too rare even together with all others that share their slot.
+        slots = (_hashes(counted[:-1]) >> (63 - counted.shape[1].bit_length())).view(np.int64)
+        counted = _add_up(counted.compress(np.bincount(slots, counted[-1])[slots] >= min_count, 1))
         listed = counted[:, counted[-1] >= min_count]
         return {"key": _keys(listed[:-1]), "count": listed[-1]}
 
-    partial = map_batches(streams, count, "bucket bigint, counts binary")
+    streams = runs.select("size", "sizes", "learned", "stream")
+    partial = map_batches(streams, count, _PACKS)
     return materialize(map_groups(partial, ["bucket"], total, "key binary, count bigint"), "counts")
 
 
@@ -350,7 +413,7 @@ def _retained(sequences: DataFrame, growth: Growth, tokens: int) -> DataFrame:
     contexts = materialize(contexts, "contexts")
     starts = f"sequence(1, length(context), {_SYMBOL_BYTES})"
     suffixes = f"explode(transform({starts}, start -> substring(context, start))) AS context"
-    wanted = contexts.where("diverges").selectExpr(suffixes).distinct()
+    wanted = contexts.where("diverges").selectExpr(suffixes).distinct().hint("shuffle_hash")
     return materialize(contexts.join(wanted, "context", "left_semi").drop("diverges"), "retained")
 
 
@@ -371,18 +434,17 @@ def _weights(sequences: DataFrame, growth: Growth, tokens: int) -> DataFrame:
     return aggregate(stack(parts), ["key", "count"], weight="sum(weight)")
 
 
-def _weigh(streams: Sequence[np.ndarray], head: pa.Table, sieve: np.ndarray, depth: int) -> Columns:
-    """Each text's `gain` from the sequences in `head`, and the others that may have a weight.
+def _weigh(runs: pa.RecordBatch, head: pa.Table, sieve: np.ndarray, depth: int) -> Columns:
+    """The texts' `gains` from the sequences in `head`, and the others that may have a weight.
 
-    `pending` packs the text's symbols and then, for each place, one bit per length of such a
-    sequence that starts there. `n_pending` counts them by length.
+    `pending` packs, for each place in a run, one bit per length of such a sequence that starts
+    there. `n_pending` counts them by length.
     """
-    stream, sizes = np.concatenate(streams), [len(text) for text in streams]
-    text_at = np.repeat(np.arange(len(streams)), sizes)
+    stream, lengths = _stream(runs), range(1, depth + 2)
     head_lengths = pc.binary_length(head["key"]).to_numpy() // _SYMBOL_BYTES
-    gain, pending, counts = np.zeros(len(streams)), np.zeros_like(stream), []
+    gains, pending = np.zeros(len(stream)), np.zeros(len(stream), np.min_scalar_type(2 << depth))
     passes = may_hold(sieve, _hashes([stream]))
-    for length in range(1, depth + 2):
+    for length in lengths:
         known = head.filter(head_lengths == length)
         if length == 1:
             # Single symbols repeat so often that it pays to look each of them up only once.
@@ -397,14 +459,15 @@ def _weigh(streams: Sequence[np.ndarray], head: pa.Table, sieve: np.ndarray, dep
             places = np.flatnonzero(passes)
             weights = _weights_of([column[places] for column in windows], known)
         missing = np.isnan(weights)
-        gain += np.bincount(text_at[places], np.where(missing, 0, weights), len(streams))
+        gains[places] += np.where(missing, 0, weights)
         pending[places[missing]] |= 1 << length
-        counts.append(np.bincount(text_at[places[missing]], minlength=len(streams)))
-    per_text = np.split(np.stack([stream, pending]), np.cumsum(sizes)[:-1], axis=1)
+    sizes, texts = runs["sizes"].flatten().to_numpy(), runs["sizes"].value_lengths().to_numpy()
+    per_text = np.add.reduceat(gains, np.cumsum(sizes) - sizes)
+    per_run = np.split(pending, np.cumsum(runs["size"].to_numpy())[:-1])
     return {
-        "gain": gain,
-        "pending": [_pack(text.ravel()) for text in per_text],
-        "n_pending": np.transpose(counts).tolist(),
+        "gains": _lists(per_text, np.cumsum(texts) - texts),
+        "pending": [_pack(run) for run in per_run],
+        "n_pending": [[np.count_nonzero(run & (1 << n)) for n in lengths] for run in per_run],
     }
 
 
@@ -429,43 +492,44 @@ def _tail_gains(partial: DataFrame, tail: DataFrame, depth: int) -> Iterator[Dat
     up in passes, at most two per length, and each pass frees its shuffles before the next.
     """
     sums = (f"sum(n_pending[{place}])" for place in range(depth + 1))
-    symbols, *pending = partial.selectExpr("sum(n_tokens + 1)", *sums).first()
+    symbols, *pending = partial.selectExpr("sum(size)", *sums).first()
     sizes = dict(aggregate(tail, ["length(key)"], size="count(*)").collect())
     for length, lookups in enumerate(pending, start=1):
         if lookups and (size := sizes.get(length * _SYMBOL_BYTES)):
-            texts = partial.where(f"n_pending[{length - 1}] > 0").select("row", "pending")
+            runs = partial.where(f"n_pending[{length - 1}] > 0").drop("gains", "n_pending")
             weights = tail.where(f"length(key) = {length * _SYMBOL_BYTES}").select("key", "weight")
             buckets = max(lookups // _LOOKUPS_PER_BUCKET, size // _WEIGHTS_PER_BUCKET) + 1
             passes = min(buckets, math.ceil(lookups / (_LOOKUPS_PER_TOKEN * symbols)))
             for first in range(passes):
-                gains = _look_up(texts, weights, length, range(first, buckets, passes))
+                gains = _look_up(runs, weights, length, range(first, buckets, passes))
                 yield materialize(gains, "gains")
 
 
-def _look_up(texts: DataFrame, weights: DataFrame, length: int, buckets: range) -> DataFrame:
+def _pending(run: dict, length: int) -> np.ndarray:
+    """The symbols of a run's pending sequences of one length, and their texts' rows, as columns."""
+    places = np.flatnonzero((_unpack(run["pending"]) & (1 << length)) != 0)
+    rows = run["row"] + np.searchsorted(np.cumsum(run["sizes"]), places, "right")
+    windows = _windows(_unpack(run["stream"]), length)
+    return np.stack([*(column[places] for column in windows), rows])
+
+
+def _look_up(runs: DataFrame, weights: DataFrame, length: int, buckets: range) -> DataFrame:
     """Each `row`'s `gain` from its pending sequences of one length that fall into some buckets.
 
-    The sequences are `asked` for in packs, which meet the weights of their bucket.
+    The sequences are asked for in packs, which meet the weights of their bucket. A text has
+    sequences in many buckets, so the answers travel in packs too, dealt out by text.
     """
 
     def deal(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        bucket = (_hashes(columns) % buckets.stop).astype(np.int64)
+        bucket = _buckets(columns, buckets.stop)
         chosen = np.flatnonzero(bucket % buckets.step == buckets.start)
-        chosen = chosen[pc.sort_indices(bucket[chosen]).to_numpy()]
         return chosen, bucket[chosen]
 
     def ask(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "pending", _PACKED_AT_ONCE):
-            unpacked = [_unpack(packed).reshape(2, -1) for packed in part["pending"].to_pylist()]
-            rows = np.repeat(part["row"].to_numpy(), [text.shape[1] for text in unpacked])
-            stream, pending = np.hstack(unpacked)
-            places = np.flatnonzero(pending & (1 << length))
-            chosen, bucket = deal([column[places] for column in _windows(stream, length)])
-            used, starts = np.unique(bucket, return_index=True)
-            columns = [*_windows(stream, length), rows]
-            packs = np.split(places[chosen], starts)[1:]
-            asked = [_pack(np.concatenate([column[pack] for column in columns])) for pack in packs]
-            yield {"bucket": used, "asked": asked}
+        for part in slices(batches, "size", _SYMBOLS_AT_ONCE):
+            columns = np.hstack([_pending(run, length) for run in part.to_pylist()])
+            chosen, bucket = deal(columns[:-1])
+            yield _packs(columns.take(chosen, axis=1), bucket)
 
     def offer(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -475,24 +539,31 @@ def _look_up(texts: DataFrame, weights: DataFrame, length: int, buckets: range)
 
     def answer(group: pa.Table) -> Columns:
         known = group.select(["key", "weight"]).drop_null().combine_chunks()
-        asked = group.select(["asked"]).drop_null().to_batches()
+        asked = group.select(["pack", "size"]).drop_null().to_batches()
         rows, gains = [np.empty(0, np.int64)], [np.empty(0)]
-        for part in slices(iter(asked), "asked", _PACKED_AT_ONCE):
-            packs = [_unpack(pack).reshape(length + 1, -1) for pack in part["asked"].to_pylist()]
+        for part in slices(iter(asked), "size", _SYMBOLS_AT_ONCE // 2):
+            packs = [_unpack(pack).reshape(length + 1, -1) for pack in part["pack"].to_pylist()]
             *columns, row = np.hstack(packs)
             found = _weights_of(columns, known)
             row, found = row[~np.isnan(found)], found[~np.isnan(found)]
             starts = np.flatnonzero(np.diff(row, prepend=-1))
             rows.append(row[starts])
             gains.append(np.add.reduceat(found, starts))
-        return {"row": np.concatenate(rows), "gain": np.concatenate(gains)}
+        answers = np.stack([np.concatenate(rows), np.concatenate(gains).view(np.int64)])
+        return _packs(answers, _buckets(answers[:1], len(buckets)))
+
+    def total(group: pa.Table) -> Columns:
+        packs = [_unpack(pack).reshape(2, -1) for pack in group["pack"].to_pylist()]
+        rows, gains = np.hstack(packs)
+        texts = pc.dictionary_encode(rows)
+        return {"row": texts.dictionary, "gain": np.bincount(texts.indices, gains.view(np.float64))}
 
     sides = [
-        map_batches(texts, ask, "bucket bigint, asked binary"),
+        map_batches(runs, ask, _PACKS),
         map_batches(weights, offer, "bucket bigint, key binary, weight double"),
     ]
-    gains = map_groups(stack(sides), ["bucket"], answer, "row bigint, gain double")
-    return aggregate(gains, ["row"], gain="sum(gain)")
+    answers = map_groups(stack(sides), ["bucket"], answer, _PACKS)
+    return map_groups(answers, ["bucket"], total, "row bigint, gain double")
 
 
 def _sieve(sequences: DataFrame) -> Broadcast:
@@ -521,13 +592,27 @@ def _within_a_text(columns: Sequence[np.ndarray]) -> np.ndarray:
 def _hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
     """Hashes only sift, deal out and find sequences, which are told apart by their symbols."""
     hashes = np.ones(len(columns[0]), np.uint64)
-    for column in columns:
-        hashes += column.view(np.uint64)
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> 32
+    for at in range(0, len(hashes), _HASHES_AT_ONCE):
+        some = hashes[at : at + _HASHES_AT_ONCE]
+        for column in columns:
+            some += column[at : at + _HASHES_AT_ONCE].view(np.uint64)
+            some *= np.uint64(0x9E3779B97F4A7C15)
+            some ^= some >> 32
     return hashes
 
 
+def _buckets(columns: Sequence[np.ndarray], count: int) -> np.ndarray:
+    return (_hashes(columns) % count).view(np.int64)
+
+
+def _packs(columns: np.ndarray, buckets: np.ndarray) -> Columns:
+    """For each `bucket` that is in use, a `pack` of the columns of its `size` sequences."""
+    order, sizes = pc.sort_indices(buckets).to_numpy().view(np.int64), np.bincount(buckets)
+    used = np.flatnonzero(sizes)
+    parts = np.split(columns.take(order, axis=1), np.cumsum(sizes[used]), axis=1)[:-1]
+    return {"bucket": used, "pack": [_pack(part.ravel()) for part in parts], "size": sizes[used]}
+
+
 def _keys(columns: Sequence[np.ndarray]) -> pa.Array:
     symbols = np.stack(columns, axis=1, dtype=">i8")
     kind, data = pa.binary(len(columns) * _SYMBOL_BYTES), pa.py_buffer(symbols.tobytes())
@@ -550,11 +635,21 @@ def _add_up(columns: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte place by byte place, as their high bytes are mostly zero."""
-    planes = numbers.view(np.uint8).reshape(-1, 8).T.copy().ravel()
-    return len(planes).to_bytes(8, "big") + pa.compress(planes, "zstd", asbytes=True)
+    """Compress integers byte place by byte place, without the places that are zero in all."""
+    used = int(np.bitwise_or.reduce(numbers)).to_bytes(8, "little", signed=True)
+    places = [place for place, bits in enumerate(used) if bits]
+    planes = np.empty((len(places), len(numbers)), np.uint8)
+    for plane, place in zip(planes, places):
+        plane[:] = numbers.view(np.uint8)[place :: numbers.itemsize]
+    packed = pa.compress(planes.ravel(), "zstd", asbytes=True)
+    return len(numbers).to_bytes(8, "big") + used + packed
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "big"), "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    size = int.from_bytes(packed[:8], "big")
+    places = [place for place, bits in enumerate(packed[8:16]) if bits]
+    planes = np.frombuffer(pa.decompress(packed[16:], len(places) * size, "zstd"), np.uint8)
+    numbers = np.zeros(size, np.int64)
+    for plane, place in zip(planes.reshape(len(places), size), places):
+        numbers.view(np.uint8)[place::8] = plane
+    return numbers

@@ -23,6 +23,11 @@ def test_small_batches_are_joined():
     assert [len(part) for part in slices(batches, "text", 4 * ROW_BYTES)] == [4, 4, 2]
 
 
+def test_packed_values_are_sliced_by_their_stated_size():
+    batches = iter([pa.record_batch({"pack": [b"x"] * 5, "size": [4000] * 5})])
+    assert [len(part) for part in slices(batches, "size", 10_000)] == [2, 2, 1]
+
+
 def largest_batch(session):
     texts = session.range(1000, numPartitions=1).selectExpr("lpad(string(id), 10000) AS text")
     sizes = map_batches(texts, lambda batches: ({"n": [b.nbytes]} for b in batches), "n bigint")

@@ -124,6 +124,21 @@ def test_sequences_outside_the_head_travel_in_packs(spark_at_scale, monkeypatch)
     assert shuffled < tree.train_tokens / 10
 
 
+def test_a_corpus_is_read_once_to_learn_from_it_and_to_score_it(spark):
+    chance, growth, reads = random.Random(4), Growth(depth=1), spark.sparkContext.accumulator(0)
+    phrases = ["the line trips", "a line holds", "so the breaker opens", *words(chance, 5)]
+    # Long enough to fill several runs; only a held-out text has the last word.
+    texts = [" ".join(chance.choices(phrases, k=9000)) for _ in range(12)] + ["unseen", None]
+    rows = spark.sparkContext.parallelize(enumerate(texts), 1).map(lambda row: reads.add(1) or row)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+
+    tree = fit_suffix_tree(docs, growth, broadcast_rows=6, training="doc_id % 4 != 0")
+    plain = PlainTree([text for doc_id, text in enumerate(texts) if doc_id % 4], growth)
+    found = rows_of(score_documents(docs, tree))
+    assert_same_rows(found, [(doc_id, *plain.scores(text)) for doc_id, text in enumerate(texts)])
+    assert reads.value == len(texts)
+
+
 def test_sequences_with_the_same_hash_keep_their_own_weights(monkeypatch):
     monkeypatch.setattr(suffix_tree, "_hashes", lambda columns: np.sum(columns, axis=0))
     known = pa.table({"key": suffix_tree._keys(np.array([[1, 3], [3, 1]])), "weight": [0.5, 2.0]})
