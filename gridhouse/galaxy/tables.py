@@ -10,7 +10,7 @@ Besides its own columns every stored row has:
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,13 @@ from gridhouse.galaxy.facts import ALL_FACTS, Fact, SeriesFact
 from gridhouse.galaxy.generated import JUNK_DIMENSION, calendar, time_of_day
 from gridhouse.operators import constraints
 from gridhouse.operators.joins import touched_by_batch
-from gridhouse.operators.merge import absent_rows, assign_surrogate_keys, count_changes, upsert
+from gridhouse.operators.merge import (
+    absent_rows,
+    assign_surrogate_keys,
+    compare_parts,
+    count_changes,
+    upsert,
+)
 from gridhouse.operators.relational import key_blocks, observe, stack, with_columns
 from gridhouse.plans.steps import Prepared
 from gridhouse.sources.assets import ALL_KINDS, AssetKind
@@ -158,15 +164,41 @@ def stage_upsert(
         newly_superseded = "change = 'kept' AND superseded_after IS NULL"
         merged = merged.where(f"change IN ('inserted', 'updated') OR {newly_superseded}")
     if not table.timeless:
-        previous = warehouse.mark(loaded_mark(table.name)) or loaded_at.isoformat()
-        since = f"coalesce(superseded_after, {literal(datetime.fromisoformat(previous))})"
-        merged = with_columns(merged, superseded_after=f"if(change = 'kept', {since}, NULL)")
+        merged = _superseding(warehouse, table, merged, loaded_at)
     if scope and scope.periods and appended is None:
         # Few of the merged rows may have changed, so their tasks say nothing of their size.
         spanned = None
     return _stage(warehouse, table, merged, loaded_at, only_changes=bool(scope), spanned=spanned)
 
 
+def stage_rerun(
+    warehouse: Warehouse, fact: SeriesFact, rows: DataFrame, loaded_at: datetime
+) -> Prepared:
+    """Upsert a complete build of a stored fact that is expected to hold most of it already.
+
+    Every row is compared and counted, but only the periods that differ are joined and written anew.
+    """
+    table, period = GalaxyTable.of_fact(fact), warehouse.period_of(FACT_DAY)
+    current = warehouse.read(fact.name).where("superseded_after IS NULL")
+    compared = compare_parts(current, rows.drop(*fact.recency), period).collect()
+    periods = {one.part for one in compared if one.differs}
+
+    stored = warehouse.read(fact.name, periods)
+    offered = rows.where(f"{period} IN ({', '.join(map(str, periods))})" if periods else "false")
+    merged = _merge(table, stored, offered, loaded_at, incidental=table.recency)
+    merged = _superseding(warehouse, table, merged, loaded_at)
+    work = _stage(
+        warehouse, table, merged, loaded_at, only_changes=False, spanned=periods, replaced=periods
+    )
+
+    counts = dict(work.changes[fact.name])
+    same = sum(one.size for one in compared if not one.differs)
+    untouched = warehouse.read(fact.name, warehouse.periods(fact.name) - periods)
+    counts["unchanged"] += same
+    counts["kept"] += untouched.count() - same
+    return replace(work, changes={fact.name: counts}, rows_processed=work.rows_processed + same)
+
+
 def stage_fact_batch(
     warehouse: Warehouse, fact: Fact, rows: DataFrame, loaded_at: datetime
 ) -> Prepared:
@@ -232,6 +264,15 @@ def _merge(
     return with_columns(merged, last_change="change")
 
 
+def _superseding(
+    warehouse: Warehouse, table: GalaxyTable, merged: DataFrame, loaded_at: datetime
+) -> DataFrame:
+    """Mark the stored rows that a build lacks as superseded, and all others as current."""
+    previous = warehouse.mark(loaded_mark(table.name)) or loaded_at.isoformat()
+    since = f"coalesce(superseded_after, {literal(datetime.fromisoformat(previous))})"
+    return with_columns(merged, superseded_after=f"if(change = 'kept', {since}, NULL)")
+
+
 def _stage(
     warehouse: Warehouse,
     table: GalaxyTable,
@@ -240,8 +281,9 @@ def _stage(
     *,
     only_changes: bool,
     spanned: Collection[int] | None = None,
+    replaced: Collection[int] | None = None,
 ) -> Prepared:
-    """Count, number, write and check merged rows."""
+    """Count, number, write and check merged rows: changes, a table or its `replaced` periods."""
     fact = table.fact
     layout = {"dated_by": FACT_DAY, "order": fact.order} if fact else {"dated_by": None}
     if only_changes:
@@ -258,7 +300,8 @@ def _stage(
     if only_changes:
         staged = warehouse.stage_changes(table.name, merged, table.key, gathered=True, **layout)
     else:
-        staged = warehouse.stage(table.name, merged.drop("change"), gathered=True, **layout)
+        rows = merged.drop("change")
+        staged = warehouse.stage(table.name, rows, periods=replaced, gathered=True, **layout)
     counts = counting.get
     if fact and staged.added:
         size = sum(counts.values()) if only_changes else None
