@@ -95,7 +95,7 @@ def _stale_days(now: Warehouse, then: Warehouse, fact: SeriesFact, spans: DataFr
         return appended
 
     def among_stale(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return rows_with_keys(rows, stale.select(*key, "day"), size).drop("day")
+        return rows_with_keys(rows, stale.select(*key, "day"), size, sift=True).drop("day")
 
     vault = StoredVault(now, periods, lambda rows: among_stale(with_columns(rows, day=day), ASSET))
     scope = Scope(
@@ -133,7 +133,7 @@ def _stale_events(now: Warehouse, then: Warehouse, fact: EventFact, spans: DataF
     stale, size = materialize_counting(codes, "stale-events")
 
     def among_stale(rows: DataFrame) -> DataFrame:
-        return rows_with_keys(rows, stale, size)
+        return rows_with_keys(rows, stale, size, sift=True)
 
     return StalePart(StoredVault(now, narrow=among_stale), Scope(None, among_stale), size)
 
