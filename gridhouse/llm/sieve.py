@@ -6,27 +6,49 @@ passes still has to be looked up, so a full sieve costs time and changes no resu
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from gridhouse.operators.relational import aggregate
+from gridhouse.llm.batches import Batches, Columns, map_batches, map_groups
 
 _CELLS = 1 << 20
+_CELLS_PER_STRIP = 1 << 14
+_STRIPS = "start int, cells binary"
 # So few hashes stay in the processor's cache from one step to the next.
 _AT_ONCE = 8192
 
 
-def sieve_of(hashes: DataFrame) -> Broadcast:
-    """Broadcast the sieve of a table's 64-bit `hash` column. Each sets two bits of one cell."""
-    bits = hashes.selectExpr(
-        f"shiftright(hash, 16) & {_CELLS - 1} AS cell",
-        "shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 8) & 63)) AS bits",
-    )
-    cells = aggregate(bits, ["cell"], bits="bit_or(bits)").toArrow()
-    sieve = np.zeros(_CELLS, np.int64)
-    sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return hashes.sparkSession.sparkContext.broadcast(sieve)
+def sieve_of(
+    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]
+) -> Broadcast:
+    """Broadcast the sieve of the 64-bit hashes of a table's rows. Each sets two bits of one cell.
+
+    Every task fills a sieve of its own, and these are merged strip by strip.
+    """
+    size = _CELLS
+
+    def fill(batches: Batches) -> Iterator[Columns]:
+        own = np.zeros(size, np.int64)
+        for some in (hashes.view(np.int64) for batch in batches for hashes in hashes_of(batch)):
+            bits = (1 << (some & 63)) | (1 << ((some >> 8) & 63))
+            np.bitwise_or.at(own, (some >> 16) & (size - 1), bits)
+        for start in range(0, size, _CELLS_PER_STRIP):
+            if (cells := own[start : start + _CELLS_PER_STRIP]).any():
+                yield {"start": [start], "cells": [cells.tobytes()]}
+
+    def merge(group: pa.Table) -> Columns:
+        strips = (np.frombuffer(cells.as_buffer(), np.int64) for cells in group["cells"])
+        return {"start": group["start"][:1], "cells": [reduce(np.bitwise_or, strips).tobytes()]}
+
+    sieve, strips = np.zeros(size, np.int64), map_batches(rows, fill, _STRIPS)
+    for start, cells in map_groups(strips, ["start"], merge, _STRIPS).collect():
+        sieve[start : start + _CELLS_PER_STRIP] = np.frombuffer(cells, np.int64)
+    return rows.sparkSession.sparkContext.broadcast(sieve)
 
 
 def may_hold(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:

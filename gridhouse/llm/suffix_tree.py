@@ -12,13 +12,15 @@ Counts are exact and cover all training text. The vocabulary and the tree have n
 tables. Their most frequent rows are broadcast as a shortcut and all others are looked up through
 a shuffle, so the scores do not depend on how many are broadcast.
 
-Texts are split into words once, in blocks, and only a block's distinct words are looked up. All
-later passes read packed runs of symbols, and unpack a bounded number of symbols at a time.
+Texts are split into words once, in blocks. Only a block's distinct words travel, in bundles, and
+the shuffle that counts them also tells the block their symbols. All later passes read packed runs
+of symbols, and unpack a bounded number of symbols at a time.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -44,12 +46,14 @@ _START_SYMBOL, _RARE_SYMBOL, _END_SYMBOL, _FIRST_WORD_SYMBOL = range(4)
 _SYMBOL_BYTES = 8
 # What blocks and runs say of the texts in them.
 _TEXTS = "row bigint, doc_ids array<bigint>, sizes array<bigint>, learned array<boolean>"
+_PLACINGS = "row bigint, bundle binary"
 _PACKS = "bucket bigint, pack binary, size bigint"
 _TEXT_AT_ONCE = 16 << 20
 _SYMBOLS_AT_ONCE = 1_500_000
 # So few numbers stay in the processor's cache from one step to the next.
 _SYMBOLS_PER_RUN = 1 << 16
 _HASHES_AT_ONCE = 1 << 14
+_WORD_BYTES_PER_BUCKET = 2 << 20
 _TOKENS_PER_BUCKET = 500_000
 _LOOKUPS_PER_BUCKET = 1_000_000
 _WEIGHTS_PER_BUCKET = 250_000
@@ -113,8 +117,9 @@ def fit_suffix_tree(
     spark = docs.sparkSession
     with short_lived_shuffles(spark), intermediates(spark) as keep:
         blocks = _blocks(docs, "doc_id" if "doc_id" in docs.columns else "NULL", training)
+        words, placings = _words(blocks, growth.min_count)
         words, seen = observe(
-            _words(blocks, growth.min_count),
+            words,
             tokens=f"nvl(sum(IF(word = '{_START}', 0, count)), 0)",
             words=f"count_if(word != '{_START}')",
         )
@@ -122,7 +127,7 @@ def fit_suffix_tree(
         tokens = seen.get["tokens"]
         denominator = tokens + ADDED_COUNT * (seen.get["words"] + 1)
         vocabulary = _lookup(words, broadcast_rows)
-        runs = keep(_encode(blocks, vocabulary), "symbols")
+        runs = keep(_encode(blocks, placings), "symbols")
 
     with short_lived_shuffles(spark), intermediates(spark) as keep:
         levels = [materialize(_root(words, denominator), "root")]
@@ -144,16 +149,18 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     head, sieve, depth = tree.weights.head, tree.sieve, tree.depth
 
     def score(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "size", _SYMBOLS_AT_ONCE):
+        lengths = pc.binary_length(head.value["key"]).to_numpy() // _SYMBOL_BYTES
+        known = [_WeightIndex(head.value.filter(lengths == n), n) for n in range(1, depth + 2)]
+        for part in slices(batches, "size", _SYMBOLS_PER_RUN):
             carried = {name: part[name] for name in part.schema.names}
-            yield {**carried, **_weigh(part, head.value, sieve.value, depth)}
+            yield {**carried, **_weigh(part, known, sieve.value)}
 
     with short_lived_shuffles(docs.sparkSession), intermediates(docs.sparkSession) as keep:
         runs = tree.runs
         if docs is not tree.corpus or "doc_id" not in docs.columns:
             with intermediates(docs.sparkSession) as keep_runs:
                 blocks = _blocks(docs, "doc_id", training="false")
-                runs = keep_runs(_encode(blocks, tree.vocabulary), "symbols")
+                runs = keep_runs(_encode(blocks, _find_words(blocks, tree.vocabulary)), "symbols")
         streams = runs.select("row", "size", "sizes", "stream")
         added = "gains array<double>, pending binary, n_pending array<bigint>"
         partial = map_batches(streams, score, f"{streams.schema.toDDL()}, {added}")
@@ -198,12 +205,15 @@ def _blocks(docs: DataFrame, doc_id: str, training: str) -> DataFrame:
         sizes, tokens = pc.list_value_length(per_text), pc.dictionary_encode(per_text.flatten())
         words, places = tokens.dictionary, tokens.indices.to_numpy()
         learned = np.repeat(part["learned"].to_numpy(zero_copy_only=False), sizes.to_numpy())
+        joined = _joined(words)
         return {
             "row": [part["row"][0].as_py()],
             "doc_ids": _lists(part["doc_id"]),
             "sizes": _lists(sizes),
             "learned": _lists(part["learned"]),
-            "words": pc.binary_join(_lists(words), pa.scalar(" ", words.type)),
+            "words": joined,
+            "n_words": [len(words)],
+            "word_bytes": pc.binary_length(joined),
             "counts": [_pack(np.bincount(places[learned], minlength=len(words)))],
             "places": [_pack(places)],
         }
@@ -214,27 +224,60 @@ def _blocks(docs: DataFrame, doc_id: str, training: str) -> DataFrame:
     blocks = map_batches(
         with_columns(texts, row=ROW_ID),
         lambda batches: map(split, slices(batches, "text", _TEXT_AT_ONCE)),
-        f"{_TEXTS}, words string, counts binary, places binary",
+        f"{_TEXTS}, words string, n_words int, word_bytes bigint, counts binary, places binary",
     )
     return materialize(blocks, "blocks")
 
 
-def _words(blocks: DataFrame, min_count: int) -> DataFrame:
-    """The `count` and `symbol` of every `word`. Frequent ones get low numbers, which pack well."""
+def _words(blocks: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """The `count` and `symbol` of every `word` in training, and the blocks' `_placings`.
 
-    def count(batches: Batches) -> Iterator[Columns]:
+    Words meet in buckets whose number grows with the corpus. Frequent ones get low symbols, which
+    pack well.
+    """
+    (word_bytes,) = blocks.selectExpr("nvl(sum(word_bytes), 0)").first()
+    buckets = word_bytes // _WORD_BYTES_PER_BUCKET + 1
+
+    def deal(batches: Batches) -> Iterator[Columns]:
         for block in slices(batches, "words", 0):
+            spellings = block["words"][0].as_buffer().to_pybytes().split(b" ")
+            used, order, starts = _grouped(np.fromiter(map(zlib.crc32, spellings), int) % buckets)
             counts = _unpack(block["counts"][0].as_py())
-            yield {"word": _words_of(block).filter(counts > 0), "count": counts[counts > 0]}
-
-    counts = map_batches(blocks.select("words", "counts"), count, "word string, count bigint")
-    counts = aggregate(counts, ["word"], count="sum(count)")
-    return with_columns(
-        counts.sortWithinPartitions("count", ascending=False),
-        symbol=f"""CASE WHEN word = '{_START}' THEN {_START_SYMBOL}
-            WHEN word = '{_END}' THEN {_END_SYMBOL}
-            WHEN count < {min_count} THEN {_RARE_SYMBOL}
-            ELSE {ROW_ID} + {_FIRST_WORD_SYMBOL} END""",
+            yield {
+                "bucket": used,
+                "row": np.repeat(block["row"].to_numpy(), len(used)),
+                "words": _joined(_words_of(block).take(order), starts),
+                "bundle": _bundles([order, counts[order]], starts),
+            }
+
+    def number(group: pa.Table) -> Columns:
+        per_block = pc.ascii_split_whitespace(group["words"].combine_chunks())
+        asked, sizes = pc.dictionary_encode(per_block.flatten()), per_block.value_lengths()
+        words, which = asked.dictionary, asked.indices.to_numpy()
+        places, partial = _unbundle(group["bundle"], 2)
+        counts, symbols = np.zeros((2, len(words)), np.int64)
+        np.add.at(counts, which, partial)
+        first = _FIRST_WORD_SYMBOL + group["bucket"][0].as_py()
+        ranked = np.argsort(-counts, kind="stable")
+        symbols[ranked] = first + buckets * np.arange(len(words))
+        symbols[counts < min_count] = _RARE_SYMBOL
+        for mark, symbol in ((_START, _START_SYMBOL), (_END, _END_SYMBOL)):
+            symbols[pc.equal(words, mark).to_numpy(zero_copy_only=False)] = symbol
+        seen = np.flatnonzero(counts[which])
+        rows = np.repeat(group["row"].to_numpy(), sizes)[seen]
+        placings = _placings(rows, places[seen], symbols[which[seen]], counts[which[seen]])
+        vocabulary = pa.table({"word": words, "count": counts, "symbol": symbols})
+        both = [vocabulary.take(ranked[: np.count_nonzero(counts)]), pa.table(placings)]
+        both = pa.concat_tables(both, promote_options="default")
+        return dict(zip(both.column_names, both.columns))
+
+    dealt = "bucket bigint, row bigint, words string, bundle binary"
+    dealt = map_batches(blocks.select("row", "words", "counts"), deal, dealt)
+    schema = f"word string, count bigint, symbol bigint, {_PLACINGS}"
+    both = materialize(map_groups(dealt, ["bucket"], number, schema), "words")
+    return (
+        both.where("word IS NOT NULL").select("word", "count", "symbol"),
+        both.where("row IS NOT NULL").select("row", "bundle"),
     )
 
 
@@ -248,56 +291,68 @@ def _lookup(table: DataFrame, most: int) -> _Lookup:
     return _Lookup(shared, table.where(f"count <= {split}"))
 
 
-def _encode(blocks: DataFrame, vocabulary: _Lookup) -> DataFrame:
-    """Cut blocks into runs of whole texts, each with a packed `stream` of `size` symbols.
-
-    A run lists what a block lists of its texts, how many of their tokens are `known`, and how far
-    the root's log probability of each lies `above` that of as many unseen words.
-    """
+def _find_words(blocks: DataFrame, vocabulary: _Lookup) -> DataFrame:
+    """The `_placings` of blocks that had no part in the making of a vocabulary."""
     head = vocabulary.head
 
+    def in_head(block: pa.RecordBatch) -> pa.Table:
+        words = _words_of(block)
+        places = pc.index_in(head.value["word"].cast(words.type), words)
+        found = head.value.drop_columns("word").append_column("place", places).drop_null()
+        return found.append_column("row", pa.repeat(block["row"][0], len(found)))
+
     def ask(batches: Batches) -> Iterator[Columns]:
         for block in slices(batches, "words", 0):
             words = _words_of(block)
-            places = np.delete(np.arange(len(words)), _placed(head.value, words)[0])
+            places = np.delete(np.arange(len(words)), in_head(block)["place"].to_numpy())
             row = np.repeat(block["row"].to_numpy(), len(places))
             yield {"row": row, "place": places, "word": words.take(places)}
 
-    def gather(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            rows = pc.dictionary_encode(batch["row"])
-            packs = _packs(_placings(batch), rows.indices.to_numpy())
-            yield {"row": rows.dictionary.take(packs["bucket"]), "pack": packs["pack"]}
+    def gather(found: Iterator[pa.Table | pa.RecordBatch]) -> Iterator[Columns]:
+        for words in found:
+            yield _placings(*(words[n].to_numpy() for n in ("row", "place", "symbol", "count")))
+
+    def gather_head(batches: Batches) -> Iterator[Columns]:
+        return gather(map(in_head, slices(batches, "words", 0)))
+
+    words = blocks.select("row", "words")
+    others = map_batches(words, ask, "row bigint, place int, word string")
+    tail = others.join(vocabulary.tail.hint("shuffle_hash"), "word").drop("word")
+    return stack([map_batches(words, gather_head, _PLACINGS), map_batches(tail, gather, _PLACINGS)])
+
+
+def _encode(blocks: DataFrame, placings: DataFrame) -> DataFrame:
+    """Cut blocks into runs of whole texts, each with a packed `stream` of `size` symbols.
+
+    A run lists what a block lists of its texts, how many of their tokens are `known`, and how far
+    the root's log probability of each lies `above` that of as many unseen words.
+    """
 
     def encode(group: pa.Table) -> Columns:
-        (block,) = group.filter(group["words"].is_valid()).combine_chunks().to_batches()
-        words = _words_of(block)
-        symbols, counts = np.full(len(words), _RARE_SYMBOL), np.zeros(len(words))
-        joined = (_unpack(pack).reshape(3, -1) for pack in group["pack"].drop_null().to_pylist())
-        places, *found = np.hstack([_placed(head.value, words), *joined])
+        (block,) = group.filter(group["places"].is_valid()).combine_chunks().to_batches()
+        words = block["n_words"][0].as_py()
+        symbols, counts = np.full(words, _RARE_SYMBOL), np.zeros(words)
+        places, *found = _unbundle(group["bundle"], 3)
         symbols[places], counts[places] = found
         return _runs(block, symbols, counts * (symbols != _START_SYMBOL))
 
-    others = map_batches(blocks.select("row", "words"), ask, "row bigint, place int, word string")
-    found = others.join(vocabulary.tail.hint("shuffle_hash"), "word").drop("word")
-    found = map_batches(found, gather, "row bigint, pack binary")
+    sides = [blocks.drop("words", "word_bytes", "counts"), placings]
     schema = f"{_TEXTS}, known array<bigint>, above array<double>, size bigint, stream binary"
-    return map_groups(stack([blocks.drop("counts"), found]), ["row"], encode, schema)
+    return map_groups(stack(sides), ["row"], encode, schema)
 
 
-def _words_of(block: pa.RecordBatch) -> pa.Array:
-    return pc.ascii_split_whitespace(block["words"]).flatten()
+def _joined(words: pa.Array, starts: Sequence[int] = (0,)) -> pa.Array:
+    return pc.binary_join(_lists(words, starts), pa.scalar(" ", words.type))
 
 
-def _placed(vocabulary: pa.Table, words: pa.Array) -> np.ndarray:
-    """The `_placings` of those of some distinct words that a vocabulary has."""
-    places = pc.index_in(vocabulary["word"].cast(words.type), words)
-    return _placings(vocabulary.drop_columns("word").append_column("place", places).drop_null())
+def _words_of(block: pa.RecordBatch) -> pa.Array:
+    return pc.ascii_split_whitespace(block["words"]).flatten()
 
 
-def _placings(words: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Some words' places in their block, their symbols and their counts, as columns."""
-    return np.stack([words[name].to_numpy() for name in ("place", "symbol", "count")])
+def _placings(rows: np.ndarray, *columns: np.ndarray) -> Columns:
+    """For each block's `row`, a `bundle` of some known words' places in it, symbols and counts."""
+    used, order, starts = _grouped(rows)
+    return {"row": used, "bundle": _bundles([column[order] for column in columns], starts)}
 
 
 def _runs(block: pa.RecordBatch, symbols: np.ndarray, counts: np.ndarray) -> Columns:
@@ -334,23 +389,27 @@ def _frequent_sequences(
     Both their parts of one symbol less are among the `shorter` ones. Partial counts travel packed,
     in buckets whose number grows with the corpus, so that their size does not.
     """
-    sieve, buckets = _sieve(shorter), tokens // _TOKENS_PER_BUCKET + 1
+    # Every single symbol is listed, so there is nothing to sift pairs by.
+    sieve, buckets = _sieve(shorter) if length > 2 else None, tokens // _TOKENS_PER_BUCKET + 1
 
     def count(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches, "size", _SYMBOLS_AT_ONCE):
             learned = part["learned"].flatten().to_numpy(zero_copy_only=False)
             stream = _stream(part)[np.repeat(learned, part["sizes"].flatten().to_numpy())]
-            listed = may_hold(sieve.value, _hashes(_windows(stream, length - 1)))
             windows = _windows(stream, length)
-            places = np.flatnonzero(listed[:-1] & listed[1:] & _within_a_text(windows))
-            counted = _add_up([*(column[places] for column in windows), np.ones_like(places)])
+            possible = _within_a_text(windows)
+            if sieve is not None:
+                listed = may_hold(sieve.value, _hashes(_windows(stream, length - 1)))
+                possible &= listed[:-1] & listed[1:]
+            places = np.flatnonzero(possible)
+            counted = _partial_counts([column.take(places) for column in windows])
             yield _packs(counted, _buckets(counted[:-1], buckets))
 
     def total(group: pa.Table) -> Columns:
         parts = [_unpack(packed).reshape(length + 1, -1) for packed in group["pack"].to_pylist()]
         counted = np.hstack(parts)
         # Most sequences are too rare even together with all others that share their slot.
-        slots = (_hashes(counted[:-1]) >> (63 - counted.shape[1].bit_length())).view(np.int64)
+        slots = _hashes(counted[:-1]).view(np.int64) & ((2 << counted.shape[1].bit_length()) - 1)
         counted = _add_up(counted.compress(np.bincount(slots, counted[-1])[slots] >= min_count, 1))
         listed = counted[:, counted[-1] >= min_count]
         return {"key": _keys(listed[:-1]), "count": listed[-1]}
@@ -434,33 +493,63 @@ def _weights(sequences: DataFrame, growth: Growth, tokens: int) -> DataFrame:
     return aggregate(stack(parts), ["key", "count"], weight="sum(weight)")
 
 
-def _weigh(runs: pa.RecordBatch, head: pa.Table, sieve: np.ndarray, depth: int) -> Columns:
+class _WeightIndex:
+    """The weights of distinct sequences of one length, arranged once for many lookups.
+
+    A sequence takes the first free slot from that of its hash on. Earlier rows go first.
+    """
+
+    def __init__(self, known: pa.Table, length: int) -> None:
+        symbols = _symbols(known["key"].combine_chunks(), length)
+        # Free slots point to an added last row, which has no weight.
+        self.symbols = [np.append(column, -1) for column in symbols]
+        self.weights = np.append(known["weight"].to_numpy(), np.nan)
+        self.slots = np.full(4 << len(known).bit_length(), -1, np.int32)
+        rows, at = np.arange(len(known))[::-1], _hashes(symbols).view(np.int64)[::-1]
+        while len(rows):
+            at = at & (len(self.slots) - 1)
+            free = self.slots[at] < 0
+            self.slots[at[free]] = rows[free]
+            waiting = self.slots[at] != rows
+            rows, at = rows[waiting], at[waiting] + 1
+
+    def find(self, columns: Sequence[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+        """The weight of each sequence, or NaN."""
+        found, places, at = np.empty(len(hashes)), np.arange(len(hashes)), hashes.view(np.int64)
+        while len(places):
+            rows = self.slots.take(at & (len(self.slots) - 1)).astype(np.int64)
+            found[places] = self.weights.take(rows)
+            differs = [own != held.take(rows) for own, held in zip(columns, self.symbols)]
+            further = np.flatnonzero(np.any(differs, axis=0) & (rows >= 0))
+            places, at = places[further], at[further] + 1
+            columns = [column[further] for column in columns]
+        return found
+
+
+def _weigh(runs: pa.RecordBatch, head: Sequence[_WeightIndex], sieve: np.ndarray) -> Columns:
     """The texts' `gains` from the sequences in `head`, and the others that may have a weight.
 
     `pending` packs, for each place in a run, one bit per length of such a sequence that starts
     there. `n_pending` counts them by length.
     """
-    stream, lengths = _stream(runs), range(1, depth + 2)
-    head_lengths = pc.binary_length(head["key"]).to_numpy() // _SYMBOL_BYTES
-    gains, pending = np.zeros(len(stream)), np.zeros(len(stream), np.min_scalar_type(2 << depth))
-    passes = may_hold(sieve, _hashes([stream]))
-    for length in lengths:
-        known = head.filter(head_lengths == length)
-        if length == 1:
-            # Single symbols repeat so often that it pays to look each of them up only once.
-            places = np.flatnonzero(passes)
-            singles = pc.dictionary_encode(stream[places])
-            weights = _weights_of([singles.dictionary.to_numpy()], known).take(singles.indices)
-        else:
-            windows = _windows(stream, length)
-            # A sequence has a weight only if its context or its suffix is retained, and so has one.
-            possible = (passes[:-1] | passes[1:]) & _within_a_text(windows)
-            passes = possible & may_hold(sieve, _hashes(windows))
-            places = np.flatnonzero(passes)
-            weights = _weights_of([column[places] for column in windows], known)
-        missing = np.isnan(weights)
-        gains[places] += np.where(missing, 0, weights)
-        pending[places[missing]] |= 1 << length
+    stream, lengths = _stream(runs), range(1, len(head) + 1)
+    gains = np.zeros(len(stream))
+    pending = np.zeros(len(stream), np.min_scalar_type(1 << len(head)))
+    places = np.arange(len(stream))
+    for length, known in zip(lengths, head):
+        columns = [column.take(places) for column in _windows(stream, length)]
+        hashes = _hashes(columns)
+        weights = known.find(columns, hashes)
+        missing = np.flatnonzero(np.isnan(weights))
+        weights[missing] = 0
+        gains[places] += weights
+        others, passes = places.take(missing), may_hold(sieve, hashes.take(missing))
+        pending[others.compress(passes)] |= 1 << length
+        weighty = np.zeros(len(stream), bool)
+        weighty[places], weighty[others] = True, passes
+        # A sequence has a weight only if its context or its suffix is retained, and so has one.
+        within = _within_a_text(_windows(stream, length + 1))
+        places = np.flatnonzero((weighty[:-1] | weighty[1:])[: len(within)] & within)
     sizes, texts = runs["sizes"].flatten().to_numpy(), runs["sizes"].value_lengths().to_numpy()
     per_text = np.add.reduceat(gains, np.cumsum(sizes) - sizes)
     per_run = np.split(pending, np.cumsum(runs["size"].to_numpy())[:-1])
@@ -473,16 +562,7 @@ def _weigh(runs: pa.RecordBatch, head: pa.Table, sieve: np.ndarray, depth: int)
 
 def _weights_of(columns: Sequence[np.ndarray], known: pa.Table) -> np.ndarray:
     """The weight of each sequence, or NaN if it is not `known`."""
-    symbols = _symbols(known["key"].combine_chunks(), len(columns))
-    by_hash = pc.index_in(_hashes(columns), pa.array(_hashes(symbols)))
-    found = by_hash.fill_null(-1).to_numpy().astype(np.int64)
-    hits = np.flatnonzero(found >= 0)
-    matched = symbols.T.take(found[hits], axis=0).T
-    clashes = hits[np.any([own[hits] != other for own, other in zip(columns, matched)], axis=0)]
-    if len(clashes):
-        keys = _keys([column[clashes] for column in columns])
-        found[clashes] = pc.index_in(keys, known["key"].cast(keys.type)).fill_null(-1).to_numpy()
-    return np.append(known["weight"].to_numpy(), np.nan)[found]
+    return _WeightIndex(known, len(columns)).find(columns, _hashes(columns))
 
 
 def _tail_gains(partial: DataFrame, tail: DataFrame, depth: int) -> Iterator[DataFrame]:
@@ -508,7 +588,8 @@ def _tail_gains(partial: DataFrame, tail: DataFrame, depth: int) -> Iterator[Dat
 def _pending(run: dict, length: int) -> np.ndarray:
     """The symbols of a run's pending sequences of one length, and their texts' rows, as columns."""
     places = np.flatnonzero((_unpack(run["pending"]) & (1 << length)) != 0)
-    rows = run["row"] + np.searchsorted(np.cumsum(run["sizes"]), places, "right")
+    per_text = np.diff(np.searchsorted(places, np.cumsum(run["sizes"])), prepend=0)
+    rows = np.repeat(run["row"] + np.arange(len(per_text)), per_text)
     windows = _windows(_unpack(run["stream"]), length)
     return np.stack([*(column[places] for column in windows), rows])
 
@@ -533,12 +614,15 @@ def _look_up(runs: DataFrame, weights: DataFrame, length: int, buckets: range) -
 
     def offer(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            chosen, bucket = deal(_symbols(batch["key"], length))
-            some = batch.take(chosen)
-            yield {"bucket": bucket, "key": some["key"], "weight": some["weight"]}
+            symbols = _symbols(batch["key"], length)
+            chosen, bucket = deal(symbols)
+            used, order, starts = _grouped(bucket)
+            columns = np.vstack([symbols, batch["weight"].to_numpy().view(np.int64)])
+            yield {"bucket": used, "bundle": _bundles(columns[:, chosen[order]], starts)}
 
     def answer(group: pa.Table) -> Columns:
-        known = group.select(["key", "weight"]).drop_null().combine_chunks()
+        *symbols, bits = _unbundle(group["bundle"], length + 1)
+        known = pa.table({"key": _keys(symbols), "weight": bits.view(np.float64)})
         asked = group.select(["pack", "size"]).drop_null().to_batches()
         rows, gains = [np.empty(0, np.int64)], [np.empty(0)]
         for part in slices(iter(asked), "size", _SYMBOLS_AT_ONCE // 2):
@@ -560,7 +644,7 @@ def _look_up(runs: DataFrame, weights: DataFrame, length: int, buckets: range) -
 
     sides = [
         map_batches(runs, ask, _PACKS),
-        map_batches(weights, offer, "bucket bigint, key binary, weight double"),
+        map_batches(weights, offer, "bucket bigint, bundle binary"),
     ]
     answers = map_groups(stack(sides), ["bucket"], answer, _PACKS)
     return map_groups(answers, ["bucket"], total, "row bigint, gain double")
@@ -569,14 +653,12 @@ def _look_up(runs: DataFrame, weights: DataFrame, length: int, buckets: range) -
 def _sieve(sequences: DataFrame) -> Broadcast:
     """A sieve of the `_hashes` of a table's sequences."""
 
-    def hashes(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            sizes = pc.binary_length(batch["key"]).to_numpy()
-            for size in np.unique(sizes):
-                columns = _symbols(batch["key"].filter(sizes == size), size // _SYMBOL_BYTES)
-                yield {"hash": _hashes(columns).view(np.int64)}
+    def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        sizes = pc.binary_length(batch["key"]).to_numpy()
+        for size in np.unique(sizes):
+            yield _hashes(_symbols(batch["key"].filter(sizes == size), size // _SYMBOL_BYTES))
 
-    return sieve_of(map_batches(sequences.select("key"), hashes, "hash bigint"))
+    return sieve_of(sequences.select("key"), hashes)
 
 
 def _windows(stream: np.ndarray, length: int) -> list[np.ndarray]:
@@ -602,17 +684,40 @@ def _hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _buckets(columns: Sequence[np.ndarray], count: int) -> np.ndarray:
-    return (_hashes(columns) % count).view(np.int64)
+    """Each sequence's bucket. Sequences in the order of their hashes are in that of the buckets."""
+    return ((_hashes(columns) >> 32) * count >> 32).view(np.int64)
 
 
 def _packs(columns: np.ndarray, buckets: np.ndarray) -> Columns:
     """For each `bucket` that is in use, a `pack` of the columns of its `size` sequences."""
-    order, sizes = pc.sort_indices(buckets).to_numpy().view(np.int64), np.bincount(buckets)
+    if np.any(buckets[1:] < buckets[:-1]):
+        columns = columns.take(pc.sort_indices(buckets).to_numpy().view(np.int64), axis=1)
+    sizes = np.bincount(buckets)
     used = np.flatnonzero(sizes)
-    parts = np.split(columns.take(order, axis=1), np.cumsum(sizes[used]), axis=1)[:-1]
+    parts = np.split(columns, np.cumsum(sizes[used]), axis=1)[:-1]
     return {"bucket": used, "pack": [_pack(part.ravel()) for part in parts], "size": sizes[used]}
 
 
+def _grouped(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct labels, the order that sorts all of them, and where in it each one starts."""
+    order = pc.sort_indices(labels).to_numpy().view(np.int64)
+    starts = np.flatnonzero(np.diff(labels[order], prepend=-1))
+    return labels[order[starts]], order, starts
+
+
+def _bundles(columns: Sequence[np.ndarray], starts: np.ndarray) -> pa.Array:
+    """Cut rows of integers into binary values. Unlike packs, they are cheap however small."""
+    rows = np.ascontiguousarray(np.stack(columns, axis=1, dtype=np.int64))
+    offsets = np.append(starts, len(rows)) * len(columns) * rows.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+
+
+def _unbundle(bundles: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The `width` columns from which `_bundles` has made some values."""
+    return np.frombuffer(b"".join(bundles.drop_null().to_pylist()), np.int64).reshape(-1, width).T
+
+
 def _keys(columns: Sequence[np.ndarray]) -> pa.Array:
     symbols = np.stack(columns, axis=1, dtype=">i8")
     kind, data = pa.binary(len(columns) * _SYMBOL_BYTES), pa.py_buffer(symbols.tobytes())
@@ -626,6 +731,26 @@ def _symbols(keys: pa.Array, length: int) -> np.ndarray:
     return symbols.reshape(-1, length)[fixed.offset :].astype(np.int64).T
 
 
+def _partial_counts(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Some sequences and, as a last column, their counts, in the order of their hashes.
+
+    Sorting brings equal ones together at a fraction of the cost of `_add_up`. Where hashes clash,
+    a sequence's count can be spread over several rows.
+    """
+    size = len(columns[0])
+    # The low bits of each hash give way to its place, as plain numbers sort fastest.
+    order, low = _hashes(columns), np.uint64((1 << size.bit_length()) - 1)
+    order &= ~low
+    order |= np.arange(size, dtype=np.uint64)
+    order.sort()
+    order &= low
+    columns = [column.take(order.view(np.int64)) for column in columns]
+    first = np.ones(size, bool)
+    first[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    starts = np.flatnonzero(first)
+    return np.stack([*(column.take(starts) for column in columns), np.diff(starts, append=size)])
+
+
 def _add_up(columns: Sequence[np.ndarray]) -> np.ndarray:
     """Sum the last column over the rows that agree in all others."""
     *key, last = names = [str(number) for number in range(len(columns))]

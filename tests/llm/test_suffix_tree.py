@@ -124,6 +124,21 @@ def test_sequences_outside_the_head_travel_in_packs(spark_at_scale, monkeypatch)
     assert shuffled < tree.train_tokens / 10
 
 
+def test_words_travel_in_bundles(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_WORD_BYTES_PER_BUCKET", 50_000, raising=False)
+    growth = Growth(depth=1)
+    texts = [" ".join(f"line L{n}-{m} trips" for m in range(1000)) for n in range(40)]
+    docs = documents(spark_at_scale, enumerate(texts))
+
+    def scores():
+        return score_documents(docs, fit_suffix_tree(docs, growth, 2, training="doc_id >= 4"))
+
+    found, shuffled = rows_and_shuffled(spark_at_scale, scores)
+    plain = PlainTree(texts[4:], growth)
+    assert_same_rows(found, [(doc_id, *plain.scores(text)) for doc_id, text in enumerate(texts)])
+    assert shuffled < len(plain.words) / 10
+
+
 def test_a_corpus_is_read_once_to_learn_from_it_and_to_score_it(spark):
     chance, growth, reads = random.Random(4), Growth(depth=1), spark.sparkContext.accumulator(0)
     phrases = ["the line trips", "a line holds", "so the breaker opens", *words(chance, 5)]
@@ -146,6 +161,12 @@ def test_sequences_with_the_same_hash_keep_their_own_weights(monkeypatch):
     np.testing.assert_array_equal(weights, [2.0, np.nan, 0.5, np.nan])
 
 
+def test_sequences_with_the_same_hash_keep_their_own_counts(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_hashes", lambda columns: np.sum(columns, 0, np.uint64))
+    partial = suffix_tree._partial_counts(np.array([[1, 1, 3, 1, 2], [3, 3, 1, 3, 2]]))
+    assert sorted(suffix_tree._add_up(partial).T.tolist()) == [[1, 3, 3], [2, 2, 1], [3, 1, 1]]
+
+
 def test_a_phrase_seen_five_times_is_learned_among_millions_of_tokens(spark):
     text = "IF(id < 5, 'breaker opens', repeat('a b ', 500)) AS text"
     tree = fit_suffix_tree(spark.range(6005).selectExpr(text))
